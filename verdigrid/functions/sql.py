@@ -1,7 +1,6 @@
 """Small aids for writing DataFrame steps with SQL expressions."""
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,14 +46,3 @@ def clamp(value: str, low: str | int, high: str | int) -> str:
 def strip(text: str) -> str:
     """``text`` without white space of any kind at either end."""
     return f"regexp_replace({text}, r'(?U)^\\s+|\\s+$', '')"
-
-
-def utc_day(instant: str) -> str:
-    """The UTC calendar day of a timestamp, whatever the session's time zone."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
-
-
-def utc_timestamp(text: str) -> Column:
-    """An ISO date or time as a timestamp literal; without an offset it is taken as UTC."""
-    moment = datetime.fromisoformat(text)
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))

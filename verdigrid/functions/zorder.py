@@ -1,6 +1,6 @@
 """Z-order (Morton) indices of tile keys, which keep neighbouring tiles together in storage."""
 
-from verdigrid.functions.sql import utc_day
+from verdigrid.functions.dates import utc_day
 
 _SPACE_TIME_MASK = (1 << 20) - 1
 

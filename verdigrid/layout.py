@@ -6,7 +6,16 @@ from dataclasses import dataclass
 from verdigrid.functions.geodesy import EARTH_RADIUS, EQUATOR_METRES, LAT_LNG, WEB_MERCATOR
 from verdigrid.functions.sql import clamp, double
 
-MAX_ZOOM = 24
+MAX_ZOOM = 22
+
+# The columns of a floating layout for a raster that stays on its own grid.
+NATIVE_GRID = {
+    "grid_epsg": "epsg",
+    "grid_xmin": "xmin",
+    "grid_ymax": "ymax",
+    "cell_width": "cell_size",
+    "cell_height": "cell_size",
+}
 
 
 @dataclass(frozen=True)
@@ -65,11 +74,6 @@ class WorldLayout:
         side = self.tile_size
         return {"x": self.tile_of(gx), "y": self.tile_of(gy), "pos": f"int({gy} % {side} * {side} + {gx} % {side})"}
 
-    def world_cell(self, pos: str = "pos") -> dict[str, str]:
-        """``gx`` and ``gy`` of a place in the arrays of tile (x, y)."""
-        side = self.tile_size
-        return {"gx": f"x * {side}L + {pos} % {side}", "gy": f"y * {side}L + {pos} div {side}"}
-
     def zoom_for(self, cell_size: str = "cell_size", epsg: str = "epsg") -> str:
         """The zoom whose cells, at the equator, come closest to those of a raster in any CRS."""
         equator = f"IF({epsg} = {LAT_LNG}, 360, {double(EQUATOR_METRES)})"
@@ -95,12 +99,18 @@ class FloatingLayout:
 
     def grid(self) -> dict[str, str]:
         """The columns that hold the grid's CRS, north-west corner and cell size."""
-        return {name: name for name in ("grid_epsg", "grid_xmin", "grid_ymax", "cell_width", "cell_height")}
+        return {name: name for name in NATIVE_GRID}
 
 
 Layout = WorldLayout | FloatingLayout
 
 
+def world_cell(layout: Layout) -> dict[str, str]:
+    """``gx`` and ``gy`` of the place ``pos`` in the arrays of tile (x, y)."""
+    side = layout.tile_size
+    return {"gx": f"x * {side}L + pos % {side}", "gy": f"y * {side}L + pos div {side}"}
+
+
 def tile_extent(layout: Layout) -> dict[str, str]:
     """The outer edges of tile (x, y) in the layout's CRS."""
     grid, side = layout.grid(), layout.tile_size

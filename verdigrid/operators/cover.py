@@ -26,14 +26,14 @@ def at_stored_zooms(frame: DataFrame, tiles: TileSet) -> DataFrame:
     return with_exprs(frame, zoom=f"explode(cast(array({', '.join(map(str, zooms))}) AS ARRAY<INT>))")
 
 
-def with_tile_box(polygons: DataFrame, layout: WorldLayout) -> DataFrame:
-    """Replace ``ring`` by ``xs`` and ``ys`` in world cells at ``zoom``, and add the tiles that bound it."""
+def with_tile_box(polygons: DataFrame, layout: WorldLayout, side: int) -> DataFrame:
+    """Replace ``ring`` by ``xs`` and ``ys`` in world cells at ``zoom``, and bound it in squares of ``side`` cells."""
     placed = with_once(
         polygons,
         xs=f"transform(ring, p -> {layout.across('p.lng')} * {layout.world_cells()})",
         ys=f"transform(ring, p -> {layout.down('p.lat')} * {layout.world_cells()})",
     )
-    box = {f"{end}_{axis}": layout.tile_of(f"array_{end}({axis}s)") for end in ("min", "max") for axis in "xy"}
+    box = {f"{end}_{axis}": f"int(floor(array_{end}({axis}s) / {side}))" for end in ("min", "max") for axis in "xy"}
     return with_exprs(placed.drop("ring"), **box)
 
 
@@ -69,7 +69,7 @@ def tiles_in_boxes(polygons: DataFrame, tiles: TileSet) -> DataFrame:
     if "zoom" not in polygons.columns:
         polygons = at_stored_zooms(polygons, tiles)
     stored = _with_time_ms(tiles.frame, polygons).select(*_match_keys(polygons)).distinct()
-    boxes = with_tile_box(polygons.where(f"zoom BETWEEN 0 AND {MAX_ZOOM}"), tiles.layout)
+    boxes = with_tile_box(polygons.where(f"zoom BETWEEN 0 AND {MAX_ZOOM}"), tiles.layout, tiles.layout.tile_size)
     return join_boxes(stored, boxes, [name for name in stored.columns if name in polygons.columns])
 
 
@@ -95,10 +95,10 @@ def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str]) -> T
     measured = measure(wanted)
     if measured.small:
         needed = _with_time_ms(tiles.frame, wanted).join(measured.for_join().select(*keys), keys, "left_semi")
-        merged = merge_tiles(tiles.with_frame(needed))
+        merged = _merged(tiles.with_frame(needed))
         return merged.with_frame(_with_time_ms(merged.frame, wanted).join(measured.for_join(), keys))
 
-    merged = merge_tiles(tiles)
+    merged = _merged(tiles)
     stored, wanted, lanes = _with_time_ms(merged.frame, wanted), measured.frame, []
     if popular := Crowding.of(wanted, keys, tiles.stack_limit):
         stored, wanted = popular.repeat(stored, "row_lane"), popular.split(wanted, spread_by, "row_lane")
@@ -126,6 +126,11 @@ def mask_tiles(polygons: DataFrame, tiles: TileSet) -> TileSet:
     return covered.with_frame(flagged.select(*covered.labels, *named(**masked)).drop("cuts"))
 
 
+def _merged(tiles: TileSet) -> TileSet:
+    # Tiles with unique keys stay as they are, so cropped ones needn't be padded.
+    return merge_tiles(tiles) if tiles.precedence else tiles
+
+
 def _match_keys(wanted: DataFrame) -> list[str]:
     return [*POSITION, "time_ms"] if "time_ms" in wanted.columns else list(POSITION)
 

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from verdigrid.functions.sql import named, with_exprs
-from verdigrid.storage.scratch import Measured, measure
+from verdigrid.storage.scratch import Measured, checkpoint, measure
 
 # The most narrow rows of one key that a join leaves in one task.
 JOIN_ROWS = 100_000
@@ -80,6 +81,15 @@ def lookup_join(
     return crowding.split(rows, spread_by).join(repeated, [*keys, "lane"], how).drop("lane")
 
 
+def with_row_number(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``row_number``, from 1 in ``order``, by a range-partitioned sort and not a single-task window."""
+    ordered = checkpoint(with_exprs(frame.orderBy(*order), _id="monotonically_increasing_id()", _part="spark_partition_id()"))
+    # One row per partition is left for the window.
+    parts = ordered.groupBy("_part").agg(*named(rows="count(*)", first="min(_id)"))
+    shifts = parts.selectExpr("_part", "sum(rows) OVER (ORDER BY _part) - rows - first + 1 AS _shift")
+    return ordered.join(F.broadcast(shifts), "_part").selectExpr(*frame.columns, "_id + _shift AS row_number")
+
+
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` occur in ``wanted``; a semi-join by way of :func:`lookup_join`."""
     return lookup_join(rows, wanted.select(*keys).distinct(), keys, spread_by, "left_semi")

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from verdigrid.functions.cells import VEGETATION_EDGES, bin_tests, ndvi, ndvi_percent
-from verdigrid.functions.sql import double, named, union_all, utc_day, with_exprs
+from verdigrid.functions.dates import utc_day
+from verdigrid.functions.sql import double, named, union_all, with_exprs
 from verdigrid.operators.cover import inside_cells
 from verdigrid.operators.skew import lookup_join
 from verdigrid.sources.polygons import AxisOrder, parse_polygons

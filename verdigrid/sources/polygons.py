@@ -5,12 +5,13 @@ A polygon is a column ``ring``: an array of (lat, lng) whose last point repeats
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from verdigrid.functions import json_text
 from verdigrid.functions.crs import mercator_x, mercator_y
 from verdigrid.functions.geodesy import MAX_MERCATOR_LAT
 from verdigrid.functions.sql import double, named, with_exprs, with_once
+from verdigrid.sources.tables import read_table
 
 AxisOrder = Literal["latlng", "lnglat"]
 
@@ -70,6 +71,11 @@ def field_rings(vertices: DataFrame) -> DataFrame:
     return ordered.select("field_id", *named(ring=ring))
 
 
+def read_fields(spark: SparkSession, source: str) -> DataFrame:
+    """The :func:`field_rings` of the table ``field_vertices``."""
+    return field_rings(read_table(spark, source, "field_vertices"))
+
+
 def with_features(polygons: DataFrame) -> DataFrame:
     """Add the ring as it was drawn, as [lat, lng] ``coordinates`` and as the text of a ``feature``."""
     drawn = with_exprs(polygons, coordinates="transform(slice(ring, 1, size(ring) - 1), p -> array(p.lat, p.lng))")

@@ -1,5 +1,6 @@
 """The input tables, their schemas, and the places that they can be read from."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,12 @@ def read_tiles(spark: SparkSession, source: str, *bands: str, timed: bool = Fals
     return tiles.select_bands(*bands) if bands else tiles
 
 
+def fingerprint(rows: DataFrame, columns: Sequence[str]) -> str:
+    """A short text that changes when rows come or go, by which a restarted job recognises its input."""
+    digest = f"sum(cast(xxhash64({', '.join(columns)}) AS DECIMAL(38)))"
+    return "{} rows with digest {}".format(*rows.selectExpr("count(*)", digest).first())
+
+
 def _table_path(source: str, table: str) -> str:
     source = str(source).rstrip("/")
     return source if source.endswith(".parquet") else f"{source}/{table}.parquet"

@@ -19,10 +19,8 @@ TILES = "tiles"
 ATTRIBUTES = "attributes"
 WHOLE_LAYER = ("layer",)
 
-# A stretch of the Z-curve with about this many cells stays in one file; a row group holds the
-# second number, which bounds a reader's memory and lets key filters skip the rest of the file.
+# A stretch of the Z-curve with about this many cells stays together in one file.
 _STRETCH_CELLS = 1 << 24
-_ROW_GROUP_CELLS = 1 << 20
 
 
 class Catalog(Store):
@@ -56,11 +54,11 @@ class Catalog(Store):
                 write_attributes(draft, describe(written))
         return written
 
-    def compact(self) -> None:
-        """Rewrite the current tiles as one part, so that readers no longer skip replaced ones."""
-        with self.commit() as draft:
+    def _rewrite(self, draft: Draft, table: str) -> None:
+        if table == TILES:
             write_tiles(draft, self.tiles(), replaces=())
-            draft.clear(TILES)
+        else:
+            super()._rewrite(draft, table)
 
 
 def write_tiles(draft: Draft, tiles: TileSet, replaces: Sequence[str] = WHOLE_LAYER) -> TileSet:
@@ -70,28 +68,27 @@ def write_tiles(draft: Draft, tiles: TileSet, replaces: Sequence[str] = WHOLE_LA
     as ``replaces`` to update single tiles, or nothing to add tiles.
     """
     draft.properties[TILES] = _form(tiles, draft.properties.get(TILES) or draft.store.properties().get(TILES))
-    stretch_bits = max((_STRETCH_CELLS // tiles.tile_cells).bit_length() - 1, 0)
-    # Rebalancing needs no sampling pass, keeps a small level in one file and splits a crowded stretch.
-    ordered = (
-        with_exprs(
-            tiles.frame,
-            z_index=z_index_by_day() if tiles.timed else z_index(),
-            stretch=f"shiftright({z_index()}, {stretch_bits})",
-        )
-        .hint("rebalance", *LEVEL, "stretch")
-        .drop("stretch")
-        .sortWithinPartitions(*LEVEL, "z_index")
-    )
-    options = {
-        "parquet.block.row.count.limit": str(max(_ROW_GROUP_CELLS // tiles.tile_cells, 1)),
-        "parquet.enable.dictionary": "false",
-    }
-    written = draft.write(TILES, ordered, replaces, LEVEL, options)
+    written = draft.write(TILES, clustered(tiles).frame, replaces, LEVEL, tiles.tile_cells)
     if tuple(replaces) == WHOLE_LAYER:
         draft.withdraw(ATTRIBUTES, written.select(*WHOLE_LAYER).distinct())
     return tiles.with_frame(written)
 
 
+def clustered(tiles: TileSet) -> TileSet:
+    """The tiles with their ``z_index``, partitioned into stretches of the Z-curve and sorted along it.
+
+    Rebalancing needs no sampling pass, keeps a small level in one file and splits a crowded stretch.
+    """
+    stretch_bits = max((_STRETCH_CELLS // tiles.tile_cells).bit_length() - 1, 0)
+    indexed = with_exprs(
+        tiles.frame,
+        z_index=z_index_by_day() if tiles.timed else z_index(),
+        stretch=f"shiftright({z_index()}, {stretch_bits})",
+    )
+    balanced = indexed.hint("rebalance", *LEVEL, "stretch").drop("stretch")
+    return tiles.with_frame(balanced.sortWithinPartitions(*LEVEL, "z_index"))
+
+
 def write_attributes(draft: Draft, attributes: DataFrame) -> None:
     """Add attributes to a commit; each replaces the one of the same layer, zoom and name."""
     draft.write(ATTRIBUTES, attributes.select(*LEVEL, "name", "value").hint("rebalance"), [*LEVEL, "name"])

@@ -9,7 +9,6 @@ class Location:
     """A path on one of the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -41,9 +40,18 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"Another writer created {self.qualified()} first")
 
-    def new_temporary_folder(self) -> str:
-        """Make a uniquely named folder below this path, to be removed when the application ends."""
-        folder = Location(self._spark, f"{self.qualified()}/{uuid.uuid4().hex}")
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder.qualified()
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder. It is removed when its ``with`` block ends, or else with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def __enter__(self) -> str:
+        return self.qualified()
+
+    def __exit__(self, *_: object) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from verdigrid.functions.sql import named
 from verdigrid.session import defaults
-from verdigrid.storage.files import Location
+from verdigrid.storage.files import TemporaryFolder
 
 BROADCAST_BYTES = 64 << 20
 
@@ -44,9 +44,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder that all executors can reach."""
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """``output``, or else a new scratch folder that lasts as long as the application."""
-    return str(output) if output else Location(spark, shared_folder(spark)).new_temporary_folder()
+    return str(output) if output else scratch_folder(spark).qualified()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ time; of two that race for a commit, the slower one fails.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import groupby
@@ -16,9 +16,9 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdigrid.functions.sql import named, union_all, with_exprs
-from verdigrid.session import defaults
+from verdigrid.functions.sql import named, union_all
 from verdigrid.storage.files import Location
+from verdigrid.storage.outputs import restore_empty_names, write_parquet
 from verdigrid.storage.scratch import measure
 
 
@@ -63,11 +63,18 @@ class Store:
         self._catch_up()
         return [part for part in self._parts if part.table == table]
 
+    def tables(self) -> set[str]:
+        self._catch_up()
+        return {part.table for part in self._parts}
+
     def read(self, table: str, where: Column | None = None) -> DataFrame:
         """The current rows of a table. ``where`` may use only columns that every replacement goes by."""
-        parts = self.parts(table)
-        if not parts:
+        if not self.parts(table):
             raise FileNotFoundError(f"{self.root} has no committed table {table!r}")
+        return self.visible(self.parts(table), where)
+
+    def visible(self, parts: Sequence[Part], where: Column | None = None) -> DataFrame:
+        """The rows of ``parts`` that no later one of them replaces."""
         rows = self.scan([part for part in parts if not part.keys_only], where)
         hiding = [part for part in parts if part.replaces and part.commit > parts[0].commit]
         for keys in sorted({tuple(part.replaces) for part in hiding}):
@@ -85,9 +92,7 @@ class Store:
             reader = self.spark.read.schema(f"{schema}, commit INT, part STRING")
             reader = reader.option("basePath", f"{self.root}/{first.table}")
             frame = reader.parquet(*(f"{self.root}/{part.folder}" for part in (first, *others))).drop("part")
-            # A folder name can't tell an empty string from null.
-            texts = [name for name, kind in frame.dtypes if kind == "string" and name in first.partitions]
-            frames.append(with_exprs(frame, **{name: f"coalesce({name}, '')" for name in texts}) if texts else frame)
+            frames.append(restore_empty_names(frame, first.partitions))
         return union_all(frames) if where is None else union_all(frames).where(where)
 
     @contextmanager
@@ -103,6 +108,15 @@ class Store:
         }
         self._record(draft.number).publish_text(json.dumps(record))
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table's current rows as one part, so that readers no longer skip replaced ones."""
+        with self.commit() as draft:
+            self._rewrite(draft, table)
+            draft.clear(table)
+
+    def _rewrite(self, draft: "Draft", table: str) -> None:
+        draft.write(table, self.read(table).hint("rebalance"))
+
     def _record(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{number:08d}.json")
 
@@ -125,39 +139,43 @@ class Draft:
         self.cleared: list[str] = []
         self.properties: dict = {}
 
+    def read(self, table: str) -> DataFrame:
+        """The rows that a table would have if the writes so far were published."""
+        earlier = [] if table in self.cleared else self.store.parts(table)
+        return self.store.visible([*earlier, *(part for part in self.parts if part.table == table)])
+
     def write(
         self,
         table: str,
         rows: DataFrame,
         replaces: Sequence[str] = (),
         partitions: Sequence[str] = (),
-        options: Mapping[str, str] | None = None,
+        row_cells: int | None = None,
     ) -> DataFrame:
         """Add ``rows``, hiding stored rows that agree with one on ``replaces``; returns them as written."""
-        part = self._save(table, rows, list(partitions), list(replaces), False, options or {})
+        part = self._new_part(table, rows, partitions, replaces)
+        write_parquet(rows, f"{self.store.root}/{part.folder}", partitions, row_cells)
         return self.store.scan([part]).select(*rows.columns)
 
     def withdraw(self, table: str, keys: DataFrame) -> None:
         """Hide the stored rows that agree with a row of ``keys`` on all its columns."""
         if self.store.parts(table):
-            self._save(table, keys, [], keys.columns, True, {})
+            part = self._new_part(table, keys, (), keys.columns, keys_only=True)
+            write_parquet(keys, f"{self.store.root}/{part.folder}")
+
+    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content; returns them as written."""
+        self.clear(table)
+        return self.write(table, rows)
 
     def clear(self, table: str) -> None:
         """Hide everything that earlier commits wrote to a table."""
         self.cleared.append(table)
 
-    def _save(
-        self,
-        table: str,
-        rows: DataFrame,
-        partitions: list[str],
-        replaces: list[str],
-        keys_only: bool,
-        options: Mapping[str, str],
+    def _new_part(
+        self, table: str, rows: DataFrame, partitions: Sequence[str], replaces: Sequence[str], keys_only: bool = False
     ) -> Part:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        part = Part(table, self.number, uuid.uuid4().hex, schema, partitions, replaces, keys_only)
-        with defaults(rows.sparkSession):
-            rows.write.options(**options).parquet(f"{self.store.root}/{part.folder}", partitionBy=partitions or None)
+        part = Part(table, self.number, uuid.uuid4().hex, schema, list(partitions), list(replaces), keys_only)
         self.parts.append(part)
         return part

@@ -6,14 +6,18 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 
+from verdigrid.functions.cells import any_data
 from verdigrid.functions.sql import named, with_exprs, with_once
-from verdigrid.layout import Layout
+from verdigrid.layout import Layout, world_cell
 
 BANDS = ("red", "green", "blue", "nir")
 LEVEL = ("layer", "zoom")
 POSITION = (*LEVEL, "x", "y")
 WINDOW = ("col0", "row0", "cols", "rows")
 
+# The georeference of a north-up raster with square cells.
+RASTER = ("epsg", "xmin", "ymax", "cell_size", "n_cols", "n_rows")
+
 # The most cells per band that an operator gathers into one row.
 STACK_CELLS = 1 << 20
 
@@ -85,10 +89,10 @@ class TileSet:
         casts = {band: f"cast({band} AS ARRAY<{cell_type}>)" for band in self.bands}
         return self.with_frame(with_exprs(self.frame, **casts))
 
-    def windowed(self) -> DataFrame:
-        """The frame with window columns, which span the whole tile unless it is cropped."""
+    def windowed(self) -> Self:
+        """The same tiles in cropped form; the window of a full tile is the whole tile."""
         side = str(self.layout.tile_size)
-        return self.frame if self.cropped else with_exprs(self.frame, col0="0", row0="0", cols=side, rows=side)
+        return self if self.cropped else self.with_frame(with_exprs(self.frame, col0="0", row0="0", cols=side, rows=side))
 
     def padded(self) -> Self:
         """The same tiles with every band listing all cells of the tile."""
@@ -109,12 +113,17 @@ class TileSet:
         return f"IF({col} >= 0 AND {col} < cols, get({band}, {row} * cols + {col}), NULL)"
 
     def cells(self) -> DataFrame:
-        """One row per cell: the tile's other columns, the cell's ``pos`` and one value per band."""
-        tiles = self.padded()
+        """One row per listed cell: the tile's other columns, the cell's ``pos`` and one value per band."""
         first, *others = self.bands
         # The outer variant keeps Catalyst from computing the array again just to test that it isn't empty.
-        exploded = tiles.frame.selectExpr(*tiles.labels, *others, f"posexplode_outer({first}) AS (pos, {first})")
-        return exploded.selectExpr(*tiles.labels, "pos", first, *(f"{band}[pos] AS {band}" for band in others))
+        exploded = self.frame.selectExpr(*self.labels, *others, f"posexplode_outer({first}) AS (_i, {first})")
+        pos = f"int((row0 + _i div cols) * {self.layout.tile_size} + col0 + _i % cols)" if self.cropped else "_i"
+        labels = [name for name in self.labels if name not in WINDOW]
+        return exploded.selectExpr(*labels, f"{pos} AS pos", first, *(f"{band}[_i] AS {band}" for band in others))
+
+    def world_cells(self) -> DataFrame:
+        """The rows of :meth:`cells` that have a value in any band, with their world cell ``gx``, ``gy``."""
+        return with_exprs(self.cells().where(any_data(*self.bands)), **world_cell(self.layout))
 
 
 def gather_cells(cells: DataFrame, keys: Sequence[str], layout: Layout, bands: Sequence[str]) -> TileSet:
