@@ -72,7 +72,11 @@ def balancing_gains(scenes: TileSet, bands: Sequence[str]) -> DataFrame:
         terms = terms.agg(*named(plots="sum(plots)", pull="sum(plots * (shortfall + IF(lane = partner_lane, 0, partner_gain)))"))
         gains = measure(terms.groupBy("layer", "band", "lane").applyInPandas(_solve_group, schema), moved="max(moved)")
         if not crowding or gains.facts["moved"] < _TOLERANCE:
-            return gains.frame.selectExpr(*_GAIN_KEY, "exp(log_gain) AS gain")
+            break
+    # Only ratios are determined by the overlaps; on average the scenes keep their brightness.
+    drift = gains.frame.groupBy("layer", "band").agg(*named(drift="avg(log_gain)"))
+    centred = lookup_join(gains.frame, drift, ["layer", "band"], ["scene_id"])
+    return centred.selectExpr(*_GAIN_KEY, "exp(log_gain - drift) AS gain")
 
 
 def blend(scenes: TileSet, bands: Sequence[str], gains: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from verdigrid.storage.scratch import checkpoint, measure
 # Squares of 8 by 8 cells fit one 64-bit word; they are dealt out to tasks 32 by 32.
 _WORD_SIDE = 8
 _BATCH_SIDE = 32
-_FIELDS_PER_LANE = 256
+FIELDS_PER_LANE = 256
 
 
 def overlaps(fields: DataFrame, layout: WorldLayout, zoom: int) -> DataFrame:
@@ -26,7 +26,7 @@ def overlaps(fields: DataFrame, layout: WorldLayout, zoom: int) -> DataFrame:
     the result; such squares are split into lanes.
     """
     masks = measure(_word_masks(with_exprs(fields, zoom=str(int(zoom))), layout)).frame.where("bits != 0")
-    crowding, square = Crowding.of(masks, ["x", "y"], _FIELDS_PER_LANE), ["x", "y", "lane"]
+    crowding, square = Crowding.of(masks, ["x", "y"], FIELDS_PER_LANE), ["x", "y", "lane"]
     left = crowding.split(masks, ["field_id"]).selectExpr(*square, "field_id AS field_a", "bits AS bits_a")
     right = crowding.repeat(masks).selectExpr(*square, "field_id AS field_b", "bits AS bits_b")
     pairs = left.join(right.hint("merge"), square).where("field_a < field_b AND bits_a & bits_b != 0")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from verdigrid.functions.dates import period_start, utc_day
 from verdigrid.functions.sql import named, union_all, with_exprs
 from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.pyramid import at_levels, base_zooms, build_pyramid
@@ -20,28 +21,49 @@ def with_copies(tiles: TileSet) -> TileSet:
     return tiles.with_frame(counted.fillna({"copies": 1}))
 
 
-def apply_delivery(catalog: Catalog, delivery: TileSet, name: str) -> None:
-    """Merge a delivery into the catalog in one commit, unless one of that ``name`` was applied before.
+def apply_deliveries(catalog: Catalog, tiles: TileSet, period: str) -> None:
+    """Merge tiles into the catalog, one commit per calendar ``period`` of ``written_at``, oldest first.
 
-    Per cell and band the newest value wins, by ``written_at`` and then ``tile_id``, and a stored
-    tile counts as being as new as its newest version; so apply deliveries oldest first. Only
-    tiles of delivered keys are rewritten. They count their ``versions`` and note ``updated_at``.
+    Each commit notes how far the catalog has come, so only later tiles are ever applied: a repeated
+    run changes nothing, and a stopped one goes on with the first unfinished delivery. Tiles that
+    turn up behind that mark can't be ranked any more, and are reported as an error.
+    """
+    applied = catalog.properties().get("deliveries", {})
+    mark = max((last for last, _ in applied.values()), default=-(2**63) + 1)
+    stamped = with_exprs(tiles.frame, name=f"string({utc_day(period_start(period, 'written_at'))})", at="unix_micros(written_at)")
+    deliveries = stamped.select("name", "at", "tile_id").distinct().groupBy("name")
+    deliveries = deliveries.agg(*named(first="min(at)", last="max(at)", tiles="count(*)", behind=f"count_if(at <= {mark}L)"))
+    deliveries = sorted(deliveries.collect())
+    if late := [name for name, _, _, _, behind in deliveries if behind > applied.get(name, (0, 0))[1]]:
+        raise ValueError(f"The deliveries from {late} have new tiles that are older than the catalog's newest")
+
+    for name, first, last, count, behind in deliveries:
+        if last > mark:
+            due = f"written_at BETWEEN timestamp_micros({max(first, mark + 1)}) AND timestamp_micros({last})"
+            applied = applied | {name: (last, applied.get(name, (0, 0))[1] + count - behind)}
+            with catalog.commit(f"delivery from {name}") as draft:
+                draft.properties["deliveries"] = applied
+                write_tiles(draft, _merged_with_stored(catalog, tiles.where(due)), replaces=tiles.keys)
+    if not catalog.exists():
+        catalog.save(_merged_with_stored(catalog, tiles))
+
+
+def _merged_with_stored(catalog: Catalog, delivery: TileSet) -> TileSet:
+    """The delivered keys, where per cell and band the newest value wins, by ``written_at`` and then ``tile_id``.
+
+    Tiles count their ``versions`` and note when they were ``updated_at``.
     """
-    if name in catalog.steps():
-        return
     keys, bands = delivery.keys, delivery.bands
     versions = delivery.frame.select(*keys, *bands, "tile_id", *named(updated_at="written_at", versions="0L"))
     if catalog.exists():
         stored = matching(catalog.tiles().frame.drop("z_index"), versions, keys, keys)
         versions = union_all([versions, stored])
-    ranked = with_exprs(versions, age="struct(-unix_micros(updated_at), tile_id IS NULL, ~tile_id)")
-    merged = merge_tiles(
+    ranked = with_exprs(versions, age="struct(-unix_micros(updated_at), ~tile_id)")
+    return merge_tiles(
         delivery.with_frame(ranked, precedence="age"),
         versions="sum(versions) + count(DISTINCT tile_id)",
         updated_at="max(updated_at)",
     )
-    with catalog.commit(name) as draft:
-        write_tiles(draft, merged, replaces=keys)
 
 
 def write_layers(draft: Draft, base: TileSet, top: int | None) -> TileSet:

@@ -24,7 +24,7 @@ def render_ndvi(tiles: TileSet, ramp: ColorRamp) -> DataFrame:
     """Each tile's NDVI as ``rgba`` colours and as a ``png`` with its ``file_path``, and its ``tile_mean``."""
     folder = "layer, unix_millis(instant)" if tiles.timed else "layer"
     colored = with_once(
-        ndvi_tiles(tiles).frame,
+        ndvi_tiles(tiles).padded().frame,
         file_path=f"concat_ws('/', {folder}, zoom, x, y) || '.png'",
         rgba=combine(ramp.color_of, "ndvi"),
         tile_mean=tile_mean("ndvi"),

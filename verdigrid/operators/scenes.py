@@ -68,9 +68,11 @@ def best_scenes(vertices: DataFrame, scenes: DataFrame) -> DataFrame:
     )
 
 
-def stack_folders(files: DataFrame, scenes: DataFrame, bands: Sequence[str], kept: Sequence[str] = ()) -> TileSet:
+def stack_folders(
+    files: DataFrame, scenes: DataFrame, bands: Sequence[str], layout: FloatingLayout, kept: Sequence[str] = ()
+) -> TileSet:
     """Audited scenes as cropped tiles on their own grids: ``bands``, then ``qa`` (no-data if unusable)."""
-    layout, names = FloatingLayout(), band_names([*bands, QUALITY_BAND])
+    names = band_names([*bands, QUALITY_BAND])
     scenes = with_exprs(with_georeference(scenes), bands="IF(has_quality, array_append(bands, quality), bands)")
     patches = scene_patches(files, scenes, [*SCENE, *RASTER, *kept], names, layout.tile_size)
     patches = patches.withColumnsRenamed({"block_x": "x", "block_y": "y"})
@@ -102,7 +104,8 @@ def reflectance(files: DataFrame, scenes: DataFrame, bands: Sequence[str]) -> Ti
 
     ``masked`` counts, per band, the values that a tile lost that way.
     """
-    tiles, names = stack_folders(files, scenes, bands, ["sun", "gains", "offsets"]), band_names(bands)
+    tiles = stack_folders(files, scenes, bands, FloatingLayout(), ["sun", "gains", "offsets"])
+    names = band_names(bands)
 
     def calibrated(number: int, name: str) -> str:
         return combine(

@@ -98,6 +98,7 @@ def _resample_chunk(chunk: Canvas, side: int, methods: list, tolerance: float) -
     header = chunk.header
     left, top = header["block_x"] * CHUNK, header["block_y"] * CHUNK
     right, bottom = min(left + CHUNK, header["n_cols"]), min(top + CHUNK, header["n_rows"])
+    chunk = Canvas(header, left + chunk.col0, top + chunk.row0, chunk.cells)
     chunk = chunk.reframed(left - BORDER, top - BORDER, right + BORDER, bottom + BORDER)
     across, down = _target_cells(header, np.linspace(left, right, 17), np.linspace(top, bottom, 17)[:, None])
     for gy, gx in product(_by_tile(down, side), _by_tile(across, side)):

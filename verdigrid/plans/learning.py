@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from verdigrid.functions.cells import all_data
 from verdigrid.functions.dates import utc_timestamp
 from verdigrid.functions.sql import named, with_exprs
+from verdigrid.layout import FloatingLayout
 from verdigrid.models.clusters import spectral_classes
 from verdigrid.models.components import principal_axes, project
 from verdigrid.models.forest import SpectralForest
@@ -72,7 +73,7 @@ def detect_clouds(spark: SparkSession, source: str, output: str | None = None, h
     scenes = audit_folders(describe_files(files, [*SENSOR_BANDS, QUALITY_BAND], verify=True)).where("bands_ok")
     scenes = with_row_number(with_exprs(scenes.drop("metadata"), unlabelled="NOT has_quality"), ["unlabelled", *SCENE])
     scenes = with_exprs(scenes, labelled="has_quality", held_out=f"has_quality AND row_number % {int(hold_out)} = 0")
-    tiles = stack_folders(files, scenes, SENSOR_BANDS, ["labelled", "held_out"])
+    tiles = stack_folders(files, scenes, SENSOR_BANDS, FloatingLayout(64), ["labelled", "held_out"])
     tiles = tiles.with_frame(checkpoint(tiles.frame))
 
     flagged = f"int(qa) & {CLOUD_FLAG} != 0"
@@ -81,17 +82,11 @@ def detect_clouds(spark: SparkSession, source: str, output: str | None = None, h
     model.save(spark, f"{folder}/model")
 
     cells = model.predict(tiles.cells().where(all_data(*BANDS))).withColumn("cloud", model.label("BOOLEAN"))
-    masks = cells.groupBy(*(name for name in tiles.labels if name in cells.columns)).agg(
-        *named(
-            cloud_places="sort_array(collect_list(IF(cloud, pos, NULL)))",
-            cells="count(*)",
-            flagged=f"count_if({flagged})",
-            hits=f"count_if(cloud AND {flagged})",
-        )
-    )
-    masks = write_table(masks, f"{folder}/masks", row_cells=tiles.tile_cells)
-    totals = masks.groupBy(*SCENE).agg(
-        *named(cells="sum(cells)", flagged="sum(flagged)", predicted="sum(size(cloud_places))", hits="sum(hits)")
+    labels = [name for name in tiles.labels if name in cells.columns]
+    masks = gather_cells(with_exprs(cells, flagged=flagged), labels, tiles.layout, ["cloud", "flagged"])
+    masks = masks.with_frame(write_table(masks.frame, f"{folder}/masks", row_cells=masks.tile_cells))
+    totals = masks.cells().groupBy(*SCENE).agg(
+        *named(cells="count(cloud)", flagged="count_if(flagged)", predicted="count_if(cloud)", hits="count_if(cloud AND flagged)")
     )
     totals = scenes.select(*SCENE, "labelled", "held_out").join(totals, list(SCENE), "left").fillna(0)
     return totals.selectExpr(

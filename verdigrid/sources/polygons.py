@@ -16,7 +16,8 @@ from verdigrid.sources.tables import read_table
 AxisOrder = Literal["latlng", "lnglat"]
 
 _AXES = {"latlng": (0, 1), "lnglat": (1, 0)}
-_NUMBER = r"[-+.0-9eE]++"
+# Spark hands on a number too large for a double as the unmarked string "Infinity".
+_NUMBER = r'(?:[-+.0-9eE]++|"-?Infinity")'
 _LISTS_OF_PAIRS = rf"^\[(?:\[(?:\[{_NUMBER},{_NUMBER}\],?)*+\],?)*+\]$"
 
 
