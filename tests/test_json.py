@@ -98,7 +98,7 @@ def test_features_round_trip(spark, plain_tables, tmp_path):
     rows = rows_of(polygons_to_geojson(spark, plain_tables.path, tmp_path))
     assert {row["field_id"]: (row["vertices"], row["coordinates"]) for row in rows} == {key: (len(ring), ring) for key, ring in rings.items()}
     assert all(" " not in row["feature"] and json.dumps(json.loads(row["feature"])) == feature(row["coordinates"]) for row in rows)
-    written = {line["field_id"]: json.dumps(line["feature"]) for line in json_lines(tmp_path / "features")}
+    written = {line.pop("id"): json.dumps(line) for line in json_lines(tmp_path / "features")}
     assert written == {field_id: feature(ring) for field_id, ring in rings.items()}
 
 
@@ -120,7 +120,7 @@ def test_weather_round_trip(spark, plain_tables, tmp_path):
 def test_summary_responses(spark, odd, tmp_path):
     rows = rows_of(zonal_summary(spark, odd.path, tmp_path))
     expected = {row["request_id"]: {"total": row["total"], "histogram": row["hist"]} for row in rows if row["status"] != "bad_polygon"}
-    assert {line["request_id"]: line["response"] for line in json_lines(tmp_path / "responses")} == expected
+    assert {line.pop("request_id"): line for line in json_lines(tmp_path / "responses")} == expected
     reasons = {row["request_id"]: row["status"] for row in odd.defined("polygons_from_geojson").to_pylist()}
     refused = {row["request_id"]: reasons[row["request_id"]] for row in rows if row["status"] == "bad_polygon"}
     assert dict(spark.read.parquet(f"{tmp_path}/quarantine").select("request_id", "reason").collect()) == refused

@@ -52,11 +52,11 @@ def arrays(column: pa.ListArray) -> list[np.ndarray | None]:
 
 
 def _to_batches(rows: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    lists = [field.name for field in schema if pa.types.is_list(field.type)]
+    large = [field.name for field in schema if pa.types.is_list(field.type) or pa.types.is_binary(field.type)]
     pending, values = [], 0
     for row in rows:
         pending.append(row)
-        values += sum(row[name].size for name in lists if row[name] is not None)
+        values += sum(row[name].size for name in large if isinstance(row[name], np.ndarray))
         if values >= _BATCH_VALUES or len(pending) >= _BATCH_ROWS:
             yield _to_batch(pending, schema)
             pending, values = [], 0
@@ -69,6 +69,8 @@ def _to_batch(rows: list[Record], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _to_column(items: list, kind: pa.DataType) -> pa.Array:
+    if pa.types.is_binary(kind):
+        return pa.array([item.tobytes() if isinstance(item, np.ndarray) else item for item in items], kind)
     if not pa.types.is_list(kind):
         return pa.array(items, kind)
     flat = np.concatenate([item.ravel() for item in items if item is not None] or [np.empty(0)])

@@ -58,6 +58,11 @@ def combine(formula: Callable[..., str], *bands: str) -> str:
     return f"transform(arrays_zip({', '.join(bands)}), _c -> {formula(*(f'_c.{band}' for band in bands))})"
 
 
+def run_of(band: str, start: str, length: str) -> str:
+    """Consecutive cells from a place counted from 0. Inside a lambda, ``slice`` would copy the whole band."""
+    return f"transform(sequence({start}, {start} + {length} - 1), _i -> {band}[_i])"
+
+
 def any_data(*cells: str) -> str:
     """Whether at least one of the cells holds a value."""
     return f"({' OR '.join(f'{cell} IS NOT NULL' for cell in cells)})"

@@ -26,12 +26,17 @@ def utm_epsg(lat: str = "lat", lng: str = "lng") -> str:
     return f"int(IF({lat} >= 0, 32601, 32701) + floor(({lng} + 180) / 6))"
 
 
+def central_meridian(epsg: str) -> str:
+    """The longitude that a UTM zone is centred on."""
+    return f"({epsg} % 100 * 6 - 183)"
+
+
 def with_utm(points: DataFrame, epsg: str, lat: str = "lat", lng: str = "lng") -> DataFrame:
     """Add ``easting`` and ``northing`` in the UTM zone that the expression ``epsg`` names."""
     e, radius = double(geodesy.ECCENTRICITY), double(geodesy.UTM_RADIUS)
     points = with_exprs(
         points,
-        _lam=f"radians({lng} - {_meridian(epsg)})",
+        _lam=f"radians({lng} - {central_meridian(epsg)})",
         _tau=f"sinh(asinh(tan(radians({lat}))) - {e} * atanh({e} * sin(radians({lat}))))",
     )
     points = with_exprs(points, _xi="atan2(_tau, cos(_lam))", _eta="atanh(sin(_lam) / hypot(1, _tau))")
@@ -57,14 +62,10 @@ def with_degrees(points: DataFrame, epsg: str, easting: str = "easting", northin
     return with_exprs(
         points,
         lat=f"degrees(_chi + ({sines}))",
-        lng=f"{_meridian(epsg)} + degrees(atan2(sinh(_eta), cos(_xi)))",
+        lng=f"{central_meridian(epsg)} + degrees(atan2(sinh(_eta), cos(_xi)))",
     ).drop("_xi", "_eta", "_chi")
 
 
-def _meridian(epsg: str) -> str:
-    return f"({epsg} % 100 * 6 - 183)"
-
-
 def _false_northing(epsg: str) -> str:
     return f"IF({epsg} > 32700, {double(geodesy.FALSE_NORTHING_SOUTH)}, 0)"
 

@@ -1,5 +1,6 @@
 """PNG images of square tiles."""
 
+import math
 import struct
 import zlib
 
@@ -8,20 +9,27 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from verdigrid.functions.arrow import arrays
+
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _EIGHT_BIT_RGBA = bytes([8, 6, 0, 0, 0])
 
 
-def png(rgba: Column | str, side: int) -> Column:
-    """Encode an array of ``side`` by ``side`` colours, each an unsigned 0xRRGGBBAA, row by row."""
-    start = _SIGNATURE + _chunk(b"IHDR", struct.pack(">II", side, side) + _EIGHT_BIT_RGBA)
-    end = _chunk(b"IEND", b"")
+def encode_png(rgba: np.ndarray) -> bytes:
+    """The image of a square tile's colours, given row by row as unsigned 0xRRGGBBAA."""
+    side = math.isqrt(rgba.size)
+    # Every line starts with a zero, which means that it isn't filtered.
+    lines = np.zeros((side, 1 + 4 * side), np.uint8)
+    lines[:, 1:] = rgba.astype(">u4").view(np.uint8).reshape(side, -1)
+    header = struct.pack(">II", side, side) + _EIGHT_BIT_RGBA
+    return _SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", zlib.compress(lines, 3)) + _chunk(b"IEND", b"")
+
+
+def png(rgba: Column | str) -> Column:
+    """:func:`encode_png` for an array column."""
 
     def encode(tiles: pa.Array) -> pa.Array:
-        pixels = tiles.flatten().to_numpy().astype(">u4").view(np.uint8).reshape(-1, side, 4 * side)
-        # Every line starts with a zero, which means that it isn't filtered.
-        images = np.pad(pixels, [(0, 0), (0, 0), (1, 0)])
-        return pa.array([start + _chunk(b"IDAT", zlib.compress(image, 3)) + end for image in images], pa.binary())
+        return pa.array(map(encode_png, arrays(tiles)), pa.binary())
 
     return F.arrow_udf(encode, "binary")(rgba)
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Row
 
@@ -40,9 +41,14 @@ def spectral_classes(tiles: TileSet, classes: int, iterations: int) -> tuple[Til
         distances = ((values - seeds[:, :, None, None]) ** 2).sum(axis=1)
         return np.where(np.isnan(distances[0]), np.nan, numbers[distances.argmin(axis=0)])
 
-    schema = ", ".join(["spectral_class INT, cells BIGINT", *(f"{band} DOUBLE" for band in bands)])
-    centres = [(number, row.cells, *row.centre) for number, row in enumerate(found)]
-    return map_tiles(tiles, classify, ["spectral_class"]).convert("INT"), cells.sparkSession.createDataFrame(centres, schema)
+    centres = pa.table(
+        {
+            "spectral_class": pa.array(range(len(found)), pa.int32()),
+            "cells": pa.array([row.cells for row in found], pa.int64()),
+            **{band: pa.array([row.centre[k] for row in found], pa.float64()) for k, band in enumerate(bands)},
+        }
+    )
+    return map_tiles(tiles, classify, ["spectral_class"]).convert("INT"), cells.sparkSession.createDataFrame(centres)
 
 
 def _squared_distance(bands: list[str], seed: np.ndarray) -> str:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.cells import ndvi
 from verdigrid.storage.files import Location
-from verdigrid.storage.scratch import checkpoint
 from verdigrid.tiles import BANDS
 
 MAX_LABELS = 100
@@ -37,10 +36,7 @@ class SpectralForest:
     @classmethod
     def fit(cls, cells: DataFrame, label: str, trees: int, depth: int) -> Self:
         """Learn the expression ``label`` from rows with all four bands."""
-        # The bootstrap draws by row order, so a fixed order makes the model depend on these rows alone.
-        partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        examples = cells.selectExpr(*BANDS, f"{label} AS label").groupBy(*BANDS, "label").count()
-        examples = checkpoint(examples.repartition(partitions, *BANDS).sortWithinPartitions(*BANDS, "label"))
+        examples = cells.selectExpr(*BANDS, f"{label} AS label")
         labels = sorted(row.label for row in examples.select("label").distinct().take(MAX_LABELS + 1))
         if len(labels) > MAX_LABELS:
             raise ValueError(f"A classifier takes at most {MAX_LABELS} different labels")
@@ -49,8 +45,8 @@ class SpectralForest:
         # A two-class model carries a summary that Spark can't ship to tasks once a session has observed metrics.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 3)}}
         number = (F.array_position(F.lit(labels), F.col("label")) - 1).alias("label", metadata=classes)
-        trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, weightCol="count", seed=1)
-        forest = trainer.fit(examples.select(feature_vector(SPECTRAL_FEATURES), number, "count"))
+        trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=1)
+        forest = trainer.fit(examples.select(feature_vector(SPECTRAL_FEATURES), number))
         return cls(labels, forest.setRawPredictionCol("").setProbabilityCol(""))
 
     @classmethod

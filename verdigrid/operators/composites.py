@@ -1,38 +1,38 @@
 """One image from many passes: the best or the median value of every cell."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
 from verdigrid.functions.cells import combine, ndvi
 from verdigrid.functions.dates import period_start
 from verdigrid.functions.sql import named, with_exprs, with_once
-from verdigrid.operators.merge import merge_histories
+from verdigrid.operators.merge import merge_histories, merge_tiles, merge_together
+from verdigrid.operators.skew import Crowding
 from verdigrid.tiles import POSITION, TileSet, gather_cells
 
 
 def pick_cells(
-    tiles: TileSet, keys: Sequence[str], rank: Callable[[str, str], str], lanes: int, summed: Sequence[str] = ()
+    tiles: TileSet, keys: Sequence[str], highest: str, then_lowest: str, lanes: int, summed: Sequence[str] = ()
 ) -> TileSet:
-    """Per key and cell, take all bands from the tile where ``rank`` is highest; a null rank never wins.
+    """Per key and cell, take all bands from the tile where the band ``highest`` is; no-data never wins.
 
-    ``rank`` is given a tile struct and a cell position. Tiles have a ``lane`` below ``lanes`` that
-    cuts crowded keys into stacks of a safe size, whose winners then compete in the same way.
-    The columns ``summed`` are added up per key.
+    The band ``then_lowest`` breaks ties. Tiles have a ``lane`` below ``lanes`` that cuts crowded
+    keys into stacks of a safe size, whose winners then compete in the same way. The columns
+    ``summed`` are added up per key.
     """
-    columns, frame = ", ".join(tiles.bands), tiles.frame
-    ranks = f"transform(sequence(0, {tiles.tile_cells - 1}), i -> transform(stack, t -> {rank('t', 'i')}))"
-    winners = f"transform({ranks}, ranks -> int(array_position(ranks, array_max(ranks))) - 1)"
-    picked = {band: f"transform(winners, (k, i) -> stack[k].{band}[i])" for band in tiles.bands}
+    best = f"aggregate({highest}, {highest}[0], (best, tile) -> zip_with(best, tile, (a, b) -> greatest(a, b)))"
+    tied = f"transform({best}, (best, i) -> transform({highest}, (t, k) -> IF(t[i] = best, {then_lowest}[k][i], NULL)))"
+    winners = f"transform({tied}, tied -> int(array_position(tied, array_min(tied))) - 1)"
+    stack, totals = f"collect_list(struct({', '.join(tiles.bands)}))", {name: f"sum({name})" for name in summed}
+    frame, decided = tiles.frame, "false"
     while True:
-        totals = {name: f"sum({name})" for name in summed}
-        stacks = frame.groupBy(*keys, "lane").agg(*named(stack=f"collect_list(struct({columns}))", **totals))
-        frame = with_once(stacks, winners=winners).select(
-            *keys, *summed, *named(lane=f"int(lane div {tiles.stack_limit})", **picked)
-        )
+        stacks = frame.groupBy(*keys, "lane").agg(*named(stack=stack, **totals))
+        stacks = with_once(stacks, **{band: f"stack.{band}" for band in tiles.bands}).drop("stack")
+        picked = {band: f"IF({decided}, {band}[0], transform(winners, (k, i) -> {band}[k][i]))" for band in tiles.bands}
+        frame = with_once(stacks, winners=f"IF({decided}, NULL, {winners})")
+        frame = frame.select(*keys, *summed, *named(lane=f"int(lane div {tiles.stack_limit})", **picked))
         if lanes <= 1:
             return tiles.with_frame(frame.drop("lane"), precedence=None)
-        lanes = -(-lanes // tiles.stack_limit)
+        lanes, decided = -(-lanes // tiles.stack_limit), f"size({highest}) = 1"
 
 
 def greenest(tiles: TileSet, period: str) -> TileSet:
@@ -47,14 +47,11 @@ def greenest(tiles: TileSet, period: str) -> TileSet:
         instant=period_start(period),
         passes="1L",
         source_ms=f"array_repeat(unix_millis(instant), {tiles.tile_cells})",
+        greenness=combine(ndvi, "red", "nir"),
     )
-
-    def rank(tile: str, pos: str) -> str:
-        index = ndvi(f"{tile}.red[{pos}]", f"{tile}.nir[{pos}]")
-        return f"IF({tile}.red[{pos}] != -{tile}.nir[{pos}], struct({index} AS ndvi, -{tile}.source_ms[{pos}] AS age), NULL)"
-
-    candidates = merged.with_frame(passes, bands=(*tiles.bands, "source_ms"))
-    return pick_cells(candidates, merged.keys, rank, crowding.widest, ["passes"])
+    candidates = merged.with_frame(passes, bands=(*tiles.bands, "source_ms", "greenness"))
+    picked = pick_cells(candidates, merged.keys, "greenness", "source_ms", crowding.widest, ["passes"])
+    return picked.select_bands(*tiles.bands, "source_ms")
 
 
 def median(tiles: TileSet, period: str) -> TileSet:
@@ -62,8 +59,10 @@ def median(tiles: TileSet, period: str) -> TileSet:
 
     A crowded position is aggregated cell by cell, where Spark keeps a count per distinct value.
     """
-    merged, crowding = merge_histories(tiles)
-    passes, keys = with_exprs(merged.frame, instant=period_start(period)), merged.keys
+    keys, bands, crowding = tiles.keys, tiles.bands, Crowding.of(tiles.frame, POSITION, tiles.stack_limit)
+
+    def by_period(merged: TileSet) -> TileSet:
+        return merged.with_frame(with_exprs(merged.frame, instant=period_start(period)))
 
     def middle(band: str) -> str:
         rising = f"sort_array(array_compact(transform({band}, pass -> pass[i])))"
@@ -71,11 +70,11 @@ def median(tiles: TileSet, period: str) -> TileSet:
             transform(sequence(0, {tiles.tile_cells - 1}), i -> {rising}),
             v -> (double(get(v, shiftright(size(v) - 1, 1))) + get(v, shiftright(size(v), 1))) / 2)"""
 
-    stacks = crowding.others(passes).groupBy(*keys)
-    stacks = stacks.agg(*named(passes="count(*)", **{band: f"collect_list({band})" for band in tiles.bands}))
-    medians = with_once(stacks, **{band: middle(band) for band in tiles.bands})
+    ordinary = by_period(merge_together(tiles.with_frame(crowding.others(tiles.frame)), POSITION))
+    stacks = named(passes="count(*)", **{band: f"collect_list({band})" for band in bands})
+    medians = with_once(ordinary.frame.groupBy(*keys).agg(*stacks), **{band: middle(band) for band in bands})
     if crowding:
-        cells = merged.with_frame(crowding.members(passes)).cells().groupBy(*keys, "pos")
-        cells = cells.agg(*named(passes="count(*)", **{band: f"median({band})" for band in tiles.bands}))
-        medians = medians.unionByName(gather_cells(cells, [*keys, "passes"], tiles.layout, tiles.bands).frame)
-    return merged.with_frame(medians)
+        cells = by_period(merge_tiles(tiles.with_frame(crowding.members(tiles.frame)))).cells()
+        cells = cells.groupBy(*keys, "pos").agg(*named(passes="count(*)", **{band: f"median({band})" for band in bands}))
+        medians = medians.unionByName(gather_cells(cells, [*keys, "passes"], tiles.layout, bands).frame)
+    return ordinary.with_frame(medians)

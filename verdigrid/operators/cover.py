@@ -7,23 +7,43 @@ the third up to the fourth, and so on. Only then are bands read, and only for th
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.functions.sql import clamp, named, with_exprs, with_once
-from verdigrid.layout import MAX_ZOOM, WorldLayout
+from verdigrid.layout import WorldLayout
 from verdigrid.operators.boxes import join_boxes
 from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.skew import Crowding
-from verdigrid.storage.scratch import measure
+from verdigrid.storage.scratch import measure, ranges
 from verdigrid.tiles import POSITION, TileSet
 
+LONG_OUTLINE = 64
 
-def at_stored_zooms(frame: DataFrame, tiles: TileSet) -> DataFrame:
-    """Repeat each row for every ``zoom`` that the tiles use, of which there are a few dozen at most."""
-    zooms = sorted(tiles.frame.agg(F.collect_set("zoom")).first()[0])
-    return with_exprs(frame, zoom=f"explode(cast(array({', '.join(map(str, zooms))}) AS ARRAY<INT>))")
+
+@dataclass(frozen=True)
+class KeyIndex:
+    """The distinct positions of tiles, the ``zooms`` in use, and the most rows that one position has."""
+
+    layout: WorldLayout
+    keys: DataFrame
+    zooms: list[int]
+    depth: int
+
+    @classmethod
+    def of(cls, tiles: TileSet, dated: bool = False) -> Self:
+        """One pass over the key columns. If ``dated``, each instant is a position of its own, as ``time_ms``."""
+        counts = _with_time_ms(tiles.frame, dated).groupBy(*_match_keys(dated)).count()
+        index = measure(counts, zooms="collect_set(zoom)", depth="max(count)")
+        zooms, depth = sorted(index.facts["zooms"] or []), index.facts["depth"] or 0
+        return cls(tiles.layout, index.frame.drop("count"), zooms, depth)
+
+    def at_zooms(self, frame: DataFrame) -> DataFrame:
+        """Repeat each row for every ``zoom`` in use."""
+        return with_exprs(frame, zoom=f"explode(cast(array({', '.join(map(str, self.zooms))}) AS ARRAY<INT>))")
 
 
 def with_tile_box(polygons: DataFrame, layout: WorldLayout, side: int) -> DataFrame:
@@ -33,12 +53,36 @@ def with_tile_box(polygons: DataFrame, layout: WorldLayout, side: int) -> DataFr
         xs=f"transform(ring, p -> {layout.across('p.lng')} * {layout.world_cells()})",
         ys=f"transform(ring, p -> {layout.down('p.lat')} * {layout.world_cells()})",
     )
-    box = {f"{end}_{axis}": f"int(floor(array_{end}({axis}s) / {side}))" for end in ("min", "max") for axis in "xy"}
-    return with_exprs(placed.drop("ring"), **box)
+    return with_exprs(placed.drop("ring"), **_box(side))
+
+
+def split_outlines(outlines: DataFrame, side: int) -> DataFrame:
+    """Replace each long outline of :func:`with_tile_box` by loops of about the square root of its length.
+
+    Every stretch of the outline is closed by its chord, and the chords form one more loop, which
+    keeps the whole box. Each chord is thus walked twice, so the loops together enclose the same cells
+    under the even-odd rule. A tile then meets only the detail that is near it.
+    """
+    last = "size(xs) - 1"
+    outlines = with_once(outlines, _step=f"IF(size(xs) > {LONG_OUTLINE}, int(sqrt(size(xs))), NULL)")
+    chords = {
+        f"_{name}": f"IF(_step IS NULL, {name}, transform(array_append(sequence(0, {last}, _step), {last}), i -> {name}[i]))"
+        for name in ("xs", "ys")
+    }
+    starts = f"explode(array_append(coalesce(sequence(0, {last} - 1, _step), array()), NULL))"
+    loops = with_exprs(
+        with_exprs(with_once(outlines, **chords), _start=starts),
+        **{
+            name: f"IF(_start IS NULL, _{name}, array_append(slice({name}, _start + 1, _step + 1), {name}[_start]))"
+            for name in ("xs", "ys")
+        },
+    )
+    boxes = {name: f"IF(_start IS NULL, {name}, {bound})" for name, bound in _box(side).items()}
+    return with_exprs(loops, **boxes).drop("_step", "_start", "_xs", "_ys")
 
 
 def with_cuts(pairs: DataFrame, side: int) -> DataFrame:
-    """Replace the outline ``xs``, ``ys`` by its ``cuts`` and ``inside_cells`` in tile (``x``, ``y``).
+    """Replace the outline ``xs``, ``ys`` by its ``cuts`` in tile (``x``, ``y``), in no particular order.
 
     An edge yields one cut for each row of cell centres that it crosses, so the work grows with
     the outline and not with the number of cells.
@@ -55,55 +99,58 @@ def with_cuts(pairs: DataFrame, side: int) -> DataFrame:
         filter(sequence(1, size(ys) - 1), i -> _rows[i - 1] != _rows[i]),
         i -> IF(_rows[i - 1] < _rows[i], {downwards("i - 1", "i")}, {downwards("i", "i - 1")}))"""
     cut = f"r * {side} + int({clamp('ceil(e.col + (r - e.row) * e.slope)', 0, side)})"
-    pairs = with_once(
-        pairs, cuts=f"sort_array(flatten(transform({edges}, e -> transform(sequence(e.first_row, e.last_row), r -> {cut}))))"
-    )
-    return with_exprs(pairs.drop("_rows", "xs", "ys"), inside_cells="aggregate(cuts, 0, (rest, cut) -> cut - rest)")
+    cuts = f"flatten(transform({edges}, e -> transform(sequence(e.first_row, e.last_row), r -> {cut})))"
+    return with_once(pairs, cuts=cuts).drop("_rows", "xs", "ys")
 
 
-def tiles_in_boxes(polygons: DataFrame, tiles: TileSet) -> DataFrame:
+def tiles_in_boxes(polygons: DataFrame, index: KeyIndex) -> DataFrame:
     """Pair polygons with the stored positions in their bounding boxes.
 
     Polygons that have a ``layer``, ``zoom`` or ``time_ms`` column meet only tiles that match it.
     """
-    if "zoom" not in polygons.columns:
-        polygons = at_stored_zooms(polygons, tiles)
-    stored = _with_time_ms(tiles.frame, polygons).select(*_match_keys(polygons)).distinct()
-    boxes = with_tile_box(polygons.where(f"zoom BETWEEN 0 AND {MAX_ZOOM}"), tiles.layout, tiles.layout.tile_size)
-    return join_boxes(stored, boxes, [name for name in stored.columns if name in polygons.columns])
+    return _pairs(_placed(polygons, index).drop("xs", "ys"), index)
 
 
-def tile_cover(polygons: DataFrame, tiles: TileSet) -> DataFrame:
+def tile_cover(polygons: DataFrame, index: KeyIndex) -> DataFrame:
     """The pairs of :func:`tiles_in_boxes` with their ``cuts`` and ``inside_cells``."""
-    return with_cuts(tiles_in_boxes(polygons, tiles), tiles.layout.tile_size)
+    side = index.layout.tile_size
+    pairs = _pairs(split_outlines(_placed(polygons, index), side), index)
+    # Pairing is cheap and cutting isn't, so pairs are dealt out evenly, however large a polygon or popular a tile.
+    identity = pairs.drop("xs", "ys").columns
+    loops = with_cuts(pairs.repartition(*identity), side)
+    cover = loops.groupBy(*identity).agg(*named(cuts="sort_array(flatten(collect_list(cuts)))"))
+    return with_once(cover, inside_cells="aggregate(cuts, 0, (rest, cut) -> cut - rest)")
 
 
 def covered_tiles(polygons: DataFrame, tiles: TileSet) -> TileSet:
     """One merged tile for each polygon that has a cell in it, with the polygon's columns and ``cuts``."""
-    cover = tile_cover(polygons, tiles).where("inside_cells > 0")
-    return join_tiles(cover, tiles, [name for name in polygons.columns if name != "ring"])
+    index = KeyIndex.of(tiles, dated="time_ms" in polygons.columns)
+    cover = tile_cover(polygons, index).where("inside_cells > 0")
+    return join_tiles(cover, tiles, polygons.drop("ring").columns, index.depth)
 
 
-def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str]) -> TileSet:
+def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str], depth: int | None = None) -> TileSet:
     """Give each ``wanted`` row the merged tiles of its position, and of its ``time_ms`` if it has one.
 
-    Few wanted rows are broadcast and prune the tiles before those are shuffled for the merge.
-    Otherwise a position is split into lanes if many rows want it (by the columns ``spread_by``),
-    or if it has many instants, or both.
+    The scan is limited to the layers, zooms and key ranges wanted. Few wanted rows are broadcast,
+    and so leave only their own tiles to be shuffled for the merge. Otherwise a position is split
+    into lanes if many rows want it (by the columns ``spread_by``), if it has many instants, or both.
     """
-    keys = _match_keys(wanted)
-    measured = measure(wanted)
+    dated = "time_ms" in wanted.columns
+    keys = _match_keys(dated)
+    measured = measure(wanted, **ranges(POSITION))
+    tiles = tiles.where(measured.in_ranges(POSITION))
     if measured.small:
-        needed = _with_time_ms(tiles.frame, wanted).join(measured.for_join().select(*keys), keys, "left_semi")
-        merged = _merged(tiles.with_frame(needed))
-        return merged.with_frame(_with_time_ms(merged.frame, wanted).join(measured.for_join(), keys))
+        needed = _with_time_ms(tiles.frame, dated).join(measured.for_join().select(*keys), keys, "left_semi")
+        merged = _merged(tiles.with_frame(needed), depth)
+        return merged.with_frame(_with_time_ms(merged.frame, dated).join(measured.for_join(), keys))
 
-    merged = _merged(tiles)
-    stored, wanted, lanes = _with_time_ms(merged.frame, wanted), measured.frame, []
+    merged = _merged(tiles, depth)
+    stored, wanted, lanes = _with_time_ms(merged.frame, dated), measured.frame, []
     if popular := Crowding.of(wanted, keys, tiles.stack_limit):
         stored, wanted = popular.repeat(stored, "row_lane"), popular.split(wanted, spread_by, "row_lane")
         lanes.append("row_lane")
-    if tiles.timed and "time_ms" not in keys and (deep := Crowding.of(tiles.frame, keys, tiles.stack_limit)):
+    if tiles.timed and not dated and (deep := Crowding.of(tiles.frame, keys, tiles.stack_limit)):
         stored, wanted = deep.split(stored, ["instant"], "time_lane"), deep.repeat(wanted, "time_lane")
         lanes.append("time_lane")
     return merged.with_frame(stored.join(wanted.hint("merge"), [*keys, *lanes]).drop(*lanes))
@@ -126,15 +173,28 @@ def mask_tiles(polygons: DataFrame, tiles: TileSet) -> TileSet:
     return covered.with_frame(flagged.select(*covered.labels, *named(**masked)).drop("cuts"))
 
 
-def _merged(tiles: TileSet) -> TileSet:
+def _box(side: int) -> dict[str, str]:
+    return {f"{end}_{axis}": f"int(floor(array_{end}({axis}s) / {side}))" for end in ("min", "max") for axis in "xy"}
+
+
+def _placed(polygons: DataFrame, index: KeyIndex) -> DataFrame:
+    zoomed = polygons.where(F.col("zoom").isin(index.zooms)) if "zoom" in polygons.columns else index.at_zooms(polygons)
+    return with_tile_box(zoomed, index.layout, index.layout.tile_size)
+
+
+def _pairs(outlines: DataFrame, index: KeyIndex) -> DataFrame:
+    return join_boxes(index.keys, outlines, [name for name in index.keys.columns if name in outlines.columns])
+
+
+def _merged(tiles: TileSet, depth: int | None) -> TileSet:
     # Tiles with unique keys stay as they are, so cropped ones needn't be padded.
-    return merge_tiles(tiles) if tiles.precedence else tiles
+    return merge_tiles(tiles, depth) if tiles.precedence else tiles
 
 
-def _match_keys(wanted: DataFrame) -> list[str]:
-    return [*POSITION, "time_ms"] if "time_ms" in wanted.columns else list(POSITION)
+def _match_keys(dated: bool) -> list[str]:
+    return [*POSITION, "time_ms"] if dated else list(POSITION)
 
 
-def _with_time_ms(tiles: DataFrame, wanted: DataFrame) -> DataFrame:
+def _with_time_ms(tiles: DataFrame, dated: bool) -> DataFrame:
     # Requested times can be any number, so they are never converted to timestamps.
-    return with_exprs(tiles, time_ms="unix_millis(instant)") if "time_ms" in wanted.columns else tiles
+    return with_exprs(tiles, time_ms="unix_millis(instant)") if dated else tiles

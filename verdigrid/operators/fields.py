@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from verdigrid.functions.sql import double, named, with_exprs, with_once
+from verdigrid.functions.sql import double, named, with_exprs
 from verdigrid.layout import WorldLayout
-from verdigrid.operators.boxes import BOX
-from verdigrid.operators.cover import with_cuts, with_tile_box
+from verdigrid.operators.cover import split_outlines, with_cuts, with_tile_box
 from verdigrid.operators.skew import Crowding, lookup_join
 from verdigrid.operators.time_order import as_of_join, with_previous
 from verdigrid.operators.zonal import SERIES
@@ -25,7 +24,7 @@ def overlaps(fields: DataFrame, layout: WorldLayout, zoom: int) -> DataFrame:
     many fields meet in a square most of them do overlap, so the comparisons keep in proportion to
     the result; such squares are split into lanes.
     """
-    masks = measure(_word_masks(with_exprs(fields, zoom=str(int(zoom))), layout)).frame.where("bits != 0")
+    masks = checkpoint(_word_masks(with_exprs(fields, zoom=str(int(zoom))), layout))
     crowding, square = Crowding.of(masks, ["x", "y"], FIELDS_PER_LANE), ["x", "y", "lane"]
     left = crowding.split(masks, ["field_id"]).selectExpr(*square, "field_id AS field_a", "bits AS bits_a")
     right = crowding.repeat(masks).selectExpr(*square, "field_id AS field_b", "bits AS bits_b")
@@ -63,14 +62,16 @@ def with_weather(readings: DataFrame, weather: DataFrame, hours: float) -> DataF
 
 
 def _word_masks(fields: DataFrame, layout: WorldLayout) -> DataFrame:
-    """``field_id``, a square ``x``, ``y`` of its bounding box, and the ``bits`` of its inside cells there."""
-    squares = with_tile_box(fields, layout, _WORD_SIDE)
+    """``field_id``, each square ``x``, ``y`` where it has cells, and those cells as ``bits``."""
+    loops = split_outlines(with_tile_box(fields, layout, _WORD_SIDE), _WORD_SIDE)
     for axis in "xy":
-        batches = f"explode(sequence(min_{axis}, max_{axis}, {_BATCH_SIDE}))"
-        squares = with_exprs(squares, **{f"min_{axis}": batches})
-    squares = squares.repartition("field_id", "min_x", "min_y")
+        first, last = (f"int(floor({end}_{axis} / {_BATCH_SIDE})) * {_BATCH_SIDE}" for end in ("min", "max"))
+        loops = with_exprs(loops, **{f"batch_{axis}": f"explode(sequence({first}, {last}, {_BATCH_SIDE}))"})
+    batch = ["field_id", "batch_x", "batch_y"]
+    squares = loops.repartition(*batch)
     for axis in "xy":
-        batch = f"explode(sequence(min_{axis}, least(max_{axis}, min_{axis} + {_BATCH_SIDE - 1})))"
-        squares = with_exprs(squares, **{axis: batch})
-    bits = "aggregate(cuts, 0L, (bits, cut) -> IF(cut < 64, bits ^ shiftleft(-1L, cut), bits))"
-    return with_once(with_cuts(squares.drop(*BOX), _WORD_SIDE), bits=bits).select("field_id", "x", "y", "bits")
+        first, last = f"greatest(min_{axis}, batch_{axis})", f"least(max_{axis}, batch_{axis} + {_BATCH_SIDE - 1})"
+        squares = with_exprs(squares, **{axis: f"explode(sequence({first}, {last}))"})
+    cuts = with_exprs(with_cuts(squares, _WORD_SIDE), cut="explode(cuts)").where(f"cut < {_WORD_SIDE**2}")
+    masks = cuts.groupBy(*batch, "x", "y").agg(*named(bits="bit_xor(shiftleft(-1L, cut))"))
+    return masks.where("bits != 0").select("field_id", "x", "y", "bits")

@@ -55,7 +55,7 @@ def ingest_scene_folders(
     with catalog.commit(step) as draft:
         draft.overwrite(QUARANTINE, refusals(folders))
         draft.overwrite(MIXED_ZOOMS, layers.frame.where("size(zooms) > 1"))
-        return write_layers(draft, warp_and_merge(chunks, shared, "scene", names, layout, "bilinear"), layers.facts["top"])
+        return write_layers(draft, warp_and_merge(chunks, shared, ["scene"], names, layout, "bilinear"), layers.facts["top"])
 
 
 def ingest_rasters(
@@ -91,7 +91,7 @@ def ingest_rasters(
     chunks = spread_bands(decode_pieces(contents, CHUNK, BORDER, len(names)), names)
     with catalog.commit() as draft:
         draft.overwrite(QUARANTINE, headers.where("reason IS NOT NULL").select("file_path", "layer", "reason", "problem"))
-        base = warp_and_merge(chunks, shared, "file_path", names, layout, method)
+        base = warp_and_merge(chunks, shared, ["file_path"], names, layout, method)
         return write_layers(draft, base, layers.facts["top"] if pyramid else None)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from verdigrid.functions.dates import period_start, utc_day
 from verdigrid.functions.sql import named, union_all, with_exprs
+from verdigrid.operators.cover import KeyIndex
 from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.pyramid import at_levels, base_zooms, build_pyramid
 from verdigrid.operators.skew import lookup_join, matching
@@ -37,18 +38,19 @@ def apply_deliveries(catalog: Catalog, tiles: TileSet, period: str) -> None:
     if late := [name for name, _, _, _, behind in deliveries if behind > applied.get(name, (0, 0))[1]]:
         raise ValueError(f"The deliveries from {late} have new tiles that are older than the catalog's newest")
 
+    depth = KeyIndex.of(tiles).depth + 1
     for name, first, last, count, behind in deliveries:
         if last > mark:
             due = f"written_at BETWEEN timestamp_micros({max(first, mark + 1)}) AND timestamp_micros({last})"
             applied = applied | {name: (last, applied.get(name, (0, 0))[1] + count - behind)}
             with catalog.commit(f"delivery from {name}") as draft:
                 draft.properties["deliveries"] = applied
-                write_tiles(draft, _merged_with_stored(catalog, tiles.where(due)), replaces=tiles.keys)
+                write_tiles(draft, _merged_with_stored(catalog, tiles.where(due), depth), replaces=tiles.keys)
     if not catalog.exists():
-        catalog.save(_merged_with_stored(catalog, tiles))
+        catalog.save(_merged_with_stored(catalog, tiles, depth))
 
 
-def _merged_with_stored(catalog: Catalog, delivery: TileSet) -> TileSet:
+def _merged_with_stored(catalog: Catalog, delivery: TileSet, depth: int) -> TileSet:
     """The delivered keys, where per cell and band the newest value wins, by ``written_at`` and then ``tile_id``.
 
     Tiles count their ``versions`` and note when they were ``updated_at``.
@@ -61,6 +63,7 @@ def _merged_with_stored(catalog: Catalog, delivery: TileSet) -> TileSet:
     ranked = with_exprs(versions, age="struct(-unix_micros(updated_at), ~tile_id)")
     return merge_tiles(
         delivery.with_frame(ranked, precedence="age"),
+        depth,
         versions="sum(versions) + count(DISTINCT tile_id)",
         updated_at="max(updated_at)",
     )

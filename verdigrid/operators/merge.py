@@ -1,6 +1,6 @@
 """Mosaics: one tile per key, where each band and cell takes the first value that any tile has."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,24 +21,41 @@ def union_tiles(first: TileSet, *others: TileSet) -> TileSet:
     return first.with_frame(union_all(ranked), precedence="origin")
 
 
-def merge_tiles(tiles: TileSet, /, **extras: str) -> TileSet:
+def merge_tiles(tiles: TileSet, /, depth: int | None = None, **extras: str) -> TileSet:
     """Merge tiles that share a key, in order of their precedence; repeated rows change nothing.
 
     ``extras`` are further aggregates over the rows of each key. Tiles are shuffled whole and folded
     array by array. A key with too many tiles for one row is aggregated cell by cell instead, which
-    combines on the map side and so is safe at any depth.
+    combines on the map side. A known bound on the rows per key, ``depth``, can spare the search
+    for such keys.
     """
+    if tiles.precedence is None:
+        return tiles.padded()
+    shallow = depth is not None and depth <= tiles.stack_limit
+    if shallow or not (crowding := Crowding.of(tiles.frame, tiles.keys, tiles.stack_limit)):
+        return merge_together(tiles, tiles.keys, **extras)
+
+    ordinary = merge_together(tiles.with_frame(crowding.others(tiles.frame)), tiles.keys, **extras)
+    crowded = tiles.with_frame(crowding.members(tiles.frame))
+    by_cell = _fold_cells(crowded)
+    if extras:
+        by_cell = by_cell.join(crowded.frame.groupBy(*tiles.keys).agg(*named(**extras)), tiles.keys)
+    return ordinary.with_frame(ordinary.frame.unionByName(by_cell))
+
+
+def merge_together(tiles: TileSet, partition_by: Sequence[str], /, **extras: str) -> TileSet:
+    """Merge tiles in one shuffle by the columns ``partition_by``, none of whose values may be crowded."""
     tiles = tiles.padded()
+    frame, keys = tiles.frame.repartition(*partition_by), list(dict.fromkeys([*tiles.keys, *partition_by]))
     if tiles.precedence is None:
-        return tiles
-    crowding = Crowding.of(tiles.frame, tiles.keys, tiles.stack_limit)
-    merged = _fold_stacks(tiles, crowding.others(tiles.frame).repartition(*tiles.keys), tiles.keys, extras)
-    if crowding:
-        crowded = tiles.with_frame(crowding.members(tiles.frame))
-        by_cell = _fold_cells(crowded)
-        if extras:
-            by_cell = by_cell.join(crowded.frame.groupBy(*tiles.keys).agg(*named(**extras)), tiles.keys)
-        merged = merged.unionByName(by_cell)
+        return tiles.with_frame(frame.select(*keys, *tiles.bands))
+    stack = f"sort_array(collect_list(struct({tiles.precedence} AS rank, {', '.join(tiles.bands)})))"
+    folded = {
+        band: f"aggregate(slice(stack, 2, size(stack)), stack[0].{band},"
+        f" (kept, tile) -> zip_with(kept, tile.{band}, (a, b) -> coalesce(a, b)))"
+        for band in tiles.bands
+    }
+    merged = frame.groupBy(*keys).agg(*named(stack=stack, **extras)).select(*keys, *extras, *named(**folded))
     return tiles.with_frame(merged, precedence=None)
 
 
@@ -62,20 +79,10 @@ def merge_histories(tiles: TileSet) -> tuple[TileSet, Crowding]:
     frame = tiles.frame
     if crowding and tiles.precedence and (deep := Crowding.of(frame, tiles.keys, tiles.stack_limit)):
         frame = union_all([deep.others(frame), _fold_cells(tiles.with_frame(deep.members(frame)))])
-    frame = crowding.split(frame, ["instant"]).repartition(*POSITION, *(["lane"] if crowding else []))
-    if tiles.precedence:
-        frame = _fold_stacks(tiles, frame, [*tiles.keys, "lane"], {})
-    return tiles.with_frame(frame.select(*tiles.keys, "lane", *tiles.bands), precedence=None), crowding
-
-
-def _fold_stacks(tiles: TileSet, frame: DataFrame, keys: Sequence[str], extras: Mapping[str, str]) -> DataFrame:
-    stack = f"sort_array(collect_list(struct({tiles.precedence} AS rank, {', '.join(tiles.bands)})))"
-    folded = {
-        band: f"aggregate(slice(stack, 2, size(stack)), stack[0].{band},"
-        f" (kept, tile) -> zip_with(kept, tile.{band}, (a, b) -> coalesce(a, b)))"
-        for band in tiles.bands
-    }
-    return frame.groupBy(*keys).agg(*named(stack=stack, **extras)).select(*keys, *extras, *named(**folded))
+    if crowding:
+        return merge_together(tiles.with_frame(crowding.split(frame, ["instant"])), [*POSITION, "lane"]), crowding
+    merged = merge_together(tiles, POSITION)
+    return merged.with_frame(with_exprs(merged.frame, lane="0")), crowding
 
 
 def _fold_cells(tiles: TileSet) -> DataFrame:

@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from verdigrid.functions.arrow import Record, arrays, map_batches, records, schema_like
+from verdigrid.functions.cells import run_of
 from verdigrid.functions.sql import named, with_exprs
 from verdigrid.layout import Layout
 from verdigrid.tiles import WINDOW, TileSet
 
 BLOCK = ("block_x", "block_y")
 
+# A cell type for patches that only travel from task to task: the band's raw floats, which Spark
+# shuffles as one binary value instead of converting cell by cell.
+PACKED = "BINARY"
+
 
 @dataclass
 class Canvas:
@@ -68,7 +73,8 @@ class Canvas:
 
 def patch_columns(bands: Sequence[str], cell_type: str = "DOUBLE") -> str:
     """The window and band columns of a patch, as DDL."""
-    return ", ".join([*(f"{name} INT" for name in WINDOW), *(f"{band} ARRAY<{cell_type}>" for band in bands)])
+    kind = PACKED if cell_type == PACKED else f"ARRAY<{cell_type}>"
+    return ", ".join([*(f"{name} INT" for name in WINDOW), *(f"{band} {kind}" for band in bands)])
 
 
 def map_canvases(
@@ -133,7 +139,7 @@ def block_patches(tiles: TileSet, side: int, border: int) -> DataFrame:
         band: f"""CASE
             WHEN cols * rows = size({band}) THEN {band}
             WHEN cols = _width THEN slice({band}, _first + 1, cols * rows)
-            ELSE transform(sequence(0, cols * rows - 1), i -> {band}[_first + int(i div cols) * _width + i % cols]) END"""
+            ELSE flatten(transform(sequence(0, rows - 1), r -> {run_of(band, "_first + r * _width", "cols")})) END"""
         for band in tiles.bands
     }
     return frame.select(*(name for name in tiles.labels if name not in ("x", "y")), *BLOCK, *named(**cropped))
@@ -147,7 +153,7 @@ def _paint(batches: Iterator[pa.RecordBatch], keys: list[str], bands: list[str])
         left, top, cols, rows = (batch[name].to_numpy() for name in WINDOW)
         edges = np.stack([left, top, left + cols, top + rows], axis=1)
         bounds = np.hstack([np.minimum.reduceat(edges[:, :2], starts), np.maximum.reduceat(edges[:, 2:], starts)])
-        patches = list(zip(edges.tolist(), zip(*(arrays(batch[band]) for band in bands))))
+        patches = list(zip(edges.tolist(), zip(*(_unpacked(batch[band], cols * rows) for band in bands))))
         for header, bound, start, stop in zip(headers, bounds.tolist(), starts, [*starts[1:], len(batch)]):
             if canvas and any(canvas.header[key] != header[key] for key in keys):
                 yield canvas
@@ -162,6 +168,12 @@ def _paint(batches: Iterator[pa.RecordBatch], keys: list[str], bands: list[str])
         yield canvas
 
 
+def _unpacked(band: pa.Array, sizes: np.ndarray) -> list[np.ndarray | None]:
+    if pa.types.is_list(band.type):
+        return arrays(band)
+    return [data and np.frombuffer(data, f"f{len(data) // size}") for data, size in zip(band.to_pylist(), sizes)]
+
+
 def _run_starts(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
     changes = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
     return np.flatnonzero(np.concatenate([[True], np.any(changes, axis=0)]))

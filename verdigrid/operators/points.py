@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from verdigrid.functions.cells import ndvi
 from verdigrid.functions.crs import on_mercator_map
 from verdigrid.functions.sql import named, with_exprs
-from verdigrid.operators.cover import at_stored_zooms, join_tiles
+from verdigrid.operators.cover import KeyIndex, join_tiles
 from verdigrid.operators.skew import lookup_join
 from verdigrid.operators.time_order import as_of_join
 from verdigrid.storage.scratch import checkpoint
@@ -18,8 +18,9 @@ _CELL = ("zoom", "x", "y", "pos")
 
 def sample_cells(points: DataFrame, tiles: TileSet) -> DataFrame:
     """Each point (``point_id``, ``lat``, ``lng``) with the bands of its cell in every layer and zoom that stores it."""
-    located = _located(points, tiles)
-    return lookup_join(located, _values(_probes(located, tiles, _CELL), tiles), _CELL, ["point_id"])
+    index = KeyIndex.of(tiles)
+    located = _located(points, index)
+    return lookup_join(located, _values(_probes(located, index, _CELL), tiles, index), _CELL, ["point_id"])
 
 
 def sample_nearest_pass(points: DataFrame, tiles: TileSet, time: str) -> DataFrame:
@@ -27,9 +28,10 @@ def sample_nearest_pass(points: DataFrame, tiles: TileSet, time: str) -> DataFra
 
     Of two equally close passes the earlier counts.
     """
-    located = _located(points.where(f"{time} IS NOT NULL"), tiles)
-    probes = checkpoint(_probes(located, tiles, [*_CELL, time]))
-    readings = with_exprs(_values(probes, tiles), ndvi=ndvi("red", "nir")).where("ndvi IS NOT NULL")
+    index = KeyIndex.of(tiles)
+    located = _located(points.where(f"{time} IS NOT NULL"), index)
+    probes = checkpoint(_probes(located, index, [*_CELL, time]))
+    readings = with_exprs(_values(probes, tiles, index), ndvi=ndvi("red", "nir")).where("ndvi IS NOT NULL")
     around = as_of_join(probes.withColumnRenamed(time, "instant"), readings, ["layer", *_CELL], both_ways=True)
     later_is_closer = "unix_micros(after.instant) + unix_micros(before.instant) < 2 * unix_micros(instant)"
     chosen = around.select("layer", *_CELL, *named(**{time: "instant"}, found=f"IF(before IS NULL OR {later_is_closer}, after, before)"))
@@ -37,20 +39,19 @@ def sample_nearest_pass(points: DataFrame, tiles: TileSet, time: str) -> DataFra
     return lookup_join(located, chosen, [*_CELL, time], ["point_id"])
 
 
-def _located(points: DataFrame, tiles: TileSet) -> DataFrame:
-    layout = tiles.layout
-    cells = with_exprs(at_stored_zooms(points.where(on_mercator_map()), tiles), gx=layout.gx(), gy=layout.gy())
+def _located(points: DataFrame, index: KeyIndex) -> DataFrame:
+    layout = index.layout
+    cells = with_exprs(index.at_zooms(points.where(on_mercator_map())), gx=layout.gx(), gy=layout.gy())
     return with_exprs(cells, **layout.locate())
 
 
-def _probes(located: DataFrame, tiles: TileSet, columns: Sequence[str]) -> DataFrame:
+def _probes(located: DataFrame, index: KeyIndex, columns: Sequence[str]) -> DataFrame:
     """The distinct ``columns`` of the points, once for each layer that has their tile."""
-    stored = tiles.frame.select(*POSITION).distinct()
-    return lookup_join(located.select(*columns).distinct(), stored, ["zoom", "x", "y"], columns)
+    return lookup_join(located.select(*columns).distinct(), index.keys, ["zoom", "x", "y"], columns)
 
 
-def _values(probes: DataFrame, tiles: TileSet) -> DataFrame:
+def _values(probes: DataFrame, tiles: TileSet, index: KeyIndex) -> DataFrame:
     wanted = probes.groupBy(*POSITION).agg(*named(places="collect_set(pos)"))
-    found = join_tiles(wanted, tiles, POSITION)
+    found = join_tiles(wanted, tiles, POSITION, index.depth)
     cells = with_exprs(found.frame, pos="explode(places)")
     return cells.select(*tiles.keys, "pos", *named(**{band: found.cell(band) for band in tiles.bands}))

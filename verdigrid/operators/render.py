@@ -1,15 +1,17 @@
 """Colours and images for merged tiles."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verdigrid.functions.arrow import Record, map_records, schema_like
 from verdigrid.functions.cells import combine, tile_mean
 from verdigrid.functions.colors import TRANSPARENT, ColorRamp
-from verdigrid.functions.png import png
-from verdigrid.functions.sql import clamp, double, named, with_exprs, with_once
+from verdigrid.functions.png import encode_png, png
+from verdigrid.functions.sql import double, named, with_exprs, with_once
 from verdigrid.operators.algebra import ndvi_tiles
 from verdigrid.operators.skew import lookup_join
 from verdigrid.tiles import LEVEL, POSITION, TileSet
@@ -18,6 +20,7 @@ from verdigrid.tiles import LEVEL, POSITION, TileSet
 MAX_BREAKS = 4096
 
 _VISIBLE = ("red", "green", "blue")
+_CHANNELS = np.array([1 << 24, 1 << 16, 1 << 8], float)
 
 
 def render_ndvi(tiles: TileSet, ramp: ColorRamp) -> DataFrame:
@@ -29,23 +32,21 @@ def render_ndvi(tiles: TileSet, ramp: ColorRamp) -> DataFrame:
         rgba=combine(ramp.color_of, "ndvi"),
         tile_mean=tile_mean("ndvi"),
     )
-    return colored.drop("ndvi").withColumn("png", png("rgba", tiles.layout.tile_size))
+    return colored.drop("ndvi").withColumn("png", png("rgba"))
 
 
 def render_true_color(tiles: TileSet, low: float, high: float) -> DataFrame:
     """Natural-colour ``rgba`` and ``png``, each band stretched between two percentiles of its layer and zoom."""
 
-    def level(value: str, band: str) -> str:
-        scaled = f"floor(try_divide(255D * ({value} - {band}_range.lo), {band}_range.hi - {band}_range.lo))"
-        return clamp(scaled, 0, 255)
+    def paint(tile: Record) -> Iterator[Record]:
+        values, lows = np.array([tile[band] for band in _VISIBLE], float), tile["lows"][:, None]
+        spans = tile["highs"][:, None] - lows
+        levels = np.divide(255 * (values - lows), spans, out=0 * values, where=spans > 0)
+        rgba = np.nan_to_num(_CHANNELS @ np.floor(levels).clip(0, 255) + 255, nan=TRANSPARENT)
+        yield tile | {"rgba": rgba, "png": encode_png(rgba)}
 
-    def color(*values: str) -> str:
-        channels = (f"shiftleft({level(value, band)}, {shift})" for value, band, shift in zip(values, _VISIBLE, (24, 16, 8)))
-        return f"IF({' + '.join(values)} IS NULL, {TRANSPARENT}L, {' | '.join(channels)} | 255)"
-
-    stretched = lookup_join(tiles.frame, _value_ranges(tiles, low, high), LEVEL, ["x", "y"], "left")
-    colored = with_once(stretched, rgba=combine(color, *_VISIBLE)).select(*POSITION, "rgba")
-    return colored.withColumn("png", png("rgba", tiles.layout.tile_size))
+    ranged = lookup_join(tiles.frame, _value_ranges(tiles, low, high), LEVEL, ["x", "y"])
+    return map_records(ranged, paint, schema_like(ranged, POSITION, "rgba ARRAY<BIGINT>, png BINARY"))
 
 
 def collect_ramps(breaks: DataFrame) -> dict[str, ColorRamp]:
@@ -91,18 +92,16 @@ def legends(tiles: TileSet, ramps: Mapping[str, ColorRamp]) -> DataFrame:
 
 def _value_ranges(tiles: TileSet, low: float, high: float) -> DataFrame:
     """Exact percentiles from a histogram of whole values, which has at most as many rows as a sensor has levels."""
-    stacked = ", ".join(f"'{band}', {band}" for band in _VISIBLE)
-    values = tiles.frame.selectExpr(*LEVEL, f"stack(3, {stacked}) AS (band, cells)")
-    values = values.selectExpr(*LEVEL, "band", "explode_outer(cells) AS value").where("value IS NOT NULL")
-    histogram = with_exprs(values, value="floor(value)").groupBy(*LEVEL, "band", "value").agg(*named(n="count(*)"))
+    values = tiles.frame.selectExpr(*LEVEL, f"posexplode(array({', '.join(_VISIBLE)})) AS (band, cells)")
+    values = with_exprs(values.selectExpr(*LEVEL, "band", "explode_outer(cells) AS value"), value="floor(value)")
     ranked = with_exprs(
-        histogram,
+        values.groupBy(*LEVEL, "band", "value").agg(*named(n="count(value)")),
         rank="sum(n) OVER (PARTITION BY layer, zoom, band ORDER BY value)",
         total="sum(n) OVER (PARTITION BY layer, zoom, band)",
     )
 
-    def percentile(band: str, percent: float) -> str:
-        return f"min(IF(band = '{band}' AND 100 * rank >= {double(percent)} * total, value, NULL))"
+    def percentiles(percent: float) -> str:
+        reached = f"100 * rank >= {double(percent)} * total"
+        return f"array({', '.join(f'min(IF(band = {band} AND {reached}, value, NULL))' for band in range(3))})"
 
-    ranges = {f"{band}_range": f"struct({percentile(band, low)} AS lo, {percentile(band, high)} AS hi)" for band in _VISIBLE}
-    return ranked.groupBy(*LEVEL).agg(*named(**ranges))
+    return ranked.groupBy(*LEVEL).agg(*named(lows=percentiles(low), highs=percentiles(high)))

@@ -1,16 +1,17 @@
 """Work on whole scenes in their own grids: footprints, archive search, stacking and calibration."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdigrid.functions.cells import combine, count_data
-from verdigrid.functions.crs import with_degrees, with_utm
-from verdigrid.functions.sql import named, with_exprs, with_once
+from verdigrid.functions.arrow import Record, schema_like
+from verdigrid.functions.crs import central_meridian, with_degrees, with_utm
+from verdigrid.functions.sql import named, with_exprs
 from verdigrid.layout import NATIVE_GRID, FloatingLayout, WorldLayout
 from verdigrid.operators.boxes import join_boxes
-from verdigrid.operators.patches import overlay
+from verdigrid.operators.patches import Canvas, map_canvases, overlay, patch_columns
 from verdigrid.operators.skew import lookup_join
 from verdigrid.sources.scene_folders import (
     CLOUD_FLAG,
@@ -22,8 +23,9 @@ from verdigrid.sources.scene_folders import (
     with_georeference,
 )
 from verdigrid.sources.scene_metadata import with_numbers
-from verdigrid.tiles import RASTER, TileSet
+from verdigrid.tiles import TileSet
 
+_SCENE_TILE = (*SCENE, "x", "y")
 _FAR_EDGES = {"xmax": "xmin + n_cols * cell_size", "ymin": "ymax - n_rows * cell_size"}
 
 
@@ -72,12 +74,8 @@ def stack_folders(
     files: DataFrame, scenes: DataFrame, bands: Sequence[str], layout: FloatingLayout, kept: Sequence[str] = ()
 ) -> TileSet:
     """Audited scenes as cropped tiles on their own grids: ``bands``, then ``qa`` (no-data if unusable)."""
-    names = band_names([*bands, QUALITY_BAND])
-    scenes = with_exprs(with_georeference(scenes), bands="IF(has_quality, array_append(bands, quality), bands)")
-    patches = scene_patches(files, scenes, [*SCENE, *RASTER, *kept], names, layout.tile_size)
-    patches = patches.withColumnsRenamed({"block_x": "x", "block_y": "y"})
-    tiles = overlay(patches, [*SCENE, "x", "y"], layout, names, cell_type="FLOAT")
-    return tiles.with_frame(with_exprs(tiles.frame, **NATIVE_GRID).drop(*RASTER))
+    patches, names = _folder_patches(files, scenes, bands, layout, kept)
+    return overlay(patches, _SCENE_TILE, layout, names, cell_type="FLOAT")
 
 
 def with_calibration(folders: DataFrame, bands: Sequence[str]) -> DataFrame:
@@ -102,24 +100,55 @@ def with_calibration(folders: DataFrame, bands: Sequence[str]) -> DataFrame:
 def reflectance(files: DataFrame, scenes: DataFrame, bands: Sequence[str]) -> TileSet:
     """Top-of-atmosphere reflectance of calibrated scenes, with cloud and fill blanked out.
 
-    ``masked`` counts, per band, the values that a tile lost that way.
+    Each tile also lists, band by band, how many values were ``masked`` and ``kept``, and the
+    ``low``, ``high`` and ``total`` of the kept ones before they are stored in single precision.
     """
-    tiles = stack_folders(files, scenes, bands, FloatingLayout(), ["sun", "gains", "offsets"])
-    names = band_names(bands)
-
-    def calibrated(number: int, name: str) -> str:
-        return combine(
-            lambda cell, qa: f"IF(int({qa}) & {FILL_FLAG | CLOUD_FLAG} = 0,"
-            f" (gains[{number}] * {cell} + offsets[{number}]) / sine, NULL)",
-            name,
-            "qa",
+    layout, names, calibration = FloatingLayout(), band_names(bands), ("sun", "gains", "offsets")
+
+    def calibrate(tiles: Iterator[Canvas]) -> Iterator[Record]:
+        for tile in tiles:
+            sun, gains, offsets = (tile.header[name] for name in calibration)
+            stored, hidden = tile.cells[:-1], tile.cells[-1].astype(int) & (FILL_FLAG | CLOUD_FLAG) != 0
+            tile.cells = (gains[:, None, None] * stored + offsets[:, None, None]) / np.sin(np.radians(sun))
+            tile.cells[:, hidden] = np.nan
+            values = tile.cells.reshape(len(names), -1)
+            yield tile.patch(names) | {
+                "masked": np.isfinite(stored[:, hidden]).sum(axis=1),
+                "kept": np.isfinite(values).sum(axis=1),
+                "low": np.fmin.reduce(values, axis=1),
+                "high": np.fmax.reduce(values, axis=1),
+                "total": np.nansum(values, axis=1),
+            }
+
+    patches, given = _folder_patches(files, scenes, bands, layout, calibration)
+    statistics = "masked ARRAY<INT>, kept ARRAY<INT>, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>, total ARRAY<DOUBLE>"
+    schema = schema_like(patches, [*_SCENE_TILE, *NATIVE_GRID], f"{patch_columns(names, 'FLOAT')}, {statistics}")
+    return TileSet(map_canvases(patches, _SCENE_TILE, given, calibrate, schema), layout, names)
+
+
+def band_summaries(calibrated: DataFrame, bands: Sequence[str]) -> DataFrame:
+    """The tile statistics of :func:`reflectance`, per scene and band."""
+    per_tile = calibrated.select(*SCENE, F.lit(list(bands)).alias("band"), "masked", "kept", "low", "high", "total")
+    per_band = per_tile.selectExpr(*SCENE, "inline(arrays_zip(band, masked, kept, low, high, total))")
+    return per_band.groupBy(*SCENE, "band").agg(
+        *named(
+            cells="sum(kept)",
+            masked="sum(masked)",
+            value_min="min(low)",
+            value_max="max(high)",
+            value_mean="try_divide(sum(total), sum(kept))",
         )
+    )
 
-    counts = f"array({', '.join(map(count_data, names))})"
-    frame = with_once(tiles.frame, sine="sin(radians(sun))", masked=counts)
-    frame = with_once(frame, **{name: calibrated(number, name) for number, name in enumerate(names)})
-    frame = with_exprs(frame, masked=f"zip_with(masked, {counts}, (before, after) -> before - after)")
-    return TileSet(frame.drop("qa", "sun", "sine", "gains", "offsets"), tiles.layout, names)
+
+def _folder_patches(
+    files: DataFrame, scenes: DataFrame, bands: Sequence[str], layout: FloatingLayout, kept: Sequence[str]
+) -> tuple[DataFrame, tuple[str, ...]]:
+    names = band_names([*bands, QUALITY_BAND])
+    with_quality = "IF(has_quality, array_append(bands, quality), bands)"
+    scenes = with_exprs(with_georeference(scenes), bands=with_quality, **NATIVE_GRID)
+    patches = scene_patches(files, scenes, [*SCENE, *NATIVE_GRID, *kept], names, layout.tile_size)
+    return patches.withColumnsRenamed({"block_x": "x", "block_y": "y"}), names
 
 
 def _corners(scenes: DataFrame) -> DataFrame:
@@ -129,5 +158,8 @@ def _corners(scenes: DataFrame) -> DataFrame:
 
 def _zone_reach(scenes: DataFrame) -> DataFrame:
     """Each UTM zone with every whole ``degree`` of longitude near its scenes: 120 times 360 rows at most."""
-    zones = _corners(scenes).groupBy("epsg").agg(*named(first="floor(min(lng)) - 1", last="floor(max(lng)) + 1"))
-    return zones.selectExpr("epsg", "explode(array_distinct(transform(sequence(first, last), d -> pmod(d, 360)))) AS degree")
+    # An edge of a raster bends towards the central meridian between its corners, never away from it.
+    meridian = central_meridian("epsg")
+    reach = named(first=f"floor(min(least(lng, {meridian}))) - 1", last=f"floor(max(greatest(lng, {meridian}))) + 1")
+    degrees = "explode(array_distinct(transform(sequence(first, last), d -> pmod(d, 360))))"
+    return _corners(scenes).groupBy("epsg").agg(*reach).select("epsg", *named(degree=degrees))

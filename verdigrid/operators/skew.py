@@ -66,15 +66,14 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    limit: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may be very common, to a ``lookup`` with few rows per key.
 
-    The lookup is measured and broadcast if it is small. Otherwise keys with more than ``limit``
+    The lookup is measured and broadcast if it is small. Otherwise keys with more than ``JOIN_ROWS``
     rows are split into lanes by the columns ``spread_by``, and their lookup rows repeated per lane.
     """
     lookup = lookup if isinstance(lookup, Measured) else measure(lookup)
-    crowding = None if lookup.small else Crowding.of(rows, keys, limit or JOIN_ROWS)
+    crowding = None if lookup.small else Crowding.of(rows, keys, JOIN_ROWS)
     if not crowding:
         return rows.join(lookup.for_join(), list(keys), how)
     repeated = crowding.repeat(lookup.frame).hint("merge")

@@ -6,7 +6,7 @@ no cell is computed twice and no seams appear.
 """
 
 from collections import OrderedDict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import product
 
 import numpy as np
@@ -16,7 +16,7 @@ from verdigrid.functions.arrow import Record, schema_like
 from verdigrid.functions.geodesy import transform
 from verdigrid.functions.sql import named, with_exprs, with_once
 from verdigrid.layout import Layout, WorldLayout
-from verdigrid.operators.patches import BLOCK, Canvas, map_canvases, overlay, patch_columns
+from verdigrid.operators.patches import BLOCK, PACKED, Canvas, map_canvases, overlay, patch_columns
 from verdigrid.tiles import TileSet
 
 CHUNK = 512
@@ -32,7 +32,6 @@ def resample(
     layout: Layout,
     outputs: Mapping[str, Sequence[str]],
     tolerance: float = 0.0,
-    shared: Sequence[str] = (),
 ) -> TileSet:
     """Resample each raster on its own; a target tile comes as one cropped piece per chunk that meets it.
 
@@ -40,28 +39,28 @@ def resample(
     columns, which identify the raster and are kept. ``outputs`` names the result bands by method:
     'bilinear' and 'nearest' give one per band, 'position' gives the source column and row.
     Positions are exact unless ``tolerance`` allows an error, in source cells.
-
-    Rasters that agree on the ``shared`` columns are about to be merged in ``source`` order; values
-    that an earlier one hides are then left out as far as the task can tell.
     """
     names = [name for group in outputs.values() for name in group]
     methods, side = [_METHODS[method] for method in outputs], layout.tile_size
 
     def task(canvases: Iterator[Canvas]) -> Iterator[Record]:
-        pieces = (piece for chunk in canvases for piece in _resample_chunk(chunk, side, methods, tolerance))
-        return (piece.patch(names) for piece in (_uncovered(pieces, shared, side) if shared else pieces))
+        return (piece.patch(names) for chunk in canvases for piece in _resample_chunk(chunk, side, methods, tolerance))
 
-    schema = schema_like(chunks, source, f"x INT, y INT, {patch_columns(names)}")
-    frame = map_canvases(with_exprs(chunks, **layout.grid()), [*source, *BLOCK], bands, task, schema)
-    return TileSet(frame, layout, tuple(names))
+    return TileSet(_map_chunks(chunks, source, bands, layout, task, patch_columns(names)), layout, tuple(names))
 
 
 def warp_and_merge(
-    chunks: DataFrame, shared: Sequence[str], precedence: str, bands: Sequence[str], layout: Layout, method: str
+    chunks: DataFrame, shared: Sequence[str], order: Sequence[str], bands: Sequence[str], layout: Layout, method: str
 ) -> TileSet:
-    """Resample rasters and merge those that agree on ``shared``; the first value by ``precedence`` wins."""
-    pieces = resample(chunks, [*shared, precedence], bands, layout, {method: bands}, shared=shared)
-    return overlay(pieces.frame, [*shared, "x", "y"], layout, bands, order=[precedence])
+    """Resample rasters into cropped tiles, merging those that agree on ``shared``; the first value by ``order`` wins."""
+    methods, side = [_METHODS[method]], layout.tile_size
+
+    def task(canvases: Iterator[Canvas]) -> Iterator[Record]:
+        pieces = (piece for chunk in canvases for piece in _resample_chunk(chunk, side, methods, 0))
+        return (piece.patch(bands) for piece in _uncovered(pieces, shared, side))
+
+    pieces = _map_chunks(chunks, [*shared, *order], bands, layout, task, patch_columns(bands, PACKED))
+    return overlay(pieces, [*shared, "x", "y"], layout, bands, order)
 
 
 def reproject_nearest(tiles: TileSet, epsg: int) -> TileSet:
@@ -83,17 +82,24 @@ def reproject_nearest(tiles: TileSet, epsg: int) -> TileSet:
     gathered = rows.groupBy(*tiles.keys).agg(
         *named(**{band: f"map_from_entries(collect_list(struct(line, {band})))" for band in tiles.bands})
     )
-    lines = {band: join_lines(band, str(side), str(side), tiles.cell_type(band)) for band in tiles.bands}
+    lines = {band: _join_lines(band, str(side), str(side), tiles.cell_type(band)) for band in tiles.bands}
     has_value = " OR ".join(f"array_max({band}) IS NOT NULL" for band in tiles.bands)
     return TileSet(with_once(gathered, **lines).where(has_value), target, tiles.bands)
 
 
-def join_lines(lines: str, cols: str, rows: str, cell_type: str) -> str:
+def _join_lines(lines: str, cols: str, rows: str, cell_type: str) -> str:
     """A tile's band from a map of row number to that row's cells; a missing row is no-data."""
     blank = f"array_repeat(cast(NULL AS {cell_type}), {cols})"
     return f"flatten(transform(sequence(0, {rows} - 1), _r -> coalesce({lines}[_r], {blank})))"
 
 
+def _map_chunks(
+    chunks: DataFrame, source: Sequence[str], bands: Sequence[str], layout: Layout, task: Callable, columns: str
+) -> DataFrame:
+    schema = schema_like(chunks, source, f"x INT, y INT, {columns}")
+    return map_canvases(with_exprs(chunks, **layout.grid()), [*source, *BLOCK], bands, task, schema)
+
+
 def _resample_chunk(chunk: Canvas, side: int, methods: list, tolerance: float) -> Iterator[Canvas]:
     header = chunk.header
     left, top = header["block_x"] * CHUNK, header["block_y"] * CHUNK

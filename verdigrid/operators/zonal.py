@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from verdigrid.functions.cells import VEGETATION_EDGES, bin_tests, ndvi, ndvi_percent
 from verdigrid.functions.dates import utc_day
@@ -10,7 +10,7 @@ from verdigrid.functions.sql import double, named, union_all, with_exprs
 from verdigrid.operators.cover import inside_cells
 from verdigrid.operators.skew import lookup_join
 from verdigrid.sources.polygons import AxisOrder, parse_polygons
-from verdigrid.storage.scratch import checkpoint
+from verdigrid.storage.scratch import measure, ranges
 from verdigrid.tiles import LEVEL, TileSet
 
 SERIES = ("field_id", *LEVEL)
@@ -22,16 +22,20 @@ class Questions:
     def __init__(
         self, requests: DataFrame, terms: Sequence[str], axis_order: AxisOrder = "latlng", holes: bool = False
     ) -> None:
-        """``terms`` are the columns besides ``polygon`` that make up a question, such as layer and zoom."""
+        """``terms`` are the columns besides ``polygon`` that make up a question; layer and zoom are among them."""
         digest = f"unhex(sha2(to_json(struct({', '.join(terms)}, polygon)), 256))"
         self._requests = with_exprs(requests, digest=digest)
         self._terms = list(terms)
         distinct = self._requests.select("digest", *terms, "polygon").distinct()
         parsed = parse_polygons(distinct, axis_order=axis_order, holes=holes)
         # The checkpoint fixes the numbers, which are cheaper to group cells by than digests.
-        self._parsed = checkpoint(
-            with_exprs(parsed, question="monotonically_increasing_id()", polygon="IF(status = 'ok', NULL, polygon)")
-        )
+        parsed = with_exprs(parsed, question="monotonically_increasing_id()", polygon="IF(ring IS NULL, polygon, NULL)")
+        measured = measure(parsed, **ranges(LEVEL))
+        self._parsed, self._levels = measured.frame, measured.in_ranges(LEVEL)
+
+    def narrow(self, tiles: TileSet) -> TileSet:
+        """The tiles within the range of layers and zooms that are asked about."""
+        return tiles.where(self._levels)
 
     def accepted(self) -> DataFrame:
         """The ``question`` number, terms and ``ring`` of each question with a valid polygon."""
@@ -56,20 +60,14 @@ def vegetation_summary(
     ``cells``, ``mean`` and the shares in ``hist`` cover the valid cells. ``score`` is the sum of
     the tiles' means, so unlike ``mean`` it grows with the polygon and depends on the tile grid.
     """
-    cells = _values(polygons, tiles, ndvi_percent)
-    bins = {f"bin{number}": f"count_if({test})" for number, test in enumerate(bin_tests("value", edges))}
-    per_tile = cells.groupBy(*by, "x", "y").agg(*named(valid="count(value)", value_sum="sum(value)", **bins))
-    shares = ", ".join(f"try_divide(sum({name}), sum(valid))" for name in bins)
-    return per_tile.groupBy(*by).agg(
-        *named(
-            tiles="count(*)",
-            empty_tiles="count_if(valid = 0)",
-            cells="sum(valid)",
-            score="sum(try_divide(value_sum, valid))",
-            mean="try_divide(sum(value_sum), sum(valid))",
-            hist=f"IF(sum(valid) > 0, array({shares}), NULL)",
-        )
-    )
+    per_tile, totals = _tile_totals(_values(polygons, tiles, ndvi_percent), by, edges)
+    return per_tile.groupBy(*by).agg(*totals)
+
+
+def level_summaries(tiles: TileSet, edges: Sequence[float] = VEGETATION_EDGES) -> DataFrame:
+    """The figures of :func:`vegetation_summary` for every level of merged tiles, and for all in a row without a layer."""
+    per_tile, totals = _tile_totals(with_exprs(tiles.cells(), value=ndvi_percent("red", "nir")), LEVEL, edges)
+    return per_tile.groupingSets([LEVEL, ()], *LEVEL).agg(*totals)
 
 
 def answer_summaries(
@@ -86,7 +84,10 @@ def answer_summaries(
     questions = Questions(requests, [*LEVEL, "time_ms"], axis_order)
     dated = questions.accepted().where("time_ms IS NOT NULL")
     undated = questions.accepted().where("time_ms IS NULL").drop("time_ms")
-    summaries = (vegetation_summary(dated if tiles.timed else undated, tiles, ["question"], edges) for tiles in catalogs)
+    summaries = (
+        vegetation_summary(dated if tiles.timed else undated, questions.narrow(tiles), ["question"], edges)
+        for tiles in catalogs
+    )
     return with_exprs(
         questions.hand_out(union_all(summaries)),
         reason="nullif(status, 'ok')",
@@ -104,7 +105,8 @@ def band_statistics(requests: DataFrame, tiles: TileSet, axis_order: AxisOrder =
                          avg({band}) AS value_mean, stddev_pop({band}) AS value_stddev)"""
         for band in tiles.bands
     }
-    answers = inside_cells(questions.accepted(), tiles).groupBy("question").agg(*named(**per_band))
+    cells = inside_cells(questions.accepted(), questions.narrow(tiles))
+    answers = cells.groupBy("question").agg(*named(**per_band))
     entries = ", ".join(f"'{band}', {band}" for band in tiles.bands)
     rows = questions.hand_out(answers).where("status = 'ok'")
     rows = rows.selectExpr("request_id", f"explode(map({entries})) AS (band, stats)")
@@ -160,5 +162,20 @@ def yearly_percentiles(fields: DataFrame, tiles: TileSet, percents: Sequence[int
     return sketched.where("readings > 0").select(*SERIES, "image_year", "readings", *named(**picks))
 
 
+def _tile_totals(cells: DataFrame, by: Sequence[str], edges: Sequence[float]) -> tuple[DataFrame, list[Column]]:
+    """Counts and sums of ``value`` per tile, and the aggregates that make a summary of them."""
+    bins = {f"bin{number}": f"count_if({test})" for number, test in enumerate(bin_tests("value", edges))}
+    per_tile = cells.groupBy(*by, "x", "y").agg(*named(valid="count(value)", value_sum="sum(value)", **bins))
+    shares = ", ".join(f"try_divide(sum({name}), sum(valid))" for name in bins)
+    return per_tile, named(
+        tiles="count(*)",
+        empty_tiles="count_if(valid = 0)",
+        cells="sum(valid)",
+        score="sum(try_divide(value_sum, valid))",
+        mean="try_divide(sum(value_sum), sum(valid))",
+        hist=f"IF(sum(valid) > 0, array({shares}), NULL)",
+    )
+
+
 def _values(polygons: DataFrame, tiles: TileSet, index: Callable[[str, str], str]) -> DataFrame:
     return with_exprs(inside_cells(polygons, tiles.select_bands("red", "nir")), value=index("red", "nir"))

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdigrid.functions.cells import count_data, sum_data
-from verdigrid.functions.sql import named, union_all
-from verdigrid.operators.scenes import reflectance, with_calibration
+from verdigrid.functions.sql import union_all
+from verdigrid.operators.scenes import band_summaries, reflectance, with_calibration
 from verdigrid.sources.rasters import inventory
 from verdigrid.sources.scene_folders import (
     IS_METADATA,
@@ -79,20 +78,4 @@ def cloud_free_reflectance(
     folders = checkpoint(with_calibration(folders, bands).drop("metadata"))
     write_parquet(refusals(folders), f"{folder}/quarantine")
     tiles = reflectance(files, folders.where("reason IS NULL"), bands)
-    written = write_table(tiles.frame, f"{folder}/reflectance", row_cells=tiles.tile_cells)
-
-    per_band = (
-        f"""struct('{band}' AS band, {count_data(name)} AS kept, masked[{number}] AS lost,
-                   array_min({name}) AS low, array_max({name}) AS high, {sum_data(name)} AS total)"""
-        for number, (band, name) in enumerate(zip(bands, tiles.bands))
-    )
-    per_tile = written.selectExpr(*SCENE, f"inline(array({', '.join(per_band)}))")
-    return per_tile.groupBy(*SCENE, "band").agg(
-        *named(
-            cells="sum(kept)",
-            masked="sum(lost)",
-            value_min="min(low)",
-            value_max="max(high)",
-            value_mean="try_divide(sum(total), sum(kept))",
-        )
-    )
+    return band_summaries(write_table(tiles.frame, f"{folder}/reflectance", row_cells=tiles.tile_cells), bands)

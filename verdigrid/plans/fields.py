@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verdigrid.functions.sql import named
 from verdigrid.layout import WorldLayout
-from verdigrid.operators.cover import mask_tiles, tile_cover
+from verdigrid.operators.cover import KeyIndex, mask_tiles, tile_cover
 from verdigrid.operators.fields import overlaps, with_previous_reading, with_weather
 from verdigrid.operators.scenes import best_scenes
 from verdigrid.operators.zonal import SERIES, field_readings, summaries_with_overall, weakest, yearly_percentiles
@@ -20,7 +20,7 @@ def polygons_to_geojson(spark: SparkSession, source: str, output: str | None = N
     """Assemble drawn vertices into the Feature JSON that summary requests take, one line each in ``features``."""
     features = with_features(read_fields(spark, source))
     features = checkpoint(features.selectExpr("field_id", "size(coordinates) AS vertices", "coordinates", "feature"))
-    lines = features.selectExpr("""concat('{"field_id":', field_id, ',"feature":', feature, '}')""")
+    lines = features.selectExpr("""concat('{"id":', field_id, ',', substr(feature, 2))""")
     lines.write.text(f"{output_folder(spark, output)}/features")
     return features
 
@@ -29,7 +29,7 @@ def field_tile_cover(spark: SparkSession, source: str, catalog: str | None = Non
     """Index the stored tiles in each field's bounding box, and whether it covers all, some or none of their cells."""
     tiles = read_tiles(spark, catalog or source)
     coverage = f"CASE inside_cells WHEN 0 THEN 'none' WHEN {tiles.tile_cells} THEN 'all' ELSE 'some' END"
-    cover = tile_cover(read_fields(spark, source), tiles)
+    cover = tile_cover(read_fields(spark, source), KeyIndex.of(tiles))
     return cover.select("field_id", *POSITION, "inside_cells", *named(coverage=coverage))
 
 

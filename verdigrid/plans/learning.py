@@ -51,7 +51,10 @@ def classify_land_cover(
     folder, tiles = output_folder(spark, output), merge_tiles(read_tiles(spark, catalog or source, *BANDS))
     samples = sample_cells(read_table(spark, source, "ground_points"), tiles).where(all_data(*BANDS))
     samples = checkpoint(with_exprs(samples, held_out=f"point_id % {int(hold_out)} = 0"))
-    model = SpectralForest.fit(samples.where("cover IS NOT NULL AND NOT held_out"), "cover", trees=12, depth=7)
+    # The forest draws its samples by row order, so a fixed order makes it depend on these rows alone.
+    training = samples.where("cover IS NOT NULL AND NOT held_out")
+    training = training.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "point_id")
+    model = SpectralForest.fit(checkpoint(training.sortWithinPartitions("point_id", *LEVEL)), "cover", trees=12, depth=7)
     model.save(spark, f"{folder}/model")
 
     cover = gather_cells(model.predict(tiles.cells().where(all_data(*BANDS))), POSITION, tiles.layout, ["code"])

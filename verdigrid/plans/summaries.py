@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from verdigrid.functions.cells import VEGETATION_EDGES
-from verdigrid.operators.zonal import answer_summaries, band_statistics
+from verdigrid.operators.merge import merge_tiles
+from verdigrid.operators.zonal import answer_summaries, band_statistics, level_summaries
 from verdigrid.sources.polygons import AxisOrder, parse_polygons
 from verdigrid.sources.tables import read_table, read_tiles
 from verdigrid.storage.scratch import checkpoint, output_folder
@@ -47,6 +48,14 @@ def timed_zonal_summary(
     return _respond(answer_summaries(requests, tiles, axis_order=axis_order, edges=edges), output)
 
 
+def layer_summaries(spark: SparkSession, source: str, edges: Sequence[float] = VEGETATION_EDGES) -> DataFrame:
+    """Give the vegetation score and histogram of every whole layer and zoom, and of all of them together.
+
+    This is the yardstick for a polygon's figures. The overall row has no layer and no zoom.
+    """
+    return level_summaries(merge_tiles(read_tiles(spark, source, "red", "nir")), edges)
+
+
 def zonal_band_stats(
     spark: SparkSession, source: str, catalog: str | None = None, axis_order: AxisOrder = "latlng"
 ) -> DataFrame:
@@ -82,7 +91,7 @@ def polygons_from_geojson(
 def _respond(answers: DataFrame, output: str | None) -> DataFrame:
     folder = output_folder(answers.sparkSession, output)
     answers = checkpoint(answers)
-    responses = answers.where("reason IS NULL").selectExpr("request_id", "struct(total, hist AS histogram) AS response")
+    responses = answers.where("reason IS NULL").selectExpr("request_id", "total", "hist AS histogram")
     responses.write.json(f"{folder}/responses", ignoreNullFields=False)
     answers.where("reason IS NOT NULL").select("request_id", "reason", "polygon").write.parquet(f"{folder}/quarantine")
     return answers.select(*_SUMMARY)

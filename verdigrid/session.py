@@ -5,17 +5,25 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and iterations repeat more plans than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every id that they have seen, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 ACTION_SETTINGS = {
-    # A narrow row such as a tile key stands for hundreds of cells or a whole output file, so
-    # small shuffles are still worth spreading over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # A narrow row such as a tile key stands for hundreds of cells, so small shuffles are worth spreading.
+    MIN_PARTITION_SIZE: "128k",
     # Spark's default timestamp encoding has no statistics, so time filters couldn't skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -89,6 +89,12 @@ def with_features(polygons: DataFrame) -> DataFrame:
     )
 
 
+def as_features(rows: DataFrame, geometry: str) -> DataFrame:
+    """Each row as the text of a GeoJSON Feature, whose properties are the columns besides the ``geometry`` text."""
+    properties = f"to_json(struct({', '.join(rows.drop(geometry).columns)}))"
+    return rows.selectExpr(f"""concat('{{"type":"Feature","properties":', {properties}, ',"geometry":', {geometry}, '}}')""")
+
+
 def with_mercator_outline(polygons: DataFrame) -> DataFrame:
     """Add the ring in web Mercator metres as ``xs`` and ``ys``, with its bounds and its ``perimeter``."""
     projected = with_once(

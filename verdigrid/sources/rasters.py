@@ -25,7 +25,7 @@ _HEADER = {
     "n_cols": "INT",
     "n_rows": "INT",
 }
-_PIECE = "band INT, block_x INT, block_y INT, col0 INT, row0 INT, cols INT, rows INT, cells ARRAY<FLOAT>"
+_PIECE = "band INT, block_x INT, block_y INT, col0 INT, row0 INT, cols INT, rows INT, cells BINARY"
 _STRIPE_ROWS = 512
 
 
@@ -54,7 +54,7 @@ def raster_header(content: Column | str, verify: bool = False) -> Column:
 
 
 def decode_pieces(files: DataFrame, side: int, border: int = 0, max_bands: int | None = None) -> DataFrame:
-    """Decode readable files into patches for blocks of ``side`` cells with a ``border``, one row per band.
+    """Decode readable files into packed patches for blocks of ``side`` cells with a ``border``, one row per band.
 
     Columns other than ``content`` are kept; if one named ``as_stored`` is true, the file's no-data
     value stays a number. A task holds one stripe of a file's cells at a time.
@@ -71,7 +71,7 @@ def decode_pieces(files: DataFrame, side: int, border: int = 0, max_bands: int |
             for (y, row0, row1), (x, col0, col1), band in product(down, across, range(image.n_bands)[:max_bands]):
                 window = {"col0": col0 - x * side, "row0": row0 - y * side, "cols": col1 - col0, "rows": row1 - row0}
                 cells = stripe[row0 - top : row1 - top, col0:col1, band]
-                cells = cells if file.get("as_stored") else image.values(cells)
+                cells = cells.astype(np.float32) if file.get("as_stored") else image.values(cells)
                 yield {**file, **window, "band": band, "block_x": x, "block_y": y, "cells": cells}
 
     return map_records(files, pieces, schema_like(files, files.drop("content").columns, _PIECE))

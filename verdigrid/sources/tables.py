@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +51,8 @@ def read_files(spark: SparkSession, source: str, table: str) -> DataFrame:
         return read_table(spark, source, table)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
     # Spark lists empty files but gives them no rows, and an empty download must still be reported.
-    listed = spark.createDataFrame(
-        [(unquote(uri).replace(":///", ":/", 1),) for uri in found.inputFiles()], "path STRING"
-    )
+    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"path": paths}))
     empty = listed.join(found, "path", "left_anti").selectExpr("path", "X'' AS content")
     return _relative_files(spark, found.unionByName(empty, allowMissingColumns=True), source)
 

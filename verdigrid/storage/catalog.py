@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from verdigrid.functions.sql import named, with_exprs
 from verdigrid.functions.zorder import z_index, z_index_by_day
 from verdigrid.layout import FloatingLayout, WorldLayout, tile_extent
+from verdigrid.storage.scratch import checkpoint
 from verdigrid.storage.store import Draft, Store
 from verdigrid.tiles import LEVEL, TileSet
 
@@ -129,9 +130,10 @@ def times_attributes(levels: DataFrame) -> DataFrame:
 
 def describe(tiles: TileSet) -> DataFrame:
     """The attributes that describe whole layers: each level's 'metadata' and, if timed, their 'times'."""
-    levels = level_metadata(tiles)
-    attributes = metadata_attributes(levels)
-    return attributes.unionByName(times_attributes(levels)) if tiles.timed else attributes
+    if not tiles.timed:
+        return metadata_attributes(level_metadata(tiles))
+    levels = checkpoint(level_metadata(tiles))
+    return metadata_attributes(levels).unionByName(times_attributes(levels))
 
 
 def _form(tiles: TileSet, stored: dict | None) -> dict:

@@ -1,10 +1,13 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -32,6 +35,15 @@ class Measured:
         """The frame, marked for broadcast only if its measured size allows that."""
         return F.broadcast(self.frame) if self.small else self.frame.hint("merge")
 
+    def in_ranges(self, columns: Sequence[str]) -> Column:
+        """Whether ``columns`` lie within their measured :func:`ranges`: a filter that a scan can push down."""
+        return reduce(and_, (F.col(name).between(*(self.facts[name] or (None, None))) for name in columns))
+
+
+def ranges(columns: Sequence[str]) -> dict[str, str]:
+    """Facts for :func:`measure`: the lowest and highest value of each column."""
+    return {name: f"array(min({name}), max({name}))" for name in columns}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""

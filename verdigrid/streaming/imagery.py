@@ -16,9 +16,8 @@ from verdigrid.operators.algebra import ndvi_tiles
 from verdigrid.operators.composites import pick_cells
 from verdigrid.operators.fields import sharp_falls
 from verdigrid.operators.ingest import tile_totals
-from verdigrid.operators.patches import overlay
 from verdigrid.operators.skew import Crowding, matching
-from verdigrid.operators.warp import BORDER, CHUNK, resample
+from verdigrid.operators.warp import BORDER, CHUNK, warp_and_merge
 from verdigrid.operators.zonal import SERIES, ndvi_statistics
 from verdigrid.sources.polygons import read_fields
 from verdigrid.sources.scene_folders import (
@@ -67,8 +66,7 @@ def stream_scene_ingest(
         available = contents.unionByName(draft.read("held")) if draft.store.parts("held") else contents
         ready = with_georeference(with_exprs(folders.where("status = 'ingested' AND NOT was_ingested"), zoom=str(int(zoom))))
         chunks = scene_patches(available, ready, [*labels, *RASTER], names, CHUNK, BORDER)
-        pieces = resample(chunks, labels, names, layout, {"bilinear": names})
-        tiles = overlay(pieces.frame, [*SCENE, "x", "y"], layout, names)
+        tiles = warp_and_merge(chunks, labels, (), names, layout, "bilinear")
         write_tiles(draft, tiles.with_frame(tiles.frame, precedence="scene"), replaces=())
 
         # Only the band files of unfinished folders are kept for later batches.
@@ -91,19 +89,18 @@ def stream_latest_ndvi(
     """Keep a catalog with each cell's most recent usable NDVI; of readings at one instant the lowest tile id counts."""
     catalog, bands = Catalog(spark, output_folder(spark, output)), ("ndvi", "source_ms", "source_id")
 
-    def rank(tile: str, pos: str) -> str:
-        return f"IF({tile}.ndvi[{pos}] IS NULL, NULL, struct({tile}.source_ms[{pos}] AS ms, ~{tile}.source_id[{pos}] AS id))"
-
     def apply(arrived: DataFrame, draft: Draft) -> None:
         readings = ndvi_tiles(_as_tiles(arrived.dropDuplicates(["tile_id"])))
-        sources = {"source_ms": "unix_millis(instant)", "source_id": "tile_id"}
-        spread = named(**{band: f"array_repeat({value}, {readings.tile_cells})" for band, value in sources.items()})
-        candidates = [readings.frame.select(*POSITION, "tile_id", "ndvi", *spread)]
+        sources = named(
+            source_ms="transform(ndvi, v -> IF(v IS NULL, NULL, unix_millis(instant)))",
+            source_id=f"array_repeat(tile_id, {readings.tile_cells})",
+        )
+        candidates = [readings.frame.select(*POSITION, "tile_id", "ndvi", *sources)]
         if catalog.exists():
             candidates.append(matching(catalog.tiles().frame, arrived, POSITION, POSITION))
         crowding = Crowding.of(arrived, POSITION, readings.stack_limit)
         stacks = readings.with_frame(crowding.split(union_all(candidates), ["tile_id"]), bands=bands)
-        write_tiles(draft, pick_cells(stacks, POSITION, rank, crowding.widest), replaces=POSITION)
+        write_tiles(draft, pick_cells(stacks, POSITION, "source_ms", "source_id", crowding.widest), replaces=POSITION)
 
     apply_stream(_tile_stream(spark, source, files_per_batch), catalog, apply, every=every)
     return catalog.tiles().frame.select(*POSITION, "ndvi", "source_ms", *named(cells=count_data("ndvi")))

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 
-from verdigrid.functions.cells import any_data
+from verdigrid.functions.cells import any_data, run_of
 from verdigrid.functions.sql import named, with_exprs, with_once
 from verdigrid.layout import Layout, world_cell
 
@@ -98,11 +98,19 @@ class TileSet:
         """The same tiles with every band listing all cells of the tile."""
         if not self.cropped:
             return self
-        full = {
-            band: f"IF(size({band}) = {self.tile_cells}, {band},"
-            f" transform(sequence(0, {self.tile_cells - 1}), _p -> {self.cell(band, '_p')}))"
-            for band in self.bands
-        }
+        side = self.layout.tile_size
+
+        def pad(band: str) -> str:
+            def between(before: str, cells: str, after: str) -> str:
+                blank = f"cast(NULL AS {self.cell_type(band)})"
+                return f"concat(array_repeat({blank}, {before}), {cells}, array_repeat({blank}, {after}))"
+
+            line = between("col0", run_of(band, "_r * cols", "cols"), f"{side} - col0 - cols")
+            lines = f"flatten(transform(sequence(0, rows - 1), _r -> {line}))"
+            whole = between(f"row0 * {side}", lines, f"({side} - row0 - rows) * {side}")
+            return f"IF(size({band}) = {self.tile_cells}, {band}, {whole})"
+
+        full = {band: pad(band) for band in self.bands}
         return self.with_frame(with_exprs(self.frame, **full).drop(*WINDOW))
 
     def cell(self, band: str, pos: str = "pos") -> str:
