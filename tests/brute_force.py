@@ -108,7 +108,9 @@ class Raster:
     def world_cells(self, zoom, epsg=3857):
         """Flat gx, gy and source positions of all world cells in and well around the raster."""
         corners = np.array([to_grid(*corner, 256 << zoom, epsg) for corner in self.corners()])
-        gx, gy = (axis.ravel() for axis in np.meshgrid(*(np.arange(int(a.min()) - 4, int(a.max()) + 5) for a in corners.T)))
+        gx, gy = (
+            axis.ravel() for axis in np.meshgrid(*(np.arange(int(a.min()) - 4, int(a.max()) + 5) for a in corners.T))
+        )
         return gx, gy, *self.positions(*project(*from_grid(gx + 0.5, gy + 0.5, 256 << zoom, epsg), self.epsg))
 
     def warp(self, zoom, epsg=3857, method="bilinear"):
@@ -116,7 +118,11 @@ class Raster:
         gx, gy, u, v = self.world_cells(zoom, epsg)
         inside = self.holds(u, v)
         values = getattr(self, method)(u[inside], v[inside]).T
-        return {(x, y): bands for x, y, bands in zip(gx[inside].tolist(), gy[inside].tolist(), values) if not np.isnan(bands).all()}
+        return {
+            (x, y): bands
+            for x, y, bands in zip(gx[inside].tolist(), gy[inside].tolist(), values)
+            if not np.isnan(bands).all()
+        }
 
 
 def read_tiff(data: bytes) -> Raster | None:
@@ -133,16 +139,24 @@ def read_tiff(data: bytes) -> Raster | None:
         (cols,), (rows,), (bands,) = tags[256], tags[257], tags.get(277, (1,))
         kind = np.dtype(f"{order}{' uif'[tags.get(339, (1,))[0]]}{tags[258][0] // 8}")
         (width,) = tags.get(322, (cols,))
-        stored = [struct.unpack_from(f"{n}s", data, start)[0] for start, n in zip(tags.get(324) or tags[273], tags.get(325) or tags[279])]
+        stored = [
+            struct.unpack_from(f"{n}s", data, start)[0]
+            for start, n in zip(tags.get(324) or tags[273], tags.get(325) or tags[279])
+        ]
     except (KeyError, struct.error):
         return None
-    blocks = [np.frombuffer(zlib.decompress(block) if tags[259] == (8,) else block, kind).reshape(-1, width, bands) for block in stored]
+    blocks = [
+        np.frombuffer(zlib.decompress(block) if tags[259] == (8,) else block, kind).reshape(-1, width, bands)
+        for block in stored
+    ]
     across = math.ceil(cols / width)
     image = np.vstack([np.hstack(blocks[k : k + across]) for k in range(0, len(blocks), across)])
     image = image[:rows, :cols].transpose(2, 0, 1)
     no_data = float(tags[42113][0].rstrip(b"\0")) if 42113 in tags else np.nan
     epsg = max(tags[34735][k + 3] for k in range(4, len(tags[34735]), 4) if tags[34735][k] in (2048, 3072))
-    return Raster(np.where(image == no_data, np.nan, image.astype(float)), epsg, *tags[33922][3:5], tags[33550][0], image)
+    return Raster(
+        np.where(image == no_data, np.nan, image.astype(float)), epsg, *tags[33922][3:5], tags[33550][0], image
+    )
 
 
 @dataclass
@@ -152,7 +166,11 @@ class Folder:
     files: list[dict]
 
     def matches(self, entry):
-        return [file for file in self.files if file["file_path"].endswith("_MTL.txt" if entry == "MTL" else f"_B{entry}.TIF")]
+        return [
+            file
+            for file in self.files
+            if file["file_path"].endswith("_MTL.txt" if entry == "MTL" else f"_B{entry}.TIF")
+        ]
 
     def band(self, entry):
         found = self.matches(entry)
@@ -218,7 +236,9 @@ def by_tile(cells: dict, side: int) -> dict:
 
 
 def totals(values: np.ndarray, names=BANDS) -> dict:
-    sums = {f"{name}_sum": None if np.isnan(band).all() else float(np.nansum(band)) for name, band in zip(names, values)}
+    sums = {
+        f"{name}_sum": None if np.isnan(band).all() else float(np.nansum(band)) for name, band in zip(names, values)
+    }
     return {"cells": values.shape[1]} | sums
 
 
@@ -236,7 +256,9 @@ def merged_levels(tiles: list[dict]) -> dict:
     stacks = defaultdict(list)
     for tile in sorted(tiles, key=lambda tile: tile["tile_id"]):
         values = np.array([tile[band] for band in BANDS], float).T
-        stacks[tile["layer"], tile["zoom"], tile.get("instant")].append(dict(zip(tile_cells(tile["x"], tile["y"]), values)))
+        stacks[tile["layer"], tile["zoom"], tile.get("instant")].append(
+            dict(zip(tile_cells(tile["x"], tile["y"]), values))
+        )
     return {level: first_values(stack) for level, stack in stacks.items()}
 
 
@@ -246,7 +268,10 @@ def ndvi_levels(tiles: list[dict], scale: int = 1) -> dict:
     def index(red, nir):
         return None if math.isnan(red + nir) or red + nir == 0 else float((nir - red) * scale / (nir + red))
 
-    return {level: {cell: index(bands[0], bands[3]) for cell, bands in cells.items()} for level, cells in merged_levels(tiles).items()}
+    return {
+        level: {cell: index(bands[0], bands[3]) for cell, bands in cells.items()}
+        for level, cells in merged_levels(tiles).items()
+    }
 
 
 def flood(cells) -> list[set]:

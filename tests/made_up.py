@@ -72,9 +72,21 @@ def geotiff(cells, epsg, xmin, ymax, cell_size, no_data=None, order="<", tile=No
 
 
 def metadata(date="2022-05-03T10:11:12Z", sun="41.5", newline="\n") -> bytes:
-    rescaling = [f"    REFLECTANCE_{kind}_BAND_{band} = {band}{scale}" for kind, scale in (("MULT", ".0E-05"), ("ADD", "e-3")) for band in "2345"]
-    lines = ["GROUP = ALL", f"  FILE_DATE = {date}", '  NOTE = "a = é"', f"  SUN_ELEVATION = {sun}", "  SUN_ELEVATION = 5"]
-    return newline.join([*lines, "  GROUP = SCALE", *rescaling, "  END_GROUP = SCALE", "END_GROUP = ALL", "END"]).encode()
+    rescaling = [
+        f"    REFLECTANCE_{kind}_BAND_{band} = {band}{scale}"
+        for kind, scale in (("MULT", ".0E-05"), ("ADD", "e-3"))
+        for band in "2345"
+    ]
+    lines = [
+        "GROUP = ALL",
+        f"  FILE_DATE = {date}",
+        '  NOTE = "a = é"',
+        f"  SUN_ELEVATION = {sun}",
+        "  SUN_ELEVATION = 5",
+    ]
+    return newline.join(
+        [*lines, "  GROUP = SCALE", *rescaling, "  END_GROUP = SCALE", "END_GROUP = ALL", "END"]
+    ).encode()
 
 
 def scene_folder(folder, shape=(21, 26), epsg=32631, xmin=163015.0, ymax=2985.0, cell_size=240.0, text=None, **form):
@@ -93,7 +105,11 @@ def scene_folder(folder, shape=(21, 26), epsg=32631, xmin=163015.0, ymax=2985.0,
 
 def file_rows(files: dict[str, bytes]) -> list[dict]:
     return [
-        {"file_path": path, "modified_at": utc("2022-05-04") + timedelta(minutes=zlib.crc32(path.encode()) % 9999), "content": content}
+        {
+            "file_path": path,
+            "modified_at": utc("2022-05-04") + timedelta(minutes=zlib.crc32(path.encode()) % 9999),
+            "content": content,
+        }
         for path, content in files.items()
     ]
 
@@ -104,9 +120,13 @@ def tile_row(tile_id, layer=LAYER, zoom=13, x=MIDDLE, y=MIDDLE, gaps=0.2, **colu
     cells = np.kron(random.integers(100, 5000, (4, 8, 8)), np.ones((2, 2), int)).reshape(4, 256)
     cells[3] = cells[3] * 3 // 2
     cells[:, 5], cells[:, 6], cells[:, 7], cells[:, 8] = 0, (-40, 1, 2, 40), (-32768, 9, 9, 65535), (400, 1, 1, 600)
-    bands = {name: [None if random.random() < gaps else value for value in band] for name, band in zip(BANDS, cells.tolist())}
+    bands = {
+        name: [None if random.random() < gaps else value for value in band] for name, band in zip(BANDS, cells.tolist())
+    }
     written_at = utc("2023-04-01") + timedelta(days=91 * int(random.integers(-1, 2)))
-    return {"tile_id": tile_id, "layer": layer, "zoom": zoom, "x": x, "y": y, "written_at": written_at} | bands | columns
+    return (
+        {"tile_id": tile_id, "layer": layer, "zoom": zoom, "x": x, "y": y, "written_at": written_at} | bands | columns
+    )
 
 
 def feature(*rings) -> str:
@@ -158,7 +178,11 @@ def _scene_files() -> dict[str, bytes]:
     files |= scene_folder("007/tall", shape=(520, 8), epsg=32640, xmin=416_015.0, ymax=7_714_015.0, cell_size=30.0)
     for name in ("lacking", "doubled", "cut", "empty", "page", "sizes", "lower", "unrated", "bare", "twice"):
         files |= scene_folder(f"faulty/{name}", shape=(8, 9))
-    for name, text in (("february", metadata("2022-02-30T01:02:03Z")), ("night", metadata(sun="-3")), ("blank", b"END")):
+    for name, text in (
+        ("february", metadata("2022-02-30T01:02:03Z")),
+        ("night", metadata(sun="-3")),
+        ("blank", b"END"),
+    ):
         files |= scene_folder(f"faulty/{name}", shape=(8, 9), text=text)
     files["faulty/doubled/copy of doubled_B5.TIF"] = files["faulty/doubled/doubled_B5.TIF"]
     files["faulty/twice/other_MTL.txt"] = b"END_GROUP = none\r\nA=\"\r\n\r\n B = +.5e1 \r\nGROUP = G\nC = \"7\"\nC==1"
@@ -194,7 +218,18 @@ def _raster_files() -> dict[str, bytes]:
 
 
 def _decoded_scenes() -> dict[str, list[dict]]:
-    columns = ("scene_id", "layer", "acquired_at", "cloud_cover", "epsg", "xmin", "ymax", "cell_size", "n_cols", "n_rows")
+    columns = (
+        "scene_id",
+        "layer",
+        "acquired_at",
+        "cloud_cover",
+        "epsg",
+        "xmin",
+        "ymax",
+        "cell_size",
+        "n_cols",
+        "n_rows",
+    )
     scenes = [
         (5, LAYER, INSTANTS[0], 10.0, 32631, 156_000.0, 9_000.0, 480.0, 40, 38),
         (6, LAYER, INSTANTS[1], 10.0, 32730, 824_015.0, 10_009_015.0, 480.0, 41, 39),
@@ -206,7 +241,9 @@ def _decoded_scenes() -> dict[str, list[dict]]:
     ]
     scenes, random, lines = [dict(zip(columns, scene)) for scene in scenes], np.random.default_rng(3), []
     for scene in scenes:
-        for band, line_no in product({4: "", 3: "435", 5: "43257"}.get(scene["scene_id"], "4325"), range(scene["n_rows"])):
+        for band, line_no in product(
+            {4: "", 3: "435", 5: "43257"}.get(scene["scene_id"], "4325"), range(scene["n_rows"])
+        ):
             cells = [None if random.random() < 0.1 else int(random.integers(-50, 9000)) for _ in range(scene["n_cols"])]
             copies = int(random.choice([0, 1, 1, 1, 1, 1, 1, 3])) if line_no else 1
             lines += [{"scene_id": scene["scene_id"], "band": band, "line_no": line_no, "cells": cells}] * copies
@@ -223,7 +260,11 @@ def _tiles() -> dict[str, list[dict]]:
     spatial += [tile_row(next(ids), "world", 0, 0, 0), tile_row(next(ids), "flat", **dict.fromkeys(BANDS, [9] * 256))]
 
     places = [(MIDDLE, MIDDLE), (MIDDLE - 1, MIDDLE), (MIDDLE, MIDDLE - 1)]
-    timed = [tile_row(next(ids), x=x, y=y, instant=at) for k, (at, (x, y)) in enumerate(product(INSTANTS, places)) if k % 7 != 2]
+    timed = [
+        tile_row(next(ids), x=x, y=y, instant=at)
+        for k, (at, (x, y)) in enumerate(product(INSTANTS, places))
+        if k % 7 != 2
+    ]
     timed += [tile_row(next(ids), instant=INSTANTS[3], gaps=0.6) for _ in range(4)]
     timed += [tile_row(next(ids), x=MIDDLE + 1, instant=INSTANTS[-1], gaps=1)]
     timed += [tile_row(next(ids), "raised", 3, 4, 4, instant=at, written_at=INSTANTS[0]) for at in INSTANTS[:2]]
@@ -237,19 +278,36 @@ def _requests() -> dict[str, list[dict]]:
 
     def request(layer, zoom, time_ms, **asked):
         number = next(ids)
-        return {"request_id": number, "received_at": INSTANTS[number % 3], "layer": layer, "zoom": zoom, "time_ms": time_ms} | asked
+        return {
+            "request_id": number,
+            "received_at": INSTANTS[number % 3],
+            "layer": layer,
+            "zoom": zoom,
+            "time_ms": time_ms,
+        } | asked
 
     world = feature(box(-85.0511, -180, 85.0511, 180))
     polygons = [*map(feature, RINGS), feature(RINGS[6], [], RINGS[0], RINGS[5]), world, *[feature(RINGS[0])] * 5]
-    polygons += [None, "", "[]", feature(RINGS[0])[:-3], feature(box(0, 0, 86, 1)), feature([[0, 0, 0], [0, 1, 0], [1, 1, 0]])]
+    polygons += [
+        None,
+        "",
+        "[]",
+        feature(RINGS[0])[:-3],
+        feature(box(0, 0, 86, 1)),
+        feature([[0, 0, 0], [0, 1, 0], [1, 1, 0]]),
+    ]
     summaries = [request(LAYER, 13, time_ms, polygon=polygon) for polygon in polygons for time_ms in (None, at)]
     levels = [(LAYER, 12), (LAYER, -1), (LAYER, 2**31 - 1), ("007", 2), ("7", 2), ("blank", 13), ("world", 0)]
     summaries += [request(layer, zoom, None, polygon=world) for layer, zoom in levels]
     summaries += [request(LAYER, 13, time_ms, polygon=world) for time_ms in (at + 1, 2**63 - 1, millis(INSTANTS[-1]))]
 
-    wanted = [(LAYER, 13, MIDDLE, MIDDLE)] * 6 + [(name, 13, MIDDLE, MIDDLE) for name in ("blank", "flat", "flat ", "FLAT")]
+    wanted = [(LAYER, 13, MIDDLE, MIDDLE)] * 6 + [
+        (name, 13, MIDDLE, MIDDLE) for name in ("blank", "flat", "flat ", "FLAT")
+    ]
     wanted += [("007", 2, 3, 3), (LAYER, 40, -1, 2**31 - 1), (LAYER, 13, MIDDLE - 1, MIDDLE)]
-    tiles = [request(layer, zoom, time_ms, x=x, y=y) for layer, zoom, x, y in wanted for time_ms in (None, at, -(2**63), at)]
+    tiles = [
+        request(layer, zoom, time_ms, x=x, y=y) for layer, zoom, x, y in wanted for time_ms in (None, at, -(2**63), at)
+    ]
     return {"summary_requests": summaries + summaries[:3], "tile_requests": tiles + tiles[:5]}
 
 
@@ -262,15 +320,45 @@ def _ground() -> dict[str, list[dict]]:
     random = np.random.default_rng(5)
     places = [*(random.uniform(-0.05, 0.05, (40, 2)).tolist()), *[(-0.02, 0.02)] * 12]
     places += [(0.0, 0.0), (None, 1.0), (-999.0, -999.0), (89.0, 0.0), (0.0, 180.0), (-85.05, -180.0), (math.nan, 0.0)]
-    times = [*INSTANTS, utc("2022-06-01T00:10:00"), utc("2022-06-01T00:30:00"), utc("2021-01-01"), utc("2025-01-01"), None]
+    times = [
+        *INSTANTS,
+        utc("2022-06-01T00:10:00"),
+        utc("2022-06-01T00:30:00"),
+        utc("2021-01-01"),
+        utc("2025-01-01"),
+        None,
+    ]
     points = [
-        {"point_id": k, "lat": lat, "lng": lng, "surveyed_at": times[k % len(times)], "cover": ("water", "crop", None)[k % 3]}
+        {
+            "point_id": k,
+            "lat": lat,
+            "lng": lng,
+            "surveyed_at": times[k % len(times)],
+            "cover": ("water", "crop", None)[k % 3],
+        }
         for k, (lat, lng) in enumerate(places)
     ]
-    bodies = [weather_body(), weather_body(temp="-1"), weather_body(clouds='"3"'), weather_body("7"), weather_body()[:-1], None, "{}"]
+    bodies = [
+        weather_body(),
+        weather_body(temp="-1"),
+        weather_body(clouds='"3"'),
+        weather_body("7"),
+        weather_body()[:-1],
+        None,
+        "{}",
+    ]
     ages = [timedelta(0), timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(seconds=-1)]
     weather = [
-        {"response_id": k, "field_id": field_id, "fetched_at": at - age, "body": bodies[int(random.integers(len(bodies)))]}
+        {
+            "response_id": k,
+            "field_id": field_id,
+            "fetched_at": at - age,
+            "body": bodies[int(random.integers(len(bodies)))],
+        }
         for k, (field_id, at, age) in enumerate(product((0, 2, None), INSTANTS, ages))
     ]
-    return {"field_vertices": vertices + vertices[:3], "ground_points": points, "weather_responses": weather + weather[:4]}
+    return {
+        "field_vertices": vertices + vertices[:3],
+        "ground_points": points,
+        "weather_responses": weather + weather[:4],
+    }

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -79,6 +80,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def rank_error(values: np.ndarray, estimate: float, quantile: float) -> float:
+    """How far ``quantile`` lies outside the ranks that ``estimate`` has among ``values``."""
+    return max((values < estimate).mean() - quantile, quantile - (values <= estimate).mean(), 0)
+
+
 def same_value(actual, expected, tolerance: float) -> bool:
     if isinstance(expected, list):
         return isinstance(actual, list) and len(actual) == len(expected) and (
@@ -89,7 +95,9 @@ def same_value(actual, expected, tolerance: float) -> bool:
     return actual == expected
 
 
-def assert_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict], key: str, tolerance: float = 1e-8) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable[dict], expected: Iterable[dict], key: str, tolerance: float = 1e-8
+) -> None:
     """Both sides have the same unique values of the blank-separated columns ``key``, and agree on each."""
 
     def by_key(rows: Iterable[dict]) -> dict:

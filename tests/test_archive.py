@@ -60,10 +60,18 @@ def test_inventory(spark, plain_tables):
             if not (raster := brute_force.read_tiff(file["content"])):
                 expected.append(row)
                 continue
-            row |= dict(zip(("xmin", "ymin", "xmax", "ymax"), raster.extent), cell_type=raster.stored.dtype.name, epsg=raster.epsg)
+            row |= dict(
+                zip(("xmin", "ymin", "xmax", "ymax"), raster.extent),
+                cell_type=raster.stored.dtype.name,
+                epsg=raster.epsg,
+            )
             for band, cells in enumerate(raster.cells):
                 values = cells[~np.isnan(cells)]
-                expected.append(row | statistics(values) | dict(zip(("n_rows", "n_cols"), cells.shape), band=band, cells=values.size))
+                expected.append(
+                    row
+                    | statistics(values)
+                    | dict(zip(("n_rows", "n_cols"), cells.shape), band=band, cells=values.size)
+                )
     assert_rows(result, expected, "origin file_path band")
 
 
@@ -83,13 +91,33 @@ def test_forms_of_dates_under_another_key(spark, tmp_path):
         "2022-01-01T00:00:00-0330": "2022-01-01T03:30:00",
         " 2022-01-01T00:00:00+23:00": "2021-12-31T01:00:00",
     }
-    bad = ["2023-02-29T00:00:00Z", "2022-13-01T00:00:00Z", "2022-01-01T24:00:00Z", "2022-01-01T00:00:60Z", "2022-1-1T00:00:00Z"]
-    bad += ["2022-01-01T00:00:00", '"2022-01-01T00:00:00Z"', "2022-01-01T00:00:00.5Z", "2022-01-01T00:00:00+5", "2022-01-01", ""]
+    bad = [
+        "2023-02-29T00:00:00Z",
+        "2022-13-01T00:00:00Z",
+        "2022-01-01T24:00:00Z",
+        "2022-01-01T00:00:60Z",
+        "2022-1-1T00:00:00Z",
+    ]
+    bad += [
+        "2022-01-01T00:00:00",
+        '"2022-01-01T00:00:00Z"',
+        "2022-01-01T00:00:00.5Z",
+        "2022-01-01T00:00:00+5",
+        "2022-01-01",
+        "",
+    ]
     texts = [*good, *bad]
-    files = {f"l/{k}/a_MTL.txt": f"  IT'S = {text}\nIT'S = 2020-01-01T00:00:00Z".encode() for k, text in enumerate(texts)}
+    files = {
+        f"l/{k}/a_MTL.txt": f"  IT'S = {text}\nIT'S = 2020-01-01T00:00:00Z".encode() for k, text in enumerate(texts)
+    }
     source = Tables.write(tmp_path, scene_files=made_up.file_rows(files))
-    found = {texts[int(row["scene"])]: (row["status"], row["instant"]) for row in rows_of(archive.scene_times(spark, source.path, "IT'S"))}
-    assert found == {text: ("ok", utc(moment)) for text, moment in good.items()} | dict.fromkeys(bad, ("bad_date", None))
+    found = {
+        texts[int(row["scene"])]: (row["status"], row["instant"])
+        for row in rows_of(archive.scene_times(spark, source.path, "IT'S"))
+    }
+    assert found == {
+        text: ("ok", utc(moment)) for text, moment in good.items()
+    } | dict.fromkeys(bad, ("bad_date", None))
 
 
 def test_metadata_entries(spark, plain_tables):
@@ -128,7 +156,9 @@ def test_reflectance(spark, plain_tables, tmp_path):
             for band, cells, (gain, offset) in zip("4325", raster.cells, scales):
                 values = (gain * cells[~hidden & ~np.isnan(cells)] + offset) / math.sin(math.radians(sun))
                 counts = {"cells": values.size, "masked": int((hidden & ~np.isnan(cells)).sum())}
-                expected.append({"layer": folder.layer, "scene": folder.scene, "band": band} | counts | statistics(values))
+                expected.append(
+                    {"layer": folder.layer, "scene": folder.scene, "band": band} | counts | statistics(values)
+                )
     assert_rows(archive.cloud_free_reflectance(spark, plain_tables.path, tmp_path), expected, "layer scene band")
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(folders) - len(expected) // 4
 
@@ -145,7 +175,9 @@ def test_reflectance(spark, plain_tables, tmp_path):
 )
 def test_geotiff_round_trip(shape, kind, order, tile, deflate, predictor, stripe_rows):
     cells = np.random.default_rng(0).integers(-30000, 30000, shape).astype(kind)
-    image = GeoTiff(made_up.geotiff(cells, 3857, 1.5, -2.5, 10.0, None, order, tile, deflate, predictor and kind != "f4"))
+    image = GeoTiff(
+        made_up.geotiff(cells, 3857, 1.5, -2.5, 10.0, None, order, tile, deflate, predictor and kind != "f4")
+    )
     assert (image.epsg, image.xmin, image.ymax, image.cell_size) == (3857, 1.5, -2.5, 10.0)
     assert np.array_equal(np.concatenate([stripe for _, stripe in image.stripes(stripe_rows)]), cells)
 

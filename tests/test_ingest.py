@@ -47,8 +47,20 @@ def raster_rows(tables: Tables, folder: str, method: str):
             for (x, y), bands in brute_force.by_tile(cells, 256).items():
                 for band, values in enumerate(band[~np.isnan(band)].tolist() for band in bands):
                     if values:
-                        place = {"layer": layer, "zoom": zoom, "x": x, "y": y, "band": band, "z_index": brute_force.interleave(x, y)}
-                        yield place | {"cells": len(values), "value_sum": sum(values), "value_min": min(values), "value_max": max(values)}
+                        place = {
+                            "layer": layer,
+                            "zoom": zoom,
+                            "x": x,
+                            "y": y,
+                            "band": band,
+                            "z_index": brute_force.interleave(x, y),
+                        }
+                        yield place | {
+                            "cells": len(values),
+                            "value_sum": sum(values),
+                            "value_min": min(values),
+                            "value_max": max(values),
+                        }
 
 
 def values_inside(cells: dict, lats: list, lngs: list, world: int, epsg: int = 3857) -> dict:
@@ -69,7 +81,8 @@ def values_inside(cells: dict, lats: list, lngs: list, world: int, epsg: int = 3
 
 def test_spatial_ingest(spark, plain_tables):
     expected = [
-        {"layer": layer, "zoom": zoom, "x": x, "y": y, "z_index": brute_force.interleave(x, y)} | brute_force.totals(values)
+        {"layer": layer, "zoom": zoom, "x": x, "y": y, "z_index": brute_force.interleave(x, y)}
+        | brute_force.totals(values)
         for layer, _, zoom, cells in scene_levels(plain_tables, False)
         for (x, y), values in brute_force.by_tile(cells, 256).items()
     ]
@@ -107,7 +120,12 @@ def test_scenes_to_summaries_and_its_restart(spark, plain_tables, tmp_path):
                     values = np.concatenate(list(tiles.values()))
                     hist = np.histogram(values + 1e-9, [-np.inf, 20, 40, np.inf])[0] / len(values)
                     expected.append(
-                        {"request_id": polygon["request_id"], "instant": instant, "tiles": len(tiles), "cells": len(values)}
+                        {
+                            "request_id": polygon["request_id"],
+                            "instant": instant,
+                            "tiles": len(tiles),
+                            "cells": len(values),
+                        }
                         | {"score": sum(map(np.mean, tiles.values())), "mean": values.mean(), "hist": hist.tolist()}
                     )
     assert_rows(ingest.scenes_to_summaries(spark, plain_tables.path, tmp_path), expected, "request_id instant", 1e-6)
@@ -144,7 +162,9 @@ def test_ingest_from_a_folder_tree_writes_reports_and_metadata(spark, tree, tmp_
     }
     assert rows_of(catalog.read("mixed_zooms")) == [{"layer": made_up.LAYER, "zoom": 9, "zooms": [9, 10]}]
 
-    attributes = {(row["layer"], row["zoom"], row["name"]): json.loads(row["value"]) for row in rows_of(catalog.attributes())}
+    attributes = {
+        (row["layer"], row["zoom"], row["name"]): json.loads(row["value"]) for row in rows_of(catalog.attributes())
+    }
     assert {key[:2] for key in attributes} == {(row["layer"], row["zoom"]) for row in result}
     times = [millis(utc("2022-05-03T10:11:12")), millis(utc("2022-05-04T02:00:00"))]
     assert attributes[made_up.LAYER, 0, "times"] == times
@@ -173,8 +193,14 @@ def test_an_ingested_catalog_serves_summaries_and_tiles_in_its_own_crs(spark, od
     assert summary["score"] == pytest.approx(sum(map(np.mean, tiles.values())))
 
     (image,) = rows_of(serve_tiles(spark, requests.path, catalog=tmp_path / "catalog"))
-    painted = {(255 * 256 + pos % 256, 255 * 256 + pos // 256) for pos, color in enumerate(brute_force.read_png(image["png"])) if color}
-    assert painted == {cell for cell, bands in cells.items() if max(cell) < 256 * 256 and not math.isnan(bands[0] + bands[3])}
+    painted = {
+        (255 * 256 + pos % 256, 255 * 256 + pos // 256)
+        for pos, color in enumerate(brute_force.read_png(image["png"]))
+        if color
+    }
+    assert painted == {
+        cell for cell, bands in cells.items() if max(cell) < 256 * 256 and not math.isnan(bands[0] + bands[3])
+    }
 
 
 def test_a_stopped_ingest_shows_nothing_and_a_later_one_replaces_only_its_layer(spark, odd, tmp_path, monkeypatch):
@@ -188,11 +214,15 @@ def test_a_stopped_ingest_shows_nothing_and_a_later_one_replaces_only_its_layer(
     assert list((tmp_path / "tiles").rglob("*.parquet")) and not catalog.exists()
 
     first = rows_of(ingest.ingest_layer_folder(spark, odd.path, tmp_path).select("layer", "zoom", "x", "y"))
-    assert [(row["file_path"], row["reason"]) for row in rows_of(catalog.read("quarantine"))] == [("single/set.v1/0 bad.tif", "unreadable")]
+    assert [(row["file_path"], row["reason"]) for row in rows_of(catalog.read("quarantine"))] == [
+        ("single/set.v1/0 bad.tif", "unreadable")
+    ]
     ingest.ingest_layer_folder(spark, odd.path, tmp_path, layer="set", pyramid=False)
     kept = [row for row in first if row["layer"] != "set" or row["zoom"] == 9]
     assert_rows(catalog.tiles().frame.select("layer", "zoom", "x", "y"), kept, "layer zoom x y")
-    assert {(row["layer"], row["zoom"]) for row in rows_of(catalog.attributes())} == {(row["layer"], row["zoom"]) for row in kept}
+    assert {(row["layer"], row["zoom"]) for row in rows_of(catalog.attributes())} == {
+        (row["layer"], row["zoom"]) for row in kept
+    }
     assert catalog.tiles().layout == WorldLayout(3857, 256)
 
 
@@ -201,7 +231,9 @@ def test_a_floating_layout_keeps_the_cells_of_the_source(spark, tmp_path):
     # The third file's only block is overwritten on purpose.
     sound = made_up.geotiff(cells[:5], 32633, 500_000.0, 6_000_000.0, 30.0, deflate=True)
     files = {
-        "single/a/east.tif": made_up.geotiff(cells[:, 10:], 32633, 500_300.0, 6_000_000.0, 30.0, deflate=True, predictor=True),
+        "single/a/east.tif": made_up.geotiff(
+            cells[:, 10:], 32633, 500_300.0, 6_000_000.0, 30.0, deflate=True, predictor=True
+        ),
         "single/a/west.tif": made_up.geotiff(cells[:, :12], 32633, 500_000.0, 6_000_000.0, 30.0),
         "single/a/x.tif": sound[:8] + bytes(20) + sound[28:],
         "single/a/y.tif": made_up.geotiff(cells, 32634, 500_000.0, 6_000_000.0, 30.0),
@@ -210,7 +242,9 @@ def test_a_floating_layout_keeps_the_cells_of_the_source(spark, tmp_path):
     ingest.ingest_layer_folder(spark, source.path, tmp_path / "out", scheme="floating", tile_size=16)
     catalog = Catalog(spark, tmp_path / "out")
     assert catalog.tiles().layout == FloatingLayout(16)
-    assert {(row["gy"], row["gx"]): row["b0"] for row in rows_of(catalog.tiles().world_cells())} == dict(np.ndenumerate(cells))
+    assert {
+        (row["gy"], row["gx"]): row["b0"] for row in rows_of(catalog.tiles().world_cells())
+    } == dict(np.ndenumerate(cells))
     assert sorted(row["reason"] for row in rows_of(catalog.read("quarantine"))) == ["other_crs", "unreadable"]
     metadata = json.loads(catalog.attributes().first().value)
     assert (metadata["crs"], metadata["extent"]["xmin"], metadata["extent"]["xmax"]) == ("EPSG:32633", 500_000, 500_960)

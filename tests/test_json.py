@@ -28,13 +28,27 @@ POLYGON_STATUS = {
     ],
     "bad_json": [
         None, "", " ", "null", "7", f"[{GOOD}]", json.dumps(GOOD), GOOD[:-1], GOOD + "}", GOOD + GOOD, f"{GOOD},{GOOD}",
-        GOOD + "]", GOOD + ',"end"]', GOOD + " x", GOOD.replace('"', "'"), GOOD.replace("3.5", "NaN"), GOOD.replace("3.5", "03"),
+        GOOD + "]",
+        GOOD + ',"end"]',
+        GOOD + " x",
+        GOOD.replace('"', "'"),
+        GOOD.replace("3.5", "NaN"),
+        GOOD.replace("3.5", "03"),
         GOOD.replace("{}", '{"a": 1,}'), GOOD.replace("Feature", "a\nb"), GOOD.replace("{}", "{} /* note */"),
     ],
     "bad_shape": [
-        "{}", GOOD.replace("properties", "Properties"), GOOD.replace('"type": "Polygon", ', ""), GOOD.replace("3.5", '"3.5"'),
-        GOOD.replace("3.5", "null"), GOOD.replace("3.5", "true"), GOOD.replace(GEOMETRY, "null"), GOOD.replace(GEOMETRY, json.dumps(GEOMETRY)),
-        GOOD.replace(GEOMETRY, f"[{GEOMETRY}]"), GOOD[:-1] + ', "geometry": 5}', feature([TRIANGLE]), feature(*TRIANGLE),
+        "{}",
+        GOOD.replace("properties", "Properties"),
+        GOOD.replace('"type": "Polygon", ', ""),
+        GOOD.replace("3.5", '"3.5"'),
+        GOOD.replace("3.5", "null"),
+        GOOD.replace("3.5", "true"),
+        GOOD.replace(GEOMETRY, "null"),
+        GOOD.replace(GEOMETRY, json.dumps(GEOMETRY)),
+        GOOD.replace(GEOMETRY, f"[{GEOMETRY}]"),
+        GOOD[:-1] + ', "geometry": 5}',
+        feature([TRIANGLE]),
+        feature(*TRIANGLE),
         feature(TRIANGLE, None), feature([*TRIANGLE, [1]]), feature([*TRIANGLE, []]),
     ],
     "too_few": [feature(), feature([]), feature([[1, 2], [99, 4]])],
@@ -48,13 +62,29 @@ WEATHER_REASON = {
         weather_body('"first", "temp": 280.5'),
         '{"main": 1, "x": {"temp": 0},' + weather_body()[1:],
     ],
-    "bad_json": [None, "", weather_body()[:-1], weather_body() + ",", f"[{weather_body()}]", weather_body("NaN"), weather_body("+1")],
+    "bad_json": [
+        None,
+        "",
+        weather_body()[:-1],
+        weather_body() + ",",
+        f"[{weather_body()}]",
+        weather_body("NaN"),
+        weather_body("+1"),
+    ],
     "no_temperature": [
-        "{}", weather_body('"280.5"'), weather_body('"NaN"'), weather_body("null"), weather_body("true"), weather_body("[1]"),
+        "{}",
+        weather_body('"280.5"'),
+        weather_body('"NaN"'),
+        weather_body("null"),
+        weather_body("true"),
+        weather_body("[1]"),
         weather_body('1, "temp": null'), weather_body().replace("temp", "Temp"), weather_body()[:-1] + ', "main": 5}',
         weather_body().replace('{"temp"', '[{"temp"').replace('},"clouds"', '}],"clouds"'),
     ],
-    "no_clouds": [weather_body().replace('{"all":12}', "12"), weather_body().replace('{"all":12}', json.dumps('{"all":12}'))],
+    "no_clouds": [
+        weather_body().replace('{"all":12}', "12"),
+        weather_body().replace('{"all":12}', json.dumps('{"all":12}')),
+    ],
 }
 
 
@@ -96,8 +126,13 @@ def test_features_round_trip(spark, plain_tables, tmp_path):
         fields[vertex["field_id"]][vertex["seq"]] = [vertex["lat"], vertex["lng"]]
     rings = {field_id: list(points.values()) for field_id, points in fields.items()}
     rows = rows_of(polygons_to_geojson(spark, plain_tables.path, tmp_path))
-    assert {row["field_id"]: (row["vertices"], row["coordinates"]) for row in rows} == {key: (len(ring), ring) for key, ring in rings.items()}
-    assert all(" " not in row["feature"] and json.dumps(json.loads(row["feature"])) == feature(row["coordinates"]) for row in rows)
+    assert {row["field_id"]: (row["vertices"], row["coordinates"]) for row in rows} == {
+        key: (len(ring), ring) for key, ring in rings.items()
+    }
+    assert all(
+        " " not in row["feature"] and json.dumps(json.loads(row["feature"])) == feature(row["coordinates"])
+        for row in rows
+    )
     written = {line.pop("id"): json.dumps(line) for line in json_lines(tmp_path / "features")}
     assert written == {field_id: feature(ring) for field_id, ring in rings.items()}
 
@@ -119,7 +154,11 @@ def test_weather_round_trip(spark, plain_tables, tmp_path):
 
 def test_summary_responses(spark, odd, tmp_path):
     rows = rows_of(zonal_summary(spark, odd.path, tmp_path))
-    expected = {row["request_id"]: {"total": row["total"], "histogram": row["hist"]} for row in rows if row["status"] != "bad_polygon"}
+    expected = {
+        row["request_id"]: {"total": row["total"], "histogram": row["hist"]}
+        for row in rows
+        if row["status"] != "bad_polygon"
+    }
     assert {line.pop("request_id"): line for line in json_lines(tmp_path / "responses")} == expected
     reasons = {row["request_id"]: row["status"] for row in odd.defined("polygons_from_geojson").to_pylist()}
     refused = {row["request_id"]: reasons[row["request_id"]] for row in rows if row["status"] == "bad_polygon"}

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force, made_up
-from tests.support import BANDS, Tables, assert_rows, rows_of, utc
+from tests.support import BANDS, Tables, assert_rows, rank_error, rows_of, utc
 from verdigrid.models.forest import SpectralForest
 from verdigrid.plans import learning
 from verdigrid.plans.fields import approx_field_percentiles
@@ -56,7 +56,13 @@ def test_land_cover_on_held_out_points(spark, sample, tmp_path):
     cells, rows = full_cells(sample), rows_of(learning.classify_land_cover(spark, sample.path, tmp_path))
     levels = {cell[:2] for cell in cells}
     expected = [
-        {"point_id": point["point_id"], "layer": layer, "zoom": zoom, "cover": point["cover"], "held_out": point["point_id"] % 5 == 0}
+        {
+            "point_id": point["point_id"],
+            "layer": layer,
+            "zoom": zoom,
+            "cover": point["cover"],
+            "held_out": point["point_id"] % 5 == 0,
+        }
         for point in sample.rows("ground_points")
         for layer, zoom in levels
         if point["lat"] is not None and point["lng"] is not None and abs(point["lat"]) < 85.0511
@@ -94,7 +100,9 @@ def test_clouds_on_held_out_scenes(spark, plain_tables, tmp_path):
                 | {"flagged": (folder.band("QA").stored[0][valid] & 16 > 0).sum() if has_flags else None}
             )
     assert_rows(({name: row[name] for name in expected[0]} for row in rows), expected, "layer scene")
-    cells, flagged, predicted, hits = (sum(row[name] for row in rows if row["held_out"]) for name in ("cells", "flagged", "predicted", "hits"))
+    cells, flagged, predicted, hits = (
+        sum(row[name] for row in rows if row["held_out"]) for name in ("cells", "flagged", "predicted", "hits")
+    )
     assert 1 - (flagged + predicted - 2 * hits) / cells >= 0.93
     assert flagged < 0.05 * cells or 2 * hits / (predicted + flagged) >= 0.8
     masks = rows_of(spark.read.parquet(f"{tmp_path}/masks"))
@@ -111,7 +119,13 @@ def test_principal_components(spark, tables, tmp_path):
         for number, vector in enumerate(vectors if values.any() else []):
             weights = vector * np.sign(vector[np.abs(vector).argmax()])
             expected.append(
-                {"layer": layer, "zoom": zoom, "component": number + 1, "cells": len(spectra), "eigenvalue": values[number]}
+                {
+                    "layer": layer,
+                    "zoom": zoom,
+                    "component": number + 1,
+                    "cells": len(spectra),
+                    "eigenvalue": values[number],
+                }
                 | {"explained": values[number] / values.sum()}
                 | {f"{band}_weight": weight for band, weight in zip(BANDS, weights)}
             )
@@ -125,8 +139,9 @@ def test_seasons(spark, plain_tables):
     expected = []
     for (field_id, layer, zoom), entries in series_of(plain_tables).items():
         if len({entry["instant"].utctimetuple().tm_yday for entry in entries}) >= 6:
-            phase = np.array([(entry["instant"] - utc("2022-01-01")).total_seconds() for entry in entries]) * math.tau / 86400 / 365.25
-            terms, values = np.stack([phase * 0 + 1, np.cos(phase), np.sin(phase)], axis=1), [entry["mean_ndvi"] for entry in entries]
+            days = [(entry["instant"] - utc("2022-01-01")).total_seconds() / 86400 for entry in entries]
+            phase, values = np.array(days) * math.tau / 365.25, [entry["mean_ndvi"] for entry in entries]
+            terms = np.stack([np.ones(len(phase)), np.cos(phase), np.sin(phase)], axis=1)
             level, a, b = np.linalg.lstsq(terms, values)[0]
             expected.append(
                 {"field_id": field_id, "layer": layer, "zoom": zoom, "readings": len(entries), "base_level": level}
@@ -138,20 +153,35 @@ def test_seasons(spark, plain_tables):
 
 def test_forecast_beats_the_previous_reading(spark, sample, tmp_path):
     rows = rows_of(learning.forecast_field_ndvi(spark, sample.path, tmp_path))
-    errors = [math.sqrt(np.mean([(row[guess] - row["mean_ndvi"]) ** 2 for row in rows])) for guess in ("predicted", "previous_mean")]
+    errors = [
+        math.sqrt(np.mean([(row[guess] - row["mean_ndvi"]) ** 2 for row in rows]))
+        for guess in ("predicted", "previous_mean")
+    ]
     assert errors[0] < 0.9 * errors[1]
     assert spark.read.parquet(f"{tmp_path}/errors").first() == pytest.approx((len(rows), *errors))
     columns = list(rows[0])[:-1]
-    due = [row for row in sample.defined("field_ndvi_series").to_pylist() if row["instant"] >= utc("2023-07-01") and row["previous_instant"]]
-    assert_rows(*([{name: row[name] for name in columns} for row in side] for side in (rows, due)), "field_id layer zoom instant")
+    due = [
+        row
+        for row in sample.defined("field_ndvi_series").to_pylist()
+        if row["instant"] >= utc("2023-07-01") and row["previous_instant"]
+    ]
+    assert_rows(
+        *([{name: row[name] for name in columns} for row in side] for side in (rows, due)),
+        "field_id layer zoom instant",
+    )
 
 
 def test_forecasts_use_no_imagery_from_their_own_instant(spark, odd, tmp_path):
     def forecasts(source, **options):
         return rows_of(learning.forecast_field_ndvi(spark, source.path, **options).drop("mean_ndvi"))
 
-    tiles = [tile | {"red": tile["nir"], "nir": tile["red"]} if tile["instant"] == made_up.INSTANTS[-1] else tile for tile in odd.rows("timed_tiles")]
-    changed = Tables.write(tmp_path, timed_tiles=tiles, **{name: odd.rows(name) for name in ("field_vertices", "weather_responses")})
+    tiles = [
+        tile | {"red": tile["nir"], "nir": tile["red"]} if tile["instant"] == made_up.INSTANTS[-1] else tile
+        for tile in odd.rows("timed_tiles")
+    ]
+    changed = Tables.write(
+        tmp_path, timed_tiles=tiles, **{name: odd.rows(name) for name in ("field_vertices", "weather_responses")}
+    )
     assert_rows(forecasts(changed), forecasts(odd), "field_id layer zoom instant")
     assert all(row["predicted"] == row["previous_mean"] for row in forecasts(odd, since="2020-01-01"))
 
@@ -168,4 +198,4 @@ def test_field_percentiles_are_within_their_rank_error(spark, plain_tables):
         values = readings[tuple(row.values())[:4]]
         assert row["readings"] == len(values) and row["p10"] <= row["p50"] <= row["p90"]
         for percent in (10, 50, 90):
-            assert (values < row[f"p{percent}"]).mean() - 0.02 <= percent / 100 <= (values <= row[f"p{percent}"]).mean() + 0.02
+            assert rank_error(values, row[f"p{percent}"], percent / 100) <= 0.02

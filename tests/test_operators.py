@@ -36,7 +36,10 @@ def test_cropped_tiles_pad_to_their_place(spark):
     tiles = TileSet(spark.createDataFrame([(1, 1, 2, 2, [1, None, 3, 4])], columns), WorldLayout(tile_size=4), ("v",))
     full = [None] * 5 + [1, None, None, None, 3, 4] + [None] * 5
     assert tiles.padded().frame.first().v == full
-    assert [row[0] for row in tiles.frame.selectExpr("*", "explode(sequence(0, 15)) AS pos").selectExpr(tiles.cell("v")).collect()] == full
+    assert [
+        row[0]
+        for row in tiles.frame.selectExpr("*", "explode(sequence(0, 15)) AS pos").selectExpr(tiles.cell("v")).collect()
+    ] == full
     assert tiles.cells().collect() == [(5, 1), (6, None), (9, 3), (10, 4)]
 
 
@@ -52,7 +55,9 @@ def test_a_numpy_function_maps_whole_tiles(spark, odd):
 
 def test_z_order(spark):
     keys = [(0, 0, 0), (1, 2, 3), (2**20 - 1, 0, 19_000), (654_321, 2**20 - 1, 2**20 - 1)]
-    frame = with_exprs(spark.createDataFrame(keys, "x INT, y INT, day BIGINT"), instant="timestamp_seconds(day * 86400 + 86399)")
+    frame = with_exprs(
+        spark.createDataFrame(keys, "x INT, y INT, day BIGINT"), instant="timestamp_seconds(day * 86400 + 86399)"
+    )
     expected = [(brute_force.interleave(x, y), brute_force.interleave(x, y, day)) for x, y, day in keys]
     assert frame.selectExpr(z_index(), z_index_by_day()).collect() == expected
 
@@ -60,7 +65,9 @@ def test_z_order(spark):
 @pytest.mark.parametrize("epsg", [3857, 4326])
 def test_a_point_lies_within_the_extent_of_its_tile(spark, epsg):
     layout = WorldLayout(epsg)
-    points = spark.createDataFrame(list(product((-84.9, -0.1, 58.83), (-179.9, 36.01), (0, 9, 20))), "lat DOUBLE, lng DOUBLE, zoom INT")
+    points = spark.createDataFrame(
+        list(product((-84.9, -0.1, 58.83), (-179.9, 36.01), (0, 9, 20))), "lat DOUBLE, lng DOUBLE, zoom INT"
+    )
     keyed = with_exprs(points, x=layout.tile_of(layout.gx()), y=layout.tile_of(layout.gy()))
     for row in with_exprs(keyed, **tile_extent(layout)).collect():
         x, y = brute_force.project(row.lng, row.lat, epsg)
@@ -96,7 +103,12 @@ def test_neighbours_in_time_within_and_across_hours(spark):
     events, probes = sorted(random.Random(1).sample(every, 25)), [*every, (3, 0)]
     found = as_of_join(frame(probes), frame(events), ["k"], both_ways=True)
     assert sorted(found.select("k", "minute", "before.minute", "after.minute").collect()) == [
-        (k, at, max((t for j, t in events if j == k and t <= at), default=None), min((t for j, t in events if j == k and t > at), default=None))
+        (
+            k,
+            at,
+            max((t for j, t in events if j == k and t <= at), default=None),
+            min((t for j, t in events if j == k and t > at), default=None),
+        )
         for k, at in probes
     ]
     lagged = with_previous(frame(probes), ["k"], previous="minute").select("k", "minute", "previous")
@@ -155,7 +167,9 @@ def test_windows_of_other_sizes_hold_the_right_cells(spark, odd, tmp_path):
     windows = rows_of(TileSet(spark.read.parquet(f"{tmp_path}/windows"), WorldLayout(tile_size=width)).padded().frame)
     assert len(windows) == sum(len({(gx // side, gy // side) for gx, gy in cells}) for cells in levels.values())
     for window in windows:
-        cells, left, top = levels[window["layer"], window["zoom"], None], window["block_x"] * side - border, window["block_y"] * side - border
+        cells, left, top = levels[
+            window["layer"], window["zoom"], None
+        ], window["block_x"] * side - border, window["block_y"] * side - border
         expected = [cells.get((left + pos % width, top + pos // width), [np.nan] * 4) for pos in range(width**2)]
         assert np.array_equal(np.array([window[band] for band in BANDS], float).T, expected, equal_nan=True)
 
@@ -164,7 +178,9 @@ def test_windows_of_other_sizes_hold_the_right_cells(spark, odd, tmp_path):
 def test_moving_windows_of_other_sizes(spark, odd, size):
     cells = brute_force.ndvi_levels(odd.rows("layer_tiles"))[made_up.LAYER, 13, None]
     places, values = map(np.array, zip(*((cell, value) for cell, value in cells.items() if value is not None)))
-    rows = [row for row in rows_of(focal_ndvi(spark, odd.path, size)) if (row["layer"], row["zoom"]) == (made_up.LAYER, 13)]
+    rows = [
+        row for row in rows_of(focal_ndvi(spark, odd.path, size)) if (row["layer"], row["zoom"]) == (made_up.LAYER, 13)
+    ]
     assert len(rows) == len(values)
     for row in rows:
         near = values[np.abs(places - (row["gx"], row["gy"])).max(axis=1) <= size // 2]

@@ -104,8 +104,18 @@ def test_stacking(spark, tables, tmp_path):
         for top, left in product(*(range(0, length, 512) for length in raster.cells.shape[1:])):
             cells = raster.cells[:, top : top + 512, left : left + 512]
             expected.append(
-                {"scene_id": scene_id, "x": left // 512, "y": top // 512, "tile_cols": cells.shape[2], "tile_rows": cells.shape[1]}
-                | {"epsg": raster.epsg, "xmin": raster.xmin + left * raster.cell_size, "ymax": raster.ymax - top * raster.cell_size}
+                {
+                    "scene_id": scene_id,
+                    "x": left // 512,
+                    "y": top // 512,
+                    "tile_cols": cells.shape[2],
+                    "tile_rows": cells.shape[1],
+                }
+                | {
+                    "epsg": raster.epsg,
+                    "xmin": raster.xmin + left * raster.cell_size,
+                    "ymax": raster.ymax - top * raster.cell_size,
+                }
                 | dict(zip(BANDS, map(listed, cells)))
             )
     assert_rows(projections.stack_and_tile_scenes(spark, tables.path, tmp_path), expected, "scene_id x y")
@@ -147,7 +157,9 @@ def test_resampling_to_a_common_grid(spark, plain_tables):
             i, j, u, v = (axis[raster.holds(u, v)] for axis in (i, j, u, v))
             for cell in zip(i.tolist(), j.tolist(), listed(raster.nearest(u, v)), listed(raster.bilinear(u, v))):
                 if cell[3] is not None:
-                    expected.append({"scene_id": scene_id, "band": band} | dict(zip(("i", "j", "nearest", "bilinear"), cell)))
+                    expected.append(
+                        {"scene_id": scene_id, "band": band} | dict(zip(("i", "j", "nearest", "bilinear"), cell))
+                    )
     assert_rows(projections.resample_scenes(spark, plain_tables.path), expected, "scene_id band i j")
 
 

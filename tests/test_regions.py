@@ -46,9 +46,16 @@ def grown(seeds: dict, passable) -> dict:
     reached, front, step = {cell: (0, value) for cell, value in seeds.items()}, set(seeds), 0
     while front:
         step += 1
-        front = {cell for gx, gy in front for dx, dy in NEIGHBOURS if (cell := (gx + dx, gy + dy)) in passable and cell not in reached}
+        front = {
+            cell
+            for gx, gy in front
+            for dx, dy in NEIGHBOURS
+            if (cell := (gx + dx, gy + dy)) in passable and cell not in reached
+        }
         around = {(gx, gy): [reached.get((gx + dx, gy + dy)) for dx, dy in NEIGHBOURS] for gx, gy in front}
-        reached |= {cell: (step, float(np.mean([known[1] for known in near if known]))) for cell, near in around.items()}
+        reached |= {
+            cell: (step, float(np.mean([known[1] for known in near if known]))) for cell, near in around.items()
+        }
     return reached
 
 
@@ -72,7 +79,13 @@ def expected_fills(tables: Tables):
 
 def test_patches(spark, tables):
     expected = [
-        {"layer": layer, "zoom": zoom, **first_cell(patch), "cells": len(patch), "tiles": len({(gx // 16, gy // 16) for gx, gy in patch})}
+        {
+            "layer": layer,
+            "zoom": zoom,
+            **first_cell(patch),
+            "cells": len(patch),
+            "tiles": len({(gx // 16, gy // 16) for gx, gy in patch}),
+        }
         | {"min_gx": min(patch)[0], "max_gx": max(patch)[0], "max_gy": max(gy for _, gy in patch)}
         | {"mean": sum(cells[cell] for cell in patch) / len(patch)}
         for (layer, zoom, _), cells in brute_force.ndvi_levels(tables.rows("layer_tiles"), 100).items()

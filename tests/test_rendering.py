@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force, made_up
-from tests.support import Tables, assert_rows, millis, rows_of
+from tests.support import Tables, assert_rows, millis, rank_error, rows_of
 from verdigrid.functions.colors import GREENS, HIGH_CONTRAST, ColorRamp
 from verdigrid.plans import rendering
 
@@ -34,10 +34,17 @@ def test_serving(spark, tables, tmp_path, timed):
     answers = {}
     for key, values in ndvi_by_tile(tables.rows("timed_tiles" if timed else "layer_tiles")).items():
         rgba = [color(value, GREENS) for value in values]
-        answers[key] = {"found": True, "rgba": rgba, "tile_mean": None if None in values else sum(values) / 256, "png": rgba}
+        answers[key] = {
+            "found": True,
+            "rgba": rgba,
+            "tile_mean": None if None in values else sum(values) / 256,
+            "png": rgba,
+        }
     not_found = {"found": False, "rgba": None, "tile_mean": None, "png": None}
     expected = {
-        request["request_id"]: answers.get(tuple(request[name] for name in ("layer", "zoom", "x", "y", "time_ms")), not_found)
+        request["request_id"]: answers.get(
+            tuple(request[name] for name in ("layer", "zoom", "x", "y", "time_ms")), not_found
+        )
         for request in tables.rows("tile_requests")
         if (request["time_ms"] is not None) == timed
     }
@@ -55,10 +62,24 @@ def test_export_leaves_the_same_files_when_repeated(spark, plain_tables, tmp_pat
     expected, output = [], tmp_path / "map tiles 100%"
     for (layer, zoom, x, y, _), values in ndvi_by_tile(plain_tables.rows("layer_tiles")).items():
         rgba = [color(value, HIGH_CONTRAST) for value in values]
-        expected.append({"layer": layer, "zoom": zoom, "x": x, "y": y, "file_path": f"{layer}/{zoom}/{x}/{y}.png", "rgba": rgba, "png": rgba})
+        expected.append(
+            {
+                "layer": layer,
+                "zoom": zoom,
+                "x": x,
+                "y": y,
+                "file_path": f"{layer}/{zoom}/{x}/{y}.png",
+                "rgba": rgba,
+                "png": rgba,
+            }
+        )
     for _ in range(2):
         assert_rows(decoded(rendering.export_png_tiles(spark, plain_tables.path, output)), expected, "layer zoom x y")
-        files = {str(file.relative_to(output)): brute_force.read_png(file.read_bytes()) for file in output.rglob("*") if file.is_file()}
+        files = {
+            str(file.relative_to(output)): brute_force.read_png(file.read_bytes())
+            for file in output.rglob("*")
+            if file.is_file()
+        }
         assert files == {row["file_path"]: row["rgba"] for row in expected}
 
 
@@ -75,7 +96,9 @@ def test_true_color(spark, tables):
         colors = np.full(len(cells), 255.0)
         for shift, band in zip((24, 16, 8), np.array(list(cells.values())).T):
             rising = np.sort(band[~np.isnan(band)])
-            low, high = (rising[math.ceil(percent * len(rising) / 100) - 1] if len(rising) else 0 for percent in (2, 98))
+            low, high = (
+                rising[math.ceil(percent * len(rising) / 100) - 1] if len(rising) else 0 for percent in (2, 98)
+            )
             colors += 2**shift * (np.clip(255 * (band - low) // (high - low), 0, 255) if high > low else 0 * band)
         colors = dict(zip(cells, np.nan_to_num(colors).astype(int).tolist()))
         for x, y in {(gx // 16, gy // 16) for gx, gy in cells}:
@@ -91,11 +114,13 @@ def test_deciles_are_within_their_rank_error(spark, plain_tables):
         if (values := [value for value in cells.values() if value is not None])
     }
     rows = rows_of(rendering.approx_color_breaks(spark, plain_tables.path))
-    assert sorted((row["layer"], row["zoom"], row["decile"]) for row in rows) == [(*level, k) for level in sorted(levels) for k in range(1, 10)]
+    assert sorted((row["layer"], row["zoom"], row["decile"]) for row in rows) == [
+        (*level, k) for level in sorted(levels) for k in range(1, 10)
+    ]
     for row in rows:
         values = levels[row["layer"], row["zoom"]]
         assert row["cells"] == len(values)
-        assert (values < row["upper_bound"]).mean() - 0.01 <= row["decile"] / 10 <= (values <= row["upper_bound"]).mean() + 0.01
+        assert rank_error(values, row["upper_bound"], row["decile"] / 10) <= 0.01
 
 
 def test_working_set_estimates(spark, plain_tables):
@@ -103,7 +128,9 @@ def test_working_set_estimates(spark, plain_tables):
     for request in plain_tables.rows("tile_requests"):
         request_id, received_at, *tile = request.values()
         months[received_at.date().replace(day=1)][request_id] = tuple(tile)
-    rows, seen = {row["month_start"]: row for row in rows_of(rendering.approx_tile_working_set(spark, plain_tables.path))}, set()
+    rows, seen = {
+        row["month_start"]: row for row in rows_of(rendering.approx_tile_working_set(spark, plain_tables.path))
+    }, set()
     assert rows.keys() == months.keys()
     for month, requests in sorted(months.items()):
         seen |= set(requests.values())

@@ -30,7 +30,14 @@ def expected_scene_tiles(files: list[dict]):
         if raster and status == "ok":
             ready_at = max(folder.matches(entry)[0]["modified_at"] for entry in [*"4325", "MTL"])
             for (x, y), values in brute_force.by_tile(raster.warp(9), 256).items():
-                place = {"layer": folder.layer, "scene": folder.scene, "x": x, "y": y, "instant": instant, "ready_at": ready_at}
+                place = {
+                    "layer": folder.layer,
+                    "scene": folder.scene,
+                    "x": x,
+                    "y": y,
+                    "instant": instant,
+                    "ready_at": ready_at,
+                }
                 yield place | brute_force.totals(values)
 
 
@@ -67,7 +74,9 @@ def test_shuffled_batches_with_a_replay(spark, odd, tmp_path, monkeypatch, job):
 
 
 def test_scene_ingest_in_one_batch(spark, sample):
-    assert_rows(stream_scene_ingest(spark, sample.path), expected_scene_tiles(sample.rows("scene_files")), "layer scene x y")
+    assert_rows(
+        stream_scene_ingest(spark, sample.path), expected_scene_tiles(sample.rows("scene_files")), "layer scene x y"
+    )
 
 
 def test_a_scene_waits_is_ingested_and_is_withdrawn(spark, tmp_path):

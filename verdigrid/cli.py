@@ -43,8 +43,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="a folder of <table>.parquet tables, or the job's main input")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, default=parameter.default, help="default: %(default)s", **_kind(parameter.annotation))
-        command.add_argument("--result", help="write the returned rows to this new Parquet folder instead of showing some")
+            command.add_argument(
+                option, default=parameter.default, help="default: %(default)s", **_kind(parameter.annotation)
+            )
+        command.add_argument(
+            "--result", help="write the returned rows to this new Parquet folder instead of showing some"
+        )
     return parser
 
 

@@ -8,7 +8,9 @@ from typing import Self
 from verdigrid.functions.sql import double
 
 # The two built-in NDVI ramps, as upper bound:colour.
-GREENS = "0:ffffe5ff;0.1:f7fcb9ff;0.2:d9f0a3ff;0.3:addd8eff;0.4:78c679ff;0.5:41ab5dff;0.6:238443ff;0.7:006837ff;1:004529ff"
+GREENS = (
+    "0:ffffe5ff;0.1:f7fcb9ff;0.2:d9f0a3ff;0.3:addd8eff;0.4:78c679ff;0.5:41ab5dff;0.6:238443ff;0.7:006837ff;1:004529ff"
+)
 HIGH_CONTRAST = (
     "0:010015ff;0.1:010060ff;0.2:2f01faff;0.3:fa00d3ff;0.4:fb0071ff;0.5:fb4321ff;"
     "0.6:fae301ff;0.7:a2c800ff;0.8:56c800ff;0.9:04c900ff;1:4c4c4cff"

@@ -21,12 +21,13 @@ def principal_axes(tiles: TileSet) -> DataFrame:
     largest weight is positive. Only the moments are shuffled.
     """
     bands = tiles.bands
+    covariances = ", ".join(f"covar_samp({a}, {b})" for a, b in combinations_with_replacement(bands, 2))
     moments = tiles.cells().where(all_data(*bands)).groupBy(*LEVEL).agg(
         *named(
             cells="count(*)",
             varied=" OR ".join(f"min({band}) < max({band})" for band in bands),
             means=f"array({', '.join(f'avg({band})' for band in bands)})",
-            covariances=f"array({', '.join(f'covar_samp({a}, {b})' for a, b in combinations_with_replacement(bands, 2))})",
+            covariances=f"array({covariances})",
         )
     )
 

@@ -23,7 +23,8 @@ SPECTRAL_FEATURES = (*BANDS, *(f"coalesce({ndvi(*pair)}, 0)" for pair in _CONTRA
 
 def feature_vector(features: Sequence[str]) -> Column:
     """SQL expressions as the vector column ``features`` that MLlib takes."""
-    return array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")).alias("features")
+    values = ", ".join(f"double({feature})" for feature in features)
+    return array_to_vector(F.expr(f"array({values})")).alias("features")
 
 
 @dataclass(frozen=True)

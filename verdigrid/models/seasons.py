@@ -47,14 +47,14 @@ def fit_seasons(readings: DataFrame, min_days: int) -> DataFrame:
         a="try_divide(cv * ss - sv * cs, cc * ss - cs * cs)",
         b="try_divide(sv * cc - cv * cs, cc * ss - cs * cs)",
     )
-    year = double(YEAR_DAYS)
+    peak_day = f"pmod(atan2(b, a) / (2 * pi()) * {double(YEAR_DAYS)}, {double(YEAR_DAYS)})"
     return solved.select(
         *SERIES,
         "readings",
         *named(
             base_level="v - a * c - b * s",
             amplitude="hypot(a, b)",
-            peak_day=f"IF(hypot(a, b) < {double(_LEAST_AMPLITUDE)}, NULL, pmod(atan2(b, a) / (2 * pi()) * {year}, {year}))",
+            peak_day=f"IF(hypot(a, b) < {double(_LEAST_AMPLITUDE)}, NULL, {peak_day})",
             rmse="sqrt(greatest(vv - a * cv - b * sv, 0))",
         ),
     )
@@ -67,7 +67,10 @@ def forecast_inputs(readings: DataFrame, fields: DataFrame, weather: DataFrame)
     months = readings.groupBy(*SERIES, "month").agg(*named(level="avg(mean_ndvi)"))
     earlier = f"OVER (PARTITION BY {', '.join(SERIES)} ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     pasts = with_exprs(
-        months, past_mean=f"avg(level) {earlier}", past_peak=f"max(level) {earlier}", swing=f"coalesce(stddev_pop(level) {earlier}, 0)"
+        months,
+        past_mean=f"avg(level) {earlier}",
+        past_peak=f"max(level) {earlier}",
+        swing=f"coalesce(stddev_pop(level) {earlier}, 0)",
     )
     # Seasons are half a year apart in the two hemispheres.
     pasts = pasts.drop("level").join(fields.selectExpr("field_id", "IF(ring[0].lat < 0, -1, 1) AS north"), "field_id")
@@ -95,7 +98,9 @@ def with_forecast(inputs: DataFrame, model: LinearRegressionModel | None) -> Dat
     if model is None:
         return with_exprs(inputs, predicted="previous_mean")
     scored = model.transform(inputs.select("*", feature_vector(_FORECAST_FEATURES)))
-    return scored.select(*inputs.columns, *named(predicted="previous_mean + IF(abs(prediction) < double('inf'), prediction, 0)"))
+    return scored.select(
+        *inputs.columns, *named(predicted="previous_mean + IF(abs(prediction) < double('inf'), prediction, 0)")
+    )
 
 
 def _phase(instant: str) -> str:

@@ -23,7 +23,9 @@ def with_tile_statistics(tiles: DataFrame, band: str) -> DataFrame:
     """Add a band's count of ``cells``, its sum, its ``valid_mean``, and a ``tile_mean`` that any no-data voids."""
     total = f"{band}_sum"
     counted = with_once(tiles, cells=cells.count_data(band), **{total: cells.sum_data(band)})
-    return with_exprs(counted, valid_mean=f"{total} / cells", tile_mean=f"IF(cells = size({band}), {total} / cells, NULL)")
+    return with_exprs(
+        counted, valid_mean=f"{total} / cells", tile_mean=f"IF(cells = size({band}), {total} / cells, NULL)"
+    )
 
 
 def apply_formulas(tiles: TileSet, formulas: Mapping[str, str]) -> TileSet:

@@ -64,12 +64,18 @@ def balancing_gains(scenes: TileSet, bands: Sequence[str]) -> DataFrame:
     gains = measure(with_exprs(crowding.split(nodes, ["scene_id"]), log_gain="0D"))
     schema = schema_like(gains.frame, [*_GAIN_KEY, "lane"], "log_gain DOUBLE, moved DOUBLE")
     while True:
-        partners = gains.frame.selectExpr("layer", "band", "scene_id AS partner", "lane AS partner_lane", "log_gain AS partner_gain")
+        partners = gains.frame.selectExpr(
+            "layer", "band", "scene_id AS partner", "lane AS partner_lane", "log_gain AS partner_gain"
+        )
         terms = lookup_join(links, gains, _GAIN_KEY, ["partner"])
         terms = lookup_join(terms, partners, ["layer", "band", "partner"], ["scene_id"])
         # Partners in other groups count as fixed, and fold into one term per scene.
-        terms = terms.groupBy(*_GAIN_KEY, "lane", "log_gain", *named(partner="IF(lane = partner_lane, partner, scene_id)"))
-        terms = terms.agg(*named(plots="sum(plots)", pull="sum(plots * (shortfall + IF(lane = partner_lane, 0, partner_gain)))"))
+        terms = terms.groupBy(
+            *_GAIN_KEY, "lane", "log_gain", *named(partner="IF(lane = partner_lane, partner, scene_id)")
+        )
+        terms = terms.agg(
+            *named(plots="sum(plots)", pull="sum(plots * (shortfall + IF(lane = partner_lane, 0, partner_gain)))")
+        )
         gains = measure(terms.groupBy("layer", "band", "lane").applyInPandas(_solve_group, schema), moved="max(moved)")
         if not crowding or gains.facts["moved"] < _TOLERANCE:
             break
@@ -81,17 +87,20 @@ def balancing_gains(scenes: TileSet, bands: Sequence[str]) -> DataFrame:
 
 def blend(scenes: TileSet, bands: Sequence[str], gains: DataFrame) -> DataFrame:
     """Per world cell, the weighted mean of the balanced scenes, their number as ``sources``, and the ``main_scene``."""
-    by_scene = gains.groupBy("scene_id").agg(*named(**{f"{band}_gain": f"max(IF(band = '{band}', gain, NULL))" for band in bands}))
+    by_scene = gains.groupBy("scene_id").agg(
+        *named(**{f"{band}_gain": f"max(IF(band = '{band}', gain, NULL))" for band in bands})
+    )
     balanced = scenes.with_frame(lookup_join(scenes.frame, by_scene, ["scene_id"], ["x", "y"], "left"))
     means = {
-        band: f"sum(weight * {band} * coalesce({band}_gain, 1)) / sum(IF({band} IS NULL, NULL, weight))" for band in bands
+        band: f"sum(weight * {band} * coalesce({band}_gain, 1)) / sum(IF({band} IS NULL, NULL, weight))"
+        for band in bands
     }
     cells = balanced.world_cells().groupBy(*LEVEL, "gx", "gy")
     return cells.agg(*named(sources="int(count(*))", main_scene="max_by(scene_id, weight)", **means))
 
 
 def _brightness_links(scenes: TileSet, bands: Sequence[str]) -> DataFrame:
-    """For scenes that overlap: by how much, as a logarithm, one falls short of its ``partner``, over how many ``plots``.
+    """Per overlap: the logarithm of how far a scene falls short of its ``partner``, and on how many ``plots``.
 
     On each small plot of ground every scene is compared with just one of them, the first, which
     connects the same scenes as all pairs would. The median ignores plots under cloud.
@@ -100,12 +109,15 @@ def _brightness_links(scenes: TileSet, bands: Sequence[str]) -> DataFrame:
     plot = ["layer", "gx", "gy"]
     levels = cells.groupBy(*plot, "scene_id").agg(*named(**{band: f"ln(avg({band}))" for band in bands}))
     firsts = levels.groupBy(*plot).agg(
-        *named(seen="count(*)", first="min(scene_id)", **{f"first_{band}": f"min_by({band}, scene_id)" for band in bands})
+        *named(
+            seen="count(*)", first="min(scene_id)", **{f"first_{band}": f"min_by({band}, scene_id)" for band in bands}
+        )
     )
     compared = lookup_join(levels, firsts.where("seen > 1"), plot, ["scene_id"]).where("scene_id != first")
-    gaps = ", ".join(f"'{band}', first_{band} - {band}" for band in bands)
-    gaps = compared.selectExpr("layer", "scene_id", "first", f"stack({len(bands)}, {gaps}) AS (band, gap)").where("gap IS NOT NULL")
-    links = gaps.groupBy(*_GAIN_KEY, "first").agg(*named(gap="percentile_approx(gap, 0.5D, 1000)", plots="count(*)"))
+    by_band = ", ".join(f"'{band}', first_{band} - {band}" for band in bands)
+    gaps = compared.selectExpr("layer", "scene_id", "first", f"stack({len(bands)}, {by_band}) AS (band, gap)")
+    links = gaps.where("gap IS NOT NULL").groupBy(*_GAIN_KEY, "first")
+    links = links.agg(*named(gap="percentile_approx(gap, 0.5D, 1000)", plots="count(*)"))
     both_ways = "stack(2, scene_id, first, gap, first, scene_id, -gap) AS (scene_id, partner, shortfall)"
     return links.selectExpr("layer", "band", "plots", both_ways)
 

@@ -75,6 +75,8 @@ def median(tiles: TileSet, period: str) -> TileSet:
     medians = with_once(ordinary.frame.groupBy(*keys).agg(*stacks), **{band: middle(band) for band in bands})
     if crowding:
         cells = by_period(merge_tiles(tiles.with_frame(crowding.members(tiles.frame)))).cells()
-        cells = cells.groupBy(*keys, "pos").agg(*named(passes="count(*)", **{band: f"median({band})" for band in bands}))
+        cells = cells.groupBy(*keys, "pos").agg(
+            *named(passes="count(*)", **{band: f"median({band})" for band in bands})
+        )
         medians = medians.unionByName(gather_cells(cells, [*keys, "passes"], tiles.layout, bands).frame)
     return ordinary.with_frame(medians)

@@ -65,10 +65,8 @@ def split_outlines(outlines: DataFrame, side: int) -> DataFrame:
     """
     last = "size(xs) - 1"
     outlines = with_once(outlines, _step=f"IF(size(xs) > {LONG_OUTLINE}, int(sqrt(size(xs))), NULL)")
-    chords = {
-        f"_{name}": f"IF(_step IS NULL, {name}, transform(array_append(sequence(0, {last}, _step), {last}), i -> {name}[i]))"
-        for name in ("xs", "ys")
-    }
+    joints = f"array_append(sequence(0, {last}, _step), {last})"
+    chords = {f"_{name}": f"coalesce(transform({joints}, i -> {name}[i]), {name})" for name in ("xs", "ys")}
     starts = f"explode(array_append(coalesce(sequence(0, {last} - 1, _step), array()), NULL))"
     loops = with_exprs(
         with_exprs(with_once(outlines, **chords), _start=starts),

@@ -36,8 +36,11 @@ def monthly_working_set(requests: DataFrame) -> DataFrame:
     """Per UTC month: the exact ``requests``, and estimates of the different ``tiles`` then and so far."""
     # As JSON a missing time differs from every number, and a name can't run into the numbers.
     tile = f"xxhash64(to_json(struct({', '.join(POSITION)}, time_ms)))"
-    distinct = requests.select("request_id", *named(month_start=f"trunc({utc_day('received_at')}, 'month')", tile=tile)).distinct()
-    months = distinct.groupBy("month_start").agg(*named(requests="count(*)", sketch=f"hll_sketch_agg(tile, {_SKETCH_BITS})"))
+    month = f"trunc({utc_day('received_at')}, 'month')"
+    distinct = requests.select("request_id", *named(month_start=month, tile=tile)).distinct()
+    months = distinct.groupBy("month_start").agg(
+        *named(requests="count(*)", sketch=f"hll_sketch_agg(tile, {_SKETCH_BITS})")
+    )
     # The window runs over one small sketch per month.
     so_far = "hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY month_start))"
     return months.select("month_start", "requests", *named(tiles="hll_sketch_estimate(sketch)", tiles_so_far=so_far))

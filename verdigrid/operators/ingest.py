@@ -46,7 +46,9 @@ def ingest_scene_folders(
     folders = checkpoint(folders.drop("metadata", "quality"))
     scenes = with_georeference(folders.where("reason IS NULL"))
     suited = layout.zoom_for()
-    layers = scenes.groupBy("layer").agg(*named(zoom=f"min_by({suited}, scene)", zooms=f"sort_array(collect_set({suited}))"))
+    layers = scenes.groupBy("layer").agg(
+        *named(zoom=f"min_by({suited}, scene)", zooms=f"sort_array(collect_set({suited}))")
+    )
     layers = measure(layers, top="coalesce(max(zoom), 0)")
 
     shared, names = [*LEVEL, "instant"] if timed else LEVEL, band_names(bands)
@@ -55,7 +57,8 @@ def ingest_scene_folders(
     with catalog.commit(step) as draft:
         draft.overwrite(QUARANTINE, refusals(folders))
         draft.overwrite(MIXED_ZOOMS, layers.frame.where("size(zooms) > 1"))
-        return write_layers(draft, warp_and_merge(chunks, shared, ["scene"], names, layout, "bilinear"), layers.facts["top"])
+        base = warp_and_merge(chunks, shared, ["scene"], names, layout, "bilinear")
+        return write_layers(draft, base, layers.facts["top"])
 
 
 def ingest_rasters(
@@ -90,7 +93,9 @@ def ingest_rasters(
     contents = files.select("file_path", "content").join(wanted.for_join(), "file_path")
     chunks = spread_bands(decode_pieces(contents, CHUNK, BORDER, len(names)), names)
     with catalog.commit() as draft:
-        draft.overwrite(QUARANTINE, headers.where("reason IS NOT NULL").select("file_path", "layer", "reason", "problem"))
+        draft.overwrite(
+            QUARANTINE, headers.where("reason IS NOT NULL").select("file_path", "layer", "reason", "problem")
+        )
         base = warp_and_merge(chunks, shared, ["file_path"], names, layout, method)
         return write_layers(draft, base, layers.facts["top"] if pyramid else None)
 

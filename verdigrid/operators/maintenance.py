@@ -16,9 +16,9 @@ from verdigrid.tiles import TileSet
 
 def with_copies(tiles: TileSet) -> TileSet:
     """Unmerged tiles without repeated rows, each with the number of ``copies`` that share its key."""
-    identity = [*tiles.keys, tiles.precedence]
-    shared = tiles.frame.groupBy(*tiles.keys).agg(*named(copies=f"count(DISTINCT {tiles.precedence})")).where("copies > 1")
-    counted = lookup_join(tiles.frame.dropDuplicates(identity), shared, tiles.keys, [tiles.precedence], "left")
+    counts = tiles.frame.groupBy(*tiles.keys).agg(*named(copies=f"count(DISTINCT {tiles.precedence})"))
+    distinct = tiles.frame.dropDuplicates([*tiles.keys, tiles.precedence])
+    counted = lookup_join(distinct, counts.where("copies > 1"), tiles.keys, [tiles.precedence], "left")
     return tiles.with_frame(counted.fillna({"copies": 1}))
 
 
@@ -31,9 +31,13 @@ def apply_deliveries(catalog: Catalog, tiles: TileSet, period: str) -> None:
     """
     applied = catalog.properties().get("deliveries", {})
     mark = max((last for last, _ in applied.values()), default=-(2**63) + 1)
-    stamped = with_exprs(tiles.frame, name=f"string({utc_day(period_start(period, 'written_at'))})", at="unix_micros(written_at)")
+    stamped = with_exprs(
+        tiles.frame, name=f"string({utc_day(period_start(period, 'written_at'))})", at="unix_micros(written_at)"
+    )
     deliveries = stamped.select("name", "at", "tile_id").distinct().groupBy("name")
-    deliveries = deliveries.agg(*named(first="min(at)", last="max(at)", tiles="count(*)", behind=f"count_if(at <= {mark}L)"))
+    deliveries = deliveries.agg(
+        *named(first="min(at)", last="max(at)", tiles="count(*)", behind=f"count_if(at <= {mark}L)")
+    )
     deliveries = sorted(deliveries.collect())
     if late := [name for name, _, _, _, behind in deliveries if behind > applied.get(name, (0, 0))[1]]:
         raise ValueError(f"The deliveries from {late} have new tiles that are older than the catalog's newest")
@@ -88,14 +92,12 @@ def write_pyramid_in_steps(catalog: Catalog, tiles: TileSet, name: str) -> TileS
     The base and every tier of levels are commits of their own, so a run that is started again
     under the same ``name`` goes on after the last one finished.
     """
-    steps = catalog.steps()
-    begun = next((number for number in reversed(range(len(steps))) if not (steps[number] or "").startswith(name)), -1)
-    done, bases = steps[begun + 1 :], base_zooms(tiles)
+    done, bases = catalog.latest_run(name), base_zooms(tiles)
 
     def keep(tier: TileSet, zooms: range | None = None) -> TileSet:
         step = f"{name}: {f'zooms {zooms.start} to {zooms[-1]}' if zooms else 'base'}"
         if step in done:
-            parts = [part for part in catalog.parts(TILES) if part.commit == begun + 1 + done.index(step)]
+            parts = [part for part in catalog.parts(TILES) if part.commit == done[step]]
             return tier.with_frame(catalog.scan(parts).drop("commit"))
         with catalog.commit(step) as draft:
             return write_tiles(draft, tier, replaces=()) if zooms else write_tiles(draft, tier)

@@ -34,7 +34,9 @@ def sample_nearest_pass(points: DataFrame, tiles: TileSet, time: str) -> DataFra
     readings = with_exprs(_values(probes, tiles, index), ndvi=ndvi("red", "nir")).where("ndvi IS NOT NULL")
     around = as_of_join(probes.withColumnRenamed(time, "instant"), readings, ["layer", *_CELL], both_ways=True)
     later_is_closer = "unix_micros(after.instant) + unix_micros(before.instant) < 2 * unix_micros(instant)"
-    chosen = around.select("layer", *_CELL, *named(**{time: "instant"}, found=f"IF(before IS NULL OR {later_is_closer}, after, before)"))
+    chosen = around.select(
+        "layer", *_CELL, *named(**{time: "instant"}, found=f"IF(before IS NULL OR {later_is_closer}, after, before)")
+    )
     chosen = chosen.where("found IS NOT NULL").select("layer", *_CELL, time, "found.*")
     return lookup_join(located, chosen, [*_CELL, time], ["point_id"])
 

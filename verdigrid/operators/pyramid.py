@@ -100,7 +100,8 @@ def _halve_repeatedly(tiles: list[Record], bands: Sequence[str], side: int, coar
         for index in with_data:
             (x, across), (y, down) = divmod(tiles[index]["x"], 1 << up), divmod(tiles[index]["y"], 1 << up)
             window = (across * (side >> up) + col0, down * (side >> up) + row0, cells.shape[3], cells.shape[2])
-            yield {**tiles[index], "zoom": zoom - up, "x": x, "y": y} | dict(zip((*WINDOW, *bands), (*window, *cells[index])))
+            key = {**tiles[index], "zoom": zoom - up, "x": x, "y": y}
+            yield key | dict(zip(WINDOW, window)) | dict(zip(bands, cells[index]))
 
 
 def _halve(cells: np.ndarray, odd_col: int, odd_row: int) -> np.ndarray:

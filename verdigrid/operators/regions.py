@@ -97,7 +97,9 @@ class Regions:
         # By Green's theorem the east and west stretches, times their rows, add up to the area.
         area = f"sum(CASE heading WHEN 0 THEN length WHEN 2 THEN -length ELSE 0 END * (corner div {_ROW} - gy))"
         grouped = self._by_region(_SEGMENTS).groupBy(*LEVEL, "gx", "gy")
-        grouped = grouped.agg(*named(cells=area, shore="sum(length)", parts="collect_list(struct(corner, heading, length))"))
+        grouped = grouped.agg(
+            *named(cells=area, shore="sum(length)", parts="collect_list(struct(corner, heading, length))")
+        )
         labels = grouped.drop("parts").columns
         traced = map_records(
             grouped.select(*labels, "parts.corner", "parts.heading", "parts.length"),
@@ -184,7 +186,9 @@ def _shares(piece: np.ndarray, tile: np.ndarray, number: np.ndarray, values: np.
     }
 
 
-def _segments(member: np.ndarray, across: np.ndarray, down: np.ndarray, piece: np.ndarray, number: np.ndarray) -> np.ndarray:
+def _segments(
+    member: np.ndarray, across: np.ndarray, down: np.ndarray, piece: np.ndarray, number: np.ndarray
+) -> np.ndarray:
     """The straight stretches of the pieces' boundaries, each directed with its piece on the left."""
     inner = slice(_BORDER, -_BORDER)
     owner = np.where(member[inner, inner], piece, -1)

@@ -61,7 +61,8 @@ def collect_ramps(breaks: DataFrame) -> dict[str, ColorRamp]:
 def color_by_ramps(tiles: TileSet, ramps: Mapping[str, ColorRamp]) -> TileSet:
     """One row per single-band tile and ``ramp``, with the band ``rgba``."""
     colored = (
-        F.struct(F.lit(name).alias("ramp"), *named(rgba=combine(ramp.color_of, *tiles.bands))) for name, ramp in ramps.items()
+        F.struct(F.lit(name).alias("ramp"), *named(rgba=combine(ramp.color_of, *tiles.bands)))
+        for name, ramp in ramps.items()
     )
     variants = F.array(*colored).cast("ARRAY<STRUCT<ramp: STRING, rgba: ARRAY<BIGINT>>>")
     return tiles.with_frame(tiles.frame.select(*tiles.labels, F.inline(variants)), bands=("rgba",))
@@ -86,7 +87,9 @@ def legends(tiles: TileSet, ramps: Mapping[str, ColorRamp]) -> DataFrame:
             classes.append({"ramp": name, "upper_bound": bound, "rgba": color, "after": after, "last": last})
     kind = "ARRAY<STRUCT<ramp: STRING, upper_bound: DOUBLE, rgba: BIGINT, after: INT, last: INT>>"
     rows = counts.select("*", F.inline(F.from_json(F.lit(json.dumps(classes)), kind)))
-    rows = with_once(rows, cells="aggregate(steps, 0L, (sum, s) -> IF(s.step > after AND s.step <= last, sum + s.n, sum))")
+    rows = with_once(
+        rows, cells="aggregate(steps, 0L, (sum, s) -> IF(s.step > after AND s.step <= last, sum + s.n, sum))"
+    )
     return rows.selectExpr(*LEVEL, "ramp", "upper_bound", "rgba", "cells", "try_divide(cells, valid) AS share")
 
 

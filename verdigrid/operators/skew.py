@@ -82,7 +82,9 @@ def lookup_join(
 
 def with_row_number(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``row_number``, from 1 in ``order``, by a range-partitioned sort and not a single-task window."""
-    ordered = checkpoint(with_exprs(frame.orderBy(*order), _id="monotonically_increasing_id()", _part="spark_partition_id()"))
+    ordered = checkpoint(
+        with_exprs(frame.orderBy(*order), _id="monotonically_increasing_id()", _part="spark_partition_id()")
+    )
     # One row per partition is left for the window.
     parts = ordered.groupBy("_part").agg(*named(rows="count(*)", first="min(_id)"))
     shifts = parts.selectExpr("_part", "sum(rows) OVER (ORDER BY _part) - rows - first + 1 AS _shift")

@@ -40,7 +40,9 @@ def fill_ndvi_gaps(tiles: TileSet) -> TileSet:
     cells = tiles.tile_cells
     schema = schema_like(spans, POSITION, "at BIGINT, ndvi ARRAY<DOUBLE>, observed INT, filled INT")
     filled = map_records(spans, lambda span: _fill(span, cells), schema)
-    return readings.with_frame(filled.selectExpr(*POSITION, "timestamp_micros(at) AS instant", "ndvi", "observed", "filled"))
+    return readings.with_frame(
+        filled.selectExpr(*POSITION, "timestamp_micros(at) AS instant", "ndvi", "observed", "filled")
+    )
 
 
 def _stacks(passes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -58,10 +60,12 @@ def _anchored_spans(readings: TileSet, instants: DataFrame, long: Crowding) -> D
     passes = checkpoint(lookup_join(readings.frame, numbered, [*LEVEL, "at"], ["x", "y"]))
     spans = lookup_join(passes.select(*POSITION).distinct(), calendars, LEVEL, ["x", "y"])
 
-    cells = readings.with_frame(long.members(passes)).cells().where("ndvi IS NOT NULL").select(*_SPAN, "pos", "at", "ndvi")
+    cells = readings.with_frame(long.members(passes)).cells().where("ndvi IS NOT NULL")
     every = long.members(spans).selectExpr(*_SPAN, f"explode(sequence(0, {readings.tile_cells - 1})) AS pos")
     ends = cells.unionByName(every, allowMissingColumns=True).groupBy(*_SPAN, "pos")
-    ends = ends.agg(*named(before_at="max(at)", before_ndvi="max_by(ndvi, at)", after_at="min(at)", after_ndvi="min_by(ndvi, at)"))
+    ends = ends.agg(
+        *named(before_at="max(at)", before_ndvi="max_by(ndvi, at)", after_at="min(at)", after_ndvi="min_by(ndvi, at)")
+    )
     nearest = {
         name: f"""last({name}, true) OVER (
             PARTITION BY {", ".join(POSITION)}, pos ORDER BY span {"ASC" if name.startswith("before") else "DESC"}

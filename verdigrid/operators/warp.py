@@ -52,7 +52,7 @@ def resample(
 def warp_and_merge(
     chunks: DataFrame, shared: Sequence[str], order: Sequence[str], bands: Sequence[str], layout: Layout, method: str
 ) -> TileSet:
-    """Resample rasters into cropped tiles, merging those that agree on ``shared``; the first value by ``order`` wins."""
+    """Resample rasters and merge those that agree on ``shared``; the first value by ``order`` wins."""
     methods, side = [_METHODS[method]], layout.tile_size
 
     def task(canvases: Iterator[Canvas]) -> Iterator[Record]:
@@ -72,9 +72,9 @@ def reproject_nearest(tiles: TileSet, epsg: int) -> TileSet:
     first, last = (target.gy(source.lat(f"{edge} * {side}L")) for edge in ("y", "(y + 1)"))
     bounded = with_exprs(tiles.frame, first=f"greatest({first}, 0)", last=f"least({last}, {target.world_cells()} - 1)")
     rows = with_exprs(bounded.where("first <= last"), gy="explode(sequence(first, last))")
-    rows = with_exprs(rows, line=f"{source.gy(target.lat('gy + 0.5D'))} - y * {side}L").where(f"line BETWEEN 0 AND {side - 1}")
+    rows = with_exprs(rows, line=f"{source.gy(target.lat('gy + 0.5D'))} - y * {side}L")
     rows = with_exprs(
-        rows,
+        rows.where(f"line BETWEEN 0 AND {side - 1}"),
         y=target.tile_of("gy"),
         line=f"int(gy % {side})",
         **{band: f"slice({band}, int(line) * {side} + 1, {side})" for band in tiles.bands},

@@ -56,7 +56,8 @@ def grow(tiles: TileSet) -> TileSet:
     live, settled = measure(map_canvases(patches, keys, [band], start, schema), **earliest), []
     while live.facts["earliest"] is not None:
         news = live.frame.selectExpr(*LEVEL, f"explode(arrays_zip({', '.join(_NEWS)})) AS item")
-        inbox = with_exprs(news, block_x="item.to_x", block_y="item.to_y").groupBy(*keys).agg(*named(items="collect_list(item)"))
+        news = with_exprs(news, block_x="item.to_x", block_y="item.to_y")
+        inbox = news.groupBy(*keys).agg(*named(items="collect_list(item)"))
         inbox = measure(inbox.select(*keys, *(f"items.{name}" for name in _NEWS))).for_join()
         # No later news is earlier than the earliest now, so a rim reached by then can't change.
         final = f"rim_steps <= {live.facts['earliest']}"
@@ -67,7 +68,8 @@ def grow(tiles: TileSet) -> TileSet:
 
     blocks = union_all([*settled, live.frame]).drop(*_NEWS)
     tile_schema = schema_like(blocks, LEVEL, "x INT, y INT, steps ARRAY<INT>, value ARRAY<DOUBLE>")
-    return TileSet(map_records(blocks, lambda row: _stored_tiles(row, side, tile_size), tile_schema), tiles.layout, _STATE)
+    frame = map_records(blocks, lambda row: _stored_tiles(row, side, tile_size), tile_schema)
+    return TileSet(frame, tiles.layout, _STATE)
 
 
 def _canvas(row: Record) -> Canvas:
@@ -96,7 +98,9 @@ def _solve(block: Canvas, side: int) -> Record:
         useful = changed[rim] & (steps[beyond] > steps[rim])
         row, col = rows[rim][useful], cols[rim][useful]
         target = np.broadcast_arrays(block.header["block_x"] + dx, block.header["block_y"] + dy, col)[:2]
-        news.append([*target, col + block.col0 - dx * side, row + block.row0 - dy * side, steps[row, col], value[row, col]])
+        news.append(
+            [*target, col + block.col0 - dx * side, row + block.row0 - dy * side, steps[row, col], value[row, col]]
+        )
     return block.patch(_STATE) | {"rim_steps": rim_steps} | dict(zip(_NEWS, np.hstack(news)))
 
 

@@ -65,7 +65,7 @@ def vegetation_summary(
 
 
 def level_summaries(tiles: TileSet, edges: Sequence[float] = VEGETATION_EDGES) -> DataFrame:
-    """The figures of :func:`vegetation_summary` for every level of merged tiles, and for all in a row without a layer."""
+    """The figures of :func:`vegetation_summary` per level of merged tiles, and overall in a row without a layer."""
     per_tile, totals = _tile_totals(with_exprs(tiles.cells(), value=ndvi_percent("red", "nir")), LEVEL, edges)
     return per_tile.groupingSets([LEVEL, ()], *LEVEL).agg(*totals)
 

@@ -30,7 +30,9 @@ def audit_scene_folders(
 ) -> DataFrame:
     """Check every scene folder for one readable file per band, equal sizes and one metadata file."""
     folders = audit_folders(describe_files(read_files(spark, source, "scene_files"), bands), bands)
-    report = folders.select(*SCENE, "n_files", "missing", "ambiguous", "unreadable", "same_size", "bands_ok", "complete")
+    report = folders.select(
+        *SCENE, "n_files", "missing", "ambiguous", "unreadable", "same_size", "bands_ok", "complete"
+    )
     return write_table(report, f"{output_folder(spark, output)}/report")
 
 
@@ -49,7 +51,9 @@ def raster_inventory(
     Scene folders come from ``source``, and stand-alone files from ``rasters`` if they lie elsewhere.
     """
     places = {"scene_files": source, "raster_files": rasters or source}
-    files = union_all(read_files(spark, path, table).withColumn("origin", F.lit(table)) for table, path in places.items())
+    files = union_all(
+        read_files(spark, path, table).withColumn("origin", F.lit(table)) for table, path in places.items()
+    )
     images = files.where(r"file_path RLIKE r'(?i)\.tiff?\z'")
     return write_table(inventory(images, ["origin", "file_path"]), f"{output_folder(spark, output)}/inventory")
 
@@ -57,7 +61,9 @@ def raster_inventory(
 def scene_times(spark: SparkSession, source: str, key: str = DATE_KEY) -> DataFrame:
     """Read each scene's instant from the first line of its metadata file that sets ``key``."""
     folders = folder_times(read_files(spark, source, "scene_files"), key)
-    return folders.selectExpr(*SCENE, "time_status AS status", "instant", f"{flat_text('metadata.file.text')} AS flat_text")
+    return folders.selectExpr(
+        *SCENE, "time_status AS status", "instant", f"{flat_text('metadata.file.text')} AS flat_text"
+    )
 
 
 def scene_metadata_entries(spark: SparkSession, source: str) -> DataFrame:

@@ -89,7 +89,8 @@ def water_outlines(spark: SparkSession, source: str, output: str | None = None,
 
 def distance_to_water(spark: SparkSession, source: str, below: float = 0.0) -> DataFrame:
     """Map the fewest moves from each cell to one whose NDVI is ``below`` a bound, going around no-data."""
-    terrain = f"transform({combine(ndvi, 'red', 'nir')}, v -> CASE WHEN v < {double(below)} THEN 0 WHEN v IS NOT NULL THEN {OPEN} END)"
+    role = f"CASE WHEN v < {double(below)} THEN 0 WHEN v IS NOT NULL THEN {OPEN} END"
+    terrain = f"transform({combine(ndvi, 'red', 'nir')}, v -> {role})"
     reached = grow(_red_and_nir(spark, source).derive(terrain=terrain))
     return reached.frame.selectExpr(*POSITION, "steps AS distances", "array_max(steps) AS farthest")
 

@@ -7,23 +7,23 @@ from verdigrid.functions.cells import all_data
 from verdigrid.functions.dates import utc_timestamp
 from verdigrid.functions.sql import named, with_exprs
 from verdigrid.layout import FloatingLayout
+from verdigrid.models.clouds import cloud_masks, fit_clouds, mask_agreement, with_roles
 from verdigrid.models.clusters import spectral_classes
 from verdigrid.models.components import principal_axes, project
-from verdigrid.models.forest import SpectralForest
+from verdigrid.models.land_cover import accuracy, confusion_counts, cover_map, fit_land_cover
 from verdigrid.models.seasons import fit_forecast, fit_seasons, forecast_inputs, with_forecast
 from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.points import sample_cells
 from verdigrid.operators.scenes import stack_folders
-from verdigrid.operators.skew import with_row_number
 from verdigrid.operators.zonal import SERIES, field_readings
 from verdigrid.sources.polygons import read_fields
-from verdigrid.sources.scene_folders import CLOUD_FLAG, QUALITY_BAND, SCENE, SENSOR_BANDS, audit_folders, describe_files
+from verdigrid.sources.scene_folders import QUALITY_BAND, SCENE, SENSOR_BANDS, audit_folders, describe_files
 from verdigrid.sources.tables import read_files, read_table, read_tiles
 from verdigrid.sources.weather import parse_weather
 from verdigrid.storage.catalog import Catalog, write_tiles
 from verdigrid.storage.outputs import write_parquet, write_table
 from verdigrid.storage.scratch import checkpoint, output_folder
-from verdigrid.tiles import BANDS, LEVEL, POSITION, gather_cells
+from verdigrid.tiles import BANDS, LEVEL
 
 
 def cluster_cells(
@@ -51,19 +51,14 @@ def classify_land_cover(
     folder, tiles = output_folder(spark, output), merge_tiles(read_tiles(spark, catalog or source, *BANDS))
     samples = sample_cells(read_table(spark, source, "ground_points"), tiles).where(all_data(*BANDS))
     samples = checkpoint(with_exprs(samples, held_out=f"point_id % {int(hold_out)} = 0"))
-    # The forest draws its samples by row order, so a fixed order makes it depend on these rows alone.
-    training = samples.where("cover IS NOT NULL AND NOT held_out")
-    training = training.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "point_id")
-    model = SpectralForest.fit(checkpoint(training.sortWithinPartitions("point_id", *LEVEL)), "cover", trees=12, depth=7)
+    model = fit_land_cover(samples.where("cover IS NOT NULL AND NOT held_out"))
     model.save(spark, f"{folder}/model")
+    Catalog(spark, f"{folder}/cover").save(cover_map(tiles, model))
 
-    cover = gather_cells(model.predict(tiles.cells().where(all_data(*BANDS))), POSITION, tiles.layout, ["code"])
-    Catalog(spark, f"{folder}/cover").save(cover)
-    judged = model.predict(samples).select("point_id", *LEVEL, "cover", "held_out", model.label("STRING").alias("predicted"))
-    confusion = judged.where("held_out AND cover IS NOT NULL").groupBy("cover", "predicted").agg(*named(points="count(*)"))
-    accuracy = named(points="sum(points)", accuracy="sum(IF(cover = predicted, points, 0)) / sum(points)")
-    write_parquet(write_table(confusion, f"{folder}/confusion").agg(*accuracy), f"{folder}/accuracy")
-    return judged
+    judged = model.predict(samples).withColumn("predicted", model.label("STRING"))
+    confusion = write_table(confusion_counts(judged.where("held_out")), f"{folder}/confusion")
+    write_parquet(accuracy(confusion), f"{folder}/accuracy")
+    return judged.select("point_id", *LEVEL, "cover", "held_out", "predicted")
 
 
 def detect_clouds(spark: SparkSession, source: str, output: str | None = None, hold_out: int = 3) -> DataFrame:
@@ -74,27 +69,14 @@ def detect_clouds(spark: SparkSession, source: str, output: str | None = None, h
     """
     files, folder = read_files(spark, source, "scene_files"), output_folder(spark, output)
     scenes = audit_folders(describe_files(files, [*SENSOR_BANDS, QUALITY_BAND], verify=True)).where("bands_ok")
-    scenes = with_row_number(with_exprs(scenes.drop("metadata"), unlabelled="NOT has_quality"), ["unlabelled", *SCENE])
-    scenes = with_exprs(scenes, labelled="has_quality", held_out=f"has_quality AND row_number % {int(hold_out)} = 0")
+    scenes = with_roles(scenes.drop("metadata"), hold_out)
     tiles = stack_folders(files, scenes, SENSOR_BANDS, FloatingLayout(64), ["labelled", "held_out"])
     tiles = tiles.with_frame(checkpoint(tiles.frame))
-
-    flagged = f"int(qa) & {CLOUD_FLAG} != 0"
-    examples = tiles.where("labelled AND NOT held_out").cells().where(all_data(*BANDS))
-    model = SpectralForest.fit(examples, flagged, trees=1, depth=6)
+    model = fit_clouds(tiles.where("labelled AND NOT held_out"))
     model.save(spark, f"{folder}/model")
-
-    cells = model.predict(tiles.cells().where(all_data(*BANDS))).withColumn("cloud", model.label("BOOLEAN"))
-    labels = [name for name in tiles.labels if name in cells.columns]
-    masks = gather_cells(with_exprs(cells, flagged=flagged), labels, tiles.layout, ["cloud", "flagged"])
-    masks = masks.with_frame(write_table(masks.frame, f"{folder}/masks", row_cells=masks.tile_cells))
-    totals = masks.cells().groupBy(*SCENE).agg(
-        *named(cells="count(cloud)", flagged="count_if(flagged)", predicted="count_if(cloud)", hits="count_if(cloud AND flagged)")
-    )
-    totals = scenes.select(*SCENE, "labelled", "held_out").join(totals, list(SCENE), "left").fillna(0)
-    return totals.selectExpr(
-        *SCENE, "cells", "labelled", "held_out", "IF(labelled, flagged, NULL) AS flagged", "predicted", "IF(labelled, hits, NULL) AS hits"
-    )
+    masks = cloud_masks(tiles, model)
+    written = write_table(masks.frame, f"{folder}/masks", row_cells=masks.tile_cells)
+    return mask_agreement(scenes, masks.with_frame(written))
 
 
 def band_components(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -125,11 +107,12 @@ def forecast_field_ndvi(
     """
     folder, fields = output_folder(spark, output), read_fields(spark, source)
     readings = field_readings(fields, read_tiles(spark, catalog or source, timed=True))
-    inputs = checkpoint(forecast_inputs(readings, fields, parse_weather(read_table(spark, source, "weather_responses"))))
+    weather = parse_weather(read_table(spark, source, "weather_responses"))
+    inputs = checkpoint(forecast_inputs(readings, fields, weather))
     is_future = F.col("instant") >= utc_timestamp(since)
     if model := fit_forecast(inputs.where(~is_future)):
         model.save(f"{folder}/model")
-    forecasts = with_forecast(inputs.where(is_future), model).select(*SERIES, "instant", "mean_ndvi", "previous_mean", "predicted")
+    forecasts = with_forecast(inputs.where(is_future), model)
     errors = {f"{guess}_rmse": f"sqrt(avg(pow({guess} - mean_ndvi, 2)))" for guess in ("predicted", "previous_mean")}
     write_parquet(forecasts.agg(*named(forecasts="count(*)", **errors)), f"{folder}/errors")
-    return forecasts
+    return forecasts.select(*SERIES, "instant", "mean_ndvi", "previous_mean", "predicted")

@@ -81,7 +81,7 @@ def reproject_scenes(
 def approx_reproject(
     spark: SparkSession, source: str, bands: Sequence[str] = SENSOR_BANDS, zoom: int = 9, tolerance: float = 0.125
 ) -> DataFrame:
-    """Reproject scenes for quick looks: nearest cells, at positions within ``tolerance`` source cells of the true ones."""
+    """Reproject scenes for quick looks: nearest cells, at positions off by at most ``tolerance`` source cells."""
     names, positions = band_names(bands), ("source_col", "source_row")
     chunks = _chunks(spark, source, bands, str(int(zoom)))
     tiles = resample(chunks, ["scene_id"], names, WorldLayout(), {"position": positions, "nearest": names}, tolerance)
@@ -112,7 +112,9 @@ def seamless_mosaic(
     to each scene and band to ``gains``, and the image, one row per cell, to ``mosaic``.
     """
     layout, names, folder = WorldLayout(), band_names(bands), output_folder(spark, output)
-    scenes = with_exprs(read_table(spark, source, "scenes"), clearness=f"1 - {clamp('coalesce(cloud_cover, 50)', 0, 100)} / 200")
+    scenes = with_exprs(
+        read_table(spark, source, "scenes"), clearness=f"1 - {clamp('coalesce(cloud_cover, 50)', 0, 100)} / 200"
+    )
     zooms = scenes.groupBy("layer").agg(*named(zoom=f"min_by({layout.zoom_for()}, scene_id)"))
     scenes = lookup_join(scenes.select("scene_id", "layer", "clearness", *RASTER), zooms, ["layer"], ["scene_id"])
     chunks = band_patches(scenes, read_table(spark, source, "scan_lines"), bands, CHUNK, BORDER)

@@ -36,7 +36,9 @@ def serve_timed_tiles(
     return _serve(requests, read_tiles(spark, catalog or source, "red", "nir", timed=True), ramp, output)
 
 
-def export_png_tiles(spark: SparkSession, source: str, output: str | None = None, ramp: str = HIGH_CONTRAST) -> DataFrame:
+def export_png_tiles(
+    spark: SparkSession, source: str, output: str | None = None, ramp: str = HIGH_CONTRAST
+) -> DataFrame:
     """Render the NDVI of every tile ahead of time, as files ``layer/zoom/x/y.png``."""
     images = render_ndvi(merge_tiles(read_tiles(spark, source, "red", "nir")), ColorRamp.parse(ramp))
     images = checkpoint(images.select(*POSITION, "file_path", "rgba", "png"))
@@ -51,7 +53,9 @@ def classify_colors(
     ramps = collect_ramps(read_table(spark, source, "color_breaks"))
     tiles = ndvi_tiles(merge_tiles(read_tiles(spark, catalog or source, "red", "nir")))
     tiles = tiles.with_frame(checkpoint(tiles.frame))
-    write_parquet(color_by_ramps(tiles, ramps).frame, f"{output_folder(spark, output)}/colored", ["ramp"], tiles.tile_cells)
+    write_parquet(
+        color_by_ramps(tiles, ramps).frame, f"{output_folder(spark, output)}/colored", ["ramp"], tiles.tile_cells
+    )
     return legends(tiles, ramps)
 
 
@@ -78,7 +82,8 @@ def _serve(requests: DataFrame, tiles: TileSet, ramp: str, output: str | None) -
     images = measure(images.select(*keys, "file_path", "rgba", "tile_mean", "png"))
     write_images(images.frame, f"{folder}/images")
 
-    answers = lookup_join(checkpoint(requests.select("request_id", *keys).distinct()), images, keys, ["request_id"], "left")
+    asked = checkpoint(requests.select("request_id", *keys).distinct())
+    answers = lookup_join(asked, images, keys, ["request_id"], "left")
     write_parquet(answers.where("png IS NOT NULL").select("request_id", "file_path", "png"), f"{folder}/responses")
     write_parquet(answers.where("file_path IS NULL").select("request_id", *keys), f"{folder}/missing")
     return answers.selectExpr("request_id", "file_path IS NOT NULL AS found", "rgba", "tile_mean", "png")

@@ -75,5 +75,6 @@ def segment_parcels(spark: SparkSession, source: str, output: str | None = None,
     """
     regions = find_regions(seasonal_peaks(read_tiles(spark, source, timed=True)), similar(threshold), outlined=True)
     outlines = regions.outlines().selectExpr(*LEVEL, "gx", "gy", "shore AS perimeter", "outline")
-    parcels = regions.measures().withColumnRenamed("mean", "mean_peak_ndvi").join(outlines.hint("merge"), [*LEVEL, "gx", "gy"])
+    measures = regions.measures().withColumnRenamed("mean", "mean_peak_ndvi")
+    parcels = measures.join(outlines.hint("merge"), [*LEVEL, "gx", "gy"])
     return write_table(parcels, f"{output_folder(spark, output)}/parcels")

@@ -92,7 +92,9 @@ def with_features(polygons: DataFrame) -> DataFrame:
 def as_features(rows: DataFrame, geometry: str) -> DataFrame:
     """Each row as the text of a GeoJSON Feature, whose properties are the columns besides the ``geometry`` text."""
     properties = f"to_json(struct({', '.join(rows.drop(geometry).columns)}))"
-    return rows.selectExpr(f"""concat('{{"type":"Feature","properties":', {properties}, ',"geometry":', {geometry}, '}}')""")
+    return rows.selectExpr(
+        f"""concat('{{"type":"Feature","properties":', {properties}, ',"geometry":', {geometry}, '}}')"""
+    )
 
 
 def with_mercator_outline(polygons: DataFrame) -> DataFrame:
@@ -106,7 +108,8 @@ def with_mercator_outline(polygons: DataFrame) -> DataFrame:
         ymin="array_min(ys)",
         xmax="array_max(xs)",
         ymax="array_max(ys)",
-        perimeter="aggregate(sequence(1, size(xs) - 1), 0D, (sum, i) -> sum + hypot(xs[i] - xs[i - 1], ys[i] - ys[i - 1]))",
+        perimeter="""aggregate(
+            sequence(1, size(xs) - 1), 0D, (sum, i) -> sum + hypot(xs[i] - xs[i - 1], ys[i] - ys[i - 1]))""",
     )
 
 

@@ -95,7 +95,9 @@ def inventory(files: DataFrame, keys: Sequence[str]) -> DataFrame:
                     values = image.values(stripe[..., band])
                     values = values[~np.isnan(values)].astype(float)
                     low, high = (values.min(), values.max()) if values.size else (None, None)
-                    rows.append(header | {"band": band, "n": values.size, "low": low, "high": high, "sum": values.sum()})
+                    rows.append(
+                        header | {"band": band, "n": values.size, "low": low, "high": high, "sum": values.sum()}
+                    )
         except Unreadable:
             rows = [dict.fromkeys([*_HEADER, "n", "low", "high", "sum"]) | {"band": -1}]
         return (file | row for row in rows)

@@ -22,7 +22,9 @@ def line_patches(scenes: DataFrame, lines: DataFrame, side: int, border: int = 0
     pieces = with_exprs(pieces, block_y=blocks_reached("line_no", "1", side, border))
     pieces = pieces.where(f"block_y BETWEEN 0 AND (n_rows - 1) div {side}")
     pieces = with_exprs(pieces, block_x=_all_blocks("n_cols", side))
-    pieces = with_exprs(pieces, col0=f"greatest({-border}, -block_x * {side})", row0=f"line_no - block_y * {side}", rows="1")
+    pieces = with_exprs(
+        pieces, col0=f"greatest({-border}, -block_x * {side})", row0=f"line_no - block_y * {side}", rows="1"
+    )
     pieces = with_exprs(pieces, cols=f"least({side + border}, n_cols - block_x * {side}) - col0")
     cells = named(cells=f"slice(cells, block_x * {side} + col0 + 1, cols)")
     return pieces.select(*scenes.columns, *BLOCK, *WINDOW, "band", *cells)

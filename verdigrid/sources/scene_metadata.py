@@ -63,7 +63,11 @@ def metadata_entries(files: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         "group_path",
-        *named(entry_key="key", entry_value="""regexp_replace(value, '(?s)^"(.*)"$', '$1')""", entry_number=_number("value")),
+        *named(
+            entry_key="key",
+            entry_value="""regexp_replace(value, '(?s)^"(.*)"$', '$1')""",
+            entry_number=_number("value"),
+        ),
     )
 
 
@@ -73,7 +77,8 @@ def flat_text(text: str) -> str:
 
 
 def _finish_section(stop: str) -> str:
-    return f"concat(walk.done, array(struct(walk.start AS start, {stop} AS stop, array_join(walk.open, '/') AS group_path)))"
+    section = f"struct(walk.start AS start, {stop} AS stop, array_join(walk.open, '/') AS group_path)"
+    return f"concat(walk.done, array({section}))"
 
 
 def _lines(text: str) -> str:

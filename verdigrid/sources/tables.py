@@ -104,5 +104,7 @@ def _is_folder_tree(spark: SparkSession, source: str, table: str) -> bool:
 def _relative_files(spark: SparkSession, found: DataFrame, root: str) -> DataFrame:
     prefix = Location(spark, root).qualified().rstrip("/") + "/"
     return found.select(
-        F.expr(f"substr(path, {len(prefix) + 1}) AS file_path"), F.col("modificationTime").alias("modified_at"), "content"
+        F.expr(f"substr(path, {len(prefix) + 1}) AS file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
     )

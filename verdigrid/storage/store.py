@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from itertools import groupby
+from itertools import groupby, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +54,12 @@ class Store:
         self._catch_up()
         return list(self._steps)
 
+    def latest_run(self, prefix: str) -> dict[str, int]:
+        """Name and number of the newest commits, back to the first whose name doesn't start with ``prefix``."""
+        newest_first = reversed(list(enumerate(self.steps())))
+        run = takewhile(lambda commit: (commit[1] or "").startswith(prefix), newest_first)
+        return {step: number for number, step in run}
+
     def properties(self) -> dict:
         """The latest value of everything that commits noted in :attr:`Draft.properties`."""
         self._catch_up()

@@ -64,7 +64,9 @@ def stream_scene_ingest(
 
         contents = with_folder(files).select(*SCENE, "file_path", "content")
         available = contents.unionByName(draft.read("held")) if draft.store.parts("held") else contents
-        ready = with_georeference(with_exprs(folders.where("status = 'ingested' AND NOT was_ingested"), zoom=str(int(zoom))))
+        ready = with_georeference(
+            with_exprs(folders.where("status = 'ingested' AND NOT was_ingested"), zoom=str(int(zoom)))
+        )
         chunks = scene_patches(available, ready, [*labels, *RASTER], names, CHUNK, BORDER)
         tiles = warp_and_merge(chunks, labels, (), names, layout, "bilinear")
         write_tiles(draft, tiles.with_frame(tiles.frame, precedence="scene"), replaces=())
@@ -145,7 +147,9 @@ def _touched_folders(files: DataFrame, draft: Draft, bands: Sequence[str]) -> Da
     """Note the headers of arrived files, and audit their folders with everything that came before."""
     described = draft.write("files", describe_files(files, bands, verify=True))
     is_first = not draft.store.parts("scenes")
-    folders = audit_folders(described if is_first else matching(draft.read("files"), described, SCENE, ["file_path"]), bands)
+    folders = audit_folders(
+        described if is_first else matching(draft.read("files"), described, SCENE, ["file_path"]), bands
+    )
     folders = with_exprs(
         folders,
         reason="coalesce(band_fault, time_fault)",

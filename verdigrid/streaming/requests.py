@@ -29,7 +29,7 @@ def stream_zonal_summary(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Answer polygon requests as they come, dated or not, once each: in ``responses``, and in ``quarantine`` if refused."""
+    """Answer arriving polygon requests, dated or not, in ``responses``; refused ones go to ``quarantine`` too."""
     catalogs = read_tiles(spark, catalog or source), read_tiles(spark, timed_catalog or source, timed=True)
 
     def apply(requests: DataFrame, draft: Draft) -> None:
@@ -77,7 +77,9 @@ def stream_weather_daily(
         parsed = with_exprs(parse_weather(responses), weather_day=utc_day("fetched_at"), body="IF(ok, NULL, body)")
         parsed = checkpoint(parsed)
         days = parsed.where("field_id IS NOT NULL").groupBy(*keys).agg(
-            *named(good="count_if(ok)", bad="count_if(NOT ok)", min_temp="min(temperature)", max_temp="max(temperature)"),
+            *named(
+                good="count_if(ok)", bad="count_if(NOT ok)", min_temp="min(temperature)", max_temp="max(temperature)"
+            ),
             *named(**{f"{name}_sum": f"sum({name})" for name in READINGS}),
         )
         _accumulate(draft, "days", days, keys, {"min_temp": "min", "max_temp": "max"})
@@ -95,7 +97,9 @@ def _accumulate(
     """Upsert a batch's totals combined with the stored ones; columns add up unless ``combiners`` says otherwise."""
     if draft.store.parts(table):
         totals = checkpoint(totals)
-        combined = {name: f"{(combiners or {}).get(name, 'sum')}({name})" for name in totals.columns if name not in keys}
+        combined = {
+            name: f"{(combiners or {}).get(name, 'sum')}({name})" for name in totals.columns if name not in keys
+        }
         stored = matching(draft.read(table), totals, keys, keys)
         totals = totals.unionByName(stored).groupBy(*keys).agg(*named(**combined))
     draft.write(table, totals, replaces=keys)

@@ -91,8 +91,10 @@ class TileSet:
 
     def windowed(self) -> Self:
         """The same tiles in cropped form; the window of a full tile is the whole tile."""
+        if self.cropped:
+            return self
         side = str(self.layout.tile_size)
-        return self if self.cropped else self.with_frame(with_exprs(self.frame, col0="0", row0="0", cols=side, rows=side))
+        return self.with_frame(with_exprs(self.frame, col0="0", row0="0", cols=side, rows=side))
 
     def padded(self) -> Self:
         """The same tiles with every band listing all cells of the tile."""
@@ -143,6 +145,7 @@ def gather_cells(cells: DataFrame, keys: Sequence[str], layout: Layout, bands: S
     blank = ", ".join(f"cast(NULL AS {cells.schema[band].dataType.simpleString()}) AS {band}" for band in bands)
     found = cells.groupBy(*keys).agg(*named(found=f"collect_list(struct(pos, {', '.join(bands)}))"))
     ordered = with_once(
-        found, found=f"sort_array(concat(found, transform(array_except({every}, found.pos), pos -> struct(pos, {blank}))))"
+        found,
+        found=f"sort_array(concat(found, transform(array_except({every}, found.pos), pos -> struct(pos, {blank}))))",
     )
     return TileSet(ordered.selectExpr(*keys, *(f"found.{band} AS {band}" for band in bands)), layout, tuple(bands))
