@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
-from tests.support import Tables
+from tests.support import Tables, thorough
 from verdigrid.session import build_session
 
 # Limits so low that a few rows take the paths meant for crowded keys and for data too large to broadcast.
@@ -25,6 +25,13 @@ CRAMPED_LIMITS = {
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder of sample tables under TEST_DATA_DIR")
+    parser.addoption("--thorough", action="store_true", help="run every job on every kind of input")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough", False):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
 
 
 @pytest.fixture(scope="session")
@@ -65,13 +72,13 @@ def cramped(odd, monkeypatch) -> Tables:
     return odd
 
 
-@pytest.fixture(params=["sample", "odd", "cramped"])
+@pytest.fixture(params=["odd", thorough("sample"), thorough("cramped")])
 def tables(request) -> Tables:
     """The sample tables, small tables of odd rows, and those again under cramped limits."""
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(params=["odd", thorough("sample")])
 def plain_tables(request) -> Tables:
     """Like ``tables``, for jobs that the limits don't affect."""
     return request.getfixturevalue(request.param)

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from verdigrid.definitions import definition, with_shared_relations
@@ -28,6 +29,11 @@ _ARROW_TYPES = {
 }
 
 
+def thorough(*values):
+    """A test case that runs only with ``--thorough``."""
+    return pytest.param(*values, marks=pytest.mark.thorough)
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 

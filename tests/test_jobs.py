@@ -11,6 +11,7 @@ def empty(tmp_path_factory) -> Tables:
     return Tables.write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_empty_tables_give_no_rows(spark, empty, job):
     assert cli.JOBS[job](spark, empty.path).collect() == []

@@ -17,7 +17,7 @@ from verdigrid.operators.points import sample_cells
 from verdigrid.operators.scenes import stack_folders
 from verdigrid.operators.zonal import SERIES, field_readings
 from verdigrid.sources.polygons import read_fields
-from verdigrid.sources.scene_folders import QUALITY_BAND, SCENE, SENSOR_BANDS, audit_folders, describe_files
+from verdigrid.sources.scene_folders import QUALITY_BAND, SENSOR_BANDS, audit_folders, describe_files
 from verdigrid.sources.tables import read_files, read_table, read_tiles
 from verdigrid.sources.weather import parse_weather
 from verdigrid.storage.catalog import Catalog, write_tiles
