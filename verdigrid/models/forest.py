@@ -46,7 +46,7 @@ class SpectralForest:
         # A two-class model carries a summary that Spark can't ship to tasks once a session has observed metrics.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 3)}}
         number = (F.array_position(F.lit(labels), F.col("label")) - 1).alias("label", metadata=classes)
-        trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=1)
+        trainer = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, minInstancesPerNode=3, seed=1)
         forest = trainer.fit(examples.select(feature_vector(SPECTRAL_FEATURES), number))
         return cls(labels, forest.setRawPredictionCol("").setProbabilityCol(""))
 

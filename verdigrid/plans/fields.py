@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdigrid.functions.sql import named
+from verdigrid.functions.sql import named, with_exprs
 from verdigrid.layout import WorldLayout
 from verdigrid.operators.cover import KeyIndex, mask_tiles, tile_cover
 from verdigrid.operators.fields import overlaps, with_previous_reading, with_weather
@@ -10,7 +10,7 @@ from verdigrid.operators.scenes import best_scenes
 from verdigrid.operators.zonal import SERIES, field_readings, summaries_with_overall, weakest, yearly_percentiles
 from verdigrid.sources.polygons import read_fields, with_features
 from verdigrid.sources.tables import TABLE_LAYOUT, read_table, read_tiles
-from verdigrid.sources.weather import COMPACT_JSON, READINGS, parse_weather
+from verdigrid.sources.weather import COMPACT_FORM, READINGS, parse_weather
 from verdigrid.storage.outputs import write_parquet, write_table
 from verdigrid.storage.scratch import checkpoint, output_folder
 from verdigrid.tiles import POSITION
@@ -20,9 +20,8 @@ def polygons_to_geojson(spark: SparkSession, source: str, output: str | None = N
     """Assemble drawn vertices into the Feature JSON that summary requests take, one line each in ``features``."""
     features = with_features(read_fields(spark, source))
     features = checkpoint(features.selectExpr("field_id", "size(coordinates) AS vertices", "coordinates", "feature"))
-    lines = features.selectExpr("""concat('{"id":', field_id, ',', substr(feature, 2))""")
-    lines.write.text(f"{output_folder(spark, output)}/features")
-    return features
+    features.selectExpr("field_id AS id", "feature.*").write.json(f"{output_folder(spark, output)}/features")
+    return with_exprs(features, feature="to_json(feature)")
 
 
 def field_tile_cover(spark: SparkSession, source: str, catalog: str | None = None) -> DataFrame:
@@ -94,9 +93,8 @@ def weather_extract(spark: SparkSession, source: str, output: str | None = None)
     """
     folder = output_folder(spark, output)
     parsed = parse_weather(read_table(spark, source, "weather_responses").select("response_id", "body").distinct())
-    texts = named(weather_json=f"IF(ok, {COMPACT_JSON}, NULL)", body="IF(ok, NULL, body)")
-    parsed = checkpoint(parsed.select("response_id", "ok", *READINGS, "reason", *texts))
-    lines = parsed.where("ok").selectExpr("""concat('{"response_id":', response_id, ',', substr(weather_json, 2))""")
-    lines.write.text(f"{folder}/weather")
+    parsed = checkpoint(with_exprs(parsed, body="IF(ok, NULL, body)"))
+    compact = with_exprs(parsed, compact=f"IF(ok, {COMPACT_FORM}, NULL)")
+    compact.where("ok").select("response_id", "compact.*").write.json(f"{folder}/weather")
     write_parquet(parsed.where("NOT ok").select("response_id", "reason", "body"), f"{folder}/quarantine")
-    return parsed.drop("reason", "body")
+    return compact.selectExpr("response_id", "ok", *READINGS, "to_json(compact) AS weather_json")

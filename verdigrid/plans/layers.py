@@ -83,7 +83,7 @@ def water_outlines(spark: SparkSession, source: str, output: str | None = None,
     """Turn bodies of water, whose NDVI is ``below`` a bound, into polygons with holes, written to ``outlines``."""
     water = combine(lambda red, nir: f"IF({ndvi(red, nir)} < {double(below)}, 1Y, NULL)", "red", "nir")
     outlines = checkpoint(find_regions(_red_and_nir(spark, source).derive(water=water), outlined=True).outlines())
-    as_features(outlines, "outline").write.text(f"{output_folder(spark, output)}/outlines")
+    as_features(outlines, "outline").write.json(f"{output_folder(spark, output)}/outlines")
     return outlines
 
 

@@ -67,7 +67,7 @@ def fill_time_gaps(spark: SparkSession, source: str, output: str | None = None)
     return written.frame.drop("z_index")
 
 
-def segment_parcels(spark: SparkSession, source: str, output: str | None = None, threshold: float = 0.05) -> DataFrame:
+def segment_parcels(spark: SparkSession, source: str, output: str | None = None, threshold: float = 0.08) -> DataFrame:
     """Propose field outlines by joining neighbouring cells whose vegetation follows the same yearly course.
 
     Neighbours join if their seasonal NDVI peaks differ by at most ``threshold``, as a root mean

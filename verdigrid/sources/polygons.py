@@ -78,22 +78,25 @@ def read_fields(spark: SparkSession, source: str) -> DataFrame:
 
 
 def with_features(polygons: DataFrame) -> DataFrame:
-    """Add the ring as it was drawn, as [lat, lng] ``coordinates`` and as the text of a ``feature``."""
+    """Add the ring as it was drawn, as [lat, lng] ``coordinates`` and as the struct of a GeoJSON ``feature``."""
     drawn = with_exprs(polygons, coordinates="transform(slice(ring, 1, size(ring) - 1), p -> array(p.lat, p.lng))")
     return with_exprs(
         drawn,
-        feature="""to_json(struct(
+        feature="""struct(
             'Feature' AS type,
             cast(map() AS MAP<STRING, STRING>) AS properties,
-            struct('Polygon' AS type, array(coordinates) AS coordinates) AS geometry))""",
+            struct('Polygon' AS type, array(coordinates) AS coordinates) AS geometry)""",
     )
 
 
 def as_features(rows: DataFrame, geometry: str) -> DataFrame:
-    """Each row as the text of a GeoJSON Feature, whose properties are the columns besides the ``geometry`` text."""
-    properties = f"to_json(struct({', '.join(rows.drop(geometry).columns)}))"
-    return rows.selectExpr(
-        f"""concat('{{"type":"Feature","properties":', {properties}, ',"geometry":', {geometry}, '}}')"""
+    """Rows with the text of a Polygon in ``geometry`` as GeoJSON Features, with their other columns as properties."""
+    return rows.select(
+        *named(
+            type="'Feature'",
+            properties=f"struct({', '.join(rows.drop(geometry).columns)})",
+            geometry=f"from_json({geometry}, 'type STRING, coordinates ARRAY<ARRAY<ARRAY<DOUBLE>>>')",
+        )
     )
 
 

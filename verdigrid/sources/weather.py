@@ -13,9 +13,8 @@ READINGS = {
     "clouds": ("clouds", "all"),
 }
 
-COMPACT_JSON = """to_json(struct(
-    struct(temperature AS temp, humidity, pressure) AS weather,
-    struct(clouds AS `all`) AS clouds))"""
+# The readings as they are passed on.
+COMPACT_FORM = "struct(struct(temperature AS temp, humidity, pressure) AS weather, struct(clouds AS `all`) AS clouds)"
 
 
 def parse_weather(responses: DataFrame, column: str = "body") -> DataFrame:

@@ -5,6 +5,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def lean_local_files(spark: SparkSession) -> dict[str, str]:
+    """Write options that spare local and mounted disks the checksum file beside every Parquet file.
+
+    Parquet pages carry checksums of their own. A session that names its own local file system keeps it.
+    """
+    if spark._jsc.hadoopConfiguration().get("fs.file.impl"):
+        return {}
+    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 class Location:
     """A path on one of the session's Hadoop file systems."""
 

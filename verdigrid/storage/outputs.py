@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from verdigrid.functions.sql import with_exprs
 from verdigrid.session import ACTION_SETTINGS, MIN_PARTITION_SIZE, defaults
+from verdigrid.storage.files import lean_local_files
 
 # Row groups of this many cells bound a reader's memory and let key filters skip most of a file.
 _ROW_GROUP_CELLS = 1 << 20
@@ -13,7 +14,7 @@ _ROW_GROUP_CELLS = 1 << 20
 
 def write_parquet(rows: DataFrame, path: str, partitions: Sequence[str] = (), row_cells: int | None = None) -> None:
     """Write a new folder of Parquet files. For rows that are tiles, ``row_cells`` is their number of cells."""
-    writer = rows.write
+    writer = rows.write.options(**lean_local_files(rows.sparkSession))
     if row_cells:
         writer = writer.option("parquet.block.row.count.limit", max(_ROW_GROUP_CELLS // row_cells, 1))
         writer = writer.option("parquet.enable.dictionary", False)
