@@ -248,3 +248,14 @@ def test_a_floating_layout_keeps_the_cells_of_the_source(spark, tmp_path):
     assert sorted(row["reason"] for row in rows_of(catalog.read("quarantine"))) == ["other_crs", "unreadable"]
     metadata = json.loads(catalog.attributes().first().value)
     assert (metadata["crs"], metadata["extent"]["xmin"], metadata["extent"]["xmax"]) == ("EPSG:32633", 500_000, 500_960)
+
+
+def test_rasters_may_reach_the_poles_and_cross_the_180th_meridian(spark, tmp_path):
+    files = {
+        "single/globe.tif": made_up.geotiff(np.full((90, 180), 3, "u1"), 4326, -180.0, 90.0, 2.0),
+        "single/straddling.tif": made_up.geotiff(np.full((20, 40), 3, "u1"), 32660, 829_000.0, 30_000.0, 240.0),
+    }
+    source = Tables.write(tmp_path, raster_files=made_up.file_rows(files))
+    globe, *straddling = sorted(ingest.ingest_layer_folder(spark, source.path, pyramid=False).collect())
+    assert (globe.zoom, globe.cells) == (0, 256 * 256)
+    assert [(tile.zoom, tile.x, tile.y) for tile in straddling] == [(9, 0, 255), (9, 511, 255)]

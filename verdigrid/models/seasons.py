@@ -61,7 +61,7 @@ def fit_seasons(readings: DataFrame, min_days: int) -> DataFrame:
 
 
 def forecast_inputs(readings: DataFrame, fields: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each reading that has one before it, with what was known until its instant."""
+    """Each reading that has one before it, with what was known until its instant; ``fields`` has one ring each."""
     readings = checkpoint(readings.select(*SERIES, "instant", "mean_ndvi", *named(month=period_start("month"))))
     # The past is summed up by whole months, which keeps the window to twelve rows a year.
     months = readings.groupBy(*SERIES, "month").agg(*named(level="avg(mean_ndvi)"))

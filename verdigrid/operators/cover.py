@@ -1,6 +1,8 @@
 """Which cells of which stored tiles lie inside which polygons.
 
 A cell is inside if its centre is, by the even-odd rule, with edges straight in the layer's CRS.
+Rows that agree in all columns but ``ring`` are rings of one polygon.
+
 The geometry is worked out on tile keys alone. Its result for a polygon and a tile is ``cuts``:
 rising places in the tile's arrays, where inside cells run from the first up to the second, from
 the third up to the fourth, and so on. Only then are bands read, and only for the tiles in use.
@@ -18,7 +20,7 @@ from verdigrid.layout import WorldLayout
 from verdigrid.operators.boxes import join_boxes
 from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.skew import Crowding
-from verdigrid.storage.scratch import measure, ranges
+from verdigrid.storage.scratch import measure
 from verdigrid.tiles import POSITION, TileSet
 
 LONG_OUTLINE = 64
@@ -136,8 +138,8 @@ def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str], dept
     """
     dated = "time_ms" in wanted.columns
     keys = _match_keys(dated)
-    measured = measure(wanted, **ranges(POSITION))
-    tiles = tiles.where(measured.in_ranges(POSITION))
+    measured = measure(wanted, ranged=POSITION)
+    tiles = tiles.where(measured.in_range)
     if measured.small:
         needed = _with_time_ms(tiles.frame, dated).join(measured.for_join().select(*keys), keys, "left_semi")
         merged = _merged(tiles.with_frame(needed), depth)

@@ -92,5 +92,6 @@ def with_row_number(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``keys`` occur in ``wanted``; a semi-join by way of :func:`lookup_join`."""
-    return lookup_join(rows, wanted.select(*keys).distinct(), keys, spread_by, "left_semi")
+    """The ``rows`` whose ``keys`` occur in ``wanted``; files outside the range of those keys aren't read."""
+    measured = measure(wanted.select(*keys).distinct(), ranged=keys)
+    return lookup_join(rows.where(measured.in_range), measured, keys, spread_by, "left_semi")

@@ -97,7 +97,8 @@ def _map_chunks(
     chunks: DataFrame, source: Sequence[str], bands: Sequence[str], layout: Layout, task: Callable, columns: str
 ) -> DataFrame:
     schema = schema_like(chunks, source, f"x INT, y INT, {columns}")
-    return map_canvases(with_exprs(chunks, **layout.grid()), [*source, *BLOCK], bands, task, schema)
+    world = layout.world_cells() if isinstance(layout, WorldLayout) else "bigint(NULL)"
+    return map_canvases(with_exprs(chunks, world=world, **layout.grid()), [*source, *BLOCK], bands, task, schema)
 
 
 def _resample_chunk(chunk: Canvas, side: int, methods: list, tolerance: float) -> Iterator[Canvas]:
@@ -107,7 +108,9 @@ def _resample_chunk(chunk: Canvas, side: int, methods: list, tolerance: float) -
     chunk = Canvas(header, left + chunk.col0, top + chunk.row0, chunk.cells)
     chunk = chunk.reframed(left - BORDER, top - BORDER, right + BORDER, bottom + BORDER)
     across, down = _target_cells(header, np.linspace(left, right, 17), np.linspace(top, bottom, 17)[:, None])
-    for gy, gx in product(_by_tile(down, side), _by_tile(across, side)):
+    # A world grid ends at its top and bottom rows, and goes on across the 180th meridian.
+    world = header["world"]
+    for gy, gx in product(_by_tile(down, side, world), _by_tile(across, side)):
         u, v = _interpolated_positions(header, gx, gy, tolerance) if tolerance else _source_positions(header, gx, gy)
         owned = (u >= left) & (u < right) & (v >= top) & (v < bottom)
         rows, cols = np.flatnonzero(owned.any(axis=1)), np.flatnonzero(owned.any(axis=0))
@@ -121,13 +124,15 @@ def _resample_chunk(chunk: Canvas, side: int, methods: list, tolerance: float) -
         for band, band_values in zip(cells, values):
             band[owned] = band_values
         (x, col0), (y, row0) = divmod(int(gx[cols[0]]), side), divmod(int(gy[rows[0]]), side)
-        yield Canvas({**header, "x": x, "y": y}, col0, row0, cells)
+        yield Canvas({**header, "x": x % (world // side) if world else x, "y": y}, col0, row0, cells)
 
 
-def _by_tile(positions: np.ndarray, side: int) -> list[np.ndarray]:
-    """The cells that the sampled positions span, with a margin for curvature, split at tile borders."""
+def _by_tile(positions: np.ndarray, side: int, count: int | None = None) -> list[np.ndarray]:
+    """The cells, of ``count`` if given, that positions span with a margin for curvature, split at tile borders."""
+    positions = positions.clip(0, count) if count else positions
     margin = 1 + np.ptp(positions) / 256
     cells = np.arange(np.floor(positions.min() - margin), np.ceil(positions.max() + margin), dtype=np.int64)
+    cells = cells[(cells >= 0) & (cells < count)] if count else cells
     return np.split(cells, np.flatnonzero(cells[1:] % side == 0) + 1)
 
 

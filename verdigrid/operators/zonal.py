@@ -10,7 +10,7 @@ from verdigrid.functions.sql import double, named, union_all, with_exprs
 from verdigrid.operators.cover import inside_cells
 from verdigrid.operators.skew import lookup_join
 from verdigrid.sources.polygons import AxisOrder, parse_polygons
-from verdigrid.storage.scratch import measure, ranges
+from verdigrid.storage.scratch import measure
 from verdigrid.tiles import LEVEL, TileSet
 
 SERIES = ("field_id", *LEVEL)
@@ -30,8 +30,8 @@ class Questions:
         parsed = parse_polygons(distinct, axis_order=axis_order, holes=holes)
         # The checkpoint fixes the numbers, which are cheaper to group cells by than digests.
         parsed = with_exprs(parsed, question="monotonically_increasing_id()", polygon="IF(ring IS NULL, polygon, NULL)")
-        measured = measure(parsed, **ranges(LEVEL))
-        self._parsed, self._levels = measured.frame, measured.in_ranges(LEVEL)
+        measured = measure(parsed, ranged=LEVEL)
+        self._parsed, self._levels = measured.frame, measured.in_range
 
     def narrow(self, tiles: TileSet) -> TileSet:
         """The tiles within the range of layers and zooms that are asked about."""

@@ -8,7 +8,7 @@ from verdigrid.operators.cover import KeyIndex, mask_tiles, tile_cover
 from verdigrid.operators.fields import overlaps, with_previous_reading, with_weather
 from verdigrid.operators.scenes import best_scenes
 from verdigrid.operators.zonal import SERIES, field_readings, summaries_with_overall, weakest, yearly_percentiles
-from verdigrid.sources.polygons import read_fields, with_features
+from verdigrid.sources.polygons import field_rings, read_fields, with_features
 from verdigrid.sources.tables import TABLE_LAYOUT, read_table, read_tiles
 from verdigrid.sources.weather import COMPACT_FORM, READINGS, parse_weather
 from verdigrid.storage.outputs import write_parquet, write_table
@@ -18,7 +18,7 @@ from verdigrid.tiles import POSITION
 
 def polygons_to_geojson(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Assemble drawn vertices into the Feature JSON that summary requests take, one line each in ``features``."""
-    features = with_features(read_fields(spark, source))
+    features = with_features(field_rings(read_table(spark, source, "field_vertices")))
     features = checkpoint(features.selectExpr("field_id", "size(coordinates) AS vertices", "coordinates", "feature"))
     features.selectExpr("field_id AS id", "feature.*").write.json(f"{output_folder(spark, output)}/features")
     return with_exprs(features, feature="to_json(feature)")

@@ -16,7 +16,7 @@ from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.points import sample_cells
 from verdigrid.operators.scenes import stack_folders
 from verdigrid.operators.zonal import SERIES, field_readings
-from verdigrid.sources.polygons import read_fields
+from verdigrid.sources.polygons import field_boxes, read_fields
 from verdigrid.sources.scene_folders import QUALITY_BAND, SENSOR_BANDS, audit_folders, describe_files
 from verdigrid.sources.tables import read_files, read_table, read_tiles
 from verdigrid.sources.weather import parse_weather
@@ -105,10 +105,10 @@ def forecast_field_ndvi(
 
     The ``model`` learns only from earlier passes. ``errors`` compares it with repeating the previous reading.
     """
-    folder, fields = output_folder(spark, output), read_fields(spark, source)
-    readings = field_readings(fields, read_tiles(spark, catalog or source, timed=True))
+    folder, boxes = output_folder(spark, output), field_boxes(read_table(spark, source, "field_vertices"))
+    readings = field_readings(read_fields(spark, source), read_tiles(spark, catalog or source, timed=True))
     weather = parse_weather(read_table(spark, source, "weather_responses"))
-    inputs = checkpoint(forecast_inputs(readings, fields, weather))
+    inputs = checkpoint(forecast_inputs(readings, boxes, weather))
     is_future = F.col("instant") >= utc_timestamp(since)
     if model := fit_forecast(inputs.where(~is_future)):
         model.save(f"{folder}/model")

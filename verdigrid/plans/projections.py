@@ -13,7 +13,7 @@ from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.scenes import footprints
 from verdigrid.operators.skew import lookup_join
 from verdigrid.operators.warp import BORDER, CHUNK, reproject_nearest, resample
-from verdigrid.sources.polygons import read_fields, with_mercator_outline
+from verdigrid.sources.polygons import field_rings, with_mercator_outline
 from verdigrid.sources.scan_lines import band_patches, line_patches, stack_scenes, with_missing_bands
 from verdigrid.sources.scene_folders import SENSOR_BANDS, band_names
 from verdigrid.sources.tables import read_table, read_tiles
@@ -37,7 +37,7 @@ def transform_points(spark: SparkSession, source: str, zoom: int = 9) -> DataFra
 
 def reproject_fields(spark: SparkSession, source: str) -> DataFrame:
     """Project field outlines to web Mercator, with their bounding boxes and perimeters."""
-    return with_mercator_outline(read_fields(spark, source)).drop("ring")
+    return with_mercator_outline(field_rings(read_table(spark, source, "field_vertices"))).drop("ring")
 
 
 def scene_footprints(spark: SparkSession, source: str, epsg: int = WEB_MERCATOR, tile_size: int = 256) -> DataFrame:

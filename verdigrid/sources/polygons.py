@@ -15,6 +15,11 @@ from verdigrid.sources.tables import read_table
 
 AxisOrder = Literal["latlng", "lnglat"]
 
+# A field's vertices are gathered in stretches of two to this power.
+STRETCH_BITS = 14
+
+_POINT = ("lat", "lng")
+_IN_ORDER = "sort_array(collect_set(struct(seq, lat, lng)))"
 _AXES = {"latlng": (0, 1), "lnglat": (1, 0)}
 # Spark hands on a number too large for a double as the unmarked string "Infinity".
 _NUMBER = r'(?:[-+.0-9eE]++|"-?Infinity")'
@@ -67,14 +72,36 @@ def parse_polygons(
 
 def field_rings(vertices: DataFrame) -> DataFrame:
     """``field_id`` and ``ring``: each field's distinct vertices in rising ``seq``, then the first again."""
-    ordered = vertices.groupBy("field_id").agg(*named(points="sort_array(collect_set(struct(seq, lat, lng)))"))
-    ring = f"transform({_closed('points')}, p -> struct(p.lat AS lat, p.lng AS lng))"
-    return ordered.select("field_id", *named(ring=ring))
+    return vertices.groupBy("field_id").agg(*named(points=_IN_ORDER)).select("field_id", *named(ring=_ring("points")))
+
+
+def field_loops(vertices: DataFrame) -> DataFrame:
+    """Rings of bounded length that together enclose each field, by the even-odd rule; most fields have one.
+
+    Each stretch of ``seq`` is closed by its chord. A field with several gets a further ring through
+    their ends, which walks every chord again and so cancels it. That ring also goes out to the
+    corners of the field's box and back, so that its own box is the whole field's.
+    """
+    stretches = vertices.groupBy("field_id", *named(stretch=f"shiftright(seq, {STRETCH_BITS})"))
+    stretches = stretches.agg(*named(points=_IN_ORDER))
+    extremes = {f"{end}_{axis}": f"{end}(array_{end}(points.{axis}))" for end in ("min", "max") for axis in _POINT}
+    ends = "sort_array(flatten(collect_list(array(points[0], element_at(points, -1)))))"
+    joints = stretches.groupBy("field_id").agg(*named(ends=ends, **extremes)).where("size(ends) > 2")
+    low, high = (f"struct({end}_lat AS lat, {end}_lng AS lng)" for end in ("min", "max"))
+    detour = f"array({low}, {high}, {low}, struct(ends[0].lat AS lat, ends[0].lng AS lng))"
+    chords = joints.select("field_id", *named(ring=f"concat({_ring('ends')}, {detour})"))
+    return stretches.select("field_id", *named(ring=_ring("points"))).unionByName(chords)
+
+
+def field_boxes(vertices: DataFrame) -> DataFrame:
+    """``field_id`` and a ``ring`` of just the south-west and north-east corners of the field's bounding box."""
+    corners = ", ".join(f"struct({end}(lat) AS lat, {end}(lng) AS lng)" for end in ("min", "max", "min"))
+    return vertices.groupBy("field_id").agg(*named(ring=f"array({corners})"))
 
 
 def read_fields(spark: SparkSession, source: str) -> DataFrame:
-    """The :func:`field_rings` of the table ``field_vertices``."""
-    return field_rings(read_table(spark, source, "field_vertices"))
+    """The :func:`field_loops` of the table ``field_vertices``, ready for masks and zonal statistics."""
+    return field_loops(read_table(spark, source, "field_vertices"))
 
 
 def with_features(polygons: DataFrame) -> DataFrame:
@@ -116,5 +143,9 @@ def with_mercator_outline(polygons: DataFrame) -> DataFrame:
     )
 
 
+def _ring(vertices: str) -> str:
+    return f"transform({_closed(vertices)}, p -> struct(p.lat AS lat, p.lng AS lng))"
+
+
 def _closed(points: str) -> str:
     return f"concat({points}, slice({points}, 1, 1))"

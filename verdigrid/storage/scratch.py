@@ -3,8 +3,6 @@
 import tempfile
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,12 +18,17 @@ BROADCAST_BYTES = 64 << 20
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame with its size and further aggregates, all taken while it was written."""
+    """A checkpointed frame with its size and further aggregates, all taken while it was written.
+
+    ``in_range`` holds for rows whose ranged columns lie between the frame's lowest and highest
+    values: a filter for the other side of a join that a scan can push down.
+    """
 
     frame: DataFrame
     rows: int
     size: int
     facts: dict[str, Any]
+    in_range: Column
 
     @property
     def small(self) -> bool:
@@ -35,15 +38,6 @@ class Measured:
         """The frame, marked for broadcast only if its measured size allows that."""
         return F.broadcast(self.frame) if self.small else self.frame.hint("merge")
 
-    def in_ranges(self, columns: Sequence[str]) -> Column:
-        """Whether ``columns`` lie within their measured :func:`ranges`: a filter that a scan can push down."""
-        return reduce(and_, (F.col(name).between(*(self.facts[name] or (None, None))) for name in columns))
-
-
-def ranges(columns: Sequence[str]) -> dict[str, str]:
-    """Facts for :func:`measure`: the lowest and highest value of each column."""
-    return {name: f"array(min({name}), max({name}))" for name in columns}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -73,13 +67,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
         return frame.checkpoint()
 
 
-def measure(frame: DataFrame, /, **facts: str) -> Measured:
-    """Checkpoint ``frame``, learning its size and the aggregates ``facts`` in the same pass."""
+def measure(frame: DataFrame, /, ranged: Sequence[str] = (), **facts: str) -> Measured:
+    """Checkpoint ``frame``, learning its size, the range of some columns and the aggregates ``facts`` on the way."""
     row_bytes = " + ".join(_size(f"`{field.name}`", field.dataType) for field in frame.schema)
-    observation = Observation()
-    stored = checkpoint(frame.observe(observation, *named(_rows="count(*)", _size=f"sum(16L + {row_bytes})", **facts)))
-    seen = observation.get
-    return Measured(stored, seen.get("_rows") or 0, seen.get("_size") or 0, {name: seen.get(name) for name in facts})
+    # Instants come back as numbers, which no time zone can shift.
+    instants = {name for name, kind in frame.dtypes if kind == "timestamp"}
+    values = {name: f"unix_micros({name})" if name in instants else name for name in ranged}
+    ranges = {f"_range_{name}": f"array(min({value}), max({value}))" for name, value in values.items()}
+    observation, metrics = Observation(), named(_rows="count(*)", _size=f"sum(16L + {row_bytes})", **ranges, **facts)
+    stored = checkpoint(frame.observe(observation, *metrics))
+    seen, in_range = observation.get, F.lit(True)
+    for name in ranged:
+        bounds = map(F.lit, seen.get(f"_range_{name}") or (None, None))
+        in_range &= F.col(name).between(*(map(F.timestamp_micros, bounds) if name in instants else bounds))
+    found = {name: seen.get(name) for name in facts}
+    return Measured(stored, seen.get("_rows") or 0, seen.get("_size") or 0, found, in_range)
 
 
 def _size(value: str, kind: DataType) -> str:
