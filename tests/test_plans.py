@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from verdigrid.operators.cover import covered_tiles
 from verdigrid.operators.histories import ndvi_trends
 from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.skew import lookup_join
@@ -41,6 +42,13 @@ def test_merging_and_work_along_time_shuffle_tiles_once(spark, odd, plan):
     assert shuffles(plan(ndvi_trends(read_tiles(spark, odd.path, timed=True), 3))) == 1
 
 
+def test_masks_too_large_to_broadcast_reuse_the_shuffle_of_the_merge(spark, odd, plan, monkeypatch):
+    monkeypatch.setattr("verdigrid.storage.scratch.BROADCAST_BYTES", 0)
+    for timed in (False, True):
+        covered = covered_tiles(read_fields(spark, odd.path), read_tiles(spark, odd.path, timed=timed))
+        assert shuffles(plan(covered.frame)) == 2
+
+
 def test_a_tile_lookup_prunes_folders_and_row_groups(spark, odd, plan, tmp_path):
     catalog = Catalog(spark, tmp_path)
     catalog.save(read_tiles(spark, odd.path))

@@ -132,6 +132,15 @@ def test_a_path_that_winds_back_and_forth_between_blocks(spark, tmp_path):
     assert_rows(layers.distance_to_water(spark, source.path), expected_distances(source), "layer zoom x y")
 
 
+@pytest.mark.thorough
+def test_a_path_that_takes_dozens_of_sweeps(spark, tmp_path):
+    nir = np.full((80, 32), 300.0)
+    nir[1::4, :-1] = nir[3::4, 1:] = np.nan
+    nir[0, 0] = 10
+    source = Tables.write(tmp_path, layer_tiles=picture_tiles(nir))
+    assert_rows(layers.distance_to_water(spark, source.path), expected_distances(source), "layer zoom x y")
+
+
 def test_values_that_meet_far_inside_a_gap(spark, tmp_path):
     nir = np.full((32, 48), np.nan)
     nir[0, 0], nir[30, 3], nir[13, 47] = 10, 200, 900

@@ -33,22 +33,39 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Options that mean the same in every job; the others are explained in their job's description.
+_SHARED_OPTIONS = {
+    "output": "folder to write to, instead of a scratch folder",
+    "catalog": "catalog or tile table to read, if it isn't in the source",
+    "timed_catalog": "space-time catalog or tile table to read, if it isn't in the source",
+    "bands": "band labels as in the file names, in the order wanted",
+    "epsg": "CRS of the target grid: 3857 or 4326",
+    "tile_size": "cells along one side of a tile",
+    "edges": "bounds between vegetation classes, on NDVI times 100",
+    "axis_order": "order of the two numbers of a polygon's points",
+    "ramp": "colours as break:rrggbbaa;break:rrggbbaa",
+    "period": "week, month, quarter or year",
+    "every": "keep running and look for new files at this interval, such as '1 minute'",
+    "files_per_batch": "the most input files in one micro-batch",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="verdigrid", description="Satellite imagery analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        text = inspect.getdoc(job)
+        text = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("source", help="a folder of <table>.parquet tables, or the job's main input")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            option = f"--{parameter.name.replace('_', '-')}"
+            default = "" if parameter.default is None else " (default: %(default)s)"
             command.add_argument(
-                option, default=parameter.default, help="default: %(default)s", **_kind(parameter.annotation)
+                f"--{parameter.name.replace('_', '-')}",
+                default=parameter.default,
+                help=_SHARED_OPTIONS.get(parameter.name, "") + default,
+                **_kind(parameter.annotation),
             )
-        command.add_argument(
-            "--result", help="write the returned rows to this new Parquet folder instead of showing some"
-        )
+        command.add_argument("--result", help="new Parquet folder for the returned rows, instead of showing some")
     return parser
 
 

@@ -10,7 +10,7 @@ from verdigrid.functions.arrow import Record, schema_like
 from verdigrid.functions.sql import named, with_exprs
 from verdigrid.operators.patches import BLOCK, Canvas, block_patches, map_canvases, patch_columns
 from verdigrid.operators.skew import Crowding, lookup_join
-from verdigrid.storage.scratch import checkpoint, measure
+from verdigrid.storage.scratch import checkpoint, measure, scratch_table
 from verdigrid.tiles import LEVEL, TileSet
 
 SCENES_PER_TASK = 500
@@ -76,7 +76,8 @@ def balancing_gains(scenes: TileSet, bands: Sequence[str]) -> DataFrame:
         terms = terms.agg(
             *named(plots="sum(plots)", pull="sum(plots * (shortfall + IF(lane = partner_lane, 0, partner_gain)))")
         )
-        gains = measure(terms.groupBy("layer", "band", "lane").applyInPandas(_solve_group, schema), moved="max(moved)")
+        solved = terms.groupBy("layer", "band", "lane").applyInPandas(_solve_group, schema)
+        gains = measure(solved, keep=scratch_table, moved="max(moved)")
         if not crowding or gains.facts["moved"] < _TOLERANCE:
             break
     # Only ratios are determined by the overlaps; on average the scenes keep their brightness.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from verdigrid.functions.arrow import schema_like
 from verdigrid.functions.sql import named
 from verdigrid.operators.skew import lookup_join
-from verdigrid.storage.scratch import Measured, checkpoint, measure
+from verdigrid.storage.scratch import Measured, checkpoint, measure, scratch_table
 
 TASK_EDGES = 1_000_000
 
@@ -39,12 +39,12 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     measured = measure(edges)
     if measured.rows <= TASK_EDGES:
         return _finish(measured.frame, keys)
-    labelled = checkpoint(_contract(measured, keys, 0).withColumnRenamed("root", "label"))
+    labelled = checkpoint(_shrink(measured, keys, 0).withColumnRenamed("root", "label"))
     smallest = labelled.groupBy(*keys, "label").agg(*named(root="min(node)"))
     return lookup_join(labelled, smallest, [*keys, "label"], ["node"]).drop("label")
 
 
-def _contract(edges: Measured, keys: Sequence[str], step: int) -> DataFrame:
+def _shrink(edges: Measured, keys: Sequence[str], step: int) -> DataFrame:
     """Like :func:`connected_components`, but ``root`` is just some node of the component."""
     if edges.rows <= TASK_EDGES:
         return _finish(edges.frame, keys)
@@ -57,7 +57,7 @@ def _contract(edges: Measured, keys: Sequence[str], step: int) -> DataFrame:
         moved = lookup_join(moved.withColumnRenamed(end, "node"), hubs, [*keys, "node"], [other])
         moved = moved.selectExpr(*keys, other, f"hub AS {end}").distinct()
     remaining = moved.where("a != b").selectExpr(*keys, "least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    roots = _contract(measure(remaining), keys, step + 1).withColumnRenamed("node", "hub")
+    roots = _shrink(measure(remaining, keep=scratch_table), keys, step + 1).withColumnRenamed("node", "hub")
     joined = lookup_join(hubs.frame, roots, [*keys, "hub"], ["node"], "left")
     return joined.selectExpr(*keys, "node", "coalesce(root, hub) AS root")
 

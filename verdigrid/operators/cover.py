@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from verdigrid.functions.sql import clamp, named, with_exprs, with_once
 from verdigrid.layout import WorldLayout
 from verdigrid.operators.boxes import join_boxes
-from verdigrid.operators.merge import merge_tiles
+from verdigrid.operators.merge import merge_histories, merge_tiles
 from verdigrid.operators.skew import Crowding
 from verdigrid.storage.scratch import measure
 from verdigrid.tiles import POSITION, TileSet
 
+# Outlines with more points than this are split before they meet tiles.
 LONG_OUTLINE = 64
 
+# A requested time can be any number; beyond this one it is no timestamp and so matches nothing.
+_MAX_MILLIS = 2**63 // 1000
+
 
 @dataclass(frozen=True)
 class KeyIndex:
@@ -38,7 +42,7 @@ class KeyIndex:
     @classmethod
     def of(cls, tiles: TileSet, dated: bool = False) -> Self:
         """One pass over the key columns. If ``dated``, each instant is a position of its own, as ``time_ms``."""
-        counts = _with_time_ms(tiles.frame, dated).groupBy(*_match_keys(dated)).count()
+        counts = tiles.frame.groupBy(*POSITION, *(named(time_ms="unix_millis(instant)") if dated else ())).count()
         index = measure(counts, zooms="collect_set(zoom)", depth="max(count)")
         zooms, depth = sorted(index.facts["zooms"] or []), index.facts["depth"] or 0
         return cls(tiles.layout, index.frame.drop("count"), zooms, depth)
@@ -136,24 +140,28 @@ def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str], dept
     and so leave only their own tiles to be shuffled for the merge. Otherwise a position is split
     into lanes if many rows want it (by the columns ``spread_by``), if it has many instants, or both.
     """
-    dated = "time_ms" in wanted.columns
-    keys = _match_keys(dated)
-    measured = measure(wanted, ranged=POSITION)
+    keys = list(POSITION)
+    if "time_ms" in wanted.columns:
+        possible = wanted.where(f"time_ms BETWEEN -{_MAX_MILLIS} AND {_MAX_MILLIS}")
+        wanted, keys = with_exprs(possible, instant="timestamp_millis(time_ms)"), tiles.keys
+    measured = measure(wanted, ranged=keys)
     tiles = tiles.where(measured.in_range)
     if measured.small:
-        needed = _with_time_ms(tiles.frame, dated).join(measured.for_join().select(*keys), keys, "left_semi")
-        merged = _merged(tiles.with_frame(needed), depth)
-        return merged.with_frame(_with_time_ms(merged.frame, dated).join(measured.for_join(), keys))
-
-    merged = _merged(tiles, depth)
-    stored, wanted, lanes = _with_time_ms(merged.frame, dated), measured.frame, []
-    if popular := Crowding.of(wanted, keys, tiles.stack_limit):
+        merged = _merged(
+            tiles.with_frame(tiles.frame.join(measured.for_join().select(*keys), keys, "left_semi")), depth
+        )
+        return merged.with_frame(merged.frame.join(measured.for_join(), keys))
+
+    # The merge partitions tiles as the join needs them.
+    wanted, lanes = measured.frame, []
+    merged, deep = (_merged(tiles, depth), None) if keys == tiles.keys else merge_histories(tiles)
+    stored = merged.frame
+    if deep:
+        wanted, lanes = deep.repeat(wanted), ["lane"]
+    if popular := Crowding.of(measured.frame, keys, tiles.stack_limit):
         stored, wanted = popular.repeat(stored, "row_lane"), popular.split(wanted, spread_by, "row_lane")
         lanes.append("row_lane")
-    if tiles.timed and not dated and (deep := Crowding.of(tiles.frame, keys, tiles.stack_limit)):
-        stored, wanted = deep.split(stored, ["instant"], "time_lane"), deep.repeat(wanted, "time_lane")
-        lanes.append("time_lane")
-    return merged.with_frame(stored.join(wanted.hint("merge"), [*keys, *lanes]).drop(*lanes))
+    return merged.with_frame(stored.join(wanted.hint("merge"), [*keys, *lanes]).drop("lane", "row_lane"))
 
 
 def inside_cells(polygons: DataFrame, tiles: TileSet) -> DataFrame:
@@ -189,12 +197,3 @@ def _pairs(outlines: DataFrame, index: KeyIndex) -> DataFrame:
 def _merged(tiles: TileSet, depth: int | None) -> TileSet:
     # Tiles with unique keys stay as they are, so cropped ones needn't be padded.
     return merge_tiles(tiles, depth) if tiles.precedence else tiles
-
-
-def _match_keys(dated: bool) -> list[str]:
-    return [*POSITION, "time_ms"] if dated else list(POSITION)
-
-
-def _with_time_ms(tiles: DataFrame, dated: bool) -> DataFrame:
-    # Requested times can be any number, so they are never converted to timestamps.
-    return with_exprs(tiles, time_ms="unix_millis(instant)") if dated else tiles

@@ -105,10 +105,10 @@ def write_pyramid_in_steps(catalog: Catalog, tiles: TileSet, name: str) -> TileS
     return build_pyramid(keep(merge_tiles(at_levels(tiles, bases)).windowed()), bases.facts["top"], keep)
 
 
-def write_pyramid(catalog: Catalog, tiles: TileSet, step: str | None = None) -> None:
+def write_pyramid(catalog: Catalog, tiles: TileSet) -> None:
     """Replace layers, in one commit, by the pyramids on their highest zooms, with their attributes."""
     bases = base_zooms(tiles)
-    with catalog.commit(step) as draft:
+    with catalog.commit() as draft:
         write_layers(draft, merge_tiles(at_levels(tiles, bases)).windowed(), bases.facts["top"])
 
 

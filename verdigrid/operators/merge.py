@@ -48,7 +48,7 @@ def merge_together(tiles: TileSet, partition_by: Sequence[str], /, **extras: str
     tiles = tiles.padded()
     frame, keys = tiles.frame.repartition(*partition_by), list(dict.fromkeys([*tiles.keys, *partition_by]))
     if tiles.precedence is None:
-        return tiles.with_frame(frame.select(*keys, *tiles.bands))
+        return tiles.with_frame(frame)
     stack = f"sort_array(collect_list(struct({tiles.precedence} AS rank, {', '.join(tiles.bands)})))"
     folded = {
         band: f"aggregate(slice(stack, 2, size(stack)), stack[0].{band},"
@@ -61,6 +61,7 @@ def merge_together(tiles: TileSet, partition_by: Sequence[str], /, **extras: str
 
 def mosaic(tiles: TileSet) -> TileSet:
     """Merged tiles with their number of ``sources`` and the values ``filled`` in by all but the first."""
+    tiles = tiles if tiles.precedence else union_tiles(tiles)
     values = " + ".join(count_data(band) for band in tiles.bands)
     merged = merge_tiles(
         tiles, sources=f"count(DISTINCT {tiles.precedence})", filled=f"min_by({values}, {tiles.precedence})"

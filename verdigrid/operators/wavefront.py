@@ -6,13 +6,14 @@ crosses a whole block rather than one cell, and blocks that no news can still af
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 
 from verdigrid.functions.arrow import Record, map_records, schema_like
 from verdigrid.functions.sql import named, union_all, with_exprs
 from verdigrid.operators.patches import BLOCK, Canvas, block_patches, map_canvases, patch_columns
-from verdigrid.storage.scratch import measure
+from verdigrid.storage.scratch import measure, scratch_table
 from verdigrid.tiles import LEVEL, TileSet
 
 BLOCK_CELLS = 512
@@ -51,7 +52,7 @@ def grow(tiles: TileSet) -> TileSet:
     news_columns = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in _NEWS.items())
     patches, keys = block_patches(marked, side, 1), [*LEVEL, *BLOCK]
     schema = schema_like(patches, keys, f"{patch_columns(_STATE)}, rim_steps DOUBLE, {news_columns}")
-    earliest = {"earliest": "min(array_min(new_steps))"}
+    earliest, keep = {"earliest": "min(array_min(new_steps))"}, partial(scratch_table, row_cells=side**2)
 
     live, settled = measure(map_canvases(patches, keys, [band], start, schema), **earliest), []
     while live.facts["earliest"] is not None:
@@ -64,7 +65,7 @@ def grow(tiles: TileSet) -> TileSet:
         settled.append(live.frame.where(final))
         waiting = live.frame.where(f"NOT {final}").drop(*_NEWS)
         solved = map_records(waiting.join(inbox, keys), resume, schema)
-        live = measure(union_all([solved, waiting.join(inbox, keys, "left_anti")]), **earliest)
+        live = measure(union_all([solved, waiting.join(inbox, keys, "left_anti")]), keep=keep, **earliest)
 
     blocks = union_all([*settled, live.frame]).drop(*_NEWS)
     tile_schema = schema_like(blocks, LEVEL, "x INT, y INT, steps ARRAY<INT>, value ARRAY<DOUBLE>")

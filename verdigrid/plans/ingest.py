@@ -16,8 +16,9 @@ from verdigrid.layout import FloatingLayout, WorldLayout
 from verdigrid.operators.ingest import band_totals, ingest_rasters, ingest_scene_folders, tile_totals
 from verdigrid.operators.zonal import Questions, vegetation_summary
 from verdigrid.sources.scene_folders import SENSOR_BANDS
-from verdigrid.sources.tables import fingerprint, read_files, read_table
+from verdigrid.sources.tables import fingerprint, is_folder_tree, read_files, read_table
 from verdigrid.storage.catalog import Catalog
+from verdigrid.storage.files import Location
 from verdigrid.storage.scratch import checkpoint, output_folder
 
 # Resampled values carry rounding noise, so one this close below a histogram edge counts as on it.
@@ -56,15 +57,15 @@ def ingest_multiband_files(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    folder: str = "multiband",
+    folder: str | None = None,
     epsg: int = WEB_MERCATOR,
     tile_size: int = 256,
 ) -> DataFrame:
     """Ingest each multiband GeoTIFF as a pyramided layer named after the file.
 
-    Takes the files under ``folder``; an empty name means all files.
+    Takes the files under ``folder``: by default ``multiband``, or all of a folder tree without one.
     """
-    files = _files_under(read_files(spark, source, "raster_files"), folder)
+    files = _raster_files(spark, source, folder, "multiband")
     files = files.withColumn("layer", F.expr(_stem("substring_index(file_path, '/', -1)")))
     catalog = Catalog(spark, output_folder(spark, output))
     tiles = ingest_rasters(files, catalog, WorldLayout(epsg, tile_size), "bilinear", multiband=True)
@@ -76,7 +77,7 @@ def ingest_layer_folder(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    folder: str = "single",
+    folder: str | None = None,
     layer: str | None = None,
     epsg: int = WEB_MERCATOR,
     scheme: Literal["zoomed", "floating"] = "zoomed",
@@ -86,11 +87,11 @@ def ingest_layer_folder(
 ) -> DataFrame:
     """Ingest a folder of single-band rasters in one run: one layer per file or subfolder of pieces.
 
-    Takes the files under ``folder``; an empty name means all files. ``layer``
-    limits the run to one layer. The 'floating' scheme keeps each layer on the grid of its first
-    file, as a single level, and so ignores ``epsg`` and ``pyramid``.
+    Takes the files under ``folder``: by default ``single``, or all of a folder tree without one.
+    ``layer`` limits the run to one layer. The 'floating' scheme keeps each layer on the grid of its
+    first file, as a single level, and so ignores ``epsg`` and ``pyramid``.
     """
-    files = _files_under(read_files(spark, source, "raster_files"), folder)
+    files = _raster_files(spark, source, folder, "single")
     files = files.withColumn("layer", F.expr(_stem("substring_index(below, '/', 1)")))
     if layer is not None:
         files = files.where(F.col("layer") == layer)
@@ -126,10 +127,13 @@ def scenes_to_summaries(
     )
 
 
-def _files_under(files: DataFrame, folder: str) -> DataFrame:
+def _raster_files(spark: SparkSession, source: str, folder: str | None, usual: str) -> DataFrame:
     """The files in a folder at any depth, with their paths from there as ``below``."""
+    if folder is None:
+        lacks_it = is_folder_tree(spark, source, "raster_files") and not Location(spark, f"{source}/{usual}").exists()
+        folder = "" if lacks_it else usual
     prefix = f"{folder.strip('/')}/".lstrip("/")
-    inside = files.where(F.col("file_path").startswith(prefix))
+    inside = read_files(spark, source, "raster_files").where(F.col("file_path").startswith(prefix))
     return inside.withColumn("below", F.expr(f"substr(file_path, {len(prefix) + 1})"))
 
 

@@ -26,9 +26,7 @@ METADATA_TEXT = f"IF({IS_METADATA}, make_valid_utf8(string(content)), NULL)"
 
 def band_names(bands: Sequence[str]) -> tuple[str, ...]:
     """Column names for band labels: the colour where it is known, else ``b<label>``."""
-    if not bands or len(set(bands)) < len(bands) or not all(re.fullmatch(r"\w+", band, re.ASCII) for band in bands):
-        raise ValueError(f"Bands must be distinct labels of letters and digits, not {list(bands)}")
-    return tuple(BAND_NAMES.get(band, f"b{band}") for band in bands)
+    return tuple(BAND_NAMES.get(band, f"b{band}") for band in _checked(bands))
 
 
 def describe_files(files: DataFrame, bands: Sequence[str] = SENSOR_BANDS, verify: bool = False) -> DataFrame:
@@ -125,7 +123,8 @@ def _with_time(folders: DataFrame, date_key: str) -> DataFrame:
 
 
 def _checked(bands: Sequence[str]) -> Sequence[str]:
-    band_names(bands)
+    if not bands or len(set(bands)) < len(bands) or not all(re.fullmatch(r"\w+", band, re.ASCII) for band in bands):
+        raise ValueError(f"Bands must be distinct labels of letters and digits, not {list(bands)}")
     return bands
 
 

@@ -11,7 +11,7 @@ from verdigrid.functions.geodesy import WEB_MERCATOR
 from verdigrid.layout import WorldLayout
 from verdigrid.storage.catalog import Catalog
 from verdigrid.storage.files import Location
-from verdigrid.tiles import BANDS, TileSet
+from verdigrid.tiles import BANDS, WINDOW, TileSet
 
 _FILES = "file_path STRING, modified_at TIMESTAMP, content BINARY"
 _TILE = "tile_id BIGINT, layer STRING, zoom INT, x INT, y INT"
@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 def read_files(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Files as rows, from a table or else from the folder tree ``source``, with paths relative to it."""
-    if not _is_folder_tree(spark, source, table):
+    if not is_folder_tree(spark, source, table):
         return read_table(spark, source, table)
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
     # Spark lists empty files but gives them no rows, and an empty download must still be reported.
@@ -62,7 +62,7 @@ def stream_table(spark: SparkSession, source: str, table: str, files_per_batch:
     reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
     # Spark would otherwise ignore files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if SCHEMAS[table] == _FILES and _is_folder_tree(spark, source, table):
+    if SCHEMAS[table] == _FILES and is_folder_tree(spark, source, table):
         found = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True).load(str(source))
         return _relative_files(spark, found, source)
     path = _table_path(source, table)
@@ -77,9 +77,11 @@ def read_tiles(spark: SparkSession, source: str, *bands: str, timed: bool = Fals
     catalog = Catalog(spark, source)
     if catalog.exists():
         tiles = catalog.tiles()
-        if tiles.timed != timed:
-            raise ValueError(f"{source} must be a {'space-time' if timed else 'spatial'} catalog")
-        tiles = tiles.with_frame(tiles.frame.drop("z_index"))
+        if tiles.timed != timed or not isinstance(tiles.layout, WorldLayout):
+            raise ValueError(f"{source} must be a {'space-time' if timed else 'spatial'} catalog on a world grid")
+        # What the writing job noted beside its tiles would only collide with the columns of the next one.
+        essential = {*tiles.keys, tiles.precedence, *WINDOW, *tiles.bands}
+        tiles = tiles.with_frame(tiles.frame.select(*(name for name in tiles.frame.columns if name in essential)))
     else:
         frame = read_table(spark, source, "timed_tiles" if timed else "layer_tiles")
         tiles = TileSet(frame, TABLE_LAYOUT, BANDS, precedence="tile_id")
@@ -92,15 +94,16 @@ def fingerprint(rows: DataFrame, columns: Sequence[str]) -> str:
     return "{} rows with digest {}".format(*rows.selectExpr("count(*)", digest).first())
 
 
+def is_folder_tree(spark: SparkSession, source: str, table: str) -> bool:
+    """Whether ``source`` holds the files themselves rather than a table of them."""
+    return not Location(spark, _table_path(source, table)).exists()
+
+
 def _table_path(source: str, table: str) -> str:
     source = str(source).rstrip("/")
     return source if source.endswith(".parquet") else f"{source}/{table}.parquet"
 
 
-def _is_folder_tree(spark: SparkSession, source: str, table: str) -> bool:
-    return not Location(spark, _table_path(source, table)).exists()
-
-
 def _relative_files(spark: SparkSession, found: DataFrame, root: str) -> DataFrame:
     prefix = Location(spark, root).qualified().rstrip("/") + "/"
     return found.select(

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,13 +12,14 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from verdigrid.functions.sql import named
 from verdigrid.session import defaults
 from verdigrid.storage.files import TemporaryFolder
+from verdigrid.storage.outputs import write_table
 
 BROADCAST_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame with its size and further aggregates, all taken while it was written.
+    """A stored frame with its size and further aggregates, all taken while it was written.
 
     ``in_range`` holds for rows whose ranged columns lie between the frame's lowest and highest
     values: a filter for the other side of a join that a scan can push down.
@@ -67,15 +68,30 @@ def checkpoint(frame: DataFrame) -> DataFrame:
         return frame.checkpoint()
 
 
-def measure(frame: DataFrame, /, ranged: Sequence[str] = (), **facts: str) -> Measured:
-    """Checkpoint ``frame``, learning its size, the range of some columns and the aggregates ``facts`` on the way."""
+def scratch_table(frame: DataFrame, row_cells: int | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, for the state of an iteration.
+
+    A checkpoint inherits the size estimate of its plan. Joining it with its own results squares
+    that number in every step, until planning stalls; a table's estimate is the size of its files.
+    """
+    return write_table(frame, f"{scratch_folder(frame.sparkSession).qualified()}/rows", row_cells=row_cells)
+
+
+def measure(
+    frame: DataFrame,
+    /,
+    ranged: Sequence[str] = (),
+    keep: Callable[[DataFrame], DataFrame] = checkpoint,
+    **facts: str,
+) -> Measured:
+    """Store ``frame`` by ``keep``, learning its size, the range of some columns and the aggregates ``facts``."""
     row_bytes = " + ".join(_size(f"`{field.name}`", field.dataType) for field in frame.schema)
     # Instants come back as numbers, which no time zone can shift.
     instants = {name for name, kind in frame.dtypes if kind == "timestamp"}
     values = {name: f"unix_micros({name})" if name in instants else name for name in ranged}
     ranges = {f"_range_{name}": f"array(min({value}), max({value}))" for name, value in values.items()}
     observation, metrics = Observation(), named(_rows="count(*)", _size=f"sum(16L + {row_bytes})", **ranges, **facts)
-    stored = checkpoint(frame.observe(observation, *metrics))
+    stored = keep(frame.observe(observation, *metrics))
     seen, in_range = observation.get, F.lit(True)
     for name in ranged:
         bounds = map(F.lit, seen.get(f"_range_{name}") or (None, None))
