@@ -8,11 +8,13 @@ from verdigrid.models.forest import SpectralForest
 from verdigrid.storage.scratch import checkpoint
 from verdigrid.tiles import BANDS, LEVEL, POSITION, TileSet, gather_cells
 
+_SAMPLES_PER_TASK = 20_000
+
 
 def fit_land_cover(samples: DataFrame) -> SpectralForest:
     """Learn ``cover`` from points with their cell's bands."""
     # The forest draws its samples by row order, so a fixed order makes it depend on these rows alone.
-    partitions = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = samples.count() // _SAMPLES_PER_TASK + 1
     ordered = samples.repartition(partitions, "point_id").sortWithinPartitions("point_id", *LEVEL)
     return SpectralForest.fit(checkpoint(ordered), "cover", trees=12, depth=7)
 

@@ -34,9 +34,17 @@ def build_session(name: str = "verdigrid", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str] = ACTION_SETTINGS) -> Iterator[None]:
-    """Apply the ``settings`` that the user hasn't set, for the length of the block."""
+def defaults(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply ``ACTION_SETTINGS`` and ``settings``, as far as the user hasn't set them, for the length of the block."""
+    # Spark's 200 shuffle partitions only add files and tasks on one machine.
+    sizing = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    settings = {**ACTION_SETTINGS, **sizing, **(settings or {})}
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from verdigrid.functions.sql import with_exprs
-from verdigrid.session import ACTION_SETTINGS, MIN_PARTITION_SIZE, defaults
+from verdigrid.session import MIN_PARTITION_SIZE, defaults
 from verdigrid.storage.files import lean_local_files
 
 # Row groups of this many cells bound a reader's memory and let key filters skip most of a file.
@@ -19,7 +19,7 @@ def write_parquet(rows: DataFrame, path: str, partitions: Sequence[str] = (), ro
         writer = writer.option("parquet.block.row.count.limit", max(_ROW_GROUP_CELLS // row_cells, 1))
         writer = writer.option("parquet.enable.dictionary", False)
     # In a partitioned output even a few rows can be a file of their own, so more tasks pay off.
-    with defaults(rows.sparkSession, ACTION_SETTINGS | ({MIN_PARTITION_SIZE: "2k"} if partitions else {})):
+    with defaults(rows.sparkSession, {MIN_PARTITION_SIZE: "2k"} if partitions else None):
         writer.parquet(path, partitionBy=list(partitions) or None)
 
 

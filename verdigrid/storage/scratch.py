@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from verdigrid.functions.sql import named
-from verdigrid.session import defaults
+from verdigrid.session import defaults, is_local
 from verdigrid.storage.files import TemporaryFolder
 from verdigrid.storage.outputs import write_table
 
@@ -45,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="verdigrid-"))
     return context.getCheckpointDir()

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from verdigrid.session import defaults
 from verdigrid.storage.outputs import write_parquet
 from verdigrid.storage.scratch import scratch_folder
 from verdigrid.storage.store import Draft, Store
@@ -43,7 +44,8 @@ def apply_stream(
 
     writer = (stream.dropDuplicates([unique_by]) if unique_by else stream).writeStream.foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{store.root}/_stream").start()
+    with defaults(spark):
+        query = writer.option("checkpointLocation", f"{store.root}/_stream").start()
     try:
         query.awaitTermination()
     finally:
