@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force, made_up
-from tests.support import BANDS, Tables, assert_rows, rank_error, rows_of, utc
+from tests.support import BANDS, Tables, assert_rows, rank_error, rows_of, thorough, utc
 from verdigrid.models.forest import SpectralForest
 from verdigrid.plans import learning
 from verdigrid.plans.fields import approx_field_percentiles
@@ -44,7 +44,7 @@ def test_clusters_are_compact_and_ordered(spark, plain_tables, tmp_path):
     assert np.allclose(saved, centres)
 
 
-@pytest.mark.parametrize("spectra", [1, 3, 6])
+@pytest.mark.parametrize("spectra", [thorough(1), thorough(3), 6])
 def test_every_rare_spectrum_gets_a_class_while_there_are_some_left(spark, tmp_path, spectra):
     nir = [*range(1, spectra), *[0] * (257 - spectra)]
     tile = made_up.tile_row(1, **dict.fromkeys(BANDS[:3], [5] * 256), nir=nir)
@@ -76,6 +76,7 @@ def test_land_cover_on_held_out_points(spark, sample, tmp_path):
     assert {row["predicted"] for row in rows} <= set(SpectralForest.load(spark, f"{tmp_path}/model").labels)
 
 
+@pytest.mark.thorough
 def test_held_out_labels_never_reach_the_model(spark, odd, tmp_path):
     def predictions(name, relabel):
         points = [point | {"cover": relabel(point)} for point in odd.rows("ground_points")]
@@ -171,6 +172,7 @@ def test_forecast_beats_the_previous_reading(spark, sample, tmp_path):
     )
 
 
+@pytest.mark.thorough
 def test_forecasts_use_no_imagery_from_their_own_instant(spark, odd, tmp_path):
     def forecasts(source, **options):
         return rows_of(learning.forecast_field_ndvi(spark, source.path, **options).drop("mean_ndvi"))

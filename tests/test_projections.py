@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import BANDS, Tables, assert_rows, millis, rows_of
+from tests.support import BANDS, Tables, assert_rows, millis, rows_of, thorough
 from verdigrid.functions import geodesy
 from verdigrid.plans import projections
 from verdigrid.plans.fields import best_scene_per_field
@@ -176,7 +176,7 @@ def test_layers_move_to_degrees_unchanged(spark, plain_tables, tmp_path):
     assert all('"EPSG:4326"' in row["value"] for row in rows_of(Catalog(spark, tmp_path).attributes()))
 
 
-@pytest.mark.parametrize("scenes_per_task", [500, 2])
+@pytest.mark.parametrize("scenes_per_task", [500, thorough(2)])
 def test_mosaic_evens_out_brightness(spark, tmp_path, monkeypatch, scenes_per_task):
     monkeypatch.setattr("verdigrid.operators.blend.SCENES_PER_TASK", scenes_per_task)
     levels = {1: 1000, 2: 1500, 3: 700}

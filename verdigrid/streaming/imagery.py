@@ -64,17 +64,15 @@ def stream_scene_ingest(
 
         contents = with_folder(files).select(*SCENE, "file_path", "content")
         available = contents.unionByName(draft.read("held")) if draft.store.parts("held") else contents
-        ready = with_georeference(
-            with_exprs(folders.where("status = 'ingested' AND NOT was_ingested"), zoom=str(int(zoom)))
-        )
-        chunks = scene_patches(available, ready, [*labels, *RASTER], names, CHUNK, BORDER)
+        ready = with_exprs(folders.where("status = 'ingested' AND NOT was_ingested"), zoom=str(int(zoom)))
+        chunks = scene_patches(available, with_georeference(ready), [*labels, *RASTER], names, CHUNK, BORDER)
         tiles = warp_and_merge(chunks, labels, (), names, layout, "bilinear")
         write_tiles(draft, tiles.with_frame(tiles.frame, precedence="scene"), replaces=())
 
         # Only the band files of unfinished folders are kept for later batches.
         awaited = folders.where("status = 'waiting'").selectExpr("explode(bands.file.file_path) AS file_path")
         draft.withdraw("held", folders.where("status != 'waiting'").select(*SCENE))
-        draft.write("held", matching(contents, awaited, ["file_path"], ["file_path"]))
+        draft.write("held", matching(contents, awaited, ["file_path"], ["file_path"]), row_cells=CHUNK**2)
 
     catalog = Catalog(spark, output_folder(spark, output))
     apply_stream(stream_table(spark, source, "scene_files", files_per_batch), catalog, apply, every=every)
@@ -147,11 +145,10 @@ def _touched_folders(files: DataFrame, draft: Draft, bands: Sequence[str]) -> Da
     """Note the headers of arrived files, and audit their folders with everything that came before."""
     described = draft.write("files", describe_files(files, bands, verify=True))
     is_first = not draft.store.parts("scenes")
-    folders = audit_folders(
-        described if is_first else matching(draft.read("files"), described, SCENE, ["file_path"]), bands
-    )
+    if not is_first:
+        described = matching(draft.read("files"), described, SCENE, ["file_path"]).dropDuplicates(["file_path"])
     folders = with_exprs(
-        folders,
+        audit_folders(described, bands),
         reason="coalesce(band_fault, time_fault)",
         status="""CASE
             WHEN bands_ok AND time_status = 'ok' THEN 'ingested'
