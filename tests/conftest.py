@@ -56,6 +56,18 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def spread(spark):
+    """Shuffles that really have several partitions; Spark would merge those of small inputs into one."""
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def sample(pytestconfig) -> Tables:
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("--scale", "sf0.01"))
