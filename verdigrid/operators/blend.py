@@ -1,13 +1,14 @@
 """Joins overlapping scenes into an even image: first their brightness is balanced, then they are blended."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from verdigrid.functions.arrow import Record, schema_like
-from verdigrid.functions.sql import named, with_exprs
+from verdigrid.functions.sql import double, named, with_exprs
 from verdigrid.operators.patches import BLOCK, Canvas, block_patches, map_canvases, patch_columns
 from verdigrid.operators.skew import Crowding, lookup_join
 from verdigrid.storage.scratch import checkpoint, measure, scratch_table
@@ -17,7 +18,8 @@ SCENES_PER_TASK = 500
 
 _GAIN_KEY = ("layer", "band", "scene_id")
 _PLOT_SIDE = 2
-_TOLERANCE = 1e-3
+# The most by which the logarithm of a gain may miss the exact solution.
+_TOLERANCE = 1e-7
 # The pull of every gain towards 1, relative to the scene's overlaps; it fixes the overall brightness.
 _PRIOR = 0.01
 # A scene's weight is its depth to this power; higher makes the blend along a seam narrower.
@@ -53,32 +55,38 @@ def with_seam_weights(pieces: TileSet, bands: Sequence[str], feather: int) -> Ti
 
 
 def balancing_gains(scenes: TileSet, bands: Sequence[str]) -> DataFrame:
-    """The ``gain`` per layer, band and overlapping scene that makes all overlaps agree best.
+    """The ``gain`` per layer, band and overlapping scene that makes all overlaps agree best."""
+    return solve_gains(checkpoint(_brightness_links(scenes, bands)))
 
-    This is least squares on logarithms over the graph of overlaps. Groups of scenes are solved
-    exactly; where a layer needs several groups, they take turns until the gains settle.
+
+def solve_gains(links: DataFrame, prior: float = _PRIOR) -> DataFrame:
+    """Least squares on logarithms over the graph of overlaps, by block Jacobi steps with Chebyshev acceleration.
+
+    A step solves each group of scenes exactly while the others stand still. That shrinks any error
+    by 1 + ``prior`` at least, so a step's residual bounds the error that is left, and the iteration ends
+    when this bound is below ``_TOLERANCE``. How scenes are grouped affects only the number of steps.
     """
-    links = checkpoint(_brightness_links(scenes, bands))
     nodes = links.select(*_GAIN_KEY).distinct()
     crowding = Crowding.of(nodes, ["layer", "band"], SCENES_PER_TASK)
-    gains = measure(with_exprs(crowding.split(nodes, ["scene_id"]), log_gain="0D"))
-    schema = schema_like(gains.frame, [*_GAIN_KEY, "lane"], "log_gain DOUBLE, moved DOUBLE")
-    while True:
+    gains = measure(with_exprs(crowding.split(nodes, ["scene_id"]), guess="0D", earlier="0D"))
+    schema = schema_like(gains.frame, [*_GAIN_KEY, "lane", "guess", "earlier"], "log_gain DOUBLE, residual DOUBLE")
+    for weight in _chebyshev_weights(1 / (1 + prior)):
         partners = gains.frame.selectExpr(
-            "layer", "band", "scene_id AS partner", "lane AS partner_lane", "log_gain AS partner_gain"
+            "layer", "band", "scene_id AS partner", "lane AS partner_lane", "guess AS partner_gain"
         )
         terms = lookup_join(links, gains, _GAIN_KEY, ["partner"])
-        terms = lookup_join(terms, partners, ["layer", "band", "partner"], ["scene_id"])
+        terms = lookup_join(terms, replace(gains, frame=partners), ["layer", "band", "partner"], ["scene_id"])
         # Partners in other groups count as fixed, and fold into one term per scene.
         terms = terms.groupBy(
-            *_GAIN_KEY, "lane", "log_gain", *named(partner="IF(lane = partner_lane, partner, scene_id)")
+            *_GAIN_KEY, "lane", "guess", "earlier", *named(partner="IF(lane = partner_lane, partner, scene_id)")
         )
         terms = terms.agg(
             *named(plots="sum(plots)", pull="sum(plots * (shortfall + IF(lane = partner_lane, 0, partner_gain)))")
         )
-        solved = terms.groupBy("layer", "band", "lane").applyInPandas(_solve_group, schema)
-        gains = measure(solved, keep=scratch_table, moved="max(moved)")
-        if not crowding or gains.facts["moved"] < _TOLERANCE:
+        solved = terms.groupBy("layer", "band", "lane").applyInPandas(lambda group: _solve_group(group, prior), schema)
+        solved = with_exprs(solved, guess=f"earlier + {double(weight)} * (log_gain - earlier)", earlier="guess")
+        gains = measure(solved, keep=scratch_table, residual="max(residual)")
+        if (gains.facts["residual"] or 0) / prior < _TOLERANCE:
             break
     # Only ratios are determined by the overlaps; on average the scenes keep their brightness.
     drift = gains.frame.groupBy("layer", "band").agg(*named(drift="avg(log_gain)"))
@@ -123,13 +131,21 @@ def _brightness_links(scenes: TileSet, bands: Sequence[str]) -> DataFrame:
     return links.selectExpr("layer", "band", "plots", both_ways)
 
 
-def _solve_group(terms: pd.DataFrame) -> pd.DataFrame:
+def _chebyshev_weights(contraction: float) -> Iterator[float]:
+    """How far each step is extrapolated from the guess before last."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - contraction**2 * weight / 4)
+        yield weight
+
+
+def _solve_group(terms: pd.DataFrame, prior: float) -> pd.DataFrame:
     scenes = terms.drop_duplicates("scene_id").sort_values("scene_id")
     own, partner = (np.searchsorted(scenes["scene_id"], terms[name]) for name in ("scene_id", "partner"))
-    matrix = np.diag(np.bincount(own, terms["plots"]) * (1 + _PRIOR))
+    matrix = np.diag(np.bincount(own, terms["plots"]) * (1 + prior))
     np.subtract.at(matrix, (own, partner), np.where(own != partner, terms["plots"], 0))
     solution = np.linalg.solve(matrix, np.bincount(own, terms["pull"]))
-    if (own == partner).any():
-        # Groups that lean on each other would overshoot in turn if each went the whole way.
-        solution = (solution + scenes["log_gain"]) / 2
-    return scenes[[*_GAIN_KEY, "lane"]].assign(log_gain=solution, moved=abs(solution - scenes["log_gain"]))
+    # A group without partners elsewhere has used no guess, so nothing is left to correct.
+    residual = abs(solution - scenes["guess"]) * (own == partner).any()
+    return scenes[[*_GAIN_KEY, "lane", "guess", "earlier"]].assign(log_gain=solution, residual=residual)
