@@ -76,7 +76,6 @@ def test_land_cover_on_held_out_points(spark, sample, tmp_path):
     assert {row["predicted"] for row in rows} <= set(SpectralForest.load(spark, f"{tmp_path}/model").labels)
 
 
-@pytest.mark.thorough
 def test_held_out_labels_never_reach_the_model(spark, odd, tmp_path):
     def predictions(name, relabel):
         points = [point | {"cover": relabel(point)} for point in odd.rows("ground_points")]
@@ -172,7 +171,6 @@ def test_forecast_beats_the_previous_reading(spark, sample, tmp_path):
     )
 
 
-@pytest.mark.thorough
 def test_forecasts_use_no_imagery_from_their_own_instant(spark, odd, tmp_path):
     def forecasts(source, **options):
         return rows_of(learning.forecast_field_ndvi(spark, source.path, **options).drop("mean_ndvi"))
@@ -201,3 +199,9 @@ def test_field_percentiles_are_within_their_rank_error(spark, plain_tables):
         assert row["readings"] == len(values) and row["p10"] <= row["p50"] <= row["p90"]
         for percent in (10, 50, 90):
             assert rank_error(values, row[f"p{percent}"], percent / 100) <= 0.02
+
+
+def test_a_forest_takes_any_number_of_labels(spark):
+    cells = spark.range(1500).selectExpr(*(f"id % 150 AS {band}" for band in BANDS), "string(id % 150) AS cover")
+    model = SpectralForest.fit(cells, "cover", trees=1, depth=3)
+    assert len(model.labels) == 150 and model.predict(cells).where("code IS NOT NULL").count() == 1500

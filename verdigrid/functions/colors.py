@@ -41,20 +41,15 @@ class ColorRamp:
             breaks.append((float(found[1]), int(found[2], 16)))
         return cls(tuple(sorted(breaks)))
 
-    def class_of(self, value: str) -> str:
-        """The class of ``value``, counted from 0; null for no-data and above the last bound."""
-        return self._choose(value, [str(number) for number in range(len(self.breaks))], "NULL")
-
     def color_of(self, value: str) -> str:
         """The colour of ``value``; transparent for no-data and above the last bound."""
-        return self._choose(value, [f"{color}L" for _, color in self.breaks], f"{TRANSPARENT}L")
+        colors = [*(color for _, color in self.breaks), TRANSPARENT]
 
-    def _choose(self, value: str, results: list[str], otherwise: str) -> str:
         def bisect(low: int, high: int) -> str:
             if low == high:
-                return results[low] if low < len(results) else otherwise
+                return f"{colors[low]}L"
             middle = (low + high) // 2
             bound = double(self.breaks[middle][0])
             return f"IF({value} <= {bound}, {bisect(low, middle)}, {bisect(middle + 1, high)})"
 
-        return bisect(0, len(results))
+        return bisect(0, len(self.breaks))

@@ -14,8 +14,6 @@ from verdigrid.functions.cells import ndvi
 from verdigrid.storage.files import Location
 from verdigrid.tiles import BANDS
 
-MAX_LABELS = 100
-
 # Trees cut along one feature at a time, so the contrasts between bands are offered ready-made.
 _CONTRASTS = (("red", "nir"), ("green", "nir"), ("red", "green"), ("blue", "red"))
 SPECTRAL_FEATURES = (*BANDS, *(f"coalesce({ndvi(*pair)}, 0)" for pair in _CONTRASTS))
@@ -38,9 +36,7 @@ class SpectralForest:
     def fit(cls, cells: DataFrame, label: str, trees: int, depth: int) -> Self:
         """Learn the expression ``label`` from rows with all four bands."""
         examples = cells.selectExpr(*BANDS, f"{label} AS label")
-        labels = sorted(row.label for row in examples.select("label").distinct().take(MAX_LABELS + 1))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"A classifier takes at most {MAX_LABELS} different labels")
+        labels = sorted(row.label for row in examples.select("label").distinct().collect())
         if len(labels) < 2:
             return cls(labels, None)
         # A two-class model carries a summary that Spark can't ship to tasks once a session has observed metrics.

@@ -1,11 +1,9 @@
 """Colours and images for merged tiles."""
 
-import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from verdigrid.functions.arrow import Record, map_records, schema_like
 from verdigrid.functions.cells import combine, tile_mean
@@ -13,12 +11,10 @@ from verdigrid.functions.colors import TRANSPARENT, ColorRamp
 from verdigrid.functions.png import encode_png, png
 from verdigrid.functions.sql import double, named, with_exprs, with_once
 from verdigrid.operators.algebra import ndvi_tiles
-from verdigrid.operators.skew import lookup_join
+from verdigrid.operators.skew import lookup_join, with_row_number
+from verdigrid.storage.scratch import checkpoint, measure
 from verdigrid.tiles import LEVEL, POSITION, TileSet
 
-# Ramps become part of the query plan, which limits their size.
-MAX_BREAKS = 4096
-
 _VISIBLE = ("red", "green", "blue")
 _CHANNELS = np.array([1 << 24, 1 << 16, 1 << 8], float)
 
@@ -49,50 +45,44 @@ def render_true_color(tiles: TileSet, low: float, high: float) -> DataFrame:
     return map_records(ranged, paint, schema_like(ranged, POSITION, "rgba ARRAY<BIGINT>, png BINARY"))
 
 
-def collect_ramps(breaks: DataFrame) -> dict[str, ColorRamp]:
-    """The ramps of a settings table of ``ramp``, ``upper_bound`` and ``rgba``."""
-    rows = breaks.select("ramp", "upper_bound", "rgba").take(MAX_BREAKS + 1)
-    if len(rows) > MAX_BREAKS:
-        raise ValueError(f"One run takes at most {MAX_BREAKS} colour breaks; split the table by ramp")
-    names = sorted({row.ramp for row in rows})
-    return {name: ColorRamp(tuple(sorted({row[1:] for row in rows if row.ramp == name}))) for name in names}
-
+def color_by_ramps(tiles: TileSet, breaks: DataFrame) -> TileSet:
+    """One row per single-band tile and ``ramp`` of a table of ``ramp``, ``upper_bound`` and ``rgba``.
 
-def color_by_ramps(tiles: TileSet, ramps: Mapping[str, ColorRamp]) -> TileSet:
-    """One row per single-band tile and ``ramp``, with the band ``rgba``."""
-    colored = (
-        F.struct(F.lit(name).alias("ramp"), *named(rgba=combine(ramp.color_of, *tiles.bands)))
-        for name, ramp in ramps.items()
+    The band ``rgba`` has the colours, and ``step`` how many of the ramp's bounds lie below each value.
+    """
+    ramps = measure(with_row_number(_sorted_ramps(breaks), ["ramp"]))
+    repeated = with_exprs(tiles.frame, row_number=f"explode(sequence(1L, {max(ramps.rows, 1)}))")
+    paired = with_once(
+        lookup_join(repeated, ramps, ["row_number"], tiles.keys),
+        strides="transform(sequence(length(bin(size(bounds))) - 1, 0), bit -> shiftleft(1, bit))",
     )
-    variants = F.array(*colored).cast("ARRAY<STRUCT<ramp: STRING, rgba: ARRAY<BIGINT>>>")
-    return tiles.with_frame(tiles.frame.select(*tiles.labels, F.inline(variants)), bands=("rgba",))
 
+    def bisect(value: str) -> str:
+        below = f"aggregate(strides, 0, (n, stride) -> IF(get(bounds, n + stride - 1) < {value}, n + stride, n))"
+        return f"IF({value} IS NULL, NULL, {below})"
 
-def legends(tiles: TileSet, ramps: Mapping[str, ColorRamp]) -> DataFrame:
-    """The count and share of a single band's values in every class of every ramp, per layer and zoom.
+    stepped = with_once(paired, step=combine(bisect, *tiles.bands))
+    colored = named(rgba=f"transform(step, n -> coalesce(get(colors, n), {TRANSPARENT}L))")
+    return tiles.with_frame(stepped.select(*tiles.labels, "ramp", *colored, "step"), bands=("rgba", "step"))
 
-    Cells are classified once, by the bounds of all ramps together; a ramp's class is a run of those.
-    """
-    (band,) = tiles.bands
-    bounds = sorted({bound for ramp in ramps.values() for bound, _ in ramp.breaks}) or [0.0]
-    finest = ColorRamp(tuple((bound, TRANSPARENT) for bound in bounds))
-    classed = with_exprs(tiles.cells(), step=f"coalesce({finest.class_of(band)}, -1)")
-    counts = classed.groupBy(*LEVEL, "step").agg(*named(n=f"count({band})"))
-    counts = counts.groupBy(*LEVEL).agg(*named(valid="sum(n)", steps="collect_list(struct(step, n))"))
-
-    classes = []
-    for name, ramp in ramps.items():
-        lasts = [bounds.index(bound) for bound, _ in ramp.breaks]
-        for (bound, color), after, last in zip(ramp.breaks, [-1, *lasts], lasts):
-            classes.append({"ramp": name, "upper_bound": bound, "rgba": color, "after": after, "last": last})
-    kind = "ARRAY<STRUCT<ramp: STRING, upper_bound: DOUBLE, rgba: BIGINT, after: INT, last: INT>>"
-    rows = counts.select("*", F.inline(F.from_json(F.lit(json.dumps(classes)), kind)))
-    rows = with_once(
-        rows, cells="aggregate(steps, 0L, (sum, s) -> IF(s.step > after AND s.step <= last, sum + s.n, sum))"
-    )
+
+def legends(colored: TileSet, breaks: DataFrame) -> DataFrame:
+    """The count and share of values in every class of every ramp, per layer and zoom of :func:`color_by_ramps`."""
+    counts = colored.select_bands("step").cells().groupBy(*LEVEL, "ramp", "step").agg(*named(cells="count(step)"))
+    counts = checkpoint(counts)
+    levels = counts.groupBy(*LEVEL, "ramp").agg(*named(valid="sum(cells)"))
+    classes = lookup_join(levels, _sorted_ramps(breaks), ["ramp"], LEVEL)
+    classes = classes.selectExpr("*", "posexplode(bounds) AS (step, upper_bound)")
+    classes = classes.selectExpr(*levels.columns, "step", "upper_bound", "colors[step] AS rgba")
+    rows = classes.join(counts, [*LEVEL, "ramp", "step"], "left").fillna({"cells": 0})
     return rows.selectExpr(*LEVEL, "ramp", "upper_bound", "rgba", "cells", "try_divide(cells, valid) AS share")
 
 
+def _sorted_ramps(breaks: DataFrame) -> DataFrame:
+    gathered = breaks.groupBy("ramp").agg(*named(classes="sort_array(collect_set(struct(upper_bound, rgba)))"))
+    return gathered.selectExpr("ramp", "classes.upper_bound AS bounds", "classes.rgba AS colors")
+
+
 def _value_ranges(tiles: TileSet, low: float, high: float) -> DataFrame:
     """Exact percentiles from a histogram of whole values, which has at most as many rows as a sensor has levels."""
     values = tiles.frame.selectExpr(*LEVEL, f"posexplode(array({', '.join(_VISIBLE)})) AS (band, cells)")
