@@ -1,7 +1,7 @@
 """Looks backwards and forwards in time without ever putting a key's whole history in one task.
 
-Rows are first ordered within their key and hour. Only the first and last row of each hour then
-meet across hours, so a partition is bounded by the calendar and not by the number of rows.
+Rows are first ordered within their key and hour. Only the rows at the first and last instant of each
+hour then meet across hours, so a partition is bounded by the calendar and not by the number of instants.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ def with_previous(series: DataFrame, keys: Sequence[str], /, **columns: str) ->
     within, across = _partitions(keys)
     packed = ", ".join(f"{text} AS {name}" for name, text in columns.items())
     frame = with_exprs(series, _hour=_HOUR, _own=f"struct({packed})")
-    frame = with_exprs(frame, _near=f"lag(_own) OVER ({within} ORDER BY instant)", _edge=_is_edge(within, "instant"))
+    frame = with_exprs(frame, _near=f"lag(_own) OVER ({within} ORDER BY instant)", _edge=_is_edge(within))
     frame = with_exprs(frame, _found=f"coalesce(_near, lag(_own) OVER ({across} ORDER BY instant))")
     return frame.select(*series.columns, "_found.*")
 
@@ -26,8 +26,8 @@ def with_previous(series: DataFrame, keys: Sequence[str], /, **columns: str) ->
 def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], both_ways: bool = False) -> DataFrame:
     """Give each probe the struct ``before``: its key's latest event at or before its ``instant``, if any.
 
-    With ``both_ways`` it also gets ``after``, the earliest later event. Both sides are unique by
-    keys and instant. They are interleaved rather than paired, so the work is linear in both.
+    With ``both_ways`` it also gets ``after``, the earliest later event. Events are unique by keys and
+    instant; probes need not be. They are interleaved rather than paired, so the work is linear in both.
     """
     within, across = _partitions(keys)
     payload = ", ".join(name for name in events.columns if name not in keys)
@@ -39,7 +39,7 @@ def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], both_w
         return f"last({value}, true) OVER ({partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
     found = {name: carried("_event", within, order) for name, order in orders.items()}
-    frame = with_exprs(frame, _edge=_is_edge(within, orders["before"]), **found)
+    frame = with_exprs(frame, _edge=_is_edge(within), **found)
     for partition in (across, within):
         frame = with_exprs(frame, **{name: carried(name, partition, order) for name, order in orders.items()})
     return frame.where("_probe").select(*probes.columns, *orders)
@@ -49,5 +49,6 @@ def _partitions(keys: Sequence[str]) -> tuple[str, str]:
     return f"PARTITION BY {', '.join(keys)}, _hour", f"PARTITION BY {', '.join(keys)}, IF(_edge, NULL, _hour)"
 
 
-def _is_edge(within: str, order: str) -> str:
-    return " OR ".join(f"{step}(_hour) OVER ({within} ORDER BY {order}) IS NULL" for step in ("lag", "lead"))
+def _is_edge(within: str) -> str:
+    # Going by value and not by place, tied rows get the same answer in whatever order they come.
+    return f"instant IN (min(instant) OVER ({within}), max(instant) OVER ({within}))"
