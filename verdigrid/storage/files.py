@@ -1,9 +1,14 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import errno
+import os
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+_NO_HARD_LINKS = (errno.EPERM, errno.ENOSYS, errno.EOPNOTSUPP)
+
 
 def lean_local_files(spark: SparkSession) -> dict[str, str]:
     """Write options that spare local and mounted disks the checksum file beside every Parquet file.
@@ -26,6 +31,10 @@ class Location:
         """The absolute path with its scheme, not percent-encoded."""
         return self._system.makeQualified(self._path).toString()
 
+    def arrow_uri(self) -> str:
+        """The address by which tasks open the path through ``pyarrow.fs``."""
+        return quote(self.qualified(), safe=":/@").replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -47,9 +56,25 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
+        if not self._claim(draft):
             raise FileExistsError(f"Another writer created {self.qualified()} first")
 
+    def _claim(self, draft) -> bool:
+        """Give the draft this path's name, unless that is taken."""
+        if self._system.getUri().getScheme() == "file":
+            # Renaming would replace a file here, whereas making a link fails if the name exists.
+            try:
+                os.link(*(self._system.makeQualified(path).toUri().getPath() for path in (draft, self._path)))
+            except OSError as error:
+                if error.errno == errno.EEXIST:
+                    return False
+                if error.errno not in _NO_HARD_LINKS:
+                    raise
+            else:
+                self._system.delete(draft, False)
+                return True
+        return not self.exists() and self._system.rename(draft, self._path)
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder. It is removed when its ``with`` block ends, or else with the application."""

@@ -1,9 +1,9 @@
 """Writes rendered tiles as a tree of image files, straight from the executors."""
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,35 +12,40 @@ from pyspark.sql import DataFrame
 from verdigrid.storage.files import Location
 
 _STAGING = "_staging"
+_NAME_BYTES = 255
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
 
-def write_images(images: DataFrame, folder: str) -> None:
-    """Write each row's ``png`` to its ``file_path`` below ``folder``.
+def write_images(images: DataFrame, folder: str, content: str = "png") -> None:
+    """Write each row's ``content`` to the :func:`stored_path` of its ``file_path`` below ``folder``.
 
     A file appears whole or not at all, so retried tasks and repeated runs end with the same tree.
     """
-    uri = quote(Location(images.sparkSession, folder).qualified(), safe=":/@").replace("s3a://", "s3://", 1)
+    uri = Location(images.sparkSession, folder).arrow_uri()
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
         # An object store publishes an upload atomically; elsewhere a finished draft is renamed.
         draft = None if system.type_name in _OBJECT_STORES else f"{root}/{_STAGING}/{uuid.uuid4().hex}"
         for batch in batches:
-            targets = [f"{root}/{_contained(path)}" for path in batch["file_path"].to_pylist()]
+            targets = [f"{root}/{stored_path(path)}" for path in batch["file_path"].to_pylist()]
             for parent in {posixpath.dirname(path) for path in [draft, *targets]} if draft else ():
                 system.create_dir(parent)
-            for target, content in zip(targets, batch["png"].to_pylist()):
+            for target, data in zip(targets, batch[content].to_pylist()):
                 with system.open_output_stream(draft or target) as stream:
-                    stream.write(content)
+                    stream.write(data)
                 if draft:
                     system.move(draft, target)
             yield batch.select(["file_path"])
 
-    images.select("file_path", "png").mapInArrow(task, "file_path STRING").write.format("noop").mode("append").save()
+    images.select("file_path", content).mapInArrow(task, "file_path STRING").write.format("noop").mode("append").save()
 
 
-def _contained(path: str) -> str:
-    if ".." in path.split("/"):
-        raise ValueError(f"The image path {path!r} would leave the output folder")
-    return path
+def stored_path(path: str) -> str:
+    """``path`` with ``~`` and a digest in place of each name that would leave the folder or that no file can have."""
+
+    def usable(name: str) -> bool:
+        return name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= _NAME_BYTES
+
+    names = path.split("/")
+    return "/".join(name if usable(name) else f"~{hashlib.sha256(name.encode()).hexdigest()[:32]}" for name in names)

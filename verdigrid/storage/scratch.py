@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
-import tempfile
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -41,13 +40,20 @@ class Measured:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """The session's folder under ``spark.checkpoint.dir``.
+
+    If that is unset, a folder on the session's default file system serves until the application ends.
+    On a cluster that mustn't be each machine's own disk.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="verdigrid-"))
+        if folder is None:
+            hadoop = context._jsc.hadoopConfiguration()
+            if hadoop.get("fs.defaultFS").startswith("file:") and not is_local(spark):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            folder = TemporaryFolder(spark, hadoop.get("hadoop.tmp.dir")).qualified()
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
