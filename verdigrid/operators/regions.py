@@ -11,10 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from verdigrid.functions.arrow import Record, map_records, schema_like
+from verdigrid.functions.arrow import Record, schema_like
 from verdigrid.functions.sql import named, with_exprs
 from verdigrid.layout import WorldLayout
 from verdigrid.operators.components import connected_components, smallest_linked
+from verdigrid.operators.outlines import ROW, STEPS, Lines, close_rings
 from verdigrid.operators.patches import BLOCK, Canvas, block_patches, map_canvases
 from verdigrid.storage.scratch import Measured, checkpoint, measure
 from verdigrid.tiles import LEVEL, TileSet
@@ -22,17 +23,10 @@ from verdigrid.tiles import LEVEL, TileSet
 BLOCK_CELLS = 512
 
 # Given cells by band, row and column: whether each joins its east neighbour, and its south neighbour.
-# The answer may depend on cells up to one step from either.
 LinkRule = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-_BORDER = 2
-
-# A cell, or the corner north-west of it, is numbered gy * _ROW + gx. Headings are east, north, west, south.
-_ROW = 1 << 31
-_STEPS = np.array([1, -_ROW, -1, _ROW])
-
 _SHARES = ("piece", "tile", "cells", "min_gx", "max_gx", "max_gy")
-_SEGMENTS = ("segment_piece", "corner", "heading", "length")
+_LINES = ("line_piece", "line_offsets", "corners")
 _GATES = ("gate_piece", "gate")
 
 
@@ -42,31 +36,6 @@ def touching(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return member[:, :-1] & member[:, 1:], member[:-1] & member[1:]
 
 
-def similar(threshold: float) -> LinkRule:
-    """A rule that joins neighbours whose shared bands differ by at most ``threshold``, as a root mean square.
-
-    A cell unlike all its neighbours, such as a mixed one on a boundary, joins the closest. Being
-    its only link of that kind, this never fuses two regions.
-    """
-
-    def distance(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        squares = (first - second) ** 2
-        shared = (~np.isnan(squares)).sum(axis=0)
-        return np.where(shared > 0, np.sqrt(np.nansum(squares, axis=0) / np.maximum(shared, 1)), np.inf)
-
-    def rule(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        east, south = distance(cells[..., :-1], cells[..., 1:]), distance(cells[:, :-1], cells[:, 1:])
-        around = np.full((4, *cells.shape[1:]), np.inf)
-        around[0, :, :-1], around[1, :, 1:], around[2, :-1], around[3, 1:] = east, east, south, south
-        closest = np.where(np.isfinite(around.min(axis=0)), around.argmin(axis=0), -1)
-        return (
-            (east <= threshold) | (closest[:, :-1] == 0) | (closest[:, 1:] == 1),
-            (south <= threshold) | (closest[:-1] == 2) | (closest[1:] == 3),
-        )
-
-    return rule
-
-
 @dataclass(frozen=True)
 class Regions:
     """Labelled blocks, and the region of every piece that crosses a block border."""
@@ -77,7 +46,7 @@ class Regions:
 
     def measures(self) -> DataFrame:
         """Per region (``gx``, ``gy``): its ``cells`` and ``tiles``, its bounds, and the ``mean`` of its values."""
-        totals = self._by_region([*_SHARES, "value_sum"]).groupBy(*LEVEL, "gx", "gy")
+        totals = self._by_region(_unnest(self.blocks, [*_SHARES, "value_sum"])).groupBy(*LEVEL, "gx", "gy")
         return totals.agg(
             *named(
                 cells="sum(cells)",
@@ -92,45 +61,67 @@ class Regions:
     def outlines(self) -> DataFrame:
         """Per region: its ``cells``, the cell edges of its ``shore``, and a GeoJSON Polygon as its ``outline``.
 
-        What is gathered per region is the straight stretches of that outline, never its cells.
+        Blocks have chained their part of the outline already, so a region gathers only finished lines.
         """
-        # By Green's theorem the east and west stretches, times their rows, add up to the area.
-        area = f"sum(CASE heading WHEN 0 THEN length WHEN 2 THEN -length ELSE 0 END * (corner div {_ROW} - gy))"
-        grouped = self._by_region(_SEGMENTS).groupBy(*LEVEL, "gx", "gy")
-        grouped = grouped.agg(
-            *named(cells=area, shore="sum(length)", parts="collect_list(struct(corner, heading, length))")
-        )
-        labels = grouped.drop("parts").columns
-        traced = map_records(
-            grouped.select(*labels, "parts.corner", "parts.heading", "parts.length"),
-            _trace,
-            schema_like(grouped, labels, "corners ARRAY<BIGINT>, ring_starts ARRAY<INT>"),
-        )
-        point = f"array({self.layout.lng(f'corners[i] % {_ROW}')}, {self.layout.lat(f'corners[i] div {_ROW}')})"
-        rings = f"""transform(sequence(1, size(ring_starts) - 1),
-            r -> transform(sequence(ring_starts[r - 1], ring_starts[r] - 1), i -> {point}))"""
-        return traced.select(*labels, *named(outline=f"to_json(struct('Polygon' AS type, {rings} AS coordinates))"))
+        line = "slice(corners, int(line_offsets[i]) + 1, int(line_offsets[i + 1] - line_offsets[i]))"
+        listed = f"inline(transform(line_piece, (node, i) -> struct(node, {line} AS line)))"
+        lines = self.blocks.selectExpr(*LEVEL, listed)
+        grouped = self._by_region(lines).groupBy(*LEVEL, "gx", "gy").agg(*named(lines="sort_array(collect_list(line))"))
+        labels = grouped.drop("lines").columns
+        schema = schema_like(grouped, labels, "cells BIGINT, shore BIGINT, rings ARRAY<ARRAY<BIGINT>>")
+        point = f"array({self.layout.lng(f'corner % {ROW}')}, {self.layout.lat(f'corner div {ROW}')})"
+        rings = f"transform(rings, ring -> transform(ring, corner -> {point}))"
+        outline = named(outline=f"to_json(struct('Polygon' AS type, {rings} AS coordinates))")
+        return grouped.mapInArrow(close_rings, schema).select(*labels, "cells", "shore", *outline)
+
+    def _by_region(self, pieces: DataFrame) -> DataFrame:
+        rows = pieces.join(self.roots.for_join(), [*LEVEL, "node"], "left")
+        return with_exprs(rows, gx=f"coalesce(root, node) % {ROW}", gy=f"coalesce(root, node) div {ROW}")
 
-    def _by_region(self, columns: list[str] | tuple[str, ...]) -> DataFrame:
-        rows = _unnest(self.blocks, columns).join(self.roots.for_join(), [*LEVEL, "node"], "left")
-        return with_exprs(rows, gx=f"coalesce(root, node) % {_ROW}", gy=f"coalesce(root, node) div {_ROW}")
+
+def block_side(tiles: TileSet) -> int:
+    """The cells along a block, which is made of whole tiles."""
+    return max(BLOCK_CELLS // tiles.layout.tile_size, 1) * tiles.layout.tile_size
 
 
 def find_regions(tiles: TileSet, rule: LinkRule = touching, outlined: bool = False) -> Regions:
-    """Group the cells of merged tiles that have data into the regions that ``rule`` connects."""
-    tile_size = tiles.layout.tile_size
-    side = max(BLOCK_CELLS // tile_size, 1) * tile_size
+    """Group the cells of merged tiles that have data into the regions that ``rule`` connects.
+
+    The last band gives the cells' values.
+    """
+    tile_size, side = tiles.layout.tile_size, block_side(tiles)
 
     def task(blocks: Iterator[Canvas]) -> Iterator[Record]:
         for block in blocks:
-            if core := block.core(side, _BORDER):
+            if core := block.core(side, 1):
                 yield _label_block(core, side, tile_size, rule, outlined)
 
-    columns = ", ".join(f"{name} ARRAY<BIGINT>" for name in (*_SHARES, *_GATES, *(_SEGMENTS if outlined else ())))
+    columns = ", ".join(f"{name} ARRAY<BIGINT>" for name in (*_SHARES, *_GATES, *(_LINES if outlined else ())))
     schema = schema_like(tiles.frame, LEVEL, f"{columns}, value_sum ARRAY<DOUBLE>")
-    blocks = checkpoint(map_canvases(block_patches(tiles, side, _BORDER), [*LEVEL, *BLOCK], tiles.bands, task, schema))
-    gates = _unnest(blocks, _GATES).groupBy(*LEVEL, "gate").agg(*named(a="min(node)", b="max(node)"))
-    return Regions(tiles.layout, blocks, measure(connected_components(gates.drop("gate").distinct(), LEVEL)))
+    blocks = checkpoint(map_canvases(block_patches(tiles, side, 1), [*LEVEL, *BLOCK], tiles.bands, task, schema))
+    links = _unnest(blocks, _GATES).groupBy(*LEVEL, "gate").agg(*named(a="min(node)", b="max(node)"))
+    return Regions(tiles.layout, blocks, measure(connected_components(links.drop("gate").distinct(), LEVEL)))
+
+
+def cell_numbers(block: Canvas, side: int) -> np.ndarray:
+    """The numbers of the cells within a block's border of one cell."""
+    gx = block.header["block_x"] * side + block.col0 + np.arange(1, block.cols - 1)
+    gy = block.header["block_y"] * side + block.row0 + np.arange(1, block.rows - 1)
+    if max(gx[-1], gy[-1]) + 1 >= ROW:
+        raise ValueError(f"Regions need a grid of fewer than {ROW} cells a side; use a coarser level")
+    return gy[:, None] * ROW + gx
+
+
+def gates(across: np.ndarray, down: np.ndarray, piece: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """The piece and the name of every link over a block's border, given the links across all edges of its cells."""
+    # Both blocks name a link after the cell east or south of it.
+    rims = [
+        (across[:, 0], piece[:, 0], 2 * number[:, 0]),
+        (across[:, -1], piece[:, -1], 2 * (number[:, -1] + 1)),
+        (down[0], piece[0], 2 * number[0] + 1),
+        (down[-1], piece[-1], 2 * (number[-1] + ROW) + 1),
+    ]
+    return np.hstack([[pieces[linked], names[linked]] for linked, pieces, names in rims])
 
 
 def _unnest(blocks: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
@@ -139,14 +130,10 @@ def _unnest(blocks: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFram
 
 
 def _label_block(block: Canvas, side: int, tile_size: int, rule: LinkRule, outlined: bool) -> Record:
-    inner = slice(_BORDER, -_BORDER)
-    gx = block.header["block_x"] * side + block.col0 + np.arange(block.cols)[inner]
-    gy = block.header["block_y"] * side + block.row0 + np.arange(block.rows)[inner, None]
-    number = gy * _ROW + gx
-    member = ~np.isnan(block.cells).all(axis=0)
+    number, values = cell_numbers(block, side), block.cells[-1, 1:-1, 1:-1]
     # The links across every edge of the core's cells, those on its rim included.
     east, south = rule(block.cells)
-    across, down = east[inner, 1:-1], south[1:-1, inner]
+    across, down = east[1:-1], south[:, 1:-1]
 
     run_starts = ~across[:, :-1]
     run_starts[:, 0] = True
@@ -154,26 +141,19 @@ def _label_block(block: Canvas, side: int, tile_size: int, rule: LinkRule, outli
     first_run = smallest_linked(run[-1, -1] + 1, run[:-1][down[1:-1]], run[1:][down[1:-1]])
     piece = number[run_starts][first_run][run]
 
-    # Both blocks name a link across their border after the cell east or south of it.
-    rims = [
-        (across[:, 0], piece[:, 0], 2 * number[:, 0]),
-        (across[:, -1], piece[:, -1], 2 * (number[:, -1] + 1)),
-        (down[0], piece[0], 2 * number[0] + 1),
-        (down[-1], piece[-1], 2 * (number[-1] + _ROW) + 1),
-    ]
-    gates = np.hstack([[pieces[linked], names[linked]] for linked, pieces, names in rims])
-
-    core = member[inner, inner]
-    values = np.nanmean(block.cells[:, inner, inner][:, core], axis=0)
-    tile = gy // tile_size * _ROW + gx // tile_size
-    found = block.header | dict(zip(_GATES, gates)) | _shares(piece[core], tile[core], number[core], values)
-    return found | dict(zip(_SEGMENTS, _segments(member, across, down, piece, number))) if outlined else found
+    member, tile = ~np.isnan(values), number // ROW // tile_size * ROW + number % ROW // tile_size
+    found = block.header | dict(zip(_GATES, gates(across, down, piece, number)))
+    found |= _shares(piece[member], tile[member], number[member], values[member])
+    if outlined:
+        owner = np.where(member, piece, -1)
+        found |= dict(zip(_LINES, _boundary_lines(owner, number, found["gate_piece"], across, down)))
+    return found
 
 
 def _shares(piece: np.ndarray, tile: np.ndarray, number: np.ndarray, values: np.ndarray) -> Record:
     """Totals of each piece in each tile."""
     order = np.lexsort((tile, piece))
-    piece, tile, (gy, gx) = piece[order], tile[order], np.divmod(number[order], _ROW)
+    piece, tile, (gy, gx) = piece[order], tile[order], np.divmod(number[order], ROW)
     starts = np.flatnonzero(np.diff(piece, prepend=-1) | np.diff(tile, prepend=-1))
     return {
         "piece": piece[starts],
@@ -186,47 +166,33 @@ def _shares(piece: np.ndarray, tile: np.ndarray, number: np.ndarray, values: np.
     }
 
 
-def _segments(
-    member: np.ndarray, across: np.ndarray, down: np.ndarray, piece: np.ndarray, number: np.ndarray
-) -> np.ndarray:
-    """The straight stretches of the pieces' boundaries, each directed with its piece on the left."""
-    inner = slice(_BORDER, -_BORDER)
-    owner = np.where(member[inner, inner], piece, -1)
-    across, down = across.copy(), down.copy()
-    across[:, 1:-1], down[1:-1] = owner[:, :-1] == owner[:, 1:], owner[:-1] == owner[1:]
+def _boundary_lines(
+    owner: np.ndarray, number: np.ndarray, crossing: np.ndarray, across: np.ndarray, down: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The pieces' boundaries, chained as far as the block alone can tell: each line's piece, offsets and corners."""
+    piece, start, end = _stretches(owner, number, across, down)
+    stretches = Lines(np.stack([start, end], axis=1).ravel(), 2 * np.arange(len(piece) + 1))
+    turns = stretches.turns()
+    following = np.select(list((turns >= 0) & (piece[turns] == piece)), list(turns), -1)
+    (top, left), (bottom, right) = divmod(number[0, 0], ROW), divmod(number[-1, -1] + ROW + 1, ROW)
+    on_rim = np.isin(end // ROW, (top, bottom)) | np.isin(end % ROW, (left, right))
+    # Two pieces that touch at a corner and both cross the block's border may turn out to be one region.
+    crosses = np.isin(piece, crossing)
+    undecided = (turns[0] >= 0) & (following != turns[0]) & crosses & crosses[turns[0]]
+    lines, first = stretches.chained(np.where(on_rim | undecided, -1, following))
+    return piece[first], lines.offsets, lines.corners
+
+
+def _stretches(owner: np.ndarray, number: np.ndarray, across: np.ndarray, down: np.ndarray) -> np.ndarray:
+    """The piece, first corner and last corner of the straight stretches of the pieces' boundaries."""
     # Per heading: where that side of a cell is inside a region, and the corner at which the side starts.
-    sides = [(down[1:], _ROW), (across[:, 1:], _ROW + 1), (down[:-1], 1), (across[:, :-1], 0)]
+    sides = [(down[1:], ROW), (across[:, 1:], ROW + 1), (down[:-1], 1), (across[:, :-1], 0)]
     found = []
     for heading, (joined, corner) in enumerate(sides):
         # Turned so that the heading runs along the rows.
         owners = np.rot90(np.where(joined, -1, owner), -heading)
         changes = np.diff(owners, axis=1, prepend=-1, append=-1) != 0
         first, last = changes[:, :-1] & (owners >= 0), changes[:, 1:] & (owners >= 0)
-        length = np.flatnonzero(last) - np.flatnonzero(first) + 1
-        found.append([owners[first], np.rot90(number, -heading)[first] + corner, np.full(len(length), heading), length])
+        corners = np.rot90(number, -heading) + corner
+        found.append([owners[first], corners[first], corners[last] + STEPS[heading]])
     return np.hstack(found)
-
-
-def _trace(region: Record) -> Iterator[Record]:
-    """Chain a region's stretches into closed rings, the outer one first and anticlockwise."""
-    heading, length = np.repeat(region["heading"], region["length"]), region["length"]
-    along = np.arange(len(heading)) - np.repeat(length.cumsum() - length, length)
-    edges = set(zip((np.repeat(region["corner"], length) + along * _STEPS[heading]).tolist(), heading.tolist()))
-    steps = _STEPS.tolist()
-    # Two unlinked cells may still belong to one region; the edge between them then came from both.
-    edges = {(corner, way) for corner, way in edges if (corner + steps[way], (way + 2) % 4) not in edges}
-    corners, ring_starts, unused = [], [0], set(edges)
-    for corner, way in sorted(edges):
-        if (corner, way) not in unused:
-            continue
-        corners.append(corner)
-        while (corner, way) in unused:
-            unused.remove((corner, way))
-            corner += steps[way]
-            # Turning right where the region touches itself at a corner keeps every ring simple.
-            onward = next(turn % 4 for turn in (way - 1, way, way + 1) if (corner, turn % 4) in edges)
-            if onward != way:
-                corners.append(corner)
-            way = onward
-        ring_starts.append(len(corners))
-    yield region | {"shore": len(edges), "corners": np.array(corners), "ring_starts": np.array(ring_starts)}

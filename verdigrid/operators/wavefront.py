@@ -2,18 +2,22 @@
 
 Each block of tiles grows the front to completion on its own, then tells its neighbours which of
 its rim cells changed. Blocks that hear news are solved again, until none does. A sweep thus
-crosses a whole block rather than one cell, and blocks that no news can still affect drop out.
+crosses a whole block rather than one cell, and it writes only the blocks that it solved.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from verdigrid.functions.arrow import Record, map_records, schema_like
-from verdigrid.functions.sql import named, union_all, with_exprs
+from verdigrid.functions.sql import named, with_exprs
 from verdigrid.operators.patches import BLOCK, Canvas, block_patches, map_canvases, patch_columns
-from verdigrid.storage.scratch import measure, scratch_table
+from verdigrid.storage.outputs import write_table
+from verdigrid.storage.scratch import measure, scratch_folder
 from verdigrid.tiles import LEVEL, TileSet
 
 BLOCK_CELLS = 512
@@ -51,28 +55,36 @@ def grow(tiles: TileSet) -> TileSet:
     marked = tiles.derive(**{band: f"transform({band}, v -> coalesce(v, double('-inf')))"})
     news_columns = ", ".join(f"{name} ARRAY<{kind}>" for name, kind in _NEWS.items())
     patches, keys = block_patches(marked, side, 1), [*LEVEL, *BLOCK]
-    schema = schema_like(patches, keys, f"{patch_columns(_STATE)}, rim_steps DOUBLE, {news_columns}")
-    earliest, keep = {"earliest": "min(array_min(new_steps))"}, partial(scratch_table, row_cells=side**2)
-
-    live, settled = measure(map_canvases(patches, keys, [band], start, schema), **earliest), []
-    while live.facts["earliest"] is not None:
-        news = live.frame.selectExpr(*LEVEL, f"explode(arrays_zip({', '.join(_NEWS)})) AS item")
-        news = with_exprs(news, block_x="item.to_x", block_y="item.to_y")
-        inbox = news.groupBy(*keys).agg(*named(items="collect_list(item)"))
-        inbox = measure(inbox.select(*keys, *(f"items.{name}" for name in _NEWS))).for_join()
-        # No later news is earlier than the earliest now, so a rim reached by then can't change.
-        final = f"rim_steps <= {live.facts['earliest']}"
-        settled.append(live.frame.where(final))
-        waiting = live.frame.where(f"NOT {final}").drop(*_NEWS)
-        solved = map_records(waiting.join(inbox, keys), resume, schema)
-        live = measure(union_all([solved, waiting.join(inbox, keys, "left_anti")]), keep=keep, **earliest)
-
-    blocks = union_all([*settled, live.frame]).drop(*_NEWS)
+    schema = schema_like(patches, keys, f"{patch_columns(_STATE)}, {news_columns}")
+    spark = patches.sparkSession
+    folder = scratch_folder(spark).qualified()
+
+    solved = map_canvases(patches, keys, [band], start, schema)
+    for sweep in count():
+        keep = partial(write_table, path=f"{folder}/sweep={sweep}", row_cells=side**2)
+        written = measure(solved, keep=keep, news="sum(size(to_x))")
+        versions = spark.read.schema(schema_like(solved, schema.names, "sweep INT")).parquet(folder).drop(*_NEWS)
+        current = versions.groupBy(*keys).agg(*named(sweep="max(sweep)"))
+        if not written.facts["news"]:
+            break
+        news = written.frame.selectExpr(*LEVEL, f"explode(arrays_zip({', '.join(_NEWS)})) AS item")
+        inbox = with_exprs(news, block_x="item.to_x", block_y="item.to_y").groupBy(*keys)
+        inbox = inbox.agg(*named(items="collect_list(item)")).select(*keys, *(f"items.{name}" for name in _NEWS))
+        solved = map_records(_stored_blocks(versions, inbox.join(current, keys)), resume, schema)
+
+    blocks = _stored_blocks(versions, current)
     tile_schema = schema_like(blocks, LEVEL, "x INT, y INT, steps ARRAY<INT>, value ARRAY<DOUBLE>")
     frame = map_records(blocks, lambda row: _stored_tiles(row, side, tile_size), tile_schema)
     return TileSet(frame, tiles.layout, _STATE)
 
 
+def _stored_blocks(versions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Give each wanted block its cells as written in its ``sweep``; the other sweeps' files aren't opened."""
+    wanted = measure(wanted, ranged=[*LEVEL, *BLOCK], sweeps="collect_set(sweep)")
+    candidates = versions.where(wanted.in_range & F.col("sweep").isin(list(wanted.facts["sweeps"] or [])))
+    return candidates.join(wanted.for_join(), [*LEVEL, *BLOCK, "sweep"])
+
+
 def _canvas(row: Record) -> Canvas:
     cells = np.stack([row[name] for name in _STATE]).reshape(len(_STATE), row["rows"], row["cols"])
     return Canvas({name: row[name] for name in (*LEVEL, *BLOCK)}, row["col0"], row["row0"], cells)
@@ -88,21 +100,20 @@ def _solve(block: Canvas, side: int) -> Record:
     steps, value = block.cells
     changed = np.isfinite(steps) & (block.cells != before).any(axis=0)
     rows, cols = np.indices(steps.shape)
-    news, rim_steps = [], 0.0
+    news = []
     for dx, dy, rim, beyond in (
         (-1, 0, np.s_[1:-1, 1], np.s_[1:-1, 0]),
         (1, 0, np.s_[1:-1, -2], np.s_[1:-1, -1]),
         (0, -1, np.s_[1, 1:-1], np.s_[0, 1:-1]),
         (0, 1, np.s_[-2, 1:-1], np.s_[-1, 1:-1]),
     ):
-        rim_steps = np.max(steps[rim], where=(steps[rim] >= 0) & (steps[beyond] >= 0), initial=rim_steps)
         useful = changed[rim] & (steps[beyond] > steps[rim])
         row, col = rows[rim][useful], cols[rim][useful]
         target = np.broadcast_arrays(block.header["block_x"] + dx, block.header["block_y"] + dy, col)[:2]
         news.append(
             [*target, col + block.col0 - dx * side, row + block.row0 - dy * side, steps[row, col], value[row, col]]
         )
-    return block.patch(_STATE) | {"rim_steps": rim_steps} | dict(zip(_NEWS, np.hstack(news)))
+    return block.patch(_STATE) | dict(zip(_NEWS, np.hstack(news)))
 
 
 def _spread(steps: np.ndarray, value: np.ndarray) -> None:
@@ -123,9 +134,9 @@ def _spread(steps: np.ndarray, value: np.ndarray) -> None:
         targets = np.clip(front + moves, 0, len(steps) - 1)
         entered = unreached[targets]
         offered = np.broadcast_to(value[front], targets.shape)[entered]
-        front, slot, count = np.unique(targets[entered], return_inverse=True, return_counts=True)
+        front, slot, offers = np.unique(targets[entered], return_inverse=True, return_counts=True)
         now += 1
-        unreached[front], steps[front], value[front] = False, now, np.bincount(slot, offered) / count
+        unreached[front], steps[front], value[front] = False, now, np.bincount(slot, offered) / offers
 
 
 def _stored_tiles(row: Record, side: int, tile_size: int) -> Iterator[Record]:

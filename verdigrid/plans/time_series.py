@@ -9,8 +9,8 @@ from verdigrid.functions.dates import utc_day
 from verdigrid.functions.sql import named
 from verdigrid.operators.composites import greenest, median
 from verdigrid.operators.histories import class_transitions, ndvi_anomalies, ndvi_trends, seasonal_peaks, yearly_change
+from verdigrid.operators.parcels import MergeRule, find_parcels
 from verdigrid.operators.points import sample_nearest_pass
-from verdigrid.operators.regions import find_regions, similar
 from verdigrid.operators.time_gaps import fill_ndvi_gaps
 from verdigrid.sources.tables import read_table, read_tiles
 from verdigrid.storage.catalog import Catalog
@@ -67,13 +67,16 @@ def fill_time_gaps(spark: SparkSession, source: str, output: str | None = None)
     return written.frame.drop("z_index")
 
 
-def segment_parcels(spark: SparkSession, source: str, output: str | None = None, threshold: float = 0.08) -> DataFrame:
-    """Propose field outlines by joining neighbouring cells whose vegetation follows the same yearly course.
+def segment_parcels(
+    spark: SparkSession, source: str, output: str | None = None, threshold: float = 0.08, min_cells: int = 8
+) -> DataFrame:
+    """Propose field outlines by merging neighbouring cells whose vegetation follows the same yearly course.
 
-    Neighbours join if their seasonal NDVI peaks differ by at most ``threshold``, as a root mean
-    square. Every cell with a reading lands in one parcel; the parcels are written to ``parcels``.
+    Parcels merge while their mean seasonal NDVI peaks differ by at most ``threshold``, as a root mean
+    square, and one of under ``min_cells`` joins its most similar neighbour. Every cell with a reading
+    lands in one parcel; the parcels are written to ``parcels``.
     """
-    regions = find_regions(seasonal_peaks(read_tiles(spark, source, timed=True)), similar(threshold), outlined=True)
+    regions = find_parcels(seasonal_peaks(read_tiles(spark, source, timed=True)), MergeRule(threshold, min_cells))
     outlines = regions.outlines().selectExpr(*LEVEL, "gx", "gy", "shore AS perimeter", "outline")
     measures = regions.measures().withColumnRenamed("mean", "mean_peak_ndvi")
     parcels = measures.join(outlines.hint("merge"), [*LEVEL, "gx", "gy"])
