@@ -10,8 +10,11 @@ from tests import brute_force, made_up
 from tests.brute_force import NEIGHBOURS
 from tests.support import Tables, assert_rows, rows_of
 from verdigrid.operators.components import connected_components
+from verdigrid.operators.fields import square_runs
 from verdigrid.plans import layers
 from verdigrid.plans.time_series import segment_parcels
+from verdigrid.sources.tables import TABLE_LAYOUT
+from verdigrid.storage.outputs import write_table
 
 
 def first_cell(region: set) -> dict:
@@ -185,3 +188,46 @@ def test_parcels_follow_crops_through_noise_and_cloud(spark, tmp_path):
         tiles += picture_tiles(nir.astype(float), 4 * number, instant=instant)
     parcels = rows_of(segment_parcels(spark, Tables.write(tmp_path, timed_tiles=tiles).path))
     assert sorted((row["cells"], row["tiles"]) for row in parcels) == [(early.sum(), 4), ((~early).sum(), 4)]
+
+
+def test_a_gradual_bridge_keeps_two_crops_apart_and_slivers_are_absorbed(spark, tmp_path):
+    # NDVI rises from 0.2 to 0.7 along one row, in steps well below the threshold.
+    ndvi = np.repeat([[0.2] * 24 + [0.7] * 24], 32, axis=0)
+    ndvi[10, 12:36], ndvi[25:27, 5:7] = np.linspace(0.2, 0.7, 24), -0.5
+    tiles = picture_tiles(100 * (1 + ndvi) / (1 - ndvi), instant=made_up.INSTANTS[0])
+    parcels = rows_of(segment_parcels(spark, Tables.write(tmp_path, timed_tiles=tiles).path))
+    assert sorted(round(row["mean_peak_ndvi"], 1) for row in parcels if row["cells"] > 700) == [0.2, 0.7]
+    assert min(row["cells"] for row in parcels) >= 8
+
+
+def test_outlines_of_speckle_that_touches_itself_across_many_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("verdigrid.operators.regions.BLOCK_CELLS", 16)
+    nir = np.where(np.random.default_rng(3).random((48, 64)) < 0.62, 10.0, 300.0)
+    test_water_outlines(spark, Tables.write(tmp_path / "in", layer_tiles=picture_tiles(nir)), tmp_path)
+
+
+def test_a_sweep_writes_only_the_blocks_that_it_solves(spark, tmp_path, monkeypatch):
+    written = []
+
+    def count_and_write(rows, **options):
+        written.append(write_table(rows, **options))
+        return written[-1]
+
+    monkeypatch.setattr("verdigrid.operators.wavefront.BLOCK_CELLS", 16)
+    monkeypatch.setattr("verdigrid.operators.wavefront.write_table", count_and_write)
+    nir = np.full((16, 64), 300.0)
+    nir[0, 0] = 10
+    source = Tables.write(tmp_path, layer_tiles=picture_tiles(nir))
+    assert_rows(layers.distance_to_water(spark, source.path), expected_distances(source), "layer zoom x y")
+    assert [blocks.count() for blocks in written] == [4, 1, 1, 1]
+
+
+def test_a_thin_diagonal_costs_its_length_and_an_interior_is_one_run(spark):
+    def squares(*points):
+        ring = [{"lat": float(lat), "lng": float(lng)} for lat, lng in (*points, points[0])]
+        columns = "field_id INT, zoom INT, ring ARRAY<STRUCT<lat DOUBLE, lng DOUBLE>>"
+        return square_runs(spark.createDataFrame([(1, 13, ring)], columns), TABLE_LAYOUT).collect()
+
+    # Ten degrees are 57 squares, so the diagonal's bounding box has over 3,000.
+    assert len(squares((0, 0), (10, 10), (10, 10.01), (0, 0.01))) < 3 * 57
+    assert sum(square.cuts == [0, 64 * 64] for square in squares(*made_up.box(-1, -1, 1, 1))) == 100

@@ -2,36 +2,39 @@
 
 from pyspark.sql import DataFrame
 
-from verdigrid.functions.sql import double, named, with_exprs
+from verdigrid.functions.sql import double, named, with_exprs, with_once
 from verdigrid.layout import WorldLayout
-from verdigrid.operators.cover import split_outlines, with_cuts, with_tile_box
+from verdigrid.operators.cover import with_tile_box
 from verdigrid.operators.skew import Crowding, lookup_join
 from verdigrid.operators.time_order import as_of_join, with_previous
 from verdigrid.operators.zonal import SERIES
 from verdigrid.sources.weather import READINGS
 from verdigrid.storage.scratch import checkpoint, measure
 
-# Squares of 8 by 8 cells fit one 64-bit word; they are dealt out to tasks 32 by 32.
-_WORD_SIDE = 8
-_BATCH_SIDE = 32
+SQUARE_CELLS = 64
 FIELDS_PER_LANE = 256
 
 
 def overlaps(fields: DataFrame, layout: WorldLayout, zoom: int) -> DataFrame:
     """Every pair of fields with cells in common on a world grid, with the counts and their Jaccard ``overlap``.
 
-    Fields become bit masks of small squares, and only masks of the same square are compared. Where
-    many fields meet in a square most of them do overlap, so the comparisons keep in proportion to
-    the result; such squares are split into lanes.
+    Only the runs of cells that fields have in the same square are compared, and only if their bounds
+    meet there. Squares with many fields are split into lanes.
     """
-    masks = checkpoint(_word_masks(with_exprs(fields, zoom=str(int(zoom))), layout))
-    crowding, square = Crowding.of(masks, ["x", "y"], FIELDS_PER_LANE), ["x", "y", "lane"]
-    left = crowding.split(masks, ["field_id"]).selectExpr(*square, "field_id AS field_a", "bits AS bits_a")
-    right = crowding.repeat(masks).selectExpr(*square, "field_id AS field_b", "bits AS bits_b")
-    pairs = left.join(right.hint("merge"), square).where("field_a < field_b AND bits_a & bits_b != 0")
-    pairs = checkpoint(pairs.groupBy("field_a", "field_b").agg(*named(shared_cells="sum(bit_count(bits_a & bits_b))")))
-
-    sizes = measure(masks.groupBy("field_id").agg(*named(cells="sum(bit_count(bits))")))
+    parts = checkpoint(square_runs(with_exprs(fields, zoom=str(int(zoom))), layout))
+    crowding, square = Crowding.of(parts, ["x", "y"], FIELDS_PER_LANE), ["x", "y", "lane"]
+    part = "struct(field_id, cuts, cells, west, east, north, south)"
+    left = crowding.split(parts, ["field_id"]).selectExpr(*square, f"{part} AS a")
+    right = crowding.repeat(parts).selectExpr(*square, f"{part} AS b")
+    meet = "a.field_id < b.field_id AND a.west < b.east AND b.west < a.east AND a.north < b.south AND b.north < a.south"
+    # The cuts of both together bound the cells that just one of the two has.
+    alone = "aggregate(sort_array(concat(a.cuts, b.cuts)), 0, (rest, cut) -> cut - rest)"
+    pairs = left.join(right.hint("merge"), square).where(meet)
+    pairs = pairs.groupBy(*named(field_a="a.field_id", field_b="b.field_id"))
+    pairs = pairs.agg(*named(shared_cells=f"sum(a.cells + b.cells - {alone}) div 2"))
+    pairs = checkpoint(pairs.where("shared_cells > 0"))
+
+    sizes = measure(parts.groupBy("field_id").agg(*named(cells="sum(cells)")))
     for side, other in ("ab", "ba"):
         pairs = lookup_join(with_exprs(pairs, field_id=f"field_{side}"), sizes, ["field_id"], [f"field_{other}"])
         pairs = pairs.drop("field_id").withColumnRenamed("cells", f"cells_{side}")
@@ -61,17 +64,37 @@ def with_weather(readings: DataFrame, weather: DataFrame, hours: float) -> DataF
     return joined.select(*readings.columns, *named(**{name: f"IF({fresh}, before.{name}, NULL)" for name in report}))
 
 
-def _word_masks(fields: DataFrame, layout: WorldLayout) -> DataFrame:
-    """``field_id``, each square ``x``, ``y`` where it has cells, and those cells as ``bits``."""
-    loops = split_outlines(with_tile_box(fields, layout, _WORD_SIDE), _WORD_SIDE)
-    for axis in "xy":
-        first, last = (f"int(floor({end}_{axis} / {_BATCH_SIDE})) * {_BATCH_SIDE}" for end in ("min", "max"))
-        loops = with_exprs(loops, **{f"batch_{axis}": f"explode(sequence({first}, {last}, {_BATCH_SIDE}))"})
-    batch = ["field_id", "batch_x", "batch_y"]
-    squares = loops.repartition(*batch)
-    for axis in "xy":
-        first, last = f"greatest(min_{axis}, batch_{axis})", f"least(max_{axis}, batch_{axis} + {_BATCH_SIDE - 1})"
-        squares = with_exprs(squares, **{axis: f"explode(sequence({first}, {last}))"})
-    cuts = with_exprs(with_cuts(squares, _WORD_SIDE), cut="explode(cuts)").where(f"cut < {_WORD_SIDE**2}")
-    masks = cuts.groupBy(*batch, "x", "y").agg(*named(bits="bit_xor(shiftleft(-1L, cut))"))
-    return masks.where("bits != 0").select("field_id", "x", "y", "bits")
+def square_runs(fields: DataFrame, layout: WorldLayout) -> DataFrame:
+    """``field_id``, each square ``x``, ``y`` where it has cells, and those as ``cuts`` with their count and bounds.
+
+    Edges give the runs of each row of cells, and runs give the squares, so nothing outside a field costs anything.
+    """
+    side = SQUARE_CELLS
+
+    def downwards(top: str, bottom: str) -> str:
+        return f"struct(xs[{top}] AS x0, ys[{top}] - 0.5D AS y0, xs[{bottom}] AS x1, ys[{bottom}] - 0.5D AS y1)"
+
+    edge = f"IF(ys[i - 1] < ys[i], {downwards('i - 1', 'i')}, {downwards('i', 'i - 1')})"
+    edges = with_tile_box(fields, layout, side)
+    edges = edges.selectExpr("field_id", f"inline(transform(sequence(1, size(ys) - 1), i -> {edge}))")
+    crossings = with_exprs(edges.where("ceil(y0) < ceil(y1)"), gy="explode(sequence(ceil(y0), ceil(y1) - 1))")
+    crossings = crossings.select(
+        "field_id", "gy", *named(y=f"gy div {side}", gx="ceil(x0 - 0.5D + (gy - y0) * (x1 - x0) / (y1 - y0))")
+    )
+    rows = crossings.repartition("field_id", "y").groupBy("field_id", "y", "gy")
+    runs = with_exprs(rows.agg(*named(gxs="sort_array(collect_list(gx))")), i="explode(sequence(1, size(gxs), 2))")
+    runs = with_exprs(runs, start="gxs[i - 1]", stop="gxs[i]").where("start < stop")
+    runs = with_exprs(runs, x=f"explode(sequence(start div {side}, (stop - 1) div {side}))")
+    runs = with_exprs(
+        runs,
+        row=f"int(gy % {side})",
+        start=f"int(greatest(start - x * {side}, 0))",
+        stop=f"int(least(stop - x * {side}, {side}))",
+    )
+    squares = runs.groupBy("field_id", "y", "x").agg(
+        *named(cuts=f"sort_array(flatten(collect_list(array(row * {side} + start, row * {side} + stop))))"),
+        *named(cells="sum(stop - start)", west="min(start)", east="max(stop)", north="min(row)", south="max(row) + 1"),
+    )
+    # A run that goes on in the next row needs no cut there, so a square within the field is a single run.
+    joined = "filter(cuts, (cut, i) -> NOT (cut <=> get(cuts, i - 1) OR cut <=> get(cuts, i + 1)))"
+    return with_exprs(with_once(squares, cuts="cuts"), cuts=joined)
