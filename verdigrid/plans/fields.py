@@ -6,6 +6,7 @@ from verdigrid.functions.sql import named, with_exprs
 from verdigrid.layout import WorldLayout
 from verdigrid.operators.cover import KeyIndex, mask_tiles, tile_cover
 from verdigrid.operators.fields import overlaps, with_previous_reading, with_weather
+from verdigrid.operators.nearby_weather import daily_reports, estimate_weather, field_places
 from verdigrid.operators.scenes import best_scenes
 from verdigrid.operators.zonal import SERIES, field_readings, summaries_with_overall, weakest, yearly_percentiles
 from verdigrid.sources.polygons import field_rings, read_fields, with_features
@@ -98,3 +99,10 @@ def weather_extract(spark: SparkSession, source: str, output: str | None = None)
     compact.where("ok").select("response_id", "compact.*").write.json(f"{folder}/weather")
     write_parquet(parsed.where("NOT ok").select("response_id", "reason", "body"), f"{folder}/quarantine")
     return compact.selectExpr("response_id", "ok", *READINGS, "to_json(compact) AS weather_json")
+
+
+def interpolate_weather(spark: SparkSession, source: str, radius: float = 50_000.0, neighbours: int = 5) -> DataFrame:
+    """Estimate the weather of fields on days without a report, from the nearest fields within ``radius`` metres."""
+    places = field_places(read_table(spark, source, "field_vertices"))
+    reports = daily_reports(parse_weather(read_table(spark, source, "weather_responses")))
+    return estimate_weather(places, reports, radius, neighbours)
