@@ -70,6 +70,8 @@ def spread(spark):
 
 @pytest.fixture(scope="session")
 def sample(pytestconfig) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample tables")
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("--scale", "sf0.01"))
 
 
@@ -79,7 +81,7 @@ def odd(tmp_path_factory) -> Tables:
 
 
 @pytest.fixture
-def cramped(odd, monkeypatch) -> Tables:
+def cramped(odd, spread, monkeypatch) -> Tables:
     for name, limit in CRAMPED_LIMITS.items():
         monkeypatch.setattr(name, limit)
     return odd

@@ -12,7 +12,7 @@ import pytest
 from tests import brute_force, made_up
 from tests.support import Tables, assert_rows, millis, rows_of, utc
 from verdigrid.layout import FloatingLayout, WorldLayout
-from verdigrid.plans import ingest
+from verdigrid.plans import catalogs, ingest
 from verdigrid.plans.rendering import serve_tiles
 from verdigrid.plans.summaries import zonal_summary
 from verdigrid.storage.catalog import Catalog
@@ -192,6 +192,12 @@ def test_an_ingested_catalog_serves_summaries_and_tiles_in_its_own_crs(spark, od
     assert (summary["tiles"], summary["cells"]) == (4, sum(map(len, tiles.values())))
     assert summary["score"] == pytest.approx(sum(map(np.mean, tiles.values())))
 
+    levels = rows_of(catalogs.layer_metadata(spark, tmp_path / "catalog"))
+    copied = rows_of(catalogs.write_catalog(spark, tmp_path / "catalog").select("copies"))
+    assert copied == [{"copies": 1}] * sum(level["stored_tiles"] for level in levels)
+    with pytest.raises(ValueError, match="table of tile versions"):
+        catalogs.upsert_catalog(spark, tmp_path / "catalog")
+
     (image,) = rows_of(serve_tiles(spark, requests.path, catalog=tmp_path / "catalog"))
     painted = {
         (255 * 256 + pos % 256, 255 * 256 + pos // 256)
@@ -245,7 +251,7 @@ def test_a_floating_layout_keeps_the_cells_of_the_source(spark, tmp_path):
     assert {
         (row["gy"], row["gx"]): row["b0"] for row in rows_of(catalog.tiles().world_cells())
     } == dict(np.ndenumerate(cells))
-    assert sorted(row["reason"] for row in rows_of(catalog.read("quarantine"))) == ["other_crs", "unreadable"]
+    assert sorted(row["reason"] for row in rows_of(catalog.read("quarantine"))) == ["corrupt_blocks", "other_crs"]
     metadata = json.loads(catalog.attributes().first().value)
     assert (metadata["crs"], metadata["extent"]["xmin"], metadata["extent"]["xmax"]) == ("EPSG:32633", 500_000, 500_960)
 
@@ -259,3 +265,37 @@ def test_rasters_may_reach_the_poles_and_cross_the_180th_meridian(spark, tmp_pat
     globe, *straddling = sorted(ingest.ingest_layer_folder(spark, source.path, pyramid=False).collect())
     assert (globe.zoom, globe.cells) == (0, 256 * 256)
     assert [(tile.zoom, tile.x, tile.y) for tile in straddling] == [(9, 0, 255), (9, 511, 255)]
+
+
+def test_fine_rasters_keep_their_zoom_or_are_quarantined(spark, tmp_path):
+    sizes, cells = {"drone": 0.005, "absurd": 1e-6}, np.ones((9, 9), "u1")
+    files = {f"single/{name}.tif": made_up.geotiff(cells, 3857, 5.0, 5.0, size) for name, size in sizes.items()}
+    source = Tables.write(tmp_path / "in", raster_files=made_up.file_rows(files))
+    tiles = ingest.ingest_layer_folder(spark, source.path, tmp_path / "out", pyramid=False).collect()
+    assert {(tile.layer, tile.zoom) for tile in tiles} == {("drone", 25)}
+    refused = Catalog(spark, tmp_path / "out").read("quarantine").select("layer", "reason")
+    assert refused.collect() == [("absurd", "cells_too_fine")]
+
+
+def test_ingested_catalogs_describe_themselves(spark, odd, tmp_path):
+    keys = defaultdict(list)
+    for kind in ("spatial", "timed"):
+        for layer, instant, zoom, cells in scene_levels(odd, kind == "timed"):
+            keys[kind, layer, zoom] += [(x, y, instant) for x, y in brute_force.by_tile(cells, 256)]
+    expected = []
+    for (kind, layer, zoom), tiles in keys.items():
+        xs, ys, instants = zip(*tiles)
+        epsg, east, north = (4326, 180, 90) if kind == "spatial" else (3857, *[math.pi * brute_force.RADIUS] * 2)
+        width, height = 2 * east / 2**zoom, 2 * north / 2**zoom
+        expected.append(
+            {"kind": kind, "layer": layer, "zoom": zoom, "epsg": epsg, "tile_size": 256}
+            | {"base_zoom": max(key[2] for key in keys if key[:2] == (kind, layer)), "tile_keys": len(tiles)}
+            | {"min_x": min(xs), "min_y": min(ys), "max_x": max(xs), "max_y": max(ys)}
+            | {"xmin": min(xs) * width - east, "ymin": north - (max(ys) + 1) * height}
+            | {"xmax": (max(xs) + 1) * width - east, "ymax": north - min(ys) * height}
+            | {"cell_width": width / 256, "cell_height": height / 256}
+            | {"times": sorted({millis(instant) for instant in instants if instant})}
+        )
+    assert_rows(ingest.describe_ingested_catalogs(spark, odd.path, tmp_path), expected, "kind layer zoom")
+    timed = [row for row in expected if row["kind"] == "timed"]
+    assert_rows(ingest.describe_ingested_catalogs(spark, tmp_path / "timed"), timed, "layer zoom")

@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from verdigrid.operators.cover import covered_tiles
+from tests import made_up
+from tests.support import Tables
+from verdigrid.operators.cover import covered_tiles, join_tiles
 from verdigrid.operators.histories import ndvi_trends
 from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.skew import lookup_join
@@ -13,7 +15,7 @@ from verdigrid.operators.zonal import field_readings
 from verdigrid.session import defaults
 from verdigrid.sources.polygons import read_fields
 from verdigrid.sources.tables import read_tiles
-from verdigrid.storage.catalog import Catalog
+from verdigrid.storage.catalog import Catalog, index_filter
 from verdigrid.storage.scratch import measure, output_folder, shared_folder
 
 
@@ -75,7 +77,8 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    java = SimpleNamespace(hadoopConfiguration=lambda: {"fs.defaultFS": "file:///"})
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn", _jsc=java)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -85,3 +88,20 @@ def test_defaults_leave_the_session_as_the_user_set_it(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
         assert spark.conf.get("spark.sql.files.minPartitionNum") == "5"
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_distant_requests_skip_the_index_between_them(spark, plan, tmp_path):
+    places = [(0, 0), (1, 0), (4000, 4000), (8191, 8191)]
+    tiles = [made_up.tile_row(number, "l", x=x, y=y) for number, (x, y) in enumerate(places)]
+    Catalog(spark, tmp_path / "out").save(read_tiles(spark, Tables.write(tmp_path, layer_tiles=tiles).path))
+    wanted = spark.createDataFrame([("l", 13, 1, 0), ("l", 13, 8191, 8191)], "layer STRING, zoom INT, x INT, y INT")
+    found = join_tiles(wanted, read_tiles(spark, tmp_path / "out", "red", "nir"), ["x"]).frame
+    pushed = re.findall(r"GreaterThanOrEqual\(z_index,(\d+)\),LessThanOrEqual\(z_index,(\d+)\)", plan(found))
+    assert pushed == [("1", "1"), (str(4**13 - 1),) * 2] and found.count() == 2
+
+
+def test_an_index_filter_stays_small_and_keeps_the_widest_gaps(spark):
+    wanted = spark.range(20_000).selectExpr("id * 3 + id div 2000 * 1000000000 AS z_index")
+    condition = index_filter(wanted)
+    assert condition.count(" OR ") < 64 and wanted.where(condition).count() == 20_000
+    assert wanted.selectExpr("z_index + 500000000 AS z_index").where(condition).count() == 0

@@ -5,11 +5,13 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.support import BANDS, Tables, assert_rows, millis, rows_of, thorough
 from verdigrid.functions import geodesy
+from verdigrid.operators.blend import solve_gains
 from verdigrid.plans import projections
 from verdigrid.plans.fields import best_scene_per_field
 from verdigrid.storage.catalog import Catalog
@@ -147,6 +149,26 @@ def test_approximate_reprojection_stays_within_its_tolerance(spark, plain_tables
     assert not rows
 
 
+def test_approximate_reprojection_has_no_seams_between_chunks(spark, tmp_path):
+    header = {"layer": "l", "xmin": 380_000.0, "cell_size": 240.0, "n_cols": 1100, "n_rows": 1100}
+    places = {32633: 5_600_000.0, 32733: 4_664_000.0}
+    source = Tables.write(
+        tmp_path,
+        scenes=[header | {"scene_id": epsg, "epsg": epsg, "ymax": ymax} for epsg, ymax in places.items()],
+        scan_lines=[
+            {"scene_id": epsg, "band": "4", "line_no": line, "cells": [1] * 1100}
+            for epsg, line in product(places, range(1100))
+        ],
+    )
+    found = projections.approx_reproject(spark, source.path, ["4"]).selectExpr("scene_id", "(gx << 32) + gy AS cell")
+    found = found.toArrow()
+    for scene_id, raster in rasters(source, ["4"]).items():
+        cells = found["cell"].to_numpy()[found["scene_id"].to_numpy() == scene_id]
+        gx, gy, u, v = raster.world_cells(9)
+        assert len(np.unique(cells)) == len(cells)
+        assert np.isin(((gx << 32) + gy)[raster.holds(u, v, margin=0.125)], cells).all()
+
+
 def test_resampling_to_a_common_grid(spark, plain_tables):
     expected = []
     for band in {line["band"] for line in plain_tables.rows("scan_lines")}:
@@ -176,6 +198,21 @@ def test_layers_move_to_degrees_unchanged(spark, plain_tables, tmp_path):
     assert all('"EPSG:4326"' in row["value"] for row in rows_of(Catalog(spark, tmp_path).attributes()))
 
 
+def test_gains_are_exact_however_scenes_are_grouped(spark):
+    # 2,000 scenes on a grid make four groups. A strong prior keeps the steps few.
+    grid, prior, random = np.arange(2000).reshape(40, 50), 1.0, np.random.default_rng(0)
+    a, b = (np.append(rows, cols) for rows, cols in ((grid[:-1], grid[:, :-1]), (grid[1:], grid[:, 1:])))
+    plots, gaps = np.tile(random.integers(1, 50, len(a)), 2), random.normal(0, 0.3, len(a))
+    links = {"scene_id": np.append(a, b), "partner": np.append(b, a), "shortfall": np.append(gaps, -gaps)}
+    matrix = np.diag(np.bincount(links["scene_id"], plots) * (1 + prior))
+    matrix[links["scene_id"], links["partner"]] = -plots
+    exact = np.linalg.solve(matrix, np.bincount(links["scene_id"], plots * links["shortfall"]))
+
+    table = spark.createDataFrame(pa.table(links | {"plots": plots})).selectExpr("*", "'l' AS layer", "'red' AS band")
+    gains = solve_gains(table, prior).toArrow().sort_by("scene_id")["gain"]
+    assert np.abs(np.log(gains) - (exact - exact.mean())).max() < 1e-6
+
+
 @pytest.mark.parametrize("scenes_per_task", [500, thorough(2)])
 def test_mosaic_evens_out_brightness(spark, tmp_path, monkeypatch, scenes_per_task):
     monkeypatch.setattr("verdigrid.operators.blend.SCENES_PER_TASK", scenes_per_task)

@@ -10,6 +10,8 @@ from tests import brute_force, made_up
 from tests.support import Tables, assert_rows, millis, rank_error, rows_of
 from verdigrid.functions.colors import GREENS, HIGH_CONTRAST, ColorRamp
 from verdigrid.plans import rendering
+from verdigrid.sources.geotiff import GeoTiff
+from verdigrid.storage.images import stored_path
 
 
 def color(value: float | None, ramp: str) -> int:
@@ -83,11 +85,28 @@ def test_export_leaves_the_same_files_when_repeated(spark, plain_tables, tmp_pat
         assert files == {row["file_path"]: row["rgba"] for row in expected}
 
 
-def test_export_never_writes_outside_its_folder(spark, tmp_path):
-    source = Tables.write(tmp_path / "in", layer_tiles=[made_up.tile_row(1, "../escaped")])
-    with pytest.raises(Exception, match="would leave the output folder"):
-        rendering.export_png_tiles(spark, source.path, tmp_path / "out")
-    assert not (tmp_path / "escaped").exists()
+def test_no_layer_name_leaves_the_folder_or_stops_a_job(spark, tmp_path):
+    names = ["fine", "..", "../../escaped", ".", "", "a\0b", "é" * 200]
+    tiles = [made_up.tile_row(number, name) for number, name in enumerate(names)]
+    requests = [tile | {"request_id": tile["tile_id"]} for tile in tiles]
+    source, output = Tables.write(tmp_path / "in", layer_tiles=tiles, tile_requests=requests), tmp_path / "a" / "b"
+    assert rendering.serve_tiles(spark, source.path, output).where("found").count() == len(names)
+    exported = rows_of(rendering.export_png_tiles(spark, source.path, output / "images"))
+    assert {row["file_path"] for row in exported} == {f"{name}/13/4096/4096.png" for name in names}
+    files = {file: file.read_bytes() for file in tmp_path.rglob("*.png")}
+    assert files == {output / "images" / stored_path(row["file_path"]): row["png"] for row in exported}
+
+
+def test_ramps_of_any_length_colour_tiles_and_count_cells(spark, tmp_path):
+    ramps = {"fine": [((step - 2500) / 2500, step + 1) for step in range(5000)], "short": [(0.2, 7)]}
+    breaks = [{"ramp": name, "upper_bound": bound, "rgba": rgba} for name in ramps for bound, rgba in ramps[name][::-1]]
+    source = Tables.write(tmp_path / "in", layer_tiles=[made_up.tile_row(1, gaps=0)], color_breaks=breaks)
+    legend = rows_of(rendering.classify_colors(spark, source.path, tmp_path / "out"))
+    (values,) = ndvi_by_tile(source.rows("layer_tiles")).values()
+    assert 0.2 in values and len(legend) == 5001
+    for name, rgba in spark.read.parquet(f"{tmp_path}/out/colored").select("ramp", "rgba").collect():
+        assert rgba == [next((c for bound, c in ramps[name] if v is not None and v <= bound), 0) for v in values]
+        assert all(row["cells"] == rgba.count(row["rgba"]) for row in legend if row["ramp"] == name)
 
 
 def test_true_color(spark, tables):
@@ -144,3 +163,23 @@ def test_ramp_text():
     for text in ("", "0:fff", "0:ffffffff;0:00000000", "nan:ffffffff", "low:ffffffff"):
         with pytest.raises(ValueError):
             ColorRamp.parse(text)
+
+
+def test_exported_sheets_decode_to_the_merged_cells(spark, plain_tables, tmp_path):
+    levels, seen = brute_force.merged_levels(plain_tables.rows("layer_tiles")), 0
+    for row in rows_of(rendering.export_geotiffs(spark, plain_tables.path, tmp_path)):
+        file = tmp_path / row["layer"] / str(row["zoom"]) / f"{row['sheet_x']}_{row['sheet_y']}.tif"
+        raster, half = brute_force.read_tiff(file.read_bytes()), math.pi * brute_force.RADIUS
+        size, level = 2 * half / (16 << row["zoom"]), levels[row["layer"], row["zoom"], None]
+        own = np.array([cell for cell in level if (cell[0] // 512, cell[1] // 512) == (row["sheet_x"], row["sheet_y"])])
+        (left, top), (cols, rows) = own.min(axis=0), np.ptp(own, axis=0) + 1
+        expected = np.full((4, rows, cols), np.nan)
+        for gx, gy in own.tolist():
+            expected[:, gy - top, gx - left] = level[gx, gy]
+        assert file.read_bytes() == row["content"] and np.array_equal(raster.cells, expected, equal_nan=True)
+        assert (row["cells"], row["value_sum"]) == ((~np.isnan(expected)).any(axis=0).sum(), np.nansum(expected))
+        place = pytest.approx((left * size - half, half - top * size, size), abs=1e-6)
+        assert (row["xmin"], row["ymax"], row["cell_size"]) == (raster.xmin, raster.ymax, raster.cell_size) == place
+        assert GeoTiff(row["content"]).n_bands == 4
+        seen += len(own)
+    assert seen == sum(map(len, levels.values()))

@@ -2,14 +2,16 @@
 
 import random
 from contextlib import contextmanager
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force, made_up
-from tests.support import Tables, assert_rows, rows_of, write_rows
+from tests.support import Tables, assert_rows, rows_of, thorough, write_rows
 from tests.test_definitions import KEYS
 from verdigrid.cli import JOBS
+from verdigrid.operators.cover import KeyIndex
 from verdigrid.sources.tables import SCHEMAS
 from verdigrid.storage.store import Store
 from verdigrid.streaming.imagery import stream_scene_ingest
@@ -59,7 +61,7 @@ def test_shuffled_batches_with_a_replay(spark, odd, tmp_path, monkeypatch, job):
             yield draft
         raise InterruptedError
 
-    monkeypatch.setattr("verdigrid.streaming.batches.MAX_PARTS", 3)
+    monkeypatch.setattr("verdigrid.streaming.batches.MERGED_COMMITS", 2)
     deliver_and_run(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(Store, "commit", commit_and_stop)
@@ -79,7 +81,8 @@ def test_scene_ingest_in_one_batch(spark, sample):
     )
 
 
-def test_a_scene_waits_is_ingested_and_is_withdrawn(spark, tmp_path):
+@pytest.mark.parametrize("copied_bytes", [0, thorough(None)])
+def test_a_scene_waits_is_ingested_and_is_withdrawn(spark, tmp_path, copied_bytes):
     def arrive(files: dict[str, bytes]) -> tuple:
         for path, content in files.items():
             (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
@@ -93,7 +96,7 @@ def test_a_scene_waits_is_ingested_and_is_withdrawn(spark, tmp_path):
     assert arrive(files) == ("waiting", ["3"], [], 0)
     assert arrive({"l/s/s_B3.TIF": last}) == ("ingested", [], [], 4)
     assert arrive({"l/s/notes.txt": b"made up"}) == ("ingested", [], [], 4)
-    assert arrive({"l/s/copy of s_B3.TIF": last}) == ("refused", [], ["3"], 0)
+    assert arrive({"l/s/copy of s_B3.TIF": last[:copied_bytes]}) == ("refused", [], ["3"], 0)
 
 
 def test_refused_weather_is_quarantined_once(spark, odd, tmp_path):
@@ -105,3 +108,13 @@ def test_refused_weather_is_quarantined_once(spark, odd, tmp_path):
 def test_a_stream_without_any_file_yet(spark, tmp_path):
     (tmp_path / "weather_responses.parquet").mkdir()
     assert JOBS["stream_weather_daily"](spark, Tables(tmp_path).path).count() == 0
+
+
+def test_key_indexes_are_built_once_for_all_batches(spark, odd, tmp_path, monkeypatch):
+    for part in range(2):
+        rows = odd.rows("summary_requests")[part : part + 1]
+        write_rows(tmp_path / "summary_requests.parquet" / f"{part}.parquet", "summary_requests", rows)
+    built = Mock(wraps=KeyIndex.of)
+    monkeypatch.setattr(KeyIndex, "of", built)
+    JOBS["stream_zonal_summary"](spark, tmp_path, tmp_path / "out", odd.path, odd.path, files_per_batch=1)
+    assert Store(spark, tmp_path / "out").steps() == ["batch 0", "batch 1"] and built.call_count == 2

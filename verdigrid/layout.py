@@ -4,9 +4,10 @@ import math
 from dataclasses import dataclass
 
 from verdigrid.functions.geodesy import EARTH_RADIUS, EQUATOR_METRES, LAT_LNG, WEB_MERCATOR
-from verdigrid.functions.sql import clamp, double
+from verdigrid.functions.sql import double
 
-MAX_ZOOM = 22
+# Tile columns and rows are 32-bit integers, which can number no finer level.
+FINEST_ZOOM = 30
 
 # The columns of a floating layout for a raster that stays on its own grid.
 NATIVE_GRID = {
@@ -77,7 +78,7 @@ class WorldLayout:
     def zoom_for(self, cell_size: str = "cell_size", epsg: str = "epsg") -> str:
         """The zoom whose cells, at the equator, come closest to those of a raster in any CRS."""
         equator = f"IF({epsg} = {LAT_LNG}, 360, {double(EQUATOR_METRES)})"
-        return clamp(f"int(round(log2({equator} / ({self.tile_size} * {cell_size}))))", 0, MAX_ZOOM)
+        return f"greatest(int(round(log2({equator} / ({self.tile_size} * {cell_size})))), 0)"
 
     def grid(self) -> dict[str, str]:
         """The CRS, north-west corner and cell size of the level that the column ``zoom`` names."""

@@ -20,6 +20,7 @@ from verdigrid.layout import WorldLayout
 from verdigrid.operators.boxes import join_boxes
 from verdigrid.operators.merge import merge_histories, merge_tiles
 from verdigrid.operators.skew import Crowding
+from verdigrid.storage.catalog import index_filter, index_of
 from verdigrid.storage.scratch import measure
 from verdigrid.tiles import POSITION, TileSet
 
@@ -126,9 +127,9 @@ def tile_cover(polygons: DataFrame, index: KeyIndex) -> DataFrame:
     return with_once(cover, inside_cells="aggregate(cuts, 0, (rest, cut) -> cut - rest)")
 
 
-def covered_tiles(polygons: DataFrame, tiles: TileSet) -> TileSet:
+def covered_tiles(polygons: DataFrame, tiles: TileSet, index: KeyIndex | None = None) -> TileSet:
     """One merged tile for each polygon that has a cell in it, with the polygon's columns and ``cuts``."""
-    index = KeyIndex.of(tiles, dated="time_ms" in polygons.columns)
+    index = index or KeyIndex.of(tiles, dated="time_ms" in polygons.columns)
     cover = tile_cover(polygons, index).where("inside_cells > 0")
     return join_tiles(cover, tiles, polygons.drop("ring").columns, index.depth)
 
@@ -136,9 +137,10 @@ def covered_tiles(polygons: DataFrame, tiles: TileSet) -> TileSet:
 def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str], depth: int | None = None) -> TileSet:
     """Give each ``wanted`` row the merged tiles of its position, and of its ``time_ms`` if it has one.
 
-    The scan is limited to the layers, zooms and key ranges wanted. Few wanted rows are broadcast,
-    and so leave only their own tiles to be shuffled for the merge. Otherwise a position is split
-    into lanes if many rows want it (by the columns ``spread_by``), if it has many instants, or both.
+    The scan is limited to the layers, zooms and key ranges wanted, and in a catalog to their stretches
+    of the index. Few wanted rows are broadcast, and so leave only their own tiles to be shuffled for
+    the merge. Otherwise a position is split into lanes if many rows want it (by the columns
+    ``spread_by``), if it has many instants, or both.
     """
     keys = list(POSITION)
     if "time_ms" in wanted.columns:
@@ -146,6 +148,8 @@ def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str], dept
         wanted, keys = with_exprs(possible, instant="timestamp_millis(time_ms)"), tiles.keys
     measured = measure(wanted, ranged=keys)
     tiles = tiles.where(measured.in_range)
+    if tiles.indexed and keys == tiles.keys:
+        tiles = tiles.where(index_filter(with_exprs(measured.frame, z_index=index_of(tiles))))
     if measured.small:
         merged = _merged(
             tiles.with_frame(tiles.frame.join(measured.for_join().select(*keys), keys, "left_semi")), depth
@@ -164,9 +168,9 @@ def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str], dept
     return merged.with_frame(stored.join(wanted.hint("merge"), [*keys, *lanes]).drop("lane", "row_lane"))
 
 
-def inside_cells(polygons: DataFrame, tiles: TileSet) -> DataFrame:
+def inside_cells(polygons: DataFrame, tiles: TileSet, index: KeyIndex | None = None) -> DataFrame:
     """One row per polygon and inside cell of a stored tile, with the merged value of every band."""
-    covered = covered_tiles(polygons, tiles)
+    covered = covered_tiles(polygons, tiles, index)
     runs = with_exprs(covered.frame, run="explode(sequence(1, size(cuts), 2))").where("cuts[run - 1] < cuts[run]")
     cells = with_exprs(runs, pos="explode(sequence(cuts[run - 1], cuts[run] - 1))")
     return with_exprs(cells, **{band: covered.cell(band) for band in tiles.bands}).drop("cuts", "run", "inside_cells")

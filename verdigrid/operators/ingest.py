@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from verdigrid.functions.cells import count_data, sum_data
-from verdigrid.functions.sql import named, with_exprs
-from verdigrid.layout import FloatingLayout, Layout, WorldLayout
+from verdigrid.functions.sql import named, union_all, with_exprs
+from verdigrid.layout import FINEST_ZOOM, FloatingLayout, Layout, WorldLayout
 from verdigrid.operators.maintenance import write_layers
 from verdigrid.operators.skew import lookup_join
 from verdigrid.operators.warp import BORDER, CHUNK, warp_and_merge
-from verdigrid.sources.rasters import decode_pieces, raster_header, spread_bands
+from verdigrid.sources.rasters import Damage, decode_pieces, files_among, pieces_of, raster_header, spread_bands
 from verdigrid.sources.scene_folders import (
+    SCENE,
     audit_folders,
     band_names,
     describe_files,
@@ -39,26 +40,27 @@ def ingest_scene_folders(
 
     A layer takes the zoom that suits its first scene by name, and that order also decides where
     scenes overlap. Timed layers keep instants apart. The commit also holds this run's reports:
-    ``quarantine`` lists refused scenes and ``mixed_zooms`` layers whose scenes suit different zooms.
+    ``quarantine`` lists refused scenes and the files whose corrupt blocks were left out, and
+    ``mixed_zooms`` the layers whose scenes suit different zooms.
     """
-    folders = audit_folders(describe_files(files, bands, verify=True), bands)
-    folders = with_exprs(folders, reason="coalesce(band_fault, time_fault)" if timed else "band_fault")
-    folders = checkpoint(folders.drop("metadata", "quality"))
-    scenes = with_georeference(folders.where("reason IS NULL"))
-    suited = layout.zoom_for()
+    folders, suited = with_georeference(audit_folders(describe_files(files, bands), bands)), layout.zoom_for()
+    faults = f"band_fault, {'time_fault' if timed else 'NULL'}, IF({suited} > {FINEST_ZOOM}, 'cells_too_fine', NULL)"
+    folders = checkpoint(with_exprs(folders, reason=f"coalesce({faults})").drop("metadata", "quality"))
+    scenes = folders.where("reason IS NULL")
     layers = scenes.groupBy("layer").agg(
         *named(zoom=f"min_by({suited}, scene)", zooms=f"sort_array(collect_set({suited}))")
     )
     layers = measure(layers, top="coalesce(max(zoom), 0)")
 
-    shared, names = [*LEVEL, "instant"] if timed else LEVEL, band_names(bands)
+    shared, damage = [*LEVEL, "instant"] if timed else LEVEL, Damage(files)
     scenes = lookup_join(scenes, layers, ["layer"], ["scene"])
-    chunks = scene_patches(files, scenes, [*shared, "scene", *RASTER], names, CHUNK, BORDER)
+    chunks = scene_patches(files, scenes, [*shared, *RASTER], bands, CHUNK, BORDER, damage)
+    base = warp_and_merge(chunks, SCENE, shared, band_names(bands), layout, "bilinear")
     with catalog.commit(step) as draft:
-        draft.overwrite(QUARANTINE, refusals(folders))
+        written = write_layers(draft, base, layers.facts["top"])
+        draft.overwrite(QUARANTINE, refusals(folders, damage))
         draft.overwrite(MIXED_ZOOMS, layers.frame.where("size(zooms) > 1"))
-        base = warp_and_merge(chunks, shared, ["scene"], names, layout, "bilinear")
-        return write_layers(draft, base, layers.facts["top"])
+    return written
 
 
 def ingest_rasters(
@@ -73,31 +75,35 @@ def ingest_rasters(
 
     With ``multiband`` a layer is its first readable file by path, with all bands as ``b0``, ``b1``...
     Otherwise it is the first band of all its files, merged in path order. The first file sets the
-    zoom or, in a floating layout, the grid. Files that aren't used are listed in ``quarantine``.
+    zoom or, in a floating layout, the grid. ``quarantine`` lists the files that aren't used, and those whose
+    corrupt blocks were left out.
     """
-    headers = files.select("file_path", "layer", raster_header("content", verify=True).alias("raster"))
+    headers = files.select("file_path", "layer", raster_header(files).alias("raster"))
     headers = checkpoint(headers.select("file_path", "layer", "raster.*"))
-    layers = measure(_layer_grids(headers.where("problem IS NULL"), layout), top="max(zoom)", bands="max(layer_bands)")
     floating = isinstance(layout, FloatingLayout)
+    too_fine = "false" if floating else f"{layout.zoom_for()} > {FINEST_ZOOM}"
+    usable = headers.where(f"problem IS NULL AND NOT {too_fine}")
+    layers = measure(_layer_grids(usable, layout), top="max(zoom)", bands="max(layer_bands)")
     headers = with_exprs(
         lookup_join(headers, layers, ["layer"], ["file_path"], "left"),
         reason=f"""CASE
             WHEN problem IS NOT NULL THEN 'unreadable'
+            WHEN {too_fine} THEN 'cells_too_fine'
             WHEN {"file_path != first_path" if multiband else "false"} THEN 'name_taken'
             WHEN {"epsg != grid_epsg" if floating else "false"} THEN 'other_crs' END""",
     )
 
     names = [f"b{band}" for band in range(layers.facts["bands"] or 1)] if multiband else ["b0"]
     shared = [*LEVEL, *layout.grid()] if floating else LEVEL
-    wanted = measure(headers.where("reason IS NULL").select("file_path", *shared, *RASTER))
-    contents = files.select("file_path", "content").join(wanted.for_join(), "file_path")
-    chunks = spread_bands(decode_pieces(contents, CHUNK, BORDER, len(names)), names)
+    wanted, damage = headers.where("reason IS NULL").select("file_path", *shared, *RASTER), Damage(files)
+    pieces = decode_pieces(files_among(files, wanted), ["file_path"], CHUNK, BORDER, len(names), damage)
+    chunks = spread_bands(pieces_of(pieces, wanted, ["file_path"], CHUNK), names)
+    base = warp_and_merge(chunks, ["file_path"], shared, names, layout, method)
+    refused = headers.where("reason IS NOT NULL").select("file_path", "layer", "reason", "problem")
     with catalog.commit() as draft:
-        draft.overwrite(
-            QUARANTINE, headers.where("reason IS NOT NULL").select("file_path", "layer", "reason", "problem")
-        )
-        base = warp_and_merge(chunks, shared, ["file_path"], names, layout, method)
-        return write_layers(draft, base, layers.facts["top"] if pyramid else None)
+        written = write_layers(draft, base, layers.facts["top"] if pyramid else None)
+        draft.overwrite(QUARANTINE, union_all([refused, damage.report("file_path", "layer")]))
+    return written
 
 
 def tile_totals(tiles: TileSet, *labels: str) -> DataFrame:

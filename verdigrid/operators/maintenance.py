@@ -1,5 +1,7 @@
 """Keeps stored catalogs current as tiles keep coming."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from verdigrid.functions.dates import period_start, utc_day
@@ -11,11 +13,13 @@ from verdigrid.operators.skew import lookup_join, matching
 from verdigrid.storage.catalog import TILES, Catalog, describe, write_attributes, write_tiles
 from verdigrid.storage.scratch import measure
 from verdigrid.storage.store import Draft
-from verdigrid.tiles import TileSet
+from verdigrid.tiles import LEVEL, TileSet
 
 
 def with_copies(tiles: TileSet) -> TileSet:
     """Unmerged tiles without repeated rows, each with the number of ``copies`` that share its key."""
+    if tiles.precedence is None:
+        return tiles.with_frame(with_exprs(tiles.frame, copies="1L"))
     counts = tiles.frame.groupBy(*tiles.keys).agg(*named(copies=f"count(DISTINCT {tiles.precedence})"))
     distinct = tiles.frame.dropDuplicates([*tiles.keys, tiles.precedence])
     counted = lookup_join(distinct, counts.where("copies > 1"), tiles.keys, [tiles.precedence], "left")
@@ -27,8 +31,10 @@ def apply_deliveries(catalog: Catalog, tiles: TileSet, period: str) -> None:
 
     Each commit notes how far the catalog has come, so only later tiles are ever applied: a repeated
     run changes nothing, and a stopped one goes on with the first unfinished delivery. Tiles that
-    turn up behind that mark can't be ranked any more, and are reported as an error.
+    turn up behind that mark have their keys merged again, so ``tiles`` must keep the versions it had.
     """
+    if lacking := sorted({"tile_id", "written_at"} - set(tiles.frame.columns)):
+        raise ValueError(f"Deliveries are ranked by {lacking}, which these tiles lack; give a table of tile versions")
     applied = catalog.properties().get("deliveries", {})
     mark = max((last for last, _ in applied.values()), default=-(2**63) + 1)
     stamped = with_exprs(
@@ -39,29 +45,46 @@ def apply_deliveries(catalog: Catalog, tiles: TileSet, period: str) -> None:
         *named(first="min(at)", last="max(at)", tiles="count(*)", behind=f"count_if(at <= {mark}L)")
     )
     deliveries = sorted(deliveries.collect())
-    if late := [name for name, _, _, _, behind in deliveries if behind > applied.get(name, (0, 0))[1]]:
-        raise ValueError(f"The deliveries from {late} have new tiles that are older than the catalog's newest")
-
     depth = KeyIndex.of(tiles).depth + 1
+
+    late = {
+        name: (min(last, mark), behind)
+        for name, _, last, _, behind in deliveries
+        if behind > applied.get(name, (0, 0))[1]
+    }
+    if late:
+        applied = applied | late
+        with catalog.commit(f"late tiles from {min(late)}") as draft:
+            draft.properties["deliveries"] = applied
+            earlier = tiles.where(f"written_at <= timestamp_micros({mark})")
+            write_tiles(draft, _newest_values(_incompletely_stored(catalog, earlier), None, depth), replaces=tiles.keys)
     for name, first, last, count, behind in deliveries:
         if last > mark:
             due = f"written_at BETWEEN timestamp_micros({max(first, mark + 1)}) AND timestamp_micros({last})"
             applied = applied | {name: (last, applied.get(name, (0, 0))[1] + count - behind)}
             with catalog.commit(f"delivery from {name}") as draft:
                 draft.properties["deliveries"] = applied
-                write_tiles(draft, _merged_with_stored(catalog, tiles.where(due), depth), replaces=tiles.keys)
+                write_tiles(draft, _newest_values(tiles.where(due), catalog, depth), replaces=tiles.keys)
     if not catalog.exists():
-        catalog.save(_merged_with_stored(catalog, tiles, depth))
+        catalog.save(_newest_values(tiles, None, depth))
+
+
+def _incompletely_stored(catalog: Catalog, tiles: TileSet) -> TileSet:
+    """All versions of the keys of which the catalog has merged fewer than there are."""
+    given = tiles.frame.groupBy(*tiles.keys).agg(*named(given="count(DISTINCT tile_id)"))
+    compared = given.join(catalog.tiles().frame.select(*tiles.keys, "versions"), tiles.keys, "left")
+    behind = compared.where("given > coalesce(versions, 0)")
+    return tiles.with_frame(matching(tiles.frame, behind, tiles.keys, ["tile_id"]))
 
 
-def _merged_with_stored(catalog: Catalog, delivery: TileSet, depth: int) -> TileSet:
+def _newest_values(delivery: TileSet, catalog: Catalog | None, depth: int) -> TileSet:
     """The delivered keys, where per cell and band the newest value wins, by ``written_at`` and then ``tile_id``.
 
-    Tiles count their ``versions`` and note when they were ``updated_at``.
+    What ``catalog`` has for a key takes part. Tiles count their ``versions`` and note when they were ``updated_at``.
     """
     keys, bands = delivery.keys, delivery.bands
     versions = delivery.frame.select(*keys, *bands, "tile_id", *named(updated_at="written_at", versions="0L"))
-    if catalog.exists():
+    if catalog and catalog.exists():
         stored = matching(catalog.tiles().frame.drop("z_index"), versions, keys, keys)
         versions = union_all([versions, stored])
     ranked = with_exprs(versions, age="struct(-unix_micros(updated_at), ~tile_id)")
@@ -86,13 +109,20 @@ def write_layers(draft: Draft, base: TileSet, top: int | None) -> TileSet:
     return written
 
 
-def write_pyramid_in_steps(catalog: Catalog, tiles: TileSet, name: str) -> TileSet:
+def write_pyramid_in_steps(catalog: Catalog, tiles: TileSet, version: str = "") -> TileSet:
     """Write each layer's highest zoom, merged, and all coarser levels; returns the coarser ones as written.
 
-    The base and every tier of levels are commits of their own, so a run that is started again
-    under the same ``name`` goes on after the last one finished.
+    The base and every tier of levels are commits of their own, so a run that is started again on the
+    same tiles goes on after the last one finished. Tiles are known by their labels; where values can
+    change under the same labels, ``version`` must change with them.
     """
-    done, bases = catalog.latest_run(name), base_zooms(tiles)
+    # One pass over the labels gives their digest, the base zooms and the most tiles of one key.
+    digest = f"sum(cast(xxhash64({', '.join(tiles.labels)}) AS DECIMAL(28)))"
+    per_key = tiles.frame.groupBy(*tiles.keys).agg(*named(digest=digest, depth="count(*)"))
+    layers = per_key.groupBy("layer").agg(*named(zoom="max(zoom)", digest="sum(digest)", depth="max(depth)"))
+    survey = measure(layers, top="max(zoom)", digest="string(sum(digest))", depth="max(depth)")
+    bases, name = replace(survey, frame=survey.frame.select(*LEVEL)), f"pyramid of {survey.facts['digest']} {version}"
+    done = catalog.latest_run(name)
 
     def keep(tier: TileSet, zooms: range | None = None) -> TileSet:
         step = f"{name}: {f'zooms {zooms.start} to {zooms[-1]}' if zooms else 'base'}"
@@ -102,7 +132,8 @@ def write_pyramid_in_steps(catalog: Catalog, tiles: TileSet, name: str) -> TileS
         with catalog.commit(step) as draft:
             return write_tiles(draft, tier, replaces=()) if zooms else write_tiles(draft, tier)
 
-    return build_pyramid(keep(merge_tiles(at_levels(tiles, bases)).windowed()), bases.facts["top"], keep)
+    base = merge_tiles(at_levels(tiles, bases), survey.facts["depth"] or 0).windowed()
+    return build_pyramid(keep(base), survey.facts["top"] or 0, keep)
 
 
 def write_pyramid(catalog: Catalog, tiles: TileSet) -> None:

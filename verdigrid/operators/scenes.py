@@ -13,6 +13,7 @@ from verdigrid.layout import NATIVE_GRID, FloatingLayout, WorldLayout
 from verdigrid.operators.boxes import join_boxes
 from verdigrid.operators.patches import Canvas, map_canvases, overlay, patch_columns
 from verdigrid.operators.skew import lookup_join
+from verdigrid.sources.rasters import Damage
 from verdigrid.sources.scene_folders import (
     CLOUD_FLAG,
     FILL_FLAG,
@@ -97,7 +98,7 @@ def with_calibration(folders: DataFrame, bands: Sequence[str]) -> DataFrame:
     )
 
 
-def reflectance(files: DataFrame, scenes: DataFrame, bands: Sequence[str]) -> TileSet:
+def reflectance(files: DataFrame, scenes: DataFrame, bands: Sequence[str], damage: Damage | None = None) -> TileSet:
     """Top-of-atmosphere reflectance of calibrated scenes, with cloud and fill blanked out.
 
     Each tile also lists, band by band, how many values were ``masked`` and ``kept``, and the
@@ -108,7 +109,8 @@ def reflectance(files: DataFrame, scenes: DataFrame, bands: Sequence[str]) -> Ti
     def calibrate(tiles: Iterator[Canvas]) -> Iterator[Record]:
         for tile in tiles:
             sun, gains, offsets = (tile.header[name] for name in calibration)
-            stored, hidden = tile.cells[:-1], tile.cells[-1].astype(int) & (FILL_FLAG | CLOUD_FLAG) != 0
+            stored, flags = tile.cells[:-1], np.nan_to_num(tile.cells[-1], nan=FILL_FLAG).astype(int)
+            hidden = flags & (FILL_FLAG | CLOUD_FLAG) != 0
             tile.cells = (gains[:, None, None] * stored + offsets[:, None, None]) / np.sin(np.radians(sun))
             tile.cells[:, hidden] = np.nan
             values = tile.cells.reshape(len(names), -1)
@@ -120,7 +122,7 @@ def reflectance(files: DataFrame, scenes: DataFrame, bands: Sequence[str]) -> Ti
                 "total": np.nansum(values, axis=1),
             }
 
-    patches, given = _folder_patches(files, scenes, bands, layout, calibration)
+    patches, given = _folder_patches(files, scenes, bands, layout, calibration, damage)
     statistics = "masked ARRAY<INT>, kept ARRAY<INT>, low ARRAY<DOUBLE>, high ARRAY<DOUBLE>, total ARRAY<DOUBLE>"
     schema = schema_like(patches, [*_SCENE_TILE, *NATIVE_GRID], f"{patch_columns(names, 'FLOAT')}, {statistics}")
     return TileSet(map_canvases(patches, _SCENE_TILE, given, calibrate, schema), layout, names)
@@ -142,13 +144,18 @@ def band_summaries(calibrated: DataFrame, bands: Sequence[str]) -> DataFrame:
 
 
 def _folder_patches(
-    files: DataFrame, scenes: DataFrame, bands: Sequence[str], layout: FloatingLayout, kept: Sequence[str]
+    files: DataFrame,
+    scenes: DataFrame,
+    bands: Sequence[str],
+    layout: FloatingLayout,
+    kept: Sequence[str],
+    damage: Damage | None = None,
 ) -> tuple[DataFrame, tuple[str, ...]]:
-    names = band_names([*bands, QUALITY_BAND])
+    bands = [*bands, QUALITY_BAND]
     with_quality = "IF(has_quality, array_append(bands, quality), bands)"
     scenes = with_exprs(with_georeference(scenes), bands=with_quality, **NATIVE_GRID)
-    patches = scene_patches(files, scenes, [*SCENE, *NATIVE_GRID, *kept], names, layout.tile_size)
-    return patches.withColumnsRenamed({"block_x": "x", "block_y": "y"}), names
+    patches = scene_patches(files, scenes, [*NATIVE_GRID, *kept], bands, layout.tile_size, damage=damage)
+    return patches.withColumnsRenamed({"block_x": "x", "block_y": "y"}), band_names(bands)
 
 
 def _corners(scenes: DataFrame) -> DataFrame:

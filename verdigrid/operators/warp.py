@@ -11,6 +11,7 @@ from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from verdigrid.functions.arrow import Record, schema_like
 from verdigrid.functions.geodesy import transform
@@ -46,20 +47,26 @@ def resample(
     def task(canvases: Iterator[Canvas]) -> Iterator[Record]:
         return (piece.patch(names) for chunk in canvases for piece in _resample_chunk(chunk, side, methods, tolerance))
 
-    return TileSet(_map_chunks(chunks, source, bands, layout, task, patch_columns(names)), layout, tuple(names))
+    schema = schema_like(chunks, source, f"x INT, y INT, {patch_columns(names)}")
+    return TileSet(_map_chunks(chunks, source, bands, layout, task, schema), layout, tuple(names))
 
 
 def warp_and_merge(
-    chunks: DataFrame, shared: Sequence[str], order: Sequence[str], bands: Sequence[str], layout: Layout, method: str
+    chunks: DataFrame, raster: Sequence[str], shared: Sequence[str], bands: Sequence[str], layout: Layout, method: str
 ) -> TileSet:
-    """Resample rasters and merge those that agree on ``shared``; the first value by ``order`` wins."""
+    """Resample rasters and merge those that agree on ``shared``.
+
+    The columns ``raster`` identify each, and the first value in their order wins.
+    """
     methods, side = [_METHODS[method]], layout.tile_size
 
     def task(canvases: Iterator[Canvas]) -> Iterator[Record]:
         pieces = (piece for chunk in canvases for piece in _resample_chunk(chunk, side, methods, 0))
         return (piece.patch(bands) for piece in _uncovered(pieces, shared, side))
 
-    pieces = _map_chunks(chunks, [*shared, *order], bands, layout, task, patch_columns(bands, PACKED))
+    order = [name for name in raster if name not in shared]
+    schema = schema_like(chunks, [*shared, *order], f"x INT, y INT, {patch_columns(bands, PACKED)}")
+    pieces = _map_chunks(chunks, raster, bands, layout, task, schema)
     return overlay(pieces, [*shared, "x", "y"], layout, bands, order)
 
 
@@ -94,9 +101,8 @@ def _join_lines(lines: str, cols: str, rows: str, cell_type: str) -> str:
 
 
 def _map_chunks(
-    chunks: DataFrame, source: Sequence[str], bands: Sequence[str], layout: Layout, task: Callable, columns: str
+    chunks: DataFrame, source: Sequence[str], bands: Sequence[str], layout: Layout, task: Callable, schema: StructType
 ) -> DataFrame:
-    schema = schema_like(chunks, source, f"x INT, y INT, {columns}")
     world = layout.world_cells() if isinstance(layout, WorldLayout) else "bigint(NULL)"
     return map_canvases(with_exprs(chunks, world=world, **layout.grid()), [*source, *BLOCK], bands, task, schema)
 
@@ -107,11 +113,12 @@ def _resample_chunk(chunk: Canvas, side: int, methods: list, tolerance: float) -
     right, bottom = min(left + CHUNK, header["n_cols"]), min(top + CHUNK, header["n_rows"])
     chunk = Canvas(header, left + chunk.col0, top + chunk.row0, chunk.cells)
     chunk = chunk.reframed(left - BORDER, top - BORDER, right + BORDER, bottom + BORDER)
-    across, down = _target_cells(header, np.linspace(left, right, 17), np.linspace(top, bottom, 17)[:, None])
+    u, v = (np.linspace(low - tolerance, high + tolerance, 17) for low, high in ((left, right), (top, bottom)))
+    across, down = _target_cells(header, u, v[:, None])
     # A world grid ends at its top and bottom rows, and goes on across the 180th meridian.
     world = header["world"]
     for gy, gx in product(_by_tile(down, side, world), _by_tile(across, side)):
-        u, v = _interpolated_positions(header, gx, gy, tolerance) if tolerance else _source_positions(header, gx, gy)
+        u, v = _interpolated(header, gx, gy, side, tolerance) if tolerance else _source_positions(header, gx, gy)
         owned = (u >= left) & (u < right) & (v >= top) & (v < bottom)
         rows, cols = np.flatnonzero(owned.any(axis=1)), np.flatnonzero(owned.any(axis=0))
         if not rows.size:
@@ -150,15 +157,21 @@ def _source_positions(header: Record, gx: np.ndarray, gy: np.ndarray) -> np.ndar
     return np.stack(np.broadcast_arrays(x - header["xmin"], header["ymax"] - y)) / header["cell_size"]
 
 
-def _interpolated_positions(header: Record, gx: np.ndarray, gy: np.ndarray, tolerance: float) -> np.ndarray:
-    """Positions interpolated within a lattice of exact ones, refined until its midpoints are close enough."""
+def _interpolated(header: Record, gx: np.ndarray, gy: np.ndarray, side: int, tolerance: float) -> np.ndarray:
+    """Positions interpolated within a lattice of exact ones, refined until its midpoints are close enough.
+
+    The lattice spans the whole target tile, so all chunks that meet the tile agree on who owns each cell.
+    """
+    if not gx.size or not gy.size:
+        return _source_positions(header, gx, gy)
+    tile_x, tile_y = (axis[0] // side * side + np.arange(side) for axis in (gx, gy))
     steps = 1
-    while steps < max(gx.size, gy.size):
-        fine_x, fine_y = (np.linspace(axis[0], axis[-1] + 1, 2 * steps + 1) for axis in (gx, gy))
+    while steps < side:
+        fine_x, fine_y = (np.linspace(axis[0], axis[0] + side, 2 * steps + 1) for axis in (tile_x, tile_y))
         fine = _source_positions(header, fine_x, fine_y)
         estimate = _spread(fine[:, ::2, ::2], fine_x[::2], fine_y[::2], fine_x, fine_y)
         if np.abs(estimate - fine).max() <= tolerance:
-            return _spread(fine, fine_x, fine_y, gx, gy)
+            return _spread(fine, fine_x, fine_y, tile_x, tile_y)[:, gy[:, None] % side, gx % side]
         steps *= 2
     return _source_positions(header, gx, gy)
 

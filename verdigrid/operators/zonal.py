@@ -1,13 +1,14 @@
 """Statistics of the cells inside polygons, for whole tables of polygons at once."""
 
 from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 
 from verdigrid.functions.cells import VEGETATION_EDGES, bin_tests, ndvi, ndvi_percent
 from verdigrid.functions.dates import utc_day
 from verdigrid.functions.sql import double, named, union_all, with_exprs
-from verdigrid.operators.cover import inside_cells
+from verdigrid.operators.cover import KeyIndex, inside_cells
 from verdigrid.operators.skew import lookup_join
 from verdigrid.sources.polygons import AxisOrder, parse_polygons
 from verdigrid.storage.scratch import measure
@@ -52,7 +53,11 @@ class Questions:
 
 
 def vegetation_summary(
-    polygons: DataFrame, tiles: TileSet, by: Sequence[str], edges: Sequence[float] = VEGETATION_EDGES
+    polygons: DataFrame,
+    tiles: TileSet,
+    by: Sequence[str],
+    edges: Sequence[float] = VEGETATION_EDGES,
+    index: KeyIndex | None = None,
 ) -> DataFrame:
     """Summarise NDVI times 100 inside polygons, per group of the polygon and tile columns ``by``.
 
@@ -60,7 +65,7 @@ def vegetation_summary(
     ``cells``, ``mean`` and the shares in ``hist`` cover the valid cells. ``score`` is the sum of
     the tiles' means, so unlike ``mean`` it grows with the polygon and depends on the tile grid.
     """
-    per_tile, totals = _tile_totals(_values(polygons, tiles, ndvi_percent), by, edges)
+    per_tile, totals = _tile_totals(_values(polygons, tiles, ndvi_percent, index), by, edges)
     return per_tile.groupBy(*by).agg(*totals)
 
 
@@ -75,18 +80,20 @@ def answer_summaries(
     *catalogs: TileSet,
     axis_order: AxisOrder = "latlng",
     edges: Sequence[float] = VEGETATION_EDGES,
+    indexes: Sequence[KeyIndex] = (),
 ) -> DataFrame:
     """One :func:`vegetation_summary` per request, with ``status`` 'ok', 'empty' or 'bad_polygon'.
 
     Requests with a ``time_ms`` go to the timed one of ``catalogs``, the others to the spatial one.
-    ``total`` is the score as clients display it; ``reason`` says why a polygon was refused.
+    ``total`` is the score as clients display it; ``reason`` says why a polygon was refused. A caller
+    that asks again and again passes the catalogs' ``indexes``, so that they are built once.
     """
     questions = Questions(requests, [*LEVEL, "time_ms"], axis_order)
     dated = questions.accepted().where("time_ms IS NOT NULL")
     undated = questions.accepted().where("time_ms IS NULL").drop("time_ms")
     summaries = (
-        vegetation_summary(dated if tiles.timed else undated, questions.narrow(tiles), ["question"], edges)
-        for tiles in catalogs
+        vegetation_summary(dated if tiles.timed else undated, questions.narrow(tiles), ["question"], edges, index)
+        for tiles, index in zip_longest(catalogs, indexes)
     )
     return with_exprs(
         questions.hand_out(union_all(summaries)),
@@ -177,5 +184,7 @@ def _tile_totals(cells: DataFrame, by: Sequence[str], edges: Sequence[float]) ->
     )
 
 
-def _values(polygons: DataFrame, tiles: TileSet, index: Callable[[str, str], str]) -> DataFrame:
-    return with_exprs(inside_cells(polygons, tiles.select_bands("red", "nir")), value=index("red", "nir"))
+def _values(
+    polygons: DataFrame, tiles: TileSet, formula: Callable[[str, str], str], index: KeyIndex | None = None
+) -> DataFrame:
+    return with_exprs(inside_cells(polygons, tiles.select_bands("red", "nir"), index), value=formula("red", "nir"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.sql import union_all
 from verdigrid.operators.scenes import band_summaries, reflectance, with_calibration
-from verdigrid.sources.rasters import inventory
+from verdigrid.sources.rasters import Damage, inventory
 from verdigrid.sources.scene_folders import (
     IS_METADATA,
     METADATA_TEXT,
@@ -20,11 +20,12 @@ from verdigrid.sources.scene_folders import (
     refusals,
 )
 from verdigrid.sources.scene_metadata import DATE_KEY, flat_text, metadata_entries
-from verdigrid.sources.tables import read_files
+from verdigrid.sources.tables import IS_IMAGE, read_files, reads_images
 from verdigrid.storage.outputs import write_parquet, write_table
 from verdigrid.storage.scratch import checkpoint, output_folder
 
 
+@reads_images
 def audit_scene_folders(
     spark: SparkSession, source: str, output: str | None = None, bands: Sequence[str] = SENSOR_BANDS
 ) -> DataFrame:
@@ -43,6 +44,7 @@ def scene_band_files(spark: SparkSession, source: str, bands: Sequence[str] = SE
     return entries.selectExpr(*SCENE, "label AS entry", "files", "file.file_path", "file.raster.problem")
 
 
+@reads_images
 def raster_inventory(
     spark: SparkSession, source: str, output: str | None = None, rasters: str | None = None
 ) -> DataFrame:
@@ -54,7 +56,7 @@ def raster_inventory(
     files = union_all(
         read_files(spark, path, table).withColumn("origin", F.lit(table)) for table, path in places.items()
     )
-    images = files.where(r"file_path RLIKE r'(?i)\.tiff?\z'")
+    images = files.where(IS_IMAGE)
     return write_table(inventory(images, ["origin", "file_path"]), f"{output_folder(spark, output)}/inventory")
 
 
@@ -72,16 +74,19 @@ def scene_metadata_entries(spark: SparkSession, source: str) -> DataFrame:
     return metadata_entries(files.selectExpr("file_path", f"{METADATA_TEXT} AS text"))
 
 
+@reads_images
 def cloud_free_reflectance(
     spark: SparkSession, source: str, output: str | None = None, bands: Sequence[str] = SENSOR_BANDS
 ) -> DataFrame:
     """Calibrate scenes to reflectance, blank out cloud and fill, and return statistics per band.
 
-    Writes the georeferenced tiles to ``reflectance`` and refused scenes to ``quarantine``.
+    Writes the georeferenced tiles to ``reflectance`` and refused scenes and damaged files to ``quarantine``.
     """
     files, folder = read_files(spark, source, "scene_files"), output_folder(spark, output)
-    folders = audit_folders(describe_files(files, [*bands, QUALITY_BAND], verify=True), bands)
+    folders = audit_folders(describe_files(files, [*bands, QUALITY_BAND]), bands)
     folders = checkpoint(with_calibration(folders, bands).drop("metadata"))
-    write_parquet(refusals(folders), f"{folder}/quarantine")
-    tiles = reflectance(files, folders.where("reason IS NULL"), bands)
-    return band_summaries(write_table(tiles.frame, f"{folder}/reflectance", row_cells=tiles.tile_cells), bands)
+    damage = Damage(files)
+    tiles = reflectance(files, folders.where("reason IS NULL"), bands, damage)
+    written = write_table(tiles.frame, f"{folder}/reflectance", row_cells=tiles.tile_cells)
+    write_parquet(refusals(folders, damage), f"{folder}/quarantine")
+    return band_summaries(written, bands)

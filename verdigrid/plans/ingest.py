@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.cells import VEGETATION_EDGES
 from verdigrid.functions.geodesy import LAT_LNG, WEB_MERCATOR
+from verdigrid.functions.sql import named, union_all
 from verdigrid.layout import FloatingLayout, WorldLayout
 from verdigrid.operators.ingest import band_totals, ingest_rasters, ingest_scene_folders, tile_totals
 from verdigrid.operators.zonal import Questions, vegetation_summary
 from verdigrid.sources.scene_folders import SENSOR_BANDS
-from verdigrid.sources.tables import fingerprint, is_folder_tree, read_files, read_table
-from verdigrid.storage.catalog import Catalog
+from verdigrid.sources.tables import fingerprint, is_folder_tree, read_files, read_table, reads_images
+from verdigrid.storage.catalog import Catalog, level_metadata
 from verdigrid.storage.files import Location
 from verdigrid.storage.scratch import checkpoint, output_folder
+from verdigrid.tiles import LEVEL
 
 # Resampled values carry rounding noise, so one this close below a histogram edge counts as on it.
 _EDGE_TOLERANCE = 1e-9
 
 
+@reads_images
 def ingest_scenes(
     spark: SparkSession,
     source: str,
@@ -39,6 +42,7 @@ def ingest_scenes(
     return tile_totals(tiles, *tiles.keys, "z_index")
 
 
+@reads_images
 def ingest_scenes_timed(
     spark: SparkSession,
     source: str,
@@ -53,6 +57,32 @@ def ingest_scenes_timed(
     return tile_totals(tiles, *tiles.keys, "z_index")
 
 
+def describe_ingested_catalogs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Describe every level of an ingested catalog: its CRS, layout, key bounds, extent and times.
+
+    If the source holds scene folders, they are first ingested into the catalogs ``spatial`` and ``timed``.
+    """
+    catalogs = [Catalog(spark, source)]
+    if not catalogs[0].exists():
+        folder = output_folder(spark, output)
+        ingest_scenes(spark, source, f"{folder}/spatial")
+        ingest_scenes_timed(spark, source, f"{folder}/timed")
+        catalogs = [Catalog(spark, f"{folder}/{kind}") for kind in ("spatial", "timed")]
+    levels = union_all(
+        level_metadata(tiles, kind=f"'{tiles.kind}'", tile_keys=f"count(DISTINCT {', '.join(tiles.keys[2:])})")
+        for tiles in map(Catalog.tiles, catalogs)
+    )
+    return levels.select(
+        "kind",
+        *LEVEL,
+        *named(epsg="int(split_part(crs, ':', 2))", tile_size="tile_size"),
+        *named(base_zoom="max(zoom) OVER (PARTITION BY kind, layer)"),
+        *("tile_keys", "min_x", "min_y", "max_x", "max_y", "xmin", "ymin", "xmax", "ymax"),
+        *("cell_width", "cell_height", "times"),
+    )
+
+
+@reads_images
 def ingest_multiband_files(
     spark: SparkSession,
     source: str,
@@ -73,6 +103,7 @@ def ingest_multiband_files(
     return totals.select(*tiles.keys, "band", "z_index", "cells", "value_sum", "value_min", "value_max")
 
 
+@reads_images
 def ingest_layer_folder(
     spark: SparkSession,
     source: str,
@@ -101,6 +132,7 @@ def ingest_layer_folder(
     return band_totals(tiles, *tiles.keys, "z_index").drop("band")
 
 
+@reads_images
 def scenes_to_summaries(
     spark: SparkSession, source: str, output: str | None = None, requests: str | None = None, zoom: int = 9
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from verdigrid.operators.scenes import stack_folders
 from verdigrid.operators.zonal import SERIES, field_readings
 from verdigrid.sources.polygons import field_boxes, read_fields
 from verdigrid.sources.scene_folders import QUALITY_BAND, SENSOR_BANDS, audit_folders, describe_files
-from verdigrid.sources.tables import read_files, read_table, read_tiles
+from verdigrid.sources.tables import read_files, read_table, read_tiles, reads_images
 from verdigrid.sources.weather import parse_weather
 from verdigrid.storage.catalog import Catalog, write_tiles
 from verdigrid.storage.outputs import write_parquet, write_table
@@ -61,6 +61,7 @@ def classify_land_cover(
     return judged.select("point_id", *LEVEL, "cover", "held_out", "predicted")
 
 
+@reads_images
 def detect_clouds(spark: SparkSession, source: str, output: str | None = None, hold_out: int = 3) -> DataFrame:
     """Learn a cloud mask from scenes that have a quality band, and apply it to all scenes.
 
@@ -68,7 +69,7 @@ def detect_clouds(spark: SparkSession, source: str, output: str | None = None, h
     georeferenced ``masks``, and returns per scene how the mask compares with the quality band.
     """
     files, folder = read_files(spark, source, "scene_files"), output_folder(spark, output)
-    scenes = audit_folders(describe_files(files, [*SENSOR_BANDS, QUALITY_BAND], verify=True)).where("bands_ok")
+    scenes = audit_folders(describe_files(files, [*SENSOR_BANDS, QUALITY_BAND])).where("bands_ok")
     scenes = with_roles(scenes.drop("metadata"), hold_out)
     tiles = stack_folders(files, scenes, SENSOR_BANDS, FloatingLayout(64), ["labelled", "held_out"])
     tiles = tiles.with_frame(checkpoint(tiles.frame))

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from verdigrid.functions.colors import GREENS, HIGH_CONTRAST, ColorRamp
+from verdigrid.functions.sql import with_exprs
 from verdigrid.operators.algebra import ndvi_tiles, quantile_breaks
 from verdigrid.operators.cover import join_tiles
 from verdigrid.operators.demand import monthly_working_set
 from verdigrid.operators.merge import merge_tiles
-from verdigrid.operators.render import collect_ramps, color_by_ramps, legends, render_ndvi, render_true_color
+from verdigrid.operators.render import color_by_ramps, legends, render_ndvi, render_true_color
+from verdigrid.operators.sheets import geotiff_sheets
 from verdigrid.operators.skew import lookup_join
 from verdigrid.sources.tables import read_table, read_tiles
 from verdigrid.storage.images import write_images
-from verdigrid.storage.outputs import write_parquet
+from verdigrid.storage.outputs import write_parquet, write_table
 from verdigrid.storage.scratch import checkpoint, measure, output_folder
 from verdigrid.tiles import POSITION, TileSet
 
@@ -46,17 +48,22 @@ def export_png_tiles(
     return images
 
 
+def export_geotiffs(spark: SparkSession, source: str, output: str | None = None, sheet_cells: int = 512) -> DataFrame:
+    """Stitch every layer's tiles into GeoTIFF sheets of up to ``sheet_cells`` a side, as ``layer/zoom/x_y.tif``."""
+    sheets = checkpoint(geotiff_sheets(merge_tiles(read_tiles(spark, source)), sheet_cells))
+    files = with_exprs(sheets, file_path="concat(layer, '/', zoom, '/', sheet_x, '_', sheet_y, '.tif')")
+    write_images(files, output_folder(spark, output), "content")
+    return sheets
+
+
 def classify_colors(
     spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None
 ) -> DataFrame:
     """Colour NDVI by each of the users' ramps, write the tiles to ``colored``, and return every layer's legends."""
-    ramps = collect_ramps(read_table(spark, source, "color_breaks"))
-    tiles = ndvi_tiles(merge_tiles(read_tiles(spark, catalog or source, "red", "nir")))
-    tiles = tiles.with_frame(checkpoint(tiles.frame))
-    write_parquet(
-        color_by_ramps(tiles, ramps).frame, f"{output_folder(spark, output)}/colored", ["ramp"], tiles.tile_cells
-    )
-    return legends(tiles, ramps)
+    breaks = read_table(spark, source, "color_breaks")
+    colored = color_by_ramps(ndvi_tiles(merge_tiles(read_tiles(spark, catalog or source, "red", "nir"))), breaks)
+    written = write_table(colored.frame, f"{output_folder(spark, output)}/colored", ["ramp"], colored.tile_cells)
+    return legends(colored.with_frame(written), breaks)
 
 
 def true_color_tiles(spark: SparkSession, source: str, low: float = 2.0, high: float = 98.0) -> DataFrame:

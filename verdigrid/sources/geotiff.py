@@ -2,21 +2,23 @@
 
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from verdigrid.functions.geodesy import is_supported
+from verdigrid.functions.geodesy import LAT_LNG, is_supported
 
 # Tag numbers, field types and geo keys of the TIFF 6.0 and GeoTIFF 1.0 specifications.
 _WIDTH, _HEIGHT, _BITS, _COMPRESSION, _STRIP_OFFSETS, _BANDS, _STRIP_ROWS = 256, 257, 258, 259, 273, 277, 278
 _STRIP_SIZES, _PLANAR, _PREDICTOR, _TILE_COLS, _TILE_ROWS, _TILE_OFFSETS = 279, 284, 317, 322, 323, 324
 _TILE_SIZES, _SAMPLE_FORMAT, _CELL_SIZE, _TIE_POINT, _GEO_KEYS, _NO_DATA = 325, 339, 33550, 33922, 34735, 42113
+_PHOTOMETRIC, _EXTRA_SAMPLES = 262, 338
+_SHORT, _LONG, _DOUBLE = 3, 4, 12
 _FIELD_TYPES = dict(enumerate(("u1", "u1", "u2", "u4", "u8", "i1", "u1", "i2", "i4", "i8", "f4", "f8"), 1))
 _SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
 _BYTE_ORDERS = {b"II*\0": "<", b"MM\0*": ">"}
 _PLAIN, _DEFLATE = 1, (8, 32946)
-_PROJECTED_CRS, _GEOGRAPHIC_CRS = 3072, 2048
+_MODEL_TYPE, _RASTER_TYPE, _GEOGRAPHIC_CRS, _PROJECTED_CRS = 1024, 1025, 2048, 3072
 
 
 class Unreadable(ValueError):
@@ -24,10 +26,14 @@ class Unreadable(ValueError):
 
 
 class GeoTiff:
-    """The header of a file; cells are decoded on demand, a stripe at a time."""
+    """The header of a file; cells are read and decoded on demand, a stripe at a time.
 
-    def __init__(self, content: bytes) -> None:
-        self._content = memoryview(content)
+    ``content`` is anything that has a length and gives bytes for a slice.
+    """
+
+    def __init__(self, content: Sequence[int]) -> None:
+        self._content = content
+        self.damaged = False
         order = _BYTE_ORDERS.get(bytes(content[:4]))
         if order is None:
             raise Unreadable("not a classic TIFF")
@@ -41,11 +47,16 @@ class GeoTiff:
         except (LookupError, TypeError, ValueError, ZeroDivisionError) as error:
             raise error if isinstance(error, Unreadable) else Unreadable(f"a tag is missing or malformed: {error}")
 
-    def stripes(self, min_rows: int) -> Iterator[tuple[int, np.ndarray]]:
-        """The image from the top, as (first row, cells by row, column and band) of whole blocks."""
+    def stripes(self, min_rows: int, part: int = 0, parts: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+        """One of ``parts`` of the image, as (first row, cells by row, column and band) of whole blocks.
+
+        Cells are float32, which holds every supported type exactly. Those of a corrupt block are NaN, and
+        the image is then marked as ``damaged``.
+        """
         step = -(-min_rows // self._block_rows) * self._block_rows
-        for top in range(0, self.n_rows, step):
-            stripe = np.empty((min(step, self.n_rows - top), self.n_cols, self.n_bands), self.cell_type)
+        tops = range(0, self.n_rows, step)
+        for top in tops[len(tops) * part // parts : len(tops) * (part + 1) // parts]:
+            stripe = np.empty((min(step, self.n_rows - top), self.n_cols, self.n_bands), np.float32)
             for row in range(0, len(stripe), self._block_rows):
                 for across, col in enumerate(range(0, self.n_cols, self._block_cols)):
                     target = stripe[row : row + self._block_rows, col : col + self._block_cols]
@@ -54,10 +65,8 @@ class GeoTiff:
             yield top, stripe
 
     def values(self, cells: np.ndarray) -> np.ndarray:
-        """Cells as float32, which holds every supported type exactly, with NaN for no-data."""
-        values = cells.astype(np.float32)
-        values[values == self._no_data] = np.nan
-        return values
+        """Cells with NaN for no-data."""
+        return np.where(cells == self._no_data, np.nan, cells)
 
     def _read_blocks(self, tags: dict[int, list], order: str) -> None:
         def first(tag: int, default: int) -> int:
@@ -101,22 +110,57 @@ class GeoTiff:
         try:
             plain = zlib.decompress(stored) if self._deflated else stored
             block = np.frombuffer(plain, self._stored_type, rows * self._block_cols * self.n_bands)
-        except (zlib.error, ValueError) as error:
-            raise Unreadable(f"block {number} is corrupt") from error
+        except (zlib.error, ValueError):
+            self.damaged = True
+            return np.full((rows, self._block_cols, self.n_bands), np.nan, np.float32)
         block = block.reshape(rows, self._block_cols, self.n_bands)
         return block.cumsum(axis=1, dtype=self.cell_type) if self._differenced else block
 
 
-def _read_tags(content: memoryview, order: str) -> dict[int, list]:
-    (start,) = struct.unpack_from(f"{order}I", content, 4)
-    (count,) = struct.unpack_from(f"{order}H", content, start)
-    if start + 2 + 12 * count + 4 > len(content):
+def _read_tags(content: Sequence[int], order: str) -> dict[int, list]:
+    (start,) = struct.unpack(f"{order}I", content[4:8])
+    (count,) = struct.unpack(f"{order}H", content[start : start + 2])
+    directory = content[start + 2 : start + 2 + 12 * count + 4]
+    if len(directory) < 12 * count + 4:
         raise ValueError("the directory ends beyond the file")
     tags = {}
-    for entry in range(start + 2, start + 2 + 12 * count, 12):
-        tag, field_type, length, offset = struct.unpack_from(f"{order}HHII", content, entry)
+    for entry in range(0, 12 * count, 12):
+        tag, field_type, length, offset = struct.unpack_from(f"{order}HHII", directory, entry)
         if field_type in _FIELD_TYPES:
             kind = np.dtype(order + _FIELD_TYPES[field_type])
-            inline = length * kind.itemsize <= 4
-            tags[tag] = np.frombuffer(content, kind, length, entry + 8 if inline else offset).tolist()
+            size = length * kind.itemsize
+            values = directory[entry + 8 : entry + 12] if size <= 4 else content[offset : offset + size]
+            tags[tag] = np.frombuffer(values, kind, length).tolist()
     return tags
+
+
+def encode_geotiff(cells: np.ndarray, epsg: int, xmin: float, ymax: float, width: float, height: float) -> bytes:
+    """A file of float32 ``cells``, by band, row and column, in one deflated strip. No-data is NaN."""
+    bands, rows, cols = cells.shape
+    strip = zlib.compress(np.moveaxis(cells, 0, -1).astype("<f4").tobytes(), 1)
+    model, crs_key = (2, _GEOGRAPHIC_CRS) if epsg == LAT_LNG else (1, _PROJECTED_CRS)
+    tags = {
+        _WIDTH: (_LONG, [cols]),
+        _HEIGHT: (_LONG, [rows]),
+        _BITS: (_SHORT, [32] * bands),
+        _COMPRESSION: (_SHORT, [_DEFLATE[0]]),
+        _PHOTOMETRIC: (_SHORT, [1]),
+        _STRIP_OFFSETS: (_LONG, [8]),
+        _BANDS: (_SHORT, [bands]),
+        _STRIP_ROWS: (_LONG, [rows]),
+        _STRIP_SIZES: (_LONG, [len(strip)]),
+        _PLANAR: (_SHORT, [1]),
+        **({_EXTRA_SAMPLES: (_SHORT, [0] * (bands - 1))} if bands > 1 else {}),
+        _SAMPLE_FORMAT: (_SHORT, [3] * bands),
+        _CELL_SIZE: (_DOUBLE, [width, height, 0]),
+        _TIE_POINT: (_DOUBLE, [0, 0, 0, xmin, ymax, 0]),
+        _GEO_KEYS: (_SHORT, [1, 1, 0, 3, _MODEL_TYPE, 0, 1, model, _RASTER_TYPE, 0, 1, 1, crs_key, 0, 1, epsg]),
+    }
+    body, entries = strip + bytes(len(strip) % 2), []
+    for tag, (field_type, values) in tags.items():
+        data = np.array(values, f"<{_FIELD_TYPES[field_type]}").tobytes()
+        if len(data) > 4:
+            body, data = body + data, struct.pack("<I", 8 + len(body))
+        entries.append(struct.pack("<HHI4s", tag, field_type, len(values), data))
+    directory = b"".join([struct.pack("<H", len(tags)), *entries, bytes(4)])
+    return b"II*\0" + struct.pack("<I", 8 + len(body)) + body + directory

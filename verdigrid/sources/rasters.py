@@ -1,11 +1,18 @@
-"""GeoTIFF files as DataFrames: one row per header, or one row per band of a piece of the image."""
+"""GeoTIFF files as DataFrames: one row per header, or one row per band of a piece of the image.
+
+A file comes as a row with its ``content``, or with the ``uri`` and ``length`` of a file from which
+tasks read only the byte ranges they need. Content is decoded where it is scanned, and never shuffled.
+"""
 
-from collections import deque
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import product
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import AccumulatorParam
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -28,53 +35,119 @@ _HEADER = {
 _PIECE = "band INT, block_x INT, block_y INT, col0 INT, row0 INT, cols INT, rows INT, cells BINARY"
 _STRIPE_ROWS = 512
 
+# A file that is read by ranges is decoded by one task for each so many bytes.
+TASK_BYTES = 32 << 20
 
-def raster_header(content: Column | str, verify: bool = False) -> Column:
-    """A struct of a file's size, cell type and georeference, or of just the ``problem`` that makes it unreadable.
+# Sets of files are passed around as sets of these marks, of which there are at most a million.
+_MARK = f"pmod(hash(file_path), {1 << 20})"
 
-    With ``verify`` every block is decoded too, so that a corrupt one can't fail a later step.
-    """
+
+class Damage:
+    """Remembers which of ``files`` showed corrupt blocks when they were decoded."""
+
+    def __init__(self, files: DataFrame) -> None:
+        self._files = files
+        self.marks = files.sparkSession.sparkContext.accumulator(set(), _Union())
+
+    def report(self, *columns: str) -> DataFrame:
+        """Once the pieces were used: ``columns`` and a ``reason`` for each such file. Only suspects are read again."""
+        if not self.marks.value:
+            return self._files.selectExpr(*columns, "'' AS reason").limit(0)
+
+        def examine(file: Record) -> Iterator[Record]:
+            with _opened(file.pop("content"), file.pop("uri")) as content:
+                try:
+                    image = GeoTiff(content)
+                except Unreadable:
+                    return
+                if any(image.damaged for _ in image.stripes(_STRIPE_ROWS)):
+                    yield file | {"reason": "corrupt_blocks"}
+
+        suspects = self._files.where(f"{_MARK} IN ({', '.join(map(str, self.marks.value))})")
+        schema = schema_like(suspects, columns, "reason STRING")
+        return map_records(_with_uri(suspects).select(*columns, "content", "uri"), examine, schema)
+
+
+def raster_header(files: DataFrame, wanted: str = "true") -> Column:
+    """A struct of a ``wanted`` file's size, cell type and georeference, or of the ``problem`` with reading it."""
     schema = StructType.fromDDL(", ".join([*map(" ".join, _HEADER.items()), "problem STRING"]))
     arrow_type = to_arrow_type(schema)
 
-    def header(data: bytes) -> Record:
-        try:
-            image = GeoTiff(data)
-            if verify:
-                deque(image.stripes(_STRIPE_ROWS), maxlen=0)
-        except Unreadable as error:
-            return {"problem": str(error)}
+    def header(data: pa.Scalar, uri: str | None) -> Record | None:
+        if not data.is_valid and uri is None:
+            return None
+        with _opened(data.as_buffer(), uri) as content:
+            try:
+                image = GeoTiff(content)
+            except Unreadable as error:
+                return {"problem": str(error)}
         return {name: getattr(image, name) for name in _HEADER}
 
-    def headers(contents: pa.Array) -> pa.Array:
-        return pa.array([header(data.as_buffer()) if data.is_valid else None for data in contents], arrow_type)
+    def headers(contents: pa.Array, uris: pa.Array) -> pa.Array:
+        return pa.array(map(header, contents, uris.to_pylist()), arrow_type)
 
+    sources = ("content", "uri" if "uri" in files.columns else "string(NULL)")
     # Marked so that Catalyst doesn't read a file again for each filter on the result.
-    return F.arrow_udf(headers, schema).asNondeterministic()(content)
+    return F.arrow_udf(headers, schema).asNondeterministic()(*(F.expr(f"IF({wanted}, {s}, NULL)") for s in sources))
 
 
-def decode_pieces(files: DataFrame, side: int, border: int = 0, max_bands: int | None = None) -> DataFrame:
-    """Decode readable files into packed patches for blocks of ``side`` cells with a ``border``, one row per band.
+def files_among(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The files whose ``file_path`` is in ``wanted``, and perhaps a few more. However many, none is shuffled."""
+    marks = F.broadcast(wanted.selectExpr(f"{_MARK} AS mark").distinct())
+    return files.join(marks, F.expr(f"{_MARK} = mark"), "left_semi")
 
-    Columns other than ``content`` are kept; if one named ``as_stored`` is true, the file's no-data
-    value stays a number. A task holds one stripe of a file's cells at a time.
+
+def decode_pieces(
+    files: DataFrame,
+    kept: Sequence[str],
+    side: int,
+    border: int = 0,
+    max_bands: int | None = None,
+    damage: Damage | None = None,
+) -> DataFrame:
+    """Decode files into packed patches for blocks of ``side`` cells with a ``border``, one row per band.
+
+    Patches have the columns ``kept``; if one named ``as_stored`` is true, the file's no-data value stays a
+    number. Unreadable files give none. A corrupt block is no-data, and is noted in ``damage``. A task holds
+    one stripe of a file's cells at a time.
     """
+    marks = damage and damage.marks
 
     def spans(start: int, stop: int, size: int) -> Iterator[tuple[int, int, int]]:
         for block in range(max((start - border) // side, 0), (min(stop + border, size) - 1) // side + 1):
             yield block, max(start, block * side - border), min(stop, (block + 1) * side + border)
 
-    def pieces(file: Record) -> Iterator[Record]:
-        image = GeoTiff(file.pop("content"))
-        for top, stripe in image.stripes(side):
+    def cut(file: Record, image: GeoTiff) -> Iterator[Record]:
+        for top, stripe in image.stripes(side, file["part"], file["parts"]):
             down, across = spans(top, top + len(stripe), image.n_rows), spans(0, image.n_cols, image.n_cols)
             for (y, row0, row1), (x, col0, col1), band in product(down, across, range(image.n_bands)[:max_bands]):
                 window = {"col0": col0 - x * side, "row0": row0 - y * side, "cols": col1 - col0, "rows": row1 - row0}
                 cells = stripe[row0 - top : row1 - top, col0:col1, band]
-                cells = cells.astype(np.float32) if file.get("as_stored") else image.values(cells)
+                cells = cells.copy() if file.get("as_stored") else image.values(cells)
                 yield {**file, **window, "band": band, "block_x": x, "block_y": y, "cells": cells}
 
-    return map_records(files, pieces, schema_like(files, files.drop("content").columns, _PIECE))
+    def pieces(file: Record) -> Iterator[Record]:
+        with _opened(file.pop("content"), file.pop("uri")) as content:
+            try:
+                image = GeoTiff(content)
+            except Unreadable:
+                return
+            yield from cut(file, image)
+        if image.damaged and marks:
+            marks.add({file["mark"]})
+
+    parts = _in_parts(with_exprs(files, mark=_MARK), [*kept, "mark"])
+    return map_records(parts, pieces, schema_like(files, kept, _PIECE))
+
+
+def pieces_of(pieces: DataFrame, rasters: DataFrame, keys: Sequence[str], side: int) -> DataFrame:
+    """The pieces of ``rasters``, which are known by ``keys``, with those rasters' columns.
+
+    The join goes by block, so it shares its shuffle with a grouping by ``keys`` and block that follows.
+    """
+    blocks = with_exprs(rasters, block_x=f"explode(sequence(0, int((n_cols - 1) div {side})))")
+    blocks = with_exprs(blocks, block_y=f"explode(sequence(0, int((n_rows - 1) div {side})))")
+    return pieces.join(blocks.hint("merge"), [*keys, "block_x", "block_y"])
 
 
 def spread_bands(pieces: DataFrame, bands: Sequence[str], number: str = "band") -> DataFrame:
@@ -87,24 +160,79 @@ def inventory(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Georeference and statistics of each band of each file; an unreadable file has one row, with band -1."""
 
     def stripe_statistics(file: Record) -> Iterator[Record]:
-        try:
-            image = GeoTiff(file.pop("content"))
-            header, rows = {name: getattr(image, name) for name in _HEADER}, []
-            for _, stripe in image.stripes(_STRIPE_ROWS):
+        with _opened(file.pop("content"), file.pop("uri")) as content:
+            try:
+                image = GeoTiff(content)
+            except Unreadable:
+                yield file | dict.fromkeys([*_HEADER, "n", "low", "high", "sum"]) | {"band": -1}
+                return
+            header = file | {name: getattr(image, name) for name in _HEADER}
+            for _, stripe in image.stripes(_STRIPE_ROWS, file["part"], file["parts"]):
                 for band in range(image.n_bands):
                     values = image.values(stripe[..., band])
                     values = values[~np.isnan(values)].astype(float)
                     low, high = (values.min(), values.max()) if values.size else (None, None)
-                    rows.append(
-                        header | {"band": band, "n": values.size, "low": low, "high": high, "sum": values.sum()}
-                    )
-        except Unreadable:
-            rows = [dict.fromkeys([*_HEADER, "n", "low", "high", "sum"]) | {"band": -1}]
-        return (file | row for row in rows)
+                    yield header | {"band": band, "n": values.size, "low": low, "high": high, "sum": values.sum()}
 
     columns = ", ".join([*map(" ".join, _HEADER.items()), "band INT, n BIGINT, low DOUBLE, high DOUBLE, sum DOUBLE"])
-    stripes = map_records(files.select(*keys, "content"), stripe_statistics, schema_like(files, keys, columns))
+    stripes = map_records(_in_parts(files, keys), stripe_statistics, schema_like(files, keys, columns))
     stripes = with_exprs(stripes, ymin="ymax - n_rows * cell_size", xmax="xmin + n_cols * cell_size")
     return stripes.groupBy(*keys, "band", "cell_type", "epsg", "n_cols", "n_rows", "xmin", "ymin", "xmax", "ymax").agg(
         *named(cells="sum(n)", value_min="min(low)", value_max="max(high)", value_mean="try_divide(sum(sum), sum(n))")
     )
+
+
+def _with_uri(files: DataFrame) -> DataFrame:
+    return files if "uri" in files.columns else with_exprs(files, uri="string(NULL)")
+
+
+def _in_parts(files: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """One row per ``part`` of a file that a task decodes. Rows without content are dealt out evenly."""
+    whole = _with_uri(files).where("uri IS NULL").selectExpr(*kept, "content", "uri", "0 AS part", "1 AS parts")
+    if "uri" not in files.columns:
+        return whole
+    named_only = files.where("uri IS NOT NULL").selectExpr(*kept, "uri", "length")
+    size = named_only.selectExpr("coalesce(sum(length), 0)").first()[0]
+    tasks = max(size // TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism)
+    parts = with_exprs(named_only, parts=f"int(ceil(length / {TASK_BYTES}))").drop("length")
+    parts = with_exprs(parts, part="explode(sequence(0, parts - 1))").repartition(tasks, "uri", "part")
+    return whole.unionByName(parts, allowMissingColumns=True)
+
+
+@contextmanager
+def _opened(content: bytes | None, uri: str | None) -> Iterator[Sequence[int]]:
+    if uri is None:
+        yield memoryview(content or b"")
+    else:
+        system, path = fs.FileSystem.from_uri(quote(uri, safe="%:/@"))
+        with system.open_input_file(path) as file:
+            yield _Ranges(file)
+
+
+class _Ranges:
+    """An open file that gives its bytes by slices, reading a little ahead since most follow one another."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._start, self._held = file, file.size(), 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, wanted: slice) -> bytes:
+        start, stop, _ = wanted.indices(self._size)
+        end = self._start + len(self._held)
+        if start < self._start or stop > end:
+            ahead = min(2 * len(self._held), 4 << 20) if self._start <= start <= end else 0
+            self._start, self._held = start, self._file.read_at(max(stop - start, ahead, 4096), start)
+        return self._held[start - self._start : stop - self._start]
+
+
+class _Union(AccumulatorParam):
+    """Sets are united, so a task that runs twice changes nothing."""
+
+    def zero(self, value: set) -> set:
+        return set()
+
+    def addInPlace(self, value1: set, value2: set) -> set:
+        value1 |= value2
+        return value1

@@ -4,12 +4,10 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from verdigrid.functions.sql import named, with_exprs
-from verdigrid.sources.rasters import decode_pieces, raster_header, spread_bands
+from verdigrid.functions.sql import named, union_all, with_exprs
+from verdigrid.sources.rasters import Damage, decode_pieces, files_among, pieces_of, raster_header, spread_bands
 from verdigrid.sources.scene_metadata import DATE_KEY, with_instant
-from verdigrid.storage.scratch import measure
 from verdigrid.tiles import RASTER
 
 SCENE = ("layer", "scene")
@@ -29,13 +27,13 @@ def band_names(bands: Sequence[str]) -> tuple[str, ...]:
     return tuple(BAND_NAMES.get(band, f"b{band}") for band in _checked(bands))
 
 
-def describe_files(files: DataFrame, bands: Sequence[str] = SENSOR_BANDS, verify: bool = False) -> DataFrame:
+def describe_files(files: DataFrame, bands: Sequence[str] = SENSOR_BANDS) -> DataFrame:
     """One small row per file: its folder, the ``entry`` it provides, and its ``raster`` header or ``text``."""
     entries = " ".join(f"WHEN endswith(file_path, '_B{band}.TIF') THEN '{band}'" for band in _checked(bands))
     described = with_exprs(
         with_folder(files), entry=f"CASE WHEN {IS_METADATA} THEN 'MTL' {entries} END", text=METADATA_TEXT
     )
-    header = raster_header(F.expr("IF(entry != 'MTL', content, NULL)"), verify)
+    header = raster_header(files, "entry != 'MTL'")
     return described.select(*SCENE, "file_path", "modified_at", "entry", header.alias("raster"), "text")
 
 
@@ -80,15 +78,17 @@ def audit_folders(described: DataFrame, bands: Sequence[str] = SENSOR_BANDS, dat
 
 
 def folder_times(files: DataFrame, date_key: str = DATE_KEY) -> DataFrame:
-    """Just the ``metadata``, ``instant`` and ``time_status`` of :func:`audit_folders`; no image is parsed."""
-    described = with_exprs(with_folder(files), entry=f"IF({IS_METADATA}, 'MTL', NULL)", text=METADATA_TEXT)
+    """Just the ``metadata``, ``instant`` and ``time_status`` of :func:`audit_folders`; no image is opened."""
+    texts = files.where(IS_METADATA).select("file_path", *named(entry="'MTL'", text=METADATA_TEXT))
+    described = with_folder(union_all([texts, files.select("file_path")]))
     folders = described.groupBy(*SCENE).agg(*named(metadata=_entry("MTL", "struct(text)")))
     return _with_time(folders, date_key)
 
 
-def refusals(folders: DataFrame) -> DataFrame:
-    """The quarantine report for audited folders that have a ``reason``."""
-    return folders.where("reason IS NOT NULL").select(*SCENE, "reason", "missing", "ambiguous", "unreadable")
+def refusals(folders: DataFrame, damage: Damage) -> DataFrame:
+    """The quarantine report: audited folders that have a ``reason``, and each ``file_path`` with corrupt blocks."""
+    refused = folders.where("reason IS NOT NULL").select(*SCENE, "reason", "missing", "ambiguous", "unreadable")
+    return union_all([refused, with_folder(damage.report("file_path"))])
 
 
 def with_georeference(folders: DataFrame) -> DataFrame:
@@ -97,16 +97,27 @@ def with_georeference(folders: DataFrame) -> DataFrame:
 
 
 def scene_patches(
-    files: DataFrame, scenes: DataFrame, kept: Sequence[str], names: Sequence[str], side: int, border: int = 0
+    files: DataFrame,
+    scenes: DataFrame,
+    kept: Sequence[str],
+    bands: Sequence[str],
+    side: int,
+    border: int = 0,
+    damage: Damage | None = None,
 ) -> DataFrame:
-    """Decode the ``bands`` of accepted scenes into block patches with the columns ``kept`` and ``names``.
+    """Decode accepted scenes into block patches with ``SCENE``, the columns ``kept`` and the names of ``bands``.
 
-    The quality band keeps its stored values, because its no-data value is itself a flag.
+    A scene's column ``bands`` lists its files for all of them, or for the first few. The quality band
+    keeps its stored values, because its no-data value is itself a flag.
     """
-    wanted = scenes.selectExpr(*kept, "posexplode(bands) AS (slot, entry)")
-    wanted = wanted.selectExpr(*kept, "slot", "entry.file.file_path", f"entry.label = '{QUALITY_BAND}' AS as_stored")
-    contents = files.select("file_path", "content").join(measure(wanted).for_join(), "file_path").drop("file_path")
-    return spread_bands(decode_pieces(contents, side, border, max_bands=1), names, "slot").drop("slot", "as_stored")
+    slots = " ".join(f"WHEN endswith(file_path, '_B{band}.TIF') THEN {slot}" for slot, band in enumerate(bands))
+    wanted = with_folder(files_among(files, scenes.selectExpr("explode(bands.file.file_path) AS file_path")))
+    wanted = with_exprs(wanted, slot=f"CASE {slots} END", as_stored=f"endswith(file_path, '_B{QUALITY_BAND}.TIF')")
+    pieces = decode_pieces(wanted, [*SCENE, "slot", "as_stored"], side, border, 1, damage)
+    rasters = scenes.selectExpr(*dict.fromkeys([*SCENE, *kept, "n_cols", "n_rows"]), "size(bands) AS slots")
+    accepted = pieces_of(pieces, rasters, SCENE, side).where("slot < slots")
+    unasked = {"n_cols", "n_rows"} - set(kept)
+    return spread_bands(accepted, band_names(bands), "slot").drop("slot", "slots", "as_stored", *unasked)
 
 
 def _entry(label: str, file: str = "struct(file_path, modified_at, raster, text)") -> str:

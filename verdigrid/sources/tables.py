@@ -1,14 +1,15 @@
 """The input tables, their schemas, and the places that they can be read from."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import wraps
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from verdigrid.functions.geodesy import WEB_MERCATOR
+from verdigrid.functions.sql import union_all
 from verdigrid.layout import WorldLayout
+from verdigrid.session import defaults
 from verdigrid.storage.catalog import Catalog
 from verdigrid.storage.files import Location
 from verdigrid.tiles import BANDS, WINDOW, TileSet
@@ -37,6 +38,10 @@ SCHEMAS = {
 # Plain tile tables carry no metadata; this is the grid that they lie on.
 TABLE_LAYOUT = WorldLayout(WEB_MERCATOR, 16)
 
+IS_IMAGE = r"file_path RLIKE r'(?i)\.tiff?\z'"
+
+_ARROW_SCHEMES = ("file", "hdfs", "s3", "gs", "abfs", "abfss")
+_IMAGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "16", "spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
@@ -46,15 +51,41 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Files as rows, from a table or else from the folder tree ``source``, with paths relative to it."""
+    """Files as rows, from a table or else from the folder tree ``source``, with paths relative to it.
+
+    A filter on ``file_path`` keeps other files of a tree from being opened. Its images have a ``uri`` and
+    ``length`` in place of their content, if it lies on a file system that tasks can open for themselves.
+    """
     if not is_folder_tree(spark, source, table):
         return read_table(spark, source, table)
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(source))
-    # Spark lists empty files but gives them no rows, and an empty download must still be reported.
-    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"path": paths}))
-    empty = listed.join(found, "path", "left_anti").selectExpr("path", "X'' AS content")
-    return _relative_files(spark, found.unionByName(empty, allowMissingColumns=True), source)
+    found = _relative_files(spark, _tree(spark, source), source)
+    if Location(spark, source).arrow_uri().split(":")[0] not in _ARROW_SCHEMES:
+        return union_all([found.drop("uri", "length"), empty_files(spark, source)])
+    others = found.where(f"NOT {IS_IMAGE}").drop("uri", "length")
+    return union_all([others, found.where(IS_IMAGE).drop("content"), empty_files(spark, source)])
+
+
+def empty_files(spark: SparkSession, source: str) -> DataFrame:
+    """The files of a tree that have no bytes. Spark lists them but gives them no rows, though they must be reported."""
+    tree, java = _tree(spark, source), spark._jvm
+    # The listing stays in the JVM, which holds it anyway.
+    paths = java.scala.Predef.genericWrapArray(tree._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING()).toDF()
+    listed = DataFrame(listed, spark).selectExpr(f"{_relative(spark, source, 'value')} AS file_path")
+    filled = _relative_files(spark, tree, source)
+    empty = listed.join(filled, "file_path", "left_anti")
+    return empty.selectExpr("file_path", "timestamp(NULL) AS modified_at", "X'' AS content")
+
+
+def reads_images(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job with Parquet batches and Arrow batches small enough for rows that are whole images."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with defaults(spark, _IMAGE_ROWS):
+            return job(spark, *arguments, **options)
+
+    return run
 
 
 def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -64,7 +95,7 @@ def stream_table(spark: SparkSession, source: str, table: str, files_per_batch:
     reader = reader.option("maxFileAge", "36500d")
     if SCHEMAS[table] == _FILES and is_folder_tree(spark, source, table):
         found = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True).load(str(source))
-        return _relative_files(spark, found, source)
+        return _relative_files(spark, found, source).drop("uri", "length")
     path = _table_path(source, table)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so name the single file by a pattern.
@@ -81,7 +112,7 @@ def read_tiles(spark: SparkSession, source: str, *bands: str, timed: bool = Fals
             raise ValueError(f"{source} must be a {'space-time' if timed else 'spatial'} catalog on a world grid")
         # What the writing job noted beside its tiles would only collide with the columns of the next one.
         essential = {*tiles.keys, tiles.precedence, *WINDOW, *tiles.bands}
-        tiles = tiles.with_frame(tiles.frame.select(*(name for name in tiles.frame.columns if name in essential)))
+        tiles = replace(tiles, frame=tiles.frame.select(*(name for name in tiles.frame.columns if name in essential)))
     else:
         frame = read_table(spark, source, "timed_tiles" if timed else "layer_tiles")
         tiles = TileSet(frame, TABLE_LAYOUT, BANDS, precedence="tile_id")
@@ -104,10 +135,23 @@ def _table_path(source: str, table: str) -> str:
     return source if source.endswith(".parquet") else f"{source}/{table}.parquet"
 
 
-def _relative_files(spark: SparkSession, found: DataFrame, root: str) -> DataFrame:
+def _tree(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
+
+
+def _relative(spark: SparkSession, root: str, uri: str) -> str:
+    """The path below ``root`` of a percent-encoded address."""
     prefix = Location(spark, root).qualified().rstrip("/") + "/"
-    return found.select(
-        F.expr(f"substr(path, {len(prefix) + 1}) AS file_path"),
-        F.col("modificationTime").alias("modified_at"),
+    return f"substr(url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B')), {len(prefix) + 1})"
+
+
+def _relative_files(spark: SparkSession, found: DataFrame, root: str) -> DataFrame:
+    # Spark applies filters on this hidden column to the listing, but not those on the column 'path'.
+    uri = "_metadata.file_path"
+    return found.selectExpr(
+        f"{_relative(spark, root, uri)} AS file_path",
+        "modificationTime AS modified_at",
         "content",
+        f"regexp_replace({uri}, '^s3a:', 's3:') AS uri",
+        "length",
     )

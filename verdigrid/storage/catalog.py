@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from verdigrid.functions.sql import named, with_exprs
 from verdigrid.functions.zorder import z_index, z_index_by_day
 from verdigrid.layout import FloatingLayout, WorldLayout, tile_extent
 from verdigrid.storage.scratch import checkpoint
-from verdigrid.storage.store import Draft, Store
+from verdigrid.storage.store import Draft, Part, Store
 from verdigrid.tiles import LEVEL, TileSet
 
 TILES = "tiles"
@@ -22,6 +23,9 @@ WHOLE_LAYER = ("layer",)
 
 # A stretch of the Z-curve with about this many cells stays together in one file.
 _STRETCH_CELLS = 1 << 24
+# These bound the size of a filter on the index, and so only how much a scan may skip.
+_FETCHED_STRETCHES = 4096
+_FILTER_RANGES = 64
 
 
 class Catalog(Store):
@@ -32,10 +36,7 @@ class Catalog(Store):
 
     def tiles(self, layer: str | None = None, zoom: int | None = None) -> TileSet:
         """The stored tiles with their ``z_index``. Naming a layer or zoom opens only its files."""
-        frame = self.read(TILES, None if layer is None else F.col("layer") == layer)
-        form = self.properties()[TILES]
-        layout = (WorldLayout if "epsg" in form["layout"] else FloatingLayout)(**form["layout"])
-        tiles = TileSet(frame, layout, tuple(form["bands"]), form["precedence"])
+        tiles = self._as_tiles(self.read(TILES, None if layer is None else F.col("layer") == layer))
         return tiles if zoom is None else tiles.where(F.col("zoom") == zoom)
 
     def tile(self, layer: str, zoom: int, x: int, y: int, instant: datetime | None = None) -> TileSet:
@@ -55,11 +56,16 @@ class Catalog(Store):
                 write_attributes(draft, describe(written))
         return written
 
-    def _rewrite(self, draft: Draft, table: str) -> None:
-        if table == TILES:
-            write_tiles(draft, self.tiles(), replaces=())
+    def _rewrite(self, draft: Draft, rows: DataFrame, like: Part) -> None:
+        if like.table == TILES:
+            write_tiles(draft, self._as_tiles(rows), replaces=())
         else:
-            super()._rewrite(draft, table)
+            super()._rewrite(draft, rows, like)
+
+    def _as_tiles(self, rows: DataFrame) -> TileSet:
+        form = self.properties()[TILES]
+        layout = (WorldLayout if "epsg" in form["layout"] else FloatingLayout)(**form["layout"])
+        return TileSet(rows, layout, tuple(form["bands"]), form["precedence"], indexed=True)
 
 
 def write_tiles(draft: Draft, tiles: TileSet, replaces: Sequence[str] = WHOLE_LAYER) -> TileSet:
@@ -83,13 +89,38 @@ def clustered(tiles: TileSet) -> TileSet:
     stretch_bits = max((_STRETCH_CELLS // tiles.tile_cells).bit_length() - 1, 0)
     indexed = with_exprs(
         tiles.frame,
-        z_index=z_index_by_day() if tiles.timed else z_index(),
+        z_index=index_of(tiles),
         stretch=f"shiftright({z_index()}, {stretch_bits})",
     )
     balanced = indexed.hint("rebalance", *LEVEL, "stretch").drop("stretch")
     return tiles.with_frame(balanced.sortWithinPartitions(*LEVEL, "z_index"))
 
 
+def index_of(tiles: TileSet) -> str:
+    """The ``z_index`` that a key of such tiles has in a catalog."""
+    return z_index_by_day() if tiles.timed else z_index()
+
+
+def index_filter(wanted: DataFrame) -> str:
+    """A condition on ``z_index`` that a scan can push down, and that holds at least for those of ``wanted``.
+
+    The indexes are gathered in ever finer stretches of the curve, as long as these are few enough to
+    fetch. The narrowest gaps between them are then closed, until ``_FILTER_RANGES`` ranges are left.
+    """
+    shifted = with_exprs(wanted.select("z_index").distinct(), shift="explode(sequence(60, 0, -4))")
+    stretches = shifted.groupBy("shift", F.expr("shiftright(z_index, shift)"))
+    stretches = stretches.agg(*named(low="min(z_index)", high="max(z_index)")).orderBy(F.desc("shift"))
+    fetched = stretches.take(_FETCHED_STRETCHES + 1)
+    finest = fetched[-1].shift + 4 if len(fetched) > _FETCHED_STRETCHES else 0
+    ranges = sorted((row.low, row.high) for row in fetched if row.shift == finest)
+    if not ranges:
+        return "false"
+    widest = sorted(pairwise(ranges), key=lambda pair: pair[0][1] - pair[1][0])[: _FILTER_RANGES - 1]
+    lows = sorted([ranges[0][0], *(after[0] for _, after in widest)])
+    highs = sorted([ranges[-1][1], *(before[1] for before, _ in widest)])
+    return " OR ".join(f"(z_index >= {low}L AND z_index <= {high}L)" for low, high in zip(lows, highs))
+
+
 def write_attributes(draft: Draft, attributes: DataFrame) -> None:
     """Add attributes to a commit; each replaces the one of the same layer, zoom and name."""
     draft.write(ATTRIBUTES, attributes.select(*LEVEL, "name", "value").hint("rebalance"), [*LEVEL, "name"])

@@ -3,14 +3,16 @@
 Spark writes every part to a new folder, ``<table>/commit=<n>/part=<id>``. Parts count only once
 ``_commits/<n>.json`` names them, so a job that stops midway leaves nothing visible. No file is
 ever changed or removed: a part hides the older rows that it replaces. A store has one writer at a
-time; of two that race for a commit, the slower one fails.
+time. On HDFS and on mounted file systems with hard links, the slower of two that race for a commit
+fails; object stores can't tell them apart, so there the user must keep to that rule.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import groupby, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +26,10 @@ from verdigrid.storage.scratch import measure
 
 @dataclass(frozen=True)
 class Part:
-    """Rows written in one go. They hide rows of earlier commits that agree with one on ``replaces``."""
+    """Rows written in one go. They hide rows of earlier commits that agree with one on ``replaces``.
+
+    ``generation`` counts how often the rows were merged from smaller parts.
+    """
 
     table: str
     commit: int
@@ -33,6 +38,8 @@ class Part:
     partitions: list[str]
     replaces: list[str]
     keys_only: bool
+    generation: int = 0
+    row_cells: int | None = None
 
     @property
     def folder(self) -> str:
@@ -54,6 +61,11 @@ class Store:
         self._catch_up()
         return list(self._steps)
 
+    def version(self) -> str:
+        """A short text that differs between stores, and changes with every commit that writes something."""
+        self._catch_up()
+        return hashlib.sha256("".join(part.name for part in self._parts).encode()).hexdigest()[:16]
+
     def latest_run(self, prefix: str) -> dict[str, int]:
         """Name and number of the newest commits, back to the first whose name doesn't start with ``prefix``."""
         newest_first = reversed(list(enumerate(self.steps())))
@@ -109,6 +121,7 @@ class Store:
         record = {
             "step": step,
             "cleared": draft.cleared,
+            "dropped": draft.dropped,
             "parts": [asdict(part) for part in draft.parts],
             "properties": draft.properties,
         }
@@ -116,12 +129,35 @@ class Store:
 
     def compact(self, table: str) -> None:
         """Rewrite a table's current rows as one part, so that readers no longer skip replaced ones."""
+        self._merge(self.parts(table))
+
+    def merge_recent(self, table: str, commits: int) -> None:
+        """Merge a table's newest parts while those of one generation come from ``commits`` or more commits."""
+        while True:
+            parts = self.parts(table)
+            recent = list(takewhile(lambda part: part.generation == parts[-1].generation, reversed(parts)))
+            if len({part.commit for part in recent}) < max(commits, 2):
+                return
+            self._merge(recent[::-1])
+
+    def _merge(self, parts: Sequence[Part]) -> None:
+        """Replace a table's newest ``parts`` by their visible rows, and by the keys that they hide in older parts."""
+        table = parts[0].table
+        hiding = [part for part in parts if part.replaces] if len(parts) < len(self.parts(table)) else []
         with self.commit() as draft:
-            self._rewrite(draft, table)
-            draft.clear(table)
-
-    def _rewrite(self, draft: "Draft", table: str) -> None:
-        draft.write(table, self.read(table).hint("rebalance"))
+            if filled := [part for part in parts if not part.keys_only]:
+                self._rewrite(draft, self.visible(parts), filled[-1])
+            for keys in sorted({tuple(part.replaces) for part in hiding}):
+                replacing = self.scan([part for part in hiding if tuple(part.replaces) == keys])
+                draft.withdraw(table, replacing.select(*keys).distinct().sortWithinPartitions(*keys))
+            generation = max(part.generation for part in parts) + 1
+            draft.parts = [replace(part, generation=generation) for part in draft.parts]
+            draft.dropped = [part.name for part in parts]
+
+    def _rewrite(self, draft: "Draft", rows: DataFrame, like: Part) -> None:
+        # Tables lead with their keys, and sorted keys let readers skip row groups.
+        ordered = rows.hint("rebalance").sortWithinPartitions(rows.columns[0])
+        draft.write(like.table, ordered, partitions=like.partitions, row_cells=like.row_cells)
 
     def _record(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{number:08d}.json")
@@ -130,7 +166,8 @@ class Store:
         while (location := self._record(len(self._steps))).exists():
             record = json.loads(location.read_text())
             self._steps.append(record["step"])
-            self._parts = [part for part in self._parts if part.table not in record["cleared"]]
+            gone = {*record["cleared"], *record.get("dropped", ())}
+            self._parts = [part for part in self._parts if not {part.table, part.name} & gone]
             self._parts += [Part(**part) for part in record["parts"]]
             self._properties.update(record["properties"])
 
@@ -143,12 +180,13 @@ class Draft:
         self.number = number
         self.parts: list[Part] = []
         self.cleared: list[str] = []
+        self.dropped: list[str] = []
         self.properties: dict = {}
 
-    def read(self, table: str) -> DataFrame:
-        """The rows that a table would have if the writes so far were published."""
+    def read(self, table: str, where: Column | None = None) -> DataFrame:
+        """What :meth:`Store.read` would give if the writes so far were published."""
         earlier = [] if table in self.cleared else self.store.parts(table)
-        return self.store.visible([*earlier, *(part for part in self.parts if part.table == table)])
+        return self.store.visible([*earlier, *(part for part in self.parts if part.table == table)], where)
 
     def write(
         self,
@@ -159,7 +197,7 @@ class Draft:
         row_cells: int | None = None,
     ) -> DataFrame:
         """Add ``rows``, hiding stored rows that agree with one on ``replaces``; returns them as written."""
-        part = self._new_part(table, rows, partitions, replaces)
+        part = self._new_part(table, rows, partitions, replaces, keys_only=False, row_cells=row_cells)
         write_parquet(rows, f"{self.store.root}/{part.folder}", partitions, row_cells)
         return self.store.scan([part]).select(*rows.columns)
 
@@ -179,9 +217,9 @@ class Draft:
         self.cleared.append(table)
 
     def _new_part(
-        self, table: str, rows: DataFrame, partitions: Sequence[str], replaces: Sequence[str], keys_only: bool = False
+        self, table: str, rows: DataFrame, partitions: Sequence[str], replaces: Sequence[str], **form
     ) -> Part:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        part = Part(table, self.number, uuid.uuid4().hex, schema, list(partitions), list(replaces), keys_only)
+        part = Part(table, self.number, uuid.uuid4().hex, schema, list(partitions), list(replaces), **form)
         self.parts.append(part)
         return part

@@ -1,16 +1,18 @@
 """Applies a stream to a store, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from verdigrid.operators.skew import lookup_join
 from verdigrid.session import defaults
 from verdigrid.storage.outputs import write_parquet
-from verdigrid.storage.scratch import scratch_folder
+from verdigrid.storage.scratch import measure, scratch_folder
 from verdigrid.storage.store import Draft, Store
 
-# A table is rewritten once it has this many parts, which keeps reading it cheap in a long-lived stream.
-MAX_PARTS = 64
+# This many commits to a table are merged into one, this many of those again, and so on. A table thus has
+# few parts, and over n batches each row is rewritten a number of times that grows as the logarithm of n.
+MERGED_COMMITS = 16
 
 
 def apply_stream(
@@ -39,8 +41,7 @@ def apply_stream(
                 with store.commit(f"batch {number}") as draft:
                     apply(batch, draft)
         for table in store.tables():
-            if len(store.parts(table)) >= MAX_PARTS:
-                store.compact(table)
+            store.merge_recent(table, MERGED_COMMITS)
 
     writer = (stream.dropDuplicates([unique_by]) if unique_by else stream).writeStream.foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -53,3 +54,12 @@ def apply_stream(
     if not store.steps():
         with store.commit("no input yet") as draft:
             apply(spark.createDataFrame([], stream.schema), draft)
+
+
+def stored_rows(draft: Draft, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current rows, of a table whose rows replace one another by ``keys``, that have a key of ``wanted``.
+
+    Rows and replacements outside the range of those keys, such as earlier days, aren't read.
+    """
+    asked = measure(wanted.select(*keys).distinct(), ranged=keys)
+    return lookup_join(draft.read(table, asked.in_range), asked, keys, keys, "left_semi")

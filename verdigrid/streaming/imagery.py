@@ -20,6 +20,7 @@ from verdigrid.operators.skew import Crowding, matching
 from verdigrid.operators.warp import BORDER, CHUNK, warp_and_merge
 from verdigrid.operators.zonal import SERIES, ndvi_statistics
 from verdigrid.sources.polygons import read_fields
+from verdigrid.sources.rasters import Damage, files_among
 from verdigrid.sources.scene_folders import (
     SCENE,
     SENSOR_BANDS,
@@ -30,16 +31,17 @@ from verdigrid.sources.scene_folders import (
     with_folder,
     with_georeference,
 )
-from verdigrid.sources.tables import TABLE_LAYOUT, stream_table
+from verdigrid.sources.tables import TABLE_LAYOUT, empty_files, is_folder_tree, reads_images, stream_table
 from verdigrid.storage.catalog import TILES, Catalog, write_tiles
 from verdigrid.storage.scratch import checkpoint, output_folder
 from verdigrid.storage.store import Draft, Store
-from verdigrid.streaming.batches import apply_stream
+from verdigrid.streaming.batches import apply_stream, stored_rows
 from verdigrid.tiles import POSITION, RASTER, TileSet
 
 _TILE_KEY = (*POSITION, "instant")
 
 
+@reads_images
 def stream_scene_ingest(
     spark: SparkSession,
     source: str,
@@ -52,27 +54,31 @@ def stream_scene_ingest(
     """Ingest each scene into a space-time catalog, unmerged, as soon as its folder is complete.
 
     The table ``scenes`` gives every folder's ``status``: 'waiting', 'ingested' or 'refused'. A scene
-    that a later file makes ambiguous is refused after all, and its tiles are withdrawn.
+    that a later file makes ambiguous is refused after all, and its tiles are withdrawn. The table
+    ``damaged`` lists files whose corrupt blocks were left out.
     """
     layout, names = WorldLayout(), band_names(bands)
-    labels = (*SCENE, "zoom", "instant", "ready_at")
+    labels, from_tree = (*SCENE, "zoom", "instant", "ready_at"), is_folder_tree(spark, source, "scene_files")
 
     def apply(files: DataFrame, draft: Draft) -> None:
-        folders = _touched_folders(files, draft, bands)
+        arrivals = files.unionByName(_new_empty_files(draft, source)) if from_tree else files
+        folders = _touched_folders(arrivals, draft, bands)
         draft.write("scenes", folders.select(*SCENE, "status", "reason", "missing", "ambiguous", "unreadable"), SCENE)
         draft.withdraw(TILES, folders.where("was_ingested AND status = 'refused'").select(*SCENE))
 
         contents = with_folder(files).select(*SCENE, "file_path", "content")
         available = contents.unionByName(draft.read("held")) if draft.store.parts("held") else contents
         ready = with_exprs(folders.where("status = 'ingested' AND NOT was_ingested"), zoom=str(int(zoom)))
-        chunks = scene_patches(available, with_georeference(ready), [*labels, *RASTER], names, CHUNK, BORDER)
-        tiles = warp_and_merge(chunks, labels, (), names, layout, "bilinear")
+        damage = Damage(available)
+        chunks = scene_patches(available, with_georeference(ready), [*labels, *RASTER], bands, CHUNK, BORDER, damage)
+        tiles = warp_and_merge(chunks, SCENE, labels, names, layout, "bilinear")
         write_tiles(draft, tiles.with_frame(tiles.frame, precedence="scene"), replaces=())
+        draft.write("damaged", damage.report(*SCENE, "file_path"))
 
         # Only the band files of unfinished folders are kept for later batches.
         awaited = folders.where("status = 'waiting'").selectExpr("explode(bands.file.file_path) AS file_path")
         draft.withdraw("held", folders.where("status != 'waiting'").select(*SCENE))
-        draft.write("held", matching(contents, awaited, ["file_path"], ["file_path"]), row_cells=CHUNK**2)
+        draft.write("held", files_among(contents, awaited), row_cells=CHUNK**2)
 
     catalog = Catalog(spark, output_folder(spark, output))
     apply_stream(stream_table(spark, source, "scene_files", files_per_batch), catalog, apply, every=every)
@@ -97,7 +103,7 @@ def stream_latest_ndvi(
         )
         candidates = [readings.frame.select(*POSITION, "tile_id", "ndvi", *sources)]
         if catalog.exists():
-            candidates.append(matching(catalog.tiles().frame, arrived, POSITION, POSITION))
+            candidates.append(stored_rows(draft, TILES, arrived, POSITION))
         crowding = Crowding.of(arrived, POSITION, readings.stack_limit)
         stacks = readings.with_frame(crowding.split(union_all(candidates), ["tile_id"]), bands=bands)
         write_tiles(draft, pick_cells(stacks, POSITION, "source_ms", "source_id", crowding.widest), replaces=POSITION)
@@ -141,9 +147,15 @@ def stream_field_alerts(
     return store.read("alerts")
 
 
+def _new_empty_files(draft: Draft, source: str) -> DataFrame:
+    """The tree's files without bytes that no earlier batch noted; a stream has no rows for them."""
+    empty = empty_files(draft.store.spark, source)
+    return empty.join(draft.read("files"), "file_path", "left_anti") if draft.store.parts("files") else empty
+
+
 def _touched_folders(files: DataFrame, draft: Draft, bands: Sequence[str]) -> DataFrame:
     """Note the headers of arrived files, and audit their folders with everything that came before."""
-    described = draft.write("files", describe_files(files, bands, verify=True))
+    described = draft.write("files", describe_files(files, bands))
     is_first = not draft.store.parts("scenes")
     if not is_first:
         described = matching(draft.read("files"), described, SCENE, ["file_path"]).dropDuplicates(["file_path"])
@@ -159,7 +171,7 @@ def _touched_folders(files: DataFrame, draft: Draft, bands: Sequence[str]) -> Da
     ).drop("metadata", "quality")
     if is_first:
         return checkpoint(with_exprs(folders, was_ingested="false"))
-    earlier = draft.read("scenes").selectExpr(*SCENE, "status = 'ingested' AS was_ingested")
+    earlier = stored_rows(draft, "scenes", described, SCENE).selectExpr(*SCENE, "status = 'ingested' AS was_ingested")
     return checkpoint(folders.join(earlier, list(SCENE), "left").fillna({"was_ingested": False}))
 
 

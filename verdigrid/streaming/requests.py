@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verdigrid.functions.dates import utc_day
 from verdigrid.functions.sql import named, with_exprs
+from verdigrid.operators.cover import KeyIndex
 from verdigrid.operators.demand import DEMAND_KEY, daily_demand, stored_keys
-from verdigrid.operators.skew import matching
 from verdigrid.operators.zonal import answer_summaries
 from verdigrid.sources.tables import read_tiles, stream_table
 from verdigrid.sources.weather import READINGS, parse_weather
 from verdigrid.storage.scratch import checkpoint, output_folder
 from verdigrid.storage.store import Draft, Store
-from verdigrid.streaming.batches import apply_stream
+from verdigrid.streaming.batches import apply_stream, stored_rows
 
 
 def stream_zonal_summary(
@@ -31,9 +31,11 @@ def stream_zonal_summary(
 ) -> DataFrame:
     """Answer arriving polygon requests, dated or not, in ``responses``; refused ones go to ``quarantine`` too."""
     catalogs = read_tiles(spark, catalog or source), read_tiles(spark, timed_catalog or source, timed=True)
+    indexes = [KeyIndex.of(tiles, dated=tiles.timed) for tiles in catalogs]
 
     def apply(requests: DataFrame, draft: Draft) -> None:
-        answers = checkpoint(with_exprs(answer_summaries(requests, *catalogs), timed="time_ms IS NOT NULL"))
+        answers = answer_summaries(requests, *catalogs, indexes=indexes)
+        answers = checkpoint(with_exprs(answers, timed="time_ms IS NOT NULL"))
         draft.write("responses", answers.select("request_id", "timed", "status", "cells", "score", "hist", "total"))
         draft.write("quarantine", answers.where("reason IS NOT NULL").select("request_id", "reason", "polygon"))
 
@@ -71,7 +73,7 @@ def stream_weather_daily(
     every: str | None = None,
 ) -> DataFrame:
     """Keep ``days``, each field's daily weather, from raw responses; refused ones also go to ``quarantine``."""
-    keys = ("field_id", "weather_day")
+    keys = ("weather_day", "field_id")
 
     def apply(responses: DataFrame, draft: Draft) -> None:
         parsed = with_exprs(parse_weather(responses), weather_day=utc_day("fetched_at"), body="IF(ok, NULL, body)")
@@ -88,7 +90,7 @@ def stream_weather_daily(
     store = Store(spark, output_folder(spark, output))
     apply_stream(stream_table(spark, source, "weather_responses", files_per_batch), store, apply, "response_id", every)
     means = {f"mean_{name.replace('temperature', 'temp')}": f"try_divide({name}_sum, good)" for name in READINGS}
-    return store.read("days").select(*keys, "good", "bad", "min_temp", "max_temp", *named(**means))
+    return store.read("days").select(*keys[::-1], "good", "bad", "min_temp", "max_temp", *named(**means))
 
 
 def _accumulate(
@@ -100,6 +102,6 @@ def _accumulate(
         combined = {
             name: f"{(combiners or {}).get(name, 'sum')}({name})" for name in totals.columns if name not in keys
         }
-        stored = matching(draft.read(table), totals, keys, keys)
+        stored = stored_rows(draft, table, totals, keys)
         totals = totals.unionByName(stored).groupBy(*keys).agg(*named(**combined))
     draft.write(table, totals, replaces=keys)

@@ -32,17 +32,25 @@ class TileSet:
     ``precedence`` names the column that orders tiles sharing a key, lowest first; it is None once
     keys are unique. *Cropped* tiles also have ``col0``, ``row0``, ``cols`` and ``rows``, and list
     only that window, which spares the mostly empty tiles of scene edges and coarse levels.
+
+    *Indexed* tiles come straight from a catalog, so a filter on ``z_index`` skips stored row groups,
+    whether or not that column is still selected.
     """
 
     frame: DataFrame
     layout: Layout
     bands: tuple[str, ...] = BANDS
     precedence: str | None = None
+    indexed: bool = False
 
     @property
     def timed(self) -> bool:
         return "instant" in self.frame.columns
 
+    @property
+    def kind(self) -> str:
+        return "timed" if self.timed else "spatial"
+
     @property
     def cropped(self) -> bool:
         return "col0" in self.frame.columns
@@ -69,16 +77,16 @@ class TileSet:
         return self.frame.schema[band].dataType.elementType.simpleString()
 
     def with_frame(self, frame: DataFrame, **changes) -> Self:
-        return replace(self, frame=frame, **changes)
+        return replace(self, frame=frame, indexed=False, **changes)
 
     def where(self, condition: Column | str) -> Self:
-        return self.with_frame(self.frame.where(condition))
+        return replace(self, frame=self.frame.where(condition))
 
     def select_bands(self, *bands: str) -> Self:
         """Keep and order bands; the others are never read from Parquet."""
         if unknown := set(bands) - set(self.bands):
             raise ValueError(f"The tiles have the bands {list(self.bands)}, but not {sorted(unknown)}")
-        return self.with_frame(self.frame.select(*self.labels, *bands), bands=bands)
+        return replace(self, frame=self.frame.select(*self.labels, *bands), bands=bands)
 
     def derive(self, **bands: str) -> Self:
         """Replace the bands by new ones, given as array expressions over the old."""
