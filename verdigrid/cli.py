@@ -24,9 +24,12 @@ from verdigrid.session import build_session
 from verdigrid.storage.outputs import write_parquet
 from verdigrid.streaming import imagery, requests
 
+_DESCRIPTION = "Satellite imagery analytics on Spark."
 _MODULES = (ingest, archive, catalogs, summaries, rendering, layers, fields, time_series, projections, learning)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = dict[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: job
     for module in (*_MODULES, imagery, requests)
     for name, job in vars(module).items()
@@ -50,10 +53,10 @@ _SHARED_OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="verdigrid", description="Satellite imagery analytics on Spark.")
+def build_parser(jobs: Jobs = JOBS, description: str = _DESCRIPTION) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="verdigrid", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("source", help="a folder of <table>.parquet tables, or the job's main input")
@@ -69,10 +72,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, description: str = _DESCRIPTION) -> None:
+    options = vars(build_parser(jobs, description).parse_args(arguments))
     name, result = options.pop("job"), options.pop("result")
-    rows = JOBS[name](build_session(f"verdigrid {name}"), **options)
+    rows = jobs[name](build_session(f"verdigrid {name}"), **options)
     if result:
         write_parquet(rows, result)
     else:
