@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
@@ -52,6 +53,8 @@ def keeps_clashing_columns(rows) -> bool:
 
 
 def sample_folder(scale: str = "sf0.01") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -33,6 +33,15 @@ def test_recall(spark, kind):
     assert index.nodes.where("entry").count() < len(points) / 5
 
 
+def test_measured_recall_of_a_poor_index(spark):
+    points = np.random.default_rng(3).normal(size=(600, 32))
+    table = frame(spark, enumerate(points), VECTORS)
+    index, queries = GraphIndex.build(table, degree=3, beam=3), table.where("vec_id < 50")
+    best = {(query, vec_id) for query in range(50) for vec_id, _ in exact(enumerate(points), query, points[query], 5)}
+    found = {(row.query_id, row.vec_id) for row in index.search(queries, k=5, beam=6).collect()}
+    assert index.recall(queries, k=5, beam=6) == pytest.approx(len(found & best) / len(best)) and found != best
+
+
 def test_odd_rows_and_ties(spark, small_limits, tmp_path):
     # Small whole numbers make many exact ties; a third of the rows are one vector.
     vectors = [*np.random.default_rng(2).integers(1, 6, (80, 4)).astype(float).tolist(), *[[5.0, 4, 5, 4]] * 40]

@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,7 +22,7 @@ class BinaryFolder:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "BinaryFolder":
-        return cls(quote(Location(spark, path).qualified(), safe=":/@").replace("s3a://", "s3://", 1))
+        return cls(Location(spark, path).arrow_uri())
 
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:

@@ -18,7 +18,7 @@ from verdigrid.operators.components import smallest_linked
 
 SHARE_LINKS = 500_000
 
-_LINK_SET = {"links": "count(parent)", "digest": "sum(if(parent IS NULL, 0, decimal(hash(node, parent))))"}
+_LINK_SET = {"digest": "sum(if(parent IS NULL, 0, cast(xxhash64(node, parent) AS DECIMAL(28))))"}
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -128,3 +128,20 @@ def language_model_scores(spark: SparkSession, source: str, output: str | None =
         "base_score",
         "score",
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        repeated_passages,
+        near_duplicates,
+        nearest_neighbours,
+        quality_scores,
+        piece_segmentations,
+        page_content,
+        document_fingerprints,
+        source_mix,
+        token_files,
+        language_model_scores,
+    )
+}

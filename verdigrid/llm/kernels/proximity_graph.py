@@ -79,6 +79,12 @@ class ProximityGraph:
         starts = range(0, len(queries), _SEARCH_BATCH)
         return np.vstack([self.search(queries[start : start + _SEARCH_BATCH], beam)[0] for start in starts])
 
+    def scan(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` best points of each query by brute force, without the edges."""
+        count, starts = min(count, len(self.points)), range(0, len(queries), _SEARCH_BATCH)
+        products = (queries[start : start + _SEARCH_BATCH] @ self.points.T for start in starts)
+        return np.vstack([np.argpartition(block, -count)[:, -count:].copy() for block in products])
+
     def _prune(self, nodes: np.ndarray, candidates: np.ndarray, degree: int, relaxation: float) -> None:
         """Give each node its nearest candidates that no chosen one hides.
 

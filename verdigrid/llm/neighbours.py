@@ -82,7 +82,7 @@ class GraphIndex:
         self,
         queries: DataFrame,
         k: int = 20,
-        beam: int = 128,
+        beam: int | None = 128,
         skip_own_id: bool = True,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
@@ -91,6 +91,7 @@ class GraphIndex:
 
         The score is the inner product in double precision, and ties go to the smaller id. Blocks of
         queries search every shard. An id that several rows share counts once, with its best score.
+        Without a ``beam`` every vector is scored, which is exact and serves to measure :meth:`recall`.
         """
         asked = _usable(queries, id_column, vector_column).distinct()
         blocks = max(math.ceil(asked.count() / QUERY_BLOCK), 1)
@@ -104,7 +105,7 @@ class GraphIndex:
             if not len(shard) or not len(block):
                 return _HITS.empty_table()
             graphs = (shard.filter(pc.field("band") == band).sort_by("node") for band in shard["band"].unique())
-            return pa.concat_tables(_search_graph(graph, block, k, max(beam, k + 1), skip_own_id) for graph in graphs)
+            return pa.concat_tables(_search_graph(graph, block, k, beam, skip_own_id) for graph in graphs)
 
         keys = ("shard", "length", "block")
         left, right = (side.repartition(4 * shards * blocks, *keys).groupBy(*keys) for side in (nodes, asked))
@@ -113,6 +114,12 @@ class GraphIndex:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, beam: int = 128, **options) -> float:
+        """The share of the exact neighbours of ``queries`` that :meth:`search` finds; 1 if there are none."""
+        found = self.search(queries, beam=beam, **options).selectExpr("query_id", "vec_id", "1 AS hit")
+        exact = self.search(queries, beam=None, **options).join(found, ["query_id", "vec_id"], "left")
+        return exact.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
+
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(
@@ -122,10 +129,10 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return rows.where(f"id IS NOT NULL AND {sound}").withColumn("length", F.size("vector"))
 
 
-def _search_graph(nodes: pa.Table, block: pa.Table, k: int, beam: int, skip_own_id: bool) -> pa.Table:
+def _search_graph(nodes: pa.Table, block: pa.Table, k: int, beam: int | None, skip_own_id: bool) -> pa.Table:
     graph = ProximityGraph(_matrix(nodes["vector"]), _matrix(nodes["edges"]), np.flatnonzero(nodes["entry"]))
     queries, members = _matrix(block["vector"]), nodes["ids"].combine_chunks()
-    found = graph.nearest(queries, beam)
+    found = graph.nearest(queries, max(beam, k + 1)) if beam else graph.scan(queries, 2 * k + 1)
     query, slot = np.nonzero(found >= 0)
     node = found[query, slot]
     # Summing component by component gives equal vectors equal scores in every shard.
