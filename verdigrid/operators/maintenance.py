@@ -120,8 +120,8 @@ def write_pyramid_in_steps(catalog: Catalog, tiles: TileSet, version: str = "")
     digest = f"sum(cast(xxhash64({', '.join(tiles.labels)}) AS DECIMAL(28)))"
     per_key = tiles.frame.groupBy(*tiles.keys).agg(*named(digest=digest, depth="count(*)"))
     layers = per_key.groupBy("layer").agg(*named(zoom="max(zoom)", digest="sum(digest)", depth="max(depth)"))
-    survey = measure(layers, top="max(zoom)", digest="string(sum(digest))", depth="max(depth)")
-    bases, name = replace(survey, frame=survey.frame.select(*LEVEL)), f"pyramid of {survey.facts['digest']} {version}"
+    found = measure(layers, top="max(zoom)", digest="string(sum(digest))", depth="max(depth)")
+    bases, name = replace(found, frame=found.frame.select(*LEVEL)), f"pyramid of {found.facts['digest']} {version}"
     done = catalog.latest_run(name)
 
     def keep(tier: TileSet, zooms: range | None = None) -> TileSet:
@@ -132,8 +132,8 @@ def write_pyramid_in_steps(catalog: Catalog, tiles: TileSet, version: str = "")
         with catalog.commit(step) as draft:
             return write_tiles(draft, tier, replaces=()) if zooms else write_tiles(draft, tier)
 
-    base = merge_tiles(at_levels(tiles, bases), survey.facts["depth"] or 0).windowed()
-    return build_pyramid(keep(base), survey.facts["top"] or 0, keep)
+    base = merge_tiles(at_levels(tiles, bases), found.facts["depth"] or 0).windowed()
+    return build_pyramid(keep(base), found.facts["top"] or 0, keep)
 
 
 def write_pyramid(catalog: Catalog, tiles: TileSet) -> None:

@@ -24,7 +24,7 @@ from verdigrid.operators.skew import lookup_join
 from verdigrid.storage.scratch import checkpoint, measure, scratch_table
 from verdigrid.tiles import LEVEL, TileSet
 
-# Each round of seams joins squares of 2 ** _SQUARE_BITS by as many squares of the round before.
+# Each pass over the seams joins 2 ** _SQUARE_BITS by as many squares of the pass before.
 _SQUARE_BITS = 3
 _BANDS = ("parcel_gy", "parcel_gx", "value")
 

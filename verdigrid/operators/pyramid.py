@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from verdigrid.functions.arrow import Record, map_batches, records, schema_like
+from verdigrid.functions.arrow import arrays, schema_like
 from verdigrid.functions.sql import named, union_all, with_exprs
 from verdigrid.operators.patches import overlay, patch_columns
 from verdigrid.operators.skew import lookup_join, matching
@@ -21,6 +21,8 @@ from verdigrid.tiles import LEVEL, WINDOW, TileSet
 
 KeepTier = Callable[[TileSet, range], TileSet]
 
+_PLACE = ("zoom", "x", "y", *WINDOW)
+
 
 def base_zooms(tiles: TileSet) -> Measured:
     """Each ``layer`` with its highest ``zoom``; the fact 'top' is the highest of all."""
@@ -74,34 +76,41 @@ def _ancestors(tiles: TileSet, stored: TileSet) -> DataFrame:
 
 
 def _coarser_patches(tiles: TileSet, coarsest: int) -> DataFrame:
-    bands, side = tiles.bands, tiles.layout.tile_size
+    keys, bands, side = tiles.keys, tiles.bands, tiles.layout.tile_size
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = defaultdict(list)
-            for tile in records(batch):
-                alike[tuple(tile[name] for name in ("zoom", *WINDOW))].append(tile)
-            for group in alike.values():
-                yield from _halve_repeatedly(group, bands, side, coarsest)
-
-    return map_batches(tiles.frame, task, schema_like(tiles.frame, tiles.keys, patch_columns(bands)))
-
-
-def _halve_repeatedly(tiles: list[Record], bands: Sequence[str], side: int, coarsest: int) -> Iterator[Record]:
-    """The patches of tiles that share their zoom and window, computed for all of them at once."""
-    zoom, col0, row0, cols, rows = (tiles[0][name] for name in ("zoom", *WINDOW))
-    blank = np.full(rows * cols, np.nan)
-    cells = np.array([[blank if tile[band] is None else tile[band] for band in bands] for tile in tiles], float)
-    cells = cells.reshape(len(tiles), len(bands), rows, cols)
-    with_data = np.flatnonzero(~np.isnan(cells).all(axis=(1, 2, 3)))
-    for up in range(1, zoom - coarsest + 1):
-        cells = _halve(cells, col0 % 2, row0 % 2)
-        col0, row0 = col0 // 2, row0 // 2
-        for index in with_data:
-            (x, across), (y, down) = divmod(tiles[index]["x"], 1 << up), divmod(tiles[index]["y"], 1 << up)
+            if not (levels := list(_halve_repeatedly(batch, bands, side, coarsest))):
+                continue
+            source, *places = np.hstack([place for place, _ in levels]).astype(np.int32)
+            columns = {name: batch[name].take(source) for name in keys} | dict(zip(_PLACE, places))
+            offsets = np.append(0, np.cumsum(columns["cols"] * columns["rows"])).astype(np.int32)
+            for band, values in zip(bands, np.hstack([cells for _, cells in levels])):
+                columns[band] = pa.ListArray.from_arrays(offsets, pa.array(values, from_pandas=True))
+            yield pa.record_batch(columns)
+
+    return tiles.frame.mapInArrow(task, schema_like(tiles.frame, keys, patch_columns(bands)))
+
+
+def _halve_repeatedly(
+    tiles: pa.RecordBatch, bands: Sequence[str], side: int, coarsest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Patches of all tiles that share a zoom and window at once: their source rows and ``_PLACE``, and their bands."""
+    values, xs, ys = [arrays(tiles[band]) for band in bands], tiles["x"].to_numpy(), tiles["y"].to_numpy()
+    alike = defaultdict(list)
+    for row, form in enumerate(zip(*(tiles[name].to_numpy().tolist() for name in ("zoom", *WINDOW)))):
+        alike[form].append(row)
+    for (zoom, col0, row0, cols, rows), group in alike.items():
+        blank = np.full(rows * cols, np.nan)
+        cells = np.array([[blank if band[row] is None else band[row] for row in group] for band in values], float)
+        with_data = ~np.isnan(cells).all(axis=(0, 2))
+        source, cells = np.array(group)[with_data], cells[:, with_data].reshape(len(bands), -1, rows, cols)
+        for up in range(1, zoom - coarsest + 1):
+            cells = _halve(cells, col0 % 2, row0 % 2)
+            col0, row0 = col0 // 2, row0 // 2
+            (x, across), (y, down) = np.divmod(xs[source], 1 << up), np.divmod(ys[source], 1 << up)
             window = (across * (side >> up) + col0, down * (side >> up) + row0, cells.shape[3], cells.shape[2])
-            key = {**tiles[index], "zoom": zoom - up, "x": x, "y": y}
-            yield key | dict(zip(WINDOW, window)) | dict(zip(bands, cells[index]))
+            yield np.stack(np.broadcast_arrays(source, zoom - up, x, y, *window)), cells.reshape(len(bands), -1)
 
 
 def _halve(cells: np.ndarray, odd_col: int, odd_row: int) -> np.ndarray:
