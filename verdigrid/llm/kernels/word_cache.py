@@ -4,12 +4,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from verdigrid.llm.kernels.arrays import binary_array, offsets_of, ranges
 from verdigrid.llm.kernels.words import flat_bytes, is_space
 
 # The cache starts afresh when it holds this many words.
-_CAPACITY = 1_000_000
+_CAPACITY = 1_500_000
+_GROUP = 256
+_FENCE = "`"
 _PROBE = " It's Éa  b\tc\n\nD.e, f. 1,5 -x ,'s <|endoftext|> e\u0301 \u0301ΟΔΟΣ. a\u00a0b\x0b漢 字\x0c🙂\r\n"
 
 
@@ -27,6 +30,7 @@ class WordCache:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
+        self._fence = self._whole([_FENCE])[0]
         self.by_word = self._by_word(pa.array([_PROBE]))[0].tolist() == self._whole([_PROBE])[0].tolist()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,15 +48,34 @@ class WordCache:
         if len(self._words) > _CAPACITY:
             self._forget()
         words, bounds = _split(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, codes = coded.dictionary, coded.indices.to_numpy()[known:]
-        fresh = self._words[known:].cast(pa.string())
-        parts = [self._whole(fresh[first : first + 1024].to_pylist()) for first in range(0, len(fresh), 1024)]
+        coded = words.dictionary_encode()
+        # Looking the known words up among the present ones keeps the hash table small.
+        present = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        entries, known = np.full(len(coded.dictionary), -1), np.flatnonzero(present >= 0)
+        entries[present[known]] = known
+        fresh = np.flatnonzero(entries < 0)
+        entries[fresh] = len(self._words) + np.arange(len(fresh))
+        self._learn(coded.dictionary.take(fresh))
+
+        codes, starts = coded.indices.to_numpy(), self._offsets[entries]
+        counts = (self._offsets[entries + 1] - starts)[codes]
+        return self._ids[ranges(starts[codes], counts)], np.diff(offsets_of(counts)[bounds])
+
+    def _learn(self, words: pa.BinaryArray) -> None:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        parts = [self._together(texts[first : first + _GROUP]) for first in range(0, len(texts), _GROUP)]
+        sizes = np.concatenate([np.empty(0, np.int64), *(counts for _, counts in parts)])
+        self._words = pa.concat_arrays([self._words, words])
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in parts)])
-        sizes = np.concatenate([np.diff(self._offsets), *(counts for _, counts in parts)])
-        self._offsets, counts = offsets_of(sizes), sizes[codes]
-        return self._ids[ranges(self._offsets[codes], counts)], np.diff(offsets_of(counts)[bounds])
+        self._offsets = np.append(self._offsets, self._offsets[-1] + np.cumsum(sizes))
+
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text with a fence after each, which costs half of what a text per word does."""
+        ids = self._whole([f" {_FENCE} ".join([*words, ""])])[0]
+        is_fence = np.isin(ids, self._fence)
+        if len(self._fence) != 1 or is_fence.sum() != len(words):
+            return self._whole(words)
+        return ids[~is_fence], np.diff(np.flatnonzero(is_fence), prepend=-1) - 1
 
 
 def _split(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:

@@ -34,7 +34,7 @@ from verdigrid.llm.staging import share_count, stored, written
 from verdigrid.storage.scratch import scratch_folder
 
 # About this much text goes into one file, and into one block of it.
-FILE_TEXT_BYTES = 128 << 20
+FILE_TEXT_BYTES = 64 << 20
 BLOCK_TEXT_BYTES = 4 << 20
 
 _MAGIC = b"SVB1"
@@ -60,15 +60,16 @@ def write_token_files(
     """
     spark = documents.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
+        shared = spark.sparkContext.broadcast({"definition": file.read()})
     texts = id_and_text(documents, id_column, text_column)
     parts = share_count(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0], FILE_TEXT_BYTES)
     order, block_bytes = (F.asc_nulls_last("doc_id"), F.xxhash64("text")), BLOCK_TEXT_BYTES
     in_order = texts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
     with scratch_folder(spark) as scratch:
-        drafts = in_order.mapInArrow(lambda batches: _tokenise(batches, definition, end_id, block_bytes), _DRAFTS)
+        drafts = in_order.mapInArrow(lambda batches: _tokenise(batches, shared.value, end_id, block_bytes), _DRAFTS)
         drafts = stored(drafts, scratch)
+        shared.unpersist()
         # The windows below have one row per id of the tokenizer and one per file.
         counts = drafts.selectExpr("inline(counts)").groupBy("id").agg(*named(count="sum(n)"))
         ranks = counts.selectExpr("row_number() OVER (ORDER BY count DESC, id) - 1L AS rank", "id", "count")
@@ -119,12 +120,15 @@ def _ids_by_rank(ranks: DataFrame) -> np.ndarray:
 
 
 def _tokenise(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, block_bytes: int
+    batches: Iterator[pa.RecordBatch], shared: dict, end_id: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Blocks of plain ids, each with its place in the task's output and its counts per id."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    cache, start = WordCache(definition), 0
+    # A worker unpacks a broadcast once, so the tokenizer and the words kept in it serve all that worker's tasks.
+    if "cache" not in shared:
+        shared["cache"] = WordCache(shared["definition"])
+    cache, start = shared["cache"], 0
     for portion in portions(batches, "text", block_bytes):
         ids, sizes = cache.encode(portion["text"])
         ids = np.insert(ids, np.cumsum(sizes), end_id)
