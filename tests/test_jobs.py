@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import Tables
+from tests.support import Tables, thorough
 from verdigrid import cli
 
 
@@ -11,8 +11,11 @@ def empty(tmp_path_factory) -> Tables:
     return Tables.write(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("job", cli.JOBS)
+# These learn something from their input before they plan the rest, so they have the most to lose without any.
+LOOK_AHEAD = {"build_pyramid", "classify_colors", "distance_to_water", "ingest_layer_folder", "seamless_mosaic"}
+
+
+@pytest.mark.parametrize("job", [job if job in LOOK_AHEAD else thorough(job) for job in cli.JOBS])
 def test_empty_tables_give_no_rows(spark, empty, job):
     assert cli.JOBS[job](spark, empty.path).collect() == []
 
