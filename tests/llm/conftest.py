@@ -9,7 +9,7 @@ SMALL_LIMITS = {
     "repeated_passages.PIECE_BYTES": 400,
     "repeated_passages.SLAB_BYTES": 8000,
     "repeated_passages.LANE_COPIES": 3,
-    "near_duplicates.BLOCK_TEXTS": 6,
+    "near_duplicates.BLOCK_TEXTS": 3,
     "neighbours.QUERY_BLOCK": 20,
     "token_files.FILE_TEXT_BYTES": 20_000,
     "token_files.BLOCK_TEXT_BYTES": 1500,

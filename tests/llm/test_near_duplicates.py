@@ -42,6 +42,14 @@ def test_odd_rows_and_crowds_match_brute_force(spark, small_limits):
     assert Counter(map(tuple, near_duplicate_classes(frame(spark, rows)).collect())) == Counter(brute_force(rows))
 
 
+def test_a_crowd_led_by_an_outsider_needs_no_blocks_to_meet(spark, small_limits, monkeypatch):
+    # Lightly edited copies link to the original, heavily edited ones to nothing, and the original has the last id.
+    base = " ".join(f"w{number}" for number in range(400))
+    rows = list(enumerate([*(edited(base, seed, 2 if seed % 2 else 32) for seed in range(40)), base]))
+    monkeypatch.setattr("verdigrid.llm.near_duplicates._links_across_blocks", None)
+    assert Counter(map(tuple, near_duplicate_classes(frame(spark, rows)).collect())) == Counter(brute_force(rows))
+
+
 def test_job_matches_its_sql(spark):
     folder, database = sample_folder(), duckdb.connect()
     database.read_parquet(f"{folder}/documents.parquet").create_view("documents")

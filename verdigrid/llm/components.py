@@ -26,14 +26,13 @@ def components(links: DataFrame) -> DataFrame:
     pointers = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     state = observed(pointers, **_LINK_SET)
     shares = share_count(links.sparkSession, state.rows, SHARE_LINKS)
+    homes = {f"{end}_share": F.expr(f"int(pmod(xxhash64({end}), {shares}))") for end in ("node", "parent")}
     for step in count():
-        homes = {f"{end}_share": F.pmod(F.xxhash64(end), F.lit(shares)) for end in ("node", "parent")}
         placed = state.frame.where("parent IS NOT NULL").select("node", "parent").withColumns(homes)
         # The first step goes to the larger ends alone, which thins out a crowded node's links before they meet.
         ends = F.array_distinct(F.array(*homes)) if step else F.array("node_share")
-        rewired = placed.withColumn("share", F.explode(ends)).groupBy("share").applyInArrow(
-            _rewire(both_ends=step > 0), "node BIGINT, parent BIGINT, root BIGINT"
-        )
+        dealt = placed.withColumn("share", F.explode(ends)).repartitionById(shares, "share").groupBy("share")
+        rewired = dealt.applyInArrow(_rewire(both_ends=step > 0), "node BIGINT, parent BIGINT, root BIGINT")
         before, state = state, observed(rewired, **_LINK_SET)
         if not state.rows or step and state.facts == before.facts:
             return state.frame.where("root IS NOT NULL").select("node", "root")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.functions.arrow import arrays
-from verdigrid.functions.sql import named
+from verdigrid.functions.sql import clamp, named
 from verdigrid.llm.batches import portions, sorted_groups
 from verdigrid.llm.components import components
 from verdigrid.llm.frames import id_and_text, skewed_lookup, text_or_empty, unwrap, wrap
@@ -31,14 +31,19 @@ from verdigrid.llm.kernels.arrays import list_array, offsets_of, owners
 from verdigrid.llm.kernels.words import Words
 from verdigrid.llm.staging import observed, stored
 from verdigrid.operators.components import smallest_linked
-from verdigrid.storage.scratch import scratch_folder
+from verdigrid.storage.scratch import Measured, scratch_folder
 
 # A group is compared in blocks of about this many texts, or fewer if they have this many values.
-BLOCK_TEXTS = 512
-BLOCK_VALUES = 1 << 19
+BLOCK_TEXTS = 128
+BLOCK_VALUES = 1 << 17
+# Small blocks are cheap to compare within. Blocks that must meet each other are joined, so that they travel less.
+_JOINED_BLOCKS = 4
 
 _PAIRS_AT_ONCE = 1024
 _VALUES_AT_ONCE = 4096
+_MOST_TYPICAL = "max_by(node, struct(typical, node))"
+_APART = "blocks > 1 AND root != pivot"
+_SETS = "group BIGINT, text BIGINT, values ARRAY<BIGINT>"
 _SKETCHES = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, sketch ARRAY<BIGINT>"
 
 
@@ -65,19 +70,22 @@ def near_duplicate_classes(
         raise ValueError("threshold must be above 0 and at most 1")
     texts = id_and_text(documents, id_column, text_column)
     estimate = _Estimate(sketch_size, _least_agreement(sketch_size, threshold, miss_rate))
+    exact = _Exact(Fraction(threshold).limit_denominator(10**6), shingle_words)
     sketches = stored(texts.mapInArrow(lambda batches: _sketch(batches, shingle_words, sketch_size), _SKETCHES))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
     with scratch_folder(documents.sparkSession) as folder:
-        facts = named(node="min(doc_id)", copies="count(*)", size="first(n_shingles)", sketch="first(sketch)")
+        facts = named(node="min(doc_id)", copies="count(*)", sketch="first(sketch)")
         sets = stored(linkable.groupBy("digest").agg(*facts), folder)
-        listed = _overlapping(sets, estimate, folder).join(sets.selectExpr("node", "sketch AS payload"), "node")
-        neighbourhoods = components(_forest(listed.withColumn("size", F.size("payload")), estimate, folder))
+        rarest = _rarest_values(sets, estimate, folder)
+        listed = _overlapping(rarest).join(sets.selectExpr("node", "sketch AS payload", "size(sketch) AS size"), "node")
+        neighbourhoods = _neighbourhoods(listed, estimate, folder)
 
-        sizes = sets.groupBy("node").agg(*named(size="max(size)"))
-        suspects = neighbourhoods.selectExpr("root AS pivot", "node").join(sizes, "node")
+        suspects = neighbourhoods.join(rarest.groupBy("node").agg(*named(typical="max(typical)")), "node")
         suspects = suspects.join(texts.selectExpr("doc_id AS node", "text AS payload"), "node").distinct()
-        confirmed = _forest(suspects, _Exact(Fraction(str(threshold)), shingle_words), folder)
+        # The size only balances blocks, so a guess at the number of words will do.
+        suspects = suspects.selectExpr("*", "octet_length(payload) div 6 AS size")
+        confirmed = _confirmed_links(suspects, exact, folder)
 
         originals = sets.where("copies > 1").select("digest", "node", "copies")
         copies = skewed_lookup(linkable.select("doc_id", "digest"), originals, ["digest"], "copies", F.col("doc_id"))
@@ -147,71 +155,120 @@ class _Exact:
         return Words.of(payload).shingle_sets(self.shingle_words)
 
     def allows(self, overlap: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-        share, whole = self.threshold.limit_denominator(10**6).as_integer_ratio()
+        share, whole = self.threshold.as_integer_ratio()
         return overlap * whole >= share * (size_a + size_b - overlap)
 
     def confirms(self, sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.ones(len(a), bool)
 
 
-def _overlapping(sets: DataFrame, estimate: _Estimate, folder: str) -> DataFrame:
-    """Groups (``pivot``, ``node``) in which all sketches that can pass the estimate meet.
+_Rule = _Estimate | _Exact
+
+
+def _rarest_values(sets: DataFrame, estimate: _Estimate, folder: str) -> DataFrame:
+    """The inverted lists (``value``, ``node``) in which any two sketches that can pass the estimate meet.
 
     Two such sketches share a known number of values, so the rarest of those is not among either's
-    commonest; that keeps boilerplate out of the lists. Lists with the same first node become one group.
+    commonest; that keeps boilerplate out of the lists. ``typical`` grows with how common all of a
+    sketch's values are, and so is highest in the middle of a crowd.
     """
-    needed = f"int(ceil(size(sketch) * {estimate.agreement} / {estimate.size}))"
-    postings = sets.selectExpr("node", "hash(digest) AS variant", f"{needed} AS needed", "explode(sketch) AS value")
+    postings = sets.selectExpr("node", "hash(digest) AS variant", "size(sketch) AS size", "explode(sketch) AS value")
     lengths = stored(postings.groupBy("value").agg(*named(length="count(*)")).where("length > 1"), folder)
     shared = skewed_lookup(postings, lengths, ["value"], "length", F.col("node"))
-    ranked = shared.groupBy("node", "variant", "needed").agg(
-        *named(values="sort_array(collect_list(struct(length, value))).value")
+    ranked = shared.groupBy("node", "variant", "size").agg(
+        *named(values="sort_array(collect_list(struct(length, value))).value", bits="sum(floor(log2(length)))")
     )
-    rarest = ranked.selectExpr("node", "explode(slice(values, 1, greatest(size(values) - needed + 1, 0))) AS value")
-    rarest = stored(rarest, folder)
-    lists = rarest.groupBy("value").agg(*named(pivot="min(node)", length="count(*)")).where("length > 1")
-    return skewed_lookup(rarest, lists, ["value"], "length", F.col("node")).select("pivot", "node").distinct()
+    kept = f"greatest(size(values) - int(ceil(size * {estimate.agreement} / {estimate.size})) + 1, 0)"
+    rarest = ranked.selectExpr("node", "bits / size AS typical", f"explode(slice(values, 1, {kept})) AS value")
+    return stored(rarest, folder)
+
+
+def _overlapping(rarest: DataFrame) -> DataFrame:
+    """Each ``node`` in its groups; inverted lists with the same most typical node make one ``group``."""
+    lists = rarest.groupBy("value").agg(*named(group=_MOST_TYPICAL, length="count(*)")).where("length > 1")
+    members = skewed_lookup(rarest, lists, ["value"], "length", F.col("node")).select("group", "node", "typical")
+    # The join with the sketches that follows can use this partitioning too.
+    return members.repartition("node").distinct()
 
 
-def _forest(members: DataFrame, rule: _Estimate | _Exact, folder: str) -> DataFrame:
-    """Links (``a``, ``b``) that connect whatever ``rule`` connects within each group.
+def _neighbourhoods(members: DataFrame, rule: _Estimate, folder: str) -> DataFrame:
+    """New groups (``group``, ``node``) such that any two nodes whose sketches pass the estimate share one."""
+    compared = _compare_within_blocks(members, rule, folder)
+    homes = components(compared.frame.selectExpr("node AS a", "root AS b")).selectExpr("root AS group", "node")
+    if not compared.facts["apart"]:
+        return homes
+    # What stands apart in a crowd hasn't met the other blocks, so it also visits the pivot's neighbourhood.
+    guests = compared.frame.where(_APART).selectExpr("pivot", "explode(array(node, pivot)) AS node").distinct()
+    hosts = guests.groupBy("pivot").count().join(homes.withColumnRenamed("node", "pivot"), "pivot", "left")
+    visits = skewed_lookup(guests, stored(hosts, folder), ["pivot"], "count", F.col("node"))
+    return homes.union(visits.selectExpr("coalesce(group, pivot)", "node"))
 
-    ``members`` has a ``node``, its ``payload`` of ``size`` values, and the smallest node of its group,
-    the ``pivot``. Each block of a group is first compared within itself and with the pivot, which
-    settles a crowd of near copies in linear time. Only what stays apart then meets every other block.
+
+def _confirmed_links(members: DataFrame, rule: _Exact, folder: str) -> DataFrame:
+    """Links (``a``, ``b``) that connect whatever exact similarity connects within each group.
+
+    The pivot settles the near copies of a crowd in linear time, and so does dropping what can have no
+    link at all. Only what then still stands apart meets every other block.
     """
-    weight = f"greatest(size, {BLOCK_VALUES // BLOCK_TEXTS})"
-    members = stored(members.selectExpr("pivot", "node", "payload", f"{weight} AS weight"), folder)
-    blocks = f"ceil(sum(weight) / {BLOCK_VALUES})"
-    sized = members.groupBy("pivot").agg(*named(blocks=blocks))
-    home = "if(node = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    placed = skewed_lookup(members, sized, ["pivot"], "blocks", F.col("node")).selectExpr(
-        "*", "node AS root", f"explode({home}) AS block"
-    )
-    first = _link_tiles(placed.withColumn("partner", F.col("block")), rule)
-    first = first.withColumn("payload", F.expr("if(blocks > 1, payload, NULL)")).drop("partner", "tile")
-    first = observed(first, folder, apart="count_if(blocks > 1 AND root != pivot)")
-    links = first.frame.selectExpr("node AS a", "root AS b")
-    if not first.facts["apart"]:
+    compared = _compare_within_blocks(members, rule, folder)
+    links = compared.frame.selectExpr("node AS a", "root AS b")
+    if not compared.facts["apart"]:
         return links
+    crowded = observed(_linkable(compared.frame.where("blocks > 1"), rule), folder, apart=f"count_if({_APART})")
+    return links.union(_links_across_blocks(crowded.frame, rule)) if crowded.facts["apart"] else links
+
+
+def _compare_within_blocks(members: DataFrame, rule: _Rule, folder: str) -> Measured:
+    """Cut each ``group`` into ``blocks``, and give the rows that ``rule`` connects within a block one ``root``.
 
-    crowded = first.frame.where("blocks > 1")
-    apart = crowded.where("root != pivot").groupBy("pivot").agg(*named(open=blocks, uses="max(blocks)"))
-    crowded = skewed_lookup(crowded, apart, ["pivot"], "uses", F.col("node"))
-    tiled = crowded.selectExpr(
-        "pivot",
-        "root AS node",
-        "root",
-        "payload",
-        "if(root = pivot, open + block, pmod(xxhash64(node), open)) AS block",
-        "explode(sequence(0, if(root = pivot, open, open + blocks) - 1)) AS partner",
+    ``members`` has a ``node``, how ``typical`` it is, and its ``payload`` of about ``size`` values. The most
+    typical node of a group, its ``pivot``, is in every block. The fact 'apart' counts the rows that
+    aren't connected to it although their group has other blocks.
+    """
+    weight = clamp("size", BLOCK_VALUES // BLOCK_TEXTS, BLOCK_VALUES)
+    members = stored(members.selectExpr("group", "node", "typical", "payload", f"{weight} AS weight"), folder)
+    sized = members.groupBy("group").agg(*named(blocks=f"ceil(sum(weight) / {BLOCK_VALUES})", pivot=_MOST_TYPICAL))
+    home = "if(node = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
+    placed = skewed_lookup(members, sized, ["group"], "blocks", F.col("node"))
+    placed = placed.selectExpr("*", "node AS root", f"explode({home}) AS block").withColumn("partner", F.col("block"))
+    linked = _link_tiles(placed, rule).withColumn("payload", F.expr("if(blocks > 1, payload, NULL)"))
+    return observed(linked.drop("partner", "tile"), folder, apart=f"count_if({_APART})")
+
+
+def _linkable(members: DataFrame, rule: _Exact) -> DataFrame:
+    """Leave out the members that have too many values which no other text of their group has."""
+    members = members.withColumn("text", F.xxhash64("node", "payload"))
+
+    def list_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch.slice(first, BLOCK_TEXTS) for first in range(0, len(batch), BLOCK_TEXTS)):
+                yield rows.drop_columns("payload").append_column("values", pa.array(rule.sets(rows["payload"])))
+
+    sets = members.select("group", "text", "payload").mapInArrow(list_values, _SETS)
+    holders = sets.selectExpr("group", "text", "size(values) AS size", "explode(values) AS value")
+    holders = holders.groupBy("group", "value").agg(*named(texts="count(*)", text="min(text)", size="min(size)"))
+    own = holders.where("texts = 1").groupBy("group", "text", "size").count()
+    share, whole = rule.threshold.as_integer_ratio()
+    return members.join(own.where(f"(size - count) * {whole} < {share}L * size"), ["group", "text"], "left_anti")
+
+
+def _links_across_blocks(members: DataFrame, rule: _Exact) -> DataFrame:
+    """Put what isn't linked to its pivot into open blocks, and let these meet each other and the settled ones."""
+    apart = members.where("root != pivot").groupBy("group").agg(
+        *named(open=f"ceil(sum(weight) / {BLOCK_VALUES * _JOINED_BLOCKS})"),
+        *named(settled=f"ceil(max(blocks) / {_JOINED_BLOCKS})"),
+    )
+    tiled = skewed_lookup(members, apart, ["group"], "settled", F.col("node")).selectExpr(
+        *("group", "pivot", "root AS node", "root", "payload"),
+        f"if(root = pivot, open + block div {_JOINED_BLOCKS}, pmod(text, open)) AS block",
+        "explode(sequence(0, if(root = pivot, open, open + settled) - 1)) AS partner",
     )
-    return links.union(_link_tiles(tiled, rule).where("node != root").select("node", "root").distinct())
+    return _link_tiles(tiled, rule).where("node != root").select("node", "root").distinct()
 
 
-def _link_tiles(rows: DataFrame, rule: _Estimate | _Exact) -> DataFrame:
-    """Lower each row's ``root`` to the smallest that it reaches where its ``block`` meets the block ``partner``."""
-    rows = rows.withColumn("tile", F.expr("xxhash64(pivot, least(block, partner), greatest(block, partner))"))
+def _link_tiles(rows: DataFrame, rule: _Rule) -> DataFrame:
+    """Where a ``block`` meets its ``partner``, give linked rows one ``root``: the pivot, or else the smallest."""
+    rows = rows.withColumn("tile", F.expr("xxhash64(group, least(block, partner), greatest(block, partner))"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, size = [], 0
@@ -227,7 +284,7 @@ def _link_tiles(rows: DataFrame, rule: _Estimate | _Exact) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(task, rows.schema.toNullable())
 
 
-def _roots(tile: pa.RecordBatch, rule: _Estimate | _Exact) -> np.ndarray:
+def _roots(tile: pa.RecordBatch, rule: _Rule) -> np.ndarray:
     sets = rule.sets(tile["payload"])
     sizes, overlaps = np.array([len(values) for values in sets]), _overlaps(sets)
     meet = tile["block"].to_numpy()[:, None] == tile["partner"].to_numpy()
@@ -239,7 +296,8 @@ def _roots(tile: pa.RecordBatch, rule: _Estimate | _Exact) -> np.ndarray:
         (now_a, a), (now_b, b) = np.split(a[apart], [_PAIRS_AT_ONCE]), np.split(b[apart], [_PAIRS_AT_ONCE])
         linked = rule.confirms(sets, now_a, now_b)
         label = smallest_linked(len(roots), label[now_a[linked]], label[now_b[linked]])[label]
-    return roots[label]
+    pivot = tile["pivot"][0].as_py()
+    return np.where(np.isin(label, label[tile["root"].to_numpy() == pivot]), pivot, roots[label])
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
