@@ -13,6 +13,7 @@ _NONE = -1
 _ENTRIES = 32
 _SEARCH_BATCH = 256
 _PRUNE_BATCH = 128
+_CACHED_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -50,18 +51,15 @@ class ProximityGraph:
         """Greedy beam search: for each query its ``beam`` best points and those it expanded, padded by -1."""
         active = np.arange(len(queries))
         seen = np.zeros((len(queries), len(self.points) + 1), bool)
-        seen[:, _NONE] = True
+        seen[:, _NONE] = seen[:, self.entries] = True
         best, scores = np.full((len(queries), beam), _NONE), np.full((len(queries), beam), -np.inf)
         waiting, expanded = scores.copy(), []
         found = np.broadcast_to(self.entries, (len(queries), len(self.entries)))
         products = queries @ self.points[self.entries].T
         while len(active):
-            old = seen[active[:, None], found]
-            seen[active[:, None], found] = True
-            products[old] = -np.inf
             merged = np.hstack([scores[active], products])
             top = np.arange(len(active))[:, None], np.argpartition(merged, -beam, axis=1)[:, -beam:]
-            best[active] = np.hstack([best[active], np.where(old, _NONE, found)])[top]
+            best[active] = np.hstack([best[active], found])[top]
             scores[active], waiting[active] = merged[top], np.hstack([waiting[active], products])[top]
 
             slot = waiting[active].argmax(axis=1)
@@ -71,7 +69,10 @@ class ProximityGraph:
             expanded.append(np.full(len(queries), _NONE))
             expanded[-1][active] = best[active, slot]
             found = self.edges[best[active, slot]]
-            products = np.matmul(self.points[found], queries[active, :, None])[..., 0]
+            old = seen[active[:, None], found]
+            seen[active[:, None], found] = True
+            found = -np.sort(np.where(old, -_NONE, -found))
+            products = self._products(queries[active], found)
         return best, np.column_stack(expanded)
 
     def nearest(self, queries: np.ndarray, beam: int) -> np.ndarray:
@@ -85,6 +86,17 @@ class ProximityGraph:
         products = (queries[start : start + _SEARCH_BATCH] @ self.points.T for start in starts)
         return np.vstack([np.argpartition(block, -count)[:, -count:].copy() for block in products])
 
+    def _products(self, queries: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """The inner products with the points that each row lists before its padding."""
+        products, counts = np.empty(found.shape), (found != _NONE).sum(axis=1)
+        # Rows of about equal length go together, and so few that their points stay in the processor's cache.
+        order = np.argsort(counts)
+        for start in range(0, len(order), _CACHED_ROWS):
+            rows = order[start : start + _CACHED_ROWS]
+            points = self.points.take(found[rows, : counts[rows[-1]]], axis=0)
+            products[rows, : points.shape[1]] = np.matmul(points, queries[rows, :, None])[..., 0]
+        return np.where(found == _NONE, -np.inf, products)
+
     def _prune(self, nodes: np.ndarray, candidates: np.ndarray, degree: int, relaxation: float) -> None:
         """Give each node its nearest candidates that no chosen one hides.
 

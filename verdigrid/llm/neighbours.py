@@ -38,7 +38,7 @@ class GraphIndex:
         cls,
         vectors: DataFrame,
         path: str | None = None,
-        shard_size: int = 8192,
+        shard_size: int = 16_384,
         degree: int = 32,
         beam: int = 64,
         relaxation: float = 1.2,
