@@ -16,7 +16,7 @@ from verdigrid.llm.staging import stored, written
 # The most queries, roughly, that search one copy of a shard.
 QUERY_BLOCK = 4096
 
-_NODES = "shard LONG, band INT, node LONG, ids ARRAY<LONG>, vector ARRAY<DOUBLE>, edges ARRAY<INT>, entry BOOLEAN"
+_NODES = "shard INT, band INT, node LONG, ids ARRAY<LONG>, vector ARRAY<DOUBLE>, edges ARRAY<INT>, entry BOOLEAN"
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -71,11 +71,11 @@ class GraphIndex:
 
         dealt = rows.selectExpr(
             "*",
-            f"pmod(xxhash64(id, vector), {shards}) AS shard",
+            f"int(pmod(xxhash64(id, vector), {shards})) AS shard",
             "int(round(2 * log2(least(aggregate(vector, 0D, (norm, x) -> hypot(norm, x)), 1e308)))) AS band",
         )
-        # Building costs far more than the shard's bytes suggest, so Spark must not merge these tasks.
-        nodes = dealt.repartition(4 * shards, "shard").groupBy("shard", "band", "length").applyInArrow(link, _NODES)
+        # Building costs far more than the shard's bytes suggest, so each gets a task of its own.
+        nodes = dealt.repartitionById(shards, "shard").groupBy("shard", "band", "length").applyInArrow(link, _NODES)
         return cls(written(nodes, path) if path else stored(nodes))
 
     def search(
@@ -97,7 +97,7 @@ class GraphIndex:
         blocks = max(math.ceil(asked.count() / QUERY_BLOCK), 1)
         shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
         asked = asked.selectExpr(
-            "*", f"pmod(xxhash64(id, vector), {blocks}) AS block", f"explode(sequence(0L, {shards - 1})) AS shard"
+            "*", f"pmod(xxhash64(id, vector), {blocks}) AS block", f"explode(sequence(0, {shards - 1})) AS shard"
         )
         nodes = self.nodes.selectExpr("*", "size(vector) AS length", f"explode(sequence(0L, {blocks - 1})) AS block")
 
