@@ -43,7 +43,7 @@ _PAIRS_AT_ONCE = 1024
 _VALUES_AT_ONCE = 4096
 _MOST_TYPICAL = "max_by(node, struct(typical, node))"
 _APART = "blocks > 1 AND root != pivot"
-_SETS = "group BIGINT, text BIGINT, values ARRAY<BIGINT>"
+_HOLDERS = "group BIGINT, value BIGINT, text_count BIGINT, text_min BIGINT, size_min BIGINT"
 _SKETCHES = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, sketch ARRAY<BIGINT>"
 
 
@@ -239,14 +239,18 @@ def _linkable(members: DataFrame, rule: _Exact) -> DataFrame:
     """Leave out the members that have too many values which no other text of their group has."""
     members = members.withColumn("text", F.xxhash64("node", "payload"))
 
-    def list_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in (batch.slice(first, BLOCK_TEXTS) for first in range(0, len(batch), BLOCK_TEXTS)):
-                yield rows.drop_columns("payload").append_column("values", pa.array(rule.sets(rows["payload"])))
-
-    sets = members.select("group", "text", "payload").mapInArrow(list_values, _SETS)
-    holders = sets.selectExpr("group", "text", "size(values) AS size", "explode(values) AS value")
-    holders = holders.groupBy("group", "value").agg(*named(texts="count(*)", text="min(text)", size="min(size)"))
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The texts of a crowd have most values in common, so counting here leaves few rows.
+        for rows in portions(batches, "payload", 2 << 20):
+            sets = rule.sets(rows["payload"])
+            sizes = np.array([len(values) for values in sets])
+            held = pa.table({"group": rows["group"], "text": rows["text"], "size": sizes})
+            held = held.take(owners(offsets_of(sizes))).append_column("value", pa.array(np.concatenate(sets)))
+            counted = held.group_by(["group", "value"], use_threads=False)
+            yield from counted.aggregate([("text", "count"), ("text", "min"), ("size", "min")]).to_batches()
+
+    holders = members.select("group", "text", "payload").mapInArrow(count_holders, _HOLDERS).groupBy("group", "value")
+    holders = holders.agg(*named(texts="sum(text_count)", text="min(text_min)", size="min(size_min)"))
     own = holders.where("texts = 1").groupBy("group", "text", "size").count()
     share, whole = rule.threshold.as_integer_ratio()
     return members.join(own.where(f"(size - count) * {whole} < {share}L * size"), ["group", "text"], "left_anti")
