@@ -66,3 +66,10 @@ def test_totals_and_lookups_over_several_partitions(spark, spread, small_limits)
     ids = range(199, -1, -1)
     expected = zip(ids, accumulate((n % 7 for n in ids), initial=0), (100 - (n >= 120) * (n % 9) for n in ids))
     assert set(map(tuple, found)) == {row for row in expected if row[2] > 92}
+
+
+def test_a_hot_key_is_scattered_when_the_lookup_is_shuffled(spark, spread):
+    rows, lookup = spark.range(800).selectExpr("id", "id div 790 AS key"), spark.range(2_000_000)
+    joined = skewed_lookup(rows, lookup.selectExpr("id AS key", "-id AS uses"), ["key"], "uses", F.col("id"))
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 800 and max(per_task) < 200

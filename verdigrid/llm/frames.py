@@ -51,8 +51,10 @@ def skewed_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], uses:
     keys = list(keys)
     values = F.struct(*(name for name in lookup.columns if name not in keys))
     hot = lookup.orderBy(F.desc(uses), *keys).limit(HOT_KEYS).select(*keys, values.alias("_hot"))
-    cold = lookup.select(*keys, F.lit(0).cast("long").alias("_salt"), values.alias("_cold"))
-    salt = F.when(F.col("_hot").isNull(), 0).otherwise(F.xxhash64(spread))
+    # A constant salt would be folded into a filter, and the shuffle would go by the keys alone. A small one packs well.
+    plain = F.xxhash64(*keys) % 2
+    cold = lookup.select(*keys, plain.alias("_salt"), values.alias("_cold"))
+    salt = F.when(F.col("_hot").isNull(), plain).otherwise(F.xxhash64(spread))
     joined = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).join(cold, [*keys, "_salt"], "left")
     found = joined.withColumn("_found", F.coalesce("_hot", "_cold")).where("_found IS NOT NULL")
     return found.select(*rows.columns, "_found.*")
