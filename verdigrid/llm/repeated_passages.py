@@ -123,8 +123,10 @@ class _Pass:
         shared = self.route.deliver(sightings.groupBy("address").applyInArrow(lambda rows: self._own(rows), PARCELS))
         stretches = slabs.cogroup(shared.groupBy("address")).applyInArrow(lambda a, b: self._cut(a, b), _STRETCHES)
         laned = stretches.withColumn("lane", F.expr("explode(sequence(if(owned, 0, lane), lane))"))
-        grouped = laned.withColumn("index", F.xxhash64("shard", "lane")).drop("shard", "lane")
-        in_order = grouped.repartition("index").sortWithinPartitions("index", F.desc("owned"))
+        # Shards, and the lanes of each, are dealt out in turn; hashing would heap several on one task.
+        tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = laned.repartitionById(tasks, F.expr(f"int((shard + lane) % {tasks})"))
+        in_order = dealt.withColumn("index", F.xxhash64("shard", "lane")).sortWithinPartitions("index", F.desc("owned"))
         return in_order.mapInArrow(lambda batches: self._match(batches), _FINDINGS)
 
     def _anchors(self, pieces: pa.Table) -> list[np.ndarray]:
