@@ -21,10 +21,10 @@ def targets_by_resharing(sizes, budget):
 
 
 def check_usage(usage, rows):
-    sizes, taken = Counter(), Counter()
+    sizes, taken, largest = Counter(), Counter(), Counter()
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
-    targets, largest = targets_by_resharing(sizes, sizes.total()), max(row.size for row in usage)
+    targets = targets_by_resharing(sizes, sizes.total())
     assert Counter((row.doc_id, row.size, row.source) for row in usage) == Counter(
         (doc_id, len(words_of(text)), source) for doc_id, text, source in rows
     )
@@ -32,8 +32,9 @@ def check_usage(usage, rows):
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert row.taken == row.repeats * row.size and 0 <= row.repeats <= 3
         taken[row.source] += row.taken
-    assert abs(taken.total() - sizes.total()) <= largest / 2
-    assert all(abs(taken[source] - target) <= 1.5 * largest for source, target in targets.items())
+        largest |= {row.source: row.size}
+    assert abs(taken.total() - sizes.total()) <= max(largest.values()) / 2
+    assert all(abs(taken[source] - target) <= largest[source] for source, target in targets.items())
 
 
 def test_odd_rows_caps_and_order(spark, small_limits):

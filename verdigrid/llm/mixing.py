@@ -48,8 +48,10 @@ def mix_sources(
 
     A source's target is its share of the budget, but at most ``max_epochs`` times its size; what that cuts
     off is shared out again by weight. Documents are taken whole, up to the one that brings the mix nearest
-    to the budget. The null source is a source like any other. Sources without a positive weight, and
-    null or blank texts, are never taken. Repeated rows are documents of their own. Reruns agree.
+    to the budget, and every source ends within one of its own documents of its target. Reruns agree.
+
+    The null source is a source like any other. Sources without a positive weight, and null or blank
+    texts, are never taken. Rows equal in id, source and text each count, but one of them stands for all.
     """
     text, source = text_or_empty(text_column), F.col(source_column).cast("string")
     doc_id = F.col(id_column).cast("long")
@@ -70,8 +72,9 @@ def mix_sources(
     queued = stored(queued)
 
     turns = queued.where("size > 0 AND weight > 0").selectExpr("*", f"explode(sequence(0, {max_epochs - 1})) AS epoch")
-    finish = "(epoch * source_size + earlier - queue_start + size) / double(weight)"
-    turns = turns.selectExpr("slot", "draw", "tag", "epoch", "size", f"{finish} AS finish")
+    # A queue ends with the document that reaches its target, so no more is sorted than can be served.
+    turns = turns.withColumn("ahead", F.expr("epoch * source_size + earlier - queue_start")).where("ahead < target")
+    turns = turns.selectExpr("slot", "draw", "tag", "epoch", "size", "(ahead + size) / double(weight) AS finish")
     served = totals_before(turns, ["finish", "slot", "epoch"], position=F.col("size"))
     served = served.where(f"2 * position + size <= {2 * budget}L")
 
