@@ -2,4 +2,7 @@
 
 Each operator has a module of its own, and :mod:`verdigrid.llm.jobs` applies them to tables. Nothing
 else in the library depends on this package.
+
+Every operator takes texts whole, however long they are, and gives no rows for an empty table. Extra
+columns may have any name: they are ignored or carried along, and only a result column replaces one.
 """

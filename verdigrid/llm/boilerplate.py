@@ -25,6 +25,7 @@ def remove_boilerplate(
     end at line feeds and are compared, by a 64-bit hash, without the white space around them. Blank lines
     always stay. Every row is a page, also a repeated one or one without text, and rows without a site
     form one site. A null text stays null and has no lines; a page that is all boilerplate becomes empty.
+    Texts may have any number of lines, and an empty table gives no rows.
     """
     text = F.col(text_column).cast("string")
     rows = wrap(pages, site=F.xxhash64(site_column), id=F.xxhash64(id_column), content=F.xxhash64(site_column, text))

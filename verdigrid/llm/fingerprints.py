@@ -37,6 +37,7 @@ def fingerprints(
     Terms are the runs of ``term_words`` words, weighted by how often the text has them. A shorter text is
     a single term, and so are null, empty and blank texts, which share one fingerprint. Rows equal in keys
     and text give one row. Nothing is shuffled if the rows are already partitioned by some of the keys.
+    Texts may be of any length, other columns are ignored, and an empty table gives no rows.
     """
     keys = [f"key_{number}" for number in range(len(key_columns))]
     text = text_or_empty(text_column)

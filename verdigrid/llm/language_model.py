@@ -105,7 +105,8 @@ class LanguageModel:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         The scores are the text's log10 probability under the unigram model alone and under the whole
-        model. A null or blank text is just its end mark. Ids are only carried along.
+        model. A null or blank text is just its end mark. Ids are only carried along, so null and repeated
+        ones are scored too. Other columns are ignored, and an empty table gives no rows.
         """
         spark = documents.sparkSession
         texts = id_and_text(documents, id_column, text_column)

@@ -52,6 +52,7 @@ def mix_sources(
 
     The null source is a source like any other. Sources without a positive weight, and null or blank
     texts, are never taken. Rows equal in id, source and text each count, but one of them stands for all.
+    An empty table gives an empty mix.
     """
     text, source = text_or_empty(text_column), F.col(source_column).cast("string")
     doc_id = F.col(id_column).cast("long")

@@ -64,7 +64,7 @@ def near_duplicate_classes(
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is linked
     with nothing, and so is a row with a null id; both are kept. Rows that share an id are one
-    document, which is linked through any of its texts.
+    document, which is linked through any of its texts. Other columns are ignored; no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -28,7 +28,8 @@ class GraphIndex:
     graph for each ``band`` of norms; normalised vectors all fall into one.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite component,
-    are neither indexed nor searched for. Vectors of different dimensions never meet.
+    are neither indexed nor searched for. Vectors of different dimensions never meet. Other columns are
+    ignored, and an empty index finds nothing.
     """
 
     nodes: DataFrame

@@ -53,7 +53,7 @@ def remove_repeated_passages(
     (``start``, ``stop``) offsets into the UTF-8 text, and ``kept``, the remaining bytes. Those are
     binary because a run may end inside a character. Strings are judged on the input, and never cross
     documents. A null text is empty, a null id comes after all others, and rows with equal ids
-    remove nothing from each other.
+    remove nothing from each other. Texts may be of any length, and an empty table gives no rows.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

@@ -51,6 +51,7 @@ def encode_pieces(
     texts get equal ids, and another seed gives other segmentations. Without dropout the ids are those
     of SentencePiece, except that a literal U+2581 is spelled in bytes so that it doesn't decode to a
     blank. Null and empty texts have no ids. Other columns stay, unless they have one of the new names.
+    Texts may be of any length, and an empty table gives no rows.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be from 0 to 1")

@@ -56,7 +56,7 @@ def write_token_files(
     """Encode every text with a ``tokenizers`` file, append ``end_id``, and write all in rising id to a new ``folder``.
 
     A null or empty text is the end id alone. Null ids come last. Rows that share an id are all written,
-    in the order of a hash of their texts.
+    in the order of a hash of their texts. Other columns are ignored, and an empty table gives no files.
     """
     spark = documents.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
