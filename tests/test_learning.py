@@ -205,3 +205,13 @@ def test_a_forest_takes_any_number_of_labels(spark):
     cells = spark.range(1500).selectExpr(*(f"id % 150 AS {band}" for band in BANDS), "string(id % 150) AS cover")
     model = SpectralForest.fit(cells, "cover", trees=1, depth=3)
     assert len(model.labels) == 150 and model.predict(cells).where("code IS NOT NULL").count() == 1500
+
+
+def test_forecasts_do_not_depend_on_how_shuffles_are_partitioned(spark, odd, tmp_path, request):
+    # Three copies of every layer give each field several readings at one instant.
+    tiles = [tile | {"layer": f"{tile['layer']} {copy}"} for tile in odd.rows("timed_tiles") for copy in range(3)]
+    others = {name: odd.rows(name) for name in ("field_vertices", "weather_responses")}
+    source = Tables.write(tmp_path, timed_tiles=tiles, **others)
+    merged = rows_of(learning.forecast_field_ndvi(spark, source.path))
+    request.getfixturevalue("spread")
+    assert_rows(learning.forecast_field_ndvi(spark, source.path), merged, "field_id layer zoom instant", 1e-6)
