@@ -77,6 +77,17 @@ def test_odd_rows_match_plain_counts(spark, small_limits, tmp_path):
     assert 0.95 < sum(plain.chance("of", "the", word) for word in [*plain.words, "unknown"]) <= 1
 
 
+def test_ngrams_seen_once_score_above_unseen_ones_by_default(spark):
+    training = ["a b c", "d b e"]
+    # The first text was seen once, the second shares only its bigrams, and the third only its words.
+    texts, plain = ["a b c", "a b e", "c b a"], PlainModel(training, 0.75)
+    model = LanguageModel.fit(frame(spark, enumerate(training)))
+    seen, recombined, unseen = rows = sorted(model.score(frame(spark, enumerate(texts))).collect())
+    assert seen.score > recombined.score > unseen.score
+    for row, text in zip(rows, texts):
+        assert row[1:] == pytest.approx(plain.scores(text))
+
+
 def test_empty_tables(spark):
     model = LanguageModel.fit(frame(spark, []))
     assert model.score(frame(spark, [])).collect() == []
@@ -86,7 +97,7 @@ def test_empty_tables(spark):
 def test_job_matches_plain_counts_and_beats_unigrams_on_unseen_texts(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     unseen = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
-    plain = PlainModel((text for doc_id, text in texts.items() if doc_id not in unseen), 1)
+    plain = PlainModel((text for doc_id, text in texts.items() if doc_id not in unseen), 0.75)
     result = jobs.language_model_scores(spark, sample_folder()).collect()
     held = [row for row in result if row.held_out]
     assert len(result) == len(texts) and {row.doc_id for row in held} == unseen

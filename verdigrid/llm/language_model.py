@@ -27,7 +27,7 @@ from verdigrid.functions.sql import double, named
 from verdigrid.llm.batches import portions, sorted_groups
 from verdigrid.llm.binary_files import BinaryFolder
 from verdigrid.llm.frames import id_and_text, text_or_empty
-from verdigrid.llm.kernels.arrays import distinct_rows, list_array, offsets_of, owners, run_starts
+from verdigrid.llm.kernels.arrays import distinct_rows, list_array, owners, run_starts
 from verdigrid.llm.kernels.elias_fano import Trie
 from verdigrid.llm.kernels.words import Words
 from verdigrid.llm.parcels import PARCELS, Route, pack, received, unpack
@@ -65,18 +65,18 @@ class LanguageModel:
         cls,
         documents: DataFrame,
         folder: str | None = None,
-        discount: float = 1.0,
+        discount: float = 0.75,
         additive: float = 0.1,
         text_column: str = "text",
     ) -> "LanguageModel":
         """Count all texts, and write the model to the new ``folder`` or else to a scratch folder.
 
-        With the default ``discount`` an n-gram seen once has no share of its own, so it takes no room in
-        the tries, though it counts in its context. A null text is empty, and a repeated row counts again.
+        The ``discount`` is below 1, so every n-gram has a share of its own in the tries, even one seen once.
+        A null text is empty, and a repeated row counts again.
         Without any rows the model gives every token the probability 1.
         """
-        if not 0 < discount <= 1 or additive <= 0:
-            raise ValueError("discount must be above 0 and at most 1, and additive above 0")
+        if not 0 < discount < 1 or additive <= 0:
+            raise ValueError("discount must be above 0 and below 1, and additive above 0")
         spark = documents.sparkSession
         folder = output_folder(spark, folder)
         texts = documents.select(F.lit(None).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
@@ -328,11 +328,9 @@ def _levels(
     pairs = run_starts(a, b)
     pair = owners(np.append(pairs, len(a)))
     pair_count, kept = np.bincount(pair, count), np.bincount(pair, count - discount)
-    stays, triples = pair_count > discount, np.flatnonzero(count > discount)
-    share = quantised((count[triples] - discount) / pair_count[pair[triples]])
-    third = (offsets_of(stays)[pair[triples]], c[triples], np.maximum(share, 1))
+    share = quantised((count - discount) / pair_count[pair])
+    third = (pair, c, np.maximum(share, 1))
 
-    pairs, pair_count, kept = pairs[stays], pair_count[stays], kept[stays]
     firsts = run_starts(a[pairs])
     first = owners(np.append(firsts, len(pairs)))
     share = quantised((pair_count - discount) / a_count[pairs])
