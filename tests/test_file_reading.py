@@ -7,13 +7,13 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from tests import made_up
+from tests import brute_force, made_up
 from tests.support import rows_of
 from verdigrid.layout import FloatingLayout
 from verdigrid.operators.scenes import stack_folders
-from verdigrid.plans import archive
-from verdigrid.sources.geotiff import GeoTiff
-from verdigrid.sources.rasters import Damage, decode_pieces
+from verdigrid.plans import archive, learning
+from verdigrid.sources.geotiff import GeoTiff, encode_geotiff
+from verdigrid.sources.rasters import Damage, decode_pieces, inventory
 from verdigrid.sources.scene_folders import SENSOR_BANDS, audit_folders, describe_files
 from verdigrid.sources.tables import read_files
 from verdigrid.storage.scratch import checkpoint
@@ -70,6 +70,41 @@ def test_a_large_file_in_a_tree_spreads_over_tasks_and_loses_only_its_corrupt_bl
     assert damage.report("file_path").collect() == [("a+b 100%/hit.tif", "corrupt_blocks")]
 
 
+def test_the_inventory_gives_a_file_with_a_corrupt_block_one_unreadable_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("verdigrid.sources.rasters.TASK_BYTES", 1500)
+    tall = made_up.geotiff(np.tile(CELLS[:, :4], (9, 1)), 32633, 500_000.0, 6_000_000.0, 30.0, tile=16, deflate=True)
+    banded = encode_geotiff(np.stack([CELLS] * 3), 32633, 500_000.0, 6_000_000.0, 30.0, 30.0)
+    contents = {"tall.tif": tall, "banded.tif": banded}
+    # These copies are made up for the test, with their first block deliberately corrupted.
+    contents |= {f"hit {name}": data[:8] + bytes(20) + data[28:] for name, data in contents.items()}
+    files = read_files(spark, write_tree(tmp_path / "single", contents).parent, "raster_files")
+    rows = sorted(inventory(files, ["file_path"]).collect(), key=lambda row: row[:2])
+    assert [row for row in rows if "hit" in row.file_path] == [
+        (f"single/hit {name}.tif", -1, *[None] * 12) for name in ("banded", "tall")
+    ]
+    sound = [(row.band, row.cells) for row in rows if "hit" not in row.file_path]
+    assert sound == [(0, CELLS.size), (1, CELLS.size), (2, CELLS.size), (0, 9 * 128 * 4)]
+
+
+def test_cloud_detection_lists_damaged_files_and_learns_only_from_sound_blocks(spark, tmp_path):
+    files = made_up.scene_folder("l/a", tile=16, deflate=True) | made_up.scene_folder("l/b", tile=16, deflate=True)
+    expected = []
+    for folder in brute_force.folders(made_up.file_rows(files)):
+        valid = ~np.isnan(folder.stacked().cells).any(axis=0)
+        flagged = valid & (folder.band("QA").stored[0] & 16 > 0)
+        lost = valid[:16, :16].sum() if folder.scene == "b" else 0
+        expected.append((folder.scene, valid.sum() - lost, flagged.sum() - flagged[:16, :16].sum()))
+    # The first block of these made-up files is deliberately corrupted for the test.
+    hit = ["l/a/a_BQA.TIF", "l/b/b_B4.TIF"]
+    files |= {path: files[path][:8] + bytes(20) + files[path][28:] for path in hit}
+    scenes = learning.detect_clouds(spark, write_tree(tmp_path / "in", files), tmp_path / "out").collect()
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("scene", "file_path", "reason")
+    assert sorted(quarantine.collect()) == [("a", hit[0], "corrupt_blocks"), ("b", hit[1], "corrupt_blocks")]
+    a, b = sorted(scenes)
+    assert [(row.scene, row.cells, row.flagged) for row in (a, b)] == expected
+    assert a.predicted > a.flagged and 2 * b.hits / (b.predicted + b.flagged) >= 0.8
+
+
 def test_scene_times_open_no_image_of_a_tree(spark, tmp_path):
     files = made_up.scene_folder("l/s") | {"l/bare/a_B4.TIF": SOUND, "l/void/a_B4.TIF": b""}
     times = archive.scene_times(spark, write_tree(tmp_path, files))

@@ -19,8 +19,8 @@ def with_roles(scenes: DataFrame, hold_out: int) -> DataFrame:
 
 
 def fit_clouds(tiles: TileSet) -> SpectralForest:
-    """Learn the cloud flag of the band ``qa`` from all cells that have the four other bands."""
-    return SpectralForest.fit(tiles.cells().where(all_data(*BANDS)), _FLAGGED, trees=1, depth=6)
+    """Learn the cloud flag of the band ``qa`` from all cells that have it and the four other bands."""
+    return SpectralForest.fit(tiles.cells().where(all_data(*BANDS, "qa")), _FLAGGED, trees=1, depth=6)
 
 
 def cloud_masks(tiles: TileSet, model: SpectralForest) -> TileSet:

@@ -72,10 +72,15 @@ def best_scenes(vertices: DataFrame, scenes: DataFrame) -> DataFrame:
 
 
 def stack_folders(
-    files: DataFrame, scenes: DataFrame, bands: Sequence[str], layout: FloatingLayout, kept: Sequence[str] = ()
+    files: DataFrame,
+    scenes: DataFrame,
+    bands: Sequence[str],
+    layout: FloatingLayout,
+    kept: Sequence[str] = (),
+    damage: Damage | None = None,
 ) -> TileSet:
     """Audited scenes as cropped tiles on their own grids: ``bands``, then ``qa`` (no-data if unusable)."""
-    patches, names = _folder_patches(files, scenes, bands, layout, kept)
+    patches, names = _folder_patches(files, scenes, bands, layout, kept, damage)
     return overlay(patches, _SCENE_TILE, layout, names, cell_type="FLOAT")
 
 

@@ -17,7 +17,8 @@ from verdigrid.operators.points import sample_cells
 from verdigrid.operators.scenes import stack_folders
 from verdigrid.operators.zonal import SERIES, field_readings
 from verdigrid.sources.polygons import field_boxes, read_fields
-from verdigrid.sources.scene_folders import QUALITY_BAND, SENSOR_BANDS, audit_folders, describe_files
+from verdigrid.sources.rasters import Damage
+from verdigrid.sources.scene_folders import QUALITY_BAND, SENSOR_BANDS, audit_folders, describe_files, refusals
 from verdigrid.sources.tables import read_files, read_table, read_tiles, reads_images
 from verdigrid.sources.weather import parse_weather
 from verdigrid.storage.catalog import Catalog, write_tiles
@@ -67,12 +68,15 @@ def detect_clouds(spark: SparkSession, source: str, output: str | None = None, h
 
     Every ``hold_out``-th labelled scene is kept from the model. Writes the ``model`` and
     georeferenced ``masks``, and returns per scene how the mask compares with the quality band.
+    Nothing is learnt from corrupt blocks; ``quarantine`` lists their files, and the refused scenes.
     """
     files, folder = read_files(spark, source, "scene_files"), output_folder(spark, output)
-    scenes = audit_folders(describe_files(files, [*SENSOR_BANDS, QUALITY_BAND])).where("bands_ok")
-    scenes = with_roles(scenes.drop("metadata"), hold_out)
-    tiles = stack_folders(files, scenes, SENSOR_BANDS, FloatingLayout(64), ["labelled", "held_out"])
+    folders = audit_folders(describe_files(files, [*SENSOR_BANDS, QUALITY_BAND]))
+    folders = checkpoint(with_exprs(folders, reason="band_fault").drop("metadata"))
+    scenes, damage = with_roles(folders.where("bands_ok"), hold_out), Damage(files)
+    tiles = stack_folders(files, scenes, SENSOR_BANDS, FloatingLayout(64), ["labelled", "held_out"], damage)
     tiles = tiles.with_frame(checkpoint(tiles.frame))
+    write_parquet(refusals(folders, damage), f"{folder}/quarantine")
     model = fit_clouds(tiles.where("labelled AND NOT held_out"))
     model.save(spark, f"{folder}/model")
     masks = cloud_masks(tiles, model)

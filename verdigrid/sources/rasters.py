@@ -157,17 +157,21 @@ def spread_bands(pieces: DataFrame, bands: Sequence[str], number: str = "band")
 
 
 def inventory(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Georeference and statistics of each band of each file; an unreadable file has one row, with band -1."""
+    """Georeference and statistics of each band of each file.
+
+    A file that is unreadable or has a corrupt block has one row, with band -1 and nulls.
+    """
 
     def stripe_statistics(file: Record) -> Iterator[Record]:
         with _opened(file.pop("content"), file.pop("uri")) as content:
             try:
                 image = GeoTiff(content)
             except Unreadable:
-                yield file | dict.fromkeys([*_HEADER, "n", "low", "high", "sum"]) | {"band": -1}
+                yield file | dict.fromkeys([*_HEADER, "n", "low", "high", "sum"]) | {"band": -1, "damaged": True}
                 return
             header = file | {name: getattr(image, name) for name in _HEADER}
             for _, stripe in image.stripes(_STRIPE_ROWS, file["part"], file["parts"]):
+                header["damaged"] = image.damaged
                 for band in range(image.n_bands):
                     values = image.values(stripe[..., band])
                     values = values[~np.isnan(values)].astype(float)
@@ -175,11 +179,20 @@ def inventory(files: DataFrame, keys: Sequence[str]) -> DataFrame:
                     yield header | {"band": band, "n": values.size, "low": low, "high": high, "sum": values.sum()}
 
     columns = ", ".join([*map(" ".join, _HEADER.items()), "band INT, n BIGINT, low DOUBLE, high DOUBLE, sum DOUBLE"])
-    stripes = map_records(_in_parts(files, keys), stripe_statistics, schema_like(files, keys, columns))
+    schema = schema_like(files, keys, f"{columns}, damaged BOOLEAN")
+    stripes = map_records(_in_parts(files, keys), stripe_statistics, schema)
     stripes = with_exprs(stripes, ymin="ymax - n_rows * cell_size", xmax="xmin + n_cols * cell_size")
-    return stripes.groupBy(*keys, "band", "cell_type", "epsg", "n_cols", "n_rows", "xmin", "ymin", "xmax", "ymax").agg(
-        *named(cells="sum(n)", value_min="min(low)", value_max="max(high)", value_mean="try_divide(sum(sum), sum(n))")
-    )
+    form = ("cell_type", "epsg", "n_cols", "n_rows", "xmin", "ymin", "xmax", "ymax")
+    totals = {
+        "cells": "sum(n)",
+        "value_min": "min(low)",
+        "value_max": "max(high)",
+        "value_mean": "try_divide(sum(sum), sum(n))",
+    }
+    bands = stripes.groupBy(*keys, "band", *form).agg(*named(**totals, damaged="bool_or(damaged)"))
+    # A block holds all bands, so they are all damaged together and the first can stand for the file.
+    sound_only = {name: f"IF(damaged, NULL, {name})" for name in (*form, *totals)}
+    return bands.where("band <= 0 OR NOT damaged").select(*keys, *named(band="IF(damaged, -1, band)", **sound_only))
 
 
 def _with_uri(files: DataFrame) -> DataFrame:
