@@ -15,6 +15,9 @@ SMALL_LIMITS = {
     "token_files.BLOCK_TEXT_BYTES": 1500,
     "language_model.SLAB_TEXT_BYTES": 8000,
     "language_model.SHARD_ENTRIES": 2000,
+    "collocations.PORTION_BYTES": 2000,
+    "phrase_index.SEGMENT_BYTES": 6000,
+    "kernels.postings.CANDIDATES_AT_ONCE": 50,
 }
 
 

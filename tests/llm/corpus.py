@@ -6,6 +6,7 @@ import re
 import string
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -62,5 +63,13 @@ def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
     return pq.read_table(f"{sample_folder(scale)}/{table}.parquet").to_pylist()
 
 
+def defined_rows(statement: str) -> list[tuple]:
+    """The sorted result of an SQL definition on the sample tables."""
+    database = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        database.read_parquet(f"{sample_folder()}/{table}.parquet").create_view(table)
+    return sorted(database.sql(statement).fetchall())
+
+
 def runs_python(result) -> bool:
     return bool(re.search("EvalPython|InPandas|InArrow", result._jdf.queryExecution().executedPlan().toString()))

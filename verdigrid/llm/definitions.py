@@ -2,4 +2,9 @@
 
 from importlib.resources import files
 
-NEAR_DUPLICATE_CLASSES = (files("verdigrid.llm") / "sql" / "near_duplicate_classes.sql").read_text("utf-8")
+_FOLDER = files("verdigrid.llm") / "sql"
+
+NEAR_DUPLICATE_CLASSES = (_FOLDER / "near_duplicate_classes.sql").read_text("utf-8")
+RANKED_COLLOCATIONS = (_FOLDER / "ranked_collocations.sql").read_text("utf-8")
+INFILLING_DIGESTS = (_FOLDER / "infilling_digests.sql").read_text("utf-8")
+BENCHMARK_OVERLAP = (_FOLDER / "benchmark_overlap.sql").read_text("utf-8")

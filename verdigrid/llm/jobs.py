@@ -7,16 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdigrid.llm.boilerplate import host_of, remove_boilerplate, visible_lines
+from verdigrid.llm.collocations import collocations, phrase_counts
+from verdigrid.llm.decontamination import contamination
+from verdigrid.llm.fill_in_middle import Unit, fill_in_middle, restored_text
 from verdigrid.llm.fingerprints import fingerprints
 from verdigrid.llm.kernels.boosted_trees import BoostedTrees
 from verdigrid.llm.language_model import LanguageModel
 from verdigrid.llm.mixing import cyclic_weights, mix_sources
 from verdigrid.llm.near_duplicates import near_duplicate_classes
 from verdigrid.llm.neighbours import GraphIndex
+from verdigrid.llm.phrase_index import PhraseIndex
 from verdigrid.llm.quality import fit_quality_model, score_quality
 from verdigrid.llm.repeated_passages import remove_repeated_passages
 from verdigrid.llm.sentence_pieces import encode_pieces, load_piece_model
-from verdigrid.llm.staging import stored
+from verdigrid.llm.staging import stored, written
 from verdigrid.llm.token_files import read_token_files, write_token_files
 from verdigrid.storage.scratch import output_folder
 
@@ -130,6 +134,48 @@ def language_model_scores(spark: SparkSession, source: str, output: str | None =
     )
 
 
+def ranked_collocations(
+    spark: SparkSession, source: str, max_words: int = 5, min_count: int = 100, places: int = 2000
+) -> DataFrame:
+    """Each language's most tightly bound phrases, with the counts behind their scores."""
+    return collocations(phrase_counts(read_table(spark, source, "documents"), max_words, min_count), places)
+
+
+def infilling_examples(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rate_percent: int = 90,
+    suffix_first_percent: int = 20,
+    seed: int = 1,
+    unit: Unit = "token",
+) -> DataFrame:
+    """How each document is rearranged to have its middle filled in, with digests of that text and of its restoration.
+
+    With ``output``, the rearranged texts are written there.
+    """
+    documents = read_table(spark, source, "documents").select("doc_id", "text")
+    examples = fill_in_middle(documents, rate_percent, suffix_first_percent, seed, unit)
+    return (written(examples, output) if output else examples).select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_overlap(
+    spark: SparkSession, source: str, output: str | None = None, window_words: int = 10, slack: int = 0
+) -> DataFrame:
+    """How many of each document's words repeat benchmark items, and which. ``output`` keeps the corpus's index."""
+    index = PhraseIndex.build(read_table(spark, source, "documents"), output)
+    return contamination(index, read_table(spark, source, "benchmark"), window_words, slack).selectExpr(
+        *("doc_id", "n_words", "n_hit"),
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -143,5 +189,8 @@ JOBS = {
         source_mix,
         token_files,
         language_model_scores,
+        ranked_collocations,
+        infilling_examples,
+        benchmark_overlap,
     )
 }
