@@ -200,6 +200,19 @@ def test_a_gradual_bridge_keeps_two_crops_apart_and_slivers_are_absorbed(spark,
     assert min(row["cells"] for row in parcels) >= 8
 
 
+def test_a_field_keeps_its_cells_wherever_block_borders_cut_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("verdigrid.operators.regions.BLOCK_CELLS", 16)
+    tiles = []
+    for offset in range(3, 19):
+        nir = np.full((16, 32), 150.0)
+        nir[5:10, offset : offset + 11] = 600
+        # This speck lies across the border too, and is too small to stay.
+        nir[13, 15:17] = 20
+        tiles += [tile | {"layer": str(offset)} for tile in picture_tiles(nir, 2 * offset, instant=made_up.INSTANTS[0])]
+    parcels = segment_parcels(spark, Tables.write(tmp_path, timed_tiles=tiles).path).select("layer", "cells").collect()
+    assert sorted(parcels) == sorted((str(offset), cells) for offset in range(3, 19) for cells in (55, 457))
+
+
 def test_outlines_of_speckle_that_touches_itself_across_many_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("verdigrid.operators.regions.BLOCK_CELLS", 16)
     nir = np.where(np.random.default_rng(3).random((48, 64)) < 0.62, 10.0, 300.0)

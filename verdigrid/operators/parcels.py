@@ -3,6 +3,7 @@
 Comparing means, and not the cells that happen to touch, keeps a gradual transition from fusing two
 different crops. Each block of tiles is merged on its own. Parcels that meet at block borders are then
 merged by the same rule in ever larger squares of blocks, each of which sees only its inner seams.
+A small parcel on a seam is absorbed only after it has met what lies beyond.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from verdigrid.tiles import LEVEL, TileSet
 # Each pass over the seams joins 2 ** _SQUARE_BITS by as many squares of the pass before.
 _SQUARE_BITS = 3
 _BANDS = ("parcel_gy", "parcel_gx", "value")
+_EXPORTED = ("gate_parcel", "gate", "a", "b", "rim")
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class MergeRule:
     """Neighbours may merge if their band means differ by ``threshold`` at most, or if one is under ``min_cells``.
 
     The difference is a root mean square over the bands that both have. A parcel is described by its
-    *totals*: its cells, then the sum of each band, then the count of each band.
+    *totals*: its cells, its gates to cells that it hasn't met yet, then the sum of each band, then the count of
+    each band. While it has such gates it may be a sliver of something larger, and doesn't count as small.
     """
 
     threshold: float
@@ -49,17 +52,20 @@ class MergeRule:
         while True:
             a, b = np.divmod(pd.unique((np.minimum(a, b) * len(node) + np.maximum(a, b))[a != b]), len(node))
             cells, distance = totals[:, 0], _distance(totals[a], totals[b])
-            allowed = np.flatnonzero((distance <= self.threshold) | (np.minimum(cells[a], cells[b]) < self.min_cells))
+            alike, small = distance <= self.threshold, (cells < self.min_cells) & (totals[:, 1] == 0)
+            allowed = np.flatnonzero(alike | small[a] | small[b])
             if not len(allowed):
                 return parcel, totals
             # Ties go by a hash, so that an even area merges everywhere at once and not from one corner.
             tie = pd.util.hash_array(a[allowed] * len(node) + b[allowed])
-            ends = np.stack([a, b], axis=1)[allowed[np.lexsort((tie, distance[allowed]))]].ravel()
+            allowed = allowed[np.lexsort((tie, distance[allowed]))]
+            ends = np.stack([a, b], axis=1)[allowed].ravel()
             choosers, first = np.unique(ends, return_index=True)
-            closest = node.copy()
+            closest, willing = node.copy(), small.copy()
             closest[choosers] = ends[first ^ 1]
+            willing[choosers] |= alike[allowed[first // 2]]
             mutual = closest[closest] == node
-            joins = mutual | (mutual[closest] & (cells <= cells[closest]))
+            joins = mutual | (mutual[closest] & willing & (cells <= cells[closest]))
             root = smallest_linked(len(node), node[joins], closest[joins])
             totals = np.stack([np.bincount(root, column, len(node)) for column in totals.T], axis=1)
             parcel, a, b = root[parcel], root[a], root[b]
@@ -73,15 +79,15 @@ def find_parcels(tiles: TileSet, rule: MergeRule) -> Regions:
         return (_merge_block(core, side, rule) for block in blocks if (core := block.core(side, 1)))
 
     patches = block_patches(tiles, side, 1)
-    numbers = ", ".join(f"{name} ARRAY<BIGINT>" for name in ("parcel", "gate_parcel", "gate", "rim"))
+    numbers = ", ".join(f"{name} ARRAY<BIGINT>" for name in ("parcel", *_EXPORTED))
     schema = schema_like(patches, [*LEVEL, *BLOCK], f"{patch_columns(['value'])}, {numbers}, totals ARRAY<DOUBLE>")
     blocks = checkpoint(map_canvases(patches, [*LEVEL, *BLOCK], tiles.bands, task, schema))
 
-    moved = _merge_seams(blocks, side, 1 + 2 * len(tiles.bands), rule).where("node != root")
+    moved = _merge_seams(blocks, side, 2 + 2 * len(tiles.bands), rule).where("node != root")
     moved = moved.groupBy(*LEVEL, *named(**_block_of("node", side)))
     moved = moved.agg(*named(pairs="collect_list(struct(node, root))"))
     moved = moved.select(*LEVEL, *BLOCK, "pairs.node", "pairs.root")
-    relabelled = blocks.drop("gate_parcel", "gate", "rim", "totals")
+    relabelled = blocks.drop(*_EXPORTED, "totals")
     relabelled = relabelled.join(measure(moved).for_join(), [*LEVEL, *BLOCK], "left")
     schema = schema_like(blocks, LEVEL, f"x INT, y INT, {', '.join(f'{band} ARRAY<DOUBLE>' for band in _BANDS)}")
     labelled = map_records(relabelled, lambda block: _labelled_tiles(block, side, tile_size), schema)
@@ -90,28 +96,34 @@ def find_parcels(tiles: TileSet, rule: MergeRule) -> Regions:
 
 def _distance(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     with np.errstate(invalid="ignore"):
-        means = [np.divide(*np.hsplit(totals[:, 1:], 2)) for totals in (first, second)]
+        means = [np.divide(*np.hsplit(totals[:, 2:], 2)) for totals in (first, second)]
     squares = (means[0] - means[1]) ** 2
     shared = (~np.isnan(squares)).sum(axis=1)
     return np.where(shared > 0, np.sqrt(np.nansum(squares, axis=1) / np.maximum(shared, 1)), np.inf)
 
 
 def _merge_block(block: Canvas, side: int, rule: MergeRule) -> Record:
-    """A block's cells with the ``parcel`` and ``value`` of each, and the parcels on its ``rim`` with their totals."""
+    """A block's cells with the ``parcel`` and ``value`` of each, and the parcels on its ``rim`` with their totals.
+
+    Slivers that wait for a seam bring their neighbours within the block along, as edges ``a``-``b``.
+    """
     core = Canvas(block.header, block.col0 + 1, block.row0 + 1, block.cells[:, 1:-1, 1:-1])
     values, number = core.cells.reshape(len(core.cells), -1).T, cell_numbers(block, side)
-    present = ~np.isnan(values)
-    totals = np.column_stack([present.any(axis=1), np.nan_to_num(values), present])
-    cell, (east, south) = np.arange(len(values)).reshape(number.shape), touching(core.cells)
+    cell, (east, south) = np.arange(len(values)).reshape(number.shape), touching(block.cells)
+    gate_cell, gate = gates(east[1:-1], south[:, 1:-1], cell, number)
+    present, open_gates = ~np.isnan(values), np.bincount(gate_cell, minlength=len(values))
+    totals = np.column_stack([present.any(axis=1), open_gates, np.nan_to_num(values), present])
+    east, south = touching(core.cells)
     a, b = np.append(cell[:, :-1][east], cell[:-1][south]), np.append(cell[:, 1:][east], cell[1:][south])
     root, totals = rule.merge(totals, a, b)
 
-    parcel, (east, south) = number.ravel()[root].reshape(number.shape), touching(block.cells)
-    gate_parcel, gate = gates(east[1:-1], south[:, 1:-1], parcel, number)
-    rim = np.unique(gate_parcel)
+    parcel, sliver = number.ravel()[root], totals[root, 0] < rule.min_cells
+    edges = np.sort([parcel[a], parcel[b]], axis=0)[:, (sliver[a] | sliver[b]) & (root[a] != root[b])]
+    a, b = np.unique(edges, axis=1)
+    rim = np.union1d(parcel[gate_cell], edges)
     with np.errstate(invalid="ignore"):
         core.cells = (np.nansum(values, axis=1) / present.sum(axis=1)).reshape(1, *number.shape)
-    found = {"parcel": parcel, "gate_parcel": gate_parcel, "gate": gate, "rim": rim}
+    found = {"parcel": parcel, "gate_parcel": parcel[gate_cell], "gate": gate, "a": a, "b": b, "rim": rim}
     return core.patch(["value"]) | found | {"totals": totals[np.searchsorted(number.ravel(), rim)]}
 
 
@@ -124,25 +136,30 @@ def _merge_seams(blocks: DataFrame, side: int, width: int, rule: MergeRule) -> D
     rims = f"transform(rim, (node, i) -> struct(node, node AS root, slice(totals, i * {width} + 1, {width}) AS totals))"
     nodes = measure(blocks.selectExpr(*LEVEL, f"inline({rims})"))
     seams = blocks.selectExpr(*LEVEL, "inline(arrays_zip(gate_parcel, gate))").groupBy(*LEVEL, "gate")
-    seams = seams.agg(*named(a="min(gate_parcel)", b="max(gate_parcel)")).drop("gate").distinct()
+    seams = seams.agg(*named(a="min(gate_parcel)", b="max(gate_parcel)")).groupBy(*LEVEL, "a", "b")
+    seams = seams.agg(*named(gates="count(*)")).union(blocks.selectExpr(*LEVEL, "inline(arrays_zip(a, b))", "0L"))
     here, there = _block_of("a", side), _block_of("b", side)
     differing = " | ".join(f"({here[axis]} ^ {there[axis]})" for axis in BLOCK)
     seams = with_exprs(seams, shift=f"int(ceil(length(bin({differing})) / {_SQUARE_BITS})) * {_SQUARE_BITS}")
-    seams = with_exprs(seams, **{axis: f"shiftright({here[axis]}, shift)" for axis in BLOCK})
     seams = measure(seams, shifts="collect_set(shift)")
 
     def merge_square(ends: pa.Table) -> pa.Table:
         ends = ends.sort_by([("a", "ascending"), ("b", "ascending")])
         roots, first, node = np.unique(ends["root"].to_numpy(), return_index=True, return_inverse=True)
         totals = ends["totals"].combine_chunks().flatten().to_numpy().reshape(-1, width)[first]
+        totals[:, 1] -= np.bincount(node, ends["gates"].to_numpy())
         parcel, totals = rule.merge(totals, node[::2], node[1::2])
         merged = {"new_root": roots[parcel], "new_totals": pa.array(list(totals[parcel]))}
         return pa.table({name: ends[name].take(first) for name in (*LEVEL, "root")} | merged)
 
     schema = schema_like(blocks, LEVEL, "root BIGINT, new_root BIGINT, new_totals ARRAY<DOUBLE>")
     for shift in sorted(seams.facts["shifts"] or []):
-        ends = with_exprs(seams.frame.where(f"shift = {shift}"), node="explode(array(a, b))")
-        squares = lookup_join(ends, nodes, [*LEVEL, "node"], ["a", "b"]).groupBy(*LEVEL, *BLOCK)
+        square = {axis: f"shiftright({here[axis]}, {shift})" for axis in BLOCK}
+        inner = with_exprs(seams.frame.where(f"shift <= {shift}"), gates=f"IF(shift = {shift}, gates, 0)", **square)
+        ends = lookup_join(with_exprs(inner, node="explode(array(a, b))"), nodes, [*LEVEL, "node"], ["a", "b"])
+        # Edges that an earlier pass saw count again only beside a parcel that is still small.
+        ends = with_exprs(ends, fewest=f"min(totals[0]) OVER (PARTITION BY {', '.join(LEVEL)}, a, b)")
+        squares = ends.where(f"gates > 0 OR fewest < {rule.min_cells}").groupBy(*LEVEL, *BLOCK)
         moves = squares.applyInArrow(merge_square, schema)
         merged = lookup_join(nodes.frame, moves, [*LEVEL, "root"], ["node"], "left")
         updated = named(root="coalesce(new_root, root)", totals="coalesce(new_totals, totals)")
