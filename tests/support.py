@@ -1,7 +1,8 @@
 """Reading and writing test tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
@@ -86,6 +87,35 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def scanned(frame: DataFrame, column: str) -> Counter:
+    """Run a query, and add up the files and rows that its Parquet scans of ``column`` read."""
+
+    def scans(plan) -> Iterator:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            yield from scans(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from scans(plan.plan())
+        elif name.startswith("Scan parquet") and column in plan.schema().fieldNames():
+            yield plan
+        for number in range(plan.children().size()):
+            yield from scans(plan.children().apply(number))
+
+    frame.collect()
+    totals = Counter()
+    for scan in scans(frame._jdf.queryExecution().executedPlan()):
+        metric = scan.metrics().apply
+        totals.update(files=metric("numFiles").value(), rows=metric("numOutputRows").value())
+    return totals
+
+
+def write_tree(root: Path, files: dict[str, bytes]) -> Path:
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return root
+
+
 def rank_error(values: np.ndarray, estimate: float, quantile: float) -> float:
     """How far ``quantile`` lies outside the ranks that ``estimate`` has among ``values``."""
     return max((values < estimate).mean() - quantile, quantile - (values <= estimate).mean(), 0)

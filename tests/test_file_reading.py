@@ -1,5 +1,6 @@
 """Raw files are read as little as possible, decoded once, and never shuffled."""
 
+import os
 import re
 import zlib
 from unittest.mock import Mock
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force, made_up
-from tests.support import rows_of
+from tests.support import rows_of, write_tree
 from verdigrid.layout import FloatingLayout
 from verdigrid.operators.scenes import stack_folders
 from verdigrid.plans import archive, learning
@@ -16,19 +17,13 @@ from verdigrid.sources.geotiff import GeoTiff, encode_geotiff
 from verdigrid.sources.rasters import Damage, decode_pieces, inventory
 from verdigrid.sources.scene_folders import SENSOR_BANDS, audit_folders, describe_files
 from verdigrid.sources.tables import read_files
+from verdigrid.sources.trees import Tree
 from verdigrid.storage.scratch import checkpoint
 
 CELLS = np.random.default_rng(0).integers(1, 60_000, (128, 40), "u2")
 SOUND = made_up.geotiff(CELLS, 32633, 500_000.0, 6_000_000.0, 30.0, tile=16, deflate=True)
 
 
-def write_tree(root, files: dict[str, bytes]):
-    for path, content in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
-    return root
-
-
 def explained(frame, capsys) -> str:
     frame.explain("formatted")
     return capsys.readouterr().out
@@ -119,3 +114,29 @@ def test_scene_times_open_no_image_of_a_tree(spark, tmp_path):
 def test_a_tree_gives_what_the_table_of_its_files_gives(spark, odd, tmp_path, job):
     tree = write_tree(tmp_path, {file["file_path"]: file["content"] for file in odd.rows("scene_files")})
     assert sorted(map(str, job(spark, tree).collect())) == sorted(map(str, job(spark, odd.path).collect()))
+
+
+def test_a_tree_is_listed_by_tasks_level_by_level_with_its_empty_files(spark, tmp_path, monkeypatch):
+    entries, application = Tree.entries, os.getpid()
+
+    def entries_in_a_task(tree, folder):
+        if os.getpid() == application:
+            raise RuntimeError("The application listed a folder itself")
+        return entries(tree, folder)
+
+    monkeypatch.setattr(Tree, "entries", entries_in_a_task)
+    texts = {"top.txt": b"made up", "a/b/c/d/deep.txt": b"also made up", "a/void.txt": b"", "a/b/void.TIF": b""}
+    images = {f"wide [1]/{number}/é+%41.TIF": SOUND for number in range(30)}
+    root = write_tree(tmp_path / "it's *", texts | images | {"a/.partial": b"x", "_staging/x.txt": b"x"})
+    (root / "hollow").mkdir()
+    files = read_files(spark, root, "scene_files")
+    found = rows_of(files.selectExpr("*", "spark_partition_id() AS task"))
+    assert {file["file_path"]: file["content"] for file in found} == texts | dict.fromkeys(images)
+    assert all(file["modified_at"] and file["length"] == len((texts | images)[file["file_path"]]) for file in found)
+    assert len({file["task"] for file in found}) > 1 and files.inputFiles() == []
+
+
+def test_a_tree_without_files_and_a_missing_one(spark, tmp_path):
+    assert archive.audit_scene_folders(spark, tmp_path).collect() == []
+    with pytest.raises(FileNotFoundError):
+        read_files(spark, tmp_path / "mistyped", "scene_files")

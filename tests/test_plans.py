@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests import made_up
-from tests.support import Tables
+from tests.support import Tables, scanned
 from verdigrid.operators.cover import covered_tiles, join_tiles
 from verdigrid.operators.histories import ndvi_trends
 from verdigrid.operators.merge import merge_tiles
@@ -55,7 +55,8 @@ def test_a_tile_lookup_prunes_folders_and_row_groups(spark, odd, plan, tmp_path)
     catalog = Catalog(spark, tmp_path)
     catalog.save(read_tiles(spark, odd.path))
     text = plan(catalog.tile("007", 2, 3, 3).frame)
-    assert re.search(r"PartitionFilters: .*007.*zoom#\d+ = 2", text) and "EqualTo(x,3)" in text
+    assert re.search(r"PartitionFilters: .*zoom#\d+ = 2.*z_prefix#\d+L = 0", text) and "EqualTo(x,3)" in text
+    assert all("/layer=007/" in file for file in catalog.tile("007", 2, 3, 3).frame.inputFiles())
 
 
 def test_a_lookup_is_broadcast_only_below_its_measured_limit(spark, plan, monkeypatch):
@@ -105,3 +106,16 @@ def test_an_index_filter_stays_small_and_keeps_the_widest_gaps(spark):
     condition = index_filter(wanted)
     assert condition.count(" OR ") < 64 and wanted.where(condition).count() == 20_000
     assert wanted.selectExpr("z_index + 500000000 AS z_index").where(condition).count() == 0
+
+
+def test_ten_thousand_scattered_requests_open_only_the_files_that_hold_them(spark, plan, tmp_path):
+    # Two layers have a tile in each of their 64 partitions. Each is asked for all over every fourth of them.
+    squares = [(layer, 1024 * (number % 8), 1024 * (number // 8)) for number in range(64) for layer in "ab"]
+    tiles = [made_up.tile_row(number, layer, x=x, y=y) for number, (layer, x, y) in enumerate(squares)]
+    Catalog(spark, tmp_path / "out").save(read_tiles(spark, Tables.write(tmp_path, layer_tiles=tiles).path))
+    popular = squares[::8] + squares[5::8]
+    asked = [(layer, 13, x + 3 * k, y + 7 * k % 1024) for layer, x, y in popular for k in range(313)]
+    wanted = spark.createDataFrame([*asked, ("a", 13, -1, 5), ("c", 13, 0, 0)], "layer STRING, zoom INT, x INT, y INT")
+    found = join_tiles(wanted, read_tiles(spark, tmp_path / "out", "red", "nir"), ["x"]).frame
+    assert len(asked) > 10_000 and "dynamicpruning" in plan(found)
+    assert scanned(found, "red") == {"files": 32, "rows": 32} and found.count() == 32

@@ -1,5 +1,6 @@
 """Streams give the same tables however their rows are batched, and across a stop at the worst moment."""
 
+import os
 import random
 from contextlib import contextmanager
 from unittest.mock import Mock
@@ -8,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force, made_up
-from tests.support import Tables, assert_rows, rows_of, thorough, write_rows
+from tests.support import Tables, assert_rows, rows_of, thorough, utc, write_rows, write_tree
 from tests.test_definitions import KEYS
 from verdigrid.cli import JOBS
-from verdigrid.operators.cover import KeyIndex
+from verdigrid.operators.totals import TotalsTree
+from verdigrid.sources import rasters
 from verdigrid.sources.tables import SCHEMAS
 from verdigrid.storage.store import Store
 from verdigrid.streaming.imagery import stream_scene_ingest
@@ -61,7 +63,6 @@ def test_shuffled_batches_with_a_replay(spark, odd, tmp_path, monkeypatch, job):
             yield draft
         raise InterruptedError
 
-    monkeypatch.setattr("verdigrid.streaming.batches.MERGED_COMMITS", 2)
     deliver_and_run(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(Store, "commit", commit_and_stop)
@@ -84,10 +85,7 @@ def test_scene_ingest_in_one_batch(spark, sample):
 @pytest.mark.parametrize("copied_bytes", [0, thorough(None)])
 def test_a_scene_waits_is_ingested_and_is_withdrawn(spark, tmp_path, copied_bytes):
     def arrive(files: dict[str, bytes]) -> tuple:
-        for path, content in files.items():
-            (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
-            (tmp_path / "in" / path).write_bytes(content)
-        tiles = stream_scene_ingest(spark, tmp_path / "in", tmp_path / "out")
+        tiles = stream_scene_ingest(spark, write_tree(tmp_path / "in", files), tmp_path / "out")
         (scene,) = rows_of(Store(spark, tmp_path / "out").read("scenes"))
         return scene["status"], scene["missing"], scene["ambiguous"], tiles.count()
 
@@ -102,7 +100,7 @@ def test_a_scene_waits_is_ingested_and_is_withdrawn(spark, tmp_path, copied_byte
 def test_refused_weather_is_quarantined_once(spark, odd, tmp_path):
     JOBS["stream_weather_daily"](spark, odd.path, tmp_path)
     refused = sorted(row["response_id"] for row in odd.defined("weather_extract").to_pylist() if not row["ok"])
-    assert sorted(row["response_id"] for row in rows_of(Store(spark, tmp_path).read("quarantine"))) == refused
+    assert sorted(row["response_id"] for row in rows_of(Store(spark, tmp_path).added("quarantine"))) == refused
 
 
 def test_a_stream_without_any_file_yet(spark, tmp_path):
@@ -110,11 +108,63 @@ def test_a_stream_without_any_file_yet(spark, tmp_path):
     assert JOBS["stream_weather_daily"](spark, Tables(tmp_path).path).count() == 0
 
 
-def test_key_indexes_are_built_once_for_all_batches(spark, odd, tmp_path, monkeypatch):
+def test_totals_are_added_up_once_for_all_batches(spark, odd, tmp_path, monkeypatch):
     for part in range(2):
         rows = odd.rows("summary_requests")[part : part + 1]
         write_rows(tmp_path / "summary_requests.parquet" / f"{part}.parquet", "summary_requests", rows)
-    built = Mock(wraps=KeyIndex.of)
-    monkeypatch.setattr(KeyIndex, "of", built)
+    built = Mock(wraps=TotalsTree.of)
+    monkeypatch.setattr(TotalsTree, "of", built)
     JOBS["stream_zonal_summary"](spark, tmp_path, tmp_path / "out", odd.path, odd.path, files_per_batch=1)
     assert Store(spark, tmp_path / "out").steps() == ["batch 0", "batch 1"] and built.call_count == 2
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_days(spark, tmp_path):
+    def deliver(part: int, *reports: tuple[int, int, str]) -> Store:
+        rows = [
+            {"response_id": number, "field_id": 1, "fetched_at": utc(f"2022-05-{day:02}"), "body": body}
+            for number, day, body in reports
+        ]
+        write_rows(tmp_path / "weather_responses.parquet" / f"{part}.parquet", "weather_responses", rows)
+        JOBS["stream_weather_daily"](spark, tmp_path, tmp_path / "out")
+        return Store(spark, tmp_path / "out")
+
+    deliver(0, *((day, day, made_up.weather_body("280")) for day in range(1, 21)))
+    # The other days' files are ruined on purpose, so reading them would fail.
+    for file in (tmp_path / "out" / "days").rglob("*.parquet"):
+        if "weather_day=2022-05-03" not in file.parts:
+            file.write_bytes(b"made up")
+    store = deliver(1, (3, 3, made_up.weather_body("280")), (99, 3, made_up.weather_body("290")))
+    assert len(store.partitions("days")) == 20 and len(store.superseded()) == 1
+    (day,) = store.added("days", [store.record()]).collect()
+    assert (str(day.weather_day), day.good, day.min_temp, day.mean_temp) == ("2022-05-03", 2, 280, 285)
+
+
+def test_a_streamed_tree_audits_only_changed_folders_and_splits_large_files(spark, tmp_path, monkeypatch):
+    def move_in(scene: str) -> None:
+        # The folder keeps a modification time from long before the stream began.
+        write_tree(tmp_path / "downloads", made_up.scene_folder(f"l/{scene}", shape=(1100, 6), cell_size=30.0))
+        os.utime(tmp_path / "downloads" / "l" / scene, (10**9, 10**9))
+        (tmp_path / "downloads" / "l" / scene).rename(tmp_path / "in" / "l" / scene)
+
+    def decode_and_note(files, kept, *arguments):
+        pieces = rasters.decode_pieces(files, [*kept, "file_path"], *arguments)
+        tasks.extend(pieces.selectExpr("file_path", "spark_partition_id()").distinct().collect())
+        return pieces.drop("file_path")
+
+    tasks, store = [], Store(spark, tmp_path / "out")
+    monkeypatch.setattr(rasters, "TASK_BYTES", 2000)
+    monkeypatch.setattr("verdigrid.sources.scene_folders.decode_pieces", decode_and_note)
+    (tmp_path / "in" / "l").mkdir(parents=True)
+    for scene in "ab":
+        move_in(scene)
+        tiles = stream_scene_ingest(spark, tmp_path / "in", tmp_path / "out")
+        # Ruining a file on purpose leaves its folder unchanged, so no later batch may look at it.
+        (tmp_path / "in" / "l" / scene / f"{scene}_B4.TIF").write_bytes(b"made up")
+    assert dict(store.read("scenes").select("scene", "status").collect()) == {"a": "ingested", "b": "ingested"}
+    assert {row.scene for row in tiles.collect()} == {"a", "b"}
+    assert [path for path, _ in tasks].count("l/b/b_B4.TIF") > 1
+
+
+def test_a_tree_that_tasks_cannot_open_is_streamed_by_whole_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("verdigrid.sources.trees._ARROW_SCHEMES", ())
+    assert stream_scene_ingest(spark, write_tree(tmp_path, made_up.scene_folder("l é/s+1"))).count() == 4

@@ -46,6 +46,7 @@ _SHARED_OPTIONS = {
     "tile_size": "cells along one side of a tile",
     "edges": "bounds between vegetation classes, on NDVI times 100",
     "axis_order": "order of the two numbers of a polygon's points",
+    "antimeridian": "let edges take the short way round the globe, across the 180th meridian",
     "ramp": "colours as break:rrggbbaa;break:rrggbbaa",
     "period": "week, month, quarter or year",
     "every": "keep running and look for new files at this interval, such as '1 minute'",

@@ -66,6 +66,12 @@ class WorldLayout:
         down = f"({gy}) / {self.world_cells(zoom)}"
         return f"(90 - {down} * 180)" if self.epsg == LAT_LNG else f"degrees(atan(sinh(pi() * (1 - 2 * {down}))))"
 
+    def cell_km2(self, gy: str) -> str:
+        """The ground area of a cell in a world row, by the scale at its centre."""
+        shrink = f"cos(radians({self.lat(f'{gy} + 0.5D')}))"
+        width = f"{double(EQUATOR_METRES / 1000)} / {self.world_cells()}"
+        return f"(pow({width}, 2) * {shrink} / 2)" if self.epsg == LAT_LNG else f"pow({width} * {shrink}, 2)"
+
     def tile_of(self, cell: str) -> str:
         """The tile column or row that holds a world column or row."""
         return f"int(floor({cell} / {self.tile_size}))"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions import cells
 from verdigrid.functions.arrow import Record, map_records, schema_like
-from verdigrid.functions.geodesy import EQUATOR_METRES, LAT_LNG
 from verdigrid.functions.sql import double, named, with_exprs, with_once
 from verdigrid.layout import world_cell
 from verdigrid.tiles import LEVEL, TileSet
@@ -55,10 +54,7 @@ def map_tiles(tiles: TileSet, function: Callable[[np.ndarray], np.ndarray], band
 
 def vegetation_areas(tiles: TileSet, edges: Sequence[float]) -> DataFrame:
     """Cells, ground area and share of each vegetation class, and of 'nodata', per layer and zoom."""
-    layout = tiles.layout
-    shrink = f"cos(radians({layout.lat(world_cell(layout)['gy'] + ' + 0.5D')}))"
-    width = f"{double(EQUATOR_METRES / 1000)} / {layout.world_cells()}"
-    area = f"pow({width}, 2) * {shrink} / 2" if layout.epsg == LAT_LNG else f"pow({width} * {shrink}, 2)"
+    area = tiles.layout.cell_km2(world_cell(tiles.layout)["gy"])
     values = with_exprs(tiles.cells(), value=cells.ndvi_percent("red", "nir"))
     classed = with_exprs(values, vegetation=f"coalesce({cells.vegetation_class('value', edges)}, 'nodata')")
     totals = classed.groupBy(*LEVEL, "vegetation").agg(*named(cells="count(*)", area_km2=f"sum({area})"))

@@ -20,7 +20,7 @@ from verdigrid.layout import WorldLayout
 from verdigrid.operators.boxes import join_boxes
 from verdigrid.operators.merge import merge_histories, merge_tiles
 from verdigrid.operators.skew import Crowding
-from verdigrid.storage.catalog import index_filter, index_of
+from verdigrid.storage.catalog import pruned
 from verdigrid.storage.scratch import measure
 from verdigrid.tiles import POSITION, TileSet
 
@@ -86,26 +86,33 @@ def split_outlines(outlines: DataFrame, side: int) -> DataFrame:
     return with_exprs(loops, **boxes).drop("_step", "_start", "_xs", "_ys")
 
 
+def with_edges(outlines: DataFrame) -> DataFrame:
+    """Replace the outline ``xs``, ``ys`` by its ``edges``, each from (x0, y0) southwards, or level, to (x1, y1)."""
+
+    def edge(top: str, bottom: str) -> str:
+        return f"struct(xs[{top}] AS x0, ys[{top}] AS y0, xs[{bottom}] AS x1, ys[{bottom}] AS y1)"
+
+    southwards = f"IF(ys[i - 1] < ys[i], {edge('i - 1', 'i')}, {edge('i', 'i - 1')})"
+    return with_once(outlines, edges=f"transform(sequence(1, size(ys) - 1), i -> {southwards})").drop("xs", "ys")
+
+
 def with_cuts(pairs: DataFrame, side: int) -> DataFrame:
-    """Replace the outline ``xs``, ``ys`` by its ``cuts`` in tile (``x``, ``y``), in no particular order.
+    """Replace ``edges`` by their ``cuts`` in tile (``x``, ``y``), in no particular order.
 
     An edge yields one cut for each row of cell centres that it crosses, so the work grows with
     the outline and not with the number of cells.
     """
+    first, stop = (f"int({clamp(f'ceil(e.{end} - 0.5D) - y * {side}L', 0, side)})" for end in ("y0", "y1"))
+    crossing = f"""transform(filter(edges, e -> {first} < {stop}), e -> struct(
+        sequence({first}, {stop} - 1) AS rows, e.x0 - x * {side}L - 0.5D AS col, e.y0 - y * {side}L - 0.5D AS row,
+        (e.x1 - e.x0) / (e.y1 - e.y0) AS slope))"""
+    cut = f"r * {side} + int({clamp('ceil(e.col + (r - e.row) * e.slope)', 0, side)})"
+    return with_once(pairs, cuts=f"flatten(transform({crossing}, e -> transform(e.rows, r -> {cut})))").drop("edges")
 
-    def downwards(top: str, bottom: str) -> str:
-        return f"""struct(
-            _rows[{top}] AS first_row, _rows[{bottom}] - 1 AS last_row,
-            xs[{top}] - x * {side}L - 0.5D AS col, ys[{top}] - y * {side}L - 0.5D AS row,
-            (xs[{bottom}] - xs[{top}]) / (ys[{bottom}] - ys[{top}]) AS slope)"""
 
-    pairs = with_once(pairs, _rows=f"transform(ys, v -> int({clamp(f'ceil(v - 0.5D) - y * {side}L', 0, side)}))")
-    edges = f"""transform(
-        filter(sequence(1, size(ys) - 1), i -> _rows[i - 1] != _rows[i]),
-        i -> IF(_rows[i - 1] < _rows[i], {downwards("i - 1", "i")}, {downwards("i", "i - 1")}))"""
-    cut = f"r * {side} + int({clamp('ceil(e.col + (r - e.row) * e.slope)', 0, side)})"
-    cuts = f"flatten(transform({edges}, e -> transform(sequence(e.first_row, e.last_row), r -> {cut})))"
-    return with_once(pairs, cuts=cuts).drop("_rows", "xs", "ys")
+def with_inside_count(cover: DataFrame) -> DataFrame:
+    """Add the number of ``inside_cells`` that sorted ``cuts`` bound."""
+    return with_once(cover, inside_cells="aggregate(cuts, 0, (rest, cut) -> cut - rest)")
 
 
 def tiles_in_boxes(polygons: DataFrame, index: KeyIndex) -> DataFrame:
@@ -122,14 +129,13 @@ def tile_cover(polygons: DataFrame, index: KeyIndex) -> DataFrame:
     pairs = _pairs(split_outlines(_placed(polygons, index), side), index)
     # Pairing is cheap and cutting isn't, so pairs are dealt out evenly, however large a polygon or popular a tile.
     identity = pairs.drop("xs", "ys").columns
-    loops = with_cuts(pairs.repartition(*identity), side)
-    cover = loops.groupBy(*identity).agg(*named(cuts="sort_array(flatten(collect_list(cuts)))"))
-    return with_once(cover, inside_cells="aggregate(cuts, 0, (rest, cut) -> cut - rest)")
+    loops = with_cuts(with_edges(pairs.repartition(*identity)), side)
+    return with_inside_count(loops.groupBy(*identity).agg(*named(cuts="sort_array(flatten(collect_list(cuts)))")))
 
 
-def covered_tiles(polygons: DataFrame, tiles: TileSet, index: KeyIndex | None = None) -> TileSet:
+def covered_tiles(polygons: DataFrame, tiles: TileSet) -> TileSet:
     """One merged tile for each polygon that has a cell in it, with the polygon's columns and ``cuts``."""
-    index = index or KeyIndex.of(tiles, dated="time_ms" in polygons.columns)
+    index = KeyIndex.of(tiles, dated="time_ms" in polygons.columns)
     cover = tile_cover(polygons, index).where("inside_cells > 0")
     return join_tiles(cover, tiles, polygons.drop("ring").columns, index.depth)
 
@@ -137,8 +143,8 @@ def covered_tiles(polygons: DataFrame, tiles: TileSet, index: KeyIndex | None =
 def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str], depth: int | None = None) -> TileSet:
     """Give each ``wanted`` row the merged tiles of its position, and of its ``time_ms`` if it has one.
 
-    The scan is limited to the layers, zooms and key ranges wanted, and in a catalog to their stretches
-    of the index. Few wanted rows are broadcast, and so leave only their own tiles to be shuffled for
+    The scan is limited to the layers, zooms and key ranges wanted, and in a catalog to their
+    partitions. Few wanted rows are broadcast, and so leave only their own tiles to be shuffled for
     the merge. Otherwise a position is split into lanes if many rows want it (by the columns
     ``spread_by``), if it has many instants, or both.
     """
@@ -147,9 +153,7 @@ def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str], dept
         possible = wanted.where(f"time_ms BETWEEN -{_MAX_MILLIS} AND {_MAX_MILLIS}")
         wanted, keys = with_exprs(possible, instant="timestamp_millis(time_ms)"), tiles.keys
     measured = measure(wanted, ranged=keys)
-    tiles = tiles.where(measured.in_range)
-    if tiles.indexed and keys == tiles.keys:
-        tiles = tiles.where(index_filter(with_exprs(measured.frame, z_index=index_of(tiles))))
+    tiles = pruned(tiles.where(measured.in_range), measured.frame)
     if measured.small:
         merged = _merged(
             tiles.with_frame(tiles.frame.join(measured.for_join().select(*keys), keys, "left_semi")), depth
@@ -168,12 +172,17 @@ def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str], dept
     return merged.with_frame(stored.join(wanted.hint("merge"), [*keys, *lanes]).drop("lane", "row_lane"))
 
 
-def inside_cells(polygons: DataFrame, tiles: TileSet, index: KeyIndex | None = None) -> DataFrame:
+def inside_cells(polygons: DataFrame, tiles: TileSet) -> DataFrame:
     """One row per polygon and inside cell of a stored tile, with the merged value of every band."""
-    covered = covered_tiles(polygons, tiles, index)
+    return cells_within(covered_tiles(polygons, tiles))
+
+
+def cells_within(covered: TileSet) -> DataFrame:
+    """One row for each cell that the ``cuts`` of a tile bound."""
     runs = with_exprs(covered.frame, run="explode(sequence(1, size(cuts), 2))").where("cuts[run - 1] < cuts[run]")
     cells = with_exprs(runs, pos="explode(sequence(cuts[run - 1], cuts[run] - 1))")
-    return with_exprs(cells, **{band: covered.cell(band) for band in tiles.bands}).drop("cuts", "run", "inside_cells")
+    values = {band: covered.cell(band) for band in covered.bands}
+    return with_exprs(cells, **values).drop("cuts", "run", "inside_cells")
 
 
 def mask_tiles(polygons: DataFrame, tiles: TileSet) -> TileSet:

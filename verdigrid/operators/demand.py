@@ -4,30 +4,41 @@ from pyspark.sql import DataFrame
 
 from verdigrid.functions.dates import utc_day
 from verdigrid.functions.sql import named, union_all, with_exprs
+from verdigrid.operators.skew import matching
 from verdigrid.tiles import POSITION, TileSet
 
-DEMAND_KEY = ("request_day", *POSITION)
+# What a request asks for. One without a time has ``time_ms`` 0, so that no part of this key is null.
+REQUESTED = (*POSITION, "timed", "time_ms")
 
 # 2^14 registers keep the standard error of a distinct count under one percent.
 _SKETCH_BITS = 14
 
 
 def stored_keys(spatial: TileSet, timed: TileSet) -> DataFrame:
-    """Every position and ``time_ms`` that a request can hit; the time is null for spatial tiles."""
+    """Everything ``REQUESTED`` that a request can hit."""
     dated = timed.frame.selectExpr(*POSITION, "unix_millis(instant) AS time_ms")
-    return union_all([dated, spatial.frame.select(*POSITION)]).distinct()
+    return _with_kind(union_all([dated, spatial.frame.select(*POSITION)])).distinct()
 
 
-def daily_demand(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """Count distinct tile requests per UTC day and position: all, those with a time, and those not in ``stored``."""
-    asked = with_exprs(requests, request_day=utc_day("received_at")).groupBy(*DEMAND_KEY, "time_ms").count()
-    stored = stored.selectExpr(*(f"{name} AS stored_{name}" for name in stored.columns))
-    same = [asked[name].eqNullSafe(stored[f"stored_{name}"]) for name in (*POSITION, "time_ms")]
-    return asked.join(stored, same, "left").groupBy(*DEMAND_KEY).agg(
+def daily_requests(requests: DataFrame) -> DataFrame:
+    """Count distinct tile ``requests``, of a table or a stream, per UTC ``request_day`` and thing ``REQUESTED``."""
+    dated = with_exprs(_with_kind(requests), request_day=utc_day("received_at"))
+    return dated.groupBy("request_day", *REQUESTED).agg(*named(requests="count(*)"))
+
+
+def with_stored(counts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to :func:`daily_requests` whether the tile is among the :func:`stored_keys`."""
+    hit = with_exprs(matching(stored, counts, REQUESTED, REQUESTED), stored="true")
+    return counts.join(hit, list(REQUESTED), "left").fillna({"stored": False})
+
+
+def daily_demand(counts: DataFrame) -> DataFrame:
+    """Add up :func:`with_stored` per day and position: all requests, those with a time, and those without a tile."""
+    return counts.groupBy("request_day", *POSITION).agg(
         *named(
-            requests="sum(count)",
-            timed_requests="sum(IF(time_ms IS NULL, 0, count))",
-            misses="sum(IF(stored_layer IS NULL, count, 0))",
+            requests="sum(requests)",
+            timed_requests="sum(IF(timed, requests, 0))",
+            misses="sum(IF(stored, 0, requests))",
         )
     )
 
@@ -44,3 +55,7 @@ def monthly_working_set(requests: DataFrame) -> DataFrame:
     # The window runs over one small sketch per month.
     so_far = "hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY month_start))"
     return months.select("month_start", "requests", *named(tiles="hll_sketch_estimate(sketch)", tiles_so_far=so_far))
+
+
+def _with_kind(frame: DataFrame) -> DataFrame:
+    return with_exprs(frame, timed="time_ms IS NOT NULL", time_ms="coalesce(time_ms, 0)")

@@ -58,8 +58,8 @@ def ingest_scene_folders(
     base = warp_and_merge(chunks, SCENE, shared, band_names(bands), layout, "bilinear")
     with catalog.commit(step) as draft:
         written = write_layers(draft, base, layers.facts["top"])
-        draft.overwrite(QUARANTINE, refusals(folders, damage))
-        draft.overwrite(MIXED_ZOOMS, layers.frame.where("size(zooms) > 1"))
+        draft.replace(QUARANTINE, refusals(folders, damage))
+        draft.replace(MIXED_ZOOMS, layers.frame.where("size(zooms) > 1"))
     return written
 
 
@@ -102,7 +102,7 @@ def ingest_rasters(
     refused = headers.where("reason IS NOT NULL").select("file_path", "layer", "reason", "problem")
     with catalog.commit() as draft:
         written = write_layers(draft, base, layers.facts["top"] if pyramid else None)
-        draft.overwrite(QUARANTINE, union_all([refused, damage.report("file_path", "layer")]))
+        draft.replace(QUARANTINE, union_all([refused, damage.report("file_path", "layer")]))
     return written
 
 

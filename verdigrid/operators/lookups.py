@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from verdigrid.functions.cells import sum_data
 from verdigrid.functions.sql import named, with_exprs
 from verdigrid.operators.skew import matching, with_row_number
-from verdigrid.storage.catalog import index_filter, index_of
+from verdigrid.storage.catalog import index_of, pruned
 from verdigrid.storage.outputs import write_table
 from verdigrid.storage.scratch import checkpoint
 from verdigrid.tiles import LEVEL, TileSet
@@ -24,7 +24,7 @@ def fetch(requests: DataFrame, tiles: TileSet, path: str) -> tuple[DataFrame, Da
     """
     wanted = requests.groupBy(*tiles.keys).agg(*named(requests="count(*)"))
     wanted, place = checkpoint(with_exprs(wanted, z_index=index_of(tiles))), [*LEVEL, "z_index"]
-    near = tiles.frame.where(index_filter(wanted))
+    near = pruned(tiles, wanted).frame
     fetched = write_table(matching(near, wanted, tiles.keys, tiles.labels), path, row_cells=tiles.tile_cells)
 
     values = " + ".join(f"coalesce({sum_data(band)}, 0)" for band in tiles.bands)

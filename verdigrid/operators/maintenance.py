@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from verdigrid.functions.dates import period_start, utc_day
 from verdigrid.functions.sql import named, union_all, with_exprs
@@ -10,7 +11,7 @@ from verdigrid.operators.cover import KeyIndex
 from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.pyramid import at_levels, base_zooms, build_pyramid
 from verdigrid.operators.skew import lookup_join, matching
-from verdigrid.storage.catalog import TILES, Catalog, describe, write_attributes, write_tiles
+from verdigrid.storage.catalog import TILES, Catalog, describe, drop_layers, write_attributes, write_tiles
 from verdigrid.storage.scratch import measure
 from verdigrid.storage.store import Draft
 from verdigrid.tiles import LEVEL, TileSet
@@ -35,7 +36,7 @@ def apply_deliveries(catalog: Catalog, tiles: TileSet, period: str) -> None:
     """
     if lacking := sorted({"tile_id", "written_at"} - set(tiles.frame.columns)):
         raise ValueError(f"Deliveries are ranked by {lacking}, which these tiles lack; give a table of tile versions")
-    applied = catalog.properties().get("deliveries", {})
+    applied = catalog.properties.get("deliveries", {})
     mark = max((last for last, _ in applied.values()), default=-(2**63) + 1)
     stamped = with_exprs(
         tiles.frame, name=f"string({utc_day(period_start(period, 'written_at'))})", at="unix_micros(written_at)"
@@ -57,14 +58,14 @@ def apply_deliveries(catalog: Catalog, tiles: TileSet, period: str) -> None:
         with catalog.commit(f"late tiles from {min(late)}") as draft:
             draft.properties["deliveries"] = applied
             earlier = tiles.where(f"written_at <= timestamp_micros({mark})")
-            write_tiles(draft, _newest_values(_incompletely_stored(catalog, earlier), None, depth), replaces=tiles.keys)
+            write_tiles(draft, _newest_values(_incompletely_stored(catalog, earlier), None, depth), replaces="keys")
     for name, first, last, count, behind in deliveries:
         if last > mark:
             due = f"written_at BETWEEN timestamp_micros({max(first, mark + 1)}) AND timestamp_micros({last})"
             applied = applied | {name: (last, applied.get(name, (0, 0))[1] + count - behind)}
             with catalog.commit(f"delivery from {name}") as draft:
                 draft.properties["deliveries"] = applied
-                write_tiles(draft, _newest_values(tiles.where(due), catalog, depth), replaces=tiles.keys)
+                write_tiles(draft, _newest_values(tiles.where(due), catalog, depth), replaces="keys")
     if not catalog.exists():
         catalog.save(_newest_values(tiles, None, depth))
 
@@ -103,7 +104,7 @@ def write_layers(draft: Draft, base: TileSet, top: int | None) -> TileSet:
     """
     written = write_tiles(draft, base)
     if top:
-        coarser = write_tiles(draft, build_pyramid(written, top), replaces=())
+        coarser = write_tiles(draft, build_pyramid(written, top), replaces="nothing")
         written = written.with_frame(written.frame.unionByName(coarser.frame))
     write_attributes(draft, describe(written))
     return written
@@ -127,10 +128,9 @@ def write_pyramid_in_steps(catalog: Catalog, tiles: TileSet, version: str = "")
     def keep(tier: TileSet, zooms: range | None = None) -> TileSet:
         step = f"{name}: {f'zooms {zooms.start} to {zooms[-1]}' if zooms else 'base'}"
         if step in done:
-            parts = [part for part in catalog.parts(TILES) if part.commit == done[step]]
-            return tier.with_frame(catalog.scan(parts).drop("commit"))
+            return tier.with_frame(catalog.added(TILES, [done[step]]).drop("z_prefix"))
         with catalog.commit(step) as draft:
-            return write_tiles(draft, tier, replaces=()) if zooms else write_tiles(draft, tier)
+            return write_tiles(draft, tier, replaces="nothing") if zooms else write_tiles(draft, tier)
 
     base = merge_tiles(at_levels(tiles, bases), found.facts["depth"] or 0).windowed()
     return build_pyramid(keep(base), found.facts["top"] or 0, keep)
@@ -149,18 +149,17 @@ def refresh_pyramid(catalog: Catalog, tiles: TileSet, arrived: DataFrame, step:
     Only the keys that arrived are merged again, and only their ancestors repainted. A layer that
     gained a higher zoom starts afresh, since all of its new base is among the arrivals.
     """
-    keys, bases, stored = tiles.keys, base_zooms(tiles), catalog.tiles()
+    keys, bases = tiles.keys, base_zooms(tiles)
     known = catalog.attributes().groupBy("layer").agg(*named(known="max(zoom)"))
-    raised = measure(bases.frame.join(known, "layer").where("zoom > known").select("layer"))
-    if raised.rows:
-        stored = stored.with_frame(lookup_join(stored.frame, raised, ["layer"], keys, "left_anti"))
+    # These are among the layers that the catalog's commit record lists anyway.
+    raised = [row.layer for row in bases.frame.join(known, "layer").where("zoom > known").collect()]
+    stored = catalog.tiles().where(~F.col("layer").isin(raised))
 
     changed = at_levels(tiles.with_frame(arrived), bases).frame
     base = merge_tiles(tiles.with_frame(matching(tiles.frame, changed, keys, [tiles.precedence]))).windowed()
     with catalog.commit(step) as draft:
-        if raised.rows:
-            draft.withdraw(TILES, raised.frame)
-        base = write_tiles(draft, base, replaces=keys)
-        above = write_tiles(draft, build_pyramid(base, bases.facts["top"], stored=stored), replaces=keys)
+        drop_layers(draft, raised)
+        base = write_tiles(draft, base, replaces="keys")
+        above = write_tiles(draft, build_pyramid(base, bases.facts["top"], stored=stored), replaces="keys")
         everything = union_all(each.frame for each in (stored, base, above))
         write_attributes(draft, describe(stored.with_frame(everything)))

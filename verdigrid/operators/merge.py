@@ -43,10 +43,12 @@ def merge_tiles(tiles: TileSet, /, depth: int | None = None, **extras: str) -> T
     return ordinary.with_frame(ordinary.frame.unionByName(by_cell))
 
 
-def merge_together(tiles: TileSet, partition_by: Sequence[str], /, **extras: str) -> TileSet:
+def merge_together(
+    tiles: TileSet, partition_by: Sequence[str], partitions: int | None = None, /, **extras: str
+) -> TileSet:
     """Merge tiles in one shuffle by the columns ``partition_by``, none of whose values may be crowded."""
-    tiles = tiles.padded()
-    frame, keys = tiles.frame.repartition(*partition_by), list(dict.fromkeys([*tiles.keys, *partition_by]))
+    tiles, keys = tiles.padded(), list(dict.fromkeys([*tiles.keys, *partition_by]))
+    frame = tiles.frame.repartition(partitions, *partition_by) if partitions else tiles.frame.repartition(*partition_by)
     if tiles.precedence is None:
         return tiles.with_frame(frame)
     stack = f"sort_array(collect_list(struct({tiles.precedence} AS rank, {', '.join(tiles.bands)})))"

@@ -1,16 +1,18 @@
 """Statistics of the cells inside polygons, for whole tables of polygons at once."""
 
-from collections.abc import Callable, Sequence
-from itertools import zip_longest
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from verdigrid.functions.cells import VEGETATION_EDGES, bin_tests, ndvi, ndvi_percent
+from verdigrid.functions.cells import VEGETATION_EDGES, bin_tests, ndvi
 from verdigrid.functions.dates import utc_day
 from verdigrid.functions.sql import double, named, union_all, with_exprs
-from verdigrid.operators.cover import KeyIndex, inside_cells
+from verdigrid.layout import FINEST_ZOOM
+from verdigrid.operators.cover import inside_cells
+from verdigrid.operators.quadtree import Outlines
 from verdigrid.operators.skew import lookup_join
-from verdigrid.sources.polygons import AxisOrder, parse_polygons
+from verdigrid.operators.totals import TotalsTree, summary_figures, tile_totals
+from verdigrid.sources.polygons import AxisOrder, cut_at_antimeridian, parse_polygons
 from verdigrid.storage.scratch import measure
 from verdigrid.tiles import LEVEL, TileSet
 
@@ -53,48 +55,42 @@ class Questions:
 
 
 def vegetation_summary(
-    polygons: DataFrame,
-    tiles: TileSet,
-    by: Sequence[str],
-    edges: Sequence[float] = VEGETATION_EDGES,
-    index: KeyIndex | None = None,
+    polygons: DataFrame, tiles: TileSet, by: Sequence[str], edges: Sequence[float] = VEGETATION_EDGES
 ) -> DataFrame:
-    """Summarise NDVI times 100 inside polygons, per group of the polygon and tile columns ``by``.
+    """The :func:`summary_figures` inside polygons, per group of the polygon and tile columns ``by``.
 
-    ``tiles`` counts tiles with an inside cell and ``empty_tiles`` those where none is valid.
-    ``cells``, ``mean`` and the shares in ``hist`` cover the valid cells. ``score`` is the sum of
-    the tiles' means, so unlike ``mean`` it grows with the polygon and depends on the tile grid.
+    This goes through every inside cell, which suits fields. Large polygons are cheaper by a :class:`TotalsTree`.
     """
-    per_tile, totals = _tile_totals(_values(polygons, tiles, ndvi_percent, index), by, edges)
-    return per_tile.groupBy(*by).agg(*totals)
+    cells = inside_cells(polygons, tiles.select_bands("red", "nir"))
+    return tile_totals(cells, by, edges).groupBy(*by).agg(*summary_figures(edges))
 
 
 def level_summaries(tiles: TileSet, edges: Sequence[float] = VEGETATION_EDGES) -> DataFrame:
-    """The figures of :func:`vegetation_summary` per level of merged tiles, and overall in a row without a layer."""
-    per_tile, totals = _tile_totals(with_exprs(tiles.cells(), value=ndvi_percent("red", "nir")), LEVEL, edges)
-    return per_tile.groupingSets([LEVEL, ()], *LEVEL).agg(*totals)
+    """The :func:`summary_figures` per level of merged tiles, and overall in a row without a layer."""
+    return tile_totals(tiles.cells(), LEVEL, edges).groupingSets([LEVEL, ()], *LEVEL).agg(*summary_figures(edges))
 
 
 def answer_summaries(
     requests: DataFrame,
-    *catalogs: TileSet,
+    *catalogs: TotalsTree | TileSet,
     axis_order: AxisOrder = "latlng",
     edges: Sequence[float] = VEGETATION_EDGES,
-    indexes: Sequence[KeyIndex] = (),
+    antimeridian: bool = False,
 ) -> DataFrame:
-    """One :func:`vegetation_summary` per request, with ``status`` 'ok', 'empty' or 'bad_polygon'.
+    """The :func:`summary_figures` of each request, with ``status`` 'ok', 'empty' or 'bad_polygon'.
 
-    Requests with a ``time_ms`` go to the timed one of ``catalogs``, the others to the spatial one.
-    ``total`` is the score as clients display it; ``reason`` says why a polygon was refused. A caller
-    that asks again and again passes the catalogs' ``indexes``, so that they are built once.
+    Requests with a ``time_ms`` go to the timed one of ``catalogs``, the others to the spatial one. Plain
+    tiles first get a tree of totals, with bins between ``edges``, where the polygons lie. ``total`` is the
+    score as clients display it; ``reason`` says why a polygon was refused.
     """
-    questions = Questions(requests, [*LEVEL, "time_ms"], axis_order)
-    dated = questions.accepted().where("time_ms IS NOT NULL")
-    undated = questions.accepted().where("time_ms IS NULL").drop("time_ms")
-    summaries = (
-        vegetation_summary(dated if tiles.timed else undated, questions.narrow(tiles), ["question"], edges, index)
-        for tiles, index in zip_longest(catalogs, indexes)
-    )
+    questions, summaries = Questions(requests, [*LEVEL, "time_ms"], axis_order), []
+    for catalog in catalogs:
+        tiles = catalog if isinstance(catalog, TileSet) else catalog.tiles
+        asked = questions.accepted().where(f"zoom BETWEEN 0 AND {FINEST_ZOOM}")
+        asked = asked.where("time_ms IS NOT NULL") if tiles.timed else asked.where("time_ms IS NULL").drop("time_ms")
+        polygons = Outlines.of(cut_at_antimeridian(asked, tiles.layout) if antimeridian else asked, tiles.layout)
+        tree = TotalsTree.around(polygons, tiles, edges) if catalog is tiles else catalog
+        summaries.append(tree.summarise(polygons).drop(*LEVEL, "time_ms"))
     return with_exprs(
         questions.hand_out(union_all(summaries)),
         reason="nullif(status, 'ok')",
@@ -131,7 +127,7 @@ def ndvi_statistics(polygons: DataFrame, tiles: TileSet, by: Sequence[str]) -> D
         max_ndvi="max(value)",
         hist=f"array({shares})",
     )
-    return _values(polygons, tiles, ndvi).groupBy(*by).agg(*statistics)
+    return _ndvi_cells(polygons, tiles).groupBy(*by).agg(*statistics)
 
 
 def field_readings(fields: DataFrame, tiles: TileSet) -> DataFrame:
@@ -160,7 +156,7 @@ def weakest(fields: DataFrame, tiles: TileSet, places: int) -> DataFrame:
 
 def yearly_percentiles(fields: DataFrame, tiles: TileSet, percents: Sequence[int], accuracy: int) -> DataFrame:
     """Sketched NDVI percentiles per field, layer, zoom and year, with a rank error of 1 / ``accuracy``."""
-    cells = with_exprs(_values(fields, tiles, ndvi), image_year=f"year({utc_day('instant')})")
+    cells = with_exprs(_ndvi_cells(fields, tiles), image_year=f"year({utc_day('instant')})")
     fractions = ", ".join(double(percent / 100) for percent in percents)
     sketched = cells.groupBy(*SERIES, "image_year").agg(
         *named(readings="count(value)", found=f"percentile_approx(value, array({fractions}), {int(accuracy)})")
@@ -169,22 +165,5 @@ def yearly_percentiles(fields: DataFrame, tiles: TileSet, percents: Sequence[int
     return sketched.where("readings > 0").select(*SERIES, "image_year", "readings", *named(**picks))
 
 
-def _tile_totals(cells: DataFrame, by: Sequence[str], edges: Sequence[float]) -> tuple[DataFrame, list[Column]]:
-    """Counts and sums of ``value`` per tile, and the aggregates that make a summary of them."""
-    bins = {f"bin{number}": f"count_if({test})" for number, test in enumerate(bin_tests("value", edges))}
-    per_tile = cells.groupBy(*by, "x", "y").agg(*named(valid="count(value)", value_sum="sum(value)", **bins))
-    shares = ", ".join(f"try_divide(sum({name}), sum(valid))" for name in bins)
-    return per_tile, named(
-        tiles="count(*)",
-        empty_tiles="count_if(valid = 0)",
-        cells="sum(valid)",
-        score="sum(try_divide(value_sum, valid))",
-        mean="try_divide(sum(value_sum), sum(valid))",
-        hist=f"IF(sum(valid) > 0, array({shares}), NULL)",
-    )
-
-
-def _values(
-    polygons: DataFrame, tiles: TileSet, formula: Callable[[str, str], str], index: KeyIndex | None = None
-) -> DataFrame:
-    return with_exprs(inside_cells(polygons, tiles.select_bands("red", "nir"), index), value=formula("red", "nir"))
+def _ndvi_cells(polygons: DataFrame, tiles: TileSet) -> DataFrame:
+    return with_exprs(inside_cells(polygons, tiles.select_bands("red", "nir")), value=ndvi("red", "nir"))

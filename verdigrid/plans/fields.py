@@ -1,10 +1,14 @@
 """Jobs on the fields that users have drawn: their outlines, their imagery and their weather."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from verdigrid.functions.cells import VEGETATION_EDGES
 from verdigrid.functions.sql import named, with_exprs
 from verdigrid.layout import WorldLayout
 from verdigrid.operators.cover import KeyIndex, mask_tiles, tile_cover
+from verdigrid.operators.coverage import Overlay, acreage
 from verdigrid.operators.fields import overlaps, with_previous_reading, with_weather
 from verdigrid.operators.nearby_weather import daily_reports, estimate_weather, field_places
 from verdigrid.operators.scenes import best_scenes
@@ -34,14 +38,39 @@ def field_tile_cover(spark: SparkSession, source: str, catalog: str | None = Non
 
 
 def mask_by_fields(
-    spark: SparkSession, source: str, output: str | None = None, catalog: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    catalog: str | None = None,
+    by_area: bool = False,
+    antimeridian: bool = False,
 ) -> DataFrame:
-    """Clip every layer to every field, blanking the cells outside, and write the tiles to ``clipped``."""
-    tiles = mask_tiles(read_fields(spark, source), read_tiles(spark, catalog or source))
-    clipped = tiles.frame.select("field_id", *POSITION, "inside_cells", *tiles.bands)
+    """Clip every layer to every field, blanking the cells outside, and write the tiles to ``clipped``.
+
+    A cell is inside if its centre is or, ``by_area``, if any of it is; the band ``shares`` then says how much.
+    """
+    tiles = read_tiles(spark, catalog or source)
+    fields = read_fields(spark, source, tiles.layout if antimeridian else None)
+    masked = Overlay.of(fields, tiles).masked() if by_area else mask_tiles(fields, tiles)
+    clipped = masked.frame.select("field_id", *POSITION, "inside_cells", *masked.bands)
     return write_table(clipped, f"{output_folder(spark, output)}/clipped", row_cells=tiles.tile_cells)
 
 
+def field_acreage(
+    spark: SparkSession,
+    source: str,
+    catalog: str | None = None,
+    edges: Sequence[float] = VEGETATION_EDGES,
+    antimeridian: bool = False,
+) -> DataFrame:
+    """Measure every field's hectares, and those with low, medium and high vegetation, however small the field.
+
+    Each cell counts with the exact share of it that lies within the outline.
+    """
+    tiles = read_tiles(spark, catalog or source)
+    return acreage(read_fields(spark, source, tiles.layout if antimeridian else None), tiles, edges)
+
+
 def field_overlaps(
     spark: SparkSession, source: str, zoom: int = 13, tile_size: int = TABLE_LAYOUT.tile_size
 ) -> DataFrame:

@@ -143,7 +143,7 @@ def scenes_to_summaries(
     """
     files, catalog = read_files(spark, source, "scene_files"), Catalog(spark, output_folder(spark, output))
     step = f"ingest of {fingerprint(files, ['file_path', 'modified_at'])}"
-    if [done for done in catalog.steps() if done != "answers"][-1:] != [step]:
+    if next((done.step for done in catalog.history() if done.step != "answers"), None) != step:
         ingest_scene_folders(files, catalog, SENSOR_BANDS, WorldLayout(), timed=True, step=step)
 
     asked = read_table(spark, requests or source, "summary_requests").withColumn("zoom", F.lit(zoom))
@@ -153,7 +153,7 @@ def scenes_to_summaries(
     answers = checkpoint(questions.hand_out(summaries.where("cells > 0")))
     with catalog.commit("answers") as draft:
         refused = answers.where("status != 'ok'").selectExpr("request_id", "status AS reason", "polygon")
-        draft.overwrite("refused_polygons", refused)
+        draft.replace("refused_polygons", refused)
     return answers.where("cells > 0").selectExpr(
         "request_id", "instant", "tiles - empty_tiles AS tiles", "cells", "score", "mean", "hist"
     )

@@ -36,7 +36,7 @@ def cluster_cells(
     """
     tiles, centres = spectral_classes(merge_tiles(read_tiles(spark, source, *BANDS)), classes, iterations)
     with Catalog(spark, output_folder(spark, output)).commit() as draft:
-        draft.overwrite("centres", centres)
+        draft.replace("centres", centres)
         written = write_tiles(draft, tiles)
     return written.world_cells().select(*LEVEL, "gx", "gy", "spectral_class")
 

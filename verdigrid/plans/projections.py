@@ -13,7 +13,7 @@ from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.scenes import footprints
 from verdigrid.operators.skew import lookup_join
 from verdigrid.operators.warp import BORDER, CHUNK, reproject_nearest, resample
-from verdigrid.sources.polygons import field_rings, with_mercator_outline
+from verdigrid.sources.polygons import cut_at_antimeridian, field_rings, with_mercator_outline
 from verdigrid.sources.scan_lines import band_patches, line_patches, stack_scenes, with_missing_bands
 from verdigrid.sources.scene_folders import SENSOR_BANDS, band_names
 from verdigrid.sources.tables import read_table, read_tiles
@@ -35,9 +35,15 @@ def transform_points(spark: SparkSession, source: str, zoom: int = 9) -> DataFra
     return points.select("point_id", "usable", *mercator, "utm_epsg", "easting", "northing")
 
 
-def reproject_fields(spark: SparkSession, source: str) -> DataFrame:
-    """Project field outlines to web Mercator, with their bounding boxes and perimeters."""
-    return with_mercator_outline(field_rings(read_table(spark, source, "field_vertices"))).drop("ring")
+def reproject_fields(spark: SparkSession, source: str, antimeridian: bool = False) -> DataFrame:
+    """Project field outlines to web Mercator, with their bounding boxes and perimeters.
+
+    If fields may cross the ``antimeridian``, each has a row for every ``part`` that it is cut into there.
+    """
+    rings = field_rings(read_table(spark, source, "field_vertices"))
+    if antimeridian:
+        rings = cut_at_antimeridian(rings, WorldLayout(WEB_MERCATOR), numbered=True)
+    return with_mercator_outline(rings).drop("ring")
 
 
 def scene_footprints(spark: SparkSession, source: str, epsg: int = WEB_MERCATOR, tile_size: int = 256) -> DataFrame:

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from verdigrid.functions.cells import VEGETATION_EDGES
+from verdigrid.functions.sql import union_all, with_exprs
 from verdigrid.operators.merge import merge_tiles
+from verdigrid.operators.quadtree import NODE
+from verdigrid.operators.totals import TotalsTree, store_totals, summary_figures
 from verdigrid.operators.zonal import answer_summaries, band_statistics, level_summaries
 from verdigrid.sources.polygons import AxisOrder, parse_polygons
 from verdigrid.sources.tables import read_table, read_tiles
+from verdigrid.storage.catalog import TOTALS, Catalog
 from verdigrid.storage.scratch import checkpoint, output_folder
 
 _SUMMARY = ("request_id", "status", "tiles", "empty_tiles", "cells", "score", "mean", "hist", "total")
@@ -21,14 +25,18 @@ def zonal_summary(
     catalog: str | None = None,
     axis_order: AxisOrder = "latlng",
     edges: Sequence[float] = VEGETATION_EDGES,
+    antimeridian: bool = False,
 ) -> DataFrame:
     """Answer every undated polygon request with the vegetation score and histogram of its layer.
 
-    Writes one JSON line per accepted polygon to ``responses`` and refused ones to ``quarantine``.
+    Writes one JSON line per accepted polygon to ``responses`` and refused ones to ``quarantine``. Of a
+    catalog that has its ``vegetation_totals``, only the tiles on the polygons' outlines are read.
     """
     requests = read_table(spark, source, "summary_requests").where("time_ms IS NULL")
     tiles = read_tiles(spark, catalog or source)
-    return _respond(answer_summaries(requests, tiles, axis_order=axis_order, edges=edges), output)
+    tree = TotalsTree.stored(Catalog(spark, catalog or source), tiles, edges)
+    answers = answer_summaries(requests, tree or tiles, axis_order=axis_order, edges=edges, antimeridian=antimeridian)
+    return _respond(answers, output)
 
 
 def timed_zonal_summary(
@@ -38,14 +46,41 @@ def timed_zonal_summary(
     catalog: str | None = None,
     axis_order: AxisOrder = "latlng",
     edges: Sequence[float] = VEGETATION_EDGES,
+    antimeridian: bool = False,
 ) -> DataFrame:
     """Answer every dated polygon request from the tiles of exactly its instant.
 
-    Writes one JSON line per accepted polygon to ``responses`` and refused ones to ``quarantine``.
+    Reads and writes as ``zonal_summary`` does.
     """
     requests = read_table(spark, source, "summary_requests").where("time_ms IS NOT NULL")
     tiles = read_tiles(spark, catalog or source, timed=True)
-    return _respond(answer_summaries(requests, tiles, axis_order=axis_order, edges=edges), output)
+    tree = TotalsTree.stored(Catalog(spark, catalog or source), tiles, edges)
+    answers = answer_summaries(requests, tree or tiles, axis_order=axis_order, edges=edges, antimeridian=antimeridian)
+    return _respond(answers, output)
+
+
+def vegetation_totals(
+    spark: SparkSession, source: str, output: str | None = None, edges: Sequence[float] = VEGETATION_EDGES
+) -> DataFrame:
+    """Store a quadtree of vegetation totals in a catalog, and return each node's summary: an overview at every scale.
+
+    A node is a square of 2 ** ``shift`` tiles a side. The source is a catalog, of which only the layers written
+    since the last run are read, or a folder with both tile tables, which are first merged into the catalogs
+    ``spatial`` and ``timed``.
+    """
+    catalogs = [Catalog(spark, source)]
+    if not catalogs[0].exists():
+        folder = output_folder(spark, output)
+        catalogs = [Catalog(spark, f"{folder}/{kind}") for kind in ("spatial", "timed")]
+        for catalog, timed in zip(catalogs, (False, True)):
+            catalog.save(merge_tiles(read_tiles(spark, source, timed=timed)))
+    trees = []
+    for catalog in catalogs:
+        store_totals(catalog, edges)
+        tiles = catalog.tiles()
+        time_ms = "time_ms" if tiles.timed else "bigint(NULL)"
+        trees.append(with_exprs(catalog.read(TOTALS), kind=f"'{tiles.kind}'", time_ms=time_ms))
+    return union_all(trees).groupBy("kind", *NODE).agg(*summary_figures(edges))
 
 
 def layer_summaries(spark: SparkSession, source: str, edges: Sequence[float] = VEGETATION_EDGES) -> DataFrame:

@@ -42,9 +42,7 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
     """Apply ``ACTION_SETTINGS`` and ``settings``, as far as the user hasn't set them, for the length of the block."""
-    # Spark's 200 shuffle partitions only add files and tasks on one machine.
-    sizing = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
-    settings = {**ACTION_SETTINGS, **sizing, **(settings or {})}
+    settings = {**ACTION_SETTINGS, **(_local_settings(spark) if is_local(spark) else {}), **(settings or {})}
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
@@ -53,3 +51,11 @@ def defaults(spark: SparkSession, settings: Mapping[str, str] | None = None) ->
     finally:
         for key in missing:
             spark.conf.unset(key)
+
+
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, 200 shuffle partitions and a task for listing each folder only add overhead."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }

@@ -11,6 +11,7 @@ from verdigrid.functions import json_text
 from verdigrid.functions.crs import mercator_x, mercator_y
 from verdigrid.functions.geodesy import MAX_MERCATOR_LAT
 from verdigrid.functions.sql import double, named, with_exprs, with_once
+from verdigrid.layout import WorldLayout
 from verdigrid.sources.tables import read_table
 
 AxisOrder = Literal["latlng", "lnglat"]
@@ -99,9 +100,48 @@ def field_boxes(vertices: DataFrame) -> DataFrame:
     return vertices.groupBy("field_id").agg(*named(ring=f"array({corners})"))
 
 
-def read_fields(spark: SparkSession, source: str) -> DataFrame:
-    """The :func:`field_loops` of the table ``field_vertices``, ready for masks and zonal statistics."""
-    return field_loops(read_table(spark, source, "field_vertices"))
+def read_fields(spark: SparkSession, source: str, cut_for: WorldLayout | None = None) -> DataFrame:
+    """The :func:`field_loops` of the table ``field_vertices``, ready for masks and zonal statistics.
+
+    With a layout to ``cut_for``, fields may cross the 180th meridian; each ring must then fit one row.
+    """
+    vertices = read_table(spark, source, "field_vertices")
+    return cut_at_antimeridian(field_rings(vertices), cut_for) if cut_for else field_loops(vertices)
+
+
+def cut_at_antimeridian(polygons: DataFrame, layout: WorldLayout, numbered: bool = False) -> DataFrame:
+    """Let every edge take the short way round the globe, and give a ring one row for each side of the 180th meridian.
+
+    Edges are cut where they reach the meridian, running straight in the layout's CRS. A ring that circles the
+    globe encloses the nearer pole. An edge from -180 to 180 spans the whole map, so rings that are cut already
+    stay as they are, like all that don't cross. If ``numbered``, ``part`` counts a ring's rows from 0.
+    """
+
+    def eastwards(i: str) -> str:
+        leap = f"(ring[{i} - 1].lng - ring[{i}].lng)"
+        return f"IF(abs({leap}) > 180 AND abs({leap}) < 360, int(sign({leap})), 0)"
+
+    crossings = f"filter(sequence(1, size(ring) - 1), i -> {eastwards('i')} != 0)"
+    rings = with_once(polygons, _laps=f"aggregate({crossings}, 0, (laps, i) -> laps + {eastwards('i')})")
+    # Going back along the edge of the map, in steps of a third of the globe, undoes the laps around a pole.
+    pole = f"IF(array_max(ring.lat) + array_min(ring.lat) < 0, -1, 1) * {layout.lat('0', '0')}"
+    back = "IF(k % 3 = 0, ring[0].lng, pmod(ring[0].lng - 120 * k + 180, 360) - 180)"
+    detour = f"transform(sequence(0, 3 * _laps), k -> struct({pole} AS lat, {back} AS lng))"
+    rings = with_once(rings, ring=f"IF(_laps = 0, ring, concat(ring, {detour}, array(ring[0])))")
+
+    # A point's sheet is the copy of the map that it lies on, were copies laid side by side.
+    sheet = f"aggregate(_crossings, 0, (sheet, i) -> sheet + int(i <= at) * {eastwards('i')})"
+    rings = with_once(with_once(rings, _crossings=crossings), _sheets=f"transform(ring, (p, at) -> {sheet})")
+    rings = rings.selectExpr("*", "posexplode(array_distinct(_sheets)) AS (part, _sheet)")
+    way = f"(180 * {eastwards('i')} - ring[i - 1].lng) / (ring[i].lng + 360 * {eastwards('i')} - ring[i - 1].lng)"
+    before, after = layout.down("ring[i - 1].lat"), layout.down("ring[i].lat")
+    lat = layout.lat(f"({before} + {way} * ({after} - {before})) * {layout.tile_size}", "0")
+    meets = "_sheets[i - 1] != _sheets[i] AND _sheet IN (_sheets[i - 1], _sheets[i])"
+    cut = f"IF({meets}, struct({lat} AS lat, 180D * (_sheets[i - 1] + _sheets[i] - 2 * _sheet) AS lng), NULL)"
+    points = f"transform(sequence(1, size(ring) - 1), i -> array({cut}, IF(_sheets[i] = _sheet, ring[i], NULL)))"
+    rings = with_once(rings, ring=f"array_compact(flatten({points}))")
+    closed = with_exprs(rings, ring="array_prepend(ring, element_at(ring, -1))")
+    return closed.select(*polygons.columns, *(["part"] if numbered else []))
 
 
 def with_features(polygons: DataFrame) -> DataFrame:

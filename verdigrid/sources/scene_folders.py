@@ -27,14 +27,14 @@ def band_names(bands: Sequence[str]) -> tuple[str, ...]:
     return tuple(BAND_NAMES.get(band, f"b{band}") for band in _checked(bands))
 
 
-def describe_files(files: DataFrame, bands: Sequence[str] = SENSOR_BANDS) -> DataFrame:
-    """One small row per file: its folder, the ``entry`` it provides, and its ``raster`` header or ``text``."""
+def describe_files(files: DataFrame, bands: Sequence[str] = SENSOR_BANDS, kept: Sequence[str] = ()) -> DataFrame:
+    """A small row per file: its folder, the ``entry`` it provides, its ``raster`` header or ``text``, ``kept``."""
     entries = " ".join(f"WHEN endswith(file_path, '_B{band}.TIF') THEN '{band}'" for band in _checked(bands))
     described = with_exprs(
         with_folder(files), entry=f"CASE WHEN {IS_METADATA} THEN 'MTL' {entries} END", text=METADATA_TEXT
     )
     header = raster_header(files, "entry != 'MTL'")
-    return described.select(*SCENE, "file_path", "modified_at", "entry", header.alias("raster"), "text")
+    return described.select(*SCENE, "file_path", "modified_at", "entry", header.alias("raster"), "text", *kept)
 
 
 def with_folder(files: DataFrame) -> DataFrame:
@@ -42,11 +42,14 @@ def with_folder(files: DataFrame) -> DataFrame:
     return with_exprs(files, layer="split_part(file_path, '/', 1)", scene="split_part(file_path, '/', 2)")
 
 
-def audit_folders(described: DataFrame, bands: Sequence[str] = SENSOR_BANDS, date_key: str = DATE_KEY) -> DataFrame:
+def audit_folders(
+    described: DataFrame, bands: Sequence[str] = SENSOR_BANDS, date_key: str = DATE_KEY, **extras: str
+) -> DataFrame:
     """One row per folder of :func:`describe_files`, saying what it holds and whether that is usable.
 
     ``bands``, ``quality`` and ``metadata`` give the count of ``files`` for each entry and, where
     that is 1, the ``file``. ``band_fault`` and ``time_fault`` are the reasons for refusal, if any.
+    ``extras`` are further aggregates. The files may be a stream.
     """
     folders = described.groupBy(*SCENE).agg(
         *named(
@@ -54,6 +57,7 @@ def audit_folders(described: DataFrame, bands: Sequence[str] = SENSOR_BANDS, dat
             bands=f"array({', '.join(map(_entry, _checked(bands)))})",
             quality=_entry(QUALITY_BAND),
             metadata=_entry("MTL"),
+            **extras,
         )
     )
     folders = with_exprs(

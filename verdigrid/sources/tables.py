@@ -4,12 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from verdigrid.functions.geodesy import WEB_MERCATOR
-from verdigrid.functions.sql import union_all
 from verdigrid.layout import WorldLayout
 from verdigrid.session import defaults
+from verdigrid.sources.trees import Tree
 from verdigrid.storage.catalog import Catalog
 from verdigrid.storage.files import Location
 from verdigrid.tiles import BANDS, WINDOW, TileSet
@@ -40,7 +41,6 @@ TABLE_LAYOUT = WorldLayout(WEB_MERCATOR, 16)
 
 IS_IMAGE = r"file_path RLIKE r'(?i)\.tiff?\z'"
 
-_ARROW_SCHEMES = ("file", "hdfs", "s3", "gs", "abfs", "abfss")
 _IMAGE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "16", "spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 _BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -53,28 +53,13 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 def read_files(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Files as rows, from a table or else from the folder tree ``source``, with paths relative to it.
 
-    A filter on ``file_path`` keeps other files of a tree from being opened. Its images have a ``uri`` and
-    ``length`` in place of their content, if it lies on a file system that tasks can open for themselves.
+    A tree is listed by tasks, and its images have a ``uri`` and ``length`` in place of their content. Where
+    tasks can't open its file system, Spark lists it and reads its files whole, leaving out the empty ones.
     """
     if not is_folder_tree(spark, source, table):
         return read_table(spark, source, table)
-    found = _relative_files(spark, _tree(spark, source), source)
-    if Location(spark, source).arrow_uri().split(":")[0] not in _ARROW_SCHEMES:
-        return union_all([found.drop("uri", "length"), empty_files(spark, source)])
-    others = found.where(f"NOT {IS_IMAGE}").drop("uri", "length")
-    return union_all([others, found.where(IS_IMAGE).drop("content"), empty_files(spark, source)])
-
-
-def empty_files(spark: SparkSession, source: str) -> DataFrame:
-    """The files of a tree that have no bytes. Spark lists them but gives them no rows, though they must be reported."""
-    tree, java = _tree(spark, source), spark._jvm
-    # The listing stays in the JVM, which holds it anyway.
-    paths = java.scala.Predef.genericWrapArray(tree._jdf.inputFiles()).toSeq()
-    listed = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING()).toDF()
-    listed = DataFrame(listed, spark).selectExpr(f"{_relative(spark, source, 'value')} AS file_path")
-    filled = _relative_files(spark, tree, source)
-    empty = listed.join(filled, "file_path", "left_anti")
-    return empty.selectExpr("file_path", "timestamp(NULL) AS modified_at", "X'' AS content")
+    tree = Tree.at(spark, source)
+    return tree.files(spark) if tree else _whole_files(spark, spark.read, source)
 
 
 def reads_images(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -89,13 +74,12 @@ def reads_images(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same input as :func:`read_table` or :func:`read_files`, as a stream of arriving files."""
+    """The rows of a table's arriving Parquet files as a stream; of a folder tree, its arriving files, whole."""
     reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
     # Spark would otherwise ignore files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if SCHEMAS[table] == _FILES and is_folder_tree(spark, source, table):
-        found = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True).load(str(source))
-        return _relative_files(spark, found, source).drop("uri", "length")
+        return _whole_files(spark, reader, source)
     path = _table_path(source, table)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so name the single file by a pattern.
@@ -135,23 +119,10 @@ def _table_path(source: str, table: str) -> str:
     return source if source.endswith(".parquet") else f"{source}/{table}.parquet"
 
 
-def _tree(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root))
-
-
-def _relative(spark: SparkSession, root: str, uri: str) -> str:
-    """The path below ``root`` of a percent-encoded address."""
+def _whole_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    found = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True).load(str(root))
     prefix = Location(spark, root).qualified().rstrip("/") + "/"
-    return f"substr(url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B')), {len(prefix) + 1})"
-
-
-def _relative_files(spark: SparkSession, found: DataFrame, root: str) -> DataFrame:
     # Spark applies filters on this hidden column to the listing, but not those on the column 'path'.
-    uri = "_metadata.file_path"
-    return found.selectExpr(
-        f"{_relative(spark, root, uri)} AS file_path",
-        "modificationTime AS modified_at",
-        "content",
-        f"regexp_replace({uri}, '^s3a:', 's3:') AS uri",
-        "length",
-    )
+    path = "url_decode(replace(replace(_metadata.file_path, ':///', ':/'), '+', '%2B'))"
+    relative = f"substr({path}, {len(prefix) + 1})"
+    return found.selectExpr(f"{relative} AS file_path", "modificationTime AS modified_at", "content")

@@ -1,11 +1,12 @@
-"""Tile catalogs: layers stored by name and zoom in Z-order, with attributes such as their metadata."""
+"""Tile catalogs: layers stored by name, zoom and part of the map in Z-order, with attributes such as their metadata."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import asdict
 from datetime import datetime
 from functools import reduce
 from itertools import pairwise
 from operator import and_
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,36 +14,40 @@ from pyspark.sql import functions as F
 from verdigrid.functions.sql import named, with_exprs
 from verdigrid.functions.zorder import z_index, z_index_by_day
 from verdigrid.layout import FloatingLayout, WorldLayout, tile_extent
-from verdigrid.storage.scratch import checkpoint
-from verdigrid.storage.store import Draft, Part, Store
+from verdigrid.storage.scratch import checkpoint, measure
+from verdigrid.storage.store import Draft, Store, Tables
 from verdigrid.tiles import LEVEL, TileSet
 
 TILES = "tiles"
 ATTRIBUTES = "attributes"
-WHOLE_LAYER = ("layer",)
+TOTALS = "totals"
+PARTITION = (*LEVEL, "z_prefix")
 
+# A new catalog gets a partition for each square of about this many cells, 16,384 a side.
+PARTITION_CELLS = 1 << 28
 # A stretch of the Z-curve with about this many cells stays together in one file.
 _STRETCH_CELLS = 1 << 24
-# These bound the size of a filter on the index, and so only how much a scan may skip.
+# These bound the size of a filter on the index, and so only how much a scan may skip within a partition.
 _FETCHED_STRETCHES = 4096
 _FILTER_RANGES = 64
 
 
 class Catalog(Store):
-    """A store with a table of tiles, all in one layout, and a table of attributes."""
+    """A store with a table of tiles, all in one layout, a table of attributes and perhaps one of totals."""
 
     def exists(self) -> bool:
-        return TILES in self.properties()
+        return TILES in self.properties
 
     def tiles(self, layer: str | None = None, zoom: int | None = None) -> TileSet:
         """The stored tiles with their ``z_index``. Naming a layer or zoom opens only its files."""
-        tiles = self._as_tiles(self.read(TILES, None if layer is None else F.col("layer") == layer))
+        tiles = _as_tiles(self, self.read(TILES) if layer is None else self.read(TILES, {(layer,)}))
         return tiles if zoom is None else tiles.where(F.col("zoom") == zoom)
 
     def tile(self, layer: str, zoom: int, x: int, y: int, instant: datetime | None = None) -> TileSet:
         """Look up one position, at one instant if given."""
-        wanted = {"x": x, "y": y} | ({} if instant is None else {"instant": instant})
-        return self.tiles(layer, zoom).where(reduce(and_, (F.col(name) == value for name, value in wanted.items())))
+        wanted, tiles = {"x": x, "y": y} | ({} if instant is None else {"instant": instant}), self.tiles(layer, zoom)
+        tiles = tiles.where(f"z_prefix = {_prefix(tiles.prefix_shift, str(max(x, 0)), str(max(y, 0)))}")
+        return tiles.where(reduce(and_, (F.col(name) == value for name, value in wanted.items())))
 
     def attributes(self) -> DataFrame:
         """``layer``, ``zoom``, ``name`` and a JSON ``value``."""
@@ -56,44 +61,70 @@ class Catalog(Store):
                 write_attributes(draft, describe(written))
         return written
 
-    def _rewrite(self, draft: Draft, rows: DataFrame, like: Part) -> None:
-        if like.table == TILES:
-            write_tiles(draft, self._as_tiles(rows), replaces=())
-        else:
-            super()._rewrite(draft, rows, like)
 
-    def _as_tiles(self, rows: DataFrame) -> TileSet:
-        form = self.properties()[TILES]
-        layout = (WorldLayout if "epsg" in form["layout"] else FloatingLayout)(**form["layout"])
-        return TileSet(rows, layout, tuple(form["bands"]), form["precedence"], indexed=True)
+def write_tiles(draft: Draft, tiles: TileSet, replaces: Literal["layers", "keys", "nothing"] = "layers") -> TileSet:
+    """Add tiles to a commit and return them as stored.
 
+    By default they replace whole layers of the same names, attributes included. Replacing only the tiles with
+    their keys rewrites the partitions that they fall into. Either way the totals of their layers lapse.
+    """
+    form = draft.properties[TILES] = _form(tiles, draft.properties.get(TILES))
 
-def write_tiles(draft: Draft, tiles: TileSet, replaces: Sequence[str] = WHOLE_LAYER) -> TileSet:
-    """Add tiles to a commit and return them as written.
+    def arranged(rows: DataFrame) -> DataFrame:
+        return clustered(tiles.with_frame(rows), form["prefix_shift"]).frame
+
+    if replaces == "layers":
+        written = draft.replace(TILES, arranged(tiles.frame), PARTITION, tiles.tile_cells, depth=1)
+        draft.delete(ATTRIBUTES, written.select("layer"))
+    elif replaces == "keys" and draft.partitions(TILES):
+        written = checkpoint(with_exprs(tiles.frame, z_index=index_of(tiles), z_prefix=_prefix(form["prefix_shift"])))
+        draft.replace(TILES, arranged(draft.with_others(TILES, written, tiles.keys)), PARTITION, tiles.tile_cells)
+    else:
+        written = draft.append(TILES, arranged(tiles.frame), PARTITION, tiles.tile_cells)
+    draft.drop(TOTALS, {partition[:1] for partition in draft.writes(TILES)[-1].partitions})
+    return tiles.with_frame(written.drop("z_prefix"))
+
+
+def delete_tiles(draft: Draft, labels: DataFrame) -> None:
+    """Take out the tiles that agree with a row of ``labels`` on all its columns."""
+    draft.drop(TOTALS, {partition[:1] for partition in draft.delete(TILES, labels)})
 
-    By default they replace whole layers of the same names, attributes included; pass the tile key
-    as ``replaces`` to update single tiles, or nothing to add tiles.
-    """
-    draft.properties[TILES] = _form(tiles, draft.properties.get(TILES) or draft.store.properties().get(TILES))
-    written = draft.write(TILES, clustered(tiles).frame, replaces, LEVEL, tiles.tile_cells)
-    if tuple(replaces) == WHOLE_LAYER:
-        draft.withdraw(ATTRIBUTES, written.select(*WHOLE_LAYER).distinct())
-    return tiles.with_frame(written)
 
+def drop_layers(draft: Draft, layers: Collection[str]) -> None:
+    """Take out whole layers with their totals and attributes; no tile is read."""
+    for table in (TILES, TOTALS):
+        draft.drop(table, {(layer,) for layer in layers})
+    if layers:
+        draft.delete(ATTRIBUTES, draft.spark.createDataFrame([(layer,) for layer in layers], "layer STRING"))
 
-def clustered(tiles: TileSet) -> TileSet:
-    """The tiles with their ``z_index``, partitioned into stretches of the Z-curve and sorted along it.
+
+def clustered(tiles: TileSet, prefix_shift: int = 62) -> TileSet:
+    """The tiles with ``z_index`` and ``z_prefix``, partitioned into stretches of the Z-curve and sorted along it.
 
     Rebalancing needs no sampling pass, keeps a small level in one file and splits a crowded stretch.
     """
-    stretch_bits = max((_STRETCH_CELLS // tiles.tile_cells).bit_length() - 1, 0)
-    indexed = with_exprs(
-        tiles.frame,
-        z_index=index_of(tiles),
-        stretch=f"shiftright({z_index()}, {stretch_bits})",
-    )
+    stretch = _prefix(min(_index_bits(tiles, _STRETCH_CELLS), prefix_shift))
+    indexed = with_exprs(tiles.frame, z_index=index_of(tiles), z_prefix=_prefix(prefix_shift), stretch=stretch)
     balanced = indexed.hint("rebalance", *LEVEL, "stretch").drop("stretch")
-    return tiles.with_frame(balanced.sortWithinPartitions(*LEVEL, "z_index"))
+    return tiles.with_frame(balanced.sortWithinPartitions(*PARTITION, "z_index"))
+
+
+def pruned(tiles: TileSet, wanted: DataFrame) -> TileSet:
+    """At least the tiles with the keys of ``wanted``, or at its positions if it has no instants.
+
+    Of a catalog, Spark's dynamic partition pruning opens only the partitions that hold them, however many and
+    scattered they are. Ranges of the index then skip row groups. Other tiles are returned as they are.
+    """
+    if tiles.prefix_shift is None:
+        return tiles
+    on_grid = with_exprs(wanted.where("least(x, y) >= 0"), z_prefix=_prefix(tiles.prefix_shift))
+    if (partitions := measure(on_grid.select(*PARTITION).distinct())).small:
+        # Spark prunes by each join key on its own, and only if the other side has a filter.
+        partition = F.xxhash64(*PARTITION)
+        tiles = tiles.where(partition.isin(F.broadcast(partitions.frame.where("zoom >= 0").select(partition))))
+    if set(tiles.keys) <= set(wanted.columns):
+        tiles = tiles.where(index_filter(with_exprs(on_grid, z_index=index_of(tiles))))
+    return tiles
 
 
 def index_of(tiles: TileSet) -> str:
@@ -123,7 +154,7 @@ def index_filter(wanted: DataFrame) -> str:
 
 def write_attributes(draft: Draft, attributes: DataFrame) -> None:
     """Add attributes to a commit; each replaces the one of the same layer, zoom and name."""
-    draft.write(ATTRIBUTES, attributes.select(*LEVEL, "name", "value").hint("rebalance"), [*LEVEL, "name"])
+    draft.upsert(ATTRIBUTES, attributes.select(*LEVEL, "name", "value"), [*LEVEL, "name"])
 
 
 def level_metadata(tiles: TileSet, /, **extras: str) -> DataFrame:
@@ -177,4 +208,21 @@ def _form(tiles: TileSet, stored: dict | None) -> dict:
     }
     if stored and any(stored[name] != value for name, value in form.items()):
         raise ValueError(f"The catalog holds tiles of the form {stored}, which can't be mixed with {form}")
-    return {**form, "bands": list(dict.fromkeys([*(stored["bands"] if stored else ()), *tiles.bands]))}
+    stored = stored or {"bands": [], "prefix_shift": _index_bits(tiles, PARTITION_CELLS)}
+    return stored | form | {"bands": list(dict.fromkeys([*stored["bands"], *tiles.bands]))}
+
+
+def _as_tiles(tables: Tables, rows: DataFrame) -> TileSet:
+    form = tables.properties[TILES]
+    layout = (WorldLayout if "epsg" in form["layout"] else FloatingLayout)(**form["layout"])
+    bands = tuple(band for band in form["bands"] if band in rows.columns)
+    return TileSet(rows.drop("z_prefix"), layout, bands, form["precedence"], form["prefix_shift"])
+
+
+def _index_bits(tiles: TileSet, cells: int) -> int:
+    """How many low bits of the Z-index tell apart the tiles of a square of about so many ``cells``."""
+    return max((cells // tiles.tile_cells).bit_length() - 1, 0)
+
+
+def _prefix(shift: int, x: str = "x", y: str = "y") -> str:
+    return f"shiftright({z_index(x, y)}, {shift})"

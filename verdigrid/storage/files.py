@@ -2,7 +2,9 @@
 
 import errno
 import os
+import re
 import uuid
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -24,7 +26,8 @@ class Location:
     """A path on one of the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._java = spark._jvm
+        self._path = getattr(self._java, "org.apache.hadoop.fs.Path")(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -41,6 +44,17 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def partition_folders(self, columns: Sequence[str]) -> list[str]:
+        """The paths from here of the folders that Spark made for the values of ``columns``; without any, just ''."""
+        if not columns:
+            return [""]
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.qualified())
+        pattern = getattr(self._java, "org.apache.hadoop.fs.Path")(literal + "".join(f"/{name}=*" for name in columns))
+        found = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.globStatus(pattern))
+        # One text crosses over from the JVM, however many folders there are. Spark escapes line feeds in their names.
+        listing = self._java.scala.Predef.genericWrapArray(found).mkString("\n")
+        return sorted("/".join(path.split("/")[-len(columns) :]) for path in listing.split("\n") if path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from verdigrid.functions.sql import with_exprs
 from verdigrid.session import MIN_PARTITION_SIZE, defaults
@@ -12,15 +12,20 @@ from verdigrid.storage.files import lean_local_files
 _ROW_GROUP_CELLS = 1 << 20
 
 
-def write_parquet(rows: DataFrame, path: str, partitions: Sequence[str] = (), row_cells: int | None = None) -> None:
-    """Write a new folder of Parquet files. For rows that are tiles, ``row_cells`` is their number of cells."""
-    writer = rows.write.options(**lean_local_files(rows.sparkSession))
+def parquet_writer(rows: DataFrame, row_cells: int | None = None) -> DataFrameWriter:
+    """A writer of Parquet files. For rows that are tiles, ``row_cells`` is their number of cells."""
+    writer = rows.write.format("parquet").options(**lean_local_files(rows.sparkSession))
     if row_cells:
         writer = writer.option("parquet.block.row.count.limit", max(_ROW_GROUP_CELLS // row_cells, 1))
         writer = writer.option("parquet.enable.dictionary", False)
+    return writer
+
+
+def write_parquet(rows: DataFrame, path: str, partitions: Sequence[str] = (), row_cells: int | None = None) -> None:
+    """Write a new folder with a :func:`parquet_writer`."""
     # In a partitioned output even a few rows can be a file of their own, so more tasks pay off.
     with defaults(rows.sparkSession, {MIN_PARTITION_SIZE: "2k"} if partitions else None):
-        writer.parquet(path, partitionBy=list(partitions) or None)
+        parquet_writer(rows, row_cells).save(path, partitionBy=list(partitions) or None)
 
 
 def write_table(rows: DataFrame, path: str, partitions: Sequence[str] = (), row_cells: int | None = None) -> DataFrame:

@@ -1,225 +1,262 @@
-"""A folder of Parquet tables that change together, one atomic commit at a time.
+"""A folder of partitioned Parquet tables that change together, one atomic commit at a time.
 
-Spark writes every part to a new folder, ``<table>/commit=<n>/part=<id>``. Parts count only once
-``_commits/<n>.json`` names them, so a job that stops midway leaves nothing visible. No file is
-ever changed or removed: a part hides the older rows that it replaces. A store has one writer at a
-time. On HDFS and on mounted file systems with hard links, the slower of two that race for a commit
-fails; object stores can't tell them apart, so there the user must keep to that rule.
+Spark writes rows to a new folder, ``<table>/write=<id>``, partitioned as their table is. A commit is one
+record, ``_commits/<n>.json``, that lists the partition folders of which each table then consists. Tables
+thus change by whole partitions, as under Spark's dynamic overwrite, and reading one is a plain scan. Unlike
+that overwrite, a commit switches all its partitions at once and removes no file that a reader may be scanning.
+
+A store has one writer at a time. On HDFS and on mounted file systems with hard links, the slower of two that
+race for a commit fails; object stores can't tell them apart, so there the user must keep to that rule.
 """
 
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby, takewhile
+from operator import attrgetter
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from verdigrid.functions.sql import named, union_all
+from verdigrid.functions.sql import union_all
+from verdigrid.operators.skew import lookup_join
+from verdigrid.session import defaults
 from verdigrid.storage.files import Location
 from verdigrid.storage.outputs import restore_empty_names, write_parquet
-from verdigrid.storage.scratch import measure
+from verdigrid.storage.scratch import Measured, checkpoint, measure
 
+# The values, as text, of a table's partition columns, or of just the first few.
+Partition = tuple[str, ...]
 
-@dataclass(frozen=True)
-class Part:
-    """Rows written in one go. They hide rows of earlier commits that agree with one on ``replaces``.
+# How Spark names the partition of a null or an empty string.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-    ``generation`` counts how often the rows were merged from smaller parts.
-    """
+
+@dataclass(frozen=True)
+class Write:
+    """A folder that Spark wrote in one go, and its ``subfolders`` in use; ``whole`` says that these are all."""
 
     table: str
-    commit: int
     name: str
     schema: str
-    partitions: list[str]
-    replaces: list[str]
-    keys_only: bool
-    generation: int = 0
-    row_cells: int | None = None
+    partition_by: list[str]
+    row_cells: int | None
+    subfolders: list[str] = field(default_factory=list)
+    whole: bool = True
 
     @property
     def folder(self) -> str:
-        return f"{self.table}/commit={self.commit}/part={self.name}"
+        return f"{self.table}/write={self.name}"
+
+    @property
+    def partitions(self) -> list[Partition]:
+        values = ([part.partition("=")[2] for part in path.split("/") if part] for path in self.subfolders)
+        return [tuple("" if value == _NO_VALUE else unquote(value) for value in each) for each in values]
+
+    def paths(self) -> list[str]:
+        return [self.folder] if self.whole else [f"{self.folder}/{path}" for path in self.subfolders]
+
+    def narrowed(self, partitions: Collection[Partition], inside: bool) -> "Write":
+        """With only the subfolders that lie inside ``partitions``, or only those outside."""
+        kept = [
+            path
+            for path, values in zip(self.subfolders, self.partitions)
+            if any(values[:depth] in partitions for depth in range(len(values) + 1)) == inside
+        ]
+        return replace(self, subfolders=kept, whole=self.whole and kept == self.subfolders)
+
+
+@dataclass
+class Record:
+    """A commit: its name, the ``writes`` that make up all tables after it, those it ``added``, and free notes."""
+
+    step: str | None = None
+    writes: list[Write] = field(default_factory=list)
+    added: list[Write] = field(default_factory=list)
+    properties: dict = field(default_factory=dict)
+
+
+class Tables:
+    """The tables of a folder as one record lists them."""
+
+    def __init__(self, spark: SparkSession, root: str, record: Record) -> None:
+        self.spark, self.root, self._record = spark, str(root), record
+
+    def record(self) -> Record:
+        return self._record
+
+    @property
+    def properties(self) -> dict:
+        """What commits have noted; a draft's may be changed."""
+        return self.record().properties
+
+    def writes(self, table: str) -> list[Write]:
+        return [write for write in self.record().writes if write.table == table]
+
+    def partitions(self, table: str) -> set[Partition]:
+        return {partition for write in self.writes(table) for partition in write.partitions}
 
+    def partitions_for(self, table: str, rows: DataFrame) -> set[Partition]:
+        """The partitions of a stored table that ``rows`` would fall into."""
+        values = ", ".join(f"coalesce(string({name}), '')" for name in self.writes(table)[-1].partition_by)
+        with defaults(self.spark):
+            return {tuple(row[0]) for row in rows.selectExpr(f"array({values})").distinct().collect()}
 
-class Store:
+    def read(self, table: str, partitions: Collection[Partition] = ((),)) -> DataFrame:
+        """The rows of a table, or of some of its ``partitions``; no other folder is even listed."""
+        if not (writes := self.writes(table)):
+            raise FileNotFoundError(f"{self.root} has no table {table!r}")
+        writes = [write.narrowed(partitions, inside=True) for write in writes]
+        return self.scan([write for write in writes if write.subfolders] or writes[-1:])
+
+    def scan(self, writes: Iterable[Write]) -> DataFrame:
+        frames = []
+        for schema, alike in groupby(sorted(writes, key=attrgetter("schema")), attrgetter("schema")):
+            first, *others = alike
+            reader = self.spark.read.schema(f"{schema}, write STRING").option("basePath", f"{self.root}/{first.table}")
+            with defaults(self.spark):
+                frame = reader.parquet(*(f"{self.root}/{path}" for write in (first, *others) for path in write.paths()))
+            frames.append(restore_empty_names(frame.drop("write"), first.partition_by))
+        return union_all(frames)
+
+
+class Store(Tables):
     """Reads the committed state of a folder and starts new commits."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = str(root)
-        self._steps: list[str | None] = []
-        self._parts: list[Part] = []
-        self._properties: dict = {}
+        super().__init__(spark, root, Record())
+        self._commits = 0
+
+    def record(self) -> Record:
+        """The newest commit. It is found in strides, so a long history costs only its logarithm."""
+        commits, stride = self._commits, 1
+        while stride:
+            found = self._location(commits + stride - 1).exists()
+            commits, stride = (commits + stride, stride * 2) if found else (commits, stride // 2)
+        if commits > self._commits:
+            self._commits, self._record = commits, self._load(commits - 1)
+        return self._record
+
+    def history(self) -> Iterator[Record]:
+        """All commits, newest first, each read only when it is reached."""
+        self.record()
+        return map(self._load, reversed(range(self._commits)))
 
     def steps(self) -> list[str | None]:
-        """The names of all commits, oldest first. A restarted job skips the steps found here."""
-        self._catch_up()
-        return list(self._steps)
+        """The names of all commits, oldest first."""
+        return [record.step for record in self.history()][::-1]
+
+    def latest_run(self, prefix: str) -> dict[str, Record]:
+        """The newest commits by name, back to the first whose name doesn't start with ``prefix``."""
+        run = takewhile(lambda record: (record.step or "").startswith(prefix), self.history())
+        return {record.step: record for record in run}
 
     def version(self) -> str:
-        """A short text that differs between stores, and changes with every commit that writes something."""
-        self._catch_up()
-        return hashlib.sha256("".join(part.name for part in self._parts).encode()).hexdigest()[:16]
+        """A short text that differs between stores, and changes whenever a table does."""
+        return hashlib.sha256(repr(self.record().writes).encode()).hexdigest()[:16]
 
-    def latest_run(self, prefix: str) -> dict[str, int]:
-        """Name and number of the newest commits, back to the first whose name doesn't start with ``prefix``."""
-        newest_first = reversed(list(enumerate(self.steps())))
-        run = takewhile(lambda commit: (commit[1] or "").startswith(prefix), newest_first)
-        return {step: number for number, step in run}
+    def added(self, table: str, commits: Iterable[Record] | None = None) -> DataFrame:
+        """The rows that ``commits`` wrote to a table. By default those of all commits, which is how a log is read."""
+        writes = (write for record in commits or self.history() for write in record.added)
+        return self.scan(write for write in writes if write.table == table)
 
-    def properties(self) -> dict:
-        """The latest value of everything that commits noted in :attr:`Draft.properties`."""
-        self._catch_up()
-        return dict(self._properties)
-
-    def parts(self, table: str) -> list[Part]:
-        self._catch_up()
-        return [part for part in self._parts if part.table == table]
-
-    def tables(self) -> set[str]:
-        self._catch_up()
-        return {part.table for part in self._parts}
-
-    def read(self, table: str, where: Column | None = None) -> DataFrame:
-        """The current rows of a table. ``where`` may use only columns that every replacement goes by."""
-        if not self.parts(table):
-            raise FileNotFoundError(f"{self.root} has no committed table {table!r}")
-        return self.visible(self.parts(table), where)
-
-    def visible(self, parts: Sequence[Part], where: Column | None = None) -> DataFrame:
-        """The rows of ``parts`` that no later one of them replaces."""
-        rows = self.scan([part for part in parts if not part.keys_only], where)
-        hiding = [part for part in parts if part.replaces and part.commit > parts[0].commit]
-        for keys in sorted({tuple(part.replaces) for part in hiding}):
-            replacing = self.scan([part for part in hiding if tuple(part.replaces) == keys], where)
-            newest = measure(replacing.groupBy(*keys).agg(*named(commit="max(commit)")))
-            outdated = " AND ".join([*(f"old.{key} = new.{key}" for key in keys), "old.commit < new.commit"])
-            rows = rows.alias("old").join(newest.for_join().alias("new"), F.expr(outdated), "left_anti")
-        return rows.drop("commit")
-
-    def scan(self, parts: Sequence[Part], where: Column | None = None) -> DataFrame:
-        """All rows of ``parts``, replaced or not, with the number of their ``commit``."""
-        frames = []
-        for schema, alike in groupby(sorted(parts, key=lambda part: part.schema), lambda part: part.schema):
-            first, *others = alike
-            reader = self.spark.read.schema(f"{schema}, commit INT, part STRING")
-            reader = reader.option("basePath", f"{self.root}/{first.table}")
-            frame = reader.parquet(*(f"{self.root}/{part.folder}" for part in (first, *others))).drop("part")
-            frames.append(restore_empty_names(frame, first.partitions))
-        return union_all(frames) if where is None else union_all(frames).where(where)
+    def superseded(self) -> list[str]:
+        """The partition folders that commits have replaced. They may be removed once no earlier reader is left."""
+
+        def folders(record: Record) -> set[str]:
+            return {f"{self.root}/{write.folder}/{path}" for write in record.writes for path in write.subfolders}
+
+        return sorted(set().union(*map(folders, self.history())) - folders(self.record()))
 
     @contextmanager
     def commit(self, step: str | None = None) -> Iterator["Draft"]:
-        """Collect writes and publish them together, unless the block raises."""
-        draft = Draft(self, len(self.steps()))
-        yield draft
-        record = {
-            "step": step,
-            "cleared": draft.cleared,
-            "dropped": draft.dropped,
-            "parts": [asdict(part) for part in draft.parts],
-            "properties": draft.properties,
-        }
-        self._record(draft.number).publish_text(json.dumps(record))
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table's current rows as one part, so that readers no longer skip replaced ones."""
-        self._merge(self.parts(table))
-
-    def merge_recent(self, table: str, commits: int) -> None:
-        """Merge a table's newest parts while those of one generation come from ``commits`` or more commits."""
-        while True:
-            parts = self.parts(table)
-            recent = list(takewhile(lambda part: part.generation == parts[-1].generation, reversed(parts)))
-            if len({part.commit for part in recent}) < max(commits, 2):
-                return
-            self._merge(recent[::-1])
-
-    def _merge(self, parts: Sequence[Part]) -> None:
-        """Replace a table's newest ``parts`` by their visible rows, and by the keys that they hide in older parts."""
-        table = parts[0].table
-        hiding = [part for part in parts if part.replaces] if len(parts) < len(self.parts(table)) else []
-        with self.commit() as draft:
-            if filled := [part for part in parts if not part.keys_only]:
-                self._rewrite(draft, self.visible(parts), filled[-1])
-            for keys in sorted({tuple(part.replaces) for part in hiding}):
-                replacing = self.scan([part for part in hiding if tuple(part.replaces) == keys])
-                draft.withdraw(table, replacing.select(*keys).distinct().sortWithinPartitions(*keys))
-            generation = max(part.generation for part in parts) + 1
-            draft.parts = [replace(part, generation=generation) for part in draft.parts]
-            draft.dropped = [part.name for part in parts]
-
-    def _rewrite(self, draft: "Draft", rows: DataFrame, like: Part) -> None:
-        # Tables lead with their keys, and sorted keys let readers skip row groups.
-        ordered = rows.hint("rebalance").sortWithinPartitions(rows.columns[0])
-        draft.write(like.table, ordered, partitions=like.partitions, row_cells=like.row_cells)
-
-    def _record(self, number: int) -> Location:
+        """Collect changes and publish them together, unless the block raises."""
+        before = self.record()
+        record, location = Record(step, list(before.writes), [], dict(before.properties)), self._location(self._commits)
+        yield Draft(self.spark, self.root, record)
+        location.publish_text(json.dumps(asdict(record)))
+
+    def _location(self, number: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{number:08d}.json")
 
-    def _catch_up(self) -> None:
-        while (location := self._record(len(self._steps))).exists():
-            record = json.loads(location.read_text())
-            self._steps.append(record["step"])
-            gone = {*record["cleared"], *record.get("dropped", ())}
-            self._parts = [part for part in self._parts if not {part.table, part.name} & gone]
-            self._parts += [Part(**part) for part in record["parts"]]
-            self._properties.update(record["properties"])
-
-
-class Draft:
-    """The writes of a commit that isn't published yet."""
-
-    def __init__(self, store: Store, number: int) -> None:
-        self.store = store
-        self.number = number
-        self.parts: list[Part] = []
-        self.cleared: list[str] = []
-        self.dropped: list[str] = []
-        self.properties: dict = {}
-
-    def read(self, table: str, where: Column | None = None) -> DataFrame:
-        """What :meth:`Store.read` would give if the writes so far were published."""
-        earlier = [] if table in self.cleared else self.store.parts(table)
-        return self.store.visible([*earlier, *(part for part in self.parts if part.table == table)], where)
-
-    def write(
+    def _load(self, number: int) -> Record:
+        fields = json.loads(self._location(number).read_text())
+        return Record(**fields | {name: [Write(**write) for write in fields[name]] for name in ("writes", "added")})
+
+
+class Draft(Tables):
+    """A commit that isn't published yet. Reading it shows its changes so far."""
+
+    def append(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), row_cells: int | None = None
+    ) -> DataFrame:
+        """Add ``rows`` to their partitions, and return them as written."""
+        write = self._write(table, rows, partition_by, row_cells)
+        # A write without rows is kept only as long as nothing else tells the table's columns.
+        self._record.writes = [old for old in self._record.writes if old.table != table or old.subfolders] + [write]
+        return self.scan([write]).select(*rows.columns)
+
+    def replace(
         self,
         table: str,
         rows: DataFrame,
-        replaces: Sequence[str] = (),
-        partitions: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
         row_cells: int | None = None,
+        depth: int | None = None,
     ) -> DataFrame:
-        """Add ``rows``, hiding stored rows that agree with one on ``replaces``; returns them as written."""
-        part = self._new_part(table, rows, partitions, replaces, keys_only=False, row_cells=row_cells)
-        write_parquet(rows, f"{self.store.root}/{part.folder}", partitions, row_cells)
-        return self.store.scan([part]).select(*rows.columns)
-
-    def withdraw(self, table: str, keys: DataFrame) -> None:
-        """Hide the stored rows that agree with a row of ``keys`` on all its columns."""
-        if self.store.parts(table):
-            part = self._new_part(table, keys, (), keys.columns, keys_only=True)
-            write_parquet(keys, f"{self.store.root}/{part.folder}")
-
-    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content; returns them as written."""
-        self.clear(table)
-        return self.write(table, rows)
-
-    def clear(self, table: str) -> None:
-        """Hide everything that earlier commits wrote to a table."""
-        self.cleared.append(table)
-
-    def _new_part(
-        self, table: str, rows: DataFrame, partitions: Sequence[str], replaces: Sequence[str], **form
-    ) -> Part:
+        """Let ``rows`` take the place of the partitions that they fall into, and return them as written.
+
+        With a ``depth``, only so many partition columns count. A table without any is replaced as a whole.
+        """
+        written = self.append(table, rows, partition_by, row_cells)
+        write = self._record.writes.pop()
+        self.drop(table, {partition[:depth] for partition in write.partitions})
+        self._record.writes.append(write)
+        return written
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+        """Let ``rows`` take the place of the rows with their ``keys``, rewriting only the partitions they fall into."""
+        merged = self.with_others(table, checkpoint(rows), keys) if self.partitions(table) else rows
+        ordered = merged.hint("rebalance", *partition_by).sortWithinPartitions(*dict.fromkeys([*partition_by, *keys]))
+        self.replace(table, ordered, partition_by)
+
+    def with_others(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``rows``, and those stored rows of their partitions that have other ``keys``."""
+        stored = self.read(table, self.partitions_for(table, rows))
+        return union_all([rows, _by_keys(stored, measure(rows.select(*keys).distinct()), "left_anti")])
+
+    def delete(self, table: str, keys: DataFrame) -> set[Partition]:
+        """Take out the rows that agree with a row of ``keys`` on all its columns; returns the partitions rewritten."""
+        if not self.partitions(table) or not (unwanted := measure(keys.distinct(), ranged=keys.columns)).rows:
+            return set()
+        doomed = _by_keys(self.read(table).where(unwanted.in_range), unwanted, "left_semi")
+        if touched := self.partitions_for(table, doomed):
+            kept, like = _by_keys(self.read(table, touched), unwanted, "left_anti"), self.writes(table)[-1]
+            self.drop(table, touched)
+            self.append(table, kept, like.partition_by, like.row_cells)
+        return touched
+
+    def drop(self, table: str, partitions: Collection[Partition]) -> None:
+        """Take whole partitions out of a table; no row is read."""
+        writes = self._record.writes
+        self._record.writes = [old.narrowed(partitions, inside=False) if old.table == table else old for old in writes]
+
+    def log(self, table: str, rows: DataFrame) -> None:
+        """Add rows that never change. Later records needn't list them, so they are read by :meth:`Store.added`."""
+        self._write(table, rows, (), None)
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], row_cells: int | None) -> Write:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        part = Part(table, self.number, uuid.uuid4().hex, schema, list(partitions), list(replaces), **form)
-        self.parts.append(part)
-        return part
+        write = Write(table, uuid.uuid4().hex, schema, list(partition_by), row_cells)
+        write_parquet(rows, f"{self.root}/{write.folder}", partition_by, row_cells)
+        write.subfolders.extend(Location(self.spark, f"{self.root}/{write.folder}").partition_folders(partition_by))
+        self._record.added.append(write)
+        return write
+
+
+def _by_keys(rows: DataFrame, keys: Measured, how: str) -> DataFrame:
+    scalars = [name for name, kind in rows.dtypes if "<" not in kind and kind != "binary"]
+    return lookup_join(rows, keys, keys.frame.columns, scalars, how).select(*rows.columns)

@@ -1,49 +1,44 @@
 """Applies a stream to a store, exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from verdigrid.operators.skew import lookup_join
 from verdigrid.session import defaults
 from verdigrid.storage.outputs import write_parquet
-from verdigrid.storage.scratch import measure, scratch_folder
+from verdigrid.storage.scratch import scratch_folder
 from verdigrid.storage.store import Draft, Store
 
-# This many commits to a table are merged into one, this many of those again, and so on. A table thus has
-# few parts, and over n batches each row is rewritten a number of times that grows as the logarithm of n.
-MERGED_COMMITS = 16
-
 
 def apply_stream(
     stream: DataFrame,
     store: Store,
     apply: Callable[[DataFrame, Draft], None],
-    unique_by: str | None = None,
     every: str | None = None,
+    stateful: bool = True,
+    repeat_replays: bool = False,
 ) -> None:
-    """Hand each micro-batch to ``apply`` with a commit to write to, and wait for the stream to end.
+    """Hand the new and the updated rows of each micro-batch to ``apply`` with a commit, until the stream ends.
 
-    A commit is named after its batch, so a batch that Spark replays after a stop is recognised
-    and skipped. Rows that repeat a value of ``unique_by`` are dropped by Spark's state store;
-    there is no watermark, since a repeat may be arbitrarily late. The stream stops when it has
-    caught up, unless ``every`` gives an interval, such as '1 minute', at which to keep looking.
+    A commit notes the number of its batch, so a batch that Spark replays after a stop is recognised and
+    skipped. Where a replay can bring more rows than the first time, ask to ``repeat_replays``, and let
+    ``apply`` bear that. The stream stops when it has caught up, unless ``every`` gives an interval, such
+    as '1 minute', at which to keep looking.
     """
     spark = store.spark
 
     def process(batch: DataFrame, number: int) -> None:
         with scratch_folder(spark) as folder:
-            if unique_by:
+            if stateful:
                 # The state advances only if the batch is computed, replayed or not, and once is enough.
                 write_parquet(batch, f"{folder}/batch")
                 batch = spark.read.schema(batch.schema).parquet(f"{folder}/batch")
-            if f"batch {number}" not in store.steps():
+            if (repeat_replays or number > store.properties.get("batch", -1)) and not batch.isEmpty():
                 with store.commit(f"batch {number}") as draft:
+                    draft.properties["batch"] = number
                     apply(batch, draft)
-        for table in store.tables():
-            store.merge_recent(table, MERGED_COMMITS)
 
-    writer = (stream.dropDuplicates([unique_by]) if unique_by else stream).writeStream.foreachBatch(process)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with defaults(spark):
         query = writer.option("checkpointLocation", f"{store.root}/_stream").start()
@@ -51,15 +46,6 @@ def apply_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not store.steps():
+    if not any(store.history()):
         with store.commit("no input yet") as draft:
             apply(spark.createDataFrame([], stream.schema), draft)
-
-
-def stored_rows(draft: Draft, table: str, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current rows, of a table whose rows replace one another by ``keys``, that have a key of ``wanted``.
-
-    Rows and replacements outside the range of those keys, such as earlier days, aren't read.
-    """
-    asked = measure(wanted.select(*keys).distinct(), ranged=keys)
-    return lookup_join(draft.read(table, asked.in_range), asked, keys, keys, "left_semi")

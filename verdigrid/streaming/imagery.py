@@ -2,15 +2,19 @@
 
 Every job keeps its tables in the store ``output``. Run again with the same folder, it goes on where
 it stopped. ``every`` keeps it running, and ``files_per_batch`` limits the size of a micro-batch.
-However late or often a row comes, the tables end up as if all had come at once.
+However late or often a row comes, the tables end up as if all had come at once, and a batch reads
+and rewrites only the partitions that it touches.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verdigrid.functions.cells import count_data
+from verdigrid.functions.dates import utc_day
 from verdigrid.functions.sql import named, union_all, with_exprs
+from verdigrid.functions.zorder import z_index
 from verdigrid.layout import WorldLayout
 from verdigrid.operators.algebra import ndvi_tiles
 from verdigrid.operators.composites import pick_cells
@@ -20,7 +24,7 @@ from verdigrid.operators.skew import Crowding, matching
 from verdigrid.operators.warp import BORDER, CHUNK, warp_and_merge
 from verdigrid.operators.zonal import SERIES, ndvi_statistics
 from verdigrid.sources.polygons import read_fields
-from verdigrid.sources.rasters import Damage, files_among
+from verdigrid.sources.rasters import Damage
 from verdigrid.sources.scene_folders import (
     SCENE,
     SENSOR_BANDS,
@@ -31,14 +35,19 @@ from verdigrid.sources.scene_folders import (
     with_folder,
     with_georeference,
 )
-from verdigrid.sources.tables import TABLE_LAYOUT, empty_files, is_folder_tree, reads_images, stream_table
-from verdigrid.storage.catalog import TILES, Catalog, write_tiles
+from verdigrid.sources.tables import TABLE_LAYOUT, is_folder_tree, read_files, reads_images, stream_table
+from verdigrid.sources.trees import Tree
+from verdigrid.storage.catalog import Catalog, delete_tiles, pruned, write_tiles
 from verdigrid.storage.scratch import checkpoint, output_folder
 from verdigrid.storage.store import Draft, Store
-from verdigrid.streaming.batches import apply_stream, stored_rows
+from verdigrid.streaming.batches import apply_stream
 from verdigrid.tiles import POSITION, RASTER, TileSet
 
 _TILE_KEY = (*POSITION, "instant")
+# In a stream, the current time is that of the micro-batch, also when it is replayed.
+_TODAY = utc_day("current_timestamp()")
+# Fields are filed under the map tile of this zoom, some 600 km wide, in which they start.
+_REGION_ZOOM = 6
 
 
 @reads_images
@@ -54,34 +63,45 @@ def stream_scene_ingest(
     """Ingest each scene into a space-time catalog, unmerged, as soon as its folder is complete.
 
     The table ``scenes`` gives every folder's ``status``: 'waiting', 'ingested' or 'refused'. A scene
-    that a later file makes ambiguous is refused after all, and its tiles are withdrawn. The table
+    that a later file makes ambiguous is refused after all, and its tiles are withdrawn. The log
     ``damaged`` lists files whose corrupt blocks were left out.
+
+    Files must appear whole, and stay until their scene is ingested. Of a folder tree, each batch takes
+    all scene folders that changed, and reads their images by byte ranges, a large one in several tasks.
     """
-    layout, names = WorldLayout(), band_names(bands)
-    labels, from_tree = (*SCENE, "zoom", "instant", "ready_at"), is_folder_tree(spark, source, "scene_files")
+    layout, labels = WorldLayout(), (*SCENE, "zoom", "instant", "ready_at")
+    catalog = Catalog(spark, output_folder(spark, output))
 
-    def apply(files: DataFrame, draft: Draft) -> None:
-        arrivals = files.unionByName(_new_empty_files(draft, source)) if from_tree else files
-        folders = _touched_folders(arrivals, draft, bands)
-        draft.write("scenes", folders.select(*SCENE, "status", "reason", "missing", "ambiguous", "unreadable"), SCENE)
-        draft.withdraw(TILES, folders.where("was_ingested AND status = 'refused'").select(*SCENE))
+    def ingest(audited: DataFrame, files: DataFrame, draft: Draft) -> None:
+        folders = _with_earlier_status(_with_status(audited), draft)
+        report = folders.select(*SCENE, "status", "reason", "missing", "ambiguous", "unreadable", "first_seen")
+        draft.upsert("scenes", report, SCENE, ["first_seen"])
+        delete_tiles(draft, folders.where("was_ingested AND status != 'ingested'").select(*SCENE))
 
-        contents = with_folder(files).select(*SCENE, "file_path", "content")
-        available = contents.unionByName(draft.read("held")) if draft.store.parts("held") else contents
         ready = with_exprs(folders.where("status = 'ingested' AND NOT was_ingested"), zoom=str(int(zoom)))
-        damage = Damage(available)
-        chunks = scene_patches(available, with_georeference(ready), [*labels, *RASTER], bands, CHUNK, BORDER, damage)
-        tiles = warp_and_merge(chunks, SCENE, labels, names, layout, "bilinear")
-        write_tiles(draft, tiles.with_frame(tiles.frame, precedence="scene"), replaces=())
-        draft.write("damaged", damage.report(*SCENE, "file_path"))
-
-        # Only the band files of unfinished folders are kept for later batches.
-        awaited = folders.where("status = 'waiting'").selectExpr("explode(bands.file.file_path) AS file_path")
-        draft.withdraw("held", folders.where("status != 'waiting'").select(*SCENE))
-        draft.write("held", files_among(contents, awaited), row_cells=CHUNK**2)
-
-    catalog = Catalog(spark, output_folder(spark, output))
-    apply_stream(stream_table(spark, source, "scene_files", files_per_batch), catalog, apply, every=every)
+        damage = Damage(files)
+        chunks = scene_patches(files, with_georeference(ready), [*labels, *RASTER], bands, CHUNK, BORDER, damage)
+        tiles = warp_and_merge(chunks, SCENE, labels, band_names(bands), layout, "bilinear")
+        write_tiles(draft, tiles.with_frame(tiles.frame, precedence="scene"), replaces="nothing")
+        draft.log("damaged", with_folder(damage.report("file_path")))
+
+    def ingest_changed(changed: DataFrame, draft: Draft) -> None:
+        files = tree.files_below(changed)
+        audited = audit_folders(describe_files(files, bands), bands)
+        ingest(audited.join(with_folder(changed).drop("file_path"), list(SCENE)), files, draft)
+
+    def ingest_delivered(audited: DataFrame, draft: Draft) -> None:
+        # One row for each input file that holds a band of a scene which this batch completes or touches.
+        needed = audited.where("complete").select(F.explode("deliveries")).distinct().collect()
+        files = read_files(spark, source, "scene_files")
+        ingest(audited, files.where(F.col("_metadata.file_path").isin([path for (path,) in needed])), draft)
+
+    if tree := is_folder_tree(spark, source, "scene_files") and Tree.at(spark, source):
+        changes = with_exprs(tree.changed_folders(spark), day=_TODAY).groupBy("file_path")
+        apply_stream(changes.agg(*named(first_seen="min(day)")), catalog, ingest_changed, every, repeat_replays=True)
+    else:
+        files = stream_table(spark, source, "scene_files", files_per_batch)
+        apply_stream(_running_audit(files, bands), catalog, ingest_delivered, every)
     return tile_totals(catalog.tiles(), *SCENE, "x", "y", "instant", "ready_at")
 
 
@@ -103,12 +123,13 @@ def stream_latest_ndvi(
         )
         candidates = [readings.frame.select(*POSITION, "tile_id", "ndvi", *sources)]
         if catalog.exists():
-            candidates.append(stored_rows(draft, TILES, arrived, POSITION))
+            stored = pruned(catalog.tiles(), arrived).frame.drop("z_index")
+            candidates.append(matching(stored, arrived, POSITION, POSITION))
         crowding = Crowding.of(arrived, POSITION, readings.stack_limit)
         stacks = readings.with_frame(crowding.split(union_all(candidates), ["tile_id"]), bands=bands)
-        write_tiles(draft, pick_cells(stacks, POSITION, "source_ms", "source_id", crowding.widest), replaces=POSITION)
+        write_tiles(draft, pick_cells(stacks, POSITION, "source_ms", "source_id", crowding.widest), replaces="keys")
 
-    apply_stream(_tile_stream(spark, source, files_per_batch), catalog, apply, every=every)
+    apply_stream(_tile_stream(spark, source, files_per_batch), catalog, apply, every, stateful=False)
     return catalog.tiles().frame.select(*POSITION, "ndvi", "source_ms", *named(cells=count_data("ndvi")))
 
 
@@ -123,44 +144,45 @@ def stream_field_alerts(
 ) -> DataFrame:
     """Keep ``alerts``: the passes at which a field's mean NDVI fell by more than ``drop``.
 
-    A late tile can change any part of a series, so each series that a batch touches is judged
-    again, from small per-tile readings, and its alerts are replaced.
+    Arrived tiles are kept by layer and month, to be merged with later versions. A late tile can change any
+    part of a series, so small per-tile readings are kept by layer and region, and the regions that a batch
+    touches have their alerts replaced.
     """
-    outlines = checkpoint(read_fields(spark, fields or source))
+    outlines, by_region = checkpoint(_with_region(read_fields(spark, fields or source))), ["layer", "region"]
 
     def apply(arrived: DataFrame, draft: Draft) -> None:
-        is_first = not draft.store.parts("versions")
-        versions = draft.write("versions", arrived, row_cells=TABLE_LAYOUT.tile_size**2)
+        is_first = not draft.partitions("versions")
+        dated = with_exprs(arrived, month=f"trunc({utc_day('instant')}, 'month')").hint("rebalance", "layer", "month")
+        versions = draft.append("versions", dated, ["layer", "month"], TABLE_LAYOUT.tile_size**2)
         if not is_first:
-            versions = matching(draft.read("versions"), versions, _TILE_KEY, ["tile_id"])
-        readings = ndvi_statistics(outlines, _as_tiles(versions), ["field_id", *_TILE_KEY])
-        readings = draft.write("readings", readings.select("field_id", *_TILE_KEY, "cells", "mean_ndvi"), _TILE_KEY)
-        if not is_first:
-            draft.withdraw("alerts", readings.select(*SERIES).distinct())
-            readings = matching(draft.read("readings"), readings, SERIES, _TILE_KEY)
-        series = readings.where("cells > 0").groupBy(*SERIES, "instant")
+            months = draft.read("versions", draft.partitions_for("versions", versions))
+            versions = matching(months, versions, _TILE_KEY, ["tile_id"])
+        keys = ["region", "field_id", *_TILE_KEY]
+        readings = ndvi_statistics(outlines, _as_tiles(versions.drop("month")), keys)
+        draft.upsert("readings", readings.select(*keys, "cells", "mean_ndvi"), keys, by_region)
+
+        touched = set(draft.writes("readings")[-1].partitions)
+        series = draft.read("readings", touched).where("cells > 0").groupBy("region", *SERIES, "instant")
         series = series.agg(*named(cells="sum(cells)", mean_ndvi="sum(cells * mean_ndvi) / sum(cells)"))
-        draft.write("alerts", sharp_falls(series, drop))
+        draft.drop("alerts", touched)
+        draft.append("alerts", sharp_falls(series, drop).hint("rebalance", *by_region), by_region)
 
     store = Store(spark, output_folder(spark, output))
-    apply_stream(_tile_stream(spark, source, files_per_batch), store, apply, every=every)
-    return store.read("alerts")
+    apply_stream(_tile_stream(spark, source, files_per_batch), store, apply, every, stateful=False)
+    return store.read("alerts").select(*SERIES, "instant", "cells", "mean_ndvi", "previous_instant", "previous_mean")
 
 
-def _new_empty_files(draft: Draft, source: str) -> DataFrame:
-    """The tree's files without bytes that no earlier batch noted; a stream has no rows for them."""
-    empty = empty_files(draft.store.spark, source)
-    return empty.join(draft.read("files"), "file_path", "left_anti") if draft.store.parts("files") else empty
+def _running_audit(files: DataFrame, bands: Sequence[str]) -> DataFrame:
+    """Each folder's audit as its files arrive. Spark's state holds their headers, and which ``deliveries`` had them."""
+    described = describe_files(with_exprs(files, delivery="_metadata.file_path"), bands, ["delivery"])
+    distinct = with_exprs(described.dropDuplicates(["file_path"]), day=_TODAY)
+    deliveries = "collect_set(IF(entry != 'MTL', delivery, NULL))"
+    return audit_folders(distinct, bands, first_seen="min(day)", deliveries=deliveries)
 
 
-def _touched_folders(files: DataFrame, draft: Draft, bands: Sequence[str]) -> DataFrame:
-    """Note the headers of arrived files, and audit their folders with everything that came before."""
-    described = draft.write("files", describe_files(files, bands))
-    is_first = not draft.store.parts("scenes")
-    if not is_first:
-        described = matching(draft.read("files"), described, SCENE, ["file_path"]).dropDuplicates(["file_path"])
-    folders = with_exprs(
-        audit_folders(described, bands),
+def _with_status(audited: DataFrame) -> DataFrame:
+    return with_exprs(
+        audited,
         reason="coalesce(band_fault, time_fault)",
         status="""CASE
             WHEN bands_ok AND time_status = 'ok' THEN 'ingested'
@@ -169,12 +191,25 @@ def _touched_folders(files: DataFrame, draft: Draft, bands: Sequence[str]) -> Da
             ELSE 'waiting' END""",
         ready_at="array_max(array_append(bands, metadata).file.modified_at)",
     ).drop("metadata", "quality")
-    if is_first:
-        return checkpoint(with_exprs(folders, was_ingested="false"))
-    earlier = stored_rows(draft, "scenes", described, SCENE).selectExpr(*SCENE, "status = 'ingested' AS was_ingested")
+
+
+def _with_earlier_status(folders: DataFrame, draft: Draft) -> DataFrame:
+    """Add whether each folder ``was_ingested`` before this batch."""
+    folders = checkpoint(folders)
+    if not draft.partitions("scenes"):
+        return with_exprs(folders, was_ingested="false")
+    earlier = draft.read("scenes", draft.partitions_for("scenes", folders))
+    earlier = earlier.selectExpr(*SCENE, "status = 'ingested' AS was_ingested")
     return checkpoint(folders.join(earlier, list(SCENE), "left").fillna({"was_ingested": False}))
 
 
+def _with_region(loops: DataFrame) -> DataFrame:
+    """Give all loops of a field the same ``region``."""
+    grid, zoom = TABLE_LAYOUT, str(_REGION_ZOOM)
+    start = z_index(grid.tile_of(grid.gx("ring[0].lng", zoom)), grid.tile_of(grid.gy("ring[0].lat", zoom)))
+    return loops.join(loops.groupBy("field_id").agg(*named(region=f"min({start})")), "field_id")
+
+
 def _tile_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
     return stream_table(spark, source, "timed_tiles", files_per_batch).select("tile_id", *_TILE_KEY, "red", "nir")
 

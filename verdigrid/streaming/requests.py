@@ -2,22 +2,24 @@
 
 Every job keeps its tables in the store ``output``. Run again with the same folder, it goes on where
 it stopped. ``every`` keeps it running, and ``files_per_batch`` limits the size of a micro-batch.
-"""
 
-from collections.abc import Mapping, Sequence
+Spark's state store drops repeated ids and holds the running totals. It has no watermark, since a row may
+be arbitrarily late. Daily tables are partitioned by day, and a batch rewrites only the days that it touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from verdigrid.functions.dates import utc_day
-from verdigrid.functions.sql import named, with_exprs
-from verdigrid.operators.cover import KeyIndex
-from verdigrid.operators.demand import DEMAND_KEY, daily_demand, stored_keys
+from verdigrid.functions.sql import named, union_all, with_exprs
+from verdigrid.operators.demand import REQUESTED, daily_demand, daily_requests, stored_keys, with_stored
+from verdigrid.operators.totals import TotalsTree
 from verdigrid.operators.zonal import answer_summaries
 from verdigrid.sources.tables import read_tiles, stream_table
 from verdigrid.sources.weather import READINGS, parse_weather
+from verdigrid.storage.catalog import Catalog
 from verdigrid.storage.scratch import checkpoint, output_folder
 from verdigrid.storage.store import Draft, Store
-from verdigrid.streaming.batches import apply_stream, stored_rows
+from verdigrid.streaming.batches import apply_stream
 
 
 def stream_zonal_summary(
@@ -29,19 +31,24 @@ def stream_zonal_summary(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Answer arriving polygon requests, dated or not, in ``responses``; refused ones go to ``quarantine`` too."""
-    catalogs = read_tiles(spark, catalog or source), read_tiles(spark, timed_catalog or source, timed=True)
-    indexes = [KeyIndex.of(tiles, dated=tiles.timed) for tiles in catalogs]
+    """Answer arriving polygon requests, dated or not, in the log ``responses``; refused ones go to ``quarantine`` too.
+
+    Catalogs without stored totals have them added up once, when the stream starts.
+    """
+    trees = []
+    for path, timed in ((catalog or source, False), (timed_catalog or source, True)):
+        tiles = read_tiles(spark, path, timed=timed)
+        trees.append(TotalsTree.stored(Catalog(spark, path), tiles) or TotalsTree.of(tiles))
 
     def apply(requests: DataFrame, draft: Draft) -> None:
-        answers = answer_summaries(requests, *catalogs, indexes=indexes)
-        answers = checkpoint(with_exprs(answers, timed="time_ms IS NOT NULL"))
-        draft.write("responses", answers.select("request_id", "timed", "status", "cells", "score", "hist", "total"))
-        draft.write("quarantine", answers.where("reason IS NOT NULL").select("request_id", "reason", "polygon"))
+        answers = checkpoint(with_exprs(answer_summaries(requests, *trees), timed="time_ms IS NOT NULL"))
+        draft.log("responses", answers.select("request_id", "timed", "status", "cells", "score", "hist", "total"))
+        draft.log("quarantine", answers.where("reason IS NOT NULL").select("request_id", "reason", "polygon"))
 
     store = Store(spark, output_folder(spark, output))
-    apply_stream(stream_table(spark, source, "summary_requests", files_per_batch), store, apply, "request_id", every)
-    return store.read("responses")
+    requests = stream_table(spark, source, "summary_requests", files_per_batch).dropDuplicates(["request_id"])
+    apply_stream(requests, store, apply, every)
+    return store.added("responses")
 
 
 def stream_tile_demand(
@@ -53,16 +60,20 @@ def stream_tile_demand(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep ``demand``, the daily requests per map tile, which shows what to render ahead and what is missing."""
+    """Keep ``demand``, the daily requests per map tile, which shows what to render ahead and what is missing.
+
+    The table has a row for every requested time of a tile; the rows returned add these up.
+    """
     spatial, timed = read_tiles(spark, catalog or source), read_tiles(spark, timed_catalog or source, timed=True)
     stored = checkpoint(stored_keys(spatial, timed))
 
-    def apply(requests: DataFrame, draft: Draft) -> None:
-        _accumulate(draft, "demand", daily_demand(requests, stored), DEMAND_KEY)
+    def apply(counts: DataFrame, draft: Draft) -> None:
+        draft.upsert("demand", with_stored(counts, stored), ["request_day", *REQUESTED], ["request_day"])
 
     store = Store(spark, output_folder(spark, output))
-    apply_stream(stream_table(spark, source, "tile_requests", files_per_batch), store, apply, "request_id", every)
-    return store.read("demand")
+    requests = stream_table(spark, source, "tile_requests", files_per_batch).dropDuplicates(["request_id"])
+    apply_stream(daily_requests(requests), store, apply, every)
+    return daily_demand(store.read("demand"))
 
 
 def stream_weather_daily(
@@ -72,36 +83,21 @@ def stream_weather_daily(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep ``days``, each field's daily weather, from raw responses; refused ones also go to ``quarantine``."""
+    """Keep ``days``, each field's daily weather, from raw responses; refused ones also go to the log ``quarantine``."""
     keys = ("weather_day", "field_id")
-
-    def apply(responses: DataFrame, draft: Draft) -> None:
-        parsed = with_exprs(parse_weather(responses), weather_day=utc_day("fetched_at"), body="IF(ok, NULL, body)")
-        parsed = checkpoint(parsed)
-        days = parsed.where("field_id IS NOT NULL").groupBy(*keys).agg(
-            *named(
-                good="count_if(ok)", bad="count_if(NOT ok)", min_temp="min(temperature)", max_temp="max(temperature)"
-            ),
-            *named(**{f"{name}_sum": f"sum({name})" for name in READINGS}),
-        )
-        _accumulate(draft, "days", days, keys, {"min_temp": "min", "max_temp": "max"})
-        draft.write("quarantine", parsed.where("NOT ok").select("response_id", "field_id", "reason", "body"))
+    parsed = parse_weather(stream_table(spark, source, "weather_responses", files_per_batch))
+    refused = parsed.where("NOT ok").select("response_id", "field_id", "reason", "body").dropDuplicates(["response_id"])
+    readings = with_exprs(parsed.where("field_id IS NOT NULL"), weather_day=utc_day("fetched_at"))
+    readings = readings.select("response_id", *keys, "ok", *READINGS).dropDuplicates(["response_id"])
+    days = readings.groupBy(*keys).agg(
+        *named(good="count_if(ok)", bad="count_if(NOT ok)", min_temp="min(temperature)", max_temp="max(temperature)"),
+        *named(**{f"mean_{name.replace('temperature', 'temp')}": f"avg({name})" for name in READINGS}),
+    )
+
+    def apply(changes: DataFrame, draft: Draft) -> None:
+        draft.upsert("days", changes.where("good IS NOT NULL").select(*days.columns), keys, ["weather_day"])
+        draft.log("quarantine", changes.where("good IS NULL").select(*refused.columns))
 
     store = Store(spark, output_folder(spark, output))
-    apply_stream(stream_table(spark, source, "weather_responses", files_per_batch), store, apply, "response_id", every)
-    means = {f"mean_{name.replace('temperature', 'temp')}": f"try_divide({name}_sum, good)" for name in READINGS}
-    return store.read("days").select(*keys[::-1], "good", "bad", "min_temp", "max_temp", *named(**means))
-
-
-def _accumulate(
-    draft: Draft, table: str, totals: DataFrame, keys: Sequence[str], combiners: Mapping[str, str] | None = None
-) -> None:
-    """Upsert a batch's totals combined with the stored ones; columns add up unless ``combiners`` says otherwise."""
-    if draft.store.parts(table):
-        totals = checkpoint(totals)
-        combined = {
-            name: f"{(combiners or {}).get(name, 'sum')}({name})" for name in totals.columns if name not in keys
-        }
-        stored = stored_rows(draft, table, totals, keys)
-        totals = totals.unionByName(stored).groupBy(*keys).agg(*named(**combined))
-    draft.write(table, totals, replaces=keys)
+    apply_stream(union_all([days, refused]), store, apply, every)
+    return store.read("days").select(*keys[::-1], *days.columns[2:])

@@ -33,15 +33,16 @@ class TileSet:
     keys are unique. *Cropped* tiles also have ``col0``, ``row0``, ``cols`` and ``rows``, and list
     only that window, which spares the mostly empty tiles of scene edges and coarse levels.
 
-    *Indexed* tiles come straight from a catalog, so a filter on ``z_index`` skips stored row groups,
-    whether or not that column is still selected.
+    Tiles that come straight from a catalog have its ``prefix_shift``: how many low bits of a position's Z-index
+    its ``z_prefix`` lacks. Filters on that column skip folders, and filters on ``z_index`` row groups, whether
+    or not the two are still selected.
     """
 
     frame: DataFrame
     layout: Layout
     bands: tuple[str, ...] = BANDS
     precedence: str | None = None
-    indexed: bool = False
+    prefix_shift: int | None = None
 
     @property
     def timed(self) -> bool:
@@ -77,7 +78,7 @@ class TileSet:
         return self.frame.schema[band].dataType.elementType.simpleString()
 
     def with_frame(self, frame: DataFrame, **changes) -> Self:
-        return replace(self, frame=frame, indexed=False, **changes)
+        return replace(self, frame=frame, prefix_shift=None, **changes)
 
     def where(self, condition: Column | str) -> Self:
         return replace(self, frame=self.frame.where(condition))
