@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdigrid.functions.sql import double, named
+from verdigrid.functions.sql import double, named, union_all
 from verdigrid.llm.batches import portions, sorted_groups
 from verdigrid.llm.binary_files import BinaryFolder
 from verdigrid.llm.frames import id_and_text, text_or_empty
@@ -40,6 +40,8 @@ SLAB_TEXT_BYTES = 4 << 20
 SHARD_ENTRIES = 750_000
 # Probabilities are stored as whole steps of this many to the bit, which loses 2.2% of one at most.
 STEPS_PER_BIT = 32
+# Texts are scored in this many turns, so that only one turn's questions and answers are on disk at a time.
+_WAVES = 2
 # Rounding error in a logarithm must not push an exact power of two down a step.
 _NOISE = 1e-12
 
@@ -89,7 +91,7 @@ class LanguageModel:
             tokens, types = counts.facts["tokens"] or 0, counts.facts["types"] or 0
             model = cls(folder, share_count(spark, tokens, SHARD_ENTRIES), tokens, types, additive)
 
-            followers = model._build_tries(slabs.frame, discount).groupBy("id")
+            followers = stored(model._build_tries(slabs.frame, discount), scratch).groupBy("id")
             kept = followers.agg(*named(kept=f"sum(uses) - {double(discount)} * sum(followers)"))
             backoff = f"coalesce(ceil(-log2(1 - kept / count) * {STEPS_PER_BIT} - {_NOISE}), 0) AS backoff"
             vocabulary = counts.frame.join(kept, "id", "left").selectExpr("word", "id", "count", backoff)
@@ -130,17 +132,20 @@ class LanguageModel:
                         asker, *words = received(portion)
                         yield from homeward.send(shard, asker, *trie.walk(*words)).to_batches()
 
-            # Any task can map any trie, so Spark may split the questions to a crowded shard.
-            questions = outward.deliver(slabs.frame.mapInArrow(ask, PARCELS)).hint("rebalance", "address")
-            answers = homeward.deliver(questions.sortWithinPartitions("address").mapInArrow(answer, PARCELS))
-            both = slabs.frame.groupBy("slab").cogroup(answers.groupBy("address"))
-            return stored(both.applyInArrow(lambda rows, parcels: self._score_slab(rows, parcels), _SCORES))
+            def scored(wave: DataFrame) -> DataFrame:
+                # Any task can map any trie, so Spark may split the questions to a crowded shard.
+                questions = outward.deliver(wave.mapInArrow(ask, PARCELS)).hint("rebalance", "address")
+                answers = homeward.deliver(questions.sortWithinPartitions("address").mapInArrow(answer, PARCELS))
+                both = wave.groupBy("slab").cogroup(answers.groupBy("address"))
+                return stored(both.applyInArrow(lambda rows, parcels: self._score_slab(rows, parcels), _SCORES))
+
+            return union_all([scored(slabs.frame.where(f"pmod(slab, {_WAVES}) = {wave}")) for wave in range(_WAVES)])
 
     def _shard_of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return (pd.util.hash_array(first * 1_000_003 + second) % np.uint64(self.shards)).astype(np.int64)
 
     def _build_tries(self, slabs: DataFrame, discount: float) -> DataFrame:
-        """Write the tries; for each first word ``id`` in each, return its stored ``followers`` and their ``uses``."""
+        """Per trie and first word ``id``, its ``followers`` and their ``uses``. Computing it writes the tries."""
         spark, route = slabs.sparkSession, Route.to(self.shards)
         tries = BinaryFolder.at(spark, f"{self.folder}/tries")
 
@@ -168,7 +173,7 @@ class LanguageModel:
         every_shard = spark.range(self.shards).selectExpr("id AS address", "binary(NULL) AS payload")
         parcels = route.deliver(slabs.mapInArrow(count, PARCELS)).union(every_shard)
         grouped = parcels.repartition("address").sortWithinPartitions("address")
-        return stored(grouped.mapInArrow(build, "id BIGINT, followers BIGINT, uses BIGINT"))
+        return grouped.mapInArrow(build, "id BIGINT, followers BIGINT, uses BIGINT")
 
     def _score_slab(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         slab = next(_each_slab(rows.to_batches()))
