@@ -8,10 +8,10 @@ so a child is found by one successor search for that base plus its id.
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 
-from verdigrid.llm.kernels.arrays import offsets_of, run_starts
+from verdigrid.llm.kernels.arrays import distinct_rows, offsets_of, run_starts
 
+_PATHS_AT_ONCE = 12_000
 _ONE = np.uint64(1)
 # The place of the n-th set bit of every byte.
 _NTH_BIT = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable")
@@ -66,12 +66,9 @@ class EliasFano:
         # The n-th zero closes the values whose high part is n; their low parts are bisected.
         end = self._select(high, ones=False) - high
         first = np.where(high > 0, self._select(np.maximum(high - 1, 0), ones=False) - high + 1, 0)
-        stop, open_ = end.copy(), np.flatnonzero(first < end)
-        while len(open_):
-            middle = (first[open_] + stop[open_]) >> 1
-            below = self._low[middle] < low[open_]
-            first[open_[below]], stop[open_[~below]] = middle[below] + 1, middle[~below]
-            open_ = open_[first[open_] < stop[open_]]
+        for bit in reversed(range(int((end - first).max(initial=0)).bit_length())):
+            roomy = np.flatnonzero(end - first >= 1 << bit)
+            first[roomy] += (self._low[first[roomy] + ((1 << bit) - 1)] < low[roomy]) * (1 << bit)
         beyond = targets > self.last
         return np.where(beyond, self.count, first), ~beyond & (first < end) & (self._low[first] == low)
 
@@ -116,22 +113,36 @@ class Trie:
 
     def walk(self, *words: np.ndarray) -> list[np.ndarray]:
         """Follow each row of ``words`` down from the root: the values of all levels, 0 from where the path ends."""
+        # In sorted order, rows that start alike are neighbours, and a few thousand at a time stay in the cache.
+        position, which = distinct_rows(*words)
+        portions = np.array_split(position, len(position) // _PATHS_AT_ONCE + 1)
+        found = [self._walk_sorted(*(word[portion] for word in words)) for portion in portions]
+        return [np.concatenate(column)[which] for column in zip(*found)]
+
+    def _walk_sorted(self, *words: np.ndarray) -> list[np.ndarray]:
         rows, node, found = np.arange(len(words[0])), np.zeros(len(words[0]), np.int64), []
         for (pointers, children, columns), word in zip(self._levels, words):
-            context, contexts = pd.factorize(node)
+            context, contexts = _runs(node)
             base, top = (children[pointers[contexts + step]][context] for step in (0, 1))
             targets = base + word[rows]
-            inside = (targets > base) & (targets <= top)
-            target, targets = pd.factorize(targets[inside])
+            inside = np.flatnonzero((targets > base) & (targets <= top))
+            target, targets = _runs(targets[inside])
             index, equal = children.successor(targets)
+            present = np.flatnonzero(equal[target])
             # The sequence starts with a 0 that is the first context's base.
-            rows, node = rows[inside][equal[target]], index[target][equal[target]] - 1
+            rows, node = rows[inside[present]], index[target[present]] - 1
             for column in columns:
                 found.append(np.zeros(len(word), np.int64))
                 found[-1][rows] = column[node]
         return found
 
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which run of equal natural numbers each value is in, and the value of each run."""
+    is_new = np.diff(values, prepend=-1) != 0
+    return np.cumsum(is_new) - 1, values[np.flatnonzero(is_new)]
+
+
 def _words(bits: np.ndarray) -> np.ndarray:
     """Bits as 64-bit words, with a spare word so that reading eight bytes from any place stays inside."""
     octets = np.packbits(bits, bitorder="little")

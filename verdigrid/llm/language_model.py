@@ -10,12 +10,14 @@ what its shares leave. Both are quantised downwards, so no context's probabiliti
 
 No task holds the vocabulary or the model. Texts are cut into *slabs*, which look their distinct words
 up in the vocabulary table and send their distinct trigrams to the shard of the first two words. A
-common word is thus spread over all shards.
+common word is thus spread over all shards. Trigrams that start with two very common words are first
+added up wherever all three send them, so no shard receives more of a pair than it has distinct followers.
 """
 
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -121,7 +123,7 @@ class LanguageModel:
 
             def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for slab in _each_slab(batches):
-                    _, trigrams, _ = slab.trigrams(slab.backoff > 0)
+                    _, trigrams, _ = slab.questions()
                     a, b, c = slab.ids[trigrams]
                     yield from outward.send(slab.name, self._shard_of(a, b), a, b, c).to_batches()
 
@@ -146,38 +148,42 @@ class LanguageModel:
 
     def _build_tries(self, slabs: DataFrame, discount: float) -> DataFrame:
         """Per trie and first word ``id``, its ``followers`` and their ``uses``. Computing it writes the tries."""
-        spark, route = slabs.sparkSession, Route.to(self.shards)
+        spark, route, shard_entries = slabs.sparkSession, Route.to(self.shards), SHARD_ENTRIES
         tries = BinaryFolder.at(spark, f"{self.folder}/tries")
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], common: bool) -> Iterator[pa.RecordBatch]:
             for slab in _each_slab(batches):
-                _, trigrams, which = slab.trigrams(slab.counts > 0)
+                frequent = (slab.counts > shard_entries)[slab.tokens]
+                _, trigrams, which = slab.trigrams((frequent[:-1] & frequent[1:]) == common)
                 a, b, c = slab.ids[trigrams]
+                shard = self._shard_of(a + (b << 20), c) if common else self._shard_of(a, b)
                 columns = (a, b, c, slab.counts[trigrams[0]], np.bincount(which))
-                yield from route.send(slab.name, self._shard_of(a, b), *columns).to_batches()
+                yield from route.send(slab.name, shard, *columns).to_batches()
+
+        def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for address, parcels in sorted_groups(batches, "address"):
+                table = _trigram_totals(parcels)
+                yield from route.send(address, self._shard_of(*table[:2]), *table).to_batches()
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, parcels in sorted_groups(batches, "address"):
-                # Merging as parcels arrive bounds memory by the distinct trigrams, however common one is.
-                table = np.empty((5, 0), np.int64)
-                for portion in portions((batch.drop_null() for batch in parcels), "payload", 6 << 20):
-                    table = np.hstack([table, received(portion)[1:]])
-                    position, which = distinct_rows(*table[:3])
-                    uses, table = np.bincount(which, table[4]), table[:, position]
-                    table[4] = uses
-                levels, followers = _levels(*table, discount)
+                levels, followers = _levels(*_trigram_totals(parcels), discount)
                 with tries.create(_file_name(shard)) as stream:
                     stream.write(Trie.serialise(levels))
                 yield followers
 
+        def by_address(parcels: DataFrame) -> DataFrame:
+            return parcels.repartition("address").sortWithinPartitions("address")
+
+        rare, common = (route.deliver(slabs.mapInArrow(partial(count, common=c), PARCELS)) for c in (False, True))
+        combined = route.deliver(by_address(common).mapInArrow(combine, PARCELS))
         every_shard = spark.range(self.shards).selectExpr("id AS address", "binary(NULL) AS payload")
-        parcels = route.deliver(slabs.mapInArrow(count, PARCELS)).union(every_shard)
-        grouped = parcels.repartition("address").sortWithinPartitions("address")
-        return grouped.mapInArrow(build, "id BIGINT, followers BIGINT, uses BIGINT")
+        parcels = by_address(union_all([rare, combined, every_shard]))
+        return parcels.mapInArrow(build, "id BIGINT, followers BIGINT, uses BIGINT")
 
     def _score_slab(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         slab = next(_each_slab(rows.to_batches()))
-        places, trigrams, which = slab.trigrams(slab.backoff > 0)
+        places, trigrams, which = slab.questions()
         pair_share, pair_backoff, triple_share = np.zeros((3, len(slab.tokens)), np.int16)
         if len(answers):
             # Each shard answers in the order of the questions, so no question needs a number.
@@ -224,9 +230,13 @@ class _Slab:
     counts: np.ndarray
     backoff: np.ndarray
 
-    def trigrams(self, leads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places that follow a word in ``leads``, the distinct trigrams around them, and which is where."""
-        places = np.flatnonzero(leads[self.tokens[:-1]] & (self.tokens[1:] != self.tokens[0])) + 1
+    def questions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The :meth:`trigrams` whose first word has followers in the model."""
+        return self.trigrams((self.backoff > 0)[self.tokens[:-1]])
+
+    def trigrams(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places that end the marked ``pairs`` of tokens, the distinct trigrams around them, and which is where."""
+        places = np.flatnonzero(pairs & (self.tokens[1:] != self.tokens[0])) + 1
         position, which = distinct_rows(*(self.tokens[places + step] for step in (-1, 0, 1)))
         return places, self.tokens[places[position] + np.array([[-1], [0], [1]])], which
 
@@ -318,8 +328,21 @@ def _encoded(slabs: Measured, vocabulary: DataFrame, types: int, folder: str) ->
     questions = _send_words(slabs.frame, buckets).groupBy("address")
     answers = questions.cogroup(vocabulary.selectExpr("*", bucket).groupBy("bucket")).applyInArrow(look_up, PARCELS)
     texts = slabs.frame.selectExpr("slab AS slab", "doc_ids AS doc_ids", "tokens AS tokens").groupBy("slab")
-    both = texts.cogroup(homeward.deliver(answers).groupBy("address"))
-    return observed(both.applyInArrow(renumber, _ENCODED), folder)
+    with scratch_folder(vocabulary.sparkSession) as scratch:
+        # Storing the answers frees the shuffles behind them before the texts are shuffled.
+        both = texts.cogroup(homeward.deliver(stored(answers, scratch)).groupBy("address"))
+        return observed(both.applyInArrow(renumber, _ENCODED), folder)
+
+
+def _trigram_totals(parcels: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The columns of the distinct trigrams, sorted, with their counts added up as the parcels arrive."""
+    table = np.empty((5, 0), np.int64)
+    for portion in portions((batch.drop_null() for batch in parcels), "payload", 6 << 20):
+        table = np.hstack([table, received(portion)[1:]])
+        position, which = distinct_rows(*table[:3])
+        uses, table = np.bincount(which, table[4]), table[:, position]
+        table[4] = uses
+    return table
 
 
 def _levels(
