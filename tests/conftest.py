@@ -15,7 +15,7 @@ CRAMPED_LIMITS = {
     "verdigrid.storage.scratch.BROADCAST_BYTES": 0,
     "verdigrid.operators.skew.JOIN_ROWS": 3,
     "verdigrid.sources.polygons.STRETCH_BITS": 3,
-    "verdigrid.operators.boxes.LANE_ROWS": 3,
+    "verdigrid.operators.skew.LANE_ROWS": 3,
     "verdigrid.operators.cover.LONG_OUTLINE": 4,
     "verdigrid.operators.components.TASK_EDGES": 12,
     "verdigrid.operators.regions.BLOCK_CELLS": 16,

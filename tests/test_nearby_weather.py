@@ -5,9 +5,10 @@ from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
+import pytest
 
 from tests import brute_force, made_up
-from tests.support import Tables, assert_rows, utc
+from tests.support import Tables, assert_rows, thorough, utc
 from verdigrid.plans.fields import interpolate_weather
 
 
@@ -18,7 +19,9 @@ def metres(a: tuple, b: tuple) -> float:
     return 2 * brute_force.RADIUS * float(np.arcsin(np.linalg.norm(first - second) / 2))
 
 
-def test_nearest_reports_in_dense_and_sparse_land_and_across_the_180th_meridian(spark, spread, tmp_path):
+@pytest.mark.parametrize("lane_rows", [thorough(2048), 12])
+def test_dense_land_sparse_land_and_the_180th_meridian(spark, spread, tmp_path, monkeypatch, lane_rows):
+    monkeypatch.setattr("verdigrid.operators.skew.LANE_ROWS", lane_rows)
     rng = random.Random(1)
     places = [(50 + rng.gauss(0, scale), 8 + rng.gauss(0, scale)) for scale in (0.003, 0.03, 0.5) for _ in range(25)]
     places += [*[places[0]] * 7, (-17.0, 179.9), (-17.0, -179.9), (-17.1, -179.95), (0.0, 0.0)]

@@ -10,7 +10,7 @@ from tests.support import Tables, scanned
 from verdigrid.operators.cover import covered_tiles, join_tiles
 from verdigrid.operators.histories import ndvi_trends
 from verdigrid.operators.merge import merge_tiles
-from verdigrid.operators.skew import lookup_join
+from verdigrid.operators.skew import lookup_join, pair_join
 from verdigrid.operators.zonal import field_readings
 from verdigrid.session import defaults
 from verdigrid.sources.polygons import read_fields
@@ -73,6 +73,13 @@ def test_a_lookup_is_broadcast_only_below_its_measured_limit(spark, plan, monkey
     assert joined.count() == 900
 
 
+def test_the_pairs_of_one_crowded_key_spread_over_tasks(spark, spread):
+    left, right = (spark.range(rows).selectExpr("id div 9000 AS k", f"id AS n{rows}") for rows in (5000, 4500))
+    per_task = pair_join(left, right, ["k"]).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [row["count"] for row in per_task.collect()]
+    assert sum(counts) == 5000 * 4500 and max(counts) < sum(counts) / 2
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert output_folder(spark, None).startswith(spark.sparkContext.getCheckpointDir())
 

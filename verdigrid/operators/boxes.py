@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from verdigrid.functions.sql import with_exprs
-from verdigrid.operators.skew import Crowding
+from verdigrid.operators.skew import pair_join
 from verdigrid.storage.scratch import measure
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
 _BLOCK = ("shift", "block_x", "block_y")
 
-LANE_ROWS = 2048
-
 
 def join_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pair points (``x``, ``y``) with boxes (``min_x`` to ``max_y``, inclusive) that agree on ``on``.
@@ -29,11 +27,6 @@ def join_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str]) -> DataFr
     index = measure(boxes, shifts="collect_set(shift)")
     points = with_exprs(points, shift=f"explode(array({', '.join(map(str, sorted(index.facts['shifts'] or [0])))}))")
     points = with_exprs(points, block_x="shiftright(x, shift)", block_y="shiftright(y, shift)")
-    keys, boxes = [*on, *_BLOCK], index.for_join()
-    if not index.small:
-        many_points, many_boxes = (Crowding.of(side, keys, LANE_ROWS) for side in (points, index.frame))
-        points = many_boxes.repeat(many_points.split(points, points.columns, "point_lane"), "box_lane")
-        boxes = many_points.repeat(many_boxes.split(index.frame, boxes.columns, "box_lane"), "point_lane").hint("merge")
-        keys += ["point_lane", "box_lane"]
-    inside = points.join(boxes, keys).where("x >= min_x AND x <= max_x AND y >= min_y AND y <= max_y")
-    return inside.drop(*_BLOCK, *BOX, "point_lane", "box_lane")
+    keys = [*on, *_BLOCK]
+    pairs = points.join(index.for_join(), keys) if index.small else pair_join(points, index.frame, keys)
+    return pairs.where("x >= min_x AND x <= max_x AND y >= min_y AND y <= max_y").drop(*_BLOCK, *BOX)

@@ -2,7 +2,8 @@
 
 Places are points in space, indexed by a grid of cubes, so the poles and the 180th meridian need no
 care. The search widens in steps, and a field drops out once it has enough neighbours; in densely
-farmed land it therefore never meets all the fields within the full radius.
+farmed land it therefore never meets all the fields within the full radius. A cube that is crowded
+even so is split into lanes, and each task keeps only a field's nearest before they are shuffled.
 """
 
 import math
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from verdigrid.functions.dates import utc_day
 from verdigrid.functions.geodesy import EARTH_RADIUS
 from verdigrid.functions.sql import double, named, union_all, with_exprs
+from verdigrid.operators.skew import pair_join
 from verdigrid.sources.weather import READINGS
 from verdigrid.storage.scratch import checkpoint, scratch_table
 
@@ -60,7 +62,7 @@ def estimate_weather(places: DataFrame, reports: DataFrame, radius: float, neigh
 def _from_nearest(wanted: DataFrame, reports: DataFrame, radius: float, neighbours: int) -> DataFrame:
     renamed = {"field_id": "source", "lat": "source_lat", "lng": "source_lng"}
     sources = _in_cubes(reports, radius).withColumnsRenamed(renamed)
-    pairs = with_exprs(_near_cubes(wanted, radius).join(sources, [*_AXES, "weather_day"]), metres=_METRES)
+    pairs = with_exprs(pair_join(_near_cubes(wanted, radius), sources, [*_AXES, "weather_day"]), metres=_METRES)
     ranked = with_exprs(
         pairs.where(f"metres <= {double(radius)}"),
         place=f"row_number() OVER (PARTITION BY {', '.join(FIELD_DAY)} ORDER BY metres, source)",

@@ -12,6 +12,8 @@ from verdigrid.storage.scratch import Measured, checkpoint, measure
 
 # The most narrow rows of one key that a join leaves in one task.
 JOIN_ROWS = 100_000
+# The most rows of either side that are all paired with each other in one lane.
+LANE_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,20 @@ def lookup_join(
     return crowding.split(rows, spread_by).join(repeated, [*keys, "lane"], how).drop("lane")
 
 
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two sides that may both crowd on a key, whose pairs are then spread over a grid of lanes."""
+    many_left, many_right = (Crowding.of(side, keys, LANE_ROWS) for side in (left, right))
+    if not many_left and not many_right:
+        return left.join(right.hint("merge"), list(keys))
+    left = many_right.repeat(many_left.split(left, left.columns, "left_lane"), "right_lane")
+    right = many_left.repeat(many_right.split(right, right.columns, "right_lane"), "left_lane")
+    # Lanes have few bytes for the pairs that they make, so Spark mustn't merge their partitions again.
+    lanes = [*keys, *(["left_lane"] if many_left else []), *(["right_lane"] if many_right else [])]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, *lanes) for side in (left, right))
+    return left.join(right.hint("merge"), lanes).drop("left_lane", "right_lane")
+
+
 def with_row_number(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``row_number``, from 1 in ``order``, by a range-partitioned sort and not a single-task window."""
     ordered = checkpoint(
