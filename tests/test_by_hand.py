@@ -228,3 +228,16 @@ def test_gaps_are_filled_between_readings_but_not_beyond(run):
         (JUNE + DAY, 1, 0.5),
         (JUNE + 4 * DAY, 1, 0.5),
     ]
+
+
+def test_vegetation_areas_shrink_with_the_latitude(spark, tmp_path):
+    # At zoom 13 a cell is 305.748 m wide on the equator, and half that at 60 degrees north, where tile row 2379 starts.
+    bands = {"red": [200] * 64 + [400] * 32 + [300] * 160, "nir": [299] * 64 + [600] * 32 + [700] * 32 + [None] * 128}
+    tiles = [made_up.tile_row(1, "equator", **bands), made_up.tile_row(2, "north", y=2379, **bands)]
+    found = JOBS["vegetation_area"](spark, Tables.write(tmp_path, layer_tiles=tiles).path)
+    classes = (("high", 32, 0.25), ("low", 64, 0.5), ("medium", 32, 0.25), ("nodata", 128, None))
+    assert sorted(map(tuple, found.collect())) == [
+        (layer, 13, name, cells, pytest.approx(cells * width**2, rel=2e-3), share)
+        for layer, width in (("equator", 0.305748), ("north", 0.152874))
+        for name, cells, share in classes
+    ]
