@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, keeps_clashing_columns, prose, runs_python, sample_folder, sample_rows, words_of
 from verdigrid.llm import jobs
@@ -64,6 +65,28 @@ def test_budget_beyond_the_supply_and_sources_without_weight(spark):
     assert sorted(map(tuple, usage.collect())) == [(1, 2, 200_004), (2, 2, 200_004), (3, 0, 0), (4, 0, 0)]
 
 
+def test_documents_come_in_the_order_of_a_sequential_fair_queue(spark):
+    weights = {"a": 4.0, "b": 2.0, "c": 1.0}
+    documents = frame(spark, [(n, prose(n, 3 + n % 17), "abbbbbcccccccccc"[n % 16]) for n in range(160)])
+    shuffled = documents.orderBy(F.xxhash64(F.lit(0), "doc_id", "source", "text")).collect()
+    queues = {name: [row for row in shuffled if row.source == name] * 3 for name in weights}
+    served, expected, budget = Counter(), [], sum(len(words_of(row.text)) for row in shuffled)
+    while True:
+        heads = {name: len(words_of(queue[0].text)) for name, queue in queues.items() if queue}
+        name = min(heads, key=lambda name: (served[name] + heads[name]) / weights[name])
+        if served.total() + heads[name] / 2 > budget:
+            break
+        expected.append((served.total(), queues[name].pop(0).doc_id))
+        served[name] += heads[name]
+    mix = mix_sources(documents, spark.createDataFrame(list(weights.items()), "source STRING, weight DOUBLE"))
+    assert sorted(mix.documents.select("position", "doc_id").collect()) == expected and not queues["a"]
+
+
+def test_empty_table(spark):
+    mix = mix_sources(frame(spark, []), cyclic_weights(frame(spark, []), (5, 2, 1)))
+    assert mix.usage.collect() == mix.documents.collect() == []
+
+
 def test_job_meets_its_targets(spark):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in sample_rows("documents")]
     check_usage(jobs.source_mix(spark, sample_folder()).collect(), rows)

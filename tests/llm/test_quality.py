@@ -1,6 +1,7 @@
 """The boosted trees and the quality classifier, by held-out accuracy."""
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +9,26 @@ import pytest
 
 from tests.llm.corpus import frame, keeps_clashing_columns, odd_texts, prose, sample_folder, sample_rows
 from verdigrid.llm import jobs
-from verdigrid.llm.kernels.boosted_trees import BoostedTrees
+from verdigrid.llm.kernels.boosted_trees import BoostedTrees, _best_splits
 from verdigrid.llm.quality import STATISTICS, fit_quality_model, keep_good, score_quality, text_statistics
 
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 
 
+def test_histogram_splits_are_the_best_of_an_exhaustive_search():
+    rng = np.random.default_rng(1)
+    binned, node = rng.integers(0, 20, (3, 400)), rng.integers(0, 4, 400)
+    gradient, curvature = rng.normal(size=400), rng.uniform(0.05, 0.25, 400)
+
+    def worth(number, feature, cut):
+        sides = [(node == number) & ((binned[feature] > cut) == right) for right in (False, True)]
+        enough = min(map(np.sum, sides)) >= 2
+        return enough * sum(gradient[side].sum() ** 2 / (curvature[side].sum() + 1) for side in sides)
+
+    best = [max(product(range(3), range(20)), key=lambda split: worth(number, *split)) for number in range(4)]
+    assert list(zip(*_best_splits(binned, node, 4, gradient, curvature))) == best
+
+
 def test_trees_learn_an_interaction_and_flat_traversal_follows_them():
     features = np.random.default_rng(0).normal(size=(4000, 4))
     labels = (features[:, 0] * features[:, 1] > 0.1).astype(float)

@@ -82,7 +82,10 @@ def fit_quality_model(
 
 
 def score_quality(documents: DataFrame, model: BoostedTrees, text_column: str = "text") -> DataFrame:
-    """All rows with ``score`` added or replaced: the probability that the text is good. Null counts as empty."""
+    """All rows with ``score`` added or replaced: the probability that the text is good.
+
+    A null text counts as empty. The score depends on the text alone, so repeated rows get the same one.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -93,7 +96,7 @@ def score_quality(documents: DataFrame, model: BoostedTrees, text_column: str =
 
 
 def keep_good(documents: DataFrame, model: BoostedTrees, min_score: float, text_column: str = "text") -> DataFrame:
-    """The rows, unchanged, whose score is ``min_score`` or more."""
+    """The rows, unchanged, whose score is ``min_score`` or more. Repeated rows all stay or all go."""
     scored = score_quality(wrap(documents), model, f"row.{text_column}")
     return unwrap(scored.where(F.col("score") >= min_score))
 
