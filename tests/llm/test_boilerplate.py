@@ -1,23 +1,25 @@
 """Site-relative line removal against plain counting."""
 
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import frame, keeps_clashing_columns, odd_texts, runs_python, sample_folder, sample_rows
+from tests.llm.corpus import frame, keeps_clashing_columns, odd_texts, runs_python, sample_folder
 from verdigrid.llm import jobs
-from verdigrid.llm.boilerplate import host_of, remove_boilerplate, visible_lines
+from verdigrid.llm.boilerplate import MAX_RATIO, host_of, remove_boilerplate, visible_lines
 
 
-def brute_force(rows, ratio, least):
+def brute_force(rows, ratio):
     def bare(line):
         return line.replace("\t", " ").replace("\r", " ").strip(" ")
 
-    pages = Counter(site for *_, site in rows)
-    having = Counter((site, line) for _, text, site in rows if text for line in {*map(bare, text.split("\n"))} - {""})
+    distinct = {(text, site) for _, text, site in rows}
+    pages = Counter(site for _, site in distinct)
+    having = Counter((site, line) for text, site in distinct if text for line in {*map(bare, text.split("\n"))} - {""})
     for doc_id, text, site in rows:
         lines = [] if text is None else text.split("\n")
-        kept = [line for line in lines if (n := having[site, bare(line)]) < least or n / pages[site] <= ratio]
+        kept = [line for line in lines if (n := having[site, bare(line)]) < 2 or n / pages[site] <= ratio]
         yield doc_id, text and "\n".join(kept), site, len(lines), len(lines) - len(kept)
 
 
@@ -32,7 +34,7 @@ def test_odd_rows_match_plain_counting(spark, small_limits):
     result = remove_boilerplate(frame(spark, rows), 0.25)
     assert not runs_python(result) and keeps_clashing_columns(found := result.collect())
     found = Counter((row.doc_id, row.text, row.source, row.n_lines, row.n_dropped) for row in found)
-    assert found == Counter(brute_force(rows, 0.25, 3))
+    assert found == Counter(brute_force(rows, 0.25))
     assert found[0, "own 0\n\nten", "large", 6, 3] and found[100, "", "small", 1, 1]
 
 
@@ -52,7 +54,25 @@ def test_hosts_and_visible_lines(spark):
     ]
 
 
-def test_job_shortens_pages_and_keeps_them_all(spark):
-    result = jobs.page_content(spark, sample_folder()).collect()
-    assert sorted(row.page_id for row in result) == sorted(row["page_id"] for row in sample_rows("pages"))
+def test_the_default_ratio_decides_on_a_small_site_and_mirrored_pages_keep_their_lines(spark):
+    rows = [(n, f"own {n}\n{'on two' * (n < 2)}\n{'on three' * (n < 3)}", "site") for n in range(40)]
+    mirrors = [(100 + n, rows[9][1], "site") for n in range(30)]
+    texts = dict(remove_boilerplate(frame(spark, rows + mirrors)).select("doc_id", "text").collect())
+    assert (texts[0], texts[9], texts[100]) == ("own 0\non two", "own 9\n\n", "own 9\n\n")
+
+
+def test_megabytes_of_unclosed_markup_are_scanned_once(spark):
+    # These pages are deliberately malformed for this test.
+    pages = [("<p>seen" + opening * (2**20 // len(opening)),) for opening in ("<!-- x", "<script>", "<STYLE a")]
+    started = time.monotonic()
+    found = spark.createDataFrame(pages, "html STRING").select(visible_lines(F.col("html"))).collect()
+    assert found == [("seen",)] * 3 and time.monotonic() - started < 30
+
+
+def test_job_matches_plain_counting(spark):
+    pages = jobs.read_table(spark, sample_folder(), "pages")
+    rows = pages.select("page_id", visible_lines(F.col("html")), host_of(F.col("url"))).collect()
+    cleaned = jobs.page_content(spark, sample_folder())
+    result = cleaned.select("page_id", "text", "host", "n_lines", "n_dropped").collect()
+    assert sorted(map(tuple, result)) == sorted(brute_force(rows, MAX_RATIO))
     assert 0 < sum(row.n_dropped for row in result) < sum(row.n_lines for row in result) / 2

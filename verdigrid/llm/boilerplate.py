@@ -7,25 +7,26 @@ from verdigrid.functions.sql import named, with_once
 from verdigrid.llm.frames import skewed_lookup, unwrap, wrap
 from verdigrid.llm.staging import stored
 
+MAX_RATIO = 0.05
+
 # HTML elements that continue a line; any other tag ends one.
 _INLINE_TAGS = "a|abbr|b|cite|code|em|font|i|img|mark|q|s|small|span|strong|sub|sup|time|u"
 
 
 def remove_boilerplate(
     pages: DataFrame,
-    max_ratio: float = 0.02,
-    min_pages: int = 3,
+    max_ratio: float = MAX_RATIO,
     site_column: str = "source",
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Drop each line that more than ``max_ratio`` of its site's pages have, and at least ``min_pages`` of them.
+    """Drop each line that more than ``max_ratio`` of its site's distinct pages have, unless only one has it.
 
     Returns all rows with the shortened text, and ``n_lines`` and ``n_dropped`` added or replaced. Lines
     end at line feeds and are compared, by a 64-bit hash, without the white space around them. Blank lines
-    always stay. Every row is a page, also a repeated one or one without text, and rows without a site
-    form one site. A null text stays null and has no lines; a page that is all boilerplate becomes empty.
-    Texts may have any number of lines, and an empty table gives no rows.
+    always stay. Rows of a site with the same text count as one page, so copies don't make their own lines
+    boilerplate. Rows without a site form one site. A null text stays null and has no lines; a page that is all
+    boilerplate becomes empty. Texts may have any number of lines, and an empty table gives no rows.
     """
     text = F.col(text_column).cast("string")
     rows = wrap(pages, site=F.xxhash64(site_column), id=F.xxhash64(id_column), content=F.xxhash64(site_column, text))
@@ -34,8 +35,9 @@ def remove_boilerplate(
 
     # Each page also counts once under the null line, so the same aggregation gives the sites' totals.
     once = F.array_distinct(F.array_append(F.coalesce("lines", F.array()), F.lit(None)))
-    counts = hashed.select("site", F.explode_outer(once).alias("line")).groupBy("site", "line").count()
-    counts = stored(counts.where(F.col("count") >= min_pages))
+    distinct = hashed.select("site", "content", once.alias("lines")).distinct()
+    counts = distinct.select("site", F.explode_outer("lines").alias("line")).groupBy("site", "line").count()
+    counts = stored(counts.where("count > 1"))
     totals = counts.where("line IS NULL").selectExpr("site", "count AS total")
     shares = skewed_lookup(counts.where("line IS NOT NULL"), totals, ["site"], "total", F.col("line"))
     common = stored(shares.where(F.col("count") / F.col("total") > max_ratio).select("site", "line", "count"))
@@ -62,8 +64,12 @@ def host_of(url: Column) -> Column:
 
 
 def visible_lines(html: Column) -> Column:
-    """The text of a page, one line per block, without scripts, styles, comments or tags. Entities stay as written."""
-    inline = rf"<(?:(?is:(script|style)\b.*?</\1\s*>|!--.*?-->|/?(?:{_INLINE_TAGS})\b[^<>]*+>))"
+    """The text of a page, one line per block, without scripts, styles, comments or tags. Entities stay as written.
+
+    As in a browser, a script, style or comment that is never closed runs to the end, so no page is scanned twice.
+    """
+    hidden = r"(script|style)(?=[\s/>]).*?(?:</\1\s*+>|\z)|!--.*?(?:-->|\z)"
+    inline = rf"<(?is:{hidden}|/?(?:{_INLINE_TAGS})\b[^<>]*+>)"
     lines = F.regexp_replace(F.regexp_replace(html, inline, ""), r"<[^<>]*+>(?:\s*+<[^<>]*+>)*+", "\n")
     return F.btrim(lines, F.lit("\n"))
 

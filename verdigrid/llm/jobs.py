@@ -6,7 +6,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdigrid.llm.boilerplate import host_of, remove_boilerplate, visible_lines
+from verdigrid.llm.boilerplate import MAX_RATIO, host_of, remove_boilerplate, visible_lines
 from verdigrid.llm.collocations import collocations, phrase_counts
 from verdigrid.llm.decontamination import contamination
 from verdigrid.llm.fill_in_middle import Unit, fill_in_middle, restored_text
@@ -90,7 +90,7 @@ def piece_segmentations(
     return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "lossless", "ids")
 
 
-def page_content(spark: SparkSession, source: str, max_ratio: float = 0.02) -> DataFrame:
+def page_content(spark: SparkSession, source: str, max_ratio: float = MAX_RATIO) -> DataFrame:
     """The visible text of each web page without the lines that its host repeats."""
     pages = read_table(spark, source, "pages").select(
         "page_id", host_of(F.col("url")).alias("host"), visible_lines(F.col("html")).alias("text")
