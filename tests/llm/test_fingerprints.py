@@ -2,12 +2,55 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import edited, frame, odd_texts, prose, runs_python, sample_folder, sample_rows
 from verdigrid.llm import jobs
 from verdigrid.llm.fingerprints import fingerprints, likeness
+from verdigrid.llm.staging import observed
+
+
+@pytest.fixture
+def sampling(monkeypatch) -> Mock:
+    """Notes the plan that does the sampling, which the result no longer shows."""
+    monkeypatch.setattr("verdigrid.llm.fingerprints.observed", noted := Mock(wraps=observed))
+    return noted
+
+
+def plain_fingerprint(text, samples):
+    """The sampling as published, term by term, from the same hashed numbers."""
+
+    def spark_hash(*values):
+        state = 42
+        for value in values:
+            state = xxh64_intdigest(value.encode() if isinstance(value, str) else value.to_bytes(8, "little"), state)
+        return state
+
+    def draw(term, weight, sample):
+        bits = spark_hash(spark_hash(0, *term) ^ sample)
+        u1, u2 = (((number >> 32) + 0.5) / 2**32 for number in (spark_hash(bits), bits))
+        u3, u4 = (((bits >> skip & 0xFFFF) + 0.5) / 2**16 for skip in (16, 0))
+        r, c = -math.log(u1 * u2), -math.log(u3 * u4)
+        beta = -math.log(u1) / r
+        step = math.floor(math.log(weight) / r + beta)
+        return c / math.exp(r * (step - beta + 1)), f"{spark_hash(bits, step) & 0xFFFF:04x}"
+
+    terms = Counter(list(pairwise(text.split())) or [tuple(text.split())])
+    return "".join(min(draw(*entry, sample) for entry in terms.items())[1] for sample in range(samples))
+
+
+@pytest.mark.parametrize("ceiling", [20, 4, 1])
+def test_fingerprints_are_those_of_a_plain_sampler_under_any_ceiling(spark, monkeypatch, ceiling):
+    monkeypatch.setattr("verdigrid.llm.fingerprints._CEILING", ceiling)
+    rows = [*enumerate(["", "one", "a b " * 50, *(prose(seed, 30 * seed) for seed in range(1, 9))]), (None, "x y z")]
+    result = fingerprints(frame(spark, rows), 32)
+    assert Counter(result.collect()) == Counter((doc_id, plain_fingerprint(text, 32)) for doc_id, text in rows)
+    assert not runs_python(result)
 
 
 def generalised_jaccard(a, b):
@@ -28,13 +71,13 @@ def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
         assert abs(rate - truth) <= 4 * math.sqrt(truth * (1 - truth) / samples) + 1 / samples
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, sampling):
     long = prose(1, 60_000)
     rows = [*enumerate([*odd_texts(), long, long, "Two words", "words Two"]), (None, "one"), (3, "one"), (4, "other")]
     result = fingerprints(frame(spark, rows))
     found = result.collect()
     signed = dict(found)
-    assert not runs_python(result) and len(found) == len(rows) - 1
+    assert not runs_python(sampling.call_args.args[0]) and len(found) == len(rows) - 1
     assert {len(row.fingerprint) for row in found} == {256}
     assert signed[0] == signed[1] == signed[2] != signed[3] == signed[None]
     assert signed[8] == signed[9] and signed[10] != signed[11] and (4, signed[10]) in found
@@ -44,8 +87,8 @@ def test_empty_table(spark):
     assert fingerprints(frame(spark, [])).collect() == []
 
 
-def test_job_shuffles_once_and_gives_copies_equal_fingerprints(spark):
+def test_job_shuffles_once_and_gives_copies_equal_fingerprints(spark, sampling):
     result = jobs.document_fingerprints(spark, sample_folder("sf0.001"))
-    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sampling.call_args.args[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     signed, documents = dict(result.collect()), sample_rows("documents", "sf0.001")
     assert len({(row["text"], signed[row["doc_id"]]) for row in documents}) == len({row["text"] for row in documents})

@@ -10,6 +10,7 @@ r * beta = -ln(u1), r * (1 - beta) = -ln(u2) and c = -ln(u3 * u4) for hashed uni
 same distribution, and makes a = c * u2 * (u1 * u2) ** step, where the step is 0 unless weight * u2 >= 1.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.sql import double, named, with_exprs, with_once
 from verdigrid.llm.frames import WORD, text_or_empty
+from verdigrid.llm.staging import observed
+from verdigrid.operators.skew import lookup_join
 
 _DIGITS = 4
 # The least a is exponential with the text's total weight as its rate, so it lies below this multiple of its
-# mean in all but one of 500 million samples. Draws that are sure to lie above need no logarithm.
+# mean in all but one of 500 million samples. Draws that are sure to lie above need no logarithm; a text with
+# a sample that has no draw below is sampled again without this shortcut.
 _CEILING = 20
 
 
@@ -42,8 +46,28 @@ def fingerprints(
     keys = [f"key_{number}" for number in range(len(key_columns))]
     text = text_or_empty(text_column)
     rows = documents.select(*(F.col(name).alias(key) for name, key in zip(key_columns, keys)), text.alias("text"))
-    terms = _weighted_terms(rows.withColumn("content", F.xxhash64("text")), term_words, seed)
+    rows = rows.withColumn("content", F.xxhash64("text"))
+    quick = observed(_sampled(_weighted_terms(rows, term_words, seed, _CEILING), keys, samples), sure="bool_and(sure)")
+    signed = quick.frame.where("sure")
+    if quick.facts["sure"] is False:
+        unsure = quick.frame.where("NOT sure").select(F.struct(*keys, "content").alias("identity"))
+        again = lookup_join(rows.withColumn("identity", F.struct(*keys, "content")), unsure, ["identity"], keys)
+        signed = signed.union(_sampled(_weighted_terms(again, term_words, seed, sys.float_info.max), keys, samples))
+    return signed.select(*(F.col(key).alias(name) for name, key in zip(key_columns, keys)), "fingerprint")
 
+
+def likeness(a: Column, b: Column) -> Column:
+    """The share of samples on which two fingerprints agree, which estimates their texts' similarity."""
+    places = F.sequence(F.lit(1), F.length(a), F.lit(_DIGITS))
+    return F.size(F.filter(places, lambda at: _sample(a, at) == _sample(b, at))) / F.size(places)
+
+
+def _sample(fingerprint: Column, place: Column) -> Column:
+    return F.substring(fingerprint.cast("binary"), place, _DIGITS)
+
+
+def _sampled(terms: DataFrame, keys: Sequence[str], samples: int) -> DataFrame:
+    """Each text's ``fingerprint``, which is ``sure`` if every sample found its least draw below the ceiling."""
     draws = terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
     draws = with_exprs(draws, bits="xxhash64(term ^ sample)")
     draws = with_exprs(
@@ -57,25 +81,14 @@ def fingerprints(
     draws = with_exprs(draws, step="if(weight * u2 < 1, 0, floor(ln(u1 / weight) / ln(u1 * u2)))")
     draws = with_exprs(draws, a="-ln(u34) * u2 * if(step = 0, 1, pow(u1 * u2, step))", label="xxhash64(bits, step)")
 
-    chosen = draws.groupBy(*keys, "content", "sample").agg(*named(label="min_by(label, a)"))
+    chosen = draws.where("a < ceiling").groupBy(*keys, "content", "sample").agg(*named(label="min_by(label, a)"))
     digits = f"lower(lpad(hex(label & {16**_DIGITS - 1}), {_DIGITS}, '0'))"
-    gathered = chosen.groupBy(*keys, "content").agg(*named(labels=f"collect_list(struct(sample, {digits}))"))
-    signed = with_once(gathered, labels="map_from_entries(labels)")
-    joined = f"array_join(transform(sequence(0, {samples - 1}), sample -> labels[sample]), '', '{'0' * _DIGITS}')"
-    return signed.select(*(F.col(key).alias(name) for name, key in zip(key_columns, keys)), *named(fingerprint=joined))
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """The share of samples on which two fingerprints agree, which estimates their texts' similarity."""
-    places = F.sequence(F.lit(1), F.length(a), F.lit(_DIGITS))
-    return F.size(F.filter(places, lambda at: _sample(a, at) == _sample(b, at))) / F.size(places)
-
-
-def _sample(fingerprint: Column, place: Column) -> Column:
-    return F.substring(fingerprint.cast("binary"), place, _DIGITS)
+    labels = f"sort_array(collect_list(struct(sample, {digits} AS digits))).digits"
+    signature = named(fingerprint=f"array_join({labels}, '')", sure=f"count(*) = {samples}")
+    return chosen.groupBy(*keys, "content").agg(*signature)
 
 
-def _weighted_terms(rows: DataFrame, term_words: int, seed: int) -> DataFrame:
+def _weighted_terms(rows: DataFrame, term_words: int, seed: int, ceiling: float) -> DataFrame:
     """One row for each distinct ``term`` of a text, with its ``weight``; counted by sorting, without a shuffle."""
     kept = [name for name in rows.columns if name != "text"]
     run = ", ".join(f"get(words, at + {step})" for step in range(term_words))
@@ -83,7 +96,7 @@ def _weighted_terms(rows: DataFrame, term_words: int, seed: int) -> DataFrame:
     rows = with_once(
         rows, terms=f"transform(sequence(0, greatest(size(words) - {term_words}, 0)), at -> xxhash64({seed}L, {run}))"
     )
-    rows = with_once(rows, terms="sort_array(terms)", ceiling=f"{double(_CEILING)} / size(terms)")
+    rows = with_once(rows, terms="sort_array(terms)", ceiling=f"{double(ceiling)} / size(terms)")
     rows = with_once(rows, ends="filter(sequence(1, size(terms)), at -> NOT terms[at - 1] <=> get(terms, at))")
     return rows.selectExpr("*", "posexplode(ends) AS (number, stop)").selectExpr(
         *kept, "ceiling", "terms[stop - 1] AS term", "double(stop - coalesce(get(ends, number - 1), 0)) AS weight"
