@@ -6,7 +6,7 @@ from itertools import combinations
 import duckdb
 
 from tests.llm.corpus import edited, frame, odd_texts, prose, sample_folder, words_of
-from verdigrid.llm import jobs
+from verdigrid.llm import jobs, near_duplicates
 from verdigrid.llm.definitions import NEAR_DUPLICATE_CLASSES
 from verdigrid.llm.near_duplicates import near_duplicate_classes
 
@@ -50,6 +50,27 @@ def test_a_crowd_led_by_an_outsider_needs_no_blocks_to_meet(spark, small_limits,
     assert Counter(map(tuple, near_duplicate_classes(frame(spark, rows)).collect())) == Counter(brute_force(rows))
 
 
+def test_a_chain_of_revisions_costs_in_proportion_to_its_length(spark, monkeypatch):
+    def count_and_link(rows, rule):
+        compared[-1] += rows.count() if isinstance(rule, near_duplicates._Exact) else 0
+        return link_tiles(rows, rule)
+
+    link_tiles, compared, chain = near_duplicates._link_tiles, [], [prose(4, 200)]
+    monkeypatch.setattr(near_duplicates, "_link_tiles", count_and_link)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    for length in (300, 1200):
+        while len(chain) < length:
+            chain.append(edited(chain[-1], len(chain), 4))
+        compared.append(0)
+        classes = near_duplicate_classes(frame(spark, enumerate(chain))).select("component_id").collect()
+        assert classes == [(0,)] * length
+    assert compared[1] <= 5 * compared[0]
+
+
+def test_empty_table(spark):
+    assert near_duplicate_classes(frame(spark, [])).collect() == []
+
+
 def test_job_matches_its_sql(spark):
     folder, database = sample_folder(), duckdb.connect()
     database.read_parquet(f"{folder}/documents.parquet").create_view("documents")

@@ -85,7 +85,7 @@ def near_duplicate_classes(
         suspects = suspects.join(texts.selectExpr("doc_id AS node", "text AS payload"), "node").distinct()
         # The size only balances blocks, so a guess at the number of words will do.
         suspects = suspects.selectExpr("*", "octet_length(payload) div 6 AS size")
-        confirmed = _confirmed_links(suspects, exact, folder)
+        confirmed = _confirmed_links(suspects, _overlapping(rarest), exact, folder)
 
         originals = sets.where("copies > 1").select("digest", "node", "copies")
         copies = skewed_lookup(linkable.select("doc_id", "digest"), originals, ["digest"], "copies", F.col("doc_id"))
@@ -204,18 +204,22 @@ def _neighbourhoods(members: DataFrame, rule: _Estimate, folder: str) -> DataFra
     return homes.union(visits.selectExpr("coalesce(group, pivot)", "node"))
 
 
-def _confirmed_links(members: DataFrame, rule: _Exact, folder: str) -> DataFrame:
+def _confirmed_links(members: DataFrame, lists: DataFrame, rule: _Exact, folder: str) -> DataFrame:
     """Links (``a``, ``b``) that connect whatever exact similarity connects within each group.
 
     The pivot settles the near copies of a crowd in linear time, and so does dropping what can have no
-    link at all. Only what then still stands apart meets every other block.
+    link at all. What then still stands apart meets the others of its own inverted ``lists``, and not its whole
+    group, which for a chain of revisions is long though each list is short.
     """
     compared = _compare_within_blocks(members, rule, folder)
     links = compared.frame.selectExpr("node AS a", "root AS b")
     if not compared.facts["apart"]:
         return links
     crowded = observed(_linkable(compared.frame.where("blocks > 1"), rule), folder, apart=f"count_if({_APART})")
-    return links.union(_links_across_blocks(crowded.frame, rule)) if crowded.facts["apart"] else links
+    if not crowded.facts["apart"]:
+        return links
+    listed = crowded.frame.join(lists.selectExpr("node", "group AS list").distinct(), "node")
+    return links.union(_links_across_blocks(listed.withColumn("group", F.xxhash64("group", "list")), rule))
 
 
 def _compare_within_blocks(members: DataFrame, rule: _Rule, folder: str) -> Measured:
@@ -258,13 +262,14 @@ def _linkable(members: DataFrame, rule: _Exact) -> DataFrame:
 
 def _links_across_blocks(members: DataFrame, rule: _Exact) -> DataFrame:
     """Put what isn't linked to its pivot into open blocks, and let these meet each other and the settled ones."""
-    apart = members.where("root != pivot").groupBy("group").agg(
-        *named(open=f"ceil(sum(weight) / {BLOCK_VALUES * _JOINED_BLOCKS})"),
-        *named(settled=f"ceil(max(blocks) / {_JOINED_BLOCKS})"),
-    )
-    tiled = skewed_lookup(members, apart, ["group"], "settled", F.col("node")).selectExpr(
+    blocks = {
+        name: f"ceil(sum(if(root {test} pivot, weight, 0)) / {BLOCK_VALUES * _JOINED_BLOCKS})"
+        for name, test in (("open", "!="), ("settled", "="))
+    }
+    sized = members.groupBy("group").agg(*named(**blocks, texts="count(*)", divided="min(root) < max(root)"))
+    tiled = skewed_lookup(members, sized.where("divided"), ["group"], "texts", F.col("node")).selectExpr(
         *("group", "pivot", "root AS node", "root", "payload"),
-        f"if(root = pivot, open + block div {_JOINED_BLOCKS}, pmod(text, open)) AS block",
+        "if(root = pivot, open + pmod(text, settled), pmod(text, open)) AS block",
         "explode(sequence(0, if(root = pivot, open, open + settled) - 1)) AS partner",
     )
     return _link_tiles(tiled, rule).where("node != root").select("node", "root").distinct()
