@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by inner product, from one robust-pruned graph per shard of the vectors."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,11 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdigrid.functions.sql import union_all
+from verdigrid.llm.batches import sorted_groups
 from verdigrid.llm.kernels.arrays import list_array, offsets_of, owners, ranges
 from verdigrid.llm.kernels.proximity_graph import ProximityGraph
 from verdigrid.llm.staging import stored, written
 
-# The most queries, roughly, that search one copy of a shard.
+# The most queries that search a graph together.
 QUERY_BLOCK = 4096
 
 _NODES = "shard INT, band INT, node LONG, ids ARRAY<LONG>, vector ARRAY<DOUBLE>, edges ARRAY<INT>, entry BOOLEAN"
@@ -90,27 +93,28 @@ class GraphIndex:
     ) -> DataFrame:
         """The ``k`` best found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-        The score is the inner product in double precision, and ties go to the smaller id. Blocks of
-        queries search every shard. An id that several rows share counts once, with its best score.
+        The score is the inner product in double precision, and ties go to the smaller id. A task loads
+        its shard once, and the queries stream past it in blocks. An id that several rows share counts once,
+        with its best score.
         Without a ``beam`` every vector is scored, which is exact and serves to measure :meth:`recall`.
         """
+        shards, block_size = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1, QUERY_BLOCK
         asked = _usable(queries, id_column, vector_column).distinct()
-        blocks = max(math.ceil(asked.count() / QUERY_BLOCK), 1)
-        shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
-        asked = asked.selectExpr(
-            "*", f"pmod(xxhash64(id, vector), {blocks}) AS block", f"explode(sequence(0, {shards - 1})) AS shard"
-        )
-        nodes = self.nodes.selectExpr("*", "size(vector) AS length", f"explode(sequence(0L, {blocks - 1})) AS block")
-
-        def look_up(shard: pa.Table, block: pa.Table) -> pa.Table:
-            if not len(shard) or not len(block):
-                return _HITS.empty_table()
-            graphs = (shard.filter(pc.field("band") == band).sort_by("node") for band in shard["band"].unique())
-            return pa.concat_tables(_search_graph(graph, block, k, beam, skip_own_id) for graph in graphs)
-
-        keys = ("shard", "length", "block")
-        left, right = (side.repartition(4 * shards * blocks, *keys).groupBy(*keys) for side in (nodes, asked))
-        hits = left.cogroup(right).applyInArrow(look_up, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+        asked = asked.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard", "1 AS turn")
+        nodes = self.nodes.selectExpr("*", "size(vector) AS length", "0 AS turn")
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, of_length in sorted_groups(batches, "length"):
+                graphs = []
+                for turn, rows in sorted_groups(of_length, "turn"):
+                    if turn == 0:
+                        graphs = _graphs(pa.Table.from_batches(rows))
+                        continue
+                    for block in (part for batch in rows for part in pa.table(batch).to_batches(block_size)):
+                        yield from (_search_graph(*graph, pa.table(block), k, beam, skip_own_id) for graph in graphs)
+
+        ordered = union_all([nodes, asked]).repartitionById(shards, "shard").sortWithinPartitions("length", "turn")
+        hits = ordered.mapInArrow(look_up, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
         distinct = hits.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -130,9 +134,20 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     return rows.where(f"id IS NOT NULL AND {sound}").withColumn("length", F.size("vector"))
 
 
-def _search_graph(nodes: pa.Table, block: pa.Table, k: int, beam: int | None, skip_own_id: bool) -> pa.Table:
-    graph = ProximityGraph(_matrix(nodes["vector"]), _matrix(nodes["edges"]), np.flatnonzero(nodes["entry"]))
-    queries, members = _matrix(block["vector"]), nodes["ids"].combine_chunks()
+def _graphs(shard: pa.Table) -> list[tuple[ProximityGraph, pa.ListArray]]:
+    """The graph of each band, with the ids of its nodes."""
+    graphs = []
+    for band in shard["band"].unique():
+        nodes = shard.filter(pc.field("band") == band).sort_by("node")
+        graph = ProximityGraph(_matrix(nodes["vector"]), _matrix(nodes["edges"]), np.flatnonzero(nodes["entry"]))
+        graphs.append((graph, nodes["ids"].combine_chunks()))
+    return graphs
+
+
+def _search_graph(
+    graph: ProximityGraph, members: pa.ListArray, block: pa.Table, k: int, beam: int | None, skip_own_id: bool
+) -> pa.RecordBatch:
+    queries = _matrix(block["vector"])
     found = graph.nearest(queries, max(beam, k + 1)) if beam else graph.scan(queries, 2 * k + 1)
     query, slot = np.nonzero(found >= 0)
     node = found[query, slot]
@@ -151,7 +166,7 @@ def _search_graph(nodes: pa.Table, block: pa.Table, k: int, beam: int | None, sk
         ids, hit = ids[others], hit[others]
     query, score = query[hit], score[hit]
     best = np.lexsort((ids, -score, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return pa.table([query_ids[query[best]], ids[best], score[best]], schema=_HITS)
+    return pa.record_batch([query_ids[query[best]], ids[best], score[best]], schema=_HITS)
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
