@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdigrid.llm.staging import stored
+from verdigrid.llm.staging import observed, stored
+from verdigrid.operators.skew import lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
@@ -60,6 +62,21 @@ def skewed_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], uses:
     return found.select(*rows.columns, "_found.*")
 
 
+def with_file_position(table: DataFrame, name: str = "position") -> DataFrame:
+    """Add each row's number, from 0, in the order of the files that Spark wrote it to; no row is shuffled.
+
+    Rows that don't come straight from files are first written in the order they have.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_file_position(stored(table), name)
+    rows = wrap(table, file=origin["file_path"], index=origin["row_index"])
+    sizes = rows.groupBy("file").agg((F.max("index") + 1).alias("rows"))
+    starts = observed(totals_before(sizes, [F.length("file"), "file"], start=F.col("rows")))
+    return unwrap(lookup_join(rows, starts, ["file"], ["index"]), **{name: F.col("start") + F.col("index")})
+
+
 def totals_before(frame: DataFrame, order: Sequence[Column | str], /, **amounts: Column) -> DataFrame:
     """Add, under the name of each integer amount, its sum over all rows that come earlier in ``order``.
 
