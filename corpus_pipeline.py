@@ -4,12 +4,12 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of the documents.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdigrid.llm import jobs
 from verdigrid.llm.boilerplate import remove_boilerplate
-from verdigrid.llm.frames import unwrap, wrap
+from verdigrid.llm.frames import unwrap, with_file_position, wrap
 from verdigrid.llm.mixing import cyclic_weights, mix_sources
 from verdigrid.llm.near_duplicates import drop_near_duplicates
 from verdigrid.llm.quality import keep_good
@@ -18,34 +18,53 @@ from verdigrid.llm.staging import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, learnt from the folder's labels, rejects. A null text scores as empty."""
+    """Drop the documents that the classifier, learnt from the folder's labels, rejects.
+
+    A text of any length is scored whole, and a null text as empty. Repeated rows all stay or all go. Extra
+    columns stay as they are, whatever their names, and an empty table gives no rows.
+    """
     return keep_good(docs, jobs.quality_model(spark, sf_dir), jobs.MIN_QUALITY)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a source repeats, and count ``n_chars`` anew. Every document stays, and null stays null."""
+    """Drop the lines that many different texts of a source have, and count ``n_chars`` anew.
+
+    Every row stays, and a null text stays null. Copies and repeated rows count as one text, so they keep their
+    own lines, however many. Extra columns stay as they are, whatever their names, and an empty table gives no rows.
+    """
     cleaned = remove_boilerplate(_essentials(docs))
     return unwrap(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Documents without words or ids stay."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Texts of any length are compared whole. Documents without words or ids stay, and of repeated rows one.
+    Extra columns stay as they are, whatever their names, and an empty table gives no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until the sources weigh 5, 2, 1 in turn. Documents without words go."""
+    """Repeat or drop documents until the sources weigh 5, 2, 1 in turn, and sort them into the order of the mix.
+
+    Documents of any length are taken whole, and those without words go. Null is a source, and repeated rows each
+    count. Extra columns stay as they are, whatever their names, and an empty table gives no rows.
+    """
     mixed = mix_sources(_essentials(docs), cyclic_weights(docs, jobs.SOURCE_WEIGHTS))
-    return unwrap(mixed.documents, text=F.col("text"))
+    return unwrap(stored(mixed.documents).orderBy("position"), text=F.col("text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row. Each ``repeat`` of a document gets a segmentation of its own; a null text has no ids."""
-    texts = docs.select("doc_id", "source", "text", F.xxhash64("doc_id", "source", "text").alias("content"))
-    repeats = texts.withColumn("repeat", F.row_number().over(Window.partitionBy("content").orderBy("doc_id")) - 1)
+    """Encode every row, and give it its ``position`` in the order in which the documents were stored.
+
+    Each repeat of a document gets a segmentation of its own. Texts of any length are encoded whole, and null and
+    empty ones have no ids. Extra columns are left out, whatever their names, and an empty table gives no rows.
+    """
+    texts = with_file_position(docs).select("doc_id", "source", "position", "text")
     model = load_piece_model(jobs.tokenizer_path(jobs.PIECE_MODEL))
-    encoded = encode_pieces(repeats.drop("content"), model, key_columns=["doc_id", "repeat"])
-    return encoded.selectExpr("doc_id", "source", "repeat", "bigint(size(ids)) AS n_tokens", "lossless", "ids")
+    encoded = encode_pieces(texts, model, key_columns=["doc_id", "position"])
+    return encoded.selectExpr("doc_id", "source", "position", "bigint(size(ids)) AS n_tokens", "lossless", "ids")
 
 
 STAGES = [
