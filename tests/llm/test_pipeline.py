@@ -6,6 +6,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from tests.llm.corpus import edited, frame, keeps_clashing_columns, odd_texts, prose
 from verdigrid.llm import jobs
+from verdigrid.llm.mixing import cyclic_weights, mix_sources
 from verdigrid.llm.staging import stored
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
@@ -50,5 +51,20 @@ def test_planted_faults_go_and_clean_documents_stay(spark, tmp_path):
     assert len({tuple(row.ids) for row in encoded}) == len(encoded) > len({row.doc_id for row in encoded})
 
 
+def test_one_of_three_copies_and_a_very_long_text_come_out_whole_and_in_the_order_of_the_mix(spark, tmp_path, spread):
+    texts = {n: "\n".join(prose(7 * n + line, 50) for line in range(3)) for n in range(140)}
+    texts |= {98: texts[5], 99: texts[5], 140: "\n".join(prose(1000 + line, 50) for line in range(700))}
+    rows = [(n, text, "b" if n < 100 else "a", len(text)) for n, text in texts.items()]
+    folder = write_tables(spark, tmp_path, rows, [(n, 1) for n in texts])
+    encoded = sorted(corpus_pipeline.run(spark, folder).collect(), key=lambda row: row.position)
+
+    distinct = jobs.read_table(spark, folder, "documents").where("doc_id NOT IN (98, 99)")
+    mixed = mix_sources(distinct, cyclic_weights(distinct, jobs.SOURCE_WEIGHTS)).documents.orderBy("position")
+    assert [(row.position, row.doc_id) for row in encoded] == list(enumerate(row.doc_id for row in mixed.collect()))
+    library = SentencePieceProcessor(model_file=jobs.tokenizer_path(jobs.PIECE_MODEL))
+    assert all(library.decode(row.ids) == texts[row.doc_id] for row in encoded)
+    assert {row.doc_id for row in encoded} >= {5, 140}
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
