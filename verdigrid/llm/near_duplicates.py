@@ -218,7 +218,8 @@ def _confirmed_links(members: DataFrame, lists: DataFrame, rule: _Exact, folder:
     crowded = observed(_linkable(compared.frame.where("blocks > 1"), rule), folder, apart=f"count_if({_APART})")
     if not crowded.facts["apart"]:
         return links
-    listed = crowded.frame.join(lists.selectExpr("node", "group AS list").distinct(), "node")
+    once_each = crowded.frame.where("node != pivot OR block = 0")
+    listed = once_each.join(lists.selectExpr("node", "group AS list").distinct(), "node")
     return links.union(_links_across_blocks(listed.withColumn("group", F.xxhash64("group", "list")), rule))
 
 
