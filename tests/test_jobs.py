@@ -12,7 +12,17 @@ def empty(tmp_path_factory) -> Tables:
 
 
 # These learn something from their input before they plan the rest, so they have the most to lose without any.
-LOOK_AHEAD = {"build_pyramid", "classify_colors", "distance_to_water", "ingest_layer_folder", "seamless_mosaic"}
+LOOK_AHEAD = {
+    "build_pyramid",
+    "classify_colors",
+    "compare_stored_layers",
+    "distance_to_water",
+    "field_acreage",
+    "ingest_layer_folder",
+    "seamless_mosaic",
+    "vegetation_totals",
+    "zonal_summary",
+}
 
 
 @pytest.mark.parametrize("job", [job if job in LOOK_AHEAD else thorough(job) for job in cli.JOBS])
