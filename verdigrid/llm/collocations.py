@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.sql import named
 from verdigrid.llm.batches import portions
-from verdigrid.llm.frames import skewed_lookup, text_or_empty
+from verdigrid.llm.frames import skewed_lookup, text_or_empty, totals_before
 from verdigrid.llm.kernels.arrays import GOLDEN, mix, owners
 from verdigrid.llm.kernels.spelled_words import SpelledWords, spelling_table
 from verdigrid.llm.staging import observed, stored
@@ -29,8 +29,6 @@ PORTION_BYTES = 6 << 20
 SIEVE_BITS = 1 << 28
 
 _SIEVE_BITS_PER_PAIR = 64
-# A language's phrases are ranked in this many lanes first, so that one task sees only the best of each.
-_RANKING_LANES = 256
 _SPELLING = spelling_table(blanks=b"\t", breaks=b".,;:!?\x0b\x0c\r")
 
 
@@ -86,12 +84,14 @@ def collocations(counts: DataFrame, places: int = 2000, nested_percent: int = 10
 
     score = "(1000 * CAST(a AS DECIMAL(38)) * n) div (CAST(l AS DECIMAL(38)) * r)"
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(*named(weakest=f"min(struct({score} AS score, cut, l, r))"))
-    ranked = weakest.select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
-    columns = ranked.columns
-    for rivals in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_LANES))], ["lang"]):
-        order = Window.partitionBy(*rivals).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= places)
-    return ranked.select("lang", F.col("rank").cast("long"), *columns[1:])
+    scored = stored(weakest.select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"))
+
+    # A range sort ranks the phrases, so that no task sees all those of a language.
+    numbered = totals_before(scored, ["lang", F.desc("score"), F.desc("a"), "phrase"], place=F.lit(1))
+    sizes = scored.groupBy("lang").agg(*named(phrases="count(*)"))
+    starts = totals_before(sizes, ["lang"], start=F.col("phrases"))
+    ranked = skewed_lookup(numbered, starts, ["lang"], "phrases", F.col("phrase"))
+    return ranked.selectExpr("lang", "place - start + 1 AS rank", *scored.columns[1:]).where(F.col("rank") <= places)
 
 
 def _standing_alone(candidates: DataFrame, nested_percent: int) -> DataFrame:
