@@ -334,14 +334,14 @@ def _encoded(slabs: Measured, vocabulary: DataFrame, types: int, folder: str) ->
         return observed(both.applyInArrow(renumber, _ENCODED), folder)
 
 
-def _trigram_totals(parcels: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _trigram_totals(parcels: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     """The columns of the distinct trigrams, sorted, with their counts added up as the parcels arrive."""
-    table = np.empty((5, 0), np.int64)
+    table = [np.empty(0, np.int64)] * 5
     for portion in portions((batch.drop_null() for batch in parcels), "payload", 6 << 20):
-        table = np.hstack([table, received(portion)[1:]])
-        position, which = distinct_rows(*table[:3])
-        uses, table = np.bincount(which, table[4]), table[:, position]
-        table[4] = uses
+        arrived = received(portion)[1:]
+        *columns, uses = map(np.concatenate, zip(table, arrived)) if len(table[0]) else arrived
+        position, which = distinct_rows(*columns[:3])
+        table = [*(column[position] for column in columns), np.bincount(which, uses).astype(np.int64)]
     return table
 
 
