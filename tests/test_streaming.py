@@ -106,6 +106,8 @@ def test_refused_weather_is_quarantined_once(spark, odd, tmp_path):
 def test_a_stream_without_any_file_yet(spark, tmp_path):
     (tmp_path / "weather_responses.parquet").mkdir()
     assert JOBS["stream_weather_daily"](spark, Tables(tmp_path).path).count() == 0
+    (tmp_path / "downloads").mkdir()
+    assert stream_scene_ingest(spark, tmp_path / "downloads").count() == 0
 
 
 def test_totals_are_added_up_once_for_all_batches(spark, odd, tmp_path, monkeypatch):
