@@ -17,6 +17,7 @@ CRAMPED_LIMITS = {
     "verdigrid.sources.polygons.STRETCH_BITS": 3,
     "verdigrid.operators.skew.LANE_ROWS": 3,
     "verdigrid.operators.cover.LONG_OUTLINE": 4,
+    "verdigrid.operators.zonal.DIRECT_CELLS": 0,
     "verdigrid.operators.components.TASK_EDGES": 12,
     "verdigrid.operators.regions.BLOCK_CELLS": 16,
     "verdigrid.operators.wavefront.BLOCK_CELLS": 16,

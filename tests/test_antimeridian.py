@@ -42,10 +42,15 @@ def test_a_ring_over_fiji_masks_its_two_halves_and_one_around_a_pole_its_cap(spa
         assert sorted(whole.collect()) == [(x, y, 256) for x in range(16)]
 
 
-def test_summaries_and_hectares_add_up_over_both_halves(spark, pacific):
+@pytest.mark.parametrize("direct_cells", [0, 1 << 25])
+def test_summaries_add_up_over_both_halves(spark, pacific, monkeypatch, direct_cells):
+    monkeypatch.setattr("verdigrid.operators.zonal.DIRECT_CELLS", direct_cells)
     answers = {row.request_id: row for row in zonal_summary(spark, pacific.path, antimeridian=True).collect()}
     assert (answers[FIJI].tiles, answers[POLAR].tiles) == (2, 16)
     assert answers[FIJI].score == pytest.approx(answers[WEST].score + answers[EAST].score)
+
+
+def test_hectares_add_up_over_both_halves(spark, pacific):
     hectares = dict(field_acreage(spark, pacific.path, antimeridian=True).select("field_id", "field_ha").collect())
     assert hectares[FIJI] == pytest.approx(hectares[WEST] + hectares[EAST])
 

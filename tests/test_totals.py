@@ -91,3 +91,10 @@ def test_dated_requests_are_answered_from_stored_totals(spark, odd, tmp_path):
     summaries.vegetation_totals(spark, odd.path, tmp_path)
     answers = summaries.timed_zonal_summary(spark, odd.path, catalog=f"{tmp_path}/timed")
     assert_rows(answers, odd.defined("timed_zonal_summary").to_pylist(), "request_id")
+
+
+def test_plain_tiles_get_a_tree_around_polygons_with_many_cells(spark, sample, monkeypatch):
+    monkeypatch.setattr("verdigrid.operators.zonal.DIRECT_CELLS", 1000)
+    monkeypatch.setattr("verdigrid.operators.zonal.covered_tiles", None)
+    answers = summaries.timed_zonal_summary(spark, sample.path)
+    assert_rows(answers, sample.defined("timed_zonal_summary").to_pylist(), "request_id")

@@ -33,12 +33,13 @@ _MAX_MILLIS = 2**63 // 1000
 
 @dataclass(frozen=True)
 class KeyIndex:
-    """The distinct positions of tiles, the ``zooms`` in use, and the most rows that one position has."""
+    """The distinct positions of tiles, the ``zooms`` in use, the most rows that one position has, and their number."""
 
     layout: WorldLayout
     keys: DataFrame
     zooms: list[int]
     depth: int
+    positions: int
 
     @classmethod
     def of(cls, tiles: TileSet, dated: bool = False) -> Self:
@@ -46,7 +47,7 @@ class KeyIndex:
         counts = tiles.frame.groupBy(*POSITION, *(named(time_ms="unix_millis(instant)") if dated else ())).count()
         index = measure(counts, zooms="collect_set(zoom)", depth="max(count)")
         zooms, depth = sorted(index.facts["zooms"] or []), index.facts["depth"] or 0
-        return cls(tiles.layout, index.frame.drop("count"), zooms, depth)
+        return cls(tiles.layout, index.frame.drop("count"), zooms, depth, index.rows)
 
     def at_zooms(self, frame: DataFrame) -> DataFrame:
         """Repeat each row for every ``zoom`` in use."""
@@ -123,6 +124,12 @@ def tiles_in_boxes(polygons: DataFrame, index: KeyIndex) -> DataFrame:
     return _pairs(_placed(polygons, index).drop("xs", "ys"), index)
 
 
+def most_pairs(polygons: DataFrame, index: KeyIndex) -> float:
+    """An upper bound on the rows of :func:`tiles_in_boxes` for polygons that each name one layer, zoom and time."""
+    area = "(max_x - min_x + 1D) * (max_y - min_y + 1D)"
+    return _placed(polygons, index).selectExpr(f"coalesce(sum(least({area}, {index.positions})), 0)").collect()[0][0]
+
+
 def tile_cover(polygons: DataFrame, index: KeyIndex) -> DataFrame:
     """The pairs of :func:`tiles_in_boxes` with their ``cuts`` and ``inside_cells``."""
     side = index.layout.tile_size
@@ -133,9 +140,9 @@ def tile_cover(polygons: DataFrame, index: KeyIndex) -> DataFrame:
     return with_inside_count(loops.groupBy(*identity).agg(*named(cuts="sort_array(flatten(collect_list(cuts)))")))
 
 
-def covered_tiles(polygons: DataFrame, tiles: TileSet) -> TileSet:
+def covered_tiles(polygons: DataFrame, tiles: TileSet, index: KeyIndex | None = None) -> TileSet:
     """One merged tile for each polygon that has a cell in it, with the polygon's columns and ``cuts``."""
-    index = KeyIndex.of(tiles, dated="time_ms" in polygons.columns)
+    index = index or KeyIndex.of(tiles, dated="time_ms" in polygons.columns)
     cover = tile_cover(polygons, index).where("inside_cells > 0")
     return join_tiles(cover, tiles, polygons.drop("ring").columns, index.depth)
 

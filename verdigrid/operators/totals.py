@@ -39,9 +39,9 @@ class TotalsTree:
         return cls(tiles, edges, measure(node_totals(merge_tiles(tiles), edges)))
 
     @classmethod
-    def around(cls, polygons: Outlines, tiles: TileSet, edges: Sequence[float] = VEGETATION_EDGES) -> Self:
+    def around(cls, polygons: Outlines, tiles: TileSet, edges: Sequence[float], depth: int | None = None) -> Self:
         """A tree that serves just these polygons. Each tile near them is added up once, however many cover it."""
-        near = merge_tiles(polygons.near(tiles.select_bands("red", "nir")))
+        near = merge_tiles(polygons.near(tiles.select_bands("red", "nir")), depth)
         return cls.of(near.with_frame(checkpoint(near.frame)), edges)
 
     @classmethod

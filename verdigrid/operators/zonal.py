@@ -8,7 +8,7 @@ from verdigrid.functions.cells import VEGETATION_EDGES, bin_tests, ndvi
 from verdigrid.functions.dates import utc_day
 from verdigrid.functions.sql import double, named, union_all, with_exprs
 from verdigrid.layout import FINEST_ZOOM
-from verdigrid.operators.cover import inside_cells
+from verdigrid.operators.cover import KeyIndex, cells_within, covered_tiles, inside_cells, most_pairs
 from verdigrid.operators.quadtree import Outlines
 from verdigrid.operators.skew import lookup_join
 from verdigrid.operators.totals import TotalsTree, summary_figures, tile_totals
@@ -18,6 +18,9 @@ from verdigrid.tiles import LEVEL, TileSet
 
 SERIES = ("field_id", *LEVEL)
 
+# Going through this many cells takes about as long as the extra steps of building a tree of totals.
+DIRECT_CELLS = 1 << 25
+
 
 class Questions:
     """Polygon requests reduced to the distinct things they ask, so that each is answered once."""
@@ -80,17 +83,21 @@ def answer_summaries(
     """The :func:`summary_figures` of each request, with ``status`` 'ok', 'empty' or 'bad_polygon'.
 
     Requests with a ``time_ms`` go to the timed one of ``catalogs``, the others to the spatial one. Plain
-    tiles first get a tree of totals, with bins between ``edges``, where the polygons lie. ``total`` is the
-    score as clients display it; ``reason`` says why a polygon was refused.
+    tiles get histogram bins between ``edges``; a tree of totals has its own. ``total`` is the score as
+    clients display it; ``reason`` says why a polygon was refused.
     """
     questions, summaries = Questions(requests, [*LEVEL, "time_ms"], axis_order), []
     for catalog in catalogs:
         tiles = catalog if isinstance(catalog, TileSet) else catalog.tiles
         asked = questions.accepted().where(f"zoom BETWEEN 0 AND {FINEST_ZOOM}")
         asked = asked.where("time_ms IS NOT NULL") if tiles.timed else asked.where("time_ms IS NULL").drop("time_ms")
-        polygons = Outlines.of(cut_at_antimeridian(asked, tiles.layout) if antimeridian else asked, tiles.layout)
-        tree = TotalsTree.around(polygons, tiles, edges) if catalog is tiles else catalog
-        summaries.append(tree.summarise(polygons).drop(*LEVEL, "time_ms"))
+        if antimeridian:
+            asked = cut_at_antimeridian(asked, tiles.layout)
+        if catalog is tiles:
+            summary = _without_stored_totals(asked, questions.narrow(tiles), edges)
+        else:
+            summary = catalog.summarise(Outlines.of(asked, tiles.layout))
+        summaries.append(summary.drop(*LEVEL, "time_ms"))
     return with_exprs(
         questions.hand_out(union_all(summaries)),
         reason="nullif(status, 'ok')",
@@ -165,5 +172,15 @@ def yearly_percentiles(fields: DataFrame, tiles: TileSet, percents: Sequence[int
     return sketched.where("readings > 0").select(*SERIES, "image_year", "readings", *named(**picks))
 
 
+def _without_stored_totals(asked: DataFrame, tiles: TileSet, edges: Sequence[float]) -> DataFrame:
+    """Add up a tree where the polygons lie, unless they have so few cells that visiting them all is quicker."""
+    index = KeyIndex.of(tiles, dated=tiles.timed)
+    if most_pairs(asked, index) * tiles.tile_cells > DIRECT_CELLS:
+        polygons = Outlines.of(asked, tiles.layout)
+        return TotalsTree.around(polygons, tiles, edges, index.depth).summarise(polygons)
+    cells = cells_within(covered_tiles(asked, tiles.select_bands("red", "nir"), index))
+    return tile_totals(cells, ["question"], edges).groupBy("question").agg(*summary_figures(edges))
+
+
 def _ndvi_cells(polygons: DataFrame, tiles: TileSet) -> DataFrame:
     return with_exprs(inside_cells(polygons, tiles.select_bands("red", "nir")), value=ndvi("red", "nir"))
