@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest.mock import Mock
 
@@ -170,3 +172,21 @@ def test_a_streamed_tree_audits_only_changed_folders_and_splits_large_files(spar
 def test_a_tree_that_tasks_cannot_open_is_streamed_by_whole_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("verdigrid.sources.trees._ARROW_SCHEMES", ())
     assert stream_scene_ingest(spark, write_tree(tmp_path, made_up.scene_folder("l é/s+1"))).count() == 4
+
+
+@pytest.mark.thorough
+def test_a_running_stream_picks_up_a_folder_and_commits_nothing_while_idle(spark, tmp_path):
+    store, downloads = Store(spark, tmp_path / "out"), write_tree(tmp_path / "downloads", made_up.scene_folder("l/s"))
+    os.utime(downloads / "l" / "s", (10**9, 10**9))
+    (tmp_path / "in").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_scene_ingest, spark, tmp_path / "in", store.root, every="1 second")
+        while not running.done() and not (spark.streams.active and spark.streams.active[0].lastProgress):
+            time.sleep(0.2)
+        (downloads / "l").rename(tmp_path / "in" / "l")
+        (query,) = spark.streams.active
+        later = query.lastProgress["batchId"] + 4
+        while query.isActive and query.lastProgress["batchId"] < later:
+            time.sleep(0.2)
+        query.stop()
+    assert running.result().count() == 4 and len(store.steps()) == 1
