@@ -6,13 +6,13 @@ import random
 import pytest
 
 from tests import brute_force, made_up
-from tests.support import Tables, assert_rows, rows_of, scanned
+from tests.support import Tables, assert_rows, rows_of, scanned, thorough
 from verdigrid.operators.quadtree import Outlines
 from verdigrid.operators.totals import TotalsTree, store_totals
 from verdigrid.operators.zonal import vegetation_summary
 from verdigrid.plans import summaries
 from verdigrid.sources.tables import TABLE_LAYOUT, read_tiles
-from verdigrid.storage.catalog import Catalog
+from verdigrid.storage.catalog import CROWN, TOTALS, Catalog, delete_tiles, write_tiles
 
 POLYGON = ["question", "layer", "zoom"]
 RINGS = "question INT, layer STRING, zoom INT, ring ARRAY<STRUCT<lat DOUBLE, lng DOUBLE>>"
@@ -77,7 +77,7 @@ def test_totals_lapse_with_their_layer_and_only_that_is_added_up_again(spark, tm
         assert TotalsTree.stored(catalog, catalog.tiles()) is None
         roots = summaries.vegetation_totals(spark, catalog.root).where("shift = 15")
     assert dict(roots.select("layer", "mean").collect()) == {"a": 80, "b": 50}
-    assert [write.partitions for write in catalog.record().added] == [[("a", "13")]]
+    assert [{*write.partitions} for write in catalog.record().added] == [{("a", "13", "48"), ("a", "13", CROWN)}]
     assert TotalsTree.stored(catalog, catalog.tiles(), edges=(10, 90)) is None
 
     # All tiles are ruined on purpose: this polygon's outline touches none, so none may be read.
@@ -87,6 +87,46 @@ def test_totals_lapse_with_their_layer_and_only_that_is_added_up_again(spark, tm
     assert (answer.cells, answer.mean, answer.total) == (256, 80, "8000.00")
 
 
+def test_a_large_tree_opens_only_the_partitions_of_the_nodes_reached(spark, country):
+    tree = TotalsTree.stored(country, country.tiles())
+    corners = [("l", 13, 0, made_up.MIDDLE + x, made_up.MIDDLE + y) for x, y in ((1, 0), (31, 31))]
+    reached = spark.createDataFrame([*corners, ("l", 13, 15, 0, 0)], "layer STRING, zoom INT, shift INT, x INT, y INT")
+    assert scanned(tree.nodes.frame, "score")["files"] == 65
+    assert scanned(tree.holding(reached), "score")["files"] == 3
+
+
+@pytest.mark.parametrize("partition_tiles", [64, thorough(2)])
+def test_a_delivery_has_only_its_own_partitions_added_up_again(spark, tmp_path, monkeypatch, partition_tiles):
+    def strip(name, columns, first_id):
+        rows = [made_up.tile_row(first_id + x, "l", gaps=x / 99) | {"x": made_up.MIDDLE + x} for x in columns]
+        return read_tiles(spark, Tables.write(tmp_path / name, layer_tiles=rows).path)
+
+    monkeypatch.setattr("verdigrid.storage.catalog.PARTITION_CELLS", partition_tiles * 256)
+    catalog = Catalog(spark, tmp_path / "out")
+    catalog.save(strip("first", range(0, 80, 4), 100))
+    store_totals(catalog)
+    old_files = list((tmp_path / "out" / "tiles").rglob("*.parquet"))
+    # One tile is overlaid, one opens a new partition, and two go that were the last of theirs.
+    with catalog.commit() as draft:
+        write_tiles(draft, strip("second", [8, 90], 0), replaces="nothing")
+        delete_tiles(draft, spark.createDataFrame([(140,), (144,)], "tile_id BIGINT"))
+    lapsed = catalog.partitions("tiles") - catalog.partitions(TOTALS)
+    tiles, asked = read_tiles(spark, catalog.root), polygons(spark, [(4.5, -70), (200, -70), (200, 70), (4.5, 70)])
+    patched = TotalsTree.stored(catalog, tiles).summarise(Outlines.of(asked, TABLE_LAYOUT))
+    assert_rows(patched, rows_of(vegetation_summary(asked, tiles, POLYGON)), "question")
+
+    whole = TotalsTree.of(tiles).nodes.frame
+    # The other partitions' tiles are ruined on purpose, so reading them would fail.
+    for file in old_files:
+        if ("l", "13", file.parent.name.removeprefix("z_prefix=")) not in lapsed:
+            file.write_bytes(b"made up")
+    for _ in range(2):
+        store_totals(catalog)
+    assert len(lapsed) == 2 and catalog.steps().count(TOTALS) == 2
+    assert {*catalog.record().added[0].partitions} == {*lapsed, ("l", "13", CROWN)}
+    assert_rows(catalog.read(TOTALS).select(*whole.columns), rows_of(whole), "shift x y")
+
+
 def test_dated_requests_are_answered_from_stored_totals(spark, odd, tmp_path):
     summaries.vegetation_totals(spark, odd.path, tmp_path)
     answers = summaries.timed_zonal_summary(spark, odd.path, catalog=f"{tmp_path}/timed")

@@ -5,6 +5,7 @@ with the few nodes that span its bounding box. Only nodes that hold stored tiles
 an edge touches are divided, so the work grows with the outline where there is imagery, and never with the area.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -30,10 +31,10 @@ _ROOT_SHIFT = f"int((zoom + {STEP - 1}) div {STEP} * {STEP})"
 _MARKS = 1 << 22
 
 
-def with_ancestors(tiles: DataFrame) -> DataFrame:
-    """Repeat each row of a tile for every node that holds it, from the tile itself up to the root."""
-    repeated = with_exprs(tiles, shift=f"explode(sequence(0, {_ROOT_SHIFT}, {STEP}))")
-    return with_exprs(repeated, x="shiftright(x, shift)", y="shiftright(y, shift)")
+def with_ancestors(nodes: DataFrame, shift: int = 0) -> DataFrame:
+    """Repeat each row of a tile, or of a node of this ``shift``, for itself and every node above it up to the root."""
+    repeated = with_exprs(nodes, shift=f"explode(sequence({shift}, {_ROOT_SHIFT}, {STEP}))")
+    return with_exprs(repeated, **{axis: f"shiftright({axis}, shift - {shift})" for axis in "xy"})
 
 
 @dataclass(frozen=True)
@@ -74,25 +75,27 @@ class Outlines:
         above = (mark("unix_millis(instant)", shift, f"x >> {shift}", f"y >> {shift}") for shift in self.shifts)
         return tiles.where(self.table.in_range & reduce(or_, (own.isin(marks) for own in above)))
 
-    def cover(self, nodes: Measured) -> DataFrame:
+    def cover(self, nodes: Measured, holding: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Pair the polygons with the stored ``nodes`` that hold their inside cells, each cell in exactly one.
 
         A node wholly inside has null ``cuts``; all others are single tiles with the ``cuts`` of
-        :mod:`verdigrid.operators.cover`.
+        :mod:`verdigrid.operators.cover`. Given some keys, ``holding`` may offer a part of ``nodes`` that has them.
         """
         side, boxes = self.layout.tile_size, self.table.frame
-        for _ in range(max(self.shifts) // STEP):
-            boxes = _divided(self._join(_classified(boxes, self.identity, side), nodes, "left_semi"))
-        cover = with_cuts(self._join(_classified(boxes, self.identity, side), nodes, "inner"), side)
-        return with_inside_count(with_exprs(cover, cuts="sort_array(cuts)")).where("cuts IS NULL OR inside_cells > 0")
-
-    def _join(self, reached: DataFrame, nodes: Measured, how: str) -> DataFrame:
-        """A small tree is broadcast. Of a large one only the nodes reached are fetched, and popular ones are salted."""
         keys = [name for name in NODE if name in nodes.frame.columns]
-        if not nodes.small:
+
+        def join(reached: DataFrame, how: str) -> DataFrame:
+            # A small tree is broadcast. Of a large one only the nodes reached are fetched, and popular ones are salted.
+            if nodes.small:
+                return lookup_join(reached, nodes, keys, self.identity, how)
             reached = checkpoint(reached.repartition(*self.identity, "x", "y"))
-            nodes = measure(matching(nodes.frame, reached, keys, keys))
-        return lookup_join(reached, nodes, keys, self.identity, how)
+            fetched = matching(holding(reached) if holding else nodes.frame, reached, keys, keys)
+            return lookup_join(reached, fetched, keys, self.identity, how)
+
+        for _ in range(max(self.shifts) // STEP):
+            boxes = _divided(join(_classified(boxes, self.identity, side), "left_semi"))
+        cover = with_cuts(join(_classified(boxes, self.identity, side), "inner"), side)
+        return with_inside_count(with_exprs(cover, cuts="sort_array(cuts)")).where("cuts IS NULL OR inside_cells > 0")
 
 
 def _classified(boxes: DataFrame, identity: list[str], side: int) -> DataFrame:

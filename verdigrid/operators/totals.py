@@ -1,7 +1,9 @@
 """Vegetation totals for every node of a quadtree, so that a polygon's summary reads only the tiles on its outline.
 
 Every figure of a summary comes from sums over tiles, so a node's totals stand for all the tiles below it.
-A catalog can keep them beside its tiles, where they lapse layer by layer as tiles are written.
+A catalog can keep them beside its tiles and in the same partitions; nodes larger than a partition form the
+*crown* of their level. Writing tiles lets the totals of their partitions and the crown lapse. To make up for
+that, only those partitions' tiles are read, and of the other partitions just the totals of their largest nodes.
 """
 
 from collections.abc import Sequence
@@ -15,10 +17,14 @@ from verdigrid.functions.cells import VEGETATION_EDGES, bin_tests, ndvi_percent
 from verdigrid.functions.sql import named, union_all, with_exprs
 from verdigrid.operators.cover import cells_within, join_tiles
 from verdigrid.operators.merge import merge_tiles
-from verdigrid.operators.quadtree import Outlines, with_ancestors
-from verdigrid.storage.catalog import TILES, TOTALS, Catalog
+from verdigrid.operators.quadtree import STEP, Outlines, with_ancestors
+from verdigrid.storage.catalog import CROWN, PARTITION, TILES, TOTALS, Catalog, in_partitions, tiles_in, z_prefix
 from verdigrid.storage.scratch import Measured, checkpoint, measure
-from verdigrid.tiles import LEVEL, POSITION, TileSet
+from verdigrid.storage.store import Partition, Tables
+from verdigrid.tiles import POSITION, TileSet
+
+# Stored totals still serve while at most this share of the partitions must be added up on the spot.
+LAPSED_SHARE = 0.25
 
 # A row group of stored totals has as many nodes as one of 16-cell tiles has tiles.
 _ROW_CELLS = 256
@@ -31,6 +37,7 @@ class TotalsTree:
     tiles: TileSet
     edges: Sequence[float]
     nodes: Measured
+    prefix_shift: int | None = None
 
     @classmethod
     def of(cls, tiles: TileSet, edges: Sequence[float] = VEGETATION_EDGES) -> Self:
@@ -46,45 +53,61 @@ class TotalsTree:
 
     @classmethod
     def stored(cls, catalog: Catalog, tiles: TileSet, edges: Sequence[float] = VEGETATION_EDGES) -> Self | None:
-        """The tree that a catalog keeps over its ``tiles``; None unless it has these ``edges`` and all layers."""
+        """The tree that a catalog keeps over its ``tiles``, with what has lapsed added up afresh but not stored.
+
+        None if the catalog has no totals for these ``edges``, or lacks more than ``LAPSED_SHARE`` of them.
+        """
         noted = catalog.properties.get(TOTALS)
-        if not noted or noted["edges"] != list(edges) or _layers_without_totals(catalog):
+        if not noted or noted["edges"] != list(edges):
             return None
-        nodes = Measured(catalog.read(TOTALS), noted["rows"], noted["size"], {}, F.lit(True))
-        return cls(tiles.select_bands("red", "nir"), edges, nodes)
+        gaps = _Gaps.of(catalog)
+        if len(gaps.partitions) > LAPSED_SHARE * len(catalog.partitions(TILES)):
+            return None
+        frame, rows, size = catalog.read(TOTALS), noted["rows"], noted["size"]
+        if gaps:
+            fresh = measure(gaps.nodes(edges))
+            frame, rows, size = frame.unionByName(fresh.frame), rows + fresh.rows, size + fresh.size
+        nodes = Measured(frame, rows, size, {}, F.lit(True))
+        return cls(tiles.select_bands("red", "nir"), edges, nodes, gaps.prefix_shift)
+
+    def holding(self, wanted: DataFrame) -> DataFrame:
+        """At least the nodes with the keys of ``wanted``. Of a stored tree, only their partitions are opened."""
+        if self.prefix_shift is None:
+            return self.nodes.frame
+        return self.nodes.frame.where(in_partitions(_with_prefix(wanted.where("least(x, y) >= 0"), self.prefix_shift)))
 
     def summarise(self, polygons: Outlines) -> DataFrame:
         """The :func:`summary_figures` of each polygon that has a cell in a stored tile."""
-        identity, cover = polygons.identity, checkpoint(polygons.cover(self.nodes))
+        identity, cover = polygons.identity, checkpoint(polygons.cover(self.nodes, self.holding))
         border = join_tiles(cover.where("cuts IS NOT NULL").select(*identity, "x", "y", "cuts"), self.tiles, identity)
         parts = union_all([cover.where("cuts IS NULL"), tile_totals(cells_within(border), identity, self.edges)])
         return parts.groupBy(*identity).agg(*summary_figures(self.edges))
 
 
 def store_totals(catalog: Catalog, edges: Sequence[float] = VEGETATION_EDGES) -> None:
-    """Bring a catalog's table ``totals`` up to date. Layers that still have theirs for these ``edges`` aren't read."""
-    noted, tiles = catalog.properties.get(TOTALS), catalog.tiles().select_bands("red", "nir")
-    if not noted or noted["edges"] != list(edges):
-        noted = {"edges": list(edges), "rows": 0, "size": 0}
-    elif lacking := _layers_without_totals(catalog):
-        tiles = tiles.where(F.col("layer").isin(lacking))
-    else:
+    """Bring a catalog's table ``totals`` up to date. Tiles that still have theirs for these ``edges`` aren't read."""
+    noted = catalog.properties.get(TOTALS)
+    comparable = noted and noted["edges"] == list(edges)
+    if comparable and not _Gaps.of(catalog):
         return
-    nodes = with_exprs(node_totals(merge_tiles(tiles), edges), square="struct(x div 1024, y div 1024)")
-    ordered = nodes.hint("rebalance", *LEVEL, "square").drop("square").sortWithinPartitions(*LEVEL, "shift", "x", "y")
     with catalog.commit(TOTALS) as draft:
-        new = measure(ordered, keep=lambda rows: draft.replace(TOTALS, rows, LEVEL, _ROW_CELLS))
+        if not comparable or not draft.partitions(TOTALS):
+            draft.drop(TOTALS, {()})
+            noted = {"edges": list(edges), "rows": 0, "size": 0}
+        nodes = _Gaps.of(draft).nodes(edges)
+        ordered = nodes.hint("rebalance", *PARTITION).sortWithinPartitions(*PARTITION, "shift", "x", "y")
+        new = measure(ordered, keep=lambda rows: draft.append(TOTALS, rows, PARTITION, _ROW_CELLS))
         # Totals that have lapsed still count here, so these are upper bounds.
         draft.properties[TOTALS] = noted | {"rows": noted["rows"] + new.rows, "size": noted["size"] + new.size}
 
 
-def node_totals(merged: TileSet, edges: Sequence[float]) -> DataFrame:
-    """The sums of :func:`tile_totals` for every node that holds a tile."""
+def node_totals(merged: TileSet, edges: Sequence[float], *shares: DataFrame) -> DataFrame:
+    """The sums of :func:`tile_totals` for every node that holds a tile, plus the ``shares`` of other tiles in nodes."""
     cells = merged.cells()
     keys = [*POSITION, "time_ms"] if merged.timed else list(POSITION)
     per_tile = tile_totals(with_exprs(cells, time_ms="unix_millis(instant)") if merged.timed else cells, keys, edges)
     sums = {name: f"sum({name})" for name in per_tile.columns if name not in keys}
-    return with_ancestors(per_tile).groupBy(*keys, "shift").agg(*named(**sums))
+    return union_all([with_ancestors(per_tile), *shares]).groupBy(*keys, "shift").agg(*named(**sums))
 
 
 def tile_totals(cells: DataFrame, by: Sequence[str], edges: Sequence[float]) -> DataFrame:
@@ -110,6 +133,41 @@ def summary_figures(edges: Sequence[float]) -> list[Column]:
     )
 
 
-def _layers_without_totals(catalog: Catalog) -> list[str]:
-    with_tiles, with_totals = ({layer for layer, *_ in catalog.partitions(table)} for table in (TILES, TOTALS))
-    return sorted(with_tiles - with_totals)
+@dataclass(frozen=True)
+class _Gaps:
+    """The ``partitions`` of a catalog's tiles that have no totals, and the ``levels`` that lack their crown."""
+
+    tables: Tables
+    prefix_shift: int
+    partitions: set[Partition]
+    levels: set[Partition]
+
+    @classmethod
+    def of(cls, tables: Tables) -> Self:
+        with_tiles, with_totals = tables.partitions(TILES), tables.partitions(TOTALS)
+        prefix_shift = tables.properties[TILES]["prefix_shift"]
+        tall = {(layer, zoom) for layer, zoom, _ in with_tiles if int(zoom) > _top_shift(prefix_shift)}
+        levels = {level for level in tall if (*level, CROWN) not in with_totals}
+        return cls(tables, prefix_shift, with_tiles - with_totals, levels)
+
+    def __bool__(self) -> bool:
+        return bool(self.partitions or self.levels)
+
+    def nodes(self, edges: Sequence[float]) -> DataFrame:
+        """The rows that make the table of totals whole."""
+        shares, top = [], _top_shift(self.prefix_shift)
+        if self.levels and self.tables.partitions(TOTALS):
+            largest = self.tables.read(TOTALS, self.levels).where(f"shift = {top}")
+            shares.append(with_ancestors(largest, top).where(f"shift > {top}"))
+        merged = merge_tiles(tiles_in(self.tables, self.partitions, "red", "nir"))
+        return _with_prefix(node_totals(merged, edges, *shares), self.prefix_shift)
+
+
+def _top_shift(prefix_shift: int) -> int:
+    """The shift of the largest nodes that lie within one partition."""
+    return prefix_shift // 2 // STEP * STEP
+
+
+def _with_prefix(nodes: DataFrame, prefix_shift: int) -> DataFrame:
+    corner = z_prefix(prefix_shift, "shiftleft(x, shift)", "shiftleft(y, shift)")
+    return with_exprs(nodes, z_prefix=f"IF(shift > {_top_shift(prefix_shift)}, {CROWN}, {corner})")

@@ -64,7 +64,7 @@ def vegetation_totals(
 ) -> DataFrame:
     """Store a quadtree of vegetation totals in a catalog, and return each node's summary: an overview at every scale.
 
-    A node is a square of 2 ** ``shift`` tiles a side. The source is a catalog, of which only the layers written
+    A node is a square of 2 ** ``shift`` tiles a side. The source is a catalog, of which only the partitions written
     since the last run are read, or a folder with both tile tables, which are first merged into the catalogs
     ``spatial`` and ``timed``.
     """

@@ -8,20 +8,22 @@ from itertools import pairwise
 from operator import and_
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.functions.sql import named, with_exprs
 from verdigrid.functions.zorder import z_index, z_index_by_day
 from verdigrid.layout import FloatingLayout, WorldLayout, tile_extent
 from verdigrid.storage.scratch import checkpoint, measure
-from verdigrid.storage.store import Draft, Store, Tables
+from verdigrid.storage.store import Draft, Partition, Store, Tables
 from verdigrid.tiles import LEVEL, TileSet
 
 TILES = "tiles"
 ATTRIBUTES = "attributes"
 TOTALS = "totals"
 PARTITION = (*LEVEL, "z_prefix")
+# Totals are partitioned like their tiles. Those that span several partitions have this ``z_prefix``.
+CROWN = "-1"
 
 # A new catalog gets a partition for each square of about this many cells, 16,384 a side.
 PARTITION_CELLS = 1 << 28
@@ -46,7 +48,7 @@ class Catalog(Store):
     def tile(self, layer: str, zoom: int, x: int, y: int, instant: datetime | None = None) -> TileSet:
         """Look up one position, at one instant if given."""
         wanted, tiles = {"x": x, "y": y} | ({} if instant is None else {"instant": instant}), self.tiles(layer, zoom)
-        tiles = tiles.where(f"z_prefix = {_prefix(tiles.prefix_shift, str(max(x, 0)), str(max(y, 0)))}")
+        tiles = tiles.where(f"z_prefix = {z_prefix(tiles.prefix_shift, str(max(x, 0)), str(max(y, 0)))}")
         return tiles.where(reduce(and_, (F.col(name) == value for name, value in wanted.items())))
 
     def attributes(self) -> DataFrame:
@@ -62,11 +64,18 @@ class Catalog(Store):
         return written
 
 
+def tiles_in(tables: Tables, partitions: Collection[Partition], *bands: str) -> TileSet:
+    """Some ``bands`` of the tiles in some partitions; one that only other layers have is null."""
+    rows, known = tables.read(TILES, partitions), tables.properties[TILES]["bands"]
+    absent = {band: "cast(NULL AS ARRAY<INT>)" for band in known if band not in rows.columns}
+    return _as_tiles(tables, with_exprs(rows, **absent)).select_bands(*bands)
+
+
 def write_tiles(draft: Draft, tiles: TileSet, replaces: Literal["layers", "keys", "nothing"] = "layers") -> TileSet:
     """Add tiles to a commit and return them as stored.
 
     By default they replace whole layers of the same names, attributes included. Replacing only the tiles with
-    their keys rewrites the partitions that they fall into. Either way the totals of their layers lapse.
+    their keys rewrites the partitions that they fall into. Only the totals above what was written lapse.
     """
     form = draft.properties[TILES] = _form(tiles, draft.properties.get(TILES))
 
@@ -76,18 +85,19 @@ def write_tiles(draft: Draft, tiles: TileSet, replaces: Literal["layers", "keys"
     if replaces == "layers":
         written = draft.replace(TILES, arranged(tiles.frame), PARTITION, tiles.tile_cells, depth=1)
         draft.delete(ATTRIBUTES, written.select("layer"))
+        draft.drop(TOTALS, {partition[:1] for partition in draft.writes(TILES)[-1].partitions})
     elif replaces == "keys" and draft.partitions(TILES):
-        written = checkpoint(with_exprs(tiles.frame, z_index=index_of(tiles), z_prefix=_prefix(form["prefix_shift"])))
+        written = checkpoint(with_exprs(tiles.frame, z_index=index_of(tiles), z_prefix=z_prefix(form["prefix_shift"])))
         draft.replace(TILES, arranged(draft.with_others(TILES, written, tiles.keys)), PARTITION, tiles.tile_cells)
     else:
         written = draft.append(TILES, arranged(tiles.frame), PARTITION, tiles.tile_cells)
-    draft.drop(TOTALS, {partition[:1] for partition in draft.writes(TILES)[-1].partitions})
+    _drop_totals_above(draft, draft.writes(TILES)[-1].partitions)
     return tiles.with_frame(written.drop("z_prefix"))
 
 
 def delete_tiles(draft: Draft, labels: DataFrame) -> None:
     """Take out the tiles that agree with a row of ``labels`` on all its columns."""
-    draft.drop(TOTALS, {partition[:1] for partition in draft.delete(TILES, labels)})
+    _drop_totals_above(draft, draft.delete(TILES, labels))
 
 
 def drop_layers(draft: Draft, layers: Collection[str]) -> None:
@@ -103,8 +113,8 @@ def clustered(tiles: TileSet, prefix_shift: int = 62) -> TileSet:
 
     Rebalancing needs no sampling pass, keeps a small level in one file and splits a crowded stretch.
     """
-    stretch = _prefix(min(_index_bits(tiles, _STRETCH_CELLS), prefix_shift))
-    indexed = with_exprs(tiles.frame, z_index=index_of(tiles), z_prefix=_prefix(prefix_shift), stretch=stretch)
+    stretch = z_prefix(min(_index_bits(tiles, _STRETCH_CELLS), prefix_shift))
+    indexed = with_exprs(tiles.frame, z_index=index_of(tiles), z_prefix=z_prefix(prefix_shift), stretch=stretch)
     balanced = indexed.hint("rebalance", *LEVEL, "stretch").drop("stretch")
     return tiles.with_frame(balanced.sortWithinPartitions(*PARTITION, "z_index"))
 
@@ -117,16 +127,25 @@ def pruned(tiles: TileSet, wanted: DataFrame) -> TileSet:
     """
     if tiles.prefix_shift is None:
         return tiles
-    on_grid = with_exprs(wanted.where("least(x, y) >= 0"), z_prefix=_prefix(tiles.prefix_shift))
-    if (partitions := measure(on_grid.select(*PARTITION).distinct())).small:
-        # Spark prunes by each join key on its own, and only if the other side has a filter.
-        partition = F.xxhash64(*PARTITION)
-        tiles = tiles.where(partition.isin(F.broadcast(partitions.frame.where("zoom >= 0").select(partition))))
+    on_grid = with_exprs(wanted.where("least(x, y) >= 0"), z_prefix=z_prefix(tiles.prefix_shift))
+    tiles = tiles.where(in_partitions(on_grid))
     if set(tiles.keys) <= set(wanted.columns):
         tiles = tiles.where(index_filter(with_exprs(on_grid, z_index=index_of(tiles))))
     return tiles
 
 
+def in_partitions(wanted: DataFrame) -> Column:
+    """A condition under which Spark opens only the partitions that ``wanted`` names, or all if these are too many."""
+    partitions, name = measure(wanted.select(*PARTITION).distinct()), F.xxhash64(*PARTITION)
+    # Spark prunes by each join key on its own, and only if the other side has a filter.
+    return name.isin(F.broadcast(partitions.frame.where("zoom >= 0").select(name))) if partitions.small else F.lit(True)
+
+
+def z_prefix(shift: int, x: str = "x", y: str = "y") -> str:
+    """The partition of a tile within its level, in a catalog that has this prefix ``shift``."""
+    return f"shiftright({z_index(x, y)}, {shift})"
+
+
 def index_of(tiles: TileSet) -> str:
     """The ``z_index`` that a key of such tiles has in a catalog."""
     return z_index_by_day() if tiles.timed else z_index()
@@ -198,6 +217,10 @@ def describe(tiles: TileSet) -> DataFrame:
     return metadata_attributes(levels).unionByName(times_attributes(levels))
 
 
+def _drop_totals_above(draft: Draft, partitions: Collection[Partition]) -> None:
+    draft.drop(TOTALS, {*partitions, *((layer, zoom, CROWN) for layer, zoom, _ in partitions)})
+
+
 def _form(tiles: TileSet, stored: dict | None) -> dict:
     """What readers must know about the tiles. Layers of one catalog may differ only in their bands."""
     form = {
@@ -222,7 +245,3 @@ def _as_tiles(tables: Tables, rows: DataFrame) -> TileSet:
 def _index_bits(tiles: TileSet, cells: int) -> int:
     """How many low bits of the Z-index tell apart the tiles of a square of about so many ``cells``."""
     return max((cells // tiles.tile_cells).bit_length() - 1, 0)
-
-
-def _prefix(shift: int, x: str = "x", y: str = "y") -> str:
-    return f"shiftright({z_index(x, y)}, {shift})"
