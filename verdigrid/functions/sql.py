@@ -46,3 +46,8 @@ def clamp(value: str, low: str | int, high: str | int) -> str:
 def strip(text: str) -> str:
     """``text`` without white space of any kind at either end."""
     return f"regexp_replace({text}, r'(?U)^\\s+|\\s+$', '')"
+
+
+def stem(name: str) -> str:
+    """A file's ``name`` without its extension."""
+    return rf"regexp_replace({name}, r'\.[^.]*\z', '')"

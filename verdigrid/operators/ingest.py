@@ -1,6 +1,7 @@
 """From raster files to pyramided catalog layers: check, decode, resample, merge, build levels, commit."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +21,17 @@ from verdigrid.sources.scene_folders import (
     scene_patches,
     with_georeference,
 )
-from verdigrid.storage.catalog import Catalog
+from verdigrid.storage.catalog import Catalog, drop_layers
 from verdigrid.storage.scratch import checkpoint, measure
+from verdigrid.storage.store import Draft
 from verdigrid.tiles import LEVEL, RASTER, TileSet
 
 QUARANTINE = "quarantine"
 MIXED_ZOOMS = "mixed_zooms"
+FILES = "files"
+
+# The table of files is partitioned by this, so that a delivery meets only a part of the earlier ones.
+_SHELF = "pmod(hash(layer), 256)"
 
 
 def ingest_scene_folders(
@@ -78,18 +84,81 @@ def ingest_rasters(
     zoom or, in a floating layout, the grid. ``quarantine`` lists the files that aren't used, and those whose
     corrupt blocks were left out.
     """
+    layers = _resample_rasters(files, layout, method, multiband)
+    with catalog.commit() as draft:
+        written = write_layers(draft, layers.base, layers.top if pyramid else None)
+        refused = layers.verdicts.where("reason IS NOT NULL")
+        draft.replace(QUARANTINE, union_all([refused, layers.damage.report("file_path", "layer")]))
+    return written
+
+
+def add_multiband_files(draft: Draft, files: DataFrame, layout: WorldLayout, method: str) -> None:
+    """Add a delivery of GeoTIFFs to a commit, so that the layers are what :func:`ingest_rasters` makes of all so far.
+
+    A file takes its layer over if it comes no later by path than the one that held it. The table ``files`` has
+    a row for every file, with a ``reason`` if it isn't used; the log ``damaged`` lists those with corrupt blocks.
+    """
+    holders = files.select("layer", "file_path").limit(0)
+    if draft.partitions(FILES):
+        shelves = draft.partitions_for(FILES, with_exprs(files, shelf=_SHELF))
+        holders = draft.read(FILES, shelves).where("reason IS NULL").select(*holders.columns)
+    layers = _resample_rasters(files, layout, method, multiband=True, holders=holders)
+    ousted = checkpoint(holders.join(layers.verdicts.where("reason IS NULL"), "layer", "left_semi"))
+    # A file without any data brings no tiles that would replace those of its layer.
+    drop_layers(draft, [row.layer for row in ousted.select("layer").collect()])
+    write_layers(draft, layers.base, layers.top)
+
+    demoted = with_exprs(ousted.join(layers.verdicts, "file_path", "left_anti"), reason="'name_taken'")
+    verdicts = union_all([layers.verdicts.distinct(), demoted])
+    draft.upsert(FILES, with_exprs(verdicts, shelf=_SHELF), ["file_path"], ["shelf"])
+    draft.log("damaged", layers.damage.report("file_path", "layer"))
+
+
+def tile_totals(tiles: TileSet, *labels: str) -> DataFrame:
+    """Per tile, the columns ``labels``, the count of ``cells`` with any band, and each band's sum."""
+    sums = {f"{band}_sum": sum_data(band) for band in tiles.bands}
+    return tiles.frame.select(*labels, *named(cells=f"bigint({count_data(*tiles.bands)})", **sums))
+
+
+def band_totals(tiles: TileSet, *labels: str) -> DataFrame:
+    """Per tile and ``band`` (numbered from 0) with any value: the count, sum and range of its values."""
+    totals = (
+        f"""struct({number} AS band, bigint({count_data(band)}) AS cells, {sum_data(band)} AS value_sum,
+                   array_min({band}) AS value_min, array_max({band}) AS value_max)"""
+        for number, band in enumerate(tiles.bands)
+    )
+    return tiles.frame.selectExpr(*labels, f"inline(array({', '.join(totals)}))").where("cells > 0")
+
+
+@dataclass(frozen=True)
+class _Layers:
+    """The ``base`` tiles of layers, their ``top`` zoom, and as ``verdicts`` each file with any reason against it."""
+
+    base: TileSet
+    top: int | None
+    verdicts: DataFrame
+    damage: Damage
+
+
+def _resample_rasters(
+    files: DataFrame, layout: Layout, method: str, multiband: bool, holders: DataFrame | None = None
+) -> _Layers:
+    """``holders`` are the files that stored layers came from, which keep out those that follow them by path."""
     headers = files.select("file_path", "layer", raster_header(files).alias("raster"))
     headers = checkpoint(headers.select("file_path", "layer", "raster.*"))
     floating = isinstance(layout, FloatingLayout)
     too_fine = "false" if floating else f"{layout.zoom_for()} > {FINEST_ZOOM}"
     usable = headers.where(f"problem IS NULL AND NOT {too_fine}")
+    if holders is not None:
+        usable = lookup_join(usable, holders.withColumnRenamed("file_path", "holder"), ["layer"], ["file_path"], "left")
+        usable = usable.where("holder IS NULL OR file_path <= holder")
     layers = measure(_layer_grids(usable, layout), top="max(zoom)", bands="max(layer_bands)")
     headers = with_exprs(
         lookup_join(headers, layers, ["layer"], ["file_path"], "left"),
         reason=f"""CASE
             WHEN problem IS NOT NULL THEN 'unreadable'
             WHEN {too_fine} THEN 'cells_too_fine'
-            WHEN {"file_path != first_path" if multiband else "false"} THEN 'name_taken'
+            WHEN {"file_path IS DISTINCT FROM first_path" if multiband else "false"} THEN 'name_taken'
             WHEN {"epsg != grid_epsg" if floating else "false"} THEN 'other_crs' END""",
     )
 
@@ -99,27 +168,7 @@ def ingest_rasters(
     pieces = decode_pieces(files_among(files, wanted), ["file_path"], CHUNK, BORDER, len(names), damage)
     chunks = spread_bands(pieces_of(pieces, wanted, ["file_path"], CHUNK), names)
     base = warp_and_merge(chunks, ["file_path"], shared, names, layout, method)
-    refused = headers.where("reason IS NOT NULL").select("file_path", "layer", "reason", "problem")
-    with catalog.commit() as draft:
-        written = write_layers(draft, base, layers.facts["top"] if pyramid else None)
-        draft.replace(QUARANTINE, union_all([refused, damage.report("file_path", "layer")]))
-    return written
-
-
-def tile_totals(tiles: TileSet, *labels: str) -> DataFrame:
-    """Per tile, the columns ``labels``, the count of ``cells`` with any band, and each band's sum."""
-    sums = {f"{band}_sum": sum_data(band) for band in tiles.bands}
-    return tiles.frame.select(*labels, *named(cells=f"bigint({count_data(*tiles.bands)})", **sums))
-
-
-def band_totals(tiles: TileSet, *labels: str) -> DataFrame:
-    """Per tile and ``band`` (numbered from 0) with any value: the count, sum and range of its values."""
-    totals = (
-        f"""struct({number} AS band, bigint({count_data(band)}) AS cells, {sum_data(band)} AS value_sum,
-                   array_min({band}) AS value_min, array_max({band}) AS value_max)"""
-        for number, band in enumerate(tiles.bands)
-    )
-    return tiles.frame.selectExpr(*labels, f"inline(array({', '.join(totals)}))").where("cells > 0")
+    return _Layers(base, layers.facts["top"], headers.select("file_path", "layer", "reason", "problem"), damage)
 
 
 def _layer_grids(headers: DataFrame, layout: Layout) -> DataFrame:

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.cells import VEGETATION_EDGES
 from verdigrid.functions.geodesy import LAT_LNG, WEB_MERCATOR
-from verdigrid.functions.sql import named, union_all
+from verdigrid.functions.sql import named, stem, union_all
 from verdigrid.layout import FloatingLayout, WorldLayout
 from verdigrid.operators.ingest import band_totals, ingest_rasters, ingest_scene_folders, tile_totals
 from verdigrid.operators.zonal import Questions, vegetation_summary
 from verdigrid.sources.scene_folders import SENSOR_BANDS
-from verdigrid.sources.tables import fingerprint, is_folder_tree, read_files, read_table, reads_images
+from verdigrid.sources.tables import fingerprint, raster_prefix, read_files, read_table, reads_images
 from verdigrid.storage.catalog import Catalog, level_metadata
-from verdigrid.storage.files import Location
 from verdigrid.storage.scratch import checkpoint, output_folder
 from verdigrid.tiles import LEVEL
 
@@ -96,7 +95,7 @@ def ingest_multiband_files(
     Takes the files under ``folder``: by default ``multiband``, or all of a folder tree without one.
     """
     files = _raster_files(spark, source, folder, "multiband")
-    files = files.withColumn("layer", F.expr(_stem("substring_index(file_path, '/', -1)")))
+    files = files.withColumn("layer", F.expr(stem("substring_index(file_path, '/', -1)")))
     catalog = Catalog(spark, output_folder(spark, output))
     tiles = ingest_rasters(files, catalog, WorldLayout(epsg, tile_size), "bilinear", multiband=True)
     totals = band_totals(tiles, *tiles.keys, "z_index")
@@ -123,7 +122,7 @@ def ingest_layer_folder(
     first file, as a single level, and so ignores ``epsg`` and ``pyramid``.
     """
     files = _raster_files(spark, source, folder, "single")
-    files = files.withColumn("layer", F.expr(_stem("substring_index(below, '/', 1)")))
+    files = files.withColumn("layer", F.expr(stem("substring_index(below, '/', 1)")))
     if layer is not None:
         files = files.where(F.col("layer") == layer)
     layout = {"zoomed": WorldLayout(epsg, tile_size), "floating": FloatingLayout(tile_size)}[scheme]
@@ -161,13 +160,6 @@ def scenes_to_summaries(
 
 def _raster_files(spark: SparkSession, source: str, folder: str | None, usual: str) -> DataFrame:
     """The files in a folder at any depth, with their paths from there as ``below``."""
-    if folder is None:
-        lacks_it = is_folder_tree(spark, source, "raster_files") and not Location(spark, f"{source}/{usual}").exists()
-        folder = "" if lacks_it else usual
-    prefix = f"{folder.strip('/')}/".lstrip("/")
+    prefix = raster_prefix(spark, source, folder, usual)
     inside = read_files(spark, source, "raster_files").where(F.col("file_path").startswith(prefix))
     return inside.withColumn("below", F.expr(f"substr(file_path, {len(prefix) + 1})"))
-
-
-def _stem(name: str) -> str:
-    return rf"regexp_replace({name}, r'\.[^.]*\z', '')"

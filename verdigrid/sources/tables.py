@@ -114,6 +114,14 @@ def is_folder_tree(spark: SparkSession, source: str, table: str) -> bool:
     return not Location(spark, _table_path(source, table)).exists()
 
 
+def raster_prefix(spark: SparkSession, source: str, folder: str | None, usual: str) -> str:
+    """How the paths of the rasters in ``folder`` start. By default that is the ``usual`` one, or a tree without it."""
+    if folder is None:
+        lacks_it = is_folder_tree(spark, source, "raster_files") and not Location(spark, f"{source}/{usual}").exists()
+        folder = "" if lacks_it else usual
+    return f"{folder.strip('/')}/".lstrip("/")
+
+
 def _table_path(source: str, table: str) -> str:
     source = str(source).rstrip("/")
     return source if source.endswith(".parquet") else f"{source}/{table}.parquet"

@@ -18,7 +18,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.types import StructType
 
 from verdigrid.functions.arrow import Record, map_records
-from verdigrid.functions.sql import union_all
+from verdigrid.functions.sql import named, union_all
 from verdigrid.storage.files import Location
 from verdigrid.storage.scratch import measure
 
@@ -84,6 +84,20 @@ class Tree:
         versions = spark.readStream.format(_FolderVersions.name()).option("root", self.root).load()
         return versions.dropDuplicates().select("file_path")
 
+    def changed_files(self, spark: SparkSession, folder: str = "") -> DataFrame:
+        """A stream of the files at any depth below ``folder``, each whenever it has appeared or was written again.
+
+        Files come as a ``uri`` and ``length``, from which tasks read byte ranges; only empty ones have a ``content``.
+        Batches must bear repeating, as those of :meth:`changed_folders` do.
+        """
+        spark.dataSource.register(_FileVersions)
+        versions = spark.readStream.format(_FileVersions.name()).load(root=self.root, folder=folder.strip("/"))
+        empty = named(content="IF(length = 0, X'', NULL)", uri="IF(length = 0, NULL, uri)")
+        return versions.dropDuplicates().select("file_path", "modified_at", *empty, "length")
+
+    def address(self, path: str) -> str:
+        return f"{self.root}/{quote(path)}"
+
     def entries(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
         """What lies directly in a folder, with its path from the root."""
         system, base = self._opened
@@ -98,7 +112,7 @@ class Tree:
     def _describe(self, folder: Record) -> Iterator[Record]:
         for path, entry in self.entries(folder["file_path"]):
             facts = {"modified_at": entry.mtime, "length": entry.size, "is_folder": not entry.is_file}
-            yield {"file_path": path, "uri": f"{self.root}/{quote(path)}", **facts}
+            yield {"file_path": path, "uri": self.address(path), **facts}
 
     def _read(self, path: str) -> bytes:
         system, base = self._opened
@@ -120,12 +134,22 @@ class _FolderVersions(DataSource):
         return _FolderPoll(self.options["root"], SETTLED_SECONDS)
 
 
-@dataclass
-class _FolderPoll(DataSourceStreamReader):
-    """Offsets are the times of polls, and each folder of the first level is a partition."""
+class _FileVersions(DataSource):
+    """In every micro-batch, each file below a folder."""
 
-    root: str
-    settled_seconds: float
+    @classmethod
+    def name(cls) -> str:
+        return "file_versions"
+
+    def schema(self) -> str:
+        return "file_path STRING, modified_at TIMESTAMP, uri STRING, length BIGINT"
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _FilePoll(self.options["root"], self.options["folder"])
+
+
+class _Poll(DataSourceStreamReader):
+    """Offsets are the times of polls."""
 
     def initialOffset(self) -> dict:
         return {"time": 0}
@@ -133,6 +157,35 @@ class _FolderPoll(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         return {"time": time.time()}
 
+
+@dataclass
+class _FilePoll(_Poll):
+    """The files directly in the folder are a partition, and so is each of its subfolders."""
+
+    root: str
+    folder: str
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        subfolders = [path for path, entry in Tree(self.root).entries(self.folder) if not entry.is_file]
+        return [InputPartition(path) for path in (self.folder, *subfolders)]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        tree, pending = Tree(self.root), [partition.value]
+        while pending:
+            for path, entry in tree.entries(pending.pop()):
+                if entry.is_file:
+                    yield path, entry.mtime, tree.address(path), entry.size
+                elif partition.value != self.folder:
+                    pending.append(path)
+
+
+@dataclass
+class _FolderPoll(_Poll):
+    """Each folder of the first level is a partition."""
+
+    root: str
+    settled_seconds: float
+
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         parents = [path for path, entry in Tree(self.root).entries("") if not entry.is_file]
         return [InputPartition((parent, end["time"] - self.settled_seconds)) for parent in parents]

@@ -1,4 +1,4 @@
-"""Streams of scene files and of tiles.
+"""Streams of scene files, of multiband files and of tiles.
 
 Every job keeps its tables in the store ``output``. Run again with the same folder, it goes on where
 it stopped. ``every`` keeps it running, and ``files_per_batch`` limits the size of a micro-batch.
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.cells import count_data
 from verdigrid.functions.dates import utc_day
-from verdigrid.functions.sql import named, union_all, with_exprs
+from verdigrid.functions.geodesy import WEB_MERCATOR
+from verdigrid.functions.sql import named, stem, union_all, with_exprs
 from verdigrid.functions.zorder import z_index
 from verdigrid.layout import WorldLayout
 from verdigrid.operators.algebra import ndvi_tiles
 from verdigrid.operators.composites import pick_cells
 from verdigrid.operators.fields import sharp_falls
-from verdigrid.operators.ingest import tile_totals
+from verdigrid.operators.ingest import add_multiband_files, band_totals, tile_totals
 from verdigrid.operators.skew import Crowding, matching
 from verdigrid.operators.warp import BORDER, CHUNK, warp_and_merge
 from verdigrid.operators.zonal import SERIES, ndvi_statistics
@@ -35,7 +36,7 @@ from verdigrid.sources.scene_folders import (
     with_folder,
     with_georeference,
 )
-from verdigrid.sources.tables import TABLE_LAYOUT, is_folder_tree, read_files, reads_images, stream_table
+from verdigrid.sources.tables import TABLE_LAYOUT, is_folder_tree, raster_prefix, read_files, reads_images, stream_table
 from verdigrid.sources.trees import Tree
 from verdigrid.storage.catalog import Catalog, delete_tiles, pruned, write_tiles
 from verdigrid.storage.scratch import checkpoint, output_folder
@@ -105,6 +106,41 @@ def stream_scene_ingest(
     return tile_totals(catalog.tiles(), *SCENE, "x", "y", "instant", "ready_at")
 
 
+@reads_images
+def stream_multiband_ingest(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    folder: str | None = None,
+    epsg: int = WEB_MERCATOR,
+    tile_size: int = 256,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Ingest each multiband GeoTIFF as it arrives, as a pyramided layer named after the file.
+
+    Takes the files under ``folder``: by default ``multiband``, or all of a folder tree without one. Of files
+    that give the same name, the first readable one by path has the layer, whenever it comes. The table
+    ``files`` has the ``reason`` for each that isn't used, and the log ``damaged`` those with corrupt blocks.
+
+    Of a folder tree, each batch takes all files that changed and reads them by byte ranges, a large one in
+    several tasks. A file that is written again replaces its layer as soon as it is readable.
+    """
+    layout, catalog = WorldLayout(epsg, tile_size), Catalog(spark, output_folder(spark, output))
+    prefix = raster_prefix(spark, source, folder, "multiband")
+
+    def ingest(files: DataFrame, draft: Draft) -> None:
+        labelled = with_exprs(files, layer=stem("substring_index(file_path, '/', -1)"))
+        add_multiband_files(draft, labelled, layout, "bilinear")
+
+    if tree := is_folder_tree(spark, source, "raster_files") and Tree.at(spark, source):
+        apply_stream(tree.changed_files(spark, prefix), catalog, ingest, every, repeat_replays=True)
+    else:
+        arriving = stream_table(spark, source, "raster_files", files_per_batch)
+        apply_stream(arriving.where(F.col("file_path").startswith(prefix)), catalog, ingest, every, stateful=False)
+    return band_totals(catalog.tiles(), *POSITION)
+
+
 def stream_latest_ndvi(
     spark: SparkSession,
     source: str,
