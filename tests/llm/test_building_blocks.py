@@ -15,7 +15,7 @@ from verdigrid.llm.components import components
 from verdigrid.llm.frames import skewed_lookup, totals_before
 from verdigrid.llm.kernels.arrays import distinct_rows
 from verdigrid.llm.kernels.words import Words
-from verdigrid.llm.parcels import pack, unpack
+from verdigrid.llm.parcels import Route, pack, unpack
 from verdigrid.operators.components import smallest_linked
 
 COLUMNS = st.lists(st.integers(-(2**63), 2**63 - 1))
@@ -26,6 +26,16 @@ def test_packing_round_trip(columns):
     assert [column.tolist() for column in unpack(pack(*(np.array(values, np.int64) for values in columns)))] == columns
 
 
+@given(st.lists(st.tuples(st.integers(-2, 2), st.integers(-(2**63), 2**63 - 1) | st.integers(0, 3))))
+def test_each_parcel_is_packed_as_if_it_were_alone(entries):
+    targets, values = np.array(entries, np.int64).reshape(-1, 2).T
+    parcels = Route.to(5).send(7, targets, values).to_pylist()
+    assert sorted(parcel["address"] for parcel in parcels) == sorted(set(targets))
+    for parcel in parcels:
+        own = targets == parcel["address"]
+        assert parcel["payload"] == pack(targets[own], np.full(own.sum(), 7), values[own])
+
+
 @given(st.lists(st.none() | st.text("aAÄb \n\x0b\x00 ", max_size=60), min_size=1))
 def test_words_are_equal_exactly_when_their_hashes_are(texts):
     words, expected = Words.of(pa.array(texts, pa.string())), [words_of(text) for text in texts]
@@ -42,7 +52,7 @@ def test_portions_keep_all_rows_and_their_bound(batches, size):
     assert all(part and sum(len((text or "").encode()) for text in part[:-1]) < size for part in parts)
 
 
-@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**30, 2**38])] * 3), min_size=1))
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**30, 2**38, 2**63 - 1])] * 3), min_size=1))
 def test_distinct_rows_of_wide_numbers(rows):
     position, rank = distinct_rows(*np.array(rows).T)
     assert [rows[at] for at in position] == sorted(set(rows)) and [rows[at] for at in position[rank]] == rows

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import edited, frame, odd_texts, prose, sample_folder, sample_rows, words_of
 from verdigrid.llm import jobs
-from verdigrid.llm.kernels.elias_fano import EliasFano, Trie
+from verdigrid.llm.kernels.elias_fano import EliasFano, PackedIntegers, Trie
 from verdigrid.llm.language_model import STEPS_PER_BIT, LanguageModel
 
 START, END = " start", " end"
@@ -57,6 +57,26 @@ def test_elias_fano_access_and_successor(values, targets):
     assert equal.tolist() == np.isin(targets, values).tolist()
 
 
+@pytest.mark.parametrize("asked", [3, 40, 20_000])
+def test_scattered_and_crowded_searches_of_a_long_sequence(asked):
+    rng = np.random.default_rng(asked)
+    values = np.cumsum((rng.zipf(1.5, 50_000) - 1) % 2**20)
+    sequence, places = EliasFano(iter(EliasFano.sections(values))), rng.integers(5_000, len(values), asked)
+    targets = values[places] + rng.integers(-1, 2, asked)
+    index, equal = sequence.successor(targets)
+    assert sequence[places].tolist() == values[places].tolist()
+    assert index.tolist() == np.searchsorted(values, targets).tolist()
+    assert equal.tolist() == np.isin(targets, values).tolist()
+
+
+@pytest.mark.parametrize("count", [0, 1, 64, 200])
+def test_packed_integers_of_every_width(count):
+    for width in range(58):
+        values = np.random.default_rng(width).integers(0, 1 << width, count)
+        packed = PackedIntegers(iter(PackedIntegers.sections(values, width)))
+        assert packed[np.arange(count)].tolist() == values.tolist()
+
+
 def test_trie_keeps_contexts_apart():
     levels = [([0, 0], [3, 9]), ([0, 0, 1], [2, 5, 1], [10, 20, 30]), ([1, 2], [7, 7], [40, 50])]
     trie = Trie(Trie.serialise([tuple(map(np.array, level)) for level in levels]))

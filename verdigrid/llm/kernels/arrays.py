@@ -1,5 +1,7 @@
 """Vectorised steps on flat arrays that stand for many sequences of different lengths."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -37,27 +39,57 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """The positions at which any of the columns differs from the position before."""
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether any of the columns differs from the position before; the first position always does."""
     changed = np.zeros(len(columns[0]), bool)
     changed[:1] = True
     for column in columns:
         changed[1:] |= column[1:] != column[:-1]
-    return np.flatnonzero(changed)
+    return changed
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The positions at which any of the columns differs from the position before."""
+    return np.flatnonzero(changes(*columns))
 
 
 def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For columns of natural numbers: a position of each distinct row in rising order, and each row's rank."""
-    key = columns[0].astype(np.int64)
-    for column in columns[1:]:
-        bits = int(column.max(initial=0)).bit_length()
-        if int(key.max(initial=0)).bit_length() + bits > 63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key << bits | column
-    distinct, rank = np.unique(key, return_inverse=True)
-    position = np.empty(len(distinct), np.int64)
-    position[rank] = np.arange(len(key))
-    return position, rank
+    place_bits = len(columns[0]).bit_length()
+    digits = _digits(columns, 63 - place_bits)
+    order = _stable_order(digits[0], place_bits)
+    for digit in digits[1:]:
+        order = order[_stable_order(digit[order], place_bits)]
+    is_new, rank = changes(*(digit[order] for digit in digits)), np.empty_like(order)
+    rank[order] = np.cumsum(is_new) - 1
+    return order[np.flatnonzero(is_new)], rank
+
+
+def _stable_order(digits: np.ndarray, place_bits: int) -> np.ndarray:
+    """A stable argsort. Beyond numpy's radix sort it is several times quicker to sort digit and place as one number."""
+    if digits.max(initial=0) < 1 << 16:
+        return np.argsort(digits.astype(np.uint16), kind="stable")
+    keys = digits << place_bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    keys &= (1 << place_bits) - 1
+    return keys
+
+
+def _digits(columns: Sequence[np.ndarray], bits: int) -> list[np.ndarray]:
+    """The columns side by side as one long number, cut into digits of so many ``bits``, the lowest first."""
+    digits, free = [np.zeros(len(columns[0]), np.int64)], bits
+    for column in reversed(columns):
+        values, width = column.astype(np.int64), int(column.max(initial=0)).bit_length()
+        while width > free:
+            digits[-1] |= (values & ((1 << free) - 1)) << (bits - free)
+            digits.append(np.zeros_like(values))
+            values >>= free
+            width, free = width - free, bits
+        values <<= bits - free
+        digits[-1] |= values
+        free -= width
+    return digits
 
 
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

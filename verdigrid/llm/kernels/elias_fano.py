@@ -9,9 +9,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from verdigrid.llm.kernels.arrays import distinct_rows, offsets_of, run_starts
+from verdigrid.llm.kernels.arrays import changes, distinct_rows, offsets_of, run_starts
 
 _PATHS_AT_ONCE = 12_000
+# Searches that crowd into a stretch with at most this many values each share one decoding of that stretch.
+_VALUES_PER_SEARCH = 8
 _ONE = np.uint64(1)
 # The place of the n-th set bit of every byte.
 _NTH_BIT = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable")
@@ -27,11 +29,19 @@ class PackedIntegers:
     @staticmethod
     def sections(values: np.ndarray, width: int | None = None) -> list[np.ndarray]:
         width = int(values.max(initial=0)).bit_length() if width is None else width
-        octets = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)
-        bits = np.unpackbits(octets[:, : (width + 7) // 8], axis=1, bitorder="little")[:, :width]
-        return [np.array([width], "<u8"), _words(bits.ravel())]
+        # Every 64 values fill exactly ``width`` words, so those at the same place in their groups move together.
+        groups = np.pad(np.asarray(values, "<u8"), (0, -len(values) % 64)).reshape(-1, 64)
+        words = np.zeros((width + 1, len(groups)), "<u8")
+        for place, column in enumerate(groups.T.copy() if width else ()):
+            word, bit = divmod(place * width, 64)
+            words[word] |= column << bit
+            if bit + width > 64:
+                words[word + 1] = column >> (64 - bit)
+        return [np.array([width], "<u8"), np.pad(words[:width].T.ravel(), (0, 1))]
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
+        if not self.width:
+            return np.zeros_like(index)
         bit = index * self.width
         return (self._octets[bit >> 3].view(np.int64) >> (bit & 7)) & ((1 << self.width) - 1)
 
@@ -63,18 +73,36 @@ class EliasFano:
         """The index of the first value that isn't below each target, and whether it equals the target."""
         bounded = np.minimum(targets, self.last)
         high, low = bounded >> self._low.width, bounded & ((1 << self._low.width) - 1)
-        # The n-th zero closes the values whose high part is n; their low parts are bisected.
-        end = self._select(high, ones=False) - high
-        first = np.where(high > 0, self._select(np.maximum(high - 1, 0), ones=False) - high + 1, 0)
+        highest = high.max(initial=0)
+        first, end = self._with_high_parts(high.min(initial=highest), highest)
+        if end - first <= _VALUES_PER_SEARCH * len(targets):
+            values = self[np.arange(first, end)]
+            index = np.searchsorted(values, targets)
+            return first + index, np.append(values, -1)[index] == targets
+        first, end = self._with_high_parts(high, high)
         for bit in reversed(range(int((end - first).max(initial=0)).bit_length())):
             roomy = np.flatnonzero(end - first >= 1 << bit)
-            first[roomy] += (self._low[first[roomy] + ((1 << bit) - 1)] < low[roomy]) * (1 << bit)
+            start = first[roomy]
+            first[roomy] = start + (self._low[start + ((1 << bit) - 1)] < low[roomy]) * (1 << bit)
         beyond = targets > self.last
         return np.where(beyond, self.count, first), ~beyond & (first < end) & (self._low[first] == low)
 
+    def _with_high_parts(self, lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the values with such high parts start and end. The n-th zero closes those whose high part is n."""
+        closing = np.stack([np.maximum(lowest - 1, 0), highest])
+        first, end = self._select(closing, ones=False) - closing
+        return first * (lowest > 0), end
+
     def _select(self, rank: np.ndarray, ones: bool) -> np.ndarray:
         """The place of the set, or the clear, bit with that many like it before."""
         directory = self._ones if ones else self._zeros
+        highest = rank.max(initial=0)
+        first, last = np.searchsorted(directory, np.uint32([rank.min(initial=highest), highest]), "right") - 1
+        if rank.size > last - first:
+            # With a wanted bit for every word, scanning the words is quicker than searching each.
+            stretch = self._high[first : last + 1]
+            bits = np.unpackbits((stretch if ones else ~stretch).view(np.uint8), bitorder="little")
+            return np.flatnonzero(bits.view(bool))[rank - int(directory[first])] + 64 * first
         at = np.searchsorted(directory, rank.astype(np.uint32), "right") - 1
         word = self._high[at] if ones else ~self._high[at]
         rest, place = (rank - directory[at]).astype(np.uint8), 64 * at
@@ -123,7 +151,7 @@ class Trie:
         rows, node, found = np.arange(len(words[0])), np.zeros(len(words[0]), np.int64), []
         for (pointers, children, columns), word in zip(self._levels, words):
             context, contexts = _runs(node)
-            base, top = (children[pointers[contexts + step]][context] for step in (0, 1))
+            base, top = children[pointers[np.stack([contexts, contexts + 1])]].take(context, axis=1)
             targets = base + word[rows]
             inside = np.flatnonzero((targets > base) & (targets <= top))
             target, targets = _runs(targets[inside])
@@ -139,7 +167,7 @@ class Trie:
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which run of equal natural numbers each value is in, and the value of each run."""
-    is_new = np.diff(values, prepend=-1) != 0
+    is_new = changes(values)
     return np.cumsum(is_new) - 1, values[np.flatnonzero(is_new)]
 
 

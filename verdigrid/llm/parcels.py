@@ -8,12 +8,15 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from verdigrid.llm.kernels.arrays import offsets_of
+
 PARCELS = "address BIGINT, payload BINARY"
 
 # About the most parcels that one group sends. More receivers are reached by relays, so parcels stay large.
@@ -22,16 +25,7 @@ FAN_OUT = 2048
 
 def pack(*columns: np.ndarray) -> bytes:
     """Integer columns as compressed byte planes; a sorted column is stored as its differences."""
-    header, planes = [len(columns)], []
-    for column in columns:
-        values = np.ascontiguousarray(column, "<i8")
-        rising = len(values) > 0 and bool((values[1:] >= values[:-1]).all())
-        first = int(values[0]) if rising else 0
-        values = np.diff(values, prepend=first) if rising else values
-        width = (int(np.bitwise_or.reduce(values.view("<u8"))).bit_length() + 7) // 8
-        header += [len(values), width, rising, first]
-        planes.append(values.view(np.uint8).reshape(-1, 8)[:, :width].T.copy())
-    return np.array(header, "<i8").tobytes() + pa.Codec("zstd", 1).compress(b"".join(planes), asbytes=True)
+    return _payload([_byte_planes(column, np.array([0, len(column)]))[0] for column in columns])
 
 
 def unpack(payload: bytes) -> list[np.ndarray]:
@@ -42,10 +36,10 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     planes = np.frombuffer(pa.Codec("zstd").decompress(memoryview(payload)[8 + 32 * count :], size), np.uint8)
     columns = []
     for length, width, rising, first in layout:
-        values = np.zeros(length, "<i8")
+        values = np.full(length, 0 if width else first, "<i8")
         for byte in range(width):
             values.view(np.uint8)[byte::8], planes = planes[:length], planes[length:]
-        columns.append(np.cumsum(values) + first if rising else values)
+        columns.append(values.cumsum() + first if rising and width else values)
     return columns
 
 
@@ -97,11 +91,50 @@ class Route:
             addresses = here % radix**self.hops // settled * settled + addresses % settled
         codes, names = pd.factorize(addresses)
         order = np.argsort(codes.astype(np.min_scalar_type(len(names))), kind="stable")
-        cuts = pairwise([0, *np.cumsum(np.bincount(codes))])
-        payloads = [pack(*(column[order[first:stop]] for column in columns)) for first, stop in cuts]
+        offsets = offsets_of(np.bincount(codes))
+        payloads = [_payload(parts) for parts in zip(*(_byte_planes(column[order], offsets) for column in columns))]
         return pa.table({"address": pa.array(names, pa.int64()), "payload": pa.array(payloads, pa.binary())})
 
 
+class _Planes(NamedTuple):
+    """A packed run of a column. The ``header`` gives its length, its width, whether it rises, and if so from where."""
+
+    header: list[int]
+    octets: np.ndarray
+
+
+def _byte_planes(column: np.ndarray, offsets: np.ndarray) -> list[_Planes]:
+    """Pack all runs of a column at once, so that the cost hardly depends on their number.
+
+    Only an empty column may have empty runs.
+    """
+    values, starts, lengths = np.ascontiguousarray(column, "<i8"), offsets[:-1], np.diff(offsets)
+    if not len(values):
+        return [_Planes([0] * 4, np.empty(0, np.uint8))] * len(starts)
+    falls = np.append(False, values[1:] < values[:-1])
+    falls[starts] = False
+    rising = ~np.logical_or.reduceat(falls, starts)
+    firsts = values[starts] * rising
+    if rising.any():
+        steps = np.empty_like(values)
+        np.subtract(values[1:], values[:-1], out=steps[1:])
+        steps[starts] = 0
+        values = steps if rising.all() else np.where(np.repeat(rising, lengths), steps, values)
+    widths = [(used.bit_length() + 7) // 8 for used in np.bitwise_or.reduceat(values.view("<u8"), starts).tolist()]
+    planes = values.view(np.uint8).reshape(-1, 8)[:, : max(widths)].T.copy()
+    headers = np.column_stack([lengths, widths, rising, firsts]).tolist()
+    return [
+        _Planes(header, planes[:width, first:stop])
+        for header, width, (first, stop) in zip(headers, widths, pairwise(offsets.tolist()))
+    ]
+
+
+def _payload(columns: Sequence[_Planes]) -> bytes:
+    header = np.array([len(columns), *(number for column in columns for number in column.header)], "<i8")
+    planes = b"".join(column.octets.ravel() for column in columns)
+    return header.tobytes() + pa.Codec("zstd", 1).compress(planes, asbytes=True)
+
+
 def _joined(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
     columns = list(zip(*parts))
     return [np.concatenate(columns.pop(0)) for _ in range(len(columns))]
