@@ -19,6 +19,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def mix_one(value: int) -> int:
+    """:func:`mix` for the low 64 bits of a Python integer."""
+    value %= 2**64
+    value = (value ^ value >> 30) * int(_FIRST) % 2**64
+    value = (value ^ value >> 27) * int(_SECOND) % 2**64
+    return value ^ value >> 31
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive sequences starts, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from verdigrid.llm.kernels.arrays import GOLDEN, list_array, mix, offsets_of, ranges
+from verdigrid.llm.kernels.arrays import GOLDEN, list_array, mix, mix_one, offsets_of, ranges
 from verdigrid.llm.kernels.words import flat_bytes
 
 _EMPTY, _UNKNOWN = -1, -2
@@ -131,7 +131,7 @@ class PieceModel:
 
     def _merge_by_heap(self, symbols: list[int], salt: np.int64, dropout: float) -> list[int]:
         """What :meth:`_merge_rows` gives, for one stretch of any length."""
-        size, agenda = len(symbols), []
+        size, agenda, salt = len(symbols), [], int(salt)
         symbols, following, preceding = [*symbols, _EMPTY], list(range(1, size + 2)), list(range(-1, size))
 
         def propose(left: int, right: int) -> None:
@@ -142,7 +142,7 @@ class PieceModel:
             propose(position, position + 1)
         while agenda:
             _, left, right, piece, *parts = heapq.heappop(agenda)
-            if parts != [symbols[left], symbols[right]] or skipped(salt + np.array([left]), np.array([piece]), dropout):
+            if parts != [symbols[left], symbols[right]] or is_skipped(salt + left, piece, dropout):
                 continue
             symbols[left], symbols[right] = piece, _EMPTY
             following[left], preceding[following[right]] = following[right], left
@@ -167,5 +167,10 @@ def skipped(places: np.ndarray, pieces: np.ndarray, dropout: float) -> np.ndarra
     return draws >> 32 < round(dropout * 2**32)
 
 
+def is_skipped(place: int, piece: int, dropout: float) -> bool:
+    """:func:`skipped` for a single merge, where arrays would cost far more than the hash."""
+    return mix_one(place * int(GOLDEN) + piece) >> 32 < round(dropout * 2**32)
+
+
 def _key(left, right):
     return left * 1_000_003 * 1_000_003 + right
