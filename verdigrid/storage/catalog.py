@@ -136,9 +136,12 @@ def pruned(tiles: TileSet, wanted: DataFrame) -> TileSet:
 
 def in_partitions(wanted: DataFrame) -> Column:
     """A condition under which Spark opens only the partitions that ``wanted`` names, or all if these are too many."""
-    partitions, name = measure(wanted.select(*PARTITION).distinct()), F.xxhash64(*PARTITION)
-    # Spark prunes by each join key on its own, and only if the other side has a filter.
-    return name.isin(F.broadcast(partitions.frame.where("zoom >= 0").select(name))) if partitions.small else F.lit(True)
+    name = F.xxhash64(*PARTITION)
+    partitions = measure(wanted.groupBy(name.alias("name")).count())
+    # Spark prunes by each join key on its own, and only if the other side has a filter. A filter on a column
+    # of ``wanted`` wouldn't do, since the optimiser drops it where the caller's own filters imply it.
+    names = partitions.frame.where("count > 0").select("name")
+    return name.isin(F.broadcast(names)) if partitions.small else F.lit(True)
 
 
 def z_prefix(shift: int, x: str = "x", y: str = "y") -> str:
