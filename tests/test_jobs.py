@@ -13,6 +13,7 @@ def empty(tmp_path_factory) -> Tables:
 
 # These learn something from their input before they plan the rest, so they have the most to lose without any.
 LOOK_AHEAD = {
+    "band_totals",
     "build_pyramid",
     "classify_colors",
     "compare_stored_layers",

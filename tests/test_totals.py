@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force, made_up
 from tests.support import Tables, assert_rows, rows_of, scanned, thorough
 from verdigrid.operators.quadtree import Outlines
+from verdigrid.operators.tallies import VegetationTally
 from verdigrid.operators.totals import TotalsTree, store_totals
 from verdigrid.operators.zonal import vegetation_summary
 from verdigrid.plans import summaries
@@ -78,7 +79,7 @@ def test_totals_lapse_with_their_layer_and_only_that_is_added_up_again(spark, tm
         roots = summaries.vegetation_totals(spark, catalog.root).where("shift = 15")
     assert dict(roots.select("layer", "mean").collect()) == {"a": 80, "b": 50}
     assert [{*write.partitions} for write in catalog.record().added] == [{("a", "13", "48"), ("a", "13", CROWN)}]
-    assert TotalsTree.stored(catalog, catalog.tiles(), edges=(10, 90)) is None
+    assert TotalsTree.stored(catalog, catalog.tiles(), VegetationTally((10, 90))) is None
 
     # All tiles are ruined on purpose: this polygon's outline touches none, so none may be read.
     for file in (tmp_path / "out" / "tiles").rglob("*.parquet"):

@@ -1,24 +1,23 @@
-"""Vegetation totals for every node of a quadtree, so that a polygon's summary reads only the tiles on its outline.
+"""Totals for every node of a quadtree, so that a polygon's summary reads only the tiles on its outline.
 
-Every figure of a summary comes from sums over tiles, so a node's totals stand for all the tiles below it.
+Every figure of a :class:`Tally` comes from totals of tiles, so a node's totals stand for all the tiles below it.
 A catalog can keep them beside its tiles and in the same partitions; nodes larger than a partition form the
 *crown* of their level. Writing tiles lets the totals of their partitions and the crown lapse. To make up for
 that, only those partitions' tiles are read, and of the other partitions just the totals of their largest nodes.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdigrid.functions.cells import VEGETATION_EDGES, bin_tests, ndvi_percent
 from verdigrid.functions.sql import named, union_all, with_exprs
 from verdigrid.operators.cover import cells_within, join_tiles
 from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.quadtree import STEP, Outlines, with_ancestors
-from verdigrid.storage.catalog import CROWN, PARTITION, TILES, TOTALS, Catalog, in_partitions, tiles_in, z_prefix
+from verdigrid.operators.tallies import Tally, VegetationTally
+from verdigrid.storage.catalog import CROWN, PARTITION, TILES, Catalog, in_partitions, tiles_in, z_prefix
 from verdigrid.storage.scratch import Measured, checkpoint, measure
 from verdigrid.storage.store import Partition, Tables
 from verdigrid.tiles import POSITION, TileSet
@@ -32,43 +31,43 @@ _ROW_CELLS = 256
 
 @dataclass(frozen=True)
 class TotalsTree:
-    """The ``nodes`` over ``tiles``, with histogram bins between ``edges``; timed tiles have a tree per ``time_ms``."""
+    """The ``nodes`` over ``tiles``, with the totals of a ``tally``; timed tiles have a tree per ``time_ms``."""
 
     tiles: TileSet
-    edges: Sequence[float]
+    tally: Tally
     nodes: Measured
     prefix_shift: int | None = None
 
     @classmethod
-    def of(cls, tiles: TileSet, edges: Sequence[float] = VEGETATION_EDGES) -> Self:
+    def of(cls, tiles: TileSet, tally: Tally = VegetationTally()) -> Self:
         """Add up all tiles in one pass."""
-        tiles = tiles.select_bands("red", "nir")
-        return cls(tiles, edges, measure(node_totals(merge_tiles(tiles), edges)))
+        tiles = tiles.select_bands(*tally.bands)
+        return cls(tiles, tally, measure(node_totals(merge_tiles(tiles), tally)))
 
     @classmethod
-    def around(cls, polygons: Outlines, tiles: TileSet, edges: Sequence[float], depth: int | None = None) -> Self:
+    def around(cls, polygons: Outlines, tiles: TileSet, tally: Tally, depth: int | None = None) -> Self:
         """A tree that serves just these polygons. Each tile near them is added up once, however many cover it."""
-        near = merge_tiles(polygons.near(tiles.select_bands("red", "nir")), depth)
-        return cls.of(near.with_frame(checkpoint(near.frame)), edges)
+        near = merge_tiles(polygons.near(tiles.select_bands(*tally.bands)), depth)
+        return cls.of(near.with_frame(checkpoint(near.frame)), tally)
 
     @classmethod
-    def stored(cls, catalog: Catalog, tiles: TileSet, edges: Sequence[float] = VEGETATION_EDGES) -> Self | None:
+    def stored(cls, catalog: Catalog, tiles: TileSet, tally: Tally = VegetationTally()) -> Self | None:
         """The tree that a catalog keeps over its ``tiles``, with what has lapsed added up afresh but not stored.
 
-        None if the catalog has no totals for these ``edges``, or lacks more than ``LAPSED_SHARE`` of them.
+        None if the catalog has no totals of this ``tally``, or lacks more than ``LAPSED_SHARE`` of them.
         """
-        noted = catalog.properties.get(TOTALS)
-        if not noted or noted["edges"] != list(edges):
+        noted = catalog.properties.get(tally.table)
+        if not noted or noted["terms"] != tally.terms:
             return None
-        gaps = _Gaps.of(catalog)
+        gaps = _Gaps.of(catalog, tally)
         if len(gaps.partitions) > LAPSED_SHARE * len(catalog.partitions(TILES)):
             return None
-        frame, rows, size = catalog.read(TOTALS), noted["rows"], noted["size"]
+        frame, rows, size = catalog.read(tally.table), noted["rows"], noted["size"]
         if gaps:
-            fresh = measure(gaps.nodes(edges))
+            fresh = measure(gaps.nodes())
             frame, rows, size = frame.unionByName(fresh.frame), rows + fresh.rows, size + fresh.size
         nodes = Measured(frame, rows, size, {}, F.lit(True))
-        return cls(tiles.select_bands("red", "nir"), edges, nodes, gaps.prefix_shift)
+        return cls(tiles.select_bands(*tally.bands), tally, nodes, gaps.prefix_shift)
 
     def holding(self, wanted: DataFrame) -> DataFrame:
         """At least the nodes with the keys of ``wanted``. Of a stored tree, only their partitions are opened."""
@@ -77,60 +76,36 @@ class TotalsTree:
         return self.nodes.frame.where(in_partitions(_with_prefix(wanted.where("least(x, y) >= 0"), self.prefix_shift)))
 
     def summarise(self, polygons: Outlines) -> DataFrame:
-        """The :func:`summary_figures` of each polygon that has a cell in a stored tile."""
+        """The tally's figures for each polygon that has a cell in a stored tile."""
         identity, cover = polygons.identity, checkpoint(polygons.cover(self.nodes, self.holding))
         border = join_tiles(cover.where("cuts IS NOT NULL").select(*identity, "x", "y", "cuts"), self.tiles, identity)
-        parts = union_all([cover.where("cuts IS NULL"), tile_totals(cells_within(border), identity, self.edges)])
-        return parts.groupBy(*identity).agg(*summary_figures(self.edges))
+        parts = union_all([cover.where("cuts IS NULL"), self.tally.per_tile(cells_within(border), identity)])
+        return parts.groupBy(*identity).agg(*self.tally.figures())
 
 
-def store_totals(catalog: Catalog, edges: Sequence[float] = VEGETATION_EDGES) -> None:
-    """Bring a catalog's table ``totals`` up to date. Tiles that still have theirs for these ``edges`` aren't read."""
-    noted = catalog.properties.get(TOTALS)
-    comparable = noted and noted["edges"] == list(edges)
-    if comparable and not _Gaps.of(catalog):
+def store_totals(catalog: Catalog, tally: Tally = VegetationTally()) -> None:
+    """Bring a catalog's totals of a ``tally`` up to date. Tiles that still have theirs aren't read."""
+    noted = catalog.properties.get(tally.table)
+    comparable = noted and noted["terms"] == tally.terms
+    if comparable and not _Gaps.of(catalog, tally):
         return
-    with catalog.commit(TOTALS) as draft:
-        if not comparable or not draft.partitions(TOTALS):
-            draft.drop(TOTALS, {()})
-            noted = {"edges": list(edges), "rows": 0, "size": 0}
-        nodes = _Gaps.of(draft).nodes(edges)
+    with catalog.commit(tally.table) as draft:
+        if not comparable or not draft.partitions(tally.table):
+            draft.drop(tally.table, {()})
+            noted = {"terms": tally.terms, "rows": 0, "size": 0}
+        nodes = _Gaps.of(draft, tally).nodes()
         ordered = nodes.hint("rebalance", *PARTITION).sortWithinPartitions(*PARTITION, "shift", "x", "y")
-        new = measure(ordered, keep=lambda rows: draft.append(TOTALS, rows, PARTITION, _ROW_CELLS))
+        new = measure(ordered, keep=lambda rows: draft.append(tally.table, rows, PARTITION, _ROW_CELLS))
         # Totals that have lapsed still count here, so these are upper bounds.
-        draft.properties[TOTALS] = noted | {"rows": noted["rows"] + new.rows, "size": noted["size"] + new.size}
+        draft.properties[tally.table] = noted | {"rows": noted["rows"] + new.rows, "size": noted["size"] + new.size}
 
 
-def node_totals(merged: TileSet, edges: Sequence[float], *shares: DataFrame) -> DataFrame:
-    """The sums of :func:`tile_totals` for every node that holds a tile, plus the ``shares`` of other tiles in nodes."""
+def node_totals(merged: TileSet, tally: Tally, *shares: DataFrame) -> DataFrame:
+    """The totals of every node that holds a tile, plus the ``shares`` of other tiles in nodes."""
     cells = merged.cells()
     keys = [*POSITION, "time_ms"] if merged.timed else list(POSITION)
-    per_tile = tile_totals(with_exprs(cells, time_ms="unix_millis(instant)") if merged.timed else cells, keys, edges)
-    sums = {name: f"sum({name})" for name in per_tile.columns if name not in keys}
-    return union_all([with_ancestors(per_tile), *shares]).groupBy(*keys, "shift").agg(*named(**sums))
-
-
-def tile_totals(cells: DataFrame, by: Sequence[str], edges: Sequence[float]) -> DataFrame:
-    """What each tile's ``cells`` add to a summary of NDVI times 100, per group of the columns ``by``."""
-    bins = {f"bin{number}": f"count_if({test})" for number, test in enumerate(bin_tests("value", edges))}
-    per_tile = with_exprs(cells, value=ndvi_percent("red", "nir")).groupBy(*dict.fromkeys([*by, "x", "y"]))
-    per_tile = per_tile.agg(*named(cells="count(value)", value_sum="sum(value)", **bins))
-    return with_exprs(per_tile, tiles="1L", empty_tiles="bigint(cells = 0)", score="try_divide(value_sum, cells)")
-
-
-def summary_figures(edges: Sequence[float]) -> list[Column]:
-    """The aggregates that make a summary of the totals of tiles or nodes.
-
-    ``tiles`` counts tiles with an inside cell and ``empty_tiles`` those where none is valid.
-    ``cells``, ``mean`` and the shares in ``hist`` cover the valid cells. ``score`` is the sum of
-    the tiles' means, so unlike ``mean`` it grows with the polygon and depends on the tile grid.
-    """
-    shares = ", ".join(f"try_divide(sum(bin{number}), sum(cells))" for number in range(len(edges) + 1))
-    return named(
-        **{name: f"sum({name})" for name in ("tiles", "empty_tiles", "cells", "score")},
-        mean="try_divide(sum(value_sum), sum(cells))",
-        hist=f"IF(sum(cells) > 0, array({shares}), NULL)",
-    )
+    per_tile = tally.per_tile(with_exprs(cells, time_ms="unix_millis(instant)") if merged.timed else cells, keys)
+    return union_all([with_ancestors(per_tile), *shares]).groupBy(*keys, "shift").agg(*named(**tally.combined()))
 
 
 @dataclass(frozen=True)
@@ -138,29 +113,30 @@ class _Gaps:
     """The ``partitions`` of a catalog's tiles that have no totals, and the ``levels`` that lack their crown."""
 
     tables: Tables
+    tally: Tally
     prefix_shift: int
     partitions: set[Partition]
     levels: set[Partition]
 
     @classmethod
-    def of(cls, tables: Tables) -> Self:
-        with_tiles, with_totals = tables.partitions(TILES), tables.partitions(TOTALS)
+    def of(cls, tables: Tables, tally: Tally) -> Self:
+        with_tiles, with_totals = tables.partitions(TILES), tables.partitions(tally.table)
         prefix_shift = tables.properties[TILES]["prefix_shift"]
         tall = {(layer, zoom) for layer, zoom, _ in with_tiles if int(zoom) > _top_shift(prefix_shift)}
         levels = {level for level in tall if (*level, CROWN) not in with_totals}
-        return cls(tables, prefix_shift, with_tiles - with_totals, levels)
+        return cls(tables, tally, prefix_shift, with_tiles - with_totals, levels)
 
     def __bool__(self) -> bool:
         return bool(self.partitions or self.levels)
 
-    def nodes(self, edges: Sequence[float]) -> DataFrame:
+    def nodes(self) -> DataFrame:
         """The rows that make the table of totals whole."""
         shares, top = [], _top_shift(self.prefix_shift)
-        if self.levels and self.tables.partitions(TOTALS):
-            largest = self.tables.read(TOTALS, self.levels).where(f"shift = {top}")
+        if self.levels and self.tables.partitions(self.tally.table):
+            largest = self.tables.read(self.tally.table, self.levels).where(f"shift = {top}")
             shares.append(with_ancestors(largest, top).where(f"shift > {top}"))
-        merged = merge_tiles(tiles_in(self.tables, self.partitions, "red", "nir"))
-        return _with_prefix(node_totals(merged, edges, *shares), self.prefix_shift)
+        merged = merge_tiles(tiles_in(self.tables, self.partitions, *self.tally.bands))
+        return _with_prefix(node_totals(merged, self.tally, *shares), self.prefix_shift)
 
 
 def _top_shift(prefix_shift: int) -> int:

@@ -11,7 +11,8 @@ from verdigrid.layout import FINEST_ZOOM
 from verdigrid.operators.cover import KeyIndex, cells_within, covered_tiles, inside_cells, most_pairs
 from verdigrid.operators.quadtree import Outlines
 from verdigrid.operators.skew import lookup_join
-from verdigrid.operators.totals import TotalsTree, summary_figures, tile_totals
+from verdigrid.operators.tallies import BandTally, Tally, VegetationTally
+from verdigrid.operators.totals import TotalsTree
 from verdigrid.sources.polygons import AxisOrder, cut_at_antimeridian, parse_polygons
 from verdigrid.storage.scratch import measure
 from verdigrid.tiles import LEVEL, TileSet
@@ -44,8 +45,9 @@ class Questions:
         return tiles.where(self._levels)
 
     def accepted(self) -> DataFrame:
-        """The ``question`` number, terms and ``ring`` of each question with a valid polygon."""
-        return self._parsed.where("status = 'ok'").select("question", *self._terms, "ring")
+        """The ``question`` number, terms and ``ring`` of each question with a valid polygon and a possible zoom."""
+        valid = self._parsed.where(f"status = 'ok' AND zoom BETWEEN 0 AND {FINEST_ZOOM}")
+        return valid.select("question", *self._terms, "ring")
 
     def hand_out(self, answers: DataFrame) -> DataFrame:
         """Give every ``request_id`` its terms, its polygon's ``status`` and its question's answers, if any.
@@ -60,17 +62,17 @@ class Questions:
 def vegetation_summary(
     polygons: DataFrame, tiles: TileSet, by: Sequence[str], edges: Sequence[float] = VEGETATION_EDGES
 ) -> DataFrame:
-    """The :func:`summary_figures` inside polygons, per group of the polygon and tile columns ``by``.
+    """The figures of a :class:`VegetationTally` inside polygons, per group of the polygon and tile columns ``by``.
 
     This goes through every inside cell, which suits fields. Large polygons are cheaper by a :class:`TotalsTree`.
     """
-    cells = inside_cells(polygons, tiles.select_bands("red", "nir"))
-    return tile_totals(cells, by, edges).groupBy(*by).agg(*summary_figures(edges))
+    return VegetationTally(edges).summarise(inside_cells(polygons, tiles.select_bands("red", "nir")), by)
 
 
 def level_summaries(tiles: TileSet, edges: Sequence[float] = VEGETATION_EDGES) -> DataFrame:
-    """The :func:`summary_figures` per level of merged tiles, and overall in a row without a layer."""
-    return tile_totals(tiles.cells(), LEVEL, edges).groupingSets([LEVEL, ()], *LEVEL).agg(*summary_figures(edges))
+    """The figures of a :class:`VegetationTally` per level of merged tiles, and overall in a row without a layer."""
+    tally = VegetationTally(edges)
+    return tally.per_tile(tiles.cells(), LEVEL).groupingSets([LEVEL, ()], *LEVEL).agg(*tally.figures())
 
 
 def answer_summaries(
@@ -80,7 +82,7 @@ def answer_summaries(
     edges: Sequence[float] = VEGETATION_EDGES,
     antimeridian: bool = False,
 ) -> DataFrame:
-    """The :func:`summary_figures` of each request, with ``status`` 'ok', 'empty' or 'bad_polygon'.
+    """The figures of a :class:`VegetationTally` for each request, with ``status`` 'ok', 'empty' or 'bad_polygon'.
 
     Requests with a ``time_ms`` go to the timed one of ``catalogs``, the others to the spatial one. Plain
     tiles get histogram bins between ``edges``; a tree of totals has its own. ``total`` is the score as
@@ -89,15 +91,11 @@ def answer_summaries(
     questions, summaries = Questions(requests, [*LEVEL, "time_ms"], axis_order), []
     for catalog in catalogs:
         tiles = catalog if isinstance(catalog, TileSet) else catalog.tiles
-        asked = questions.accepted().where(f"zoom BETWEEN 0 AND {FINEST_ZOOM}")
+        asked = questions.accepted()
         asked = asked.where("time_ms IS NOT NULL") if tiles.timed else asked.where("time_ms IS NULL").drop("time_ms")
         if antimeridian:
             asked = cut_at_antimeridian(asked, tiles.layout)
-        if catalog is tiles:
-            summary = _without_stored_totals(asked, questions.narrow(tiles), edges)
-        else:
-            summary = catalog.summarise(Outlines.of(asked, tiles.layout))
-        summaries.append(summary.drop(*LEVEL, "time_ms"))
+        summaries.append(_summarise(questions, asked, catalog, VegetationTally(edges)))
     return with_exprs(
         questions.hand_out(union_all(summaries)),
         reason="nullif(status, 'ok')",
@@ -107,20 +105,15 @@ def answer_summaries(
     )
 
 
-def band_statistics(requests: DataFrame, tiles: TileSet, axis_order: AxisOrder = "latlng") -> DataFrame:
-    """Count, range, mean and deviation of every band per valid request, with inner rings as holes."""
+def band_statistics(requests: DataFrame, catalog: TotalsTree | TileSet, axis_order: AxisOrder = "latlng") -> DataFrame:
+    """Count, range, mean and deviation of every band per valid request, with inner rings as holes.
+
+    ``catalog`` is plain tiles, or their tree with the totals of a :class:`BandTally`.
+    """
     questions = Questions(requests, LEVEL, axis_order, holes=True)
-    per_band = {
-        band: f"""struct(count({band}) AS cells, min({band}) AS value_min, max({band}) AS value_max,
-                         avg({band}) AS value_mean, stddev_pop({band}) AS value_stddev)"""
-        for band in tiles.bands
-    }
-    cells = inside_cells(questions.accepted(), questions.narrow(tiles))
-    answers = cells.groupBy("question").agg(*named(**per_band))
-    entries = ", ".join(f"'{band}', {band}" for band in tiles.bands)
-    rows = questions.hand_out(answers).where("status = 'ok'")
-    rows = rows.selectExpr("request_id", f"explode(map({entries})) AS (band, stats)")
-    return rows.select("request_id", "band", "stats.*").fillna({"cells": 0})
+    tally = BandTally(catalog.bands) if isinstance(catalog, TileSet) else catalog.tally
+    answers = questions.hand_out(_summarise(questions, questions.accepted(), catalog, tally))
+    return tally.by_band(answers.where("status = 'ok'"), "request_id")
 
 
 def ndvi_statistics(polygons: DataFrame, tiles: TileSet, by: Sequence[str]) -> DataFrame:
@@ -172,14 +165,19 @@ def yearly_percentiles(fields: DataFrame, tiles: TileSet, percents: Sequence[int
     return sketched.where("readings > 0").select(*SERIES, "image_year", "readings", *named(**picks))
 
 
-def _without_stored_totals(asked: DataFrame, tiles: TileSet, edges: Sequence[float]) -> DataFrame:
-    """Add up a tree where the polygons lie, unless they have so few cells that visiting them all is quicker."""
+def _summarise(questions: Questions, asked: DataFrame, catalog: TotalsTree | TileSet, tally: Tally) -> DataFrame:
+    """The figures of each ``question`` in ``asked``; a tree has its own tally.
+
+    Of plain tiles, a tree is added up where the polygons lie, unless visiting all their few cells is quicker.
+    """
+    if isinstance(catalog, TotalsTree):
+        return catalog.summarise(Outlines.of(asked, catalog.tiles.layout)).drop(*LEVEL, "time_ms")
+    tiles = questions.narrow(catalog)
     index = KeyIndex.of(tiles, dated=tiles.timed)
     if most_pairs(asked, index) * tiles.tile_cells > DIRECT_CELLS:
         polygons = Outlines.of(asked, tiles.layout)
-        return TotalsTree.around(polygons, tiles, edges, index.depth).summarise(polygons)
-    cells = cells_within(covered_tiles(asked, tiles.select_bands("red", "nir"), index))
-    return tile_totals(cells, ["question"], edges).groupBy("question").agg(*summary_figures(edges))
+        return TotalsTree.around(polygons, tiles, tally, index.depth).summarise(polygons).drop(*LEVEL, "time_ms")
+    return tally.summarise(cells_within(covered_tiles(asked, tiles.select_bands(*tally.bands), index)), ["question"])
 
 
 def _ndvi_cells(polygons: DataFrame, tiles: TileSet) -> DataFrame:

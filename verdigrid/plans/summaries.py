@@ -8,11 +8,12 @@ from verdigrid.functions.cells import VEGETATION_EDGES
 from verdigrid.functions.sql import union_all, with_exprs
 from verdigrid.operators.merge import merge_tiles
 from verdigrid.operators.quadtree import NODE
-from verdigrid.operators.totals import TotalsTree, store_totals, summary_figures
+from verdigrid.operators.tallies import BandTally, Tally, VegetationTally
+from verdigrid.operators.totals import TotalsTree, store_totals
 from verdigrid.operators.zonal import answer_summaries, band_statistics, level_summaries
 from verdigrid.sources.polygons import AxisOrder, parse_polygons
 from verdigrid.sources.tables import read_table, read_tiles
-from verdigrid.storage.catalog import TOTALS, Catalog
+from verdigrid.storage.catalog import Catalog
 from verdigrid.storage.scratch import checkpoint, output_folder
 
 _SUMMARY = ("request_id", "status", "tiles", "empty_tiles", "cells", "score", "mean", "hist", "total")
@@ -34,7 +35,7 @@ def zonal_summary(
     """
     requests = read_table(spark, source, "summary_requests").where("time_ms IS NULL")
     tiles = read_tiles(spark, catalog or source)
-    tree = TotalsTree.stored(Catalog(spark, catalog or source), tiles, edges)
+    tree = TotalsTree.stored(Catalog(spark, catalog or source), tiles, VegetationTally(edges))
     answers = answer_summaries(requests, tree or tiles, axis_order=axis_order, edges=edges, antimeridian=antimeridian)
     return _respond(answers, output)
 
@@ -54,7 +55,7 @@ def timed_zonal_summary(
     """
     requests = read_table(spark, source, "summary_requests").where("time_ms IS NOT NULL")
     tiles = read_tiles(spark, catalog or source, timed=True)
-    tree = TotalsTree.stored(Catalog(spark, catalog or source), tiles, edges)
+    tree = TotalsTree.stored(Catalog(spark, catalog or source), tiles, VegetationTally(edges))
     answers = answer_summaries(requests, tree or tiles, axis_order=axis_order, edges=edges, antimeridian=antimeridian)
     return _respond(answers, output)
 
@@ -68,19 +69,20 @@ def vegetation_totals(
     since the last run are read, or a folder with both tile tables, which are first merged into the catalogs
     ``spatial`` and ``timed``.
     """
-    catalogs = [Catalog(spark, source)]
-    if not catalogs[0].exists():
-        folder = output_folder(spark, output)
-        catalogs = [Catalog(spark, f"{folder}/{kind}") for kind in ("spatial", "timed")]
-        for catalog, timed in zip(catalogs, (False, True)):
-            catalog.save(merge_tiles(read_tiles(spark, source, timed=timed)))
-    trees = []
-    for catalog in catalogs:
-        store_totals(catalog, edges)
-        tiles = catalog.tiles()
-        time_ms = "time_ms" if tiles.timed else "bigint(NULL)"
-        trees.append(with_exprs(catalog.read(TOTALS), kind=f"'{tiles.kind}'", time_ms=time_ms))
-    return union_all(trees).groupBy("kind", *NODE).agg(*summary_figures(edges))
+    return union_all(_overview(catalog, VegetationTally(edges)) for catalog in _catalogs(spark, source, output))
+
+
+def band_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store a quadtree of band totals in a catalog, and return each node's count, range, mean and deviation per band.
+
+    With them ``zonal_band_stats`` reads only the tiles on an outline. Nodes and sources are as in
+    ``vegetation_totals``.
+    """
+    overviews = []
+    for catalog in _catalogs(spark, source, output):
+        tally = BandTally(catalog.tiles().bands)
+        overviews.append(tally.by_band(_overview(catalog, tally), "kind", *NODE))
+    return union_all(overviews)
 
 
 def layer_summaries(spark: SparkSession, source: str, edges: Sequence[float] = VEGETATION_EDGES) -> DataFrame:
@@ -94,9 +96,14 @@ def layer_summaries(spark: SparkSession, source: str, edges: Sequence[float] = V
 def zonal_band_stats(
     spark: SparkSession, source: str, catalog: str | None = None, axis_order: AxisOrder = "latlng"
 ) -> DataFrame:
-    """Describe every band inside each undated request's polygon, leaving out its holes."""
+    """Describe every band inside each undated request's polygon, leaving out its holes.
+
+    Of a catalog that has its ``band_totals``, only the tiles on the polygons' outlines are read.
+    """
     requests = read_table(spark, source, "summary_requests").where("time_ms IS NULL")
-    return band_statistics(requests, read_tiles(spark, catalog or source), axis_order)
+    tiles = read_tiles(spark, catalog or source)
+    tree = TotalsTree.stored(Catalog(spark, catalog or source), tiles, BandTally(tiles.bands))
+    return band_statistics(requests, tree or tiles, axis_order)
 
 
 def polygons_from_geojson(
@@ -123,6 +130,26 @@ def polygons_from_geojson(
     return parsed.drop("polygon")
 
 
+def _catalogs(spark: SparkSession, source: str, output: str | None) -> list[Catalog]:
+    """The catalog ``source``, or else two new ones with the merged tiles of its tables."""
+    if (given := Catalog(spark, source)).exists():
+        return [given]
+    folder = output_folder(spark, output)
+    catalogs = [Catalog(spark, f"{folder}/{kind}") for kind in ("spatial", "timed")]
+    for catalog, timed in zip(catalogs, (False, True)):
+        catalog.save(merge_tiles(read_tiles(spark, source, timed=timed)))
+    return catalogs
+
+
+def _overview(catalog: Catalog, tally: Tally) -> DataFrame:
+    """Bring a catalog's totals up to date, and give the figures of every node."""
+    store_totals(catalog, tally)
+    tiles = catalog.tiles()
+    time_ms = "time_ms" if tiles.timed else "bigint(NULL)"
+    nodes = with_exprs(catalog.read(tally.table), kind=f"'{tiles.kind}'", time_ms=time_ms)
+    return nodes.groupBy("kind", *NODE).agg(*tally.figures())
+
+
 def _respond(answers: DataFrame, output: str | None) -> DataFrame:
     folder = output_folder(answers.sparkSession, output)
     answers = checkpoint(answers)

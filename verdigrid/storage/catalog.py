@@ -21,6 +21,7 @@ from verdigrid.tiles import LEVEL, TileSet
 TILES = "tiles"
 ATTRIBUTES = "attributes"
 TOTALS = "totals"
+BAND_TOTALS = "band_totals"
 PARTITION = (*LEVEL, "z_prefix")
 # Totals are partitioned like their tiles. Those that span several partitions have this ``z_prefix``.
 CROWN = "-1"
@@ -35,7 +36,7 @@ _FILTER_RANGES = 64
 
 
 class Catalog(Store):
-    """A store with a table of tiles, all in one layout, a table of attributes and perhaps one of totals."""
+    """A store with a table of tiles, all in one layout, a table of attributes and perhaps tables of totals."""
 
     def exists(self) -> bool:
         return TILES in self.properties
@@ -85,7 +86,8 @@ def write_tiles(draft: Draft, tiles: TileSet, replaces: Literal["layers", "keys"
     if replaces == "layers":
         written = draft.replace(TILES, arranged(tiles.frame), PARTITION, tiles.tile_cells, depth=1)
         draft.delete(ATTRIBUTES, written.select("layer"))
-        draft.drop(TOTALS, {partition[:1] for partition in draft.writes(TILES)[-1].partitions})
+        for table in (TOTALS, BAND_TOTALS):
+            draft.drop(table, {partition[:1] for partition in draft.writes(TILES)[-1].partitions})
     elif replaces == "keys" and draft.partitions(TILES):
         written = checkpoint(with_exprs(tiles.frame, z_index=index_of(tiles), z_prefix=z_prefix(form["prefix_shift"])))
         draft.replace(TILES, arranged(draft.with_others(TILES, written, tiles.keys)), PARTITION, tiles.tile_cells)
@@ -102,7 +104,7 @@ def delete_tiles(draft: Draft, labels: DataFrame) -> None:
 
 def drop_layers(draft: Draft, layers: Collection[str]) -> None:
     """Take out whole layers with their totals and attributes; no tile is read."""
-    for table in (TILES, TOTALS):
+    for table in (TILES, TOTALS, BAND_TOTALS):
         draft.drop(table, {(layer,) for layer in layers})
     if layers:
         draft.delete(ATTRIBUTES, draft.spark.createDataFrame([(layer,) for layer in layers], "layer STRING"))
@@ -221,7 +223,8 @@ def describe(tiles: TileSet) -> DataFrame:
 
 
 def _drop_totals_above(draft: Draft, partitions: Collection[Partition]) -> None:
-    draft.drop(TOTALS, {*partitions, *((layer, zoom, CROWN) for layer, zoom, _ in partitions)})
+    for table in (TOTALS, BAND_TOTALS):
+        draft.drop(table, {*partitions, *((layer, zoom, CROWN) for layer, zoom, _ in partitions)})
 
 
 def _form(tiles: TileSet, stored: dict | None) -> dict:
