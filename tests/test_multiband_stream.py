@@ -1,6 +1,10 @@
 """Multiband files give the same layers in whatever order and however often they arrive."""
 
+from contextlib import contextmanager
+
 import numpy as np
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.support import assert_rows, write_rows, write_tree
@@ -30,6 +34,32 @@ def test_late_and_repeated_files_give_the_layers_of_one_ingest(spark, plain_tabl
     assert [row.file_path for row in listed] == [row["file_path"] for row in rows if "multiband/" in row["file_path"]]
 
 
+def test_a_stop_after_a_commit_repeats_nothing_and_no_batch_reads_other_layers(spark, tmp_path, monkeypatch):
+    def arrive(layer: str, value: int):
+        rows = made_up.file_rows({f"multiband/{layer}.tif": even_image(value)})
+        write_rows(tmp_path / "raster_files.parquet" / f"{value}.parquet", "raster_files", rows)
+        return stream_multiband_ingest(spark, tmp_path, catalog.root)
+
+    @contextmanager
+    def commit_and_stop(store, step=None):
+        with commit(store, step) as draft:
+            yield draft
+        raise InterruptedError
+
+    catalog, commit = Catalog(spark, tmp_path / "out"), Catalog.commit
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(Catalog, "commit", commit_and_stop)
+        arrive("early", 1)
+    # The first layer's attributes are ruined on purpose, so reading them would fail.
+    for file in (tmp_path / "out" / "attributes").rglob("*.parquet"):
+        file.write_bytes(b"made up")
+    tiles = arrive("late", 2).collect()
+
+    assert catalog.steps() == ["batch 0", "batch 1"] and len({row[:5] for row in tiles}) == len(tiles)
+    assert {(row.layer, round(row.value_max)) for row in tiles} == {("early", 1), ("late", 2)}
+    assert {row[:2] for row in catalog.attributes("late").collect()} == {("late", row.zoom) for row in tiles}
+
+
 def test_a_tree_follows_rewritten_files_and_splits_large_ones(spark, tmp_path, monkeypatch):
     def decode_and_note(files, *arguments):
         pieces = rasters.decode_pieces(files, *arguments)

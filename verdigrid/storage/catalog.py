@@ -52,9 +52,9 @@ class Catalog(Store):
         tiles = tiles.where(f"z_prefix = {z_prefix(tiles.prefix_shift, str(max(x, 0)), str(max(y, 0)))}")
         return tiles.where(reduce(and_, (F.col(name) == value for name, value in wanted.items())))
 
-    def attributes(self) -> DataFrame:
-        """``layer``, ``zoom``, ``name`` and a JSON ``value``."""
-        return self.read(ATTRIBUTES)
+    def attributes(self, layer: str | None = None) -> DataFrame:
+        """``layer``, ``zoom``, ``name`` and a JSON ``value``. Naming a layer opens only its file."""
+        return self.read(ATTRIBUTES, {() if layer is None else (layer,)}).select(*LEVEL, "name", "value")
 
     def save(self, tiles: TileSet, described: bool = False) -> TileSet:
         """Replace the layers that ``tiles`` has, in one commit, and return the tiles as written."""
@@ -85,8 +85,7 @@ def write_tiles(draft: Draft, tiles: TileSet, replaces: Literal["layers", "keys"
 
     if replaces == "layers":
         written = draft.replace(TILES, arranged(tiles.frame), PARTITION, tiles.tile_cells, depth=1)
-        draft.delete(ATTRIBUTES, written.select("layer"))
-        for table in (TOTALS, BAND_TOTALS):
+        for table in (ATTRIBUTES, TOTALS, BAND_TOTALS):
             draft.drop(table, {partition[:1] for partition in draft.writes(TILES)[-1].partitions})
     elif replaces == "keys" and draft.partitions(TILES):
         written = checkpoint(with_exprs(tiles.frame, z_index=index_of(tiles), z_prefix=z_prefix(form["prefix_shift"])))
@@ -103,11 +102,9 @@ def delete_tiles(draft: Draft, labels: DataFrame) -> None:
 
 
 def drop_layers(draft: Draft, layers: Collection[str]) -> None:
-    """Take out whole layers with their totals and attributes; no tile is read."""
-    for table in (TILES, TOTALS, BAND_TOTALS):
+    """Take out whole layers with their totals and attributes; no row is read."""
+    for table in (TILES, ATTRIBUTES, TOTALS, BAND_TOTALS):
         draft.drop(table, {(layer,) for layer in layers})
-    if layers:
-        draft.delete(ATTRIBUTES, draft.spark.createDataFrame([(layer,) for layer in layers], "layer STRING"))
 
 
 def clustered(tiles: TileSet, prefix_shift: int = 62) -> TileSet:
@@ -177,8 +174,8 @@ def index_filter(wanted: DataFrame) -> str:
 
 
 def write_attributes(draft: Draft, attributes: DataFrame) -> None:
-    """Add attributes to a commit; each replaces the one of the same layer, zoom and name."""
-    draft.upsert(ATTRIBUTES, attributes.select(*LEVEL, "name", "value"), [*LEVEL, "name"])
+    """Add attributes to a commit; each replaces the one of the same layer, zoom and name. Other layers aren't read."""
+    draft.upsert(ATTRIBUTES, attributes.select(*LEVEL, "name", "value"), [*LEVEL, "name"], ["layer"])
 
 
 def level_metadata(tiles: TileSet, /, **extras: str) -> DataFrame:
