@@ -143,6 +143,34 @@ def test_a_batch_reads_and_rewrites_only_its_own_days(spark, tmp_path):
     assert (str(day.weather_day), day.good, day.min_temp, day.mean_temp) == ("2022-05-03", 2, 280, 285)
 
 
+def test_a_late_pass_revises_alerts_across_years_without_their_readings(spark, tmp_path):
+    def deliver(*passes: tuple[int, str, int]) -> list[str]:
+        rows = [
+            made_up.tile_row(number, "l", red=[100] * 256, nir=[nir] * 256, instant=utc(day))
+            for number, day, nir in passes
+        ]
+        write_rows(tmp_path / "timed_tiles.parquet" / f"{len(delivered)}.parquet", "timed_tiles", rows)
+        delivered.extend(rows)
+        at_once = Tables.write(tmp_path / f"all {len(delivered)}", timed_tiles=delivered, field_vertices=field)
+        alerts = rows_of(JOBS["stream_field_alerts"](spark, tmp_path, tmp_path / "out", at_once.path))
+        assert_rows(alerts, at_once.defined("stream_field_alerts").to_pylist(), KEYS["stream_field_alerts"])
+        return sorted(f"{row['previous_instant']:%y-%m} to {row['instant']:%y-%m}" for row in alerts)
+
+    corners, delivered = enumerate(made_up.box(-0.03, 0.01, -0.01, 0.03)), []
+    field = [{"field_id": 1, "seq": seq, "lat": lat, "lng": lng} for seq, (lat, lng) in corners]
+    days = ["2019-02-01", "2019-06-01", "2019-12-31T23:00", "2021-01-01", "2021-05-01", "2021-09-01", "2022-03-01"]
+    # NDVI falls by less than the limit at each step of 2019, but by more over that year.
+    first = deliver(*zip(range(10, 17), days, (900, 560, 400, 150, 900, 300, 100)))
+    assert first == ["19-12 to 21-01", "21-05 to 21-09", "21-09 to 22-03"]
+
+    # The readings so far are ruined on purpose, so reading them would fail.
+    for file in (tmp_path / "out" / "readings").rglob("*.parquet"):
+        file.write_bytes(b"made up")
+    assert deliver((20, "2020-06-01", 150)) == ["19-12 to 20-06", *first[1:]]
+    # This version of that pass takes precedence and has no NDVI, which empties its year again.
+    assert deliver((1, "2020-06-01", -100)) == first
+
+
 def test_a_streamed_tree_audits_only_changed_folders_and_splits_large_files(spark, tmp_path, monkeypatch):
     def move_in(scene: str) -> None:
         # The folder keeps a modification time from long before the stream began.

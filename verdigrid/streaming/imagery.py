@@ -40,7 +40,7 @@ from verdigrid.sources.tables import TABLE_LAYOUT, is_folder_tree, raster_prefix
 from verdigrid.sources.trees import Tree
 from verdigrid.storage.catalog import Catalog, delete_tiles, pruned, write_tiles
 from verdigrid.storage.scratch import checkpoint, output_folder
-from verdigrid.storage.store import Draft, Store
+from verdigrid.storage.store import Draft, Partition, Store
 from verdigrid.streaming.batches import apply_stream
 from verdigrid.tiles import POSITION, RASTER, TileSet
 
@@ -49,6 +49,9 @@ _TILE_KEY = (*POSITION, "instant")
 _TODAY = utc_day("current_timestamp()")
 # Fields are filed under the map tile of this zoom, some 600 km wide, in which they start.
 _REGION_ZOOM = 6
+_BY_YEAR = ("layer", "region", "year")
+# The ``year`` under which an alert is filed if its two readings lie in different years.
+_ACROSS_YEARS = "-1"
 
 
 @reads_images
@@ -181,10 +184,10 @@ def stream_field_alerts(
     """Keep ``alerts``: the passes at which a field's mean NDVI fell by more than ``drop``.
 
     Arrived tiles are kept by layer and month, to be merged with later versions. A late tile can change any
-    part of a series, so small per-tile readings are kept by layer and region, and the regions that a batch
-    touches have their alerts replaced.
+    part of a series, so small per-tile readings are kept by layer, region and year. A batch judges the years
+    that it touches anew, and of the others reads only the first and last entry of each series.
     """
-    outlines, by_region = checkpoint(_with_region(read_fields(spark, fields or source))), ["layer", "region"]
+    outlines = checkpoint(_with_region(read_fields(spark, fields or source)))
 
     def apply(arrived: DataFrame, draft: Draft) -> None:
         is_first = not draft.partitions("versions")
@@ -195,19 +198,37 @@ def stream_field_alerts(
             versions = matching(months, versions, _TILE_KEY, ["tile_id"])
         keys = ["region", "field_id", *_TILE_KEY]
         readings = ndvi_statistics(outlines, _as_tiles(versions.drop("month")), keys)
-        draft.upsert("readings", readings.select(*keys, "cells", "mean_ndvi"), keys, by_region)
-
-        touched = set(draft.writes("readings")[-1].partitions)
-        series = draft.read("readings", touched).where("cells > 0").groupBy("region", *SERIES, "instant")
-        series = series.agg(*named(cells="sum(cells)", mean_ndvi="sum(cells * mean_ndvi) / sum(cells)"))
-        draft.drop("alerts", touched)
-        draft.append("alerts", sharp_falls(series, drop).hint("rebalance", *by_region), by_region)
+        readings = readings.select(*keys, "cells", "mean_ndvi", *named(year=f"year({utc_day('instant')})"))
+        draft.upsert("readings", readings, keys, _BY_YEAR)
+        _revise_alerts(draft, set(draft.writes("readings")[-1].partitions), drop)
 
     store = Store(spark, output_folder(spark, output))
     apply_stream(_tile_stream(spark, source, files_per_batch), store, apply, every, stateful=False)
     return store.read("alerts").select(*SERIES, "instant", "cells", "mean_ndvi", "previous_instant", "previous_mean")
 
 
+def _revise_alerts(draft: Draft, touched: set[Partition], drop: float) -> None:
+    """Replace the alerts within the ``touched`` years of readings, and those across years in their regions.
+
+    The table ``ends`` has each year's first and last entry of a series, which is all that other years can meet.
+    """
+    regions, series = {partition[:2] for partition in touched}, ["region", "year", *SERIES]
+    entries = draft.read("readings", touched).where("cells > 0").groupBy(*series, "instant")
+    entries = checkpoint(entries.agg(*named(cells="sum(cells)", mean_ndvi="sum(cells * mean_ndvi) / sum(cells)")))
+    entry = "struct(instant, cells, mean_ndvi)"
+    ends = entries.groupBy(*series).agg(*named(ends=f"array_distinct(array(min({entry}), max({entry})))"))
+    draft.drop("ends", touched)
+    other_years = {partition for partition in draft.partitions("ends") if partition[:2] in regions}
+    draft.append("ends", ends.selectExpr(*series, "inline(ends)").hint("rebalance", *_BY_YEAR), _BY_YEAR)
+
+    falls = sharp_falls(union_all([with_exprs(entries, touched="true"), draft.read("ends", other_years)]), drop)
+    within_year = f"year = year({utc_day('previous_instant')})"
+    falls = falls.where(f"touched OR NOT {within_year}").drop("touched")
+    alerts = with_exprs(falls, year=f"IF({within_year}, year, {_ACROSS_YEARS})")
+    draft.drop("alerts", touched | {(*region, _ACROSS_YEARS) for region in regions})
+    draft.append("alerts", alerts.hint("rebalance", *_BY_YEAR), _BY_YEAR)
+
+
 def _running_audit(files: DataFrame, bands: Sequence[str]) -> DataFrame:
     """Each folder's audit as its files arrive. Spark's state holds their headers, and which ``deliveries`` had them."""
     described = describe_files(with_exprs(files, delivery="_metadata.file_path"), bands, ["delivery"])
