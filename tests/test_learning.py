@@ -215,3 +215,9 @@ def test_forecasts_do_not_depend_on_how_shuffles_are_partitioned(spark, odd, tmp
     merged = rows_of(learning.forecast_field_ndvi(spark, source.path))
     request.getfixturevalue("spread")
     assert_rows(learning.forecast_field_ndvi(spark, source.path), merged, "field_id layer zoom instant", 1e-6)
+
+
+def test_a_label_with_too_many_values_is_refused(spark):
+    cells = spark.range(5000).selectExpr("id", *(f"1 AS {band}" for band in BANDS))
+    with pytest.raises(ValueError, match="more than 1000 different values"):
+        SpectralForest.fit(cells, "id", trees=1, depth=1)

@@ -14,6 +14,9 @@ from verdigrid.functions.cells import ndvi
 from verdigrid.storage.files import Location
 from verdigrid.tiles import BANDS
 
+# Every node of a tree keeps a count per class, so a column with more values than this is no label.
+MAX_CLASSES = 1000
+
 # Trees cut along one feature at a time, so the contrasts between bands are offered ready-made.
 _CONTRASTS = (("red", "nir"), ("green", "nir"), ("red", "green"), ("blue", "red"))
 SPECTRAL_FEATURES = (*BANDS, *(f"coalesce({ndvi(*pair)}, 0)" for pair in _CONTRASTS))
@@ -34,9 +37,11 @@ class SpectralForest:
 
     @classmethod
     def fit(cls, cells: DataFrame, label: str, trees: int, depth: int) -> Self:
-        """Learn the expression ``label`` from rows with all four bands."""
+        """Learn the expression ``label`` from rows with all four bands; over ``MAX_CLASSES`` values are an error."""
         examples = cells.selectExpr(*BANDS, f"{label} AS label")
-        labels = sorted(row.label for row in examples.select("label").distinct().collect())
+        labels = sorted(row.label for row in examples.select("label").distinct().take(MAX_CLASSES + 1))
+        if len(labels) > MAX_CLASSES:
+            raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
         if len(labels) < 2:
             return cls(labels, None)
         # A two-class model carries a summary that Spark can't ship to tasks once a session has observed metrics.
