@@ -1,11 +1,12 @@
-"""Finds the passages of benchmark items in a training corpus, through its positional index."""
+"""Finds the passages of benchmark items in a training corpus, through its positional index, and cuts them out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.functions.sql import named, with_exprs
-from verdigrid.llm.phrase_index import ROW, PhraseIndex, index_words
-from verdigrid.llm.staging import observed
+from verdigrid.llm.frames import unwrap, wrap
+from verdigrid.llm.phrase_index import ROW, PhraseIndex, index_words, without_words
+from verdigrid.llm.staging import observed, stored
 from verdigrid.operators.skew import lookup_join
 
 
@@ -49,6 +50,31 @@ def contamination(
     )
 
 
+def remove_benchmark_passages(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = 10, slack: int = 0, text_column: str = "text"
+) -> DataFrame:
+    """Cut the ``spans`` of :func:`contamination` out of every row's text, and add its ``n_hit`` and ``item_ids``.
+
+    All other characters stay, so the words on both sides of a cut stay apart. Matches are judged on the input,
+    not on what is left. Every row stays, also a repeated one, and clean or null texts are unchanged. Texts may be
+    of any length. Other columns stay, unless they have one of the new names, and an empty table gives no rows.
+    """
+    # Once they are stored, the numbers tell rows apart whatever ids these have.
+    rows = stored(wrap(documents, number=F.monotonically_increasing_id()))
+    text = F.col("row").getField(text_column).cast("string")
+    index = PhraseIndex.build(rows.select("number", text.alias("text")), id_column="number")
+    hits = contamination(index, benchmark, window_words, slack).where("contaminated")
+    hits = observed(hits.withColumnRenamed("doc_id", "number"))
+    # Only contaminated texts are handed to Python.
+    cut = without_words(F.when(F.col("contaminated"), text), F.col("spans"))
+    return unwrap(
+        rows.join(hits.for_join(), "number", "left"),
+        **{text_column: F.when(F.col("contaminated"), cut).otherwise(text)},
+        n_hit=F.expr("coalesce(n_hit, 0)"),
+        item_ids=F.expr("coalesce(item_ids, array())"),
+    )
+
+
 def _hit_spans(matches: DataFrame) -> DataFrame:
     """Per document with a match: the ``spans`` that its matches form together, and their ``n_hit`` words."""
     along = f"PARTITION BY {', '.join(ROW)} ORDER BY start, stop"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from verdigrid.llm.boilerplate import MAX_RATIO, host_of, remove_boilerplate, visible_lines
 from verdigrid.llm.collocations import collocations, phrase_counts
-from verdigrid.llm.decontamination import contamination
+from verdigrid.llm.decontamination import contamination, remove_benchmark_passages
 from verdigrid.llm.fill_in_middle import Unit, fill_in_middle, restored_text
 from verdigrid.llm.fingerprints import fingerprints
 from verdigrid.llm.kernels.boosted_trees import BoostedTrees
@@ -176,6 +176,13 @@ def benchmark_overlap(
     )
 
 
+def decontaminated_documents(spark: SparkSession, source: str, window_words: int = 10, slack: int = 0) -> DataFrame:
+    """All documents with the passages of benchmark items cut out, and how many words of which items went."""
+    documents, benchmark = (read_table(spark, source, table) for table in ("documents", "benchmark"))
+    cleaned = remove_benchmark_passages(documents, benchmark, window_words, slack)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -192,5 +199,6 @@ JOBS = {
         ranked_collocations,
         infilling_examples,
         benchmark_overlap,
+        decontaminated_documents,
     )
 }

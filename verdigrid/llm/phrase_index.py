@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from verdigrid.functions.sql import named, union_all
 from verdigrid.llm.batches import portions, sorted_groups
 from verdigrid.llm.frames import id_and_text
-from verdigrid.llm.kernels.arrays import list_array, offsets_of
+from verdigrid.llm.kernels.arrays import binary_array, list_array, offsets_of, ranges
 from verdigrid.llm.kernels.postings import Postings, invert
 from verdigrid.llm.kernels.spelled_words import SpelledWords, spelling_table
+from verdigrid.llm.kernels.words import flat_bytes
 from verdigrid.llm.staging import observed, stored, written
 from verdigrid.operators.skew import lookup_join
 
@@ -47,6 +48,26 @@ def index_words(text: Column) -> Column:
     return split(text.cast("string"))
 
 
+def without_words(text: Column, spans: Column) -> Column:
+    """A text with each of its ``spans`` cut out, from the word ``start`` to the end of the word before ``stop``.
+
+    Words are counted as in :func:`index_words`. A null text is empty, and null spans cut nothing.
+    """
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        words, (data, bounds) = SpelledWords.of(texts, _SPELLING), flat_bytes(texts)
+        listed, row = pc.list_flatten(spans), pc.list_parent_indices(spans).to_numpy()
+        first, stop = (words.offsets[row] + listed.field(end).to_numpy() for end in ("start", "stop"))
+        lengths = words.starts[stop - 1] + words.lengths[stop - 1] - words.starts[first]
+        kept = np.ones(len(data), bool)
+        # Among the words, every text is followed by one more byte.
+        kept[ranges(words.starts[first] - row, lengths)] = False
+        return binary_array(data[kept], offsets_of(kept)[bounds]).view(pa.string())
+
+    return cut(text.cast("string"), spans)
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
     """A table with a row for each ``term`` of a ``segment``: its ``count`` and the ``gaps`` between its places.
