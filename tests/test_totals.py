@@ -13,7 +13,7 @@ from verdigrid.operators.totals import TotalsTree, store_totals
 from verdigrid.operators.zonal import vegetation_summary
 from verdigrid.plans import summaries
 from verdigrid.sources.tables import TABLE_LAYOUT, read_tiles
-from verdigrid.storage.catalog import CROWN, TOTALS, Catalog, delete_tiles, write_tiles
+from verdigrid.storage.catalog import CROWN, TOTALS, Catalog, delete_tiles, pruned_to_boxes, write_tiles
 
 POLYGON = ["question", "layer", "zoom"]
 RINGS = "question INT, layer STRING, zoom INT, ring ARRAY<STRUCT<lat DOUBLE, lng DOUBLE>>"
@@ -88,6 +88,39 @@ def test_totals_lapse_with_their_layer_and_only_that_is_added_up_again(spark, tm
     assert (answer.cells, answer.mean, answer.total) == (256, 80, "8000.00")
 
 
+@pytest.mark.parametrize("direct_cells", [1 << 25, 0])
+def test_requests_far_apart_open_no_partition_between_them(spark, tmp_path, monkeypatch, direct_cells):
+    def request(number, south, west):
+        polygon = made_up.feature(made_up.box(south, west, south + 0.02, west + 0.02))
+        return {"request_id": number, "layer": "l", "zoom": 13, "polygon": polygon}
+
+    tiles = [made_up.tile_row(x, "l", x=made_up.MIDDLE + x) for x in (0, 8, 16)]
+    requests = [request(1, -0.03, 0.01), request(2, -0.03, 0.71)]
+    source = Tables.write(tmp_path, layer_tiles=tiles, summary_requests=requests)
+    monkeypatch.setattr("verdigrid.storage.catalog.PARTITION_CELLS", 64 * 256)
+    monkeypatch.setattr("verdigrid.operators.zonal.DIRECT_CELLS", direct_cells)
+    Catalog(spark, tmp_path / "out").save(read_tiles(spark, source.path))
+    # The middle partition is ruined on purpose, so opening it would fail.
+    _, middle, _ = sorted((tmp_path / "out" / "tiles").rglob("*.parquet"))
+    middle.write_bytes(b"made up")
+    answers = summaries.zonal_summary(spark, source.path, catalog=f"{tmp_path}/out").where("cells > 0")
+    assert_rows(answers, source.defined("zonal_summary").to_pylist(), "request_id")
+
+
+@pytest.mark.parametrize(("box_squares", "files"), [(1 << 18, 4), (0, 32)])
+def test_boxes_open_their_partitions_or_else_larger_squares(spark, country, monkeypatch, box_squares, files):
+    def within(*boxes):
+        rows = [("l", 13, *(made_up.MIDDLE + bound for bound in box)) for box in boxes]
+        frame = spark.createDataFrame(rows, "layer STRING, zoom INT, min_x INT, max_x INT, min_y INT, max_y INT")
+        return pruned_to_boxes(country.tiles(), frame).frame.select("x", "y")
+
+    monkeypatch.setattr("verdigrid.storage.catalog.BOX_SQUARES", box_squares)
+    found, inside = within((1, 10, 2, 3), (31, 31, 31, 31)), "x % 32 <= 10 AND y % 32 <= 3 OR x % 32 + y % 32 = 62"
+    assert scanned(found, "x")["files"] == files
+    assert found.where(inside).count() == country.tiles().frame.where(inside).count() > 0
+    assert within((-4097, 4096, -4097, 4096)).count() == country.tiles().frame.count() and within().count() == 0
+
+
 def test_a_large_tree_opens_only_the_partitions_of_the_nodes_reached(spark, country):
     tree = TotalsTree.stored(country, country.tiles())
     corners = [("l", 13, 0, made_up.MIDDLE + x, made_up.MIDDLE + y) for x, y in ((1, 0), (31, 31))]

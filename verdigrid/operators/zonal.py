@@ -8,12 +8,13 @@ from verdigrid.functions.cells import VEGETATION_EDGES, bin_tests, ndvi
 from verdigrid.functions.dates import utc_day
 from verdigrid.functions.sql import double, named, union_all, with_exprs
 from verdigrid.layout import FINEST_ZOOM
-from verdigrid.operators.cover import KeyIndex, cells_within, covered_tiles, inside_cells, most_pairs
+from verdigrid.operators.cover import KeyIndex, cells_within, covered_tiles, inside_cells, most_pairs, with_tile_box
 from verdigrid.operators.quadtree import Outlines
 from verdigrid.operators.skew import lookup_join
 from verdigrid.operators.tallies import BandTally, Tally, VegetationTally
 from verdigrid.operators.totals import TotalsTree
 from verdigrid.sources.polygons import AxisOrder, cut_at_antimeridian, parse_polygons
+from verdigrid.storage.catalog import pruned_to_boxes
 from verdigrid.storage.scratch import measure
 from verdigrid.tiles import LEVEL, TileSet
 
@@ -172,7 +173,7 @@ def _summarise(questions: Questions, asked: DataFrame, catalog: TotalsTree | Til
     """
     if isinstance(catalog, TotalsTree):
         return catalog.summarise(Outlines.of(asked, catalog.tiles.layout)).drop(*LEVEL, "time_ms")
-    tiles = questions.narrow(catalog)
+    tiles = pruned_to_boxes(questions.narrow(catalog), with_tile_box(asked, catalog.layout, catalog.layout.tile_size))
     index = KeyIndex.of(tiles, dated=tiles.timed)
     if most_pairs(asked, index) * tiles.tile_cells > DIRECT_CELLS:
         polygons = Outlines.of(asked, tiles.layout)

@@ -33,6 +33,8 @@ _STRETCH_CELLS = 1 << 24
 # These bound the size of a filter on the index, and so only how much a scan may skip within a partition.
 _FETCHED_STRETCHES = 4096
 _FILTER_RANGES = 64
+# Boxes are listed as the partitions that they meet, or as larger squares where that would add more rows than this.
+BOX_SQUARES = 1 << 18
 
 
 class Catalog(Store):
@@ -133,9 +135,31 @@ def pruned(tiles: TileSet, wanted: DataFrame) -> TileSet:
     return tiles
 
 
-def in_partitions(wanted: DataFrame) -> Column:
-    """A condition under which Spark opens only the partitions that ``wanted`` names, or all if these are too many."""
-    name = F.xxhash64(*PARTITION)
+def pruned_to_boxes(tiles: TileSet, boxes: DataFrame) -> TileSet:
+    """At least the tiles within ``boxes``, which have a layer, a zoom and the bounds ``min_x`` to ``max_y``.
+
+    Of a catalog, only the partitions that the boxes meet are opened. Other tiles are returned as they are.
+    """
+    if tiles.prefix_shift is None:
+        return tiles
+    bounds = {f"{end}_{axis}": f"greatest({end}_{axis}, 0)" for end in ("min", "max") for axis in "xy"}
+    added = "sum((shiftright(max_x - min_x, {0}) + 1D) * (shiftright(max_y - min_y, {0}) + 1D) - 1)"
+    shifts = range((tiles.prefix_shift + 1) // 2, 32)
+    distinct = measure(boxes.select(*LEVEL, *named(**bounds)).distinct(), **{f"at{n}": added.format(n) for n in shifts})
+    shift = next(n for n in shifts if (distinct.facts[f"at{n}"] or 0) <= BOX_SQUARES)
+    squares = distinct.frame
+    for axis in "xy":
+        squares = with_exprs(squares, **{axis: f"explode(sequence(min_{axis} >> {shift}, max_{axis} >> {shift}))"})
+    corner = z_prefix(tiles.prefix_shift, f"shiftleft(x, {shift})", f"shiftleft(y, {shift})")
+    return tiles.where(in_partitions(with_exprs(squares, z_prefix=corner), 2 * shift - tiles.prefix_shift))
+
+
+def in_partitions(wanted: DataFrame, loose_bits: int = 0) -> Column:
+    """A condition under which Spark opens only the partitions that ``wanted`` names, or all if these are too many.
+
+    A name also stands for the partitions whose ``z_prefix`` differs only in its last ``loose_bits``.
+    """
+    name = F.xxhash64(*LEVEL, F.shiftright("z_prefix", loose_bits))
     partitions = measure(wanted.groupBy(name.alias("name")).count())
     # Spark prunes by each join key on its own, and only if the other side has a filter. A filter on a column
     # of ``wanted`` wouldn't do, since the optimiser drops it where the caller's own filters imply it.
