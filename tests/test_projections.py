@@ -198,7 +198,8 @@ def test_layers_move_to_degrees_unchanged(spark, plain_tables, tmp_path):
     assert all('"EPSG:4326"' in row["value"] for row in rows_of(Catalog(spark, tmp_path).attributes()))
 
 
-def test_gains_are_exact_however_scenes_are_grouped(spark):
+def test_gains_are_exact_however_scenes_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr("verdigrid.operators.blend.LINKS_PER_TASK", 1)
     # 2,000 scenes on a grid make four groups. A strong prior keeps the steps few.
     grid, prior, random = np.arange(2000).reshape(40, 50), 1.0, np.random.default_rng(0)
     a, b = (np.append(rows, cols) for rows, cols in ((grid[:-1], grid[:, :-1]), (grid[1:], grid[:, 1:])))
@@ -216,6 +217,7 @@ def test_gains_are_exact_however_scenes_are_grouped(spark):
 @pytest.mark.parametrize("scenes_per_task", [500, thorough(2)])
 def test_mosaic_evens_out_brightness(spark, tmp_path, monkeypatch, scenes_per_task):
     monkeypatch.setattr("verdigrid.operators.blend.SCENES_PER_TASK", scenes_per_task)
+    monkeypatch.setattr("verdigrid.operators.blend.LINKS_PER_TASK", 1)
     levels = {1: 1000, 2: 1500, 3: 700}
     header = {"layer": "l", "epsg": 32633, "ymax": 5e6, "cell_size": 240.0, "n_cols": 30, "n_rows": 20}
     source = Tables.write(
@@ -249,3 +251,18 @@ def test_mosaic_covers_all_scenes_and_stays_between_their_balanced_values(spark,
         for band, values in zip(BANDS, sources.T):
             values = values[~np.isnan(values)]
             assert values.min() - 0.01 <= cell[band] <= values.max() + 0.01 if values.size else cell[band] is None
+
+
+def test_a_large_layer_gets_exact_gains_in_one_step(spark, monkeypatch):
+    monkeypatch.setattr("verdigrid.operators.blend._chebyshev_weights", lambda _: [1.0])
+    # A chain of 700 scenes, and 200 chains of three.
+    a, random = np.array([k for k in range(1299) if k < 699 or k % 3]), np.random.default_rng(0)
+    plots, gaps = np.tile(random.integers(1, 5000, len(a)), 2), random.normal(0, 0.3, len(a))
+    links = {"scene_id": np.append(a, a + 1), "partner": np.append(a + 1, a), "shortfall": np.append(gaps, -gaps)}
+    matrix = np.diag(np.bincount(links["scene_id"], plots) * 1.01)
+    matrix[links["scene_id"], links["partner"]] = -plots
+    exact = np.linalg.solve(matrix, np.bincount(links["scene_id"], plots * links["shortfall"]))
+
+    table = spark.createDataFrame(pa.table(links | {"plots": plots})).selectExpr("*", "'l' AS layer", "'red' AS band")
+    gains = solve_gains(table, 0.01).toArrow().sort_by("scene_id")["gain"]
+    assert np.abs(np.log(gains) - (exact - exact.mean())).max() < 1e-10

@@ -1,6 +1,6 @@
 """Joins overlapping scenes into an even image: first their brightness is balanced, then they are blended."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame
 
 from verdigrid.functions.arrow import Record, schema_like
 from verdigrid.functions.sql import double, named, with_exprs
+from verdigrid.operators.components import connected_components
 from verdigrid.operators.patches import BLOCK, Canvas, block_patches, map_canvases, patch_columns
 from verdigrid.operators.skew import Crowding, lookup_join
 from verdigrid.storage.scratch import checkpoint, measure, scratch_table
 from verdigrid.tiles import LEVEL, TileSet
 
 SCENES_PER_TASK = 500
+# Scenes that hang together by overlaps stay in one task, unless they have more links than this.
+LINKS_PER_TASK = 500_000
 
 _GAIN_KEY = ("layer", "band", "scene_id")
 _PLOT_SIDE = 2
 # The most by which the logarithm of a gain may miss the exact solution.
 _TOLERANCE = 1e-7
+# Within a task, gains are refined until their corrections are as small as rounding errors.
+_ROUNDING = 1e-15
 # The pull of every gain towards 1, relative to the scene's overlaps; it fixes the overall brightness.
 _PRIOR = 0.01
 # A scene's weight is its depth to this power; higher makes the blend along a seam narrower.
@@ -64,11 +69,10 @@ def solve_gains(links: DataFrame, prior: float = _PRIOR) -> DataFrame:
 
     A step solves each group of scenes exactly while the others stand still. That shrinks any error
     by 1 + ``prior`` at least, so a step's residual bounds the error that is left, and the iteration ends
-    when this bound is below ``_TOLERANCE``. How scenes are grouped affects only the number of steps.
+    when this bound is below ``_TOLERANCE``. How scenes are grouped affects only the number of steps,
+    which is one if no link runs between groups.
     """
-    nodes = links.select(*_GAIN_KEY).distinct()
-    crowding = Crowding.of(nodes, ["layer", "band"], SCENES_PER_TASK)
-    gains = measure(with_exprs(crowding.split(nodes, ["scene_id"]), guess="0D", earlier="0D"))
+    gains = measure(with_exprs(_scene_groups(links), guess="0D", earlier="0D"))
     schema = schema_like(gains.frame, [*_GAIN_KEY, "lane", "guess", "earlier"], "log_gain DOUBLE, residual DOUBLE")
     for weight in _chebyshev_weights(1 / (1 + prior)):
         partners = gains.frame.selectExpr(
@@ -131,6 +135,19 @@ def _brightness_links(scenes: TileSet, bands: Sequence[str]) -> DataFrame:
     return links.selectExpr("layer", "band", "plots", both_ways)
 
 
+def _scene_groups(links: DataFrame) -> DataFrame:
+    """The ``lane`` in which each gain is solved. A large layer is split between its connected sets of scenes."""
+    crowding = Crowding.of(links.select(*_GAIN_KEY).distinct(), ["layer", "band"], SCENES_PER_TASK)
+    if not crowding:
+        return with_exprs(links.select(*_GAIN_KEY).distinct(), lane="0")
+    edges = crowding.members(links).where("scene_id < partner").selectExpr("layer", "scene_id AS a", "partner AS b")
+    roots = connected_components(edges.distinct(), ["layer"]).withColumnRenamed("node", "scene_id")
+    ends = scratch_table(links.select(*_GAIN_KEY).join(roots, ["layer", "scene_id"], "left"))
+    oversized = Crowding.of(ends, ["layer", "band", "root"], LINKS_PER_TASK)
+    parts = oversized.split(ends.distinct(), ["scene_id"], "part")
+    return crowding.split(parts, ["root", "part"]).select(*_GAIN_KEY, "lane")
+
+
 def _chebyshev_weights(contraction: float) -> Iterator[float]:
     """How far each step is extrapolated from the guess before last."""
     yield 1.0
@@ -143,9 +160,23 @@ def _chebyshev_weights(contraction: float) -> Iterator[float]:
 def _solve_group(terms: pd.DataFrame, prior: float) -> pd.DataFrame:
     scenes = terms.drop_duplicates("scene_id").sort_values("scene_id")
     own, partner = (np.searchsorted(scenes["scene_id"], terms[name]) for name in ("scene_id", "partner"))
-    matrix = np.diag(np.bincount(own, terms["plots"]) * (1 + prior))
-    np.subtract.at(matrix, (own, partner), np.where(own != partner, terms["plots"], 0))
-    solution = np.linalg.solve(matrix, np.bincount(own, terms["pull"]))
+    diagonal, coupling = np.bincount(own, terms["plots"]) * (1 + prior), np.where(own != partner, terms["plots"], 0)
+    solution = _conjugate_gradients(
+        lambda x: diagonal * x - np.bincount(own, coupling * x[partner]), diagonal, np.bincount(own, terms["pull"])
+    )
     # A group without partners elsewhere has used no guess, so nothing is left to correct.
     residual = abs(solution - scenes["guess"]) * (own == partner).any()
     return scenes[[*_GAIN_KEY, "lane", "guess", "earlier"]].assign(log_gain=solution, residual=residual)
+
+
+def _conjugate_gradients(times: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = target`` for a positive definite matrix with that ``diagonal``, which is never built."""
+    solution, rest = np.zeros(len(target)), target
+    direction = correction = rest / diagonal
+    while np.abs(correction).max() > _ROUNDING:
+        effect, size = times(direction), rest @ correction
+        length = size / (direction @ effect)
+        solution, rest = solution + length * direction, rest - length * effect
+        correction = rest / diagonal
+        direction = correction + (rest @ correction) / size * direction
+    return solution
