@@ -9,7 +9,9 @@ import pytest
 
 from tests import brute_force, made_up
 from tests.support import Tables, assert_rows, thorough, utc
+from verdigrid.operators.nearby_weather import estimate_weather
 from verdigrid.plans.fields import interpolate_weather
+from verdigrid.sources.weather import READINGS
 
 
 def metres(a: tuple, b: tuple) -> float:
@@ -44,3 +46,26 @@ def test_dense_land_sparse_land_and_the_180th_meridian(spark, spread, tmp_path,
                 expected.append({"field_id": field_id, "weather_day": day, "source_fields": list(nearest)} | readings)
     source = Tables.write(tmp_path, field_vertices=vertices, weather_responses=responses + responses[:40])
     assert_rows(interpolate_weather(spark, source.path), expected, "field_id weather_day", 1e-6)
+
+
+@pytest.mark.parametrize("lane_rows", [2048, 100])
+def test_days_with_few_reports_shuffle_no_pairs_and_use_all_cores(spark, monkeypatch, lane_rows):
+    monkeypatch.setattr("verdigrid.operators.skew.LANE_ROWS", lane_rows)
+    monkeypatch.setattr("verdigrid.operators.nearby_weather._from_nearest", None)
+    rng, first = random.Random(2), utc("2022-05-01").date()
+    places = [(50 + rng.gauss(0, scale), 8 + rng.gauss(0, scale)) for scale in (0.01, 0.6) for _ in range(150)]
+    places += [*[places[0]] * 7, (-17.0, 179.9), (-17.0, -179.9)]
+    reports, expected = [], []
+    for number, count in enumerate([1, 2, 3, 10, 40, 90, 90]):
+        day, sources = first + timedelta(number), {*rng.sample(range(len(places) - 2), count), len(places) - 1}
+        reports += [(other, day, *[float(other + number)] * 4) for other in sources]
+        for field_id in set(range(len(places))) - sources:
+            around = sorted((metres(places[field_id], places[other]), other) for other in sources)
+            if nearest := {other: max(far, 1) ** -2 for far, other in around[:3] if far <= 30_000}:
+                mean = float(np.average(list(nearest), weights=list(nearest.values()))) + number
+                labels = {"field_id": field_id, "weather_day": day, "source_fields": list(nearest)}
+                expected.append(labels | dict.fromkeys(READINGS, mean))
+    fields = spark.createDataFrame([(k, *place) for k, place in enumerate(places)], ["field_id", "lat", "lng"])
+    found = estimate_weather(fields, spark.createDataFrame(reports, ["field_id", "weather_day", *READINGS]), 30_000, 3)
+    assert_rows(found, expected, "field_id weather_day", 1e-6)
+    assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism

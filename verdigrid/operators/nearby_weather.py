@@ -1,24 +1,38 @@
 """Estimates a field's daily weather from the nearest fields that have a report.
 
 Places are points in space, indexed by a grid of cubes, so the poles and the 180th meridian need no
-care. The search widens in steps, and a field drops out once it has enough neighbours; in densely
-farmed land it therefore never meets all the fields within the full radius. A cube that is crowded
-even so is split into lanes, and each task keeps only a field's nearest before they are shuffled.
+care. Estimates far outnumber fields and reports, so only those two are shuffled: a bounded lane of a
+cube's fields meets the reports around it, a bounded spell of days at a time.
+
+Where a single day has too many reports around a cube for that, the search widens in steps, and a field
+drops out once it has enough neighbours; in densely farmed land it therefore never meets all the fields
+within the full radius. A cube that is crowded even so is split into lanes, and each task keeps only a
+field's nearest before they are shuffled.
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from verdigrid.functions.arrow import Record, records, schema_like
 from verdigrid.functions.dates import utc_day
 from verdigrid.functions.geodesy import EARTH_RADIUS
 from verdigrid.functions.sql import double, named, union_all, with_exprs
-from verdigrid.operators.skew import pair_join
+from verdigrid.operators import skew
 from verdigrid.sources.weather import READINGS
-from verdigrid.storage.scratch import checkpoint, scratch_table
+from verdigrid.storage.scratch import checkpoint, measure, scratch_table
 
 FIELD_DAY = ["field_id", "weather_day"]
 
+_TASK_ESTIMATES = 1 << 20
+# So many fields that lie close together are compared with the same reports.
+_PATCH_FIELDS = 64
+_FIELD = ("field_id", "lat", "lng")
+_REPORT = {"day": "unix_date(weather_day)", "source": "field_id", "source_lat": "lat", "source_lng": "lng"}
 _RADIUS_SHARES = (1 / 64, 1 / 16, 1 / 4, 1)
 _AXES = {
     "cube_x": "cos(radians(lat)) * cos(radians(lng))",
@@ -48,8 +62,116 @@ def estimate_weather(places: DataFrame, reports: DataFrame, radius: float, neigh
     """
     places = checkpoint(places)
     reports = scratch_table(reports.join(places, "field_id"))
-    reported = _in_cubes(reports, radius).select(*_AXES, "weather_day").distinct()
-    open_ = _near_cubes(places, radius).join(scratch_table(reported), list(_AXES)).drop(*_AXES).distinct()
+    homes, around = _in_cubes(places, radius), _near_cubes(reports, radius)
+    cubes = homes.groupBy(*_AXES).agg(*named(fields="count(*)"))
+    days = around.groupBy(*_AXES, "weather_day").agg(*named(reports="count(*)")).join(cubes, list(_AXES))
+    so_far = f"sum(reports) OVER (PARTITION BY {', '.join(_AXES)} ORDER BY weather_day)"
+    days = with_exprs(days, crowded=f"reports > {skew.LANE_ROWS}", spell=f"{so_far} div {skew.LANE_ROWS}")
+    days = measure(days, keep=scratch_table, crowded="max(crowded)", estimates="sum(fields)")
+
+    # Lanes have few bytes for the estimates that they make, so those set the number of tasks.
+    cores = places.sparkSession.sparkContext.defaultParallelism
+    tasks = max((days.facts["estimates"] or 0) // _TASK_ESTIMATES, cores)
+    sparse = around.join(days.frame.where("NOT crowded"), [*_AXES, "weather_day"])
+    estimates = _from_spells(_lanes_with_spells(homes, sparse, tasks), radius, neighbours)
+    if not days.facts["crowded"]:
+        return estimates
+    crowded = days.frame.where("crowded").select(*_AXES, "weather_day")
+    open_ = skew.pair_join(homes, crowded, list(_AXES)).drop(*_AXES)
+    return estimates.unionByName(_widening_search(open_, reports, radius, neighbours))
+
+
+def _lanes_with_spells(homes: DataFrame, around: DataFrame, tasks: int) -> DataFrame:
+    """Per lane of a cube's fields and ``spell`` of days, arrays of those fields and of the reports, in order of day."""
+    crowding = skew.Crowding.of(homes, list(_AXES), skew.LANE_ROWS)
+    # Spark would drop a constant lane from the join's keys, and then shuffle both sides again into fewer tasks.
+    lane = [*_AXES, "lane"] if crowding else list(_AXES)
+    fields = crowding.split(homes, ["field_id"]).repartition(tasks, *lane).groupBy(*lane)
+    fields = fields.agg(*named(fields=f"collect_list(struct({', '.join(_FIELD)}))"))
+    columns = [*_REPORT, *READINGS]
+    spells = around.select(*_AXES, "spell", *named(**_REPORT), *READINGS).groupBy(*_AXES, "spell")
+    spells = spells.agg(*named(reports=f"sort_array(collect_list(struct({', '.join(columns)})))"))
+    pairs = crowding.repeat(spells).repartition(tasks, *lane).join(fields.hint("merge"), lane)
+    return pairs.select(*(f"fields.{name}" for name in _FIELD), *(f"reports.{name}" for name in columns))
+
+
+def _from_spells(pairs: DataFrame, radius: float, neighbours: int) -> DataFrame:
+    ids, means = pairs.schema["field_id"].dataType, ", ".join(f"{name} DOUBLE" for name in READINGS)
+    labels = f"field_id {ids.elementType.simpleString()}, weather_day DATE, source_fields {ids.simpleString()}"
+    schema = schema_like(pairs, [], f"{labels}, {means}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (pair for batch in batches for pair in records(batch)):
+            fields = {name: pair.pop(name) for name in _FIELD}
+            for patch, reports in _patches(fields, pair, radius, neighbours):
+                yield _nearest_means(patch, reports, radius, neighbours).cast(arrow_schema)
+
+    return pairs.mapInArrow(task, schema)
+
+
+def _patches(fields: Record, reports: Record, radius: float, neighbours: int) -> Iterator[tuple[Record, Record]]:
+    """Halve the fields into small patches, each with the reports that can be among the nearest of any of its fields."""
+    middle = fields["lat"].mean(), fields["lng"].mean()
+    extent = _metres(*middle, fields["lat"], fields["lng"]).max() + 1
+    away = _metres(*middle, reports["source_lat"], reports["source_lng"])
+    _, starts, counts = np.unique(reports["day"], return_index=True, return_counts=True)
+    last = away[np.lexsort((away, reports["day"]))][starts + np.clip(neighbours, 1, counts) - 1]
+    # By the triangle inequality, no field need look further than the middle does plus the patch's extent.
+    needed = np.where(counts < neighbours, radius, np.minimum(last + extent, radius))
+    reports = _take(reports, away <= np.repeat(needed, counts) + extent)
+    if not len(reports["day"]):
+        return
+    if len(fields["lat"]) <= _PATCH_FIELDS:
+        yield fields, reports
+        return
+    longer_side = max(fields["lat"], fields["lng"] * math.cos(math.radians(middle[0])), key=np.ptp)
+    for half in np.array_split(np.argsort(longer_side), 2):
+        yield from _patches(_take(fields, half), reports, radius, neighbours)
+
+
+def _nearest_means(fields: Record, reports: Record, radius: float, neighbours: int) -> pa.RecordBatch:
+    """The estimates for a patch. Each distance is worked out once, however many days its source reports on."""
+    days, starts, counts = np.unique(reports["day"], return_index=True, return_counts=True)
+    sources, first, source_of = np.unique(reports["source"], return_index=True, return_inverse=True)
+    lat, lng = fields["lat"][:, None], fields["lng"][:, None]
+    metres = _metres(lat, lng, reports["source_lat"][first], reports["source_lng"][first])
+    ranks = np.argsort(np.argsort(metres, kind="stable"))
+    by_day_and_rank = np.argsort(reports["day"].astype(np.int64) * len(sources) + ranks[:, source_of])
+
+    # These go by field, day and place among the nearest.
+    place = np.arange(min(neighbours, counts.max()))
+    nearest = by_day_and_rank[:, starts[:, None] + np.minimum(place, counts[:, None] - 1)]
+    away = metres[np.arange(len(metres))[:, None, None], source_of[nearest]]
+    reported = np.logical_or.reduceat(fields["field_id"][:, None] == reports["source"], starts, axis=1)
+    used = (place < counts[:, None]) & (away <= radius) & ~reported[:, :, None]
+
+    field, day = np.nonzero(sizes := used.sum(axis=2))
+    offsets = np.append(0, np.cumsum(sizes[field, day])).astype(np.int32)
+    nearest, weights = nearest[used], 1 / np.maximum(away[used], 1) ** 2
+    total = np.add.reduceat(weights, offsets[:-1])
+    return pa.record_batch(
+        {
+            "field_id": fields["field_id"][field],
+            "weather_day": days[day],
+            "source_fields": pa.ListArray.from_arrays(offsets, reports["source"][nearest]),
+            **{name: np.add.reduceat(weights * reports[name][nearest], offsets[:-1]) / total for name in READINGS},
+        }
+    )
+
+
+def _take(columns: Record, rows: np.ndarray) -> Record:
+    return {name: values[rows] for name, values in columns.items()}
+
+
+def _metres(lat: np.ndarray, lng: np.ndarray, source_lat: np.ndarray, source_lng: np.ndarray) -> np.ndarray:
+    """``_METRES`` on arrays."""
+    north, east = (np.sin(np.radians(step) / 2) ** 2 for step in (source_lat - lat, source_lng - lng))
+    half_chord = np.sqrt(north + np.cos(np.radians(lat)) * np.cos(np.radians(source_lat)) * east)
+    return 2 * EARTH_RADIUS * np.arcsin(np.minimum(1, half_chord))
+
+
+def _widening_search(open_: DataFrame, reports: DataFrame, radius: float, neighbours: int) -> DataFrame:
     settled, estimates = reports, []
     for share in _RADIUS_SHARES:
         open_ = scratch_table(open_.join(settled, FIELD_DAY, "left_anti"))
@@ -62,7 +184,7 @@ def estimate_weather(places: DataFrame, reports: DataFrame, radius: float, neigh
 def _from_nearest(wanted: DataFrame, reports: DataFrame, radius: float, neighbours: int) -> DataFrame:
     renamed = {"field_id": "source", "lat": "source_lat", "lng": "source_lng"}
     sources = _in_cubes(reports, radius).withColumnsRenamed(renamed)
-    pairs = with_exprs(pair_join(_near_cubes(wanted, radius), sources, [*_AXES, "weather_day"]), metres=_METRES)
+    pairs = with_exprs(skew.pair_join(_near_cubes(wanted, radius), sources, [*_AXES, "weather_day"]), metres=_METRES)
     ranked = with_exprs(
         pairs.where(f"metres <= {double(radius)}"),
         place=f"row_number() OVER (PARTITION BY {', '.join(FIELD_DAY)} ORDER BY metres, source)",
