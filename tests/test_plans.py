@@ -7,6 +7,7 @@ import pytest
 
 from tests import made_up
 from tests.support import Tables, scanned
+from verdigrid.layout import WorldLayout
 from verdigrid.operators.cover import covered_tiles, join_tiles
 from verdigrid.operators.histories import ndvi_trends
 from verdigrid.operators.merge import merge_tiles
@@ -17,6 +18,7 @@ from verdigrid.sources.polygons import read_fields
 from verdigrid.sources.tables import read_tiles
 from verdigrid.storage.catalog import Catalog, index_filter
 from verdigrid.storage.scratch import measure, output_folder, shared_folder
+from verdigrid.tiles import TileSet
 
 
 @pytest.fixture
@@ -126,3 +128,14 @@ def test_ten_thousand_scattered_requests_open_only_the_files_that_hold_them(spar
     found = join_tiles(wanted, read_tiles(spark, tmp_path / "out", "red", "nir"), ["x"]).frame
     assert len(asked) > 10_000 and "dynamicpruning" in plan(found)
     assert scanned(found, "red") == {"files": 32, "rows": 32} and found.count() == 32
+
+
+def test_cropped_tiles_are_not_padded_to_meet_masks_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("verdigrid.storage.scratch.BROADCAST_BYTES", 0)
+    # The first position is crowded on both sides, with 20 instants and 20 masks.
+    keys = spark.range(21).selectExpr("id", "'l' AS layer", "9 AS zoom", "int(id div 20) AS x", "0 AS y")
+    window = ("3 AS col0", "4 AS row0", "2 AS cols", "1 AS rows")
+    stored = keys.selectExpr("*", "timestamp_seconds(id) AS instant", *window, "array(id, 7) AS red").drop("id")
+    joined = join_tiles(keys, TileSet(stored, WorldLayout(), ("red",)), ["id"])
+    found = joined.frame.selectExpr("id", joined.cell("red", str(4 * 256 + 3)), "size(red)").collect()
+    assert sorted(found) == [(mask, tile, 2) for mask in range(21) for tile in range(21) if mask // 20 == tile // 20]

@@ -169,7 +169,7 @@ def join_tiles(wanted: DataFrame, tiles: TileSet, spread_by: Sequence[str], dept
 
     # The merge partitions tiles as the join needs them.
     wanted, lanes = measured.frame, []
-    merged, deep = (_merged(tiles, depth), None) if keys == tiles.keys else merge_histories(tiles)
+    merged, deep = (_merged(tiles, depth), None) if keys == tiles.keys else _merged_histories(tiles)
     stored = merged.frame
     if deep:
         wanted, lanes = deep.repeat(wanted), ["lane"]
@@ -217,3 +217,11 @@ def _pairs(outlines: DataFrame, index: KeyIndex) -> DataFrame:
 def _merged(tiles: TileSet, depth: int | None) -> TileSet:
     # Tiles with unique keys stay as they are, so cropped ones needn't be padded.
     return merge_tiles(tiles, depth) if tiles.precedence else tiles
+
+
+def _merged_histories(tiles: TileSet) -> tuple[TileSet, Crowding]:
+    """Like :func:`merge_histories`, but tiles with unique keys stay cropped, since a join sorts all that they list."""
+    if tiles.precedence:
+        return merge_histories(tiles)
+    deep = Crowding.of(tiles.frame, POSITION, tiles.stack_limit)
+    return tiles.with_frame(deep.split(tiles.frame, ["instant"])), deep
