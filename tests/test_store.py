@@ -72,3 +72,25 @@ def test_a_long_history_costs_neither_larger_records_nor_a_replay(spark, tmp_pat
     looked_up = Mock(wraps=Location)
     monkeypatch.setattr("verdigrid.storage.store.Location", looked_up)
     assert Store(spark, tmp_path).properties == {"number": 199} and looked_up.call_count < 25
+
+
+def test_many_small_partitions_share_files_and_still_change_one_by_one(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("verdigrid.storage.store.SMALL_BYTES", 1000)
+    names = ["", "é/%=\n", "gone", *map(str, range(300))]
+    store, given = Store(spark, tmp_path), [*((k, "v", name) for k, name in enumerate(names)), (999, "v" * 999, "big")]
+    with store.commit() as draft:
+        draft.expect_partitions(len(given))
+        assert sorted(draft.append("t", rows(*given), ["p"]).collect()) == given
+    assert len(store.read("t").inputFiles()) < 10 and [folder.name for folder in tmp_path.rglob("p=*")] == ["p=big"]
+    assert store.partitions("t") == {(name,) for *_, name in given}
+    one = store.read("t", {(names[1],)})
+    assert one.collect() == [given[1]] and len(one.inputFiles()) == 1
+
+    with store.commit() as draft:
+        draft.upsert("t", rows((0, "new", ""), (1000, "new", "7")), ["k"], ["p"])
+        assert draft.delete("t", rows(given[2]).select("k")) == {("gone",)}
+    expected = [(0, "new", ""), given[1], *given[3:], (1000, "new", "7")]
+    assert sorted(Store(spark, tmp_path).read("t").collect()) == expected and not store.superseded()
+    with store.commit() as draft:
+        draft.drop("t", {()})
+    assert set(store.superseded()) >= set(map(str, tmp_path.rglob("pack=*"))) and store.read("t").isEmpty()

@@ -63,7 +63,7 @@ def ingest_scene_folders(
     chunks = scene_patches(files, scenes, [*shared, *RASTER], bands, CHUNK, BORDER, damage)
     base = warp_and_merge(chunks, SCENE, shared, band_names(bands), layout, "bilinear")
     with catalog.commit(step) as draft:
-        written = write_layers(draft, base, layers.facts["top"])
+        written = write_layers(draft, base, layers.facts["top"], layers.rows)
         draft.replace(QUARANTINE, refusals(folders, damage))
         draft.replace(MIXED_ZOOMS, layers.frame.where("size(zooms) > 1"))
     return written
@@ -86,7 +86,7 @@ def ingest_rasters(
     """
     layers = _resample_rasters(files, layout, method, multiband)
     with catalog.commit() as draft:
-        written = write_layers(draft, layers.base, layers.top if pyramid else None)
+        written = write_layers(draft, layers.base, layers.top if pyramid else None, layers.count)
         refused = layers.verdicts.where("reason IS NOT NULL")
         draft.replace(QUARANTINE, union_all([refused, layers.damage.report("file_path", "layer")]))
     return written
@@ -106,7 +106,7 @@ def add_multiband_files(draft: Draft, files: DataFrame, layout: WorldLayout, met
     ousted = checkpoint(holders.join(layers.verdicts.where("reason IS NULL"), "layer", "left_semi"))
     # A file without any data brings no tiles that would replace those of its layer.
     drop_layers(draft, [row.layer for row in ousted.select("layer").collect()])
-    write_layers(draft, layers.base, layers.top)
+    write_layers(draft, layers.base, layers.top, layers.count)
 
     demoted = with_exprs(ousted.join(layers.verdicts, "file_path", "left_anti"), reason="'name_taken'")
     verdicts = union_all([layers.verdicts.distinct(), demoted])
@@ -132,9 +132,10 @@ def band_totals(tiles: TileSet, *labels: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Layers:
-    """The ``base`` tiles of layers, their ``top`` zoom, and as ``verdicts`` each file with any reason against it."""
+    """The ``base`` tiles of ``count`` layers, their ``top`` zoom, and ``verdicts``: any reason against each file."""
 
     base: TileSet
+    count: int
     top: int | None
     verdicts: DataFrame
     damage: Damage
@@ -168,7 +169,8 @@ def _resample_rasters(
     pieces = decode_pieces(files_among(files, wanted), ["file_path"], CHUNK, BORDER, len(names), damage)
     chunks = spread_bands(pieces_of(pieces, wanted, ["file_path"], CHUNK), names)
     base = warp_and_merge(chunks, ["file_path"], shared, names, layout, method)
-    return _Layers(base, layers.facts["top"], headers.select("file_path", "layer", "reason", "problem"), damage)
+    verdicts = headers.select("file_path", "layer", "reason", "problem")
+    return _Layers(base, layers.rows, layers.facts["top"], verdicts, damage)
 
 
 def _layer_grids(headers: DataFrame, layout: Layout) -> DataFrame:

@@ -97,11 +97,13 @@ def _newest_values(delivery: TileSet, catalog: Catalog | None, depth: int) -> Ti
     )
 
 
-def write_layers(draft: Draft, base: TileSet, top: int | None) -> TileSet:
+def write_layers(draft: Draft, base: TileSet, top: int | None, layers: int = 1) -> TileSet:
     """Add whole layers to a commit, with their attributes, and return all their tiles as written.
 
-    ``top`` is the highest base zoom; without it the base gets no pyramid.
+    ``top`` is the highest base zoom; without it the base gets no pyramid. Where the number of ``layers`` is
+    high, their small levels share files.
     """
+    draft.expect_partitions(_levels(layers, top))
     written = write_tiles(draft, base)
     if top:
         coarser = write_tiles(draft, build_pyramid(written, top), replaces="nothing")
@@ -140,7 +142,7 @@ def write_pyramid(catalog: Catalog, tiles: TileSet) -> None:
     """Replace layers, in one commit, by the pyramids on their highest zooms, with their attributes."""
     bases = base_zooms(tiles)
     with catalog.commit() as draft:
-        write_layers(draft, merge_tiles(at_levels(tiles, bases)).windowed(), bases.facts["top"])
+        write_layers(draft, merge_tiles(at_levels(tiles, bases)).windowed(), bases.facts["top"], bases.rows)
 
 
 def refresh_pyramid(catalog: Catalog, tiles: TileSet, arrived: DataFrame, step: str | None = None) -> None:
@@ -158,8 +160,13 @@ def refresh_pyramid(catalog: Catalog, tiles: TileSet, arrived: DataFrame, step:
     changed = at_levels(tiles.with_frame(arrived), bases).frame
     base = merge_tiles(tiles.with_frame(matching(tiles.frame, changed, keys, [tiles.precedence]))).windowed()
     with catalog.commit(step) as draft:
+        draft.expect_partitions(_levels(bases.rows, bases.facts["top"]))
         drop_layers(draft, raised)
         base = write_tiles(draft, base, replaces="keys")
         above = write_tiles(draft, build_pyramid(base, bases.facts["top"], stored=stored), replaces="keys")
         everything = union_all(each.frame for each in (stored, base, above))
         write_attributes(draft, describe(stored.with_frame(everything)))
+
+
+def _levels(layers: int, top: int | None) -> int:
+    return layers * ((top or 0) + 1)
