@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from tests import brute_force, made_up
 from tests.support import BANDS, Tables, assert_rows, rank_error, rows_of, thorough, utc
@@ -221,3 +222,18 @@ def test_a_label_with_too_many_values_is_refused(spark):
     cells = spark.range(5000).selectExpr("id", *(f"1 AS {band}" for band in BANDS))
     with pytest.raises(ValueError, match="more than 1000 different values"):
         SpectralForest.fit(cells, "id", trees=1, depth=1)
+
+
+def test_clustering_deals_all_cells_into_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    def counted_fit(trainer, vectors):
+        per_task = vectors.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        counts.extend(row["count"] for row in per_task.collect())
+        return fit(trainer, vectors)
+
+    counts, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", counted_fit)
+    monkeypatch.setattr("verdigrid.models.clusters.TASK_CELLS", 1024)
+    source = Tables.write(tmp_path, layer_tiles=[made_up.tile_row(x, x=x, gaps=0) for x in range(32)])
+    cells = rows_of(learning.cluster_cells(spark, source.path))
+    assert len(cells) == sum(counts) == 32 * 256 and max(counts) <= 2 * 1024
+    assert {cell["spectral_class"] for cell in cells} == set(range(6))

@@ -11,9 +11,12 @@ from verdigrid.functions.cells import all_data
 from verdigrid.functions.sql import double, named, with_exprs
 from verdigrid.models.forest import feature_vector
 from verdigrid.operators.algebra import map_tiles
-from verdigrid.storage.scratch import checkpoint
+from verdigrid.storage.scratch import checkpoint, measure
 from verdigrid.tiles import TileSet
 
+# As a vector, a cell takes many times its bytes in a tile, so tasks are sized by cells.
+TASK_CELLS = 1 << 19
+
 
 def spectral_classes(tiles: TileSet, classes: int, iterations: int) -> tuple[TileSet, DataFrame]:
     """Cluster all cells of merged tiles that have every band.
@@ -22,7 +25,7 @@ def spectral_classes(tiles: TileSet, classes: int, iterations: int) -> tuple[Til
     Classes are numbered by the rising mean of the last band, and all are used if there are enough
     different spectra.
     """
-    tiles, bands = tiles.with_frame(checkpoint(tiles.frame)), tiles.bands
+    tiles, bands = _in_bounded_tasks(tiles), tiles.bands
     cells = tiles.cells().where(all_data(*bands)).select(*bands)
     seeds, found = np.zeros((1, len(bands))), []
     if not cells.isEmpty():
@@ -51,6 +54,15 @@ def spectral_classes(tiles: TileSet, classes: int, iterations: int) -> tuple[Til
     return map_tiles(tiles, classify, ["spectral_class"]).convert("INT"), cells.sparkSession.createDataFrame(centres)
 
 
+def _in_bounded_tasks(tiles: TileSet) -> TileSet:
+    """The tiles, stored in enough partitions that each has about ``TASK_CELLS`` cells at most."""
+    stored = measure(tiles.frame)
+    tasks = -(-stored.rows * tiles.tile_cells // TASK_CELLS)
+    if tasks <= stored.frame.rdd.getNumPartitions():
+        return tiles.with_frame(stored.frame)
+    return tiles.with_frame(checkpoint(stored.frame.repartition(tasks, *tiles.keys)))
+
+
 def _squared_distance(bands: list[str], seed: np.ndarray) -> str:
     return " + ".join(f"({band} - {double(at)}) * ({band} - {double(at)})" for band, at in zip(bands, seed))
 
