@@ -84,3 +84,14 @@ def test_a_tree_follows_rewritten_files_and_splits_large_ones(spark, tmp_path, m
     assert "large.tif" not in tasks and "lost" not in {row.layer for row in catalog.attributes().collect()}
     refused = {path: reason for path, reason in reasons(catalog).items() if reason}
     assert refused == {"empty.tif": "unreadable", "m/lost.tif": "name_taken", "z/large.tif": "name_taken"}
+
+
+def test_a_delivery_of_many_layers_takes_few_files_and_each_can_still_be_replaced(spark, tmp_path):
+    deliveries = [{f"multiband/b/{k}.tif": even_image(k) for k in range(1, 61)}, {"multiband/a/7.tif": even_image(99)}]
+    for part, files in enumerate(deliveries):
+        write_rows(tmp_path / "raster_files.parquet" / f"{part}.parquet", "raster_files", made_up.file_rows(files))
+        tiles = stream_multiband_ingest(spark, tmp_path, tmp_path / "out")
+    found = sorted((int(row.layer), row.zoom, round(row.value_max)) for row in tiles.where("band = 0").collect())
+    assert found == [(k, zoom, 99 if k == 7 else k) for k in range(1, 61) for zoom in range(5)]
+    assert reasons(Catalog(spark, tmp_path / "out"))["multiband/b/7.tif"] == "name_taken"
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) < 30
