@@ -24,3 +24,18 @@ def test_images_reach_python_in_small_batches(spark):
     images = spark.range(200, numPartitions=1).selectExpr("binary(repeat('x', 65536)) AS content")
     sizes = [row.size for row in reads_images(lambda _: checkpoint(batch_sizes(images)))(spark).collect()]
     assert sum(sizes) > 12 * MEGABYTE and max(sizes) < 3 * MEGABYTE
+
+
+def test_cells_leave_python_in_small_batches(spark):
+    def tiles(_):
+        # Arrow loads further modules on first use, which mustn't count.
+        pa.array([0])
+        tracemalloc.start()
+        for _ in range(400):
+            yield {"held": tracemalloc.get_traced_memory()[1], "cells": np.ones(4096)}
+        tracemalloc.stop()
+
+    one = spark.range(1, numPartitions=1)
+    made = map_records(one, tiles, schema_like(one, [], "held BIGINT, cells ARRAY<DOUBLE>"))
+    count, held = made.selectExpr("count(*)", "max(held)").first()
+    assert count == 400 and held < 10 * MEGABYTE

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructField, StructType
 
 Record = dict[str, Any]
 
-_BATCH_VALUES = 1 << 20
+# A batch is held several times over while it is built and sent, so it is kept to some 2 MB.
+_BATCH_VALUES = 1 << 18
 _BATCH_ROWS = 4096
 
 
