@@ -39,3 +39,9 @@ def test_cells_leave_python_in_small_batches(spark):
     made = map_records(one, tiles, schema_like(one, [], "held BIGINT, cells ARRAY<DOUBLE>"))
     count, held = made.selectExpr("count(*)", "max(held)").first()
     assert count == 400 and held < 10 * MEGABYTE
+
+
+def test_tiles_reach_python_in_small_batches(spark, tmp_path):
+    tiles = spark.range(3000, numPartitions=1).selectExpr("array_repeat(int(id), 1024) AS cells")
+    sizes = [row.size for row in write_table(batch_sizes(tiles), f"{tmp_path}/sizes").collect()]
+    assert sum(sizes) > 11 * MEGABYTE and max(sizes) < 3 * MEGABYTE
