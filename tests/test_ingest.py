@@ -299,3 +299,20 @@ def test_ingested_catalogs_describe_themselves(spark, odd, tmp_path):
     assert_rows(ingest.describe_ingested_catalogs(spark, odd.path, tmp_path), expected, "kind layer zoom")
     timed = [row for row in expected if row["kind"] == "timed"]
     assert_rows(ingest.describe_ingested_catalogs(spark, tmp_path / "timed"), timed, "layer zoom")
+
+
+def many_rasters(folder, kind: str, bands: int) -> Tables:
+    cells = np.random.default_rng(0).integers(0, 9, (60, 6, 6, bands), "u1")
+    files = {f"{kind}/{k}.tif": made_up.geotiff(each, 3857, 100.0, -100.0, 9000.0, 0) for k, each in enumerate(cells)}
+    return Tables.write(folder, raster_files=made_up.file_rows(files))
+
+
+def test_a_folder_of_many_small_layers_takes_few_files_in_z_order(spark, tmp_path):
+    source = many_rasters(tmp_path / "in", "single", 1)
+    expected = [row for row in raster_rows(source, "single", "nearest") if row.pop("band") == 0]
+    assert_rows(ingest.ingest_layer_folder(spark, source.path, tmp_path / "out"), expected, "layer zoom x y")
+    files = list((tmp_path / "out" / "tiles" / "packs").rglob("*.parquet"))
+    assert files and len(list((tmp_path / "out").rglob("*.parquet"))) < 20
+    for file in files:
+        keys = pq.ParquetFile(file).read(["layer", "zoom", "z_index"]).to_pylist()
+        assert keys == sorted(keys, key=lambda key: (key["layer"], key["zoom"], key["z_index"]))
