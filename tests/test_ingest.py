@@ -316,3 +316,12 @@ def test_a_folder_of_many_small_layers_takes_few_files_in_z_order(spark, tmp_pat
     for file in files:
         keys = pq.ParquetFile(file).read(["layer", "zoom", "z_index"]).to_pylist()
         assert keys == sorted(keys, key=lambda key: (key["layer"], key["zoom"], key["z_index"]))
+
+
+def test_one_of_many_small_multiband_layers_is_read_from_shared_files(spark, tmp_path):
+    source, catalog = many_rasters(tmp_path / "in", "multiband", 3), Catalog(spark, tmp_path / "out")
+    expected = raster_rows(source, "multiband", "bilinear")
+    assert_rows(ingest.ingest_multiband_files(spark, source.path, catalog.root), expected, "layer zoom x y band", 1e-6)
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) < 20
+    assert sorted(row[:2] for row in catalog.attributes("7").collect()) == [("7", zoom) for zoom in range(5)]
+    assert catalog.tile("7", 4, 8, 8).frame.select("layer", "zoom").collect() == [("7", 4)]
