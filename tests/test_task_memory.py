@@ -45,3 +45,18 @@ def test_tiles_reach_python_in_small_batches(spark, tmp_path):
     tiles = spark.range(3000, numPartitions=1).selectExpr("array_repeat(int(id), 1024) AS cells")
     sizes = [row.size for row in write_table(batch_sizes(tiles), f"{tmp_path}/sizes").collect()]
     assert sum(sizes) > 11 * MEGABYTE and max(sizes) < 3 * MEGABYTE
+
+
+def test_image_files_are_written_from_small_batches(spark, tmp_path, monkeypatch):
+    def watched(frame, task, schema):
+        def small(batch):
+            assert batch.nbytes < 3 << 20
+            return batch
+
+        return map_in_arrow(frame, lambda batches: task(map(small, batches)), schema)
+
+    images = spark.range(24, numPartitions=1).selectExpr("string(id) AS file_path", "binary(space(500000)) AS png")
+    map_in_arrow = type(images).mapInArrow
+    monkeypatch.setattr(type(images), "mapInArrow", watched)
+    write_images(images, str(tmp_path))
+    assert [(tmp_path / str(number)).stat().st_size for number in range(24)] == [500_000] * 24

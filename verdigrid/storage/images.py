@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from verdigrid.session import defaults
 from verdigrid.storage.files import Location
 
 _STAGING = "_staging"
@@ -38,7 +39,9 @@ def write_images(images: DataFrame, folder: str, content: str = "png") -> None:
                     system.move(draft, target)
             yield batch.select(["file_path"])
 
-    images.select("file_path", content).mapInArrow(task, "file_path STRING").write.format("noop").mode("append").save()
+    written = images.select("file_path", content).mapInArrow(task, "file_path STRING")
+    with defaults(images.sparkSession):
+        written.write.format("noop").mode("append").save()
 
 
 def stored_path(path: str) -> str:
