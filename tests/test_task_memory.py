@@ -60,3 +60,12 @@ def test_image_files_are_written_from_small_batches(spark, tmp_path, monkeypatch
     monkeypatch.setattr(type(images), "mapInArrow", watched)
     write_images(images, str(tmp_path))
     assert [(tmp_path / str(number)).stat().st_size for number in range(24)] == [500_000] * 24
+
+
+def test_remembering_what_scenes_cover_takes_little_memory():
+    pieces = (Canvas({"x": number % 500, "y": 0}, 9, 9, np.ones((4, 40, 40))) for number in range(1000))
+    tracemalloc.start()
+    kept = [piece.header["x"] for piece in _uncovered(pieces, [], 256)]
+    _, held = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept == list(range(500)) and held < 3 * MEGABYTE

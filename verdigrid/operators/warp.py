@@ -5,6 +5,7 @@ computes exactly the target cells whose centres fall in its core, so no task see
 no cell is computed twice and no seams appear.
 """
 
+import zlib
 from collections import OrderedDict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import product
@@ -215,14 +216,15 @@ _METHODS = {"nearest": _nearest, "bilinear": _bilinear, "position": _position}
 
 def _uncovered(pieces: Iterable[Canvas], shared: Sequence[str], side: int) -> Iterator[Canvas]:
     """Drop pieces that add nothing to earlier ones: a map-side combine for tiles under many scenes."""
-    recent: OrderedDict[tuple, np.ndarray] = OrderedDict()
+    # What is covered of a tile comes in long runs, so deflated masks take a fraction of the memory.
+    recent: OrderedDict[tuple, bytes] = OrderedDict()
     for piece in pieces:
         key = tuple(piece.header[name] for name in (*shared, "x", "y"))
         filled = np.zeros((len(piece.cells), side, side), bool)
         filled[:, piece.row0 : piece.row0 + piece.rows, piece.col0 : piece.col0 + piece.cols] = ~np.isnan(piece.cells)
         filled = np.packbits(filled)
-        covered = recent.pop(key, np.uint8(0))
-        recent[key] = covered | filled
+        covered = np.frombuffer(zlib.decompress(recent.pop(key)), np.uint8) if key in recent else np.uint8(0)
+        recent[key] = zlib.compress(covered | filled, 1)
         if len(recent) > _REMEMBERED_TILES:
             recent.popitem(last=False)
         if (filled & ~covered).any():
