@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from verdigrid.storage.files import Location
@@ -94,3 +95,36 @@ def test_many_small_partitions_share_files_and_still_change_one_by_one(spark, ro
     with store.commit() as draft:
         draft.drop("t", {()})
     assert set(store.superseded()) >= set(map(str, tmp_path.rglob("pack=*"))) and store.read("t").isEmpty()
+
+
+def test_small_tiles_share_long_row_groups_and_full_ones_keep_short_ones(spark, tmp_path):
+    # Partition 0 has 19 long rows and one short one, and every other partition has one short row.
+    cells = "array_repeat(1D, IF(id < 19, 5000, 4)) AS cells"
+    store, given = Store(spark, tmp_path), spark.range(1000, numPartitions=1)
+    with store.commit() as draft:
+        draft.expect_partitions(1000)
+        draft.append("t", given.selectExpr("id", "IF(id < 20, 0, id) AS p", cells), ["p"], 256 * 256)
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("pack=*/*.parquet")]
+    assert sorted((file.num_rows, file.num_row_groups) for file in files) == [(20, 2), (980, 4)]
+    lengths = store.read("t").selectExpr("id", "size(cells)")
+    assert sorted(lengths.collect()) == [(k, 5000 if k < 19 else 4) for k in range(1000)]
+    for partition, ids in (("0", list(range(20))), ("77", [77])):
+        one = Store(spark, tmp_path).read("t", {(partition,)})
+        assert [row.id for row in one.collect()] == ids and len(one.inputFiles()) == 1
+
+
+def test_a_commit_fetches_a_row_per_pack_and_is_not_read_back(spark, tmp_path, monkeypatch):
+    def counted(frame):
+        fetched.extend(found := collect(frame))
+        return found
+
+    given = spark.range(1000, numPartitions=2).selectExpr("id", "concat('é', id) AS p")
+    store, fetched, collect = Store(spark, tmp_path), [], type(given).collect
+    with monkeypatch.context() as patch:
+        patch.setattr(type(given), "collect", counted)
+        patch.setattr(Location, "read_text", Mock(side_effect=AssertionError))
+        with store.commit() as draft:
+            draft.expect_partitions(1000)
+            draft.append("t", given, ["p"])
+        assert len(fetched) == 2 and store.partitions("t") == {(f"é{k}",) for k in range(1000)}
+    assert Store(spark, tmp_path).record() == store.record()
