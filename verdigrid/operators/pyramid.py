@@ -95,30 +95,52 @@ def _coarser_patches(tiles: TileSet, coarsest: int) -> DataFrame:
 def _halve_repeatedly(
     tiles: pa.RecordBatch, bands: Sequence[str], side: int, coarsest: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Patches of all tiles that share a zoom and window at once: their source rows and ``_PLACE``, and their bands."""
-    values, xs, ys = [arrays(tiles[band]) for band in bands], tiles["x"].to_numpy(), tiles["y"].to_numpy()
+    """Patches of all tiles of about one size at once: their source rows and ``_PLACE``, and their bands."""
+    values = [arrays(tiles[band]) for band in bands]
+    all_places = np.stack([np.arange(len(tiles)), *(tiles[name].to_numpy() for name in _PLACE)])
+    # Cropped tiles seldom share a window, so they are stacked by the powers of two that their sides reach.
     alike = defaultdict(list)
-    for row, form in enumerate(zip(*(tiles[name].to_numpy().tolist() for name in ("zoom", *WINDOW)))):
-        alike[form].append(row)
-    for (zoom, col0, row0, cols, rows), group in alike.items():
-        blank = np.full(rows * cols, np.nan)
-        cells = np.array([[blank if band[row] is None else band[row] for row in group] for band in values], float)
-        with_data = ~np.isnan(cells).all(axis=(0, 2))
-        source, cells = np.array(group)[with_data], cells[:, with_data].reshape(len(bands), -1, rows, cols)
-        for up in range(1, zoom - coarsest + 1):
-            cells = _halve(cells, col0 % 2, row0 % 2)
-            col0, row0 = col0 // 2, row0 // 2
-            (x, across), (y, down) = np.divmod(xs[source], 1 << up), np.divmod(ys[source], 1 << up)
-            window = (across * (side >> up) + col0, down * (side >> up) + row0, cells.shape[3], cells.shape[2])
-            yield np.stack(np.broadcast_arrays(source, zoom - up, x, y, *window)), cells.reshape(len(bands), -1)
-
-
-def _halve(cells: np.ndarray, odd_col: int, odd_row: int) -> np.ndarray:
-    """Two by two means over the last two axes, which start at an odd or even column and row."""
+    for row, (cols, rows) in enumerate(all_places[-2:].T.tolist()):
+        alike[(cols - 1).bit_length(), (rows - 1).bit_length()].append(row)
+    for group in alike.values():
+        places, cells = _stacked(values, all_places[:, group])
+        rising = (places[1] > coarsest) & ~np.isnan(cells).all(axis=(0, 2, 3))
+        while rising.any():
+            if not rising.all():
+                places, cells = places[:, rising], cells.compress(rising, axis=1)
+            source, zoom, x, y, col0, row0, cols, rows = places
+            (col0, odd_col), (row0, odd_row) = np.divmod(x % 2 * side + col0, 2), np.divmod(y % 2 * side + row0, 2)
+            cols, rows = (odd_col + cols + 1) // 2, (odd_row + rows + 1) // 2
+            cells = _halve(cells, odd_col, odd_row)[..., : rows.max(), : cols.max()]
+            places, rising = np.stack([source, zoom - 1, x // 2, y // 2, col0, row0, cols, rows]), zoom - 1 > coarsest
+            down, across = np.arange(rows.max()) < rows[:, None], np.arange(cols.max()) < cols[:, None]
+            in_window = down[:, :, None] & across[:, None]
+            yield places, cells.reshape(len(bands), -1).compress(in_window.ravel(), axis=1)
+
+
+def _stacked(values: Sequence[Sequence[np.ndarray | None]], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places with windows widened to start evenly, and their cells by band, tile, row and column amid no-data."""
+    source, zoom, x, y, col0, row0, cols, rows = places
+    lefts, tops = col0 % 2, row0 % 2
+    cols, rows = lefts + cols, tops + rows
+    cells = np.full((len(values), len(source), (rows.max() + 1) // 2 * 2, (cols.max() + 1) // 2 * 2), np.nan)
+    windows = np.stack([source, lefts, tops, cols, rows], axis=1).tolist()
+    for stack, band in zip(cells, values):
+        for tile, (row, left, top, right, bottom) in zip(stack, windows):
+            if band[row] is not None:
+                tile[top:bottom, left:right] = band[row].reshape(bottom - top, right - left)
+    return np.stack([source, zoom, x, y, col0 - lefts, row0 - tops, cols, rows]), cells
+
+
+def _halve(cells: np.ndarray, odd_col: np.ndarray, odd_row: np.ndarray) -> np.ndarray:
+    """Two by two means over the last two axes, which for each tile start at an odd or even column and row."""
     rows, cols = cells.shape[2:]
-    if odd_row or odd_col or rows % 2 or cols % 2:
-        even = np.full((*cells.shape[:2], (odd_row + rows + 1) // 2 * 2, (odd_col + cols + 1) // 2 * 2), np.nan)
-        even[..., odd_row : odd_row + rows, odd_col : odd_col + cols] = cells
+    shape = ((odd_row.max() + rows + 1) // 2 * 2, (odd_col.max() + cols + 1) // 2 * 2)
+    if shape != (rows, cols):
+        even = np.full((*cells.shape[:2], *shape), np.nan)
+        for top, left in set(zip(odd_row.tolist(), odd_col.tolist())):
+            chosen = (odd_row == top) & (odd_col == left)
+            even[:, chosen, top : top + rows, left : left + cols] = cells[:, chosen]
         cells = even
 
     def add_children(values: np.ndarray) -> np.ndarray:
