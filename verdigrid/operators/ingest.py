@@ -122,12 +122,16 @@ def tile_totals(tiles: TileSet, *labels: str) -> DataFrame:
 
 def band_totals(tiles: TileSet, *labels: str) -> DataFrame:
     """Per tile and ``band`` (numbered from 0) with any value: the count, sum and range of its values."""
-    totals = (
-        f"""struct({number} AS band, bigint({count_data(band)}) AS cells, {sum_data(band)} AS value_sum,
-                   array_min({band}) AS value_min, array_max({band}) AS value_max)"""
-        for number, band in enumerate(tiles.bands)
+    # Spark interprets lambdas, and all that shares a generator with one. Here only the sum is left to that.
+    bands = tiles.frame.selectExpr(*labels, f"posexplode(array({', '.join(tiles.bands)})) AS (band, _values)")
+    blanks = "array_remove(array_remove(cast(_values AS ARRAY<BOOLEAN>), true), false)"
+    totals = named(
+        cells=f"bigint(size(_values) - size({blanks}))",
+        value_sum=sum_data("_values"),
+        value_min="array_min(_values)",
+        value_max="array_max(_values)",
     )
-    return tiles.frame.selectExpr(*labels, f"inline(array({', '.join(totals)}))").where("cells > 0")
+    return bands.select(*labels, "band", *totals).where("value_min IS NOT NULL")
 
 
 @dataclass(frozen=True)

@@ -195,13 +195,16 @@ def _bilinear(chunk: Canvas, u: np.ndarray, v: np.ndarray) -> np.ndarray:
     weights = np.stack([(1 - east) * (1 - south), east * (1 - south), (1 - east) * south, east * south])
     corners = np.array([[0], [1], [chunk.cols], [chunk.cols + 1]])
     corners = corners + ((row - chunk.row0) * chunk.cols + col - chunk.col0).astype(np.intp)
-    means = np.empty((len(chunk.cells), u.size))
+    means = np.full((len(chunk.cells), u.size), np.nan)
     for mean, band in zip(means, chunk.cells):
+        # A file is blank in the bands that only other files have.
+        if np.isnan(band).all():
+            continue
         values = band.take(corners)
         np.einsum("ij,ij->j", values, weights, out=mean)
         partial = np.flatnonzero(np.isnan(mean))
-        values = values[:, partial]
-        left_over = np.where(np.isnan(values), 0, weights[:, partial])
+        values = values.take(partial, axis=1)
+        left_over = np.where(np.isnan(values), 0, weights.take(partial, axis=1))
         with np.errstate(invalid="ignore"):
             mean[partial] = np.nansum(values * left_over, axis=0) / left_over.sum(axis=0)
     return means
